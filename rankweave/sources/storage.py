@@ -1,0 +1,102 @@
+"""Shared storage: checkpoints, scratch tables and small files on any Hadoop file system."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives each of them.
+
+    Only a local session may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rankweave-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder on shared storage that nobody has used yet."""
+    return f"{shared_folder(spark)}/rankweave/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage with a checkpoint on shared storage."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+class Scratch:
+    """Intermediate Parquet tables in a folder of their own, which goes when the block ends.
+
+    Unlike a checkpoint, such a table can be pruned by column and partition, and tells the
+    optimizer its true size.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, folder = _resolve(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write the rows and return the written table."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def read_small_file(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if it does not exist."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
+    file_system, path = _resolve(spark, location)
+    unfinished = path.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        raise FileExistsError(location)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
