@@ -11,7 +11,7 @@ from rankweave.functions.vectors import seeded_vector
 from rankweave.model import ITEMS, USERS, FactorModel
 from rankweave.operators.evaluation import total_loss
 from rankweave.operators.indexing import IdIndex
-from rankweave.session import map_concurrently
+from rankweave.session import run_concurrently
 from rankweave.sources.dense_csv import (
     DenseMatrix,
     read_as_columns,
@@ -71,15 +71,14 @@ def fit_logged(
 
 def export_factors(factors: Factors, w_path: str, h_path: str, single_file: bool = False) -> None:
     """Write W with one line per user and H with one line per factor, both in index order."""
-
-    def export(side: str) -> None:
-        vectors = factors.vectors().where(f"side = '{side}'")
-        if side == USERS:
-            write_as_rows(DenseMatrix(vectors, factors.grid.n_users, factors.rank), w_path, single_file)
-        else:
-            write_as_columns(DenseMatrix(vectors, factors.grid.n_items, factors.rank), h_path, single_file)
-
-    map_concurrently(factors.pieces.sparkSession, export, (USERS, ITEMS))
+    vectors = factors.vectors()
+    w = DenseMatrix(vectors.where(f"side = '{USERS}'"), factors.grid.n_users, factors.rank)
+    h = DenseMatrix(vectors.where(f"side = '{ITEMS}'"), factors.grid.n_items, factors.rank)
+    run_concurrently(
+        vectors.sparkSession,
+        lambda: write_as_rows(w, w_path, single_file),
+        lambda: write_as_columns(h, h_path, single_file),
+    )
 
 
 def start_and_end_weights(factors: Factors, seed: int) -> DataFrame:
@@ -106,14 +105,11 @@ def load_export(ratings: DataFrame, w_path: str, h_path: str) -> FactorModel:
     Raises :class:`BadInputError` unless their shapes fit each other and the ratings.
     """
     spark = ratings.sparkSession
-    w, h, index = map_concurrently(
+    w, h, index = run_concurrently(
         spark,
-        lambda load: load(),
-        [
-            lambda: read_as_rows(spark, w_path),
-            lambda: read_as_columns(spark, h_path),
-            lambda: IdIndex.of(ratings),
-        ],
+        lambda: read_as_rows(spark, w_path),
+        lambda: read_as_columns(spark, h_path),
+        lambda: IdIndex.of(ratings),
     )
     if (w.size, w.rank, h.size) != (index.n_users, h.rank, index.n_items):
         raise BadInputError(

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def flatten(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a list column, end to end."""
@@ -24,18 +26,29 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def one_row(**values) -> pa.RecordBatch:
+    """A batch with a single row."""
+    return pa.record_batch({name: [value] for name, value in values.items()})
+
+
+def rows_of(batches: Batches) -> Iterator[dict]:
+    """The rows one at a time, which suits a few large rows only."""
+    for row in in_slices(batches, 1):
+        yield from row.to_pylist()
+
+
+def in_slices(batches: Batches, size: int) -> Batches:
     """Cut batches into non-empty slices of at most ``size`` rows."""
     for batch in batches:
         for start in range(0, batch.num_rows, size):
             yield batch.slice(start, size)
 
 
-def in_runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches into non-empty slices within which the integer ``keys`` are constant."""
+def in_runs(batches: Batches, *keys: str) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Cut sorted batches into slices with constant integer ``keys``; yield each with its keys."""
     for batch in batches:
         values = np.column_stack([batch[key].to_numpy() for key in keys])
         changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
         for start, end in pairwise([0, *changes, batch.num_rows]):
             if end > start:
-                yield batch.slice(start, end - start)
+                yield values[start].tolist(), batch.slice(start, end - start)

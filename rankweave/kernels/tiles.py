@@ -1,166 +1,161 @@
 """What a training task does with one tile: its user chunk, its item chunk and its ratings.
 
-A task reads rows sorted by ``tile``, ``kind`` and ``position``. It holds the two chunks in memory
-and streams the ratings, so even a tile that one repeated rating fills is never held whole.
+Vectors and ratings travel as NumPy record arrays in a binary column, thousands to a row, which
+Spark shuffles at the speed of a memory copy. A task reads rows sorted by ``tile``, ``kind`` and
+``position``. It holds the two chunks in memory and streams the ratings, so even a tile that one
+repeated rating fills is never held whole.
 """
 
-from __future__ import annotations
-
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from rankweave.kernels.arrays import as_lists, as_matrix, flatten, in_runs
+from rankweave.kernels.arrays import Batches, as_lists, as_matrix, in_runs, one_row, rows_of
 from rankweave.kernels.sgd import UpdateRule, apply_updates
 
 USER_PIECE, ITEM_PIECE, SEGMENT = range(3)
 
-PIECE_SCHEMA = (
-    "kind int, chunk int, position bigint, "
-    "ids array<bigint>, counts array<bigint>, weights array<double>"
-)
-SEGMENT_SCHEMA = (
-    "slot int, user_chunk int, item_chunk int, position bigint, "
-    "users array<int>, items array<int>, ratings array<double>, steps array<bigint>"
-)
+PIECE_SCHEMA = "kind int, chunk int, position bigint, records binary, finite boolean"
+SEGMENT_SCHEMA = "tile bigint, position bigint, records binary"
 VECTOR_SCHEMA = "chunk int, position bigint, id bigint, vec array<double>"
-LOSS_SCHEMA = "row_loss double, loss double"
+LOSS_SCHEMA = "loss double, row_loss double"
+
+RATING_RECORD = np.dtype([("user", "<i4"), ("item", "<i4"), ("rating", "<f8"), ("step", "<i8")])
+BYTES_PER_PIECE = 2**20
 
-WEIGHTS_PER_PIECE = 2**18
-RATINGS_PER_STRIDE = 2**15
 
-Batches = Iterable[pa.RecordBatch]
+def vector_record(rank: int) -> np.dtype:
+    return np.dtype([("id", "<i8"), ("n_ratings", "<i8"), ("vec", "<f8", (rank,))])
 
 
 class Chunk(NamedTuple):
-    """The vectors of one band of one block, with their ids and rating counts."""
+    """The vectors of one band of one block."""
 
-    kind: int
     number: int
-    ids: np.ndarray
-    counts: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def from_pieces(cls, batches: Batches, rank: int) -> Chunk:
-        pieces = pa.Table.from_batches(batches)
-        kind, number = pieces["kind"][0].as_py(), pieces["chunk"][0].as_py()
-        weights = as_matrix(pieces["weights"], rank).copy()
-        return cls(kind, number, flatten(pieces["ids"]), flatten(pieces["counts"]), weights)
-
-    def pieces(self) -> Iterator[pa.RecordBatch]:
-        size = max(1, WEIGHTS_PER_PIECE // self.weights.shape[1])
-        for start in range(0, len(self.ids), size):
-            part = slice(start, start + size)
-            yield pa.record_batch(
-                {
-                    "kind": np.int32([self.kind]),
-                    "chunk": np.int32([self.number]),
-                    "position": np.int64([start]),
-                    "ids": _one_list(self.ids[part]),
-                    "counts": _one_list(self.counts[part]),
-                    "weights": _one_list(self.weights[part]),
-                }
-            )
-
-
-def pack_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Turn ratings, sorted by tile and step, into one row per run of a tile within a batch."""
-    for run in in_runs(batches, "user_chunk", "item_chunk"):
-        header = {name: run[name][:1] for name in ("slot", "user_chunk", "item_chunk")}
-        lists = {
-            f"{name}s": _one_list(run[name].to_numpy())
-            for name in ("user", "item", "rating", "step")
-        }
-        yield pa.record_batch({**header, "position": run["step"][:1], **lists})
-
-
-def unpack_pieces(batches: Batches, rank: int) -> Iterator[pa.RecordBatch]:
-    """Turn pieces of chunks into one row per vector."""
-    for batch in batches:
-        sizes = batch["ids"].value_lengths().to_numpy()
-        shifts = batch["position"].to_numpy() - (np.cumsum(sizes) - sizes)
+    records: np.ndarray
+
+
+def pack_ratings(batches: Batches) -> Batches:
+    """Pack ratings, sorted by tile and visit order, into segments.
+
+    Without a ``step`` column, the task must have whole blocks; it then counts the steps itself.
+    """
+    counted = Counter()
+    for (tile,), run in in_runs(batches, "tile"):
+        records = np.empty(len(run), RATING_RECORD)
+        records["step"] = counted[tile] + np.arange(len(run))
+        counted[tile] += len(run)
+        for name in run.drop_columns("tile").column_names:
+            records[name] = run[name].to_numpy()
+        yield one_row(tile=tile, position=records["step"][0], records=records.tobytes())
+
+
+def pack_vectors(batches: Batches, rank: int) -> Batches:
+    """Pack vectors, sorted by kind, chunk and position, into pieces."""
+    for (kind, chunk), run in in_runs(batches, "kind", "chunk"):
+        records = np.empty(len(run), vector_record(rank))
+        records["id"], records["n_ratings"] = run["id"].to_numpy(), run["n_ratings"].to_numpy()
+        records["vec"] = as_matrix(run["vec"], rank)
+        yield from _pieces(kind, Chunk(chunk, records), run["position"][0].as_py())
+
+
+def unpack_vectors(batches: Batches, rank: int) -> Batches:
+    """Turn pieces into one row per vector."""
+    for piece in rows_of(batches):
+        records = np.frombuffer(piece["records"], vector_record(rank))
         yield pa.record_batch(
             {
-                "chunk": np.repeat(batch["chunk"].to_numpy(), sizes),
-                "position": np.repeat(shifts, sizes) + np.arange(sizes.sum()),
-                "id": flatten(batch["ids"]),
-                "vec": as_lists(as_matrix(batch["weights"], rank)),
+                "chunk": np.full(len(records), piece["chunk"], np.int32),
+                "position": piece["position"] + np.arange(len(records)),
+                "id": records["id"],
+                "vec": as_lists(records["vec"]),
             }
         )
 
 
-def train_tiles(batches: Batches, rank: int, rule: UpdateRule) -> Iterator[pa.RecordBatch]:
+def train_tiles(batches: Batches, rank: int, rule: UpdateRule) -> Batches:
     """Visit each tile's ratings in order and return its chunks, changed or not."""
     for chunks, segments in _tiles(batches, rank):
         for segment in segments:
-            epoch = segment["epoch"][0].as_py()
-            for users, items, ratings, steps in _strides(segment, "steps"):
-                rates = np.broadcast_to(rule.rate(epoch, steps), steps.shape)
-                _train(chunks[USER_PIECE], chunks[ITEM_PIECE], users, items, ratings, rates, rule)
-        for chunk in chunks.values():
-            yield from chunk.pieces()
+            visits = np.frombuffer(segment["records"], RATING_RECORD)
+            users, items = chunks[USER_PIECE].records, chunks[ITEM_PIECE].records
+            _train(users, items, visits, rule, segment["epoch"])
+        for kind, chunk in chunks.items():
+            yield from _pieces(kind, chunk)
 
 
-def measure_tiles(batches: Batches, rank: int) -> Iterator[pa.RecordBatch]:
-    """The task's squared error by rating, and with each rating replaced by its cell's sum."""
-    row_loss = loss = 0.0
+def measure_tiles(batches: Batches, rank: int) -> Batches:
+    """The task's squared error with each rating replaced by its cell's sum, and by rating."""
+    totals = np.zeros(2)
+    for chunks, segments in _tiles(batches, rank):
+        with np.errstate(over="ignore", invalid="ignore"):
+            totals += _measure(chunks, segments)
+    yield one_row(loss=totals[0], row_loss=totals[1])
+
+
+def _train(users: np.ndarray, items: np.ndarray, visits: np.ndarray, rule: UpdateRule, epoch: int):
+    used_users, rows = np.unique(visits["user"], return_inverse=True)
+    used_items, columns = np.unique(visits["item"], return_inverse=True)
+    w, h = users["vec"][used_users], items["vec"][used_items]
+    gains = np.broadcast_to(2 * rule.rate(epoch, visits["step"]), len(visits))
+    user_decays = 1 - gains * rule.reg_lambda / users["n_ratings"][visits["user"]]
+    item_decays = 1 - gains * rule.reg_lambda / items["n_ratings"][visits["item"]]
+    updates = (rows, columns, visits["rating"], gains, user_decays, item_decays)
     with np.errstate(over="ignore", invalid="ignore"):
-        for chunks, segments in _tiles(batches, rank):
-            # The ratings of a cell are adjacent, but the last cell may go on in the next stride.
-            open_cell, open_copies, open_sum, open_loss = None, 0, 0.0, 0.0
-            for users, items, ratings in (part for row in segments for part in _strides(row)):
-                w, h = chunks[USER_PIECE].weights[users], chunks[ITEM_PIECE].weights[items]
-                predictions = (w * h).sum(axis=1)
-                row_loss += ((ratings - predictions) ** 2).sum()
-
-                starts = np.flatnonzero(np.diff(users, prepend=-1) | np.diff(items, prepend=-1))
-                copies, sums = np.diff(starts, append=len(users)), np.add.reduceat(ratings, starts)
-                if (users[0], items[0]) == open_cell:
-                    copies[0] += open_copies
-                    sums[0] += open_sum
-                else:
-                    loss += open_loss
-                cell_losses = copies * (sums - predictions[starts]) ** 2
-                loss += cell_losses[:-1].sum()
-                open_cell, open_loss = (users[-1], items[-1]), cell_losses[-1]
-                open_copies, open_sum = copies[-1], sums[-1]
+        apply_updates(w, h, updates, rule.nonnegative)
+    users["vec"][used_users], items["vec"][used_items] = w, h
+
+
+def _measure(chunks: dict[int, Chunk], segments: Iterable[dict]) -> tuple[float, float]:
+    loss = row_loss = 0.0
+    # The ratings of a cell are adjacent, but a segment's last cell may go on in the next segment.
+    open_cell, open_copies, open_sum, open_loss = None, 0, 0.0, 0.0
+    for segment in segments:
+        visits = np.frombuffer(segment["records"], RATING_RECORD)
+        users, items, ratings = visits["user"], visits["item"], visits["rating"]
+        w, h = chunks[USER_PIECE].records["vec"][users], chunks[ITEM_PIECE].records["vec"][items]
+        predictions = np.einsum("ij,ij->i", w, h)
+        row_loss += ((ratings - predictions) ** 2).sum()
+
+        starts = np.flatnonzero(np.diff(users, prepend=-1) | np.diff(items, prepend=-1))
+        copies, sums = np.diff(starts, append=len(visits)), np.add.reduceat(ratings, starts)
+        if (users[0], items[0]) == open_cell:
+            copies[0] += open_copies
+            sums[0] += open_sum
+        else:
             loss += open_loss
-    yield pa.record_batch({"row_loss": [row_loss], "loss": [loss]})
-
-
-def _train(user_chunk, item_chunk, users, items, ratings, rates, rule):
-    used_users, rows = np.unique(users, return_inverse=True)
-    used_items, columns = np.unique(items, return_inverse=True)
-    w, h = user_chunk.weights[used_users], item_chunk.weights[used_items]
-    gains = 2 * rates
-    user_decays = 1 - gains * rule.reg_lambda / user_chunk.counts[users]
-    item_decays = 1 - gains * rule.reg_lambda / item_chunk.counts[items]
-    visits = (rows, columns, ratings, gains, user_decays, item_decays)
-    with np.errstate(over="ignore", invalid="ignore"):
-        apply_updates(w, h, visits, rule.nonnegative)
-    user_chunk.weights[used_users], item_chunk.weights[used_items] = w, h
+        cell_losses = copies * (sums - predictions[starts]) ** 2
+        loss += cell_losses[:-1].sum()
+        open_cell, open_loss = (users[-1], items[-1]), cell_losses[-1]
+        open_copies, open_sum = copies[-1], sums[-1]
+    return loss + open_loss, row_loss
 
 
-def _tiles(batches: Batches, rank: int) -> Iterator[tuple[dict[int, Chunk], Batches]]:
-    for _, tile in groupby(in_runs(batches, "tile", "kind"), lambda run: run["tile"][0].as_py()):
+def _tiles(batches: Batches, rank: int) -> Iterator[tuple[dict[int, Chunk], Iterable[dict]]]:
+    for _, tile in groupby(rows_of(batches), itemgetter("tile")):
         chunks, segments = {}, ()
-        for kind, runs in groupby(tile, lambda run: run["kind"][0].as_py()):
+        for (kind, number), rows in groupby(tile, itemgetter("kind", "chunk")):
             if kind == SEGMENT:
-                segments = runs
+                segments = rows
                 break
-            chunks[kind] = Chunk.from_pieces(runs, rank)
+            joined = bytearray().join(row["records"] for row in rows)
+            chunks[kind] = Chunk(number, np.frombuffer(joined, vector_record(rank)))
         yield chunks, segments
 
 
-def _strides(segments: pa.RecordBatch, *more: str) -> Iterator[list[np.ndarray]]:
-    columns = [flatten(segments[name]) for name in ("users", "items", "ratings", *more)]
-    for start in range(0, len(columns[0]), RATINGS_PER_STRIDE):
-        yield [column[start : start + RATINGS_PER_STRIDE] for column in columns]
-
-
-def _one_list(values: np.ndarray) -> pa.ListArray:
-    return as_lists(values.reshape(1, -1))
+def _pieces(kind: int, chunk: Chunk, first_position: int = 0) -> Batches:
+    size = max(1, BYTES_PER_PIECE // chunk.records.itemsize)
+    for start in range(0, len(chunk.records), size):
+        records = chunk.records[start : start + size]
+        yield one_row(
+            kind=np.int32(kind),
+            chunk=np.int32(chunk.number),
+            position=first_position + start,
+            records=records.tobytes(),
+            finite=np.isfinite(records["vec"]).all(),
+        )

@@ -56,13 +56,9 @@ def write_as_rows(matrix: DenseMatrix, path: str, single_file: bool = False) ->
         busy = min(shuffle_partitions(spark), n_values // MIN_VALUES_PER_FILE)
         n_files = min(MAX_FILES, max(1, busy, math.ceil(n_values / VALUES_PER_FILE)))
     lines_per_file = max(1, math.ceil(matrix.size / n_files))
-    lines = (
-        matrix.vectors.repartitionById(n_files, F.expr(f"int(idx DIV {lines_per_file})"))
-        .sortWithinPartitions("idx")
-        .select(format_values("vec"))
-    )
+    lines = matrix.vectors.repartitionById(n_files, F.expr(f"int(idx DIV {lines_per_file})"))
     with VersionedFolder(spark, path).draft(lines=matrix.size, columns=matrix.rank) as version:
-        _append_text(lines, version.location("matrix"), "\n")
+        _append_values(lines.sortWithinPartitions("idx"), "vec", version, "\n")
         version.write("ids", matrix.vectors.select("idx", "id"))
     return version
 
@@ -78,23 +74,21 @@ def write_as_columns(matrix: DenseMatrix, path: str, single_file: bool = False)
     cells = matrix.vectors.selectExpr("idx", "posexplode(vec) AS (line, weight)").selectExpr(
         f"int(line * {per_line} + idx DIV {width}) AS stretch", "idx", "weight"
     )
-
-    def stretches(condition: str) -> DataFrame:
-        return (
-            cells.where(condition)
-            .repartitionById(1 if single_file else per_line * matrix.rank, "stretch")
-            .groupBy("stretch")
-            .agg(F.expr("sort_array(collect_list(struct(idx, weight))).weight AS weights"))
-            .sortWithinPartitions("stretch")
-            .select(format_values("weights"))
-        )
-
-    ends_line = f"stretch % {per_line} = {per_line - 1}"
+    ends_line = F.expr(f"stretch % {per_line} = {per_line - 1}")
+    n_files = 1 if single_file else per_line * matrix.rank
+    line_ends = (
+        cells.where(ends_line)
+        .repartitionById(n_files, "stretch")
+        .groupBy("stretch")
+        .agg(F.expr("sort_array(collect_list(struct(idx, weight))).weight AS weights"))
+        .sortWithinPartitions("stretch")
+    )
     folder = VersionedFolder(matrix.vectors.sparkSession, path)
     with folder.draft(lines=matrix.rank, columns=matrix.size) as version:
-        _append_text(stretches(ends_line), version.location("matrix"), "\n")
+        _append_values(line_ends, "weights", version, "\n")
         if per_line > 1:
-            _append_text(stretches(f"NOT {ends_line}"), version.location("matrix"), ",")
+            leading = cells.where(~ends_line).repartitionById(n_files, "stretch")
+            _append_values(leading.sortWithinPartitions("idx"), "array(weight)", version, ",")
         version.write("ids", matrix.vectors.select("idx", "id"))
     return version
 
@@ -155,9 +149,11 @@ def write_loss_log(
     return version
 
 
-def _append_text(texts: DataFrame, location: str, terminator: str) -> None:
-    # With a separator that never occurs, the writer leaves the commas in the texts unquoted.
-    texts.write.csv(location, mode="append", sep="\t", lineSep=terminator)
+def _append_values(rows: DataFrame, values: str, export: Version, terminator: str) -> None:
+    """Write each partition's arrays as a file whose name starts with the partition's number."""
+    # With a separator that never occurs, the writer leaves the commas in the text unquoted.
+    writer = rows.select(format_values(values)).write
+    writer.csv(export.location("matrix"), mode="append", sep="\t", lineSep=terminator)
 
 
 def _csv_location(spark: SparkSession, path: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankweave.errors import ResumeError
 from rankweave.model import FactorModel
 from rankweave.operators.indexing import IdIndex
+from rankweave.session import run_concurrently
 from rankweave.sources.versions import VersionedFolder
 from rankweave.training.config import TrainingConfig
 from rankweave.training.sgd import starting_factors
@@ -45,9 +46,12 @@ class SavedRun:
             grid = TileGrid.covering(index, config.num_blocks, config.rank, limits)
             setup = {"config": asdict(config), "grid": asdict(grid), "ratings": fingerprint}
             with folder.draft(sub_epochs_done=0, **setup) as version:
-                segments = build_segments(index.encode(ratings), grid, limits)
-                version.write("segments", segments, partition_by="slot")
-                version.write("pieces", starting_factors(index, grid, config, start).pieces)
+                segments = build_segments(index.encode(ratings), grid)
+                run_concurrently(
+                    folder.spark,
+                    lambda: version.write("segments", segments, partition_by="slot"),
+                    lambda: version.write("pieces", starting_factors(index, grid, config, start).pieces),
+                )
         run = cls.open(ratings.sparkSession, config, path)
         if run.fingerprint != fingerprint:
             raise ResumeError(f"the run in {path} was begun on other ratings")

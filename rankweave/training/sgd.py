@@ -14,8 +14,10 @@ from rankweave.kernels.sgd import UpdateRule
 from rankweave.model import FactorModel
 from rankweave.operators.factors import dense_vectors, random_vectors
 from rankweave.operators.indexing import IdIndex
+from rankweave.session import run_concurrently
+from rankweave.sources.storage import Scratch
 from rankweave.training.config import TrainingConfig
-from rankweave.training.tiles import Factors, Loss, TiledRatings, TileGrid, TileLimits, tiled
+from rankweave.training.tiles import Factors, Loss, TiledRatings, TileGrid, TileLimits
 
 
 class ConvergenceStep(NamedTuple):
@@ -47,7 +49,7 @@ def starting_factors(
         raise ValueError(f"the start has rank {start.rank}, but the run has rank {config.rank}")
     if config.nonnegative:
         vectors = vectors.withColumn("vec", F.expr("transform(vec, x -> greatest(x, 0D))"))
-    return Factors.from_vectors(vectors, grid, config.rank)
+    return Factors.pack(vectors, grid, config.rank)
 
 
 def fit(
@@ -101,7 +103,6 @@ def fit_to_convergence(
 ) -> tuple[Factors, list[ConvergenceStep]]:
     """Stop once an epoch keeps at least ``loss_ratio`` of the loss, or after ``config.epochs``."""
     with _prepared(ratings, config, start, limits) as (tiles, factors, rule):
-        factors = factors.checkpointed()
         previous, steps = tiles.loss(factors).row_loss, []
         for epoch in range(config.epochs):
             factors = tiles.train_epoch(factors, rule, epoch)
@@ -128,7 +129,6 @@ def fit_adaptively(
     a diverged one included, is undone and multiplies it by ``cut``.
     """
     with _prepared(ratings, config, start, limits) as (tiles, kept, _):
-        kept = kept.checkpointed()
         kept_loss, steps = tiles.loss(kept).row_loss, []
         for epoch in range(config.epochs):
             rule = UpdateRule(lambda *_, fixed=rate: fixed, config.reg_lambda, config.nonnegative)
@@ -158,6 +158,11 @@ def _prepared(
     ratings: DataFrame, config: TrainingConfig, start: FactorModel | None, limits: TileLimits
 ) -> Iterator[tuple[TiledRatings, Factors, UpdateRule]]:
     index = IdIndex.of(ratings)
-    with tiled(ratings, index, config.num_blocks, config.rank, limits) as tiles:
-        factors = starting_factors(index, tiles.grid, config, start)
+    grid = TileGrid.covering(index, config.num_blocks, config.rank, limits)
+    with Scratch(ratings.sparkSession) as scratch:
+        tiles, factors = run_concurrently(
+            ratings.sparkSession,
+            lambda: TiledRatings.store(index.encode(ratings), grid, scratch),
+            lambda: starting_factors(index, grid, config, start),
+        )
         yield tiles, factors, config.update_rule(index.n_ratings)

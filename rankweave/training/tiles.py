@@ -11,25 +11,22 @@ and its item. So tile (p, q) needs only tiles (p, q - 1) and (p - 1, q), and can
 keeps ``num_blocks * num_bands`` tasks busy in every wave. The number of bands follows the data and
 has no effect on the result.
 
-The vectors of one band of one block are a *chunk*, stored as a few array rows called *pieces*.
-Ratings are stored once, as array rows called *segments*, partitioned by the *slot* of an epoch in
+The vectors of one band of one block are a *chunk*, stored as a few packed rows called *pieces*.
+Ratings are stored once, as packed rows called *segments*, partitioned by the *slot* of an epoch in
 which they are needed. A wave is one shuffle of the chunks and of one slot's segments.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
-from rankweave.functions.vectors import is_finite
 from rankweave.kernels import tiles as kernel
 from rankweave.kernels.sgd import UpdateRule
 from rankweave.model import ITEMS, USERS, FactorModel
@@ -41,6 +38,10 @@ from rankweave.sources.storage import Scratch, materialize
 # A lost executor costs at most this many waves of recomputation.
 WAVES_PER_CHECKPOINT = 8
 
+# What a task gets to see of pieces and of segments, column by column.
+PIECE_COLUMNS = ("kind", "chunk", "position", "records")
+SEGMENT_COLUMNS = (str(kernel.SEGMENT), "user_chunk", "position", "records")
+
 
 @dataclass(frozen=True)
 class TileLimits:
@@ -125,24 +126,25 @@ class Factors:
     rank: int
 
     @classmethod
-    def from_vectors(cls, vectors: DataFrame, grid: TileGrid, rank: int) -> Factors:
-        """Take one ``(side, id, idx, n_ratings, vec)`` row for every row and column.
-
-        Each vector starts as a piece of its own; the first wave joins them.
-        """
-        (user_chunk, user_position), (item_chunk, item_position) = (
-            grid.locate(side, "idx") for side in (USERS, ITEMS)
-        )
+    def pack(cls, vectors: DataFrame, grid: TileGrid, rank: int) -> Factors:
+        """Pack and checkpoint one ``(side, id, idx, n_ratings, vec)`` row per user and item."""
+        user_chunk, user_position = grid.locate(USERS, "idx")
+        item_chunk, item_position = grid.locate(ITEMS, "idx")
         is_user = f"side = '{USERS}'"
-        pieces = vectors.selectExpr(
-            f"if({is_user}, {kernel.USER_PIECE}, {kernel.ITEM_PIECE}) AS kind",
-            f"if({is_user}, {user_chunk}, {item_chunk}) AS chunk",
-            f"if({is_user}, {user_position}, {item_position}) AS position",
-            "array(id) AS ids",
-            "array(n_ratings) AS counts",
-            "vec AS weights",
+        pieces = (
+            vectors.selectExpr(
+                f"if({is_user}, {kernel.USER_PIECE}, {kernel.ITEM_PIECE}) AS kind",
+                f"if({is_user}, {user_chunk}, {item_chunk}) AS chunk",
+                f"if({is_user}, {user_position}, {item_position}) AS position",
+                "id",
+                "n_ratings",
+                "vec",
+            )
+            .repartitionById(grid.num_chunks, "chunk")
+            .sortWithinPartitions("kind", "position")
+            .mapInArrow(partial(kernel.pack_vectors, rank=rank), kernel.PIECE_SCHEMA)
         )
-        return cls(pieces, grid, rank)
+        return cls(materialize(pieces), grid, rank)
 
     def vectors(self) -> DataFrame:
         """One ``(side, id, idx, vec)`` row per user and item."""
@@ -151,7 +153,7 @@ class Factors:
             idx = self.grid.index_at(side, "chunk", "position")
             return (
                 self.pieces.where(f"kind = {kind}")
-                .mapInArrow(partial(kernel.unpack_pieces, rank=self.rank), kernel.VECTOR_SCHEMA)
+                .mapInArrow(partial(kernel.unpack_vectors, rank=self.rank), kernel.VECTOR_SCHEMA)
                 .selectExpr(f"'{side}' AS side", "id", f"{idx} AS idx", "vec")
             )
 
@@ -161,51 +163,45 @@ class Factors:
         """The factors under their original ids."""
         return FactorModel.from_vectors(self.vectors(), self.rank)
 
-    def checkpointed(self) -> Factors:
-        """The same factors, computed once for repeated use."""
-        return replace(self, pieces=materialize(self.pieces))
-
     def require_finite(self) -> Factors:
         """Return the factors, or raise :class:`DivergedError` if one is NaN or infinite."""
-        finite = is_finite("array_min(weights)") & is_finite("array_max(weights)")
-        if self.pieces.where(~finite).count():
+        if self.pieces.where("NOT finite").count():
             raise DivergedError("training diverged; a larger beta lowers the learning rate")
         return self
 
 
-def build_segments(encoded: DataFrame, grid: TileGrid, limits: TileLimits) -> DataFrame:
+def build_segments(encoded: DataFrame, grid: TileGrid) -> DataFrame:
     """Number ``(i, j, rating)`` rows in visit order and pack them into the segments of tiles."""
-    blocked = assign_blocks(encoded.select(*VISIT_ORDER), grid.num_blocks)
-    if grid.num_bands == 1:
-        # Every block is a single tile, so the one shuffle that gathers it can also number it.
-        tasks = max(shuffle_partitions(encoded.sparkSession), grid.n_ratings // limits.ratings)
-        in_block = Window.partitionBy("tile").orderBy(*VISIT_ORDER)
-        numbered = (
-            blocked.withColumn("tile", block_number(grid.num_blocks))
-            .repartitionById(min(tasks, grid.num_blocks**2), "tile")
-            .withColumn("step", F.row_number().over(in_block).cast("bigint") - 1)
-        )
-        ordered = _address_tiles(numbered, grid)
-    else:
-        order = ("slot", "user_chunk", "item_chunk", "step")
-        ordered = (
-            _address_tiles(number_steps(blocked, grid.num_blocks), grid)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
-    return ordered.mapInArrow(kernel.pack_segments, kernel.SEGMENT_SCHEMA)
-
-
-def _address_tiles(numbered: DataFrame, grid: TileGrid) -> DataFrame:
+    blocks, bands, chunks = grid.num_blocks, grid.num_bands, grid.num_chunks
     (user_chunk, user), (item_chunk, item) = grid.locate(USERS, "i"), grid.locate(ITEMS, "j")
-    return numbered.selectExpr(
-        f"{user_chunk} AS user_chunk",
-        f"{item_chunk} AS item_chunk",
-        f"(stratum * {grid.num_bands} + {grid.delay()}) % {grid.num_chunks} AS slot",
+    in_tile = [
+        f"{user_chunk} * {chunks}L + {item_chunk} AS tile",
         f"int({user}) AS user",
         f"int({item}) AS item",
         "rating",
-        "step",
+    ]
+    if bands == 1:
+        # Every block is a single tile, so the task that packs it can also count its steps.
+        tasks = min(chunks**2, max(chunks, shuffle_partitions(encoded.sparkSession)))
+        ordered = (
+            encoded.selectExpr(*in_tile)
+            .repartitionById(tasks, F.expr(f"int(tile * {tasks} DIV {chunks**2})"))
+            .sortWithinPartitions(F.expr("shiftleft(tile, 32) + user"), "item", "rating")
+        )
+    else:
+        ordered = (
+            number_steps(assign_blocks(encoded.select(*VISIT_ORDER), blocks), blocks)
+            .selectExpr(*in_tile, "step")
+            .repartitionByRange("tile", "step")
+            .sortWithinPartitions("tile", "step")
+        )
+    stratum = f"pmod(item_chunk DIV {bands} - user_chunk DIV {bands}, {blocks})"
+    return ordered.mapInArrow(kernel.pack_ratings, kernel.SEGMENT_SCHEMA).selectExpr(
+        f"int(tile DIV {chunks}) AS user_chunk",
+        f"int(tile % {chunks}) AS item_chunk",
+        "position",
+        "records",
+        f"int(({stratum} * {bands} + {grid.delay()}) % {chunks}) AS slot",
     )
 
 
@@ -216,14 +212,20 @@ class TiledRatings:
     segments: DataFrame
     grid: TileGrid
 
+    @classmethod
+    def store(cls, encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> TiledRatings:
+        """Tile ``(i, j, rating)`` rows for as long as ``scratch`` lasts."""
+        return cls(scratch.keep(build_segments(encoded, grid), partition_by="slot"), grid)
+
     def train(self, factors: Factors, rule: UpdateRule, sub_epochs: range) -> Factors:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
-        waves = self.grid.waves(sub_epochs)
+        train = partial(kernel.train_tiles, rank=factors.rank, rule=rule)
+        pieces, waves = factors.pieces, self.grid.waves(sub_epochs)
         for start in range(0, len(waves), WAVES_PER_CHECKPOINT):
             for wave in waves[start : start + WAVES_PER_CHECKPOINT]:
-                factors = self._run_wave(factors, rule, wave, sub_epochs)
-            factors = factors.checkpointed()
-        return factors
+                pieces = self._gather(pieces, wave, sub_epochs).mapInArrow(train, kernel.PIECE_SCHEMA)
+            pieces = materialize(pieces)
+        return replace(factors, pieces=pieces)
 
     def train_epoch(self, factors: Factors, rule: UpdateRule, epoch: int) -> Factors:
         """Run all strata of one epoch."""
@@ -233,16 +235,13 @@ class TiledRatings:
     def loss(self, factors: Factors) -> Loss:
         """The squared errors of all ratings, from one stage in which all tiles run at once."""
         chunks = self.grid.num_chunks
-        as_users, as_items = f"chunk * {chunks}L + other", f"other * {chunks}L + chunk"
-        pieces = (
-            factors.pieces.selectExpr("*", f"explode(sequence(0, {chunks - 1})) AS other")
-            .selectExpr("*", f"if(kind = {kernel.USER_PIECE}, {as_users}, {as_items}) AS tile")
-            .drop("other")
-        )
-        segments = _for_tasks(self.segments, f"user_chunk * {chunks}L + item_chunk")
-        tasks = min(chunks**2, max(chunks, shuffle_partitions(segments.sparkSession)))
+        row = f"sequence(chunk * {chunks}L, chunk * {chunks}L + {chunks - 1})"
+        column = f"sequence(bigint(chunk), {chunks**2 - 1}L, {chunks}L)"
+        tiles = f"explode(if(kind = {kernel.USER_PIECE}, {row}, {column})) AS tile"
+        tasks = min(chunks**2, max(chunks, shuffle_partitions(self.segments.sparkSession)))
         per_task = (
-            pieces.unionByName(segments, allowMissingColumns=True)
+            factors.pieces.selectExpr(tiles, *PIECE_COLUMNS)
+            .union(self.segments.selectExpr(f"user_chunk * {chunks}L + item_chunk", *SEGMENT_COLUMNS))
             .repartition(tasks, "tile")
             .sortWithinPartitions("tile", "kind", "position")
             .mapInArrow(partial(kernel.measure_tiles, rank=factors.rank), kernel.LOSS_SCHEMA)
@@ -251,36 +250,18 @@ class TiledRatings:
         # Adding in task order gives equal factors an equal loss, which callers compare.
         return Loss(*(sum((row[name] for row in per_task), 0.0) for name in Loss._fields))
 
-    def _run_wave(self, factors: Factors, rule: UpdateRule, wave: int, running: range) -> Factors:
+    def _gather(self, pieces: DataFrame, wave: int, running: range) -> DataFrame:
+        """Bring each user chunk together with its item chunk and its ratings for a wave."""
         grid = self.grid
         sub_epoch = f"({wave} - {grid.delay()}) DIV {grid.num_bands}"
         due = self.segments.where(
-            f"slot = {wave % grid.num_chunks} AND {sub_epoch} BETWEEN {running[0]} AND {running[-1]}"
+            f"slot = {wave % grid.num_chunks} "
+            f"AND {sub_epoch} >= {running.start} AND {sub_epoch} < {running.stop}"
         )
-        epoch = f"{sub_epoch} DIV {grid.num_blocks} AS epoch"
-        tile = f"if(kind = {kernel.USER_PIECE}, chunk, {grid.partner('chunk', wave)})"
-        train = partial(kernel.train_tiles, rank=factors.rank, rule=rule)
-        pieces = (
-            factors.pieces.selectExpr("*", f"{tile} AS tile")
-            .unionByName(_for_tasks(due, "user_chunk", "steps", epoch), allowMissingColumns=True)
+        tile = f"if(kind = {kernel.USER_PIECE}, chunk, {grid.partner('chunk', wave)}) AS tile"
+        return (
+            pieces.selectExpr(tile, *PIECE_COLUMNS, "0L AS epoch")
+            .union(due.selectExpr("user_chunk", *SEGMENT_COLUMNS, f"{sub_epoch} DIV {grid.num_blocks}"))
             .repartitionById(grid.num_chunks, "tile")
             .sortWithinPartitions("kind", "position")
-            .mapInArrow(train, kernel.PIECE_SCHEMA)
         )
-        return replace(factors, pieces=pieces)
-
-
-def _for_tasks(segments: DataFrame, tile: str, *more: str) -> DataFrame:
-    sort_keys = (f"{tile} AS tile", f"{kernel.SEGMENT} AS kind", "position")
-    return segments.selectExpr(*sort_keys, "users", "items", "ratings", *more)
-
-
-@contextmanager
-def tiled(
-    ratings: DataFrame, index: IdIndex, num_blocks: int, rank: int, limits: TileLimits
-) -> Iterator[TiledRatings]:
-    """Store the ratings as tiles for the duration of the block, for models up to ``rank``."""
-    grid = TileGrid.covering(index, num_blocks, rank, limits)
-    with Scratch(ratings.sparkSession) as scratch:
-        segments = build_segments(index.encode(ratings), grid, limits)
-        yield TiledRatings(scratch.keep(segments, partition_by="slot"), grid)
