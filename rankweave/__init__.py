@@ -4,5 +4,43 @@ import sys
 
 from pyspark import cloudpickle
 
+from rankweave.errors import BadInputError, DivergedError, ResumeError
+from rankweave.jobs.factorize import evaluate_export, export_factors, factorize_files
+from rankweave.model import FactorModel
+from rankweave.operators.evaluation import rmse, total_loss
+from rankweave.operators.ratings import usable_ratings
+from rankweave.operators.recommendation import best_items, best_users, nearest_neighbors
+from rankweave.operators.scoring import predict
+from rankweave.session import build_session
+from rankweave.sources.models import load_model, save_model
+from rankweave.sources.rating_files import read_ratings
+from rankweave.training.config import TrainingConfig
+from rankweave.training.resumable import SavedRun
+from rankweave.training.sgd import fit
+
+__all__ = [
+    "BadInputError",
+    "DivergedError",
+    "FactorModel",
+    "ResumeError",
+    "SavedRun",
+    "TrainingConfig",
+    "best_items",
+    "best_users",
+    "build_session",
+    "evaluate_export",
+    "export_factors",
+    "factorize_files",
+    "fit",
+    "load_model",
+    "nearest_neighbors",
+    "predict",
+    "read_ratings",
+    "rmse",
+    "save_model",
+    "total_loss",
+    "usable_ratings",
+]
+
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

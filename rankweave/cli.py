@@ -13,8 +13,8 @@ from rankweave.errors import BadInputError, DivergedError, ResumeError
 from rankweave.jobs.factorize import evaluate_export, factorize_files
 from rankweave.session import build_session
 from rankweave.sources.rating_files import READERS, read_ratings
-from rankweave.sources.storage import materialize
 from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import materialize
 from rankweave.training.config import PER_UPDATE, SCHEDULES, TrainingConfig
 
 
@@ -74,7 +74,8 @@ def _factorize(options: argparse.Namespace) -> None:
 def _evaluate(options: argparse.Namespace) -> None:
     parsed = read_ratings(build_session(), options.input, options.reader)
     ratings = materialize(parsed.ratings.drop("file_name"))
-    for name, value in evaluate_export(ratings, options.w_path, options.h_path).first().asDict().items():
+    figures = evaluate_export(ratings, options.w_path, options.h_path).first()
+    for name, value in figures.asDict().items():
         print(f"{name}: {value}")
 
 

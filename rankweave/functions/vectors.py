@@ -43,15 +43,27 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"get({left}, {f}) * get({right}, {f})" for f in range(rank)))
 
 
+def per_factor(template: str, rank: int) -> Column:
+    """The array of a SQL expression for each factor ``{f}``, such as ``avg(vec[{f}])``."""
+    return F.expr(f"array({', '.join(template.format(f=f) for f in range(rank))})")
+
+
+def or_zeros(vector: str, rank: int) -> Column:
+    """The vector, or zeros if it is null."""
+    return F.expr(f"coalesce({vector}, array_repeat(0D, {rank}))")
+
+
 def seeded_vector(seed: int, side: str, number: str, rank: int) -> Column:
     """Uniform values in [0, 1) that depend only on the seed and the columns named.
 
     Factor ``f`` is the first 32 bits of the MD5 of ``seed:side:number:f``. Unlike ``rand(seed)``
     that does not change with partitioning, and a lower rank is a prefix of a higher one.
     """
-    digest = f"md5(concat_ws(':', '{seed}', {side}, string({number}), string(f)))"
-    draw = f"double(conv(left({digest}, 8), 16, 10)) / {2**32}"
-    return F.expr(f"transform(sequence(0, {rank - 1}), f -> {draw})")
+    digest = f"md5(concat_ws(':', '{seed}', {side}, string({number}), string({{f}})))"
+    draw = f"bigint(conv(left({digest}, 8), 16, 10)) / {2**32}"
+    if rank > MAX_UNROLLED_RANK:
+        return F.expr(f"transform(sequence(0, {rank - 1}), f -> {draw.format(f='f')})")
+    return per_factor(draw, rank)
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:

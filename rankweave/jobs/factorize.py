@@ -50,11 +50,12 @@ def factorize_files(
     """
     if w_path.rstrip("/") == h_path.rstrip("/"):
         raise ValueError("W and H need different paths")
-    ingested = read_ratings(spark, input_path, reader).publish(
-        ingest_path or f"{w_path}/ingested", strict
-    )
-    ratings = ingested.read("ratings")
-    factors = fit(ratings, config) if loss_path is None else fit_logged(ratings, config, loss_path)[0]
+    parsed = read_ratings(spark, input_path, reader)
+    ratings = parsed.publish(ingest_path or f"{w_path}/ingested", strict).read("ratings")
+    if loss_path is None:
+        factors = fit(ratings, config)
+    else:
+        factors, _ = fit_logged(ratings, config, loss_path)
     export_factors(factors, w_path, h_path, single_file)
     return factors
 

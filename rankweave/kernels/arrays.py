@@ -44,6 +44,19 @@ def in_slices(batches: Batches, size: int) -> Batches:
             yield batch.slice(start, size)
 
 
+def in_tables(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """Gather batches into tables that end with the batch that reaches ``size`` rows."""
+    gathered, n_rows = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= size:
+            yield pa.Table.from_batches(gathered)
+            gathered, n_rows = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def in_runs(batches: Batches, *keys: str) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     """Cut sorted batches into slices with constant integer ``keys``; yield each with its keys."""
     for batch in batches:

@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 
 # One array-wise update costs about as much as this many element-wise ones.
-ELEMENTS_PER_ARRAY_UPDATE = 100
+ELEMENTS_PER_ARRAY_UPDATE = 70
 MIN_RANK_FOR_LEVELS = 5
 
 
@@ -44,21 +44,22 @@ def apply_updates(w: np.ndarray, h: np.ndarray, visits: tuple, nonnegative: bool
 
 def _one_by_one(w, h, visits, nonnegative):
     """Plain lists beat NumPy for short vectors and along the chain of a popular item."""
-    users, items, factors = w.tolist(), h.tolist(), tuple(range(w.shape[1]))
-    for i, j, error, gain, user_decay, item_decay in zip(*(part.tolist() for part in visits)):
-        user, item = users[i], items[j]
-        for f in factors:
-            error -= user[f] * item[f]
+    w_columns, h_columns = w.T.tolist(), h.T.tolist()
+    factors = tuple(zip(w_columns, h_columns))
+    as_numbers = (memoryview(part.copy()) for part in visits)
+    for i, j, error, gain, user_decay, item_decay in zip(*as_numbers):
+        for users, items in factors:
+            error -= users[i] * items[j]
         pull = gain * error
         if nonnegative:
-            for f in factors:
-                user[f] = moved = max(user_decay * user[f] + pull * item[f], 0.0)
-                item[f] = max(item_decay * item[f] + pull * moved, 0.0)
+            for users, items in factors:
+                users[i] = moved = max(user_decay * users[i] + pull * items[j], 0.0)
+                items[j] = max(item_decay * items[j] + pull * moved, 0.0)
         else:
-            for f in factors:
-                user[f] = moved = user_decay * user[f] + pull * item[f]
-                item[f] = item_decay * item[f] + pull * moved
-    w[:], h[:] = users, items
+            for users, items in factors:
+                users[i] = moved = user_decay * users[i] + pull * items[j]
+                items[j] = item_decay * items[j] + pull * moved
+    w.T[:], h.T[:] = w_columns, h_columns
 
 
 def _dependency_levels(rows, columns, n_rows, n_columns):

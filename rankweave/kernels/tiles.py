@@ -6,7 +6,6 @@ Spark shuffles at the speed of a memory copy. A task reads rows sorted by ``tile
 repeated rating fills is never held whole.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -15,18 +14,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rankweave.kernels.arrays import Batches, as_lists, as_matrix, in_runs, one_row, rows_of
+from rankweave.kernels.arrays import (
+    Batches,
+    as_lists,
+    as_matrix,
+    in_runs,
+    in_slices,
+    in_tables,
+    one_row,
+    rows_of,
+)
 from rankweave.kernels.sgd import UpdateRule, apply_updates
 
 USER_PIECE, ITEM_PIECE, SEGMENT = range(3)
 
 PIECE_SCHEMA = "kind int, chunk int, position bigint, records binary, finite boolean"
-SEGMENT_SCHEMA = "tile bigint, position bigint, records binary"
+SEGMENT_SCHEMA = "block bigint, tile bigint, position bigint, size bigint, records binary"
 VECTOR_SCHEMA = "chunk int, position bigint, id bigint, vec array<double>"
 LOSS_SCHEMA = "loss double, row_loss double"
 
 RATING_RECORD = np.dtype([("user", "<i4"), ("item", "<i4"), ("rating", "<f8"), ("step", "<i8")])
 BYTES_PER_PIECE = 2**20
+RATINGS_PER_SEGMENT = 2**15
+# Consecutive ratings belong to many tiles; this many are gathered so that segments fill up.
+RATINGS_PER_STRETCH = 2**20
 
 
 def vector_record(rank: int) -> np.dtype:
@@ -41,18 +52,24 @@ class Chunk(NamedTuple):
 
 
 def pack_ratings(batches: Batches) -> Batches:
-    """Pack ratings, sorted by tile and visit order, into segments.
+    """Pack ratings, sorted by block and visit order, into segments that each lie in one tile.
 
-    Without a ``step`` column, the task must have whole blocks; it then counts the steps itself.
+    A segment's ``position`` is its first rating's place among the task's ratings of that block.
+    Each record's ``step`` counts on from there.
     """
-    counted = Counter()
-    for (tile,), run in in_runs(batches, "tile"):
-        records = np.empty(len(run), RATING_RECORD)
-        records["step"] = counted[tile] + np.arange(len(run))
-        counted[tile] += len(run)
-        for name in run.drop_columns("tile").column_names:
-            records[name] = run[name].to_numpy()
-        yield one_row(tile=tile, position=records["step"][0], records=records.tobytes())
+    for (block,), runs in groupby(in_runs(batches, "block"), itemgetter(0)):
+        counted = 0
+        for stretch in in_tables((run for _, run in runs), RATINGS_PER_STRETCH):
+            stretch = stretch.append_column("step", [counted + np.arange(len(stretch))])
+            counted += len(stretch)
+            by_tile = in_slices(stretch.sort_by("tile").to_batches(), RATINGS_PER_SEGMENT)
+            for (tile,), run in in_runs(by_tile, "tile"):
+                records = np.empty(len(run), RATING_RECORD)
+                for name in RATING_RECORD.names:
+                    records[name] = run[name].to_numpy()
+                place = {"block": block, "tile": tile, "position": int(records["step"][0])}
+                records["step"] -= place["position"]
+                yield one_row(**place, size=len(run), records=records.tobytes())
 
 
 def pack_vectors(batches: Batches, rank: int) -> Batches:
@@ -82,9 +99,7 @@ def train_tiles(batches: Batches, rank: int, rule: UpdateRule) -> Batches:
     """Visit each tile's ratings in order and return its chunks, changed or not."""
     for chunks, segments in _tiles(batches, rank):
         for segment in segments:
-            visits = np.frombuffer(segment["records"], RATING_RECORD)
-            users, items = chunks[USER_PIECE].records, chunks[ITEM_PIECE].records
-            _train(users, items, visits, rule, segment["epoch"])
+            _train(chunks[USER_PIECE].records, chunks[ITEM_PIECE].records, segment, rule)
         for kind, chunk in chunks.items():
             yield from _pieces(kind, chunk)
 
@@ -98,11 +113,13 @@ def measure_tiles(batches: Batches, rank: int) -> Batches:
     yield one_row(loss=totals[0], row_loss=totals[1])
 
 
-def _train(users: np.ndarray, items: np.ndarray, visits: np.ndarray, rule: UpdateRule, epoch: int):
+def _train(users: np.ndarray, items: np.ndarray, segment: dict, rule: UpdateRule) -> None:
+    visits = np.frombuffer(segment["records"], RATING_RECORD)
     used_users, rows = np.unique(visits["user"], return_inverse=True)
     used_items, columns = np.unique(visits["item"], return_inverse=True)
     w, h = users["vec"][used_users], items["vec"][used_items]
-    gains = np.broadcast_to(2 * rule.rate(epoch, visits["step"]), len(visits))
+    rates = rule.rate(segment["epoch"], segment["position"] + visits["step"])
+    gains = np.broadcast_to(2 * rates, len(visits))
     user_decays = 1 - gains * rule.reg_lambda / users["n_ratings"][visits["user"]]
     item_decays = 1 - gains * rule.reg_lambda / items["n_ratings"][visits["item"]]
     updates = (rows, columns, visits["rating"], gains, user_decays, item_decays)

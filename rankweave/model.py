@@ -10,8 +10,10 @@ from rankweave.functions.vectors import is_usable_vector
 
 USERS = "W"
 ITEMS = "H"
+SIDES = (USERS, ITEMS)
 ID_COLUMNS = {USERS: "user_id", ITEMS: "item_id"}
 OTHER_SIDE = {USERS: ITEMS, ITEMS: USERS}
+RATING_COLUMNS = ["user_id", "item_id", "rating"]
 
 
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:

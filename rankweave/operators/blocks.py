@@ -28,21 +28,10 @@ def assign_blocks(encoded: DataFrame, num_blocks: int) -> DataFrame:
     )
 
 
-def block_number(num_blocks: int) -> Column:
-    """One number for each of the ``num_blocks``² combinations of stratum and block."""
-    return F.expr(f"stratum * {num_blocks} + block")
-
-
 def number_steps(blocked: DataFrame, num_blocks: int) -> DataFrame:
     """Add ``step``, each rating's 0-based place in the visit order of its block."""
-    return number_rows(
-        blocked,
-        VISIT_ORDER,
-        "step",
-        group=block_number(num_blocks),
-        num_groups=num_blocks**2,
-        has_copies=True,
-    ).rows
+    block = F.expr(f"stratum * {num_blocks} + block")
+    return number_rows(blocked, VISIT_ORDER, "step", group=block, num_groups=num_blocks**2).rows
 
 
 def measure_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:

@@ -5,10 +5,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankweave.functions.vectors import per_factor
 from rankweave.kernels.arrays import as_matrix
 from rankweave.operators.blockwise import sample_matrix, spread
 from rankweave.session import small_frame
-from rankweave.sources.storage import materialize
+from rankweave.storage import materialize
 
 SEEDING_SAMPLE = 8192
 SEEDING_ITERATIONS = 15
@@ -19,8 +20,9 @@ SEGMENT_SCHEMA = "segment int, size bigint, mean array<double>"
 def k_means(
     vectors: DataFrame, rank: int, k: int, seed: int, max_moving_share: float = 0.03
 ) -> tuple[DataFrame, DataFrame]:
-    """Cluster an id column and ``vec`` into ``(id, segment, distance)`` and ``(segment, size, mean)``.
+    """Cluster a table of an id column and ``vec``.
 
+    Returns each id's ``segment`` and ``distance`` to its mean, and ``(segment, size, mean)``.
     Centers are seeded on a bounded sample and then refined on all vectors, until at most
     ``max_moving_share`` of them are closer to another segment's mean than to their own. No segment
     stays empty while another holds two different vectors.
@@ -57,15 +59,15 @@ def k_means(
 
 def _assign_and_average(vectors: DataFrame, centers: np.ndarray, earlier: np.ndarray):
     """Each segment's mean and size, and how many vectors ``earlier`` centers put elsewhere."""
-    elements = ", ".join(f"avg(vec[{f}])" for f in range(centers.shape[1]))
+    mean = per_factor("avg(vec[{f}])", centers.shape[1])
     summary = (
         vectors.withColumns({"segment": _segment(centers), "before": _segment(earlier)})
         .groupBy("segment")
-        .agg(F.expr(f"array({elements})"), F.count("*"), F.expr("count_if(segment != before)"))
+        .agg(mean, F.count("*"), F.expr("count_if(segment != before)"))
     )
     means, sizes, n_moving = centers.copy(), np.zeros(len(centers), int), 0
-    for segment, mean, size, n_moved_in in summary.collect():
-        means[segment], sizes[segment] = mean, size
+    for segment, center, size, n_moved_in in summary.collect():
+        means[segment], sizes[segment] = center, size
         n_moving += n_moved_in
     return means, sizes, n_moving
 

@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankweave.kernels.arrays import in_tables
 from rankweave.model import ITEMS, USERS, stack_sides
 from rankweave.operators.joins import HotKeys
-from rankweave.sources.storage import Scratch, materialize
+from rankweave.storage import Scratch, materialize
 
 # One task links up at most this many edges at a time.
 EDGES_PER_TASK = 1_000_000
@@ -43,13 +44,7 @@ def _roots(edges: DataFrame, scratch: Scratch, edges_per_task: int, depth: int =
     """
 
     def stars(batches):
-        pending = np.empty((0, 2), np.int64)
-        for batch in batches:
-            pending = np.vstack([pending, np.column_stack([batch["a"], batch["b"]])])
-            if len(pending) > edges_per_task:
-                yield _star_edges(pending)
-                pending = pending[:0]
-        yield _star_edges(pending)
+        return map(_star_edges, in_tables(batches, edges_per_task))
 
     forests = scratch.keep(edges.where("a != b").mapInArrow(stars, "a bigint, b bigint").distinct())
     if forests.count() <= edges_per_task:
@@ -63,9 +58,9 @@ def _roots(edges: DataFrame, scratch: Scratch, edges_per_task: int, depth: int =
     return scratch.keep(_renamed(merges, "new", roots))
 
 
-def _star_edges(edges: np.ndarray) -> pa.RecordBatch:
+def _star_edges(edges: pa.Table) -> pa.RecordBatch:
     """Edges from every node to the smallest node that it is connected with."""
-    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    nodes, ends = np.unique(np.column_stack(edges.columns).ravel(), return_inverse=True)
     parents, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
     while len(ends):
         np.minimum.at(parents, ends.max(axis=1), ends.min(axis=1))
@@ -83,4 +78,4 @@ def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
 
 
 def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return HotKeys.find(rows, key).join(rows, table, key, how)
+    return HotKeys(rows, key).join(rows, table, key, how)

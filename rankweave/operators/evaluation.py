@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.functions.vectors import dot
+from rankweave.functions.vectors import dot, per_factor
 from rankweave.model import ITEMS, USERS, FactorModel, once_per_side
 from rankweave.operators.joins import HotKeys, join_users_and_items
 from rankweave.operators.ratings import is_usable_rating
 from rankweave.operators.scoring import attach_vectors, predict, with_residuals
-from rankweave.sources.storage import materialize
+from rankweave.storage import materialize
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group's size.
 QUANTILE_ACCURACY = 1000
@@ -50,7 +50,7 @@ def total_loss(log: DataFrame, model: FactorModel, reg_lambda: float) -> DataFra
             F.expr("var_pop(rating) AS spread"),
         )
     )
-    scored = attach_vectors(cells, model, "left", HotKeys.find(log, "user_id", "item_id")).select(
+    scored = attach_vectors(cells, model, "left", HotKeys(log, "user_id", "item_id")).select(
         "user_id",
         "item_id",
         "n_rows",
@@ -119,7 +119,7 @@ def errors_by_id(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 def errors_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Errors by how many scored ratings the user and the item have, in bands of powers of 4."""
-    hot = HotKeys.find(ratings, "user_id", "item_id")
+    hot = HotKeys(ratings, "user_id", "item_id")
     scored = materialize(
         with_residuals(ratings, model, hot=hot).select("user_id", "item_id", "residual")
     )
@@ -186,16 +186,13 @@ def error_quantiles_by_item(
 def gradient_norms(ratings: DataFrame, model: FactorModel, reg_lambda: float) -> DataFrame:
     """For every scored id, the length of the objective's gradient with respect to its vector."""
     is_user = f"side = '{USERS}'"
-    elements = (
-        f"2 * ({reg_lambda}D * max(own[{f}]) - sum(residual * other[{f}]))"
-        for f in range(model.rank)
-    )
+    slope = f"2 * ({reg_lambda}D * max(own[{{f}}]) - sum(residual * other[{{f}}]))"
     scored = attach_vectors(ratings, model).selectExpr("*", "rating - prediction AS residual")
     return (
         once_per_side(scored, "residual", "w", "h")
         .selectExpr("*", f"if({is_user}, w, h) AS own", f"if({is_user}, h, w) AS other")
         .groupBy("side", "id")
-        .agg(F.expr("count(*) AS n_ratings"), F.expr(f"array({', '.join(elements)}) AS gradient"))
+        .agg(F.expr("count(*) AS n_ratings"), per_factor(slope, model.rank).alias("gradient"))
         .withColumn("gradient_norm", F.sqrt(dot("gradient", "gradient", model.rank)))
         .drop("gradient")
     )

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.functions.vectors import all_finite, all_zero, is_finite, seeded_vector
+from rankweave.functions.vectors import (
+    all_finite,
+    all_zero,
+    is_finite,
+    or_zeros,
+    per_factor,
+    seeded_vector,
+)
 from rankweave.model import ITEMS, USERS, FactorModel
 from rankweave.operators.indexing import IdIndex
 from rankweave.operators.ratings import count_ratings
@@ -15,15 +22,14 @@ def pack_cells(w_cells: DataFrame, h_cells: DataFrame, rank: int) -> FactorModel
     Absent, null and non-finite weights become 0, factors beyond the rank are ignored, and of
     repeated cells one counts (the greatest, should they differ).
     """
-    elements = (f"coalesce(max(weight) FILTER (WHERE factor = {f}), 0D)" for f in range(rank))
-    vector = F.expr(f"array({', '.join(elements)}) AS vec")
+    vector = per_factor("coalesce(max(weight) FILTER (WHERE factor = {f}), 0D)", rank)
 
     def pack(cells: DataFrame, key: str) -> DataFrame:
         return (
             cells.where(f"factor BETWEEN 0 AND {rank - 1}")
             .withColumn("weight", F.when(is_finite("weight"), F.col("weight")))
             .groupBy(key)
-            .agg(vector)
+            .agg(vector.alias("vec"))
         )
 
     return FactorModel(pack(w_cells, "user_id"), pack(h_cells, "item_id"), rank)
@@ -48,9 +54,8 @@ def random_vectors(index: IdIndex, rank: int, seed: int) -> DataFrame:
 
 def dense_vectors(index: IdIndex, model: FactorModel) -> DataFrame:
     """The index with each id's ``vec`` from the model, or zeros where the model has none."""
-    return index.ids.join(model.vectors(), ["side", "id"], "left").withColumn(
-        "vec", F.expr(f"coalesce(vec, array_repeat(0D, {model.rank}))")
-    )
+    joined = index.ids.join(model.vectors(), ["side", "id"], "left")
+    return joined.withColumn("vec", or_zeros("vec", model.rank))
 
 
 def audit_vectors(stored: FactorModel, ratings: DataFrame) -> DataFrame:

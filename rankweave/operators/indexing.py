@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rankweave.model import ITEMS, USERS, one_side
-from rankweave.operators.joins import broadcast_if_small, join_users_and_items
+from rankweave.model import ITEMS, RATING_COLUMNS, USERS, one_side
+from rankweave.operators.joins import HotKeys, fits_broadcast
 from rankweave.operators.numbering import Numbered, number_rows
 from rankweave.operators.ratings import count_ratings
 
@@ -52,8 +52,7 @@ class IdIndex:
         """``(i, j, rating, n_i, n_j)``: each rating's row, column and the counts of both."""
         users = one_side(self.ids, USERS, "idx AS i", "n_ratings AS n_i")
         items = one_side(self.ids, ITEMS, "idx AS j", "n_ratings AS n_j")
-        return join_users_and_items(
-            ratings.select("user_id", "item_id", "rating"),
-            broadcast_if_small(users, self.n_users, 3),
-            broadcast_if_small(items, self.n_items, 3),
-        ).select("i", "j", "rating", "n_i", "n_j")
+        hot, rows = HotKeys(ratings, "user_id", "item_id"), ratings.select(*RATING_COLUMNS)
+        rows = hot.join(rows, users, "user_id", small=fits_broadcast(self.n_users, 3))
+        rows = hot.join(rows, items, "item_id", small=fits_broadcast(self.n_items, 3))
+        return rows.select("i", "j", "rating", "n_i", "n_j")

@@ -4,74 +4,73 @@ Adaptive execution splits skewed joins only for some plan shapes (not, for examp
 side comes straight from an aggregation), so the hottest keys are salted explicitly.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.session import shuffle_partitions
+from rankweave.session import estimated_bytes, shuffle_partitions
 
-BROADCAST_BYTES = 32 * 2**20
-ROW_OVERHEAD_BYTES = 32
+BROADCAST_BYTES = 48 * 2**20
+ROW_OVERHEAD_BYTES = 24
 
-# Input up to this size fits one task, so skew in it is harmless.
-ONE_TASK_BYTES = 16 * 2**20
-HOT_KEY_ROWS = 100_000
+# Input up to this size is too little to overload a task, however skewed it is.
+ONE_TASK_BYTES = 2**20
+HOT_KEY_ROWS = 25_000
+SAMPLED_ROWS_PER_HOT_KEY = 50
 MAX_HOT_KEYS = 1000
-MAX_SALTS = 1024
-SAMPLED_ROWS_PER_HOT_KEY = 100
-
-
-def broadcast_if_small(table: DataFrame, n_rows: int, values_per_row: int) -> DataFrame:
-    """Mark a table of numbers for broadcast if its counted size allows that."""
-    small = n_rows * (ROW_OVERHEAD_BYTES + 8 * values_per_row) <= BROADCAST_BYTES
-    return F.broadcast(table) if small else table
+SALTS_PER_PARTITION = 8
+MAX_SALTS = 4096
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a file scan comes from the file sizes."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def fits_broadcast(n_rows: int, values_per_row: int) -> bool:
+    """Whether a counted table of numbers is small enough to send to every executor."""
+    return n_rows * (ROW_OVERHEAD_BYTES + 8 * values_per_row) < BROADCAST_BYTES
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """For each id column of a fact table, the values that would overload a task, null included.
+    """The values of a fact table's id columns that would overload a task, null included.
 
-    They only steer how work is spread; no result depends on them.
+    They are looked for on first need, in one sampled pass over all the columns. They only steer how
+    work is spread, so they also serve tables derived from the facts, and no result depends on them.
     """
 
-    values: Mapping[str, list[int | None]]
+    def __init__(self, facts: DataFrame, *columns: str):
+        self._keys = facts.select(*columns)
 
-    @classmethod
-    def find(cls, facts: DataFrame, *columns: str) -> HotKeys:
-        """Find the hot keys of all ``columns`` in one sampled pass."""
-        values = {column: [] for column in columns}
-        if estimated_bytes(facts) > ONE_TASK_BYTES:
+    @cached_property
+    def values(self) -> dict[str, list[int | None]]:
+        """The hot values by column."""
+        found = {column: [] for column in self._keys.columns}
+        if estimated_bytes(self._keys) > ONE_TASK_BYTES:
             fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-            keys = facts.select(*columns).sample(fraction, seed=0).unpivot([], None, "name", "id")
-            counts = keys.groupBy("name", "id").count()
+            sample = self._keys.sample(fraction, seed=0).unpivot([], None, "name", "id")
+            counts = sample.groupBy("name", "id").count()
             hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
             for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
-                values[row["name"]].append(row["id"])
-        return cls(values)
+                found[row["name"]].append(row["id"])
+        return found
 
     def is_hot(self, column: str) -> Column:
         """True for rows whose key is hot or null."""
         ids = [value for value in self.values[column] if value is not None]
         return F.isnull(column) | F.col(column).isin(ids)
 
-    def join(self, facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, facts: DataFrame, table: DataFrame, key: str, how: str = "inner", small: bool = False
+    ) -> DataFrame:
         """An inner or left join of the facts to a table with one row per key.
 
-        Facts with a hot key are spread over salts, and the key's table row is copied to each.
-        The salt does not depend on row order, so a retried task sends rows to the same place.
+        The table is broadcast if the caller has counted it as ``small`` (:func:`fits_broadcast`),
+        or by Spark if it is below the session's threshold. Otherwise facts with a hot key are
+        spread over salts, and the key's table row is copied to each. The salt does not depend on
+        row order, so a retried task sends its rows to the same places.
         """
-        if not self.values[key]:
+        if small:
+            return facts.join(F.broadcast(table), key, how)
+        if _below_broadcast_threshold(table) or not self.values[key]:
             return facts.join(table, key, how)
-        salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+        salts = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_SALTS)
         n_salts = F.when(self.is_hot(key), salts).otherwise(1)
         spread = F.hash(F.spark_partition_id(), *self.values)
         salted = facts.withColumn("_salt", F.pmod(spread, n_salts))
@@ -90,5 +89,10 @@ def join_users_and_items(
 
     Pass ``hot`` if the hot keys are known, or cheaper to find in the table the pairs came from.
     """
-    hot = hot or HotKeys.find(pairs, "user_id", "item_id")
+    hot = hot or HotKeys(pairs, "user_id", "item_id")
     return hot.join(hot.join(pairs, users, "user_id", how), items, "item_id", how)
+
+
+def _below_broadcast_threshold(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rankweave.functions.vectors import constant_array
 from rankweave.operators.joins import HotKeys
-from rankweave.sources.storage import materialize
+from rankweave.session import task_count
+from rankweave.storage import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 ROW_COUNTER_MASK = 2**33 - 1
@@ -22,6 +23,16 @@ class Numbered(NamedTuple):
     totals: list[int]
 
 
+def sort_across_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """A global sort whose range boundaries may also fall inside a huge group of equal rows.
+
+    Equal rows are told apart by the partition they come from, which a retried task reproduces.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(task_count(rows), *keys, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*keys)
+
+
 def number_rows(
     rows: DataFrame,
     order_by: Sequence[Column | str],
@@ -30,26 +41,17 @@ def number_rows(
     group: Column | None = None,
     num_groups: int = 1,
     weight: str | None = None,
-    has_copies: bool = False,
 ) -> Numbered:
     """Add a column with the number of earlier rows in the row's group, or their total weight.
 
     The rows are range-partitioned and checkpointed, so a large group spans many tasks. Only one
     total per partition and group is collected, to turn local positions into global ones.
 
-    ``group`` is an integer below ``num_groups``. Set ``has_copies`` if many rows may be equal in
-    ``order_by``: they then get a durable tie-breaker, which lets range boundaries split them.
+    ``group`` is an integer below ``num_groups``.
     """
     keyed = rows.withColumn("_group", F.lit(0) if group is None else group.cast("int"))
-    keys = ["_group", *order_by]
-    if has_copies:
-        keyed = materialize(keyed.withColumn("_copy", F.monotonically_increasing_id()))
-        keys.append("_copy")
     placed = materialize(
-        keyed.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .drop("_copy")
-        .selectExpr(
+        sort_across_tasks(keyed, "_group", *order_by).selectExpr(
             "*",
             "spark_partition_id() AS _part",
             f"monotonically_increasing_id() & {ROW_COUNTER_MASK} AS _row",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.functions.vectors import dot
+from rankweave.functions.vectors import dot, or_zeros
 from rankweave.model import ITEMS, USERS, FactorModel, one_side
 from rankweave.operators.joins import HotKeys, join_users_and_items
 from rankweave.operators.numbering import rank_within
@@ -45,7 +45,7 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
 
 def rerank(requests: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Order each request's candidates by prediction, falling back to the item's mean rating."""
-    hot = HotKeys.find(requests, "request_id", "user_id", "item_id")
+    hot = HotKeys(requests, "request_id", "user_id", "item_id")
     means = ratings.groupBy("item_id").agg(F.expr("avg(rating) AS item_mean"))
     with_means = FactorModel(model.users, model.items.join(means, "item_id", "full"), model.rank)
     scored = attach_vectors(requested_pairs(requests), with_means, "left", hot).selectExpr(
@@ -71,7 +71,7 @@ def single_updates(
     ids = (
         count_ratings(ratings)
         .join(model.vectors(), ["side", "id"], "left")
-        .withColumn("vec", F.expr(f"coalesce(vec, array_repeat(0D, {model.rank}))"))
+        .withColumn("vec", or_zeros("vec", model.rank))
     )
     counted = FactorModel(
         one_side(ids, USERS, "vec", "n_ratings AS n_i"),
@@ -79,7 +79,7 @@ def single_updates(
         model.rank,
     )
     keys = ["user_id", "item_id", "rating"]
-    hot = HotKeys.find(ratings, "user_id", "item_id")
+    hot = HotKeys(ratings, "user_id", "item_id")
     gain, shrink = f"{2 * rate}D", f"{reg_lambda}D"
     return (
         attach_vectors(ratings.select(keys).distinct(), counted, hot=hot)

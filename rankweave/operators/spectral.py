@@ -5,13 +5,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.functions.vectors import seeded_vector
+from rankweave.functions.vectors import constant_array, per_factor, seeded_vector
 from rankweave.kernels.arrays import as_lists, as_matrix
 from rankweave.model import ITEMS, USERS, FactorModel
 from rankweave.operators.alternation import RatingGraph
 from rankweave.operators.ratings import average_cells, mean_rating
 from rankweave.session import small_frame
-from rankweave.sources.storage import materialize
+from rankweave.storage import materialize
 
 NEGLIGIBLE_SHARE = 1e-6
 EXTRA_DIRECTIONS = 9
@@ -69,43 +69,63 @@ def leading_item_vectors(
     """
     centered = F.col("rating") - mean_rating(ratings)
     graph = RatingGraph(materialize(average_cells(ratings).withColumn("rating", centered)))
-    columns = materialize(graph.ratings.groupBy("item_id").agg(F.expr("sum(rating * rating) AS mass")))
-    n_items, mean_mass = columns.selectExpr("count(*)", "avg(mass)").first()
+    masses = graph.ratings.groupBy("item_id").agg(F.expr("sum(rating * rating) AS mass"))
+    masses = materialize(masses)
+    n_items, mean_mass = masses.selectExpr("count(*)", "avg(mass)").first()
     if not n_items:
         schema = "item_id bigint, factor int, weight double, singular_value double"
         return small_frame(ratings.sparkSession, [], schema)
     width, rank = min(rank + EXTRA_DIRECTIONS, n_items), min(rank, n_items)
 
     # The leading vectors lean on the heaviest columns, so a start that does so saves iterations.
-    emphasis = f"(1 + mass / {mean_mass or 1.0}D)"
-    basis = columns.withColumn("vec", seeded_vector(seed, f"'{ITEMS}'", "item_id", width))
-    basis = basis.selectExpr("item_id", f"transform(vec, x -> (x - 0.5) * sqrt({emphasis})) AS vec")
+    start = per_factor(f"(draws[{{f}}] - 0.5) * sqrt(1 + mass / {mean_mass or 1.0}D)", width)
+    drawn = masses.withColumn("draws", seeded_vector(seed, f"'{ITEMS}'", "item_id", width))
+    basis = drawn.select("item_id", start.alias("vec"))
     for _ in range(MAX_ITERATIONS):
-        basis = materialize(basis)
-        image = _multiply(graph, USERS, materialize(_multiply(graph, ITEMS, basis, width)), width)
-        both = materialize(basis.join(image.withColumnRenamed("vec", "image"), "item_id"))
-        gram = gram_matrix(both, "concat(vec, image)", 2 * width)
-
-        whitening = _whitening(gram[:width, :width])
-        squares, turn = np.linalg.eigh(whitening.T @ gram[:width, width:] @ whitening)
-        squares, ritz = squares[::-1].clip(min=0), whitening @ turn[:, ::-1]
-        shift = SHIFT_SHARE * squares[0]
-        misfit = np.diag(ritz.T @ gram[width:, width:] @ ritz) - squares**2
-        if (misfit <= (tolerance * (squares + shift)) ** 2)[:rank].all():
+        both = _with_image(graph, materialize(basis), width)
+        estimate = _RitzEstimate(gram_matrix(both, "concat(vec, image)", 2 * width))
+        if estimate.is_within(tolerance)[:rank].all():
             break
-        step = np.vstack([shift * ritz, ritz]) / (squares + shift)
-        step = step @ _whitening(step.T @ gram @ step)
-        basis = both.select("item_id", _times(F.concat("vec", "image"), step).alias("vec"))
+        following = _times(F.concat("vec", "image"), estimate.next_basis())
+        basis = both.select("item_id", following.alias("vec"))
 
-    return basis.select(
-        "item_id", F.posexplode(_times(F.col("vec"), ritz[:, :rank])).alias("factor", "weight")
-    ).withColumn("singular_value", F.lit(np.sqrt(squares[:rank]).tolist())[F.col("factor")])
+    weights = F.posexplode(_times(F.col("vec"), estimate.vectors[:, :rank]))
+    values = constant_array(np.sqrt(estimate.squares), "double")[F.col("factor")]
+    cells = both.select("item_id", weights.alias("factor", "weight"))
+    return cells.withColumn("singular_value", values)
 
 
-def _multiply(graph: RatingGraph, side: str, vectors: DataFrame, width: int) -> DataFrame:
-    """A times the item vectors, or Aᵀ times the user vectors."""
-    sums = ", ".join(f"sum(rating * vec[{f}])" for f in range(width))
-    return graph.across(side, vectors, width).agg(F.expr(f"array({sums}) AS vec"))
+class _RitzEstimate:
+    """The best singular pairs within a basis V, given the Gram matrix of [V, AᵀAV].
+
+    ``squares`` are the squared singular values, largest first; V times ``vectors`` are the vectors.
+    """
+
+    def __init__(self, gram: np.ndarray):
+        self._gram, self._width = gram, len(gram) // 2
+        own, mixed = np.hsplit(gram[: self._width], 2)
+        whitening = _whitening(own)
+        squares, turn = np.linalg.eigh(whitening.T @ mixed @ whitening)
+        self.squares, self.vectors = squares[::-1].clip(min=0), whitening @ turn[:, ::-1]
+        self._shift = SHIFT_SHARE * self.squares[0]
+
+    def is_within(self, tolerance: float) -> np.ndarray:
+        images = self._gram[self._width :, self._width :]
+        squared_misfits = np.diag(self.vectors.T @ images @ self.vectors) - self.squares**2
+        return squared_misfits <= (tolerance * (self.squares + self._shift)) ** 2
+
+    def next_basis(self) -> np.ndarray:
+        """The matrix that turns [V, AᵀAV] into the next orthonormal basis."""
+        step = np.vstack([self._shift * self.vectors, self.vectors]) / (self.squares + self._shift)
+        return step @ _whitening(step.T @ self._gram @ step)
+
+
+def _with_image(graph: RatingGraph, basis: DataFrame, width: int) -> DataFrame:
+    """Add ``image``, AᵀA times the item vectors."""
+    sums = per_factor("sum(rating * vec[{f}])", width)
+    per_user = materialize(graph.across(ITEMS, basis, width).agg(sums.alias("vec")))
+    per_item = graph.across(USERS, per_user, width).agg(sums.alias("image"))
+    return materialize(basis.join(per_item, "item_id"))
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:

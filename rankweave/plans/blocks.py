@@ -41,8 +41,8 @@ def stratify_ratings(
         "rate_per_update": rate_per_update(epoch, F.col("step"), index.n_ratings, per_update_beta),
         "rate_per_epoch": F.lit(rate_per_epoch(epoch, per_epoch_beta)),
     }
-    visits = number_steps(blocked, num_blocks).select("stratum", "block", "step", "i", "j", "rating")
-    visits = visits.withColumns(rates)
+    numbered = number_steps(blocked, num_blocks)
+    visits = numbered.select("stratum", "block", "step", "i", "j", "rating").withColumns(rates)
     with VersionedFolder(spark, output_path(spark, out_dir)).draft() as version:
         version.write("strata", visits, partition_by="stratum")
     return version.read("strata").select(visits.columns)

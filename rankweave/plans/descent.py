@@ -25,6 +25,7 @@ from rankweave.session import small_frame
 from rankweave.sources.models import load_model, save_model
 from rankweave.training import sgd
 from rankweave.training.config import PER_EPOCH, TrainingConfig
+from rankweave.training.replicas import MIN_RATINGS_PER_REPLICA, fit_with_replicas
 from rankweave.training.resumable import SavedRun
 
 PER_UPDATE_RUN = TrainingConfig(START_RANK, num_blocks=4, epochs=2, beta=0.6, reg_lambda=REG_LAMBDA)
@@ -46,6 +47,18 @@ def fit_nonnegative(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     return fit_per_epoch(spark, data_dir, nonnegative=True, **settings)
 
 
+def fit_split_hot_ids(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ratings_per_replica: int = MIN_RATINGS_PER_REPLICA,
+    **settings,
+) -> DataFrame:
+    """Train with hot users and items split into averaged replicas, so none holds up an epoch."""
+    run = _run(spark, data_dir, PER_EPOCH_RUN, settings)
+    return fit_with_replicas(*run, ratings_per_replica).weights()
+
+
 def train_stratum(
     spark: SparkSession, data_dir: str, *, epoch: int = 0, stratum: int = 1, **settings
 ) -> DataFrame:

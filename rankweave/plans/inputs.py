@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rankweave.model import FactorModel
 from rankweave.operators.factors import pack_cells
 from rankweave.operators.ratings import usable_ratings
-from rankweave.sources.storage import new_folder
 from rankweave.sources.tables import read_table
 from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import new_folder
 
 SERVED_RANK = 8
 START_RANK = 3

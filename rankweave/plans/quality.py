@@ -16,9 +16,9 @@ from rankweave.plans.inputs import (
 )
 from rankweave.sources.lines import split_texts
 from rankweave.sources.rating_files import audit_item_files, parse_csv
-from rankweave.sources.storage import materialize
 from rankweave.sources.tables import read_table
 from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import materialize
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

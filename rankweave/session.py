@@ -1,6 +1,6 @@
 """Session set-up and small helpers that depend on the session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
@@ -15,6 +15,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
+BYTES_PER_TASK = 4 * 2**20
+
+# Most item files have a few lines. By default Spark would read only 32 of them in a task, and
+# would start a task for each just to look it up.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": 2**17,
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": 64,
+}
 
 
 def build_session(app_name: str = "rankweave", settings: dict | None = None) -> SparkSession:
@@ -28,9 +36,37 @@ def build_session(app_name: str = "rankweave", settings: dict | None = None) ->
     return builder.config(map=recommended | (settings or {})).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with some settings changed; the caller's own is left alone."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be planned with the settings of another session of the application."""
+    return spark.createDataFrame(to_arrow_schema(rows.schema).empty_table()).union(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session starts a shuffle with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: close for a file scan, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Partitions for work that costs more than its bytes suggest: never fewer than the cores."""
+    spark = rows.sparkSession
+    cores, most = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if most <= cores:
+        return cores
+    return max(cores, min(most, estimated_bytes(rows) // BYTES_PER_TASK))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -19,10 +19,10 @@ from rankweave.errors import BadInputError
 from rankweave.functions.numbers import format_values, parse_decimal, parse_decimals, unpadded
 from rankweave.functions.vectors import all_finite, is_finite
 from rankweave.operators.numbering import number_rows
-from rankweave.session import shuffle_partitions
-from rankweave.sources.lines import SPLIT, read_lines
-from rankweave.sources.storage import write_small_file
+from rankweave.session import shuffle_partitions, small_frame
+from rankweave.sources.lines import SPLIT, scan_text, with_row_ids
 from rankweave.sources.versions import Version, VersionedFolder
+from rankweave.storage import materialize, write_small_file
 
 VALUES_PER_FILE = 2**19
 MIN_VALUES_PER_FILE = 2**15
@@ -95,9 +95,10 @@ def write_as_columns(matrix: DenseMatrix, path: str, single_file: bool = False)
 
 def read_as_rows(spark: SparkSession, path: str) -> DenseMatrix:
     """Read an export, or any CSV, with one vector per line. Vectors keep their ``line_text``."""
-    lines = read_lines(spark, _csv_location(spark, path)).where(f"{unpadded('line_text')} != ''")
-    parsed = lines.withColumn("vec", parse_decimals("split(line_text, ',')"))
-    numbered, (size,) = number_rows(parsed, [*SPLIT, "row_id"], "idx")
+    lines = scan_text(spark.read, _csv_location(spark, path))
+    filled = lines.where(f"{unpadded('line_text')} != ''")
+    parsed = filled.withColumn("vec", parse_decimals("split(line_text, ',')"))
+    numbered, size = _number_in_file_order(parsed, "idx")
     narrowest, widest, n_unreadable = numbered.select(
         F.expr("min(size(vec))"), F.expr("max(size(vec))"), F.count_if(~all_finite("vec"))
     ).first()
@@ -108,19 +109,14 @@ def read_as_rows(spark: SparkSession, path: str) -> DenseMatrix:
 def read_as_columns(spark: SparkSession, path: str) -> DenseMatrix:
     """Read an export, or any CSV, with one vector per column."""
     values = (
-        read_lines(spark, _csv_location(spark, path), separator=",")
+        scan_text(spark.read, _csv_location(spark, path), separator=",")
         .selectExpr("*", "split(line_text, char(10)) AS parts")
         .selectExpr("*", "posexplode(parts) AS (part, text)")
         .where(f"part = 0 OR {unpadded('text')} != ''")
-        .select(
-            *SPLIT,
-            "row_id",
-            "part",
-            F.expr("part < size(parts) - 1 AS ends_line"),
-            parse_decimal("text").alias("weight"),
-        )
+        .withColumn("weight", parse_decimal("text"))
+        .selectExpr(*SPLIT, "weight", "part < size(parts) - 1 AS ends_line")
     )
-    cells, (n_values,) = number_rows(values, [*SPLIT, "row_id", "part"], "place")
+    cells, n_values = _number_in_file_order(values, "place")
     size = cells.selectExpr("min(place) FILTER (WHERE ends_line) + 1").first()[0] or n_values
     width = max(size, 1)
     n_misplaced_ends, n_unreadable = cells.select(
@@ -156,6 +152,20 @@ def _append_values(rows: DataFrame, values: str, export: Version, terminator: st
     writer.csv(export.location("matrix"), mode="append", sep="\t", lineSep=terminator)
 
 
+def _number_in_file_order(scanned: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number rows from 0 across files in name order, and count them, from one total per split."""
+    rows = materialize(with_row_ids(scanned))
+    shifts, n_rows = [], 0
+    for *split, first_row, size in sorted(
+        rows.groupBy(SPLIT).agg(F.min("row_id"), F.count("*")).collect()
+    ):
+        shifts.append((*split, n_rows - first_row))
+        n_rows += size
+    schema = "file_name string, split_start bigint, shift bigint"
+    shifted = rows.join(small_frame(rows.sparkSession, shifts, schema), SPLIT)
+    return shifted.withColumn(name, F.expr("row_id + shift")), n_rows
+
+
 def _csv_location(spark: SparkSession, path: str) -> str:
     export = VersionedFolder(spark, path).latest()
     return export.location("matrix") if export else path
@@ -163,7 +173,7 @@ def _csv_location(spark: SparkSession, path: str) -> str:
 
 def _require_single_file_size(matrix: DenseMatrix) -> None:
     if matrix.size * matrix.rank > MAX_SINGLE_FILE_VALUES:
-        raise ValueError(f"one task writes a single file, of {MAX_SINGLE_FILE_VALUES} values at most")
+        raise ValueError(f"a single file is for matrices of up to {MAX_SINGLE_FILE_VALUES} values")
 
 
 def _require_matrix(path: str, n_unreadable: int, ragged: bool) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankweave.model import USERS
 from rankweave.operators.indexing import number_ids
+from rankweave.sources.keyed_table import KeyedTable
 from rankweave.sources.versions import Version, VersionedFolder
 
 TABLE = "ids"
@@ -28,8 +29,8 @@ def append_ids(folder: VersionedFolder, ids: DataFrame, **info) -> Version:
         F.lit(before["n_batches"]).cast("bigint").alias("batch_no"),
         (F.col("idx") + taken).alias("idx"),
     )
-    return folder.publish(
-        {TABLE: rows},
+    return KeyedTable(folder, TABLE).upsert(
+        rows,
         n_users=before["n_users"] + new_users,
         n_items=before["n_items"] + new_items,
         n_batches=before["n_batches"] + 1,
@@ -39,4 +40,4 @@ def append_ids(folder: VersionedFolder, ids: DataFrame, **info) -> Version:
 
 def read_id_maps(folder: VersionedFolder) -> DataFrame:
     """Both maps as ``(side, id, batch_no, idx)``."""
-    return folder.read_appended(TABLE)
+    return KeyedTable(folder, TABLE).read()

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from rankweave.session import map_concurrently
-from rankweave.sources.storage import list_names, read_small_file, write_small_file
+from rankweave.storage import list_names, read_small_file, write_small_file
 
 MANIFEST = "_manifest.json"
 
@@ -56,11 +56,14 @@ class VersionedFolder:
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in reversed(self._numbers()):
-            path = self._path(number)
-            manifest = read_small_file(self.spark, f"{path}/{MANIFEST}")
-            if manifest is not None:
-                yield Version(self.spark, path, number, **json.loads(manifest))
+        return filter(None, map(self._if_complete, reversed(self._numbers())))
+
+    def version(self, number: int) -> Version:
+        """A given version, which must be complete."""
+        version = self._if_complete(number)
+        if version is None:
+            raise FileNotFoundError(f"{self._path(number)} is not a complete version")
+        return version
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -96,6 +99,11 @@ class VersionedFolder:
             map_concurrently(self.spark, lambda name: version.write(name, tables[name]), tables)
         return version
 
+    def _if_complete(self, number: int) -> Version | None:
+        path = self._path(number)
+        manifest = read_small_file(self.spark, f"{path}/{MANIFEST}")
+        return Version(self.spark, path, number, **json.loads(manifest)) if manifest else None
+
     def _numbers(self) -> list[int]:
         names = list_names(self.spark, self.root)
         return sorted(int(name[1:]) for name in names if re.fullmatch("v[0-9]{6,}", name))

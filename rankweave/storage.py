@@ -57,10 +57,14 @@ class Scratch:
         file_system, folder = _resolve(self._spark, self._folder)
         file_system.delete(folder, True)
 
-    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def new_path(self) -> str:
+        """A path in the folder that has not been used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return the written table."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        path = self.new_path()
+        rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rankweave.model import FactorModel, once_per_side
 from rankweave.operators.changes import new_ratings
 from rankweave.operators.evaluation import rmse
+from rankweave.session import run_concurrently
 from rankweave.sources.keyed_table import KeyedTable
 from rankweave.sources.models import model_table, save_first_model, upsert_model
-from rankweave.sources.storage import materialize
 from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import materialize
 from rankweave.streaming.job import StreamJob
 from rankweave.training.least_squares import refit, typical_vectors
 from rankweave.training.online import adapt_users
@@ -44,7 +45,9 @@ def adapted_weights(spark: SparkSession, path: str) -> DataFrame:
     return users.selectExpr("user_id", "posexplode(vec) AS (factor, weight)", "n_events")
 
 
-def follow_model(events: DataFrame, start: FactorModel, path: str, anchor: float = 10.0) -> StreamJob:
+def follow_model(
+    events: DataFrame, start: FactorModel, path: str, anchor: float = 10.0
+) -> StreamJob:
     """Refit the users and items of each batch of new ratings, and publish a model version.
 
     ``start`` is stored first unless ``path`` holds a model. New ids join near their side's mean
@@ -59,8 +62,12 @@ def follow_model(events: DataFrame, start: FactorModel, path: str, anchor: float
         ratings = materialize(batch.select("user_id", "item_id", "rating"))
         involved = materialize(table.read(only=once_per_side(ratings).distinct()))
         before = FactorModel.from_vectors(involved, start.rank)
-        after = refit(ratings, before, anchor=anchor, newcomers=newcomers)
-        upsert_model(after, path, batch_id=batch_id, rmse_before=rmse(ratings, before))
+        after, error = run_concurrently(
+            batch.sparkSession,
+            lambda: refit(ratings, before, anchor=anchor, newcomers=newcomers),
+            lambda: rmse(ratings, before),
+        )
+        upsert_model(after, path, batch_id=batch_id, rmse_before=error)
 
     return StreamJob(new_ratings(events).dropDuplicates(["event_id"]), table.folder, publish)
 

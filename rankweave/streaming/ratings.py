@@ -29,14 +29,15 @@ def ingest_files(
     """Append the rating files that land in a folder to the tables ``ratings`` and ``quarantine``.
 
     Files must appear whole, for example by a rename. Read the tables with
-    :meth:`VersionedFolder.read_appended`.
+    :meth:`VersionedFolder.read_appended`. For many small files, give the session the
+    :data:`rankweave.session.SMALL_FILE_SETTINGS`.
     """
     source = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         parse_lines(with_row_ids(batch), reader).publish(path, batch_id=batch_id)
 
-    return StreamJob(scan_text(source, landing_dir, "\n"), VersionedFolder(spark, path), publish)
+    return StreamJob(scan_text(source, landing_dir), VersionedFolder(spark, path), publish)
 
 
 def ingested_by_file(spark: SparkSession, path: str) -> DataFrame:

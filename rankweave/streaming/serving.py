@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rankweave.model import FactorModel
 from rankweave.operators.changes import new_ratings
 from rankweave.operators.scoring import predict, with_residuals
-from rankweave.sources.storage import materialize
 from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import materialize
 from rankweave.streaming.job import StreamJob
 
 

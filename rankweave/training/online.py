@@ -37,10 +37,11 @@ def adapt_users(
         users: ``(user_id, vec, n_events, last_event_id)``.
         items: ``(item_id, vec)``.
     """
-    hot = HotKeys.find(events, "user_id", "item_id")
+    hot = HotKeys(events, "user_id", "item_id")
     distinct = events.select("event_id", "user_id", "item_id", "rating").distinct()
     with_items = hot.join(distinct, items.withColumnRenamed("vec", "h"), "item_id")
-    fresh = hot.join(with_items, users, "user_id").where("NOT coalesce(event_id <= last_event_id, false)")
+    with_both = hot.join(with_items, users, "user_id")
+    fresh = with_both.where("last_event_id IS NULL OR event_id > last_event_id")
     runs = (
         rank_within(fresh, "user_id", ["event_id"], "turn", hot)
         .groupBy("user_id", F.expr(f"turn DIV {events_per_run} AS run"))

@@ -17,7 +17,9 @@ from rankweave.session import run_concurrently
 from rankweave.sources.versions import VersionedFolder
 from rankweave.training.config import TrainingConfig
 from rankweave.training.sgd import starting_factors
-from rankweave.training.tiles import Factors, TiledRatings, TileGrid, TileLimits, build_segments
+from rankweave.training.tiles import Factors, TiledRatings, TileGrid, TileLimits
+
+TILES = "tiles"
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,14 @@ class SavedRun:
             index = IdIndex.of(ratings)
             grid = TileGrid.covering(index, config.num_blocks, config.rank, limits)
             setup = {"config": asdict(config), "grid": asdict(grid), "ratings": fingerprint}
+            encoded = index.encode(ratings)
             with folder.draft(sub_epochs_done=0, **setup) as version:
-                segments = build_segments(index.encode(ratings), grid)
-                run_concurrently(
+                _, factors = run_concurrently(
                     folder.spark,
-                    lambda: version.write("segments", segments, partition_by="slot"),
-                    lambda: version.write("pieces", starting_factors(index, grid, config, start).pieces),
+                    lambda: TiledRatings.write(encoded, grid, version.location(TILES)),
+                    lambda: starting_factors(index, grid, config, start),
                 )
+                version.write("pieces", factors.pieces)
         run = cls.open(ratings.sparkSession, config, path)
         if run.fingerprint != fingerprint:
             raise ResumeError(f"the run in {path} was begun on other ratings")
@@ -66,7 +69,7 @@ class SavedRun:
             raise ResumeError(f"there is no saved run in {path}")
         if setup.info["config"] != asdict(config):
             raise ResumeError(f"the run in {path} has other parameters: {setup.info['config']}")
-        tiles = TiledRatings(setup.read("segments"), TileGrid(**setup.info["grid"]))
+        tiles = TiledRatings.read(spark, TileGrid(**setup.info["grid"]), setup.location(TILES))
         return cls(folder, config, tiles, setup.info["ratings"])
 
     @property

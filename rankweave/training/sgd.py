@@ -15,7 +15,7 @@ from rankweave.model import FactorModel
 from rankweave.operators.factors import dense_vectors, random_vectors
 from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
-from rankweave.sources.storage import Scratch
+from rankweave.storage import Scratch
 from rankweave.training.config import TrainingConfig
 from rankweave.training.tiles import Factors, Loss, TiledRatings, TileGrid, TileLimits
 
@@ -41,6 +41,13 @@ def starting_factors(
     index: IdIndex, grid: TileGrid, config: TrainingConfig, start: FactorModel | None
 ) -> Factors:
     """The factors that a run begins with."""
+    return Factors.pack(starting_vectors(index, config, start), grid, config.rank)
+
+
+def starting_vectors(
+    index: IdIndex, config: TrainingConfig, start: FactorModel | None
+) -> DataFrame:
+    """The index with the ``vec`` that each id begins with."""
     if start is None:
         vectors = random_vectors(index, config.rank, config.seed)
     elif start.rank == config.rank:
@@ -49,7 +56,7 @@ def starting_factors(
         raise ValueError(f"the start has rank {start.rank}, but the run has rank {config.rank}")
     if config.nonnegative:
         vectors = vectors.withColumn("vec", F.expr("transform(vec, x -> greatest(x, 0D))"))
-    return Factors.pack(vectors, grid, config.rank)
+    return vectors
 
 
 def fit(
@@ -162,7 +169,7 @@ def _prepared(
     with Scratch(ratings.sparkSession) as scratch:
         tiles, factors = run_concurrently(
             ratings.sparkSession,
-            lambda: TiledRatings.store(index.encode(ratings), grid, scratch),
+            lambda: TiledRatings.write(index.encode(ratings), grid, scratch.new_path()),
             lambda: starting_factors(index, grid, config, start),
         )
         yield tiles, factors, config.update_rule(index.n_ratings)

@@ -18,36 +18,57 @@ which they are needed. A wave is one shuffle of the chunks and of one slot's seg
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
 from rankweave.kernels import tiles as kernel
 from rankweave.kernels.sgd import UpdateRule
 from rankweave.model import ITEMS, USERS, FactorModel
-from rankweave.operators.blocks import VISIT_ORDER, assign_blocks, block_number, number_steps
+from rankweave.operators.blocks import VISIT_ORDER
 from rankweave.operators.indexing import IdIndex
-from rankweave.session import shuffle_partitions
-from rankweave.sources.storage import Scratch, materialize
+from rankweave.operators.numbering import sort_across_tasks
+from rankweave.session import in_session, shuffle_partitions, with_settings
+from rankweave.storage import materialize
+
+log = logging.getLogger(__name__)
 
 # A lost executor costs at most this many waves of recomputation.
 WAVES_PER_CHECKPOINT = 8
+RATINGS_PER_FILE = 1_000_000
+
+# A wave's partitioning is fixed, so planning it anew after every stage would only add latency.
+# Segments are large rows, so few of them are read at a time.
+WAVE_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.parquet.columnarReaderBatchSize": 16,
+}
+STORED_SCHEMA = "user_chunk int, item_chunk int, position bigint, records binary, slot int"
 
 # What a task gets to see of pieces and of segments, column by column.
 PIECE_COLUMNS = ("kind", "chunk", "position", "records")
-SEGMENT_COLUMNS = (str(kernel.SEGMENT), "user_chunk", "position", "records")
+SEGMENT_COLUMNS = (f"{kernel.SEGMENT} AS kind", "user_chunk AS chunk", "position", "records")
 
 
 @dataclass(frozen=True)
 class TileLimits:
-    """How much one task should take on: ratings in a tile, and weights in a chunk."""
+    """How much one task should take on.
+
+    Attributes:
+        ratings: In a typical tile.
+        hot_ratings: Of one user or item in a tile. Those run one after another however they are
+            cut, so smaller pieces would only add waves.
+        weights: In a chunk.
+    """
 
     ratings: int = 500_000
+    hot_ratings: int = 2_000_000
     weights: int = 2**24
 
 
@@ -73,7 +94,7 @@ class TileGrid:
         """The fewest bands that keep a typical tile, a hot id's tiles and the chunks in bounds."""
         needed = max(
             math.sqrt(index.n_ratings / limits.ratings),
-            index.most_ratings / limits.ratings,
+            index.most_ratings / limits.hot_ratings,
             max(index.n_users, index.n_items) * rank / limits.weights,
         )
         num_bands = max(1, math.ceil(needed / num_blocks))
@@ -171,38 +192,59 @@ class Factors:
 
 
 def build_segments(encoded: DataFrame, grid: TileGrid) -> DataFrame:
-    """Number ``(i, j, rating)`` rows in visit order and pack them into the segments of tiles."""
-    blocks, bands, chunks = grid.num_blocks, grid.num_bands, grid.num_chunks
+    """Sort ``(i, j, rating)`` rows into visit order and pack them into the segments of tiles.
+
+    Ratings are shuffled one by one only here. A segment's ``position`` is its first rating's step.
+    """
+    blocks = grid.num_blocks
+    stratum = f"pmod(j - i, {blocks})"
+    blocked = encoded.selectExpr(f"int({stratum} * {blocks} + i % {blocks}) AS block", *VISIT_ORDER)
+    # Spark sorts by the first key much faster than by later ones, so it stands for block and row.
+    order = (F.expr(f"block * {grid.n_users}L + i"), *VISIT_ORDER[1:])
+    if grid.num_bands == 1:
+        # Each block is a single tile, so one task can have all of it and count its steps alone.
+        tasks = min(blocks**2, max(blocks, shuffle_partitions(encoded.sparkSession)))
+        ordered = blocked.repartitionById(tasks, "block").sortWithinPartitions(*order)
+        return _address(_pack(ordered, grid), grid)
+    segments = _count_on_across_tasks(_pack(sort_across_tasks(blocked, *order), grid))
+    files_per_slot = math.ceil(grid.n_ratings / grid.num_chunks / RATINGS_PER_FILE)
+    file_number = F.expr(f"pmod(hash(user_chunk, position), {files_per_slot})")
+    return _address(segments, grid).repartition("slot", file_number)
+
+
+def _address(segments: DataFrame, grid: TileGrid) -> DataFrame:
+    stratum_start = f"block DIV {grid.num_blocks} * {grid.num_bands}"
+    return segments.selectExpr(
+        f"int(tile DIV {grid.num_chunks}) AS user_chunk",
+        f"int(tile % {grid.num_chunks}) AS item_chunk",
+        "position",
+        "records",
+        f"int(({stratum_start} + {grid.delay()}) % {grid.num_chunks}) AS slot",
+    )
+
+
+def _pack(ordered: DataFrame, grid: TileGrid) -> DataFrame:
     (user_chunk, user), (item_chunk, item) = grid.locate(USERS, "i"), grid.locate(ITEMS, "j")
-    in_tile = [
-        f"{user_chunk} * {chunks}L + {item_chunk} AS tile",
+    return ordered.selectExpr(
+        "block",
+        f"{user_chunk} * {grid.num_chunks}L + {item_chunk} AS tile",
         f"int({user}) AS user",
         f"int({item}) AS item",
         "rating",
-    ]
-    if bands == 1:
-        # Every block is a single tile, so the task that packs it can also count its steps.
-        tasks = min(chunks**2, max(chunks, shuffle_partitions(encoded.sparkSession)))
-        ordered = (
-            encoded.selectExpr(*in_tile)
-            .repartitionById(tasks, F.expr(f"int(tile * {tasks} DIV {chunks**2})"))
-            .sortWithinPartitions(F.expr("shiftleft(tile, 32) + user"), "item", "rating")
-        )
-    else:
-        ordered = (
-            number_steps(assign_blocks(encoded.select(*VISIT_ORDER), blocks), blocks)
-            .selectExpr(*in_tile, "step")
-            .repartitionByRange("tile", "step")
-            .sortWithinPartitions("tile", "step")
-        )
-    stratum = f"pmod(item_chunk DIV {bands} - user_chunk DIV {bands}, {blocks})"
-    return ordered.mapInArrow(kernel.pack_ratings, kernel.SEGMENT_SCHEMA).selectExpr(
-        f"int(tile DIV {chunks}) AS user_chunk",
-        f"int(tile % {chunks}) AS item_chunk",
-        "position",
-        "records",
-        f"int(({stratum} * {bands} + {grid.delay()}) % {chunks}) AS slot",
+    ).mapInArrow(kernel.pack_ratings, kernel.SEGMENT_SCHEMA)
+
+
+def _count_on_across_tasks(segments: DataFrame) -> DataFrame:
+    """Add to each position the ratings of its block that earlier tasks have packed."""
+    segments = materialize(segments.withColumn("task", F.spark_partition_id()))
+    so_far = F.sum("size").over(Window.partitionBy("block").orderBy("task"))
+    shifts = (
+        segments.groupBy("block", "task")
+        .agg(F.expr("sum(size) AS size"))
+        .select("block", "task", (so_far - F.col("size")).alias("shift"))
     )
+    shifted = segments.join(shifts, ["block", "task"])
+    return shifted.withColumn("position", F.expr("position + shift"))
 
 
 @dataclass(frozen=True)
@@ -213,9 +255,16 @@ class TiledRatings:
     grid: TileGrid
 
     @classmethod
-    def store(cls, encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> TiledRatings:
-        """Tile ``(i, j, rating)`` rows for as long as ``scratch`` lasts."""
-        return cls(scratch.keep(build_segments(encoded, grid), partition_by="slot"), grid)
+    def write(cls, encoded: DataFrame, grid: TileGrid, path: str) -> TiledRatings:
+        """Tile ``(i, j, rating)`` rows into a new folder."""
+        build_segments(encoded, grid).write.parquet(path, partitionBy="slot")
+        return cls.read(encoded.sparkSession, grid, path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, grid: TileGrid, path: str) -> TiledRatings:
+        """Open what :meth:`write` has stored."""
+        reader = with_settings(spark, WAVE_SETTINGS).read.schema(STORED_SCHEMA)
+        return cls(reader.parquet(path), grid)
 
     def train(self, factors: Factors, rule: UpdateRule, sub_epochs: range) -> Factors:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
@@ -223,9 +272,11 @@ class TiledRatings:
         pieces, waves = factors.pieces, self.grid.waves(sub_epochs)
         for start in range(0, len(waves), WAVES_PER_CHECKPOINT):
             for wave in waves[start : start + WAVES_PER_CHECKPOINT]:
-                pieces = self._gather(pieces, wave, sub_epochs).mapInArrow(train, kernel.PIECE_SCHEMA)
+                gathered = self._gather(pieces, wave, sub_epochs)
+                pieces = gathered.mapInArrow(train, kernel.PIECE_SCHEMA)
             pieces = materialize(pieces)
-        return replace(factors, pieces=pieces)
+            log.info("trained %d of %d waves on %s", wave - waves.start + 1, len(waves), self.grid)
+        return replace(factors, pieces=in_session(pieces, factors.pieces.sparkSession))
 
     def train_epoch(self, factors: Factors, rule: UpdateRule, epoch: int) -> Factors:
         """Run all strata of one epoch."""
@@ -239,9 +290,10 @@ class TiledRatings:
         column = f"sequence(bigint(chunk), {chunks**2 - 1}L, {chunks}L)"
         tiles = f"explode(if(kind = {kernel.USER_PIECE}, {row}, {column})) AS tile"
         tasks = min(chunks**2, max(chunks, shuffle_partitions(self.segments.sparkSession)))
+        own_tile = f"user_chunk * {chunks}L + item_chunk AS tile"
         per_task = (
-            factors.pieces.selectExpr(tiles, *PIECE_COLUMNS)
-            .union(self.segments.selectExpr(f"user_chunk * {chunks}L + item_chunk", *SEGMENT_COLUMNS))
+            self.segments.selectExpr(own_tile, *SEGMENT_COLUMNS)
+            .union(factors.pieces.selectExpr(tiles, *PIECE_COLUMNS))
             .repartition(tasks, "tile")
             .sortWithinPartitions("tile", "kind", "position")
             .mapInArrow(partial(kernel.measure_tiles, rank=factors.rank), kernel.LOSS_SCHEMA)
@@ -258,10 +310,11 @@ class TiledRatings:
             f"slot = {wave % grid.num_chunks} "
             f"AND {sub_epoch} >= {running.start} AND {sub_epoch} < {running.stop}"
         )
+        epoch = f"{sub_epoch} DIV {grid.num_blocks} AS epoch"
         tile = f"if(kind = {kernel.USER_PIECE}, chunk, {grid.partner('chunk', wave)}) AS tile"
         return (
-            pieces.selectExpr(tile, *PIECE_COLUMNS, "0L AS epoch")
-            .union(due.selectExpr("user_chunk", *SEGMENT_COLUMNS, f"{sub_epoch} DIV {grid.num_blocks}"))
+            due.selectExpr("user_chunk AS tile", *SEGMENT_COLUMNS, epoch)
+            .union(pieces.selectExpr(tile, *PIECE_COLUMNS, "0L AS epoch"))
             .repartitionById(grid.num_chunks, "tile")
             .sortWithinPartitions("kind", "position")
         )

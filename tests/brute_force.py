@@ -85,6 +85,18 @@ def top_products(queries: dict, candidates: dict, k: int, excluded=()) -> list[t
     return rows
 
 
+def adapted_user_weights(data_dir: str) -> list[tuple]:
+    """One gradient step on the user's served vector for each new rating, in event order."""
+    vectors, counts = served_vectors(data_dir), Counter()
+    events = {event[0]: event[1:5] for event in read_rows(data_dir, "rating_events")}
+    for user, item, kind, value in map(events.get, sorted(events)):
+        if kind == "set" and finite(value) and {("W", user), ("H", item)} <= vectors.keys():
+            counts[user] += 1
+            w, h = vectors["W", user], vectors["H", item]
+            vectors["W", user] = w + 0.02 * ((value - w @ h) * h - 0.1 * w / counts[user])
+    return [(u, f, x, n) for u, n in counts.items() for f, x in enumerate(vectors["W", u].tolist())]
+
+
 class Descent:
     """Gradient descent as one loop over all ratings, sorted by stratum, block, row and column."""
 

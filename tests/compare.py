@@ -22,13 +22,19 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance
         assert _close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB computes from a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(sql)
-        assert frame.columns == expected.columns
-        assert_same_rows(frame, expected.fetchall())
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    columns, rows = run_sql(sql, data_dir)
+    assert frame.columns == columns
+    assert_same_rows(frame, rows)
 
 
 def _sort_key(value) -> tuple:

@@ -172,5 +172,6 @@ def _odd_vectors(chance: random.Random, ids: list[int]) -> list[tuple]:
 
 def _odd_cells(chance: random.Random, ids: list[int]) -> list[tuple]:
     weights = [None, nan, inf, -0.5, *(n / 16 for n in range(6, 24))]
-    rows = [(i, f, chance.choice(weights)) for i in ids for f in range(-1, 4) if chance.random() < 0.9]
+    cells = ((key, factor) for key in ids for factor in range(-1, 4))
+    rows = [(*cell, chance.choice(weights)) for cell in cells if chance.random() < 0.9]
     return [*rows, *rows[::6], (999, 5, 1.0)]

@@ -16,10 +16,11 @@ from rankweave.session import small_frame
 from rankweave.sources.models import load_model
 from rankweave.training import sgd
 from rankweave.training.config import TrainingConfig
+from rankweave.training.replicas import fit_with_replicas
 from rankweave.training.tiles import TileGrid, TileLimits, build_segments
 from tests import brute_force
 from tests.brute_force import Descent, on_side, start_vectors, triples, weight_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 TRIPLES = "user_id bigint, item_id bigint, rating double"
 
@@ -71,7 +72,7 @@ def test_tiles_do_not_change_the_result(
     spark, odd_dir, as_if_huge, num_blocks, tile_ratings, num_bands
 ):
     config = TrainingConfig(2, num_blocks, 2, 0.6, 0.1)
-    ratings, limits = load_ratings(spark, odd_dir), TileLimits(ratings=tile_ratings)
+    ratings, limits = load_ratings(spark, odd_dir), TileLimits(tile_ratings, tile_ratings)
     expected = Descent(triples(odd_dir), config).run()
 
     pipelined = sgd.fit(ratings, config, limits=limits)
@@ -89,7 +90,7 @@ def test_a_hot_item_is_spread_over_bounded_tiles(spark):
         "id DIV 3 AS user_id", "if(id % 3 = 0, 0, id % 997) AS item_id", "3D AS rating"
     )
     index = IdIndex.of(ratings)
-    grid = TileGrid.covering(index, 2, 8, TileLimits(ratings=1000))
+    grid = TileGrid.covering(index, 2, 8, TileLimits(ratings=1000, hot_ratings=1000))
     segments = build_segments(index.encode(ratings), grid)
     sizes = segments.selectExpr("*", "length(records) DIV 24 AS n")
     tiles = sizes.groupBy("slot", "user_chunk", "item_chunk").sum("n").collect()
@@ -99,6 +100,21 @@ def test_a_hot_item_is_spread_over_bounded_tiles(spark):
         assert len({(tile.slot, tile[chunk]) for tile in tiles}) == len(tiles)
 
 
+def test_without_hot_ids_replicas_change_nothing(spark, any_dir):
+    expected = sequential(any_dir, PER_EPOCH_RUN).run()
+    assert_same_rows(descent.fit_split_hot_ids(spark, any_dir), weight_rows(expected.vectors))
+
+
+def test_replicas_of_hot_ids_fit_about_as_well_as_the_sequential_loop(spark, medium_dir):
+    exact = sequential(medium_dir, PER_EPOCH_RUN).run().vectors
+    ratings, start = load_ratings(spark, medium_dir), load_start_model(spark, medium_dir)
+    model = fit_with_replicas(ratings, PER_EPOCH_RUN, start, ratings_per_replica=100)
+    rows = rows_of(model.vectors())
+    assert sorted(row[:2] for row in rows) == sorted(exact)
+    error = brute_force.rmse(triples(medium_dir), {row[:2]: row[2] for row in rows})
+    assert 0 < abs(error / brute_force.rmse(triples(medium_dir), exact) - 1) < 0.02
+
+
 def test_more_blocks_than_ids(spark):
     rated, config = [(1, 1, 4.0), (2, 1, 0.0), (2, 5, 2.0)], TrainingConfig(1, 5, 1, 0.6, 0.1)
     factors = sgd.fit(small_frame(spark, rated, TRIPLES), config)
@@ -112,9 +128,9 @@ def test_zero_epochs_return_the_start(spark, odd_dir):
 
 @pytest.mark.parametrize("settings", [{}, {"epoch": 2, "stratum": 0, "num_blocks": 3}])
 def test_one_stratum(spark, odd_dir, settings):
-    expected = sequential(odd_dir, replace(PER_UPDATE_RUN, num_blocks=settings.get("num_blocks", 4)))
-    expected.run_epoch(settings.get("epoch", 0), only_stratum=settings.get("stratum", 1))
-    assert_same_rows(descent.train_stratum(spark, odd_dir, **settings), weight_rows(expected.vectors))
+    run = sequential(odd_dir, replace(PER_UPDATE_RUN, num_blocks=settings.get("num_blocks", 4)))
+    run.run_epoch(settings.get("epoch", 0), only_stratum=settings.get("stratum", 1))
+    assert_same_rows(descent.train_stratum(spark, odd_dir, **settings), weight_rows(run.vectors))
 
 
 def test_loss_log(spark, any_dir, out):

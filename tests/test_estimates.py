@@ -89,7 +89,8 @@ def test_spectrum_of_the_full_product(spark, filled_dir):
 
 
 def test_spectrum_of_degenerate_models(spark, empty_dir, tmp_path):
-    assert_same_rows(factors.model_spectrum(spark, empty_dir), [(c, 0.0, None) for c in range(1, 9)])
+    nothing = [(component, 0.0, None) for component in range(1, 9)]
+    assert_same_rows(factors.model_spectrum(spark, empty_dir), nothing)
     users, items = [(1, [0.3] * 8), (2, [0.4] * 8)], [(1, [0.25] * 8)]
     data_dir = write_tables(tmp_path, user_factors=users, item_factors=items)
     expected = [(1, 1.0, 1.0), *((component, 0.0, 0.0) for component in range(2, 9))]
@@ -133,7 +134,8 @@ def test_spectral_start_of_low_rank_matrices(spark, tmp_path, ratings):
 def check_segments(spark, data_dir: str, out: str) -> float:
     """Return the squared distances to the segment means over those to the overall mean."""
     users = on_side(served_vectors(data_dir), "W")
-    ids, segments, distances = map(np.array, zip(*rows_of(factors.cluster_users(spark, data_dir, out))))
+    rows = rows_of(factors.cluster_users(spark, data_dir, out))
+    ids, segments, distances = map(np.array, zip(*rows))
     assert sorted(ids) == sorted(users)
     points = np.array([users[user] for user in ids])
     n_distinct = len(np.unique(points, axis=0))
@@ -156,7 +158,7 @@ def test_segments(spark, request, folder, out):
 
 
 @pytest.mark.parametrize("n_rare", [3, 20])
-def test_segments_when_the_sample_misses_the_rare_vectors(spark, tmp_path, out, monkeypatch, n_rare):
+def test_segments_when_the_sample_misses_rare_vectors(spark, tmp_path, out, monkeypatch, n_rare):
     monkeypatch.setattr(clustering, "SEEDING_SAMPLE", 20)
     users = [(user, [0.1 + (user < n_rare) * (user + 1)] * 8) for user in range(600)]
     check_segments(spark, write_tables(tmp_path, user_factors=users), out)

@@ -3,9 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from rankweave import storage
 from rankweave.plans import matrix
 from rankweave.session import small_frame
-from rankweave.sources import storage
 from rankweave.sources.keyed_table import KeyedTable
 from rankweave.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows, rows_of
@@ -59,14 +59,17 @@ def test_a_small_file_is_never_overwritten(spark, out):
     assert storage.read_small_file(spark, f"{out}/note") == "größe"
 
 
-def test_upserts_write_only_changes_between_snapshots(spark, out):
-    table = KeyedTable(VersionedFolder(spark, out), "rows", ["key"], ["time"], snapshot_every=3)
-    batches = [[(1, 5, "a"), (2, 5, "b")], [(1, 4, "late")], [(2, 5, "tie")], [(3, 1, "c")], []]
-    for batch in batches:
-        table.upsert(small_frame(spark, batch, "key int, time int, value string"))
-    assert_same_rows(table.read(), [(1, 5, "a"), (2, 5, "tie"), (3, 1, "c")])
-    assert_same_rows(table.read(only=small_frame(spark, [(2,)], "key int")), [(2, 5, "tie")])
-    assert [version.read("rows").count() for version in table.folder.history()] == [0, 3, 1, 1, 2]
+def test_upserts_never_rewrite_the_base_table(spark, out):
+    table = KeyedTable(VersionedFolder(spark, out), "rows", ["key"], ["time"], fan_in=2)
+    schema = "key int, time int, value string"
+    table.folder.publish({"rows": small_frame(spark, [(n, 5, "base") for n in range(4)], schema)})
+    for batch in ([(1, 4, "late")], [(2, 5, "tie")], [(2, 5, "again")], [(4, 1, "new")], []):
+        table.upsert(small_frame(spark, batch, schema))
+    expected = [(0, 5, "base"), (1, 5, "base"), (2, 5, "again"), (3, 5, "base"), (4, 1, "new")]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read(only=small_frame(spark, [(2,)], "key int")), [(2, 5, "again")])
+    written = [(v.read("rows").count(), v.info.get("builds_on")) for v in table.folder.history()]
+    assert written == [(0, 4), (3, 0), (1, 2), (2, 0), (1, 0), (4, None)]
 
 
 def test_stored_indices_never_move(spark, odd_dir, tmp_path, out):

@@ -1,7 +1,6 @@
 """Streams fed in several deliveries, with a crash after each, end like one batch run."""
 
 import random
-from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from rankweave.sources.versions import MANIFEST, VersionedFolder
 from rankweave.streaming import learning, ratings, serving
 from rankweave.streaming.job import StreamJob
 from rankweave.training.online import adapt_users
-from tests.brute_force import finite, rmse, served_vectors
+from tests.brute_force import adapted_user_weights, finite, rmse, served_vectors
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import read_rows, write_table
 
@@ -61,17 +60,6 @@ def in_event_order(data_dir: str) -> list[tuple]:
     return events + events[:30]
 
 
-def adapted_one_by_one(data_dir: str) -> list[tuple]:
-    vectors, counts = served_vectors(data_dir), Counter()
-    events = {event[0]: event[1:5] for event in in_event_order(data_dir)}
-    for user, item, kind, value in events.values():
-        if kind == "set" and finite(value) and {("W", user), ("H", item)} <= vectors.keys():
-            counts[user] += 1
-            w, h = vectors["W", user], vectors["H", item]
-            vectors["W", user] = w + 0.02 * ((value - w @ h) * h - 0.1 * w / counts[user])
-    return [(u, f, x, n) for u, n in counts.items() for f, x in enumerate(vectors["W", u].tolist())]
-
-
 def test_current_ratings(spark, odd_dir, out, deliver):
     events = shuffled(odd_dir, "rating_events")
     deliver("rating_events", events, lambda stream: ratings.follow_changes(stream, out))
@@ -121,7 +109,7 @@ def test_hourly_errors(spark, odd_dir, out, deliver):
 def test_user_vectors_take_each_event_once(spark, filled_dir, out, deliver):
     model, events = load_served_model(spark, filled_dir), in_event_order(filled_dir)
     deliver("rating_events", events, lambda stream: learning.follow_users(stream, model, out))
-    assert_same_rows(learning.adapted_weights(spark, out), adapted_one_by_one(filled_dir))
+    assert_same_rows(learning.adapted_weights(spark, out), adapted_user_weights(filled_dir))
 
 
 def test_a_busy_users_events_can_be_replayed_in_separate_runs(spark, odd_dir, as_if_huge):
@@ -130,7 +118,7 @@ def test_a_busy_users_events_can_be_replayed_in_separate_runs(spark, odd_dir, as
     users = model.users.selectExpr("*", "0L AS n_events", "bigint(NULL) AS last_event_id")
     adapted = adapt_users(events, users, model.items, 8, 0.01, 0.1, events_per_run=3)
     weights = adapted.selectExpr("user_id", "posexplode(vec)", "n_events")
-    expected = adapted_one_by_one(odd_dir)
+    expected = adapted_user_weights(odd_dir)
     assert max(row[3] for row in expected) > 10
     assert_same_rows(weights, expected)
 
@@ -174,7 +162,7 @@ def test_made_up_files_are_ingested_once(spark, tmp_path, out, reader, texts):
 
 
 @pytest.mark.parametrize("reader", ["csv", "item_files"])
-def test_a_folder_without_files_gives_empty_tables_and_can_be_followed(spark, tmp_path, out, reader):
+def test_an_empty_folder_gives_empty_tables_and_can_be_followed(spark, tmp_path, out, reader):
     landing = tmp_path / "landing"
     landing.mkdir()
     job = ratings.ingest_files(spark, str(landing), reader, out)
