@@ -21,6 +21,7 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 4096
+SALT = "_salt"
 
 
 def fits_broadcast(n_rows: int, values_per_row: int) -> bool:
@@ -62,20 +63,39 @@ class HotKeys:
         """An inner or left join of the facts to a table with one row per key.
 
         The table is broadcast if the caller has counted it as ``small`` (:func:`fits_broadcast`),
-        or by Spark if it is below the session's threshold. Otherwise facts with a hot key are
-        spread over salts, and the key's table row is copied to each. The salt does not depend on
-        row order, so a retried task sends its rows to the same places.
+        or by Spark if it is below the session's threshold. Otherwise hot keys are salted.
         """
         if small:
             return facts.join(F.broadcast(table), key, how)
-        if _below_broadcast_threshold(table) or not self.values[key]:
+        if _below_broadcast_threshold(table):
             return facts.join(table, key, how)
-        salts = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_SALTS)
-        n_salts = F.when(self.is_hot(key), salts).otherwise(1)
+        return self.join_salted(self.salted(facts, key), table, key, how)
+
+    def salted_key(self, key: str) -> list[str]:
+        """The columns on which :meth:`salted` facts spread evenly."""
+        return [key, SALT] if self.values[key] else [key]
+
+    def salted(self, facts: DataFrame, key: str) -> DataFrame:
+        """Give the facts a salt, which is 0 unless their key is hot.
+
+        It does not depend on row order, so a retried task sends its rows to the same places.
+        """
+        if not self.values[key]:
+            return facts
         spread = F.hash(F.spark_partition_id(), *self.values)
-        salted = facts.withColumn("_salt", F.pmod(spread, n_salts))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return salted.join(copied, [key, "_salt"], how).drop("_salt")
+        return facts.withColumn(SALT, F.pmod(spread, self._n_salts(key)))
+
+    def join_salted(
+        self, salted: DataFrame, table: DataFrame, key: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join :meth:`salted` facts to a table, whose hot rows are copied to every salt."""
+        if self.values[key]:
+            table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
+        return salted.join(table, self.salted_key(key), how).drop(SALT)
+
+    def _n_salts(self, key: str) -> Column:
+        salts = min(SALTS_PER_PARTITION * shuffle_partitions(self._keys.sparkSession), MAX_SALTS)
+        return F.when(self.is_hot(key), salts).otherwise(1)
 
 
 def join_users_and_items(

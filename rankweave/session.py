@@ -17,6 +17,18 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 BYTES_PER_TASK = 4 * 2**20
 
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs plan hundreds of similar queries. These let them share compiled code and skip
+    # per-query diagnostics.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Most item files have a few lines. By default Spark would read only 32 of them in a task, and
 # would start a task for each just to look it up.
 SMALL_FILE_SETTINGS = {
@@ -27,13 +39,8 @@ SMALL_FILE_SETTINGS = {
 
 def build_session(app_name: str = "rankweave", settings: dict | None = None) -> SparkSession:
     """Get a session with the recommended settings; the master is left to ``spark-submit``."""
-    recommended = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=recommended | (settings or {})).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankweave.session import in_session, task_count, with_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Checkpoint rows by key, so joins and aggregations on it neither shuffle nor sort them."""
+    spark = rows.sparkSession
+    arranged = rows.repartition(task_count(rows), *keys).sortWithinPartitions(*keys)
+    # A checkpoint remembers its partitioning and order only if it was not planned adaptively.
+    fixed_plans = with_settings(spark, {"spark.sql.adaptive.enabled": False})
+    return in_session(materialize(in_session(arranged, fixed_plans)), spark)
+
+
 class Scratch:
     """Intermediate Parquet tables in a folder of their own, which goes when the block ends.
 

@@ -15,6 +15,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off UTC, to expose any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",

@@ -19,7 +19,8 @@ def flood_fill(pairs) -> list[tuple]:
             component |= frontier
             frontier = {other for node in frontier for other in links[node]} - component
         users = [key for side, key in component if side == "W"]
-        rows += [(*n, min(users), len(users), len(component) - len(users)) for n in component]
+        summary = (min(users, default=None), len(users), len(component) - len(users))
+        rows += [(*node, *summary) for node in component]
         seen |= component
     return rows
 
