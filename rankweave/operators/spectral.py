@@ -9,6 +9,7 @@ from rankweave.functions.vectors import constant_array, per_factor, seeded_vecto
 from rankweave.kernels.arrays import as_lists, as_matrix
 from rankweave.model import ITEMS, USERS, FactorModel
 from rankweave.operators.alternation import RatingGraph
+from rankweave.operators.joins import HotKeys
 from rankweave.operators.ratings import average_cells, mean_rating
 from rankweave.session import small_frame
 from rankweave.storage import materialize
@@ -68,7 +69,8 @@ def leading_item_vectors(
     ``tolerance`` times σ² for every vector v; the error of σ is about the square of that.
     """
     centered = F.col("rating") - mean_rating(ratings)
-    graph = RatingGraph(materialize(average_cells(ratings).withColumn("rating", centered)))
+    entries = average_cells(ratings).withColumn("rating", centered)
+    graph = RatingGraph(entries, HotKeys(ratings, "user_id", "item_id"))
     masses = graph.ratings.groupBy("item_id").agg(F.expr("sum(rating * rating) AS mass"))
     masses = materialize(masses)
     n_items, mean_mass = masses.selectExpr("count(*)", "avg(mass)").first()

@@ -73,7 +73,7 @@ WITH files AS (
         list_transform(split(coalesce(file_text, ''), chr(10)), lambda x: trim(x, ' \t\r')),
         lambda x: x != '') AS lines
     FROM item_files
-), judged AS (
+), checked AS (
     SELECT file_name, len(lines) - 1 AS n_lines, try_cast(lines[1][:-2] AS BIGINT) AS item, CASE
         WHEN len(lines) = 0 THEN 'empty'
         WHEN lines[1] NOT LIKE '%:' THEN 'no_header'
@@ -91,7 +91,7 @@ WITH files AS (
 SELECT file_name, status, if(status = 'ok', item, NULL) AS item_id,
        if(status = 'ok', good, NULL) AS n_good, if(status = 'ok', n_lines - good, NULL) AS n_bad,
        if(status = 'ok', count(*) OVER (PARTITION BY status, item), NULL) AS n_item_files
-FROM judged
+FROM checked
 """
 
 

@@ -53,7 +53,8 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows, to be planned with the settings of another session of the application."""
-    return spark.createDataFrame(to_arrow_schema(rows.schema).empty_table()).union(rows)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

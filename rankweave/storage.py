@@ -60,17 +60,18 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._tables: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, folder = _resolve(self._spark, self._folder)
-        file_system.delete(folder, True)
+        self._remove(self._folder)
 
     def new_path(self) -> str:
         """A path in the folder that has not been used yet."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        self._tables.append(f"{self._folder}/{uuid.uuid4().hex}")
+        return self._tables[-1]
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return the written table."""
@@ -78,6 +79,17 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """:meth:`keep` the rows, then drop all earlier tables, as a loop does with its state."""
+        kept = self.keep(rows)
+        while len(self._tables) > 1:
+            self._remove(self._tables.pop(0))
+        return kept
+
+    def _remove(self, own_path: str) -> None:
+        file_system, path = _resolve(self._spark, own_path)
+        file_system.delete(path, True)
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""

@@ -35,19 +35,21 @@ from rankweave.operators.blocks import VISIT_ORDER
 from rankweave.operators.indexing import IdIndex
 from rankweave.operators.numbering import sort_across_tasks
 from rankweave.session import in_session, shuffle_partitions, with_settings
-from rankweave.storage import materialize
+from rankweave.storage import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
 # A lost executor costs at most this many waves of recomputation.
-WAVES_PER_CHECKPOINT = 8
+WAVES_PER_SAVE = 8
 RATINGS_PER_FILE = 1_000_000
 
-# A wave's partitioning is fixed, so planning it anew after every stage would only add latency.
-# Segments are large rows, so few of them are read at a time.
+# Pieces and segments are large rows, so Parquet should handle only a few of them at a time.
+LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 WAVE_SETTINGS = {
-    "spark.sql.adaptive.enabled": False,
+    **LARGE_ROW_OPTIONS,
     "spark.sql.parquet.columnarReaderBatchSize": 16,
+    # A wave's partitioning is fixed, so planning it anew after every stage would only add latency.
+    "spark.sql.adaptive.enabled": False,
 }
 STORED_SCHEMA = "user_chunk int, item_chunk int, position bigint, records binary, slot int"
 
@@ -249,7 +251,10 @@ def _count_on_across_tasks(segments: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TiledRatings:
-    """Ratings stored for training. Any number of models on the same grid can share them."""
+    """Ratings stored for training. Any number of models on the same grid can share them.
+
+    ``segments`` belongs to a session with the ``WAVE_SETTINGS``, and so does what is built on it.
+    """
 
     segments: DataFrame
     grid: TileGrid
@@ -257,7 +262,8 @@ class TiledRatings:
     @classmethod
     def write(cls, encoded: DataFrame, grid: TileGrid, path: str) -> TiledRatings:
         """Tile ``(i, j, rating)`` rows into a new folder."""
-        build_segments(encoded, grid).write.parquet(path, partitionBy="slot")
+        writer = build_segments(encoded, grid).write.options(**LARGE_ROW_OPTIONS)
+        writer.parquet(path, partitionBy="slot")
         return cls.read(encoded.sparkSession, grid, path)
 
     @classmethod
@@ -270,12 +276,14 @@ class TiledRatings:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
         train = partial(kernel.train_tiles, rank=factors.rank, rule=rule)
         pieces, waves = factors.pieces, self.grid.waves(sub_epochs)
-        for start in range(0, len(waves), WAVES_PER_CHECKPOINT):
-            for wave in waves[start : start + WAVES_PER_CHECKPOINT]:
+        with Scratch(self.segments.sparkSession) as scratch:
+            for done, wave in enumerate(waves):
+                if done and done % WAVES_PER_SAVE == 0:
+                    pieces = scratch.keep_only(pieces)
+                    log.info("trained %d of %d waves on %s", done, len(waves), self.grid)
                 gathered = self._gather(pieces, wave, sub_epochs)
                 pieces = gathered.mapInArrow(train, kernel.PIECE_SCHEMA)
             pieces = materialize(pieces)
-            log.info("trained %d of %d waves on %s", wave - waves.start + 1, len(waves), self.grid)
         return replace(factors, pieces=in_session(pieces, factors.pieces.sparkSession))
 
     def train_epoch(self, factors: Factors, rule: UpdateRule, epoch: int) -> Factors:
