@@ -8,6 +8,8 @@ import pkgutil
 import secrets
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from rankweave import plans
 from rankweave.errors import BadInputError, DivergedError, ResumeError
 from rankweave.jobs.factorize import evaluate_export, factorize_files
@@ -24,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (BadInputError, DivergedError, ResumeError) as error:
+    except (AnalysisException, BadInputError, DivergedError, ResumeError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except ValueError as error:
         parser.error(str(error))
@@ -52,6 +54,7 @@ def _factorize(options: argparse.Namespace) -> None:
         options.schedule,
         options.nonnegative,
         secrets.randbits(31) if options.seed is None else options.seed,
+        options.shuffled,
     )
     spark = build_session()
     factorize_files(
@@ -120,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_paths(factorize)
     factorize.add_argument("--schedule", choices=SCHEDULES, default=PER_UPDATE)
     factorize.add_argument("--seed", type=int, help="of the random start; default: a new one")
+    factorize.add_argument("--shuffled", action="store_true", help="visit ratings in random order")
     factorize.add_argument("--nonnegative", action="store_true", help="keep weights at 0 or above")
     factorize.add_argument("--strict", action="store_true", help="fail on a bad line or file")
     factorize.add_argument("--single-file", action="store_true", help="one file per matrix")

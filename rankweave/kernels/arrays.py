@@ -26,6 +26,12 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def group_into_lists(values: pa.Array | np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """A list column from values and the ascending row number of each."""
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def one_row(**values) -> pa.RecordBatch:
     """A batch with a single row."""
     return pa.record_batch({name: [value] for name, value in values.items()})

@@ -94,6 +94,8 @@ def sampled_loss(
     A row is sampled by the hash of ``row_key``, which must tell repeated ratings apart. That makes
     the sample independent of how the input is partitioned.
     """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     draw = f"pmod(xxhash64({seed}, {', '.join(row_key)}), {2**32}) / {2**32}"
     sample = ratings.where(f"{draw} < {fraction}D").select("user_id", "item_id", "rating")
     variance = f"{(1 - fraction) / fraction**2}D * coalesce(sum(pow(residual, 4)), 0)"

@@ -2,7 +2,7 @@
 
 W has one line per user. H has one line per factor and one column per item. An export is a version
 with the folder ``matrix``, whose files give the CSV when concatenated in name order, and the table
-``ids(idx, id)``. A line of H is as long as the catalog, so it is never held in one row: a very
+``ids(idx, id)``. A line of H is as long as the catalog, so it may not fit into one row: a very
 long line continues from one file into the next, and it is read back value by value.
 """
 
@@ -26,7 +26,8 @@ from rankweave.storage import materialize, write_small_file
 
 VALUES_PER_FILE = 2**19
 MIN_VALUES_PER_FILE = 2**15
-MAX_SINGLE_FILE_VALUES = 2**26
+# In a single file a line cannot be continued, so there it has to fit into one row.
+MAX_UNBROKEN_LINE = 2**22
 # Spark pads part numbers to five digits, so only this many files sort correctly by name.
 MAX_FILES = 100_000
 
@@ -50,7 +51,6 @@ def write_as_rows(matrix: DenseMatrix, path: str, single_file: bool = False) ->
     """Export one line per vector, in place of any earlier export at ``path``."""
     spark, n_values = matrix.vectors.sparkSession, matrix.size * matrix.rank
     if single_file:
-        _require_single_file_size(matrix)
         n_files = 1
     else:
         busy = min(shuffle_partitions(spark), n_values // MIN_VALUES_PER_FILE)
@@ -65,8 +65,9 @@ def write_as_rows(matrix: DenseMatrix, path: str, single_file: bool = False) ->
 
 def write_as_columns(matrix: DenseMatrix, path: str, single_file: bool = False) -> Version:
     """Export one column per vector, in place of any earlier export at ``path``."""
+    if single_file and matrix.size > MAX_UNBROKEN_LINE:
+        raise ValueError(f"a single file can have at most {MAX_UNBROKEN_LINE} columns")
     if single_file:
-        _require_single_file_size(matrix)
         width = max(1, matrix.size)
     else:
         width = max(VALUES_PER_FILE, math.ceil(matrix.size / (MAX_FILES // matrix.rank)))
@@ -171,11 +172,6 @@ def _csv_location(spark: SparkSession, path: str) -> str:
     return export.location("matrix") if export else path
 
 
-def _require_single_file_size(matrix: DenseMatrix) -> None:
-    if matrix.size * matrix.rank > MAX_SINGLE_FILE_VALUES:
-        raise ValueError(f"a single file is for matrices of up to {MAX_SINGLE_FILE_VALUES} values")
-
-
 def _require_matrix(path: str, n_unreadable: int, ragged: bool) -> None:
     if n_unreadable:
         raise BadInputError(f"{path} holds values that are not finite numbers")

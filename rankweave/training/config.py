@@ -26,7 +26,9 @@ class TrainingConfig:
         reg_lambda: Weight of the squared vector lengths in the objective.
         schedule: Whether the rate decays after every update or once per epoch.
         nonnegative: Whether weights are kept at zero or above.
-        seed: Seed of the random start.
+        seed: Seed of the random start and of a shuffled order.
+        shuffled: Visit the ratings of each tile in a random order instead of by row and column,
+            which usually converges a little faster. The result then also depends on the tile sizes.
     """
 
     rank: int
@@ -37,9 +39,10 @@ class TrainingConfig:
     schedule: str = PER_UPDATE
     nonnegative: bool = False
     seed: int = DEFAULT_SEED
+    shuffled: bool = False
 
     def __post_init__(self):
-        for name, lowest in (("rank", 1), ("num_blocks", 1), ("epochs", 0)):
+        for name, lowest in (("rank", 1), ("num_blocks", 1), ("epochs", 0), ("seed", 0)):
             value = getattr(self, name)
             if not isinstance(value, Integral) or value < lowest:
                 raise ValueError(f"{name} must be an integer of at least {lowest}, not {value!r}")
@@ -55,6 +58,11 @@ class TrainingConfig:
         """The length of the run in strata: each epoch runs every stratum once."""
         return self.epochs * self.num_blocks
 
+    @property
+    def order_seed(self) -> int | None:
+        """The seed of the visit order, or None if it is not shuffled."""
+        return self.seed if self.shuffled else None
+
     def update_rule(self, n_ratings: int) -> UpdateRule:
         """The update that this run applies to a matrix with ``n_ratings`` ratings."""
         beta, per_update = self.beta, self.schedule == PER_UPDATE

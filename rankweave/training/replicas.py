@@ -4,7 +4,7 @@ The updates of one vector happen one after another, so an exact epoch takes at l
 ratings of its busiest id, on any cluster. Here such an id is split into *replicas*. Each gets some
 of the id's partners and trains as a row or column of its own, and after every epoch all are set to
 their mean. The result is repeatable and close to that of the sequential loop; it is the same if no
-id needs replicas.
+id needs replicas. Repeats of one pair stay together, so average those first if they are many.
 """
 
 import math
@@ -76,7 +76,7 @@ def fit_with_replicas(
             )
         )
         replicas = IdIndex.of(split)
-        grid = TileGrid.covering(replicas, config.num_blocks, config.rank, limits)
+        grid = TileGrid.covering(replicas, config, limits)
         tiles = TiledRatings.write(replicas.encode(split), grid, scratch.new_path())
         rule = config.update_rule(grid.n_ratings)
 

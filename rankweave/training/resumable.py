@@ -45,7 +45,7 @@ class SavedRun:
         fingerprint = _fingerprint(ratings)
         if folder.latest() is None:
             index = IdIndex.of(ratings)
-            grid = TileGrid.covering(index, config.num_blocks, config.rank, limits)
+            grid = TileGrid.covering(index, config, limits)
             setup = {"config": asdict(config), "grid": asdict(grid), "ratings": fingerprint}
             encoded = index.encode(ratings)
             with folder.draft(sub_epochs_done=0, **setup) as version:

@@ -165,7 +165,7 @@ def _prepared(
     ratings: DataFrame, config: TrainingConfig, start: FactorModel | None, limits: TileLimits
 ) -> Iterator[tuple[TiledRatings, Factors, UpdateRule]]:
     index = IdIndex.of(ratings)
-    grid = TileGrid.covering(index, config.num_blocks, config.rank, limits)
+    grid = TileGrid.covering(index, config, limits)
     with Scratch(ratings.sparkSession) as scratch:
         tiles, factors = run_concurrently(
             ratings.sparkSession,

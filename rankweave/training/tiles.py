@@ -24,7 +24,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
@@ -36,6 +36,7 @@ from rankweave.operators.indexing import IdIndex
 from rankweave.operators.numbering import sort_across_tasks
 from rankweave.session import in_session, shuffle_partitions, with_settings
 from rankweave.storage import Scratch, materialize
+from rankweave.training.config import TrainingConfig
 
 log = logging.getLogger(__name__)
 
@@ -90,17 +91,19 @@ class TileGrid:
     n_users: int
     n_items: int
     n_ratings: int
+    order_seed: int | None
 
     @classmethod
-    def covering(cls, index: IdIndex, num_blocks: int, rank: int, limits: TileLimits) -> TileGrid:
+    def covering(cls, index: IdIndex, config: TrainingConfig, limits: TileLimits) -> TileGrid:
         """The fewest bands that keep a typical tile, a hot id's tiles and the chunks in bounds."""
         needed = max(
             math.sqrt(index.n_ratings / limits.ratings),
             index.most_ratings / limits.hot_ratings,
-            max(index.n_users, index.n_items) * rank / limits.weights,
+            max(index.n_users, index.n_items) * config.rank / limits.weights,
         )
-        num_bands = max(1, math.ceil(needed / num_blocks))
-        return cls(num_blocks, num_bands, index.n_users, index.n_items, index.n_ratings)
+        num_bands = max(1, math.ceil(needed / config.num_blocks))
+        shape = (index.n_users, index.n_items, index.n_ratings)
+        return cls(config.num_blocks, num_bands, *shape, config.order_seed)
 
     @property
     def num_chunks(self) -> int:
@@ -201,8 +204,7 @@ def build_segments(encoded: DataFrame, grid: TileGrid) -> DataFrame:
     blocks = grid.num_blocks
     stratum = f"pmod(j - i, {blocks})"
     blocked = encoded.selectExpr(f"int({stratum} * {blocks} + i % {blocks}) AS block", *VISIT_ORDER)
-    # Spark sorts by the first key much faster than by later ones, so it stands for block and row.
-    order = (F.expr(f"block * {grid.n_users}L + i"), *VISIT_ORDER[1:])
+    order = _visit_order(grid)
     if grid.num_bands == 1:
         # Each block is a single tile, so one task can have all of it and count its steps alone.
         tasks = min(blocks**2, max(blocks, shuffle_partitions(encoded.sparkSession)))
@@ -214,6 +216,15 @@ def build_segments(encoded: DataFrame, grid: TileGrid) -> DataFrame:
     return _address(segments, grid).repartition("slot", file_number)
 
 
+def _visit_order(grid: TileGrid) -> list[Column | str]:
+    if grid.order_seed is None:
+        # Spark sorts much faster by the first key than by later ones, so it covers the row too.
+        return [F.expr(f"block * {grid.n_users}L + i"), *VISIT_ORDER[1:]]
+    (user_chunk, _), (item_chunk, _) = grid.locate(USERS, "i"), grid.locate(ITEMS, "j")
+    draw = f"md5(concat_ws(':', '{grid.order_seed}', string(i), string(j)))"
+    return ["block", *map(F.expr, (user_chunk, item_chunk, draw)), *VISIT_ORDER]
+
+
 def _address(segments: DataFrame, grid: TileGrid) -> DataFrame:
     stratum_start = f"block DIV {grid.num_blocks} * {grid.num_bands}"
     return segments.selectExpr(

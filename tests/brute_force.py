@@ -98,10 +98,10 @@ def adapted_user_weights(data_dir: str) -> list[tuple]:
 
 
 class Descent:
-    """Gradient descent as one loop over all ratings, sorted by stratum, block, row and column."""
+    """Gradient descent as one loop over all ratings, sorted by stratum, block and ``order``."""
 
-    def __init__(self, ratings: list[tuple], config, start: dict | None = None):
-        self.ratings, self.config = ratings, config
+    def __init__(self, ratings: list[tuple], config, start=None, order=lambda i, j: (i, j)):
+        self.ratings, self.config, self.order = ratings, config, order
         self.counts = Counter(key for u, t, _ in ratings for key in (("W", u), ("H", t)))
         self.index = {
             key: position
@@ -121,7 +121,7 @@ class Descent:
     @np.errstate(all="ignore")
     def run_epoch(self, epoch: int, only_stratum: int | None = None, rate: float | None = None):
         steps, reg = Counter(), self.config.reg_lambda
-        for block, user, item, value in sorted(map(self._locate, self.ratings)):
+        for block, _, user, item, value in sorted(map(self._locate, self.ratings)):
             if only_stratum in (None, block[0]):
                 r = rate or self._rate(epoch, steps[block])
                 w, h = self.vectors[user], self.vectors[item]
@@ -146,7 +146,7 @@ class Descent:
     def _locate(self, rating: tuple) -> tuple:
         user, item = ("W", rating[0]), ("H", rating[1])
         i, j, size = self.index[user], self.index[item], self.config.num_blocks
-        return ((j - i) % size, i % size), user, item, rating[2]
+        return ((j - i) % size, i % size), self.order(i, j), user, item, rating[2]
 
     def _rate(self, epoch: int, step: int) -> float:
         per_update = self.config.schedule == "per_update"

@@ -1,7 +1,8 @@
 """Training on Spark equals one sequential loop, however the work is cut up."""
 
 from dataclasses import replace
-from math import inf, nan
+from hashlib import md5
+from math import ceil, inf, nan
 from pathlib import Path
 
 import pytest
@@ -85,12 +86,45 @@ def test_tiles_do_not_change_the_result(
     assert final_loss == pytest.approx(expected.losses(), rel=1e-9)
 
 
+@pytest.mark.parametrize(
+    "schedule, beta, epoch_losses",
+    [("per_update", 0.6, [22_518.724, 17_088.999]), ("per_epoch", 0.8, [5_640.178, 4_988.615])],
+)
+def test_shuffled_training_on_a_planted_matrix(spark, medium_dir, schedule, beta, epoch_losses):
+    lines = spark.read.parquet(f"{medium_dir}/lineitem.parquet")
+    orders = spark.read.parquet(f"{medium_dir}/orders.parquet")
+    planted = lines.join(orders, lines.l_orderkey == orders.o_orderkey).selectExpr(
+        "o_custkey * 7 + 3 AS user_id",
+        "l_partkey * 5 + 1 AS item_id",
+        "1D + (o_custkey % 3) * (l_partkey % 3) AS rating",
+    )
+    config = TrainingConfig(3, 4, 2, beta, 0.1, schedule, shuffled=True)
+    _, losses, _ = sgd.fit_with_losses(planted.distinct(), config)
+    assert [loss.row_loss for loss in losses] == pytest.approx(epoch_losses, abs=1e-3)
+
+
+def test_shuffled_tiles_equal_a_loop_that_goes_tile_by_tile(spark, odd_dir, as_if_huge):
+    config, limits = TrainingConfig(2, 2, 1, 0.6, 0.1, shuffled=True), TileLimits(ratings=40)
+    factors, _, loss = sgd.fit_with_losses(load_ratings(spark, odd_dir), config, limits=limits)
+    grid = factors.grid
+    assert grid.num_bands == 2
+    height, width = (2 * ceil(size / grid.num_chunks) for size in (grid.n_users, grid.n_items))
+
+    def order(i: int, j: int) -> tuple:
+        return i // height, j // width, md5(f"42:{i}:{j}".encode()).digest()
+
+    expected = Descent(triples(odd_dir), config, order=order).run()
+    assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
+    assert loss == pytest.approx(expected.losses(), rel=1e-9)
+
+
 def test_a_hot_item_is_spread_over_bounded_tiles(spark):
     ratings = spark.range(60_000).selectExpr(
         "id DIV 3 AS user_id", "if(id % 3 = 0, 0, id % 997) AS item_id", "3D AS rating"
     )
     index = IdIndex.of(ratings)
-    grid = TileGrid.covering(index, 2, 8, TileLimits(ratings=1000, hot_ratings=1000))
+    limits = TileLimits(ratings=1000, hot_ratings=1000)
+    grid = TileGrid.covering(index, replace(PER_UPDATE_RUN, num_blocks=2), limits)
     segments = build_segments(index.encode(ratings), grid)
     sizes = segments.selectExpr("*", "length(records) DIV 24 AS n")
     tiles = sizes.groupBy("slot", "user_chunk", "item_chunk").sum("n").collect()
