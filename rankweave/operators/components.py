@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import in_tables
 from rankweave.model import ITEMS, USERS, stack_sides
-from rankweave.operators.joins import HotKeys
+from rankweave.operators.joins import lookup
 from rankweave.storage import Scratch, materialize
 
 # One task links up at most this many edges at a time.
@@ -22,21 +22,22 @@ def connected_components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TAS
     with Scratch(ratings.sparkSession) as scratch:
         pairs = ratings.select("user_id", "item_id")
         homes = scratch.keep(pairs.groupBy("user_id").agg(F.expr("min(item_id) AS node")))
-        links = _lookup(pairs, homes, "user_id").selectExpr("node AS a", "item_id AS b")
+        links = lookup(pairs, homes, "user_id").selectExpr("node AS a", "item_id AS b")
         items = pairs.selectExpr("item_id", "item_id AS node").distinct()
-        members = scratch.keep(
-            _renamed(stack_sides(homes, items), "node", _roots(links, scratch, edges_per_task))
-        )
+        roots = component_roots(links, scratch, edges_per_task)
+        members = scratch.keep(renamed(stack_sides(homes, items), "node", roots))
         components = members.groupBy("node").agg(
             F.expr(f"min(id) FILTER (WHERE side = '{USERS}') AS component_id"),
             F.expr(f"count_if(side = '{USERS}') AS n_users"),
             F.expr(f"count_if(side = '{ITEMS}') AS n_items"),
         )
-        return materialize(_lookup(members, components, "node").drop("node"))
+        return materialize(lookup(members, components, "node").drop("node"))
 
 
-def _roots(edges: DataFrame, scratch: Scratch, edges_per_task: int, depth: int = 0) -> DataFrame:
-    """Map nodes to one root per component, as ``(old, new)``; a node without a row is its own.
+def component_roots(
+    edges: DataFrame, scratch: Scratch, edges_per_task: int = EDGES_PER_TASK, depth: int = 0
+) -> DataFrame:
+    """One root per component of ``(a, b)`` edges, as ``(old, new)``; other nodes are their own.
 
     Every task first replaces its edges by a spanning forest. If too many remain for one task, each
     node merges into the one with the lowest random priority among itself and its neighbors. That
@@ -44,7 +45,7 @@ def _roots(edges: DataFrame, scratch: Scratch, edges_per_task: int, depth: int =
     """
 
     def stars(batches):
-        return map(_star_edges, in_tables(batches, edges_per_task))
+        return map(star_edges, in_tables(batches, edges_per_task))
 
     forests = scratch.keep(edges.where("a != b").mapInArrow(stars, "a bigint, b bigint").distinct())
     if forests.count() <= edges_per_task:
@@ -53,12 +54,12 @@ def _roots(edges: DataFrame, scratch: Scratch, edges_per_task: int, depth: int =
     neighbors = forests.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, neighbor)")
     lowest = F.expr(f"min_by(neighbor, xxhash64({depth}, neighbor)) AS new")
     merges = scratch.keep(neighbors.groupBy("old").agg(lowest))
-    merged_edges = _renamed(_renamed(forests, "a", merges), "b", merges)
-    roots = _roots(merged_edges, scratch, edges_per_task, depth + 1)
-    return scratch.keep(_renamed(merges, "new", roots))
+    merged_edges = renamed(renamed(forests, "a", merges), "b", merges)
+    roots = component_roots(merged_edges, scratch, edges_per_task, depth + 1)
+    return scratch.keep(renamed(merges, "new", roots))
 
 
-def _star_edges(edges: pa.Table) -> pa.RecordBatch:
+def star_edges(edges: pa.Table) -> pa.RecordBatch:
     """Edges from every node to the smallest node that it is connected with."""
     nodes, ends = np.unique(np.column_stack(edges.columns).ravel(), return_inverse=True)
     parents, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
@@ -72,10 +73,7 @@ def _star_edges(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"a": nodes[moved], "b": nodes[parents[moved]]})
 
 
-def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    joined = _lookup(rows, mapping.toDF(column, "_new"), column, "left")
+def renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace a column's values by an ``(old, new)`` mapping; values without a row stay."""
+    joined = lookup(rows, mapping.toDF(column, "_new"), column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
-
-
-def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return HotKeys(rows, key).join(rows, table, key, how)

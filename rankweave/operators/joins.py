@@ -16,9 +16,10 @@ ROW_OVERHEAD_BYTES = 24
 
 # Input up to this size is too little to overload a task, however skewed it is.
 ONE_TASK_BYTES = 2**20
+# A key is hot if it has this many rows and also fills this much of a task's fair share.
 HOT_KEY_ROWS = 25_000
+HOT_KEY_SHARE = 0.25
 SAMPLED_ROWS_PER_HOT_KEY = 50
-MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 4096
 SALT = "_salt"
@@ -34,6 +35,7 @@ class HotKeys:
 
     They are looked for on first need, in one sampled pass over all the columns. They only steer how
     work is spread, so they also serve tables derived from the facts, and no result depends on them.
+    By their definition a column has at most four of them per shuffle partition.
     """
 
     def __init__(self, facts: DataFrame, *columns: str):
@@ -47,8 +49,10 @@ class HotKeys:
             fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
             sample = self._keys.sample(fraction, seed=0).unpivot([], None, "name", "id")
             counts = sample.groupBy("name", "id").count()
-            hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
-            for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
+            n_sampled = counts.agg(F.sum("count")).scalar() / len(found)
+            fair_share = n_sampled / shuffle_partitions(self._keys.sparkSession)
+            least = F.greatest(fair_share * HOT_KEY_SHARE, F.lit(HOT_KEY_ROWS * fraction))
+            for row in counts.where(F.col("count") >= least).collect():
                 found[row["name"]].append(row["id"])
         return found
 
@@ -98,6 +102,11 @@ class HotKeys:
         return F.when(self.is_hot(key), salts).otherwise(1)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:meth:`HotKeys.join` for rows whose hot keys serve this one join."""
+    return HotKeys(rows, key).join(rows, table, key, how)
+
+
 def join_users_and_items(
     pairs: DataFrame,
     users: DataFrame,

@@ -17,7 +17,16 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 BYTES_PER_TASK = 4 * 2**20
 
-RECOMMENDED_SETTINGS = {
+# Streams that never forget a key keep their state on disk, behind a cache of bounded size.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+RECOMMENDED_SETTINGS = DISK_STATE_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
