@@ -4,21 +4,56 @@ The tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, qua
 ``conversations (conv_id, turn, role, text)``.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.llm.exact_dedup import DuplicateIndex
+from rankweave.llm.jaccard_join import JaccardJoin
 from rankweave.llm.language_id import fit_languages, identify_languages
+from rankweave.llm.mixing import Mixture, Recipe
+from rankweave.llm.packing import pack_conversations, pack_documents
+from rankweave.llm.pii import Pseudonymizer
 from rankweave.llm.quality_classifier import fit_quality, score_quality
 from rankweave.llm.quality_rules import judge_quality
+from rankweave.llm.substring_dedup import PassageDedup
+from rankweave.llm.suffix_dedup import remove_repeats
+from rankweave.llm.tokens import Vocabulary
 from rankweave.storage import new_folder
 
+VOCABULARY_FILE = "word_bpe_49k.json"
+END_ID = 2
+
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.rankweave.surrogates.secret"
+TRIAL_KEY = "public key for trials"
+
+# A default mix, which favors a few curated sources over the web and thins out English.
+RECIPE = Recipe(
+    domains={
+        **dict.fromkeys(["src1", "src2", "src3"], "reference"),
+        **dict.fromkeys(["src4", "src5", "src6", "src7", "src8"], "news"),
+    },
+    domain_weights={"web": 0.6, "news": 0.2, "reference": 0.2},
+    language_weights={"en": 3.0},
+    source_weights={"src0": 4.0},
+    corpus_share=0.7,
+    max_epochs=2,
+)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """Read a table with whatever columns it has."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def load_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
+    """The default vocabulary, from the given folder or else the one that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return Vocabulary.load(spark, os.path.join(folder, VOCABULARY_FILE), END_ID)
+
+
 def held_out() -> Column:
     """True for the quarter of the documents that no classifier learns labels from."""
     return F.expr("crc32(string(doc_id)) % 4 <=> 2").alias("held_out")
@@ -36,11 +71,46 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(), "lang_pred", "score", "ambiguous")
 
 
+def remove_repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+    """How much of each document repeats earlier text byte for byte, and a digest of the rest."""
+    return remove_repeats(read_corpus(spark, data_dir), min_bytes).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates for its personal data and secrets.
+
+    For real data, set a key in :data:`SURROGATE_KEY_SETTING`. The default is public, so anyone
+    could test a guess at an original against its surrogate.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
+    replaced = Pseudonymizer(key).replace(read_corpus(spark, data_dir))
+    return replaced.withColumn("n_entities", F.size("entities").cast("bigint"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's group under links of 75% similarity between five-word shingles."""
+    return JaccardJoin().groups(read_corpus(spark, data_dir), count_links)
+
+
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is within the limits of its language and source."""
     return judge_quality(read_corpus(spark, data_dir))
 
 
+def mix_sources(
+    spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The documents that a recipe takes, once per epoch, with the tokens taken from each."""
+    n_tokens = load_vocabulary(spark, tokenizer_dir).count(spark)
+    return Mixture.plan(read_corpus(spark, data_dir), n_tokens, recipe).selection()
+
+
 def predict_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The probability that each document is good, and whether that reaches the threshold."""
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
@@ -49,6 +119,39 @@ def predict_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     return scored.select("doc_id", held_out(), "score", predicted.alias("predicted"))
 
 
+def pack_corpus(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of sequences of at most 4096 tokens."""
+    vocabulary = load_vocabulary(spark, tokenizer_dir)
+    return describe_pieces(pack_documents(read_corpus(spark, data_dir), vocabulary))
+
+
+def pack_instructions(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All conversations as pieces of sequences, with the assistant's turns bearing the loss."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return pack_conversations(turns, load_vocabulary(spark, tokenizer_dir))
+
+
+def describe_pieces(pieces: DataFrame, *more: str) -> DataFrame:
+    """Where each piece of a document comes from and goes, with a checksum of its ids."""
+    return pieces.selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "n_tokens AS doc_tokens",
+        "sequence_id",
+        "offset",
+        *more,
+    )
+
+
+def remove_similar_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without its passages of 50 words or more that nearly repeat an earlier one."""
+    return PassageDedup().remove_passages(read_corpus(spark, data_dir))
+
+
 def find_exact_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every document with the one that stays for its text.
 
@@ -68,3 +171,29 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        row_number() OVER (copies ORDER BY doc_id NULLS LAST) = 1 AS kept,
        sha256(text) AS text_sha256
 FROM normalized WINDOW copies AS (PARTITION BY text)"""
+
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct(list_transform(
+        range(if(len(w) = 0, 0, greatest(len(w) - 4, 1))),
+        lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingles
+    FROM words
+), postings AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM reached JOIN (SELECT doc_id, len(shingles) AS n_shingles FROM sets) USING (doc_id)
+GROUP BY doc_id, n_shingles"""
