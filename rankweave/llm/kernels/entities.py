@@ -35,37 +35,41 @@ TITLES = {
 }
 
 CAPITALIZED = regex.compile(r"\p{Lu}(?<!\w.)(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*")
-NAME_GAP = regex.compile(r" | ")
-TITLE_GAP = regex.compile(r"\.?[  ]")
+NAME_GAP = regex.compile(r"\p{Zs}")
+TITLE_GAP = regex.compile(r"\.?\p{Zs}")
 
 # In each pattern, ``value`` is replaced. ``kept`` is part of the entity too, but gives nothing away
 # and stays. Where matches overlap, the earlier pattern wins.
-PATTERNS = [
-    (kind, regex.compile(pattern, regex.VERBOSE))
-    for kind, pattern in [
-        (
-            "email",
-            r"(?<![\w.%+-]) (?P<value> [\w.%+-]{1,64} @ (?:[\w-]{1,63}\.){1,8} ) (?P<kept>\p{L}{2,24})",
-        ),
-        ("secret", r"\b (?P<kept>AKIA|ASIA) (?P<value>[A-Z0-9]{16}) \b"),
-        ("secret", r"\b (?P<kept>gh[opsu]_|sk-|xox[bp]-) (?P<value>[A-Za-z0-9_-]{20,})"),
-        (
-            "secret",
-            r"""(?i: passw(?:or)?d | secret | token | api[_-]?key ) ["']? [ ]?
-                (?: = | : (?=[ ]?\S{0,256}?[0-9"']) ) [ ]? ["']? (?P<value> [^\s"']{5,} [^\s"'.,;] )""",
-        ),
-        ("iban", r"\b (?P<kept>[A-Z]{2}) (?P<value> [0-9]{2} (?:[ ]?[A-Z0-9]{4}){3,7} (?:[ ]?[0-9]{1,3})? ) \b"),
-        ("card", r"(?<![\w+]) (?P<kept>[2-6]) (?P<value> [0-9]{3} (?:[ -]?[0-9]{4}){3} ) \b"),
-        ("card", r"(?<![\w+]) (?P<kept>[2-6]) (?P<value> [0-9]{12,18} | [0-9]{3}[ -][0-9]{6}[ -][0-9]{5} ) \b"),
-        ("ipv4", r"(?<!\w|[0-9]\.) (?P<value> [0-9]{1,3} (?:\.[0-9]{1,3}){3} ) (?!\w|\.[0-9])"),
-        ("ipv6", r"(?<![\w:]) (?P<value> [0-9a-fA-F]{4} (?: ::? [0-9a-fA-F]{1,4} ){1,7} ) (?![\w:])"),
-        ("ssn", r"(?<![\w-]) (?P<value> [0-9]{3}-[0-9]{2}-[0-9]{4} ) (?![\w-])"),
-        ("phone", r"(?<!\w) (?P<value> (?: \([0-9]{3}\)[ ]? | [0-9]{3}[.-] ) [0-9]{3}[.-][0-9]{4} ) (?![\w-])"),
-        ("phone", r"\+ [0-9]{1,3} [ .-] (?P<value> \(? [0-9] (?: \)? [ .-]? [0-9] ){6,11} ) (?!\w)"),
-        ("phone", r"\+ (?: [17] | [0-9]{2} ) (?P<value> [0-9]{8,12} ) (?!\w)"),
-    ]
-]
-# Text without any of these cannot match a pattern.
+PATTERN_TEXTS = {
+    "email": r"""
+        (?<![\w.%+-]) (?P<value> [\w.%+-]{1,64} @ (?:[\w-]{1,63}\.){1,8} ) (?P<kept> \p{L}{2,24} )
+    """,
+    "secret": r"""
+        \b (?P<kept> AKIA | ASIA ) (?P<value> [A-Z0-9]{16} ) \b
+      | \b (?P<kept> gh[opsu]_ | sk- | xox[bp]- ) (?P<value> [A-Za-z0-9_-]{20,} )
+      | (?i: passw(?:or)?d | secret | token | api[_-]?key ) ["']? [ ]?
+        (?: = | : (?= [ ]? \S{0,256}? [0-9"'] ) ) [ ]? ["']? (?P<value> [^\s"']{5,} [^\s"'.,;] )
+    """,
+    "iban": r"""
+        \b (?P<kept>[A-Z]{2}) (?P<value> [0-9]{2} (?:[ ]?[A-Z0-9]{4}){3,7} (?:[ ]?[0-9]{1,3})? ) \b
+    """,
+    "card": r"""
+        (?P<kept> [2-6] ) (?<![\w+].)
+        (?P<value> [0-9]{12,18} | [0-9]{3} (?:[ -][0-9]{4}){3} | [0-9]{3}[ -][0-9]{6}[ -][0-9]{5} )
+        \b
+    """,
+    "ipv4": r"(?<!\w|[0-9]\.) (?P<value> [0-9]{1,3} (?:\.[0-9]{1,3}){3} ) (?!\w|\.[0-9])",
+    "ipv6": r"(?<![\w:]) (?P<value> [0-9a-fA-F]{4} (?: ::? [0-9a-fA-F]{1,4} ){1,7} ) (?![\w:])",
+    "ssn": r"(?<![\w-]) (?P<value> [0-9]{3}-[0-9]{2}-[0-9]{4} ) (?![\w-])",
+    "phone": r"""
+        (?<!\w) (?:\+1[ .-]?)?
+        (?P<value> (?: \([0-9]{3}\)[ ]? | [0-9]{3}[.-] ) [0-9]{3}[.-][0-9]{4} ) (?![\w-])
+      | \+ [0-9]{1,3} [ .-] (?P<value> \(? [0-9] (?: \)? [ .-]? [0-9] ){6,11} ) (?!\w)
+      | \+ (?: [17] | [0-9]{2} ) (?P<value> [0-9]{8,12} ) (?!\w)
+    """,
+}
+PATTERNS = {kind: regex.compile(text, regex.VERBOSE) for kind, text in PATTERN_TEXTS.items()}
+# No pattern spans lines, and a line without any of these cannot match one.
 PATTERN_HINTS = (*"0123456789@=:_-", "AKIA", "ASIA")
 
 # Kinds whose spaces, dashes and brackets are layout, and say nothing about which entity is meant.
@@ -109,17 +113,26 @@ def is_well_formed(kind: str, entity: str) -> bool:
 
 
 def _patterned(text: str) -> Iterator[Mention]:
-    if not any(hint in text for hint in PATTERN_HINTS):
-        return
-    for kind, pattern in PATTERNS:
-        for match in pattern.finditer(text):
-            kept, value = match.groupdict().get("kept", ""), match["value"]
+    def has_hint(part: str) -> bool:
+        return any(hint in part for hint in PATTERN_HINTS)
+
+    start = 0
+    for line in text.split("\n") if has_hint(text) else []:
+        if has_hint(line):
+            yield from _matches(line, start)
+        start += len(line) + 1
+
+
+def _matches(line: str, offset: int) -> Iterator[Mention]:
+    for kind, pattern in PATTERNS.items():
+        for match in pattern.finditer(line):
+            kept, value = match.groupdict().get("kept") or "", match["value"]
             if kind in SPACED_KINDS:
                 value = "".join(filter(str.isalnum, value))
             elif kind != "secret":
                 kept, value = kept.lower(), value.lower()
             if is_well_formed(kind, kept + value) and any(map(str.isalnum, value)):
-                yield Mention(*match.span("value"), kind, kept, value)
+                yield Mention(*(offset + edge for edge in match.span("value")), kind, kept, value)
 
 
 def _names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:

@@ -39,7 +39,7 @@ def shape_of(mention: Mention) -> str:
 def invent(
     kind: str, kept: str, shape: str, attempt: int, random: Random, given_names: Mapping[str, str]
 ) -> str:
-    """A well-formed value of a shape. Only a crowded shape is departed from, where a kind allows."""
+    """A well-formed value of a shape, or a longer one if it is crowded and the kind allows."""
     extra = attempt // ATTEMPTS_PER_LENGTH
     if kind == "name":
         return _invent_name(*shape.split(" "), extra, random, given_names)

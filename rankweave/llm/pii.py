@@ -68,7 +68,8 @@ class Pseudonymizer:
             mentions = texts.withColumn("found", found).select(*DOC_KEY, F.inline("found"))
             mentions = workspace.keep(mentions.distinct())
             entities = mentions.groupBy("entity").agg(F.max(F.struct(FORM)).alias("form"))
-            surrogates = self._assign(workspace.keep(entities.select("entity", "form.*")), workspace)
+            entities = workspace.keep(entities.select("entity", "form.*"))
+            surrogates = self._assign(entities, workspace)
             edits = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
             named = lookup(mentions, surrogates, "entity")
             edits = materialize(named.groupBy(DOC_KEY).agg(edits.alias("edits")))
@@ -88,7 +89,7 @@ class Pseudonymizer:
             waiting = workspace.keep(waiting.join(won, "entity", "anti"))
             if waiting.isEmpty():
                 return reduce(DataFrame.union, granted)
-        raise OutOfSurrogatesError(f"no free surrogate for some values of kind {waiting.first().kind}")
+        raise OutOfSurrogatesError(f"no surrogate is left for an entity ({waiting.first().kind})")
 
     def _digest(self, *parts: object) -> str:
         return hmac.digest(self.key, "\0".join(map(str, parts)).encode(), "sha256")[:16].hex()
