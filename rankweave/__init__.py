@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from rankweave.errors import BadInputError, DivergedError, ResumeError
+from rankweave.errors import BadInputError, DivergedError, NotConvergedError, ResumeError
 from rankweave.jobs.factorize import evaluate_export, export_factors, factorize_files
 from rankweave.model import FactorModel
 from rankweave.operators.evaluation import rmse, total_loss
@@ -22,6 +22,7 @@ __all__ = [
     "BadInputError",
     "DivergedError",
     "FactorModel",
+    "NotConvergedError",
     "ResumeError",
     "SavedRun",
     "TrainingConfig",

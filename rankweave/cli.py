@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from rankweave import plans
-from rankweave.errors import BadInputError, DivergedError, ResumeError
+from rankweave.errors import BadInputError, DivergedError, NotConvergedError, ResumeError
 from rankweave.jobs.factorize import evaluate_export, factorize_files
 from rankweave.session import build_session
 from rankweave.sources.rating_files import READERS, read_ratings
@@ -19,6 +19,8 @@ from rankweave.sources.versions import VersionedFolder
 from rankweave.storage import materialize
 from rankweave.training.config import PER_UPDATE, SCHEDULES, TrainingConfig
 
+JOB_FAILURES = (AnalysisException, BadInputError, DivergedError, NotConvergedError, ResumeError)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Invalid arguments exit with status 2, and a failed job with status 1."""
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (AnalysisException, BadInputError, DivergedError, ResumeError) as error:
+    except JOB_FAILURES as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except ValueError as error:
         parser.error(str(error))
@@ -67,11 +69,15 @@ def _factorize(options: argparse.Namespace) -> None:
         strict=options.strict,
         ingest_path=options.ingest_path,
         loss_path=options.loss_path,
+        final_loss_only=options.final_loss_only,
+        start_paths=options.start,
         single_file=options.single_file,
     )
     print(f"seed: {config.seed}")
     for name, path in (("W", options.w_path), ("H", options.h_path)):
-        print(f"{name}: {VersionedFolder(spark, path).current().location('matrix')}")
+        if not options.single_file:
+            path = VersionedFolder(spark, path).current().location("matrix")
+        print(f"{name}: {path}")
 
 
 def _evaluate(options: argparse.Namespace) -> None:
@@ -126,8 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     factorize.add_argument("--shuffled", action="store_true", help="visit ratings in random order")
     factorize.add_argument("--nonnegative", action="store_true", help="keep weights at 0 or above")
     factorize.add_argument("--strict", action="store_true", help="fail on a bad line or file")
-    factorize.add_argument("--single-file", action="store_true", help="one file per matrix")
-    factorize.add_argument("--loss-path", help="log the loss after every epoch here")
+    factorize.add_argument("--single-file", action="store_true", help="write two plain CSV files")
+    factorize.add_argument("--loss-path", help="log the loss after every epoch in this folder")
+    factorize.add_argument("--final-loss-only", action="store_true", help="log just the last loss")
+    factorize.add_argument("--start", nargs=2, metavar=("W", "H"), help="continue from an export")
     factorize.add_argument("--ingest-path", help="for parsed ratings and the quarantine")
 
     evaluate = commands.add_parser("evaluate", help="measure the error of W and H files")

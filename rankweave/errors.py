@@ -11,3 +11,7 @@ class DivergedError(ArithmeticError):
 
 class ResumeError(ValueError):
     """A saved run cannot be continued with the given parameters or ratings."""
+
+
+class NotConvergedError(ArithmeticError):
+    """An iterative method used up its iterations before it reached its tolerance."""

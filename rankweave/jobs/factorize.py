@@ -1,7 +1,7 @@
 """From rating files to exported factor matrices, and back to their error."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,11 @@ from rankweave.sources.dense_csv import (
     write_as_columns,
     write_as_rows,
     write_loss_log,
+    write_plain_file,
 )
 from rankweave.sources.rating_files import choose_reader, read_ratings
+from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import Scratch, is_folder
 from rankweave.training.config import TrainingConfig
 from rankweave.training.sgd import fit, fit_with_losses
 from rankweave.training.tiles import Factors, Loss
@@ -37,49 +40,73 @@ def factorize_files(
     strict: bool = False,
     ingest_path: str | None = None,
     loss_path: str | None = None,
+    final_loss_only: bool = False,
+    start_paths: tuple[str, str] | None = None,
     single_file: bool = False,
 ) -> Factors:
-    """Read rating files, train from a random start, and export W and H with their id maps.
+    """Read rating files, train, and export W and H.
 
     Args:
         reader: The input format, if not the one that ``input_path`` suggests.
         strict: Fail on the first unreadable line or file instead of quarantining it.
-        ingest_path: Where the parsed ratings and the quarantine go; by default beside W's versions.
-        loss_path: Where to publish the loss after every epoch, if it is wanted.
-        single_file: Write each matrix as one file.
+        ingest_path: Where to publish the parsed ratings and the quarantine. By default only the
+            quarantine is kept, at ``<w_path>.quarantine``.
+        loss_path: Where to write the loss after every epoch and at the end, if it is wanted.
+        final_loss_only: Measure the loss only at the end.
+        start_paths: Dense W and H to start from instead of random ones; see :func:`load_export`.
+        single_file: Write plain files at exactly the given paths, not versions with id maps.
     """
     if w_path.rstrip("/") == h_path.rstrip("/"):
         raise ValueError("W and H need different paths")
-    parsed = read_ratings(spark, input_path, reader)
-    ratings = parsed.publish(ingest_path or f"{w_path}/ingested", strict).read("ratings")
-    if loss_path is None:
-        factors = fit(ratings, config)
-    else:
-        factors, _ = fit_logged(ratings, config, loss_path)
+    if single_file and (is_folder(spark, w_path) or is_folder(spark, h_path)):
+        raise ValueError("a single file cannot take the place of a folder")
+    if final_loss_only and loss_path is None:
+        raise ValueError("the final loss needs a loss path")
+    with Scratch(spark) as scratch:
+        parsed = read_ratings(spark, input_path, reader, scratch)
+        if strict:
+            parsed.require_clean()
+        kept = parsed.tables if ingest_path else {"quarantine": parsed.rejected}
+        VersionedFolder(spark, ingest_path or f"{w_path.rstrip('/')}.quarantine").publish(kept)
+        ratings = parsed.ratings
+        start = load_export(ratings, *start_paths, config.rank) if start_paths else None
+        if loss_path is None:
+            factors = fit(ratings, config, start)
+        else:
+            every_epoch = not final_loss_only
+            factors, _ = fit_logged(ratings, config, loss_path, start, every_epoch, single_file)
     export_factors(factors, w_path, h_path, single_file)
     return factors
 
 
 def fit_logged(
-    ratings: DataFrame, config: TrainingConfig, loss_path: str, start: FactorModel | None = None
+    ratings: DataFrame,
+    config: TrainingConfig,
+    loss_path: str,
+    start: FactorModel | None = None,
+    every_epoch: bool = True,
+    plain: bool = False,
 ) -> tuple[Factors, list[Loss]]:
-    """Train, and publish a log of the loss after each epoch and at the end."""
-    factors, losses, final = fit_with_losses(ratings, config, start)
+    """Train, and log the final loss, after that of ``every_epoch``; see :func:`write_loss_log`."""
+    factors, losses, final = fit_with_losses(ratings, config, start, every_epoch=every_epoch)
     per_epoch = [loss.loss for loss in losses]
-    write_loss_log(ratings.sparkSession, loss_path, config.rank, per_epoch, final.loss)
+    write_loss_log(ratings.sparkSession, loss_path, config.rank, per_epoch, final.loss, plain)
     return factors, losses
 
 
 def export_factors(factors: Factors, w_path: str, h_path: str, single_file: bool = False) -> None:
-    """Write W with one line per user and H with one line per factor, both in index order."""
+    """Write W with one line per user and H with one line per factor, both in index order.
+
+    Each is a version with an id map or, if ``single_file``, one plain file at exactly its path.
+    """
     vectors = factors.vectors()
     w = DenseMatrix(vectors.where(f"side = '{USERS}'"), factors.grid.n_users, factors.rank)
     h = DenseMatrix(vectors.where(f"side = '{ITEMS}'"), factors.grid.n_items, factors.rank)
-    run_concurrently(
-        vectors.sparkSession,
-        lambda: write_as_rows(w, w_path, single_file),
-        lambda: write_as_columns(h, h_path, single_file),
-    )
+    if single_file:
+        writers = partial(write_plain_file, w, w_path), partial(write_plain_file, h, h_path, True)
+    else:
+        writers = partial(write_as_rows, w, w_path), partial(write_as_columns, h, h_path)
+    run_concurrently(vectors.sparkSession, *writers)
 
 
 def start_and_end_weights(factors: Factors, seed: int) -> DataFrame:
@@ -100,10 +127,12 @@ def start_and_end_weights(factors: Factors, seed: int) -> DataFrame:
     )
 
 
-def load_export(ratings: DataFrame, w_path: str, h_path: str) -> FactorModel:
+def load_export(
+    ratings: DataFrame, w_path: str, h_path: str, rank: int | None = None
+) -> FactorModel:
     """Read dense W and H files and match them, by position, to the ratings' ids in numeric order.
 
-    Raises :class:`BadInputError` unless their shapes fit each other and the ratings.
+    Raises :class:`BadInputError` unless their shapes fit each other, the ratings and any ``rank``.
     """
     spark = ratings.sparkSession
     w, h, index = run_concurrently(
@@ -117,13 +146,15 @@ def load_export(ratings: DataFrame, w_path: str, h_path: str) -> FactorModel:
             f"W is {w.size} by {w.rank} and H is {h.rank} by {h.size}, "
             f"but the ratings have {index.n_users} users and {index.n_items} items"
         )
+    if rank and w.size and w.rank != rank:
+        raise BadInputError(f"W and H have rank {w.rank}, not {rank}")
 
     def under_ids(matrix: DenseMatrix, side: str, key: str) -> DataFrame:
         ids = index.ids.where(f"side = '{side}'")
         return ids.join(matrix.vectors, "idx").selectExpr(f"id AS {key}", "vec")
 
     users, items = under_ids(w, USERS, "user_id"), under_ids(h, ITEMS, "item_id")
-    return FactorModel(users, items, max(w.rank, 1))
+    return FactorModel(users, items, rank or max(w.rank, 1))
 
 
 def evaluate_export(ratings: DataFrame, w_path: str, h_path: str) -> DataFrame:

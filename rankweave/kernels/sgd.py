@@ -15,7 +15,8 @@ import numpy as np
 
 # One array-wise update costs about as much as this many element-wise ones.
 ELEMENTS_PER_ARRAY_UPDATE = 70
-MIN_RANK_FOR_LEVELS = 5
+# Changing over to element-wise updates pays only for this many narrow levels in a row.
+MIN_CHAIN_LEVELS = 8
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,36 @@ def apply_updates(w: np.ndarray, h: np.ndarray, visits: tuple, nonnegative: bool
     ``visits`` holds equally long arrays: row of ``w``, row of ``h``, rating, ``2r``,
     ``1 - 2rλ/n_i`` and ``1 - 2rλ/n_j``.
     """
-    rank = w.shape[1]
-    if rank >= MIN_RANK_FOR_LEVELS:
-        levels = _dependency_levels(visits[0], visits[1], len(w), len(h))
-        if levels.max() * ELEMENTS_PER_ARRAY_UPDATE < len(levels) * rank:
-            _level_by_level(w, h, visits, levels, nonnegative)
-            return
-    _one_by_one(w, h, visits, nonnegative)
+    # There are at least as many levels as one id has visits. If that alone makes them narrow,
+    # finding them would cost more than it saves.
+    longest_chain = max(np.bincount(ids).max() for ids in visits[:2])
+    if 2 * longest_chain * ELEMENTS_PER_ARRAY_UPDATE > len(visits[0]) * w.shape[1]:
+        _one_by_one(w, h, [part.copy() for part in visits], nonnegative)
+        return
+    levels = _dependency_levels(visits[0], visits[1], len(w), len(h))
+    order = np.argsort(levels, kind="stable")
+    visits, widths = [part[order] for part in visits], np.bincount(levels)[1:]
+    bounds = np.concatenate([[0], np.cumsum(widths)])
+    is_wide = widths * w.shape[1] >= ELEMENTS_PER_ARRAY_UPDATE
+    for first, end in pairwise([0, *np.flatnonzero(np.diff(is_wide)) + 1, len(widths)]):
+        if is_wide[first] or end - first < MIN_CHAIN_LEVELS:
+            _level_by_level(w, h, visits, bounds[first : end + 1].tolist(), nonnegative)
+        else:
+            _along_chain(w, h, [part[bounds[first] : bounds[end]] for part in visits], nonnegative)
+
+
+def _along_chain(w, h, visits, nonnegative):
+    """Narrow levels are the chain of a busy id, where plain lists beat NumPy."""
+    (users, rows), (items, columns) = (np.unique(ids, return_inverse=True) for ids in visits[:2])
+    used_w, used_h = w[users], h[items]
+    _one_by_one(used_w, used_h, (rows, columns, *visits[2:]), nonnegative)
+    w[users], h[items] = used_w, used_h
 
 
 def _one_by_one(w, h, visits, nonnegative):
-    """Plain lists beat NumPy for short vectors and along the chain of a popular item."""
     w_columns, h_columns = w.T.tolist(), h.T.tolist()
     factors = tuple(zip(w_columns, h_columns))
-    as_numbers = (memoryview(part.copy()) for part in visits)
-    for i, j, error, gain, user_decay, item_decay in zip(*as_numbers):
+    for i, j, error, gain, user_decay, item_decay in zip(*map(memoryview, visits)):
         for users, items in factors:
             error -= users[i] * items[j]
         pull = gain * error
@@ -66,21 +82,21 @@ def _dependency_levels(rows, columns, n_rows, n_columns):
     """Place each visit one level after the previous visits of its user and its item."""
     row_level, column_level, levels = [0] * n_rows, [0] * n_columns, []
     for i, j in zip(rows.tolist(), columns.tolist()):
-        row_level[i] = column_level[j] = level = max(row_level[i], column_level[j]) + 1
+        above, beside = row_level[i], column_level[j]
+        row_level[i] = column_level[j] = level = (above if above > beside else beside) + 1
         levels.append(level)
-    return np.array(levels)
+    return np.array(levels, np.min_scalar_type(len(levels)))
 
 
-def _level_by_level(w, h, visits, levels, nonnegative):
+def _level_by_level(w, h, visits, bounds, nonnegative):
     """Visits on one level share no vector, so updating them at once changes nothing."""
-    order = np.argsort(levels, kind="stable")
-    rows, columns = visits[0][order], visits[1][order]
-    ratings, gains, user_decays, item_decays = (part[order, None] for part in visits[2:])
+    rows, columns = visits[:2]
+    ratings, gains, user_decays, item_decays = (part[:, None] for part in visits[2:])
     lowest = 0.0 if nonnegative else -np.inf
-    for start, end in pairwise(np.cumsum(np.bincount(levels)).tolist()):
+    for start, end in pairwise(bounds):
         level = slice(start, end)
         i, j = rows[level], columns[level]
-        users, items = w[i], h[j]
+        users, items = w.take(i, axis=0), h.take(j, axis=0)
         pull = gains[level] * (ratings[level] - (users * items).sum(axis=1, keepdims=True))
         w[i] = users = np.maximum(user_decays[level] * users + pull * items, lowest)
         h[j] = np.maximum(item_decays[level] * items + pull * users, lowest)

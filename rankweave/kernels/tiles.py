@@ -78,7 +78,7 @@ def pack_vectors(batches: Batches, rank: int) -> Batches:
         records = np.empty(len(run), vector_record(rank))
         records["id"], records["n_ratings"] = run["id"].to_numpy(), run["n_ratings"].to_numpy()
         records["vec"] = as_matrix(run["vec"], rank)
-        yield from _pieces(kind, Chunk(chunk, records), run["position"][0].as_py())
+        yield from pieces_of(kind, Chunk(chunk, records), run["position"][0].as_py())
 
 
 def unpack_vectors(batches: Batches, rank: int) -> Batches:
@@ -97,24 +97,36 @@ def unpack_vectors(batches: Batches, rank: int) -> Batches:
 
 def train_tiles(batches: Batches, rank: int, rule: UpdateRule) -> Batches:
     """Visit each tile's ratings in order and return its chunks, changed or not."""
-    for chunks, segments in _tiles(batches, rank):
+    for chunks, segments in in_tiles(batches, rank):
         for segment in segments:
-            _train(chunks[USER_PIECE].records, chunks[ITEM_PIECE].records, segment, rule)
+            users, items = chunks[USER_PIECE].records, chunks[ITEM_PIECE].records
+            train_visits(users, items, visits_of(segment), segment, rule)
         for kind, chunk in chunks.items():
-            yield from _pieces(kind, chunk)
+            yield from pieces_of(kind, chunk)
 
 
 def measure_tiles(batches: Batches, rank: int) -> Batches:
     """The task's squared error with each rating replaced by its cell's sum, and by rating."""
+
+    def with_vectors(visits: np.ndarray, chunks: dict[int, Chunk]) -> tuple:
+        users, items = chunks[USER_PIECE].records, chunks[ITEM_PIECE].records
+        return visits, users["vec"][visits["user"]], items["vec"][visits["item"]]
+
     totals = np.zeros(2)
-    for chunks, segments in _tiles(batches, rank):
-        with np.errstate(over="ignore", invalid="ignore"):
-            totals += _measure(chunks, segments)
+    for chunks, segments in in_tiles(batches, rank):
+        totals += squared_errors(with_vectors(visits_of(segment), chunks) for segment in segments)
     yield one_row(loss=totals[0], row_loss=totals[1])
 
 
-def _train(users: np.ndarray, items: np.ndarray, segment: dict, rule: UpdateRule) -> None:
-    visits = np.frombuffer(segment["records"], RATING_RECORD)
+def visits_of(segment: dict) -> np.ndarray:
+    """The ratings of a segment."""
+    return np.frombuffer(segment["records"], RATING_RECORD)
+
+
+def train_visits(
+    users: np.ndarray, items: np.ndarray, visits: np.ndarray, segment: dict, rule: UpdateRule
+) -> None:
+    """Update vector records in place by the visits of a segment, which index into them."""
     used_users, rows = np.unique(visits["user"], return_inverse=True)
     used_items, columns = np.unique(visits["item"], return_inverse=True)
     w, h = users["vec"][used_users], items["vec"][used_items]
@@ -128,44 +140,48 @@ def _train(users: np.ndarray, items: np.ndarray, segment: dict, rule: UpdateRule
     users["vec"][used_users], items["vec"][used_items] = w, h
 
 
-def _measure(chunks: dict[int, Chunk], segments: Iterable[dict]) -> tuple[float, float]:
+def squared_errors(segments: Iterable[tuple]) -> tuple[float, float]:
+    """Both losses of a tile, from the visits of each of its segments and their ``w`` and ``h``."""
     loss = row_loss = 0.0
     # The ratings of a cell are adjacent, but a segment's last cell may go on in the next segment.
     open_cell, open_copies, open_sum, open_loss = None, 0, 0.0, 0.0
-    for segment in segments:
-        visits = np.frombuffer(segment["records"], RATING_RECORD)
-        users, items, ratings = visits["user"], visits["item"], visits["rating"]
-        w, h = chunks[USER_PIECE].records["vec"][users], chunks[ITEM_PIECE].records["vec"][items]
-        predictions = np.einsum("ij,ij->i", w, h)
-        row_loss += ((ratings - predictions) ** 2).sum()
-
-        starts = np.flatnonzero(np.diff(users, prepend=-1) | np.diff(items, prepend=-1))
-        copies, sums = np.diff(starts, append=len(visits)), np.add.reduceat(ratings, starts)
-        if (users[0], items[0]) == open_cell:
-            copies[0] += open_copies
-            sums[0] += open_sum
-        else:
-            loss += open_loss
-        cell_losses = copies * (sums - predictions[starts]) ** 2
-        loss += cell_losses[:-1].sum()
-        open_cell, open_loss = (users[-1], items[-1]), cell_losses[-1]
-        open_copies, open_sum = copies[-1], sums[-1]
-    return loss + open_loss, row_loss
-
-
-def _tiles(batches: Batches, rank: int) -> Iterator[tuple[dict[int, Chunk], Iterable[dict]]]:
+    with np.errstate(over="ignore", invalid="ignore"):
+        for visits, w, h in segments:
+            users, items, ratings = visits["user"], visits["item"], visits["rating"]
+            predictions = np.einsum("ij,ij->i", w, h)
+            row_loss += ((ratings - predictions) ** 2).sum()
+
+            starts = np.flatnonzero(np.diff(users, prepend=-1) | np.diff(items, prepend=-1))
+            copies, sums = np.diff(starts, append=len(visits)), np.add.reduceat(ratings, starts)
+            if (users[0], items[0]) == open_cell:
+                copies[0] += open_copies
+                sums[0] += open_sum
+            else:
+                loss += open_loss
+            cell_losses = copies * (sums - predictions[starts]) ** 2
+            loss += cell_losses[:-1].sum()
+            open_cell, open_loss = (users[-1], items[-1]), cell_losses[-1]
+            open_copies, open_sum = copies[-1], sums[-1]
+        return loss + open_loss, row_loss
+
+
+def in_tiles(batches: Batches, rank: int) -> Iterator[tuple[dict[int, Chunk], Iterable[dict]]]:
+    """For each value of ``tile``, its chunks by kind and a stream of its segments."""
     for _, tile in groupby(rows_of(batches), itemgetter("tile")):
         chunks, segments = {}, ()
-        for (kind, number), rows in groupby(tile, itemgetter("kind", "chunk")):
+        for kind, rows in groupby(tile, itemgetter("kind")):
             if kind == SEGMENT:
                 segments = rows
                 break
-            joined = bytearray().join(row["records"] for row in rows)
-            chunks[kind] = Chunk(number, np.frombuffer(joined, vector_record(rank)))
+            joined = bytearray()
+            for piece in rows:
+                joined += piece["records"]
+            chunks[kind] = Chunk(piece["chunk"], np.frombuffer(joined, vector_record(rank)))
         yield chunks, segments
 
 
-def _pieces(kind: int, chunk: Chunk, first_position: int = 0) -> Batches:
+def pieces_of(kind: int, chunk: Chunk, first_position: int = 0) -> Batches:
+    """Cut consecutive vectors of a chunk into pieces."""
     size = max(1, BYTES_PER_PIECE // chunk.records.itemsize)
     for start in range(0, len(chunk.records), size):
         records = chunk.records[start : start + size]

@@ -17,6 +17,7 @@ from rankweave.operators.indexing import IdIndex
 from rankweave.operators.numbering import number_rows
 from rankweave.operators.ratings import count_ratings
 from rankweave.session import small_frame
+from rankweave.storage import Scratch
 
 VISIT_ORDER = ("i", "j", "rating")
 
@@ -31,7 +32,10 @@ def assign_blocks(encoded: DataFrame, num_blocks: int) -> DataFrame:
 def number_steps(blocked: DataFrame, num_blocks: int) -> DataFrame:
     """Add ``step``, each rating's 0-based place in the visit order of its block."""
     block = F.expr(f"stratum * {num_blocks} + block")
-    return number_rows(blocked, VISIT_ORDER, "step", group=block, num_groups=num_blocks**2).rows
+    # Sorting samples its input first, which must not run the joins behind it a second time.
+    with Scratch(blocked.sparkSession) as scratch:
+        saved = scratch.keep(blocked)
+        return number_rows(saved, VISIT_ORDER, "step", group=block, num_groups=num_blocks**2).rows
 
 
 def measure_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankweave.errors import NotConvergedError
 from rankweave.functions.vectors import per_factor
 from rankweave.kernels.arrays import as_matrix
 from rankweave.operators.blockwise import sample_matrix, spread
@@ -13,19 +14,24 @@ from rankweave.storage import materialize
 
 SEEDING_SAMPLE = 8192
 SEEDING_ITERATIONS = 15
-MAX_ITERATIONS = 100
 SEGMENT_SCHEMA = "segment int, size bigint, mean array<double>"
 
 
 def k_means(
-    vectors: DataFrame, rank: int, k: int, seed: int, max_moving_share: float = 0.03
+    vectors: DataFrame,
+    rank: int,
+    k: int,
+    seed: int,
+    max_moving_share: float = 0.03,
+    max_iterations: int = 100,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster a table of an id column and ``vec``.
 
     Returns each id's ``segment`` and ``distance`` to its mean, and ``(segment, size, mean)``.
     Centers are seeded on a bounded sample and then refined on all vectors, until at most
     ``max_moving_share`` of them are closer to another segment's mean than to their own. No segment
-    stays empty while another holds two different vectors.
+    stays empty while another holds two different vectors. :class:`NotConvergedError` is raised if
+    that takes more than ``max_iterations``.
     """
     key = vectors.columns[0]
     vectors = materialize(spread(vectors.toDF("id", "vec")))
@@ -37,13 +43,15 @@ def k_means(
     sample = sample_matrix(vectors, n_vectors, SEEDING_SAMPLE, rank)
     centers = _seed_centers(sample, k, np.random.default_rng(seed))
     means, sizes, _ = _assign_and_average(vectors, centers, centers)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         reseeded = None if sizes.all() else _reseed_empty(vectors, centers, means, sizes)
         following = means if reseeded is None else reseeded
         next_means, next_sizes, n_moving = _assign_and_average(vectors, following, centers)
         if reseeded is None and n_moving <= max_moving_share * n_vectors:
             break
         centers, means, sizes = following, next_means, next_sizes
+    else:
+        raise NotConvergedError(f"segments still change after {max_iterations} iterations")
 
     @F.arrow_udf("segment int, distance double")
     def place(column: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ def connected_components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TAS
     Each user is first merged into their smallest item, which leaves a far smaller graph of items.
     """
     with Scratch(ratings.sparkSession) as scratch:
-        pairs = ratings.select("user_id", "item_id")
+        pairs = scratch.keep(ratings.select("user_id", "item_id").distinct())
         homes = scratch.keep(pairs.groupBy("user_id").agg(F.expr("min(item_id) AS node")))
         links = lookup(pairs, homes, "user_id").selectExpr("node AS a", "item_id AS b")
         items = pairs.selectExpr("item_id", "item_id AS node").distinct()

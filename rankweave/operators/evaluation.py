@@ -122,17 +122,28 @@ def errors_by_id(ratings: DataFrame, model: FactorModel) -> DataFrame:
 def errors_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Errors by how many scored ratings the user and the item have, in bands of powers of 4."""
     hot = HotKeys(ratings, "user_id", "item_id")
-    scored = materialize(
-        with_residuals(ratings, model, hot=hot).select("user_id", "item_id", "residual")
+    # Repeats of a pair become one row first, since no salt by ids could spread them.
+    cells = ratings.groupBy("user_id", "item_id").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(rating) AS rating"),
+        F.expr("var_pop(rating) AS spread"),
     )
+    scored = attach_vectors(cells, model, "inner", hot).selectExpr(
+        "user_id", "item_id", "n", "spread", "rating - prediction AS residual"
+    )
+    scored = materialize(scored)
     # Counting binary digits avoids a logarithm that lands just below an exact power.
-    band = F.expr("shiftleft(1L, (length(bin(count(*))) - 1) & -2)")
+    band = F.expr("shiftleft(1L, (length(bin(sum(n))) - 1) & -2)")
     users = scored.groupBy("user_id").agg(band.alias("user_band"))
     items = scored.groupBy("item_id").agg(band.alias("item_band"))
     return (
         join_users_and_items(scored, users, items, hot=hot)
         .groupBy("user_band", "item_band")
-        .agg(F.expr("count(*) AS n_ratings"), *error_measures())
+        .agg(
+            F.expr("sum(n) AS n_ratings"),
+            F.expr("sum(n * residual) / sum(n) AS mean_residual"),
+            F.expr("sqrt(sum(n * (spread + residual * residual)) / sum(n)) AS rmse"),
+        )
     )
 
 

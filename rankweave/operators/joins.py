@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.session import estimated_bytes, shuffle_partitions
+from rankweave.jvm import broadcast_threshold, estimated_bytes
+from rankweave.session import shuffle_partitions
 
 BROADCAST_BYTES = 48 * 2**20
 ROW_OVERHEAD_BYTES = 24
@@ -71,7 +72,7 @@ class HotKeys:
         """
         if small:
             return facts.join(F.broadcast(table), key, how)
-        if _below_broadcast_threshold(table):
+        if estimated_bytes(table) <= broadcast_threshold(table.sparkSession):
             return facts.join(table, key, how)
         return self.join_salted(self.salted(facts, key), table, key, how)
 
@@ -120,8 +121,3 @@ def join_users_and_items(
     """
     hot = hot or HotKeys(pairs, "user_id", "item_id")
     return hot.join(hot.join(pairs, users, "user_id", how), items, "item_id", how)
-
-
-def _below_broadcast_threshold(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankweave.errors import NotConvergedError
 from rankweave.functions.vectors import constant_array, per_factor, seeded_vector
 from rankweave.kernels.arrays import as_lists, as_matrix
 from rankweave.model import ITEMS, USERS, FactorModel
@@ -12,11 +13,10 @@ from rankweave.operators.alternation import RatingGraph
 from rankweave.operators.joins import HotKeys
 from rankweave.operators.ratings import average_cells, mean_rating
 from rankweave.session import small_frame
-from rankweave.storage import materialize
+from rankweave.storage import Scratch, materialize
 
 NEGLIGIBLE_SHARE = 1e-6
 EXTRA_DIRECTIONS = 9
-MAX_ITERATIONS = 30
 # Iterating on AᵀA plus a little of the identity keeps the basis independent if A has a low rank.
 SHIFT_SHARE = 1e-4
 
@@ -60,13 +60,14 @@ def product_spectrum(model: FactorModel) -> DataFrame:
 
 
 def leading_item_vectors(
-    ratings: DataFrame, rank: int, seed: int, tolerance: float = 0.1
+    ratings: DataFrame, rank: int, seed: int, tolerance: float = 0.1, max_iterations: int = 100
 ) -> DataFrame:
     """The leading right singular vectors of the centered rating matrix A, by subspace iteration.
 
     An entry of A is a pair's mean rating minus the mean of all ratings. The result has the columns
     ``(item_id, factor, weight, singular_value)``. Iteration stops once ‖AᵀAv - σ²v‖ is at most
     ``tolerance`` times σ² for every vector v; the error of σ is about the square of that.
+    :class:`NotConvergedError` is raised if that takes more than ``max_iterations``.
     """
     centered = F.col("rating") - mean_rating(ratings)
     entries = average_cells(ratings).withColumn("rating", centered)
@@ -83,13 +84,17 @@ def leading_item_vectors(
     start = per_factor(f"(draws[{{f}}] - 0.5) * sqrt(1 + mass / {mean_mass or 1.0}D)", width)
     drawn = masses.withColumn("draws", seeded_vector(seed, f"'{ITEMS}'", "item_id", width))
     basis = drawn.select("item_id", start.alias("vec"))
-    for _ in range(MAX_ITERATIONS):
-        both = _with_image(graph, materialize(basis), width)
-        estimate = _RitzEstimate(gram_matrix(both, "concat(vec, image)", 2 * width))
-        if estimate.is_within(tolerance)[:rank].all():
-            break
-        following = _times(F.concat("vec", "image"), estimate.next_basis())
-        basis = both.select("item_id", following.alias("vec"))
+    with Scratch(ratings.sparkSession) as scratch:
+        for _ in range(max_iterations):
+            both = _with_image(graph, scratch.keep_only(basis), width, scratch)
+            estimate = _RitzEstimate(gram_matrix(both, "concat(vec, image)", 2 * width))
+            if estimate.is_within(tolerance)[:rank].all():
+                break
+            following = _times(F.concat("vec", "image"), estimate.next_basis())
+            basis = both.select("item_id", following.alias("vec"))
+        else:
+            raise NotConvergedError(f"the vectors still move after {max_iterations} iterations")
+        both = materialize(both)
 
     weights = F.posexplode(_times(F.col("vec"), estimate.vectors[:, :rank]))
     values = constant_array(np.sqrt(estimate.squares), "double")[F.col("factor")]
@@ -122,12 +127,12 @@ class _RitzEstimate:
         return step @ _whitening(step.T @ self._gram @ step)
 
 
-def _with_image(graph: RatingGraph, basis: DataFrame, width: int) -> DataFrame:
+def _with_image(graph: RatingGraph, basis: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Add ``image``, AᵀA times the item vectors."""
     sums = per_factor("sum(rating * vec[{f}])", width)
-    per_user = materialize(graph.across(ITEMS, basis, width).agg(sums.alias("vec")))
+    per_user = scratch.keep(graph.across(ITEMS, basis, width).agg(sums.alias("vec")))
     per_item = graph.across(USERS, per_user, width).agg(sums.alias("image"))
-    return materialize(basis.join(per_item, "item_id"))
+    return scratch.keep(basis.join(per_item, "item_id"))
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:

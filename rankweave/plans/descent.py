@@ -25,7 +25,7 @@ from rankweave.session import small_frame
 from rankweave.sources.models import load_model, save_model
 from rankweave.training import sgd
 from rankweave.training.config import PER_EPOCH, TrainingConfig
-from rankweave.training.replicas import MIN_RATINGS_PER_REPLICA, fit_with_replicas
+from rankweave.training.replicas import RATINGS_PER_REPLICA, fit_with_replicas
 from rankweave.training.resumable import SavedRun
 
 PER_UPDATE_RUN = TrainingConfig(START_RANK, num_blocks=4, epochs=2, beta=0.6, reg_lambda=REG_LAMBDA)
@@ -51,7 +51,7 @@ def fit_split_hot_ids(
     spark: SparkSession,
     data_dir: str,
     *,
-    ratings_per_replica: int = MIN_RATINGS_PER_REPLICA,
+    ratings_per_replica: int = RATINGS_PER_REPLICA,
     **settings,
 ) -> DataFrame:
     """Train with hot users and items split into averaged replicas, so none holds up an epoch."""

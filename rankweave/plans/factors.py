@@ -37,10 +37,16 @@ FROM id_index, range(3) factors(f)
 
 
 def approx_spectral_start(
-    spark: SparkSession, data_dir: str, *, rank: int = START_RANK, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rank: int = START_RANK,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Derive starting item factors from the leading singular vectors of the centered ratings."""
-    return leading_item_vectors(load_ratings(spark, data_dir), rank, seed)
+    ratings = load_ratings(spark, data_dir)
+    return leading_item_vectors(ratings, rank, seed, max_iterations=max_iterations)
 
 
 def pack_factor_cells(spark: SparkSession, data_dir: str, *, rank: int = START_RANK) -> DataFrame:
@@ -131,9 +137,10 @@ def cluster_users(
     rank: int = SERVED_RANK,
     num_segments: int = 16,
     seed: int = DEFAULT_SEED,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Group users into taste segments by their vectors, and publish the segments' means."""
     users = load_served_model(spark, data_dir, rank).users
-    members, segments = k_means(users, rank, num_segments, seed)
+    members, segments = k_means(users, rank, num_segments, seed, max_iterations=max_iterations)
     publish_table(segments, "segments", out_dir)
     return members

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankweave.model import once_per_side
 from rankweave.operators.components import connected_components
+from rankweave.operators.cores import core_numbers
 from rankweave.operators.indexing import IdIndex
 from rankweave.operators.ratings import (
     count_ratings_and_cells,
@@ -101,3 +102,8 @@ ENCODED_RATINGS_SQL = f"{VIEWS} SELECT i, j, rating, n_i, n_j FROM encoded"
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the disconnected parts of the matrix; factors from different parts do not compare."""
     return connected_components(load_ratings(spark, data_dir))
+
+
+def rating_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how densely each id is tied into the matrix, and so which part can support a rank."""
+    return core_numbers(load_ratings(spark, data_dir))

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankweave.operators.neighborhood import predict_from_neighbors
 from rankweave.plans.inputs import (
     HOLDOUT_START,
     REG_LAMBDA,
     SERVED_RANK,
     START_RANK,
+    VIEWS,
     load_ratings,
     load_served_model,
     load_start_model,
+    output_path,
     publish_table,
 )
+from rankweave.sources.models import save_model
 from rankweave.training import least_squares
 from rankweave.training.validation import split_by_time
 
@@ -30,6 +34,57 @@ def fit_alternating_least_squares(
     return model.weights()
 
 
+def fit_implicit_feedback(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rank: int = START_RANK,
+    sweeps: int = 3,
+    reg_lambda: float = REG_LAMBDA,
+    confidence: float = 10.0,
+) -> DataFrame:
+    """Learn and publish which items users pick up, with unrated cells as weak evidence against."""
+    ratings, items = load_ratings(spark, data_dir), load_start_model(spark, data_dir, rank).items
+    model = least_squares.implicit_least_squares(
+        ratings, items, rank, sweeps, reg_lambda, confidence
+    )
+    save_model(model, output_path(spark, out_dir))
+    return model.weights()
+
+
+def neighborhood_baseline(
+    spark: SparkSession, data_dir: str, *, cutoff: str = HOLDOUT_START
+) -> DataFrame:
+    """Predict the ratings from ``cutoff`` on by similar items, as a yardstick for factor models."""
+    return predict_from_neighbors(*split_by_time(load_ratings(spark, data_dir), cutoff))
+
+
+NEIGHBOR_PREDICTIONS_SQL = f"""{VIEWS}, pairs AS (
+    SELECT user_id, item_id, rated_at < TIMESTAMPTZ '{HOLDOUT_START}' AS early,
+           avg(rating) AS rating
+    FROM usable GROUP BY ALL
+), levels AS (
+    SELECT item_id, avg(rating) AS level FROM pairs WHERE early GROUP BY item_id
+), known AS MATERIALIZED (
+    SELECT user_id, item_id, rating - level AS x FROM pairs JOIN levels USING (item_id) WHERE early
+), similarities AS (
+    SELECT a.item_id, b.item_id AS neighbor,
+           sum(a.x * b.x) / sqrt((10 + sum(a.x * a.x)) * (10 + sum(b.x * b.x))) AS s
+    FROM known a JOIN known b ON a.user_id = b.user_id AND a.item_id != b.item_id GROUP BY ALL
+), votes AS (
+    SELECT p.user_id, p.item_id, count(*) AS n, sum(s * x) / (0.5 + sum(abs(s))) AS pull
+    FROM pairs p JOIN known k ON p.user_id = k.user_id
+    JOIN similarities m ON m.item_id = p.item_id AND m.neighbor = k.item_id
+    WHERE NOT early GROUP BY ALL
+)
+SELECT user_id, item_id, rating, coalesce(n, 0) AS n_neighbors,
+       level + coalesce(pull, 0) AS prediction
+FROM pairs JOIN levels USING (item_id) LEFT JOIN votes USING (user_id, item_id)
+WHERE NOT early AND user_id IN (SELECT user_id FROM known)
+"""
+
+
 def fit_bias_baseline(
     spark: SparkSession, data_dir: str, *, sweeps: int = 5, damping: float = 3.0
 ) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rankweave.jvm import clone_session, estimated_bytes
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -54,29 +56,18 @@ def build_session(app_name: str = "rankweave", settings: dict | None = None) ->
 
 def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A copy of the session with some settings changed; the caller's own is left alone."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy = clone_session(spark)
     for name, value in settings.items():
         copy.conf.set(name, value)
     return copy
 
 
-def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """The same rows, to be planned with the settings of another session of the application."""
-    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
-    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session starts a shuffle with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: close for a file scan, and far too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def task_count(rows: DataFrame) -> int:
     """Partitions for work that costs more than its bytes suggest: never fewer than the cores."""
     spark = rows.sparkSession

@@ -3,7 +3,8 @@
 W has one line per user. H has one line per factor and one column per item. An export is a version
 with the folder ``matrix``, whose files give the CSV when concatenated in name order, and the table
 ``ids(idx, id)``. A line of H is as long as the catalog, so it may not fit into one row: a very
-long line continues from one file into the next, and it is read back value by value.
+long line continues from one file into the next, and it is read back value by value. A single file
+is made by writing such parts and then joining them.
 """
 
 from __future__ import annotations
@@ -19,15 +20,19 @@ from rankweave.errors import BadInputError
 from rankweave.functions.numbers import format_values, parse_decimal, parse_decimals, unpadded
 from rankweave.functions.vectors import all_finite, is_finite
 from rankweave.operators.numbering import number_rows
-from rankweave.session import shuffle_partitions, small_frame
+from rankweave.session import shuffle_partitions
 from rankweave.sources.lines import SPLIT, scan_text, with_row_ids
 from rankweave.sources.versions import Version, VersionedFolder
-from rankweave.storage import materialize, write_small_file
+from rankweave.storage import (
+    Scratch,
+    concatenate,
+    materialize,
+    overwrite_small_file,
+    write_small_file,
+)
 
 VALUES_PER_FILE = 2**19
 MIN_VALUES_PER_FILE = 2**15
-# In a single file a line cannot be continued, so there it has to fit into one row.
-MAX_UNBROKEN_LINE = 2**22
 # Spark pads part numbers to five digits, so only this many files sort correctly by name.
 MAX_FILES = 100_000
 
@@ -49,49 +54,20 @@ class DenseMatrix:
 
 def write_as_rows(matrix: DenseMatrix, path: str, single_file: bool = False) -> Version:
     """Export one line per vector, in place of any earlier export at ``path``."""
-    spark, n_values = matrix.vectors.sparkSession, matrix.size * matrix.rank
-    if single_file:
-        n_files = 1
-    else:
-        busy = min(shuffle_partitions(spark), n_values // MIN_VALUES_PER_FILE)
-        n_files = min(MAX_FILES, max(1, busy, math.ceil(n_values / VALUES_PER_FILE)))
-    lines_per_file = max(1, math.ceil(matrix.size / n_files))
-    lines = matrix.vectors.repartitionById(n_files, F.expr(f"int(idx DIV {lines_per_file})"))
-    with VersionedFolder(spark, path).draft(lines=matrix.size, columns=matrix.rank) as version:
-        _append_values(lines.sortWithinPartitions("idx"), "vec", version, "\n")
-        version.write("ids", matrix.vectors.select("idx", "id"))
-    return version
+    return _export(matrix, path, single_file, transposed=False)
 
 
 def write_as_columns(matrix: DenseMatrix, path: str, single_file: bool = False) -> Version:
     """Export one column per vector, in place of any earlier export at ``path``."""
-    if single_file and matrix.size > MAX_UNBROKEN_LINE:
-        raise ValueError(f"a single file can have at most {MAX_UNBROKEN_LINE} columns")
-    if single_file:
-        width = max(1, matrix.size)
-    else:
-        width = max(VALUES_PER_FILE, math.ceil(matrix.size / (MAX_FILES // matrix.rank)))
-    per_line = max(1, math.ceil(matrix.size / width))
-    cells = matrix.vectors.selectExpr("idx", "posexplode(vec) AS (line, weight)").selectExpr(
-        f"int(line * {per_line} + idx DIV {width}) AS stretch", "idx", "weight"
-    )
-    ends_line = F.expr(f"stretch % {per_line} = {per_line - 1}")
-    n_files = 1 if single_file else per_line * matrix.rank
-    line_ends = (
-        cells.where(ends_line)
-        .repartitionById(n_files, "stretch")
-        .groupBy("stretch")
-        .agg(F.expr("sort_array(collect_list(struct(idx, weight))).weight AS weights"))
-        .sortWithinPartitions("stretch")
-    )
-    folder = VersionedFolder(matrix.vectors.sparkSession, path)
-    with folder.draft(lines=matrix.rank, columns=matrix.size) as version:
-        _append_values(line_ends, "weights", version, "\n")
-        if per_line > 1:
-            leading = cells.where(~ends_line).repartitionById(n_files, "stretch")
-            _append_values(leading.sortWithinPartitions("idx"), "array(weight)", version, ",")
-        version.write("ids", matrix.vectors.select("idx", "id"))
-    return version
+    return _export(matrix, path, single_file, transposed=True)
+
+
+def write_plain_file(matrix: DenseMatrix, location: str, transposed: bool = False) -> None:
+    """Write just the CSV, as one file at exactly that place; an earlier file is overwritten."""
+    with Scratch(matrix.vectors.sparkSession) as scratch:
+        parts = scratch.new_path()
+        _write_parts(matrix, parts, transposed)
+        concatenate(scratch.spark, parts, location)
 
 
 def read_as_rows(spark: SparkSession, path: str) -> DenseMatrix:
@@ -137,34 +113,84 @@ def read_exported_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_loss_log(
-    spark: SparkSession, path: str, rank: int, epoch_losses: Sequence[float], final_loss: float
-) -> Version:
-    """Publish ``<rank>factors.txt``: an ``epoch,loss`` line per epoch, then the final loss."""
+    spark: SparkSession,
+    path: str,
+    rank: int,
+    epoch_losses: Sequence[float],
+    final_loss: float,
+    plain: bool = False,
+) -> None:
+    """Publish ``<rank>factors.txt``: an ``epoch,loss`` line per epoch, then the final loss.
+
+    If ``plain``, the file lies directly in ``path`` instead of in a new version.
+    """
     lines = [*(f"{epoch},{loss}" for epoch, loss in enumerate(epoch_losses)), str(final_loss)]
+    name, text = f"{rank}factors.txt", "\n".join(lines)
+    if plain:
+        overwrite_small_file(spark, f"{path}/{name}", text)
+        return
     with VersionedFolder(spark, path).draft(rank=rank) as version:
-        write_small_file(spark, version.location(f"{rank}factors.txt"), "\n".join(lines))
+        write_small_file(spark, version.location(name), text)
+
+
+def _export(matrix: DenseMatrix, path: str, single_file: bool, transposed: bool) -> Version:
+    lines, columns = (matrix.rank, matrix.size) if transposed else (matrix.size, matrix.rank)
+    folder = VersionedFolder(matrix.vectors.sparkSession, path)
+    with folder.draft(lines=lines, columns=columns) as version:
+        if single_file:
+            write_plain_file(matrix, version.location("matrix/part-00000.csv"), transposed)
+        else:
+            _write_parts(matrix, version.location("matrix"), transposed)
+        version.write("ids", matrix.vectors.select("idx", "id"))
     return version
 
 
-def _append_values(rows: DataFrame, values: str, export: Version, terminator: str) -> None:
+def _write_parts(matrix: DenseMatrix, folder: str, transposed: bool) -> None:
+    (_write_columns if transposed else _write_rows)(matrix, folder)
+
+
+def _write_rows(matrix: DenseMatrix, folder: str) -> None:
+    n_values = matrix.size * matrix.rank
+    busy = min(shuffle_partitions(matrix.vectors.sparkSession), n_values // MIN_VALUES_PER_FILE)
+    n_files = min(MAX_FILES, max(1, busy, math.ceil(n_values / VALUES_PER_FILE)))
+    lines_per_file = max(1, math.ceil(matrix.size / n_files))
+    lines = matrix.vectors.repartitionById(n_files, F.expr(f"int(idx DIV {lines_per_file})"))
+    _append_values(lines.sortWithinPartitions("idx"), "vec", folder, "\n")
+
+
+def _write_columns(matrix: DenseMatrix, folder: str) -> None:
+    width = max(VALUES_PER_FILE, math.ceil(matrix.size / (MAX_FILES // matrix.rank)))
+    per_line = max(1, math.ceil(matrix.size / width))
+    cells = matrix.vectors.selectExpr("idx", "posexplode(vec) AS (line, weight)").selectExpr(
+        f"int(line * {per_line} + idx DIV {width}) AS stretch", "idx", "weight"
+    )
+    ends_line, n_files = F.expr(f"stretch % {per_line} = {per_line - 1}"), per_line * matrix.rank
+    line_ends = (
+        cells.where(ends_line)
+        .repartitionById(n_files, "stretch")
+        .groupBy("stretch")
+        .agg(F.expr("sort_array(collect_list(struct(idx, weight))).weight AS weights"))
+    )
+    _append_values(line_ends, "weights", folder, "\n")
+    if per_line > 1:
+        leading = cells.where(~ends_line).repartitionById(n_files, "stretch")
+        _append_values(leading.sortWithinPartitions("idx"), "array(weight)", folder, ",")
+
+
+def _append_values(rows: DataFrame, values: str, folder: str, terminator: str) -> None:
     """Write each partition's arrays as a file whose name starts with the partition's number."""
     # With a separator that never occurs, the writer leaves the commas in the text unquoted.
     writer = rows.select(format_values(values)).write
-    writer.csv(export.location("matrix"), mode="append", sep="\t", lineSep=terminator)
+    writer.csv(folder, mode="append", sep="\t", lineSep=terminator)
 
 
 def _number_in_file_order(scanned: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Number rows from 0 across files in name order, and count them, from one total per split."""
     rows = materialize(with_row_ids(scanned))
-    shifts, n_rows = [], 0
-    for *split, first_row, size in sorted(
-        rows.groupBy(SPLIT).agg(F.min("row_id"), F.count("*")).collect()
-    ):
-        shifts.append((*split, n_rows - first_row))
-        n_rows += size
-    schema = "file_name string, split_start bigint, shift bigint"
-    shifted = rows.join(small_frame(rows.sparkSession, shifts, schema), SPLIT)
-    return shifted.withColumn(name, F.expr("row_id + shift")), n_rows
+    splits = rows.groupBy(SPLIT).agg(F.expr("min(row_id) AS first_row"), F.expr("count(*) AS size"))
+    shifts, (n_rows,) = number_rows(splits, SPLIT, "n_before", weight="size")
+    number = F.expr("row_id - first_row + n_before")
+    return rows.join(shifts, SPLIT).withColumn(name, number), n_rows
 
 
 def _csv_location(spark: SparkSession, path: str) -> str:

@@ -3,24 +3,38 @@
 Every output of the library is a folder of versions: ``v000000``, ``v000001`` and so on. A version
 counts once its manifest exists, and the manifest is written last. So a rerun replaces the earlier
 result in one step, a stopped job leaves the earlier result readable, and tables published together
-change together. Nothing is deleted; expiring old versions is up to the folder's owner. A folder
-has one writer at a time.
+change together. A version may also add to an earlier one, which it then names as ``builds_on``.
+Nothing is deleted. The folder's owner can expire versions that are not among its ``layers``, oldest
+first. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import count, islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from rankweave.session import map_concurrently
-from rankweave.storage import list_names, read_small_file, write_small_file
+from rankweave.storage import (
+    is_folder,
+    list_names,
+    overwrite_small_file,
+    read_small_file,
+    write_small_file,
+)
 
 MANIFEST = "_manifest.json"
+# In a folder with more than a few versions, this file saves listing them to find the newest.
+POINTER = "_recent"
+FEW_VERSIONS = 8
 
 
 @dataclass(frozen=True)
@@ -56,7 +70,7 @@ class VersionedFolder:
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        return filter(None, map(self._if_complete, reversed(self._numbers())))
+        return filter(None, map(self._if_complete, reversed(range(self._next_number()))))
 
     def version(self, number: int) -> Version:
         """A given version, which must be complete."""
@@ -76,9 +90,16 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return version
 
+    def layers(self) -> list[Version]:
+        """The newest complete version and those that it builds on, newest first."""
+        layers = list(islice(self.history(), 1))
+        while layers and (base := layers[-1].info.get("builds_on")) is not None:
+            layers.append(self.version(base))
+        return layers
+
     def read_appended(self, name: str) -> DataFrame:
-        """Read a table to which versions add rows instead of replacing it."""
-        versions = [version for version in self.history() if name in version.schemas]
+        """Read all rows that :meth:`append` has added to a table."""
+        versions = [version for version in self.layers() if name in version.schemas]
         if not versions:
             raise FileNotFoundError(f"no table {name!r} has been published in {self.root}")
         reader = self.spark.read.schema(versions[0].schemas[name])
@@ -87,11 +108,13 @@ class VersionedFolder:
     @contextmanager
     def draft(self, **info) -> Iterator[Version]:
         """Start a version, and publish it if the block ends without an error."""
-        number = max(self._numbers(), default=-1) + 1
+        number = self._next_number()
         version = Version(self.spark, self._path(number), number, info)
         yield version
         manifest = json.dumps({"info": version.info, "schemas": version.schemas}, indent=2)
         write_small_file(self.spark, version.location(MANIFEST), manifest)
+        if number >= FEW_VERSIONS:
+            overwrite_small_file(self.spark, f"{self.root}/{POINTER}", str(number))
 
     def publish(self, tables: Mapping[str, DataFrame], **info) -> Version:
         """Write tables and publish them together as the next version."""
@@ -99,14 +122,47 @@ class VersionedFolder:
             map_concurrently(self.spark, lambda name: version.write(name, tables[name]), tables)
         return version
 
+    def append(
+        self,
+        tables: Mapping[str, DataFrame],
+        merges: Mapping[str, Callable[[list[DataFrame]], DataFrame]] | None = None,
+        fan_in: int = 8,
+        **info,
+    ) -> Version:
+        """Publish rows in addition to those that the folder has.
+
+        Whenever ``fan_in`` versions of one level have piled up, they are written as one of the next
+        level. A reader thus meets few versions, and no row is rewritten often. ``merges`` says how
+        to combine the parts of a table, newest first, if not by a union.
+        """
+        layers, level, n_peers = self.layers(), 0, fan_in - 1
+        parts = defaultdict(list, {name: [rows] for name, rows in tables.items()})
+        while [version.info.get("level") for version in layers[:n_peers]] == [level] * n_peers:
+            for version in layers[:n_peers]:
+                for name in version.schemas:
+                    parts[name].append(version.read(name))
+            layers, level = layers[n_peers:], level + 1
+        union = partial(reduce, DataFrame.unionByName)
+        merged = {name: (merges or {}).get(name, union)(rows) for name, rows in parts.items()}
+        base = layers[0].number if layers else None
+        return self.publish(merged, level=level, builds_on=base, **info)
+
     def _if_complete(self, number: int) -> Version | None:
         path = self._path(number)
         manifest = read_small_file(self.spark, f"{path}/{MANIFEST}")
         return Version(self.spark, path, number, **json.loads(manifest)) if manifest else None
 
-    def _numbers(self) -> list[int]:
-        names = list_names(self.spark, self.root)
-        return sorted(int(name[1:]) for name in names if re.fullmatch("v[0-9]{6,}", name))
+    def _next_number(self) -> int:
+        """The first number after all versions, complete or not."""
+        try:
+            recent = int(read_small_file(self.spark, f"{self.root}/{POINTER}") or -1)
+        except (Py4JJavaError, ValueError):
+            # The writer may be changing the pointer just now, and it is only a shortcut.
+            recent = -1
+        if recent >= 0 and is_folder(self.spark, self._path(recent)):
+            return next(n for n in count(recent + 1) if not is_folder(self.spark, self._path(n)))
+        names = filter(re.compile("v[0-9]{6,}").fullmatch, list_names(self.spark, self.root))
+        return max((int(name[1:]) for name in names), default=-1) + 1
 
     def _path(self, number: int) -> str:
         return f"{self.root.rstrip('/')}/v{number:06d}"

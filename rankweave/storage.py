@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankweave.session import in_session, task_count, with_settings
+from rankweave.jvm import copy_stream, in_session, resolve
+from rankweave.session import task_count, with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,7 +60,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = new_folder(spark, "scratch")
         self._tables: list[str] = []
 
@@ -77,23 +79,28 @@ class Scratch:
         """Write the rows and return the written table."""
         path = self.new_path()
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_only(self, rows: DataFrame) -> DataFrame:
         """:meth:`keep` the rows, then drop all earlier tables, as a loop does with its state."""
         kept = self.keep(rows)
-        while len(self._tables) > 1:
-            self._remove(self._tables.pop(0))
+        for path in self._tables[:-1]:
+            self.drop(path)
         return kept
 
+    def drop(self, path: str) -> None:
+        """Remove a table early. A path that did not come from :meth:`new_path` is an error."""
+        self._tables.remove(path)
+        self._remove(path)
+
     def _remove(self, own_path: str) -> None:
-        file_system, path = _resolve(self._spark, own_path)
+        file_system, path = resolve(self.spark, own_path)
         file_system.delete(path, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
@@ -101,29 +108,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_small_file(spark: SparkSession, location: str) -> str | None:
     """The text of a small file, or None if it does not exist."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return None
-    stream = file_system.open(path)
-    try:
+    with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_small_file(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     unfinished = path.suffix(f".{uuid.uuid4().hex}.tmp")
-    stream = file_system.create(unfinished, False)
-    try:
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if file_system.exists(path) or not file_system.rename(unfinished, path):
         raise FileExistsError(location)
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def overwrite_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file or replace its content. A folder at that place is an error."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def concatenate(spark: SparkSession, folder: str, location: str) -> None:
+    """Make the part files of a folder, in name order, the content of one file.
+
+    A file has a single writer, so the bytes stream through the application's own process.
+    """
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, True)) as sink:
+        for name in list_names(spark, folder):
+            if name.startswith("part-"):
+                part_system, part = resolve(spark, f"{folder}/{name}")
+                with closing(part_system.open(part)) as source:
+                    copy_stream(spark, source, sink)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.isDirectory(path)

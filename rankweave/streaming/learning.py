@@ -1,10 +1,12 @@
 """Streams that keep a model learning from the feed of rating changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankweave.model import FactorModel, once_per_side
+from rankweave.model import RATING_COLUMNS, FactorModel, once_per_side
 from rankweave.operators.changes import new_ratings
 from rankweave.operators.evaluation import rmse
+from rankweave.operators.joins import lookup
 from rankweave.session import run_concurrently
 from rankweave.sources.keyed_table import KeyedTable
 from rankweave.sources.models import model_table, save_first_model, upsert_model
@@ -20,23 +22,31 @@ def follow_users(
 ) -> StreamJob:
     """Take one gradient step on the user's vector per new rating, and store changed vectors.
 
-    Batches must come in ``event_id`` order. Each stored vector remembers the last event in it,
-    which is how repeats are recognized without any further state.
+    Steps are taken in ``event_id`` order, however events arrive. Spark's state recognizes repeats,
+    and every new event is logged. If one comes after a later event of its user, that user is
+    replayed from the log, which costs a scan of it.
     """
     table = _users_table(events.sparkSession, path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        active = batch.select("user_id").distinct()
+        steps = batch = materialize(batch)
+        active = materialize(batch.groupBy("user_id").agg(F.expr("min(event_id) AS earliest")))
         users = model.users.join(active, "user_id", "left_semi").selectExpr(
             "user_id", "vec", "0L AS n_events", "bigint(NULL) AS last_event_id"
         )
         if table.folder.latest():
-            adapted = table.read(only=active)
-            users = users.join(adapted, "user_id", "left_anti").unionByName(adapted)
-        changed = adapt_users(batch, users, model.items, model.rank, rate, reg_lambda)
-        table.upsert(changed, batch_id=batch_id)
-
-    return StreamJob(new_ratings(events), table.folder, publish)
+            adapted = materialize(table.read(only=active).join(active, "user_id"))
+            in_order = adapted.where("earliest > last_event_id").drop("earliest")
+            late = adapted.where("earliest < last_event_id").select("user_id")
+            users = users.join(in_order, "user_id", "left_anti").unionByName(in_order)
+            if not late.isEmpty():
+                logged = lookup(table.folder.read_appended("events"), late, "user_id")
+                steps = batch.unionByName(logged)
+        changed = adapt_users(steps, users, model.items, model.rank, rate, reg_lambda)
+        table.upsert(changed, {"events": batch}, batch_id=batch_id)
+
+    ratings = new_ratings(events).select("event_id", *RATING_COLUMNS)
+    return StreamJob(ratings.dropDuplicates(["event_id"]), table.folder, publish)
 
 
 def adapted_weights(spark: SparkSession, path: str) -> DataFrame:

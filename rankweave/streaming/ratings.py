@@ -14,6 +14,7 @@ from rankweave.sources.keyed_table import KeyedTable
 from rankweave.sources.lines import scan_text, with_row_ids
 from rankweave.sources.rating_files import parse_lines
 from rankweave.sources.versions import VersionedFolder
+from rankweave.storage import Scratch
 from rankweave.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
@@ -33,11 +34,14 @@ def ingest_files(
     :data:`rankweave.session.SMALL_FILE_SETTINGS`.
     """
     source = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    folder = VersionedFolder(spark, path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parse_lines(with_row_ids(batch), reader).publish(path, batch_id=batch_id)
+        with Scratch(batch.sparkSession) as scratch:
+            parsed = parse_lines(with_row_ids(batch), reader, scratch)
+            folder.append(parsed.tables, batch_id=batch_id)
 
-    return StreamJob(scan_text(source, landing_dir), VersionedFolder(spark, path), publish)
+    return StreamJob(scan_text(source, landing_dir), folder, publish)
 
 
 def ingested_by_file(spark: SparkSession, path: str) -> DataFrame:

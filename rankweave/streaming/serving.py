@@ -1,7 +1,7 @@
 """Streams that score requests and monitor the error of a fixed model.
 
 Repeated input is recognized by keys in Spark's state store. They never expire, because a repeat
-may come at any time, so large deployments should use the RocksDB state store.
+may come at any time, so the recommended session settings keep that state on disk.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def score_requests(requests: DataFrame, model: FactorModel, path: str) -> Stream
             "predictions": scored.where("prediction IS NOT NULL"),
             "unscored": scored.where("prediction IS NULL").drop("prediction"),
         }
-        folder.publish(tables, batch_id=batch_id)
+        folder.append(tables, batch_id=batch_id)
 
     pairs = requests.select("request_id", "item_id", "user_id", "requested_at")
     return StreamJob(pairs.dropDuplicates(["request_id", "item_id"]), folder, publish)

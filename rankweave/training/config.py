@@ -27,8 +27,8 @@ class TrainingConfig:
         schedule: Whether the rate decays after every update or once per epoch.
         nonnegative: Whether weights are kept at zero or above.
         seed: Seed of the random start and of a shuffled order.
-        shuffled: Visit the ratings of each tile in a random order instead of by row and column,
-            which usually converges a little faster. The result then also depends on the tile sizes.
+        shuffled: Visit the rows and the columns of a block in a seeded order instead of by id, for
+            data whose ids follow time or popularity.
     """
 
     rank: int

@@ -27,7 +27,7 @@ def adapt_users(
     reg_lambda: float,
     events_per_run: int = EVENTS_PER_RUN,
 ) -> DataFrame:
-    """The new ``users`` rows of those who have events beyond their ``last_event_id``.
+    """The new ``users`` rows of those who have events, which must follow their ``last_event_id``.
 
     A user's n-th event, by ``event_id``, does ``w += 2·rate·((rating - w·h)·h - λw/n)``.
 
@@ -41,9 +41,8 @@ def adapt_users(
     distinct = events.select("event_id", "user_id", "item_id", "rating").distinct()
     with_items = hot.join(distinct, items.withColumnRenamed("vec", "h"), "item_id")
     with_both = hot.join(with_items, users, "user_id")
-    fresh = with_both.where("last_event_id IS NULL OR event_id > last_event_id")
     runs = (
-        rank_within(fresh, "user_id", ["event_id"], "turn", hot)
+        rank_within(with_both, "user_id", ["event_id"], "turn", hot)
         .groupBy("user_id", F.expr(f"turn DIV {events_per_run} AS run"))
         .agg(
             F.expr("first(vec) AS vec"),

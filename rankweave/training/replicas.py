@@ -18,12 +18,12 @@ from rankweave.model import USERS, FactorModel
 from rankweave.operators.indexing import IdIndex
 from rankweave.storage import Scratch, materialize
 from rankweave.training.config import TrainingConfig
+from rankweave.training.grid import TileGrid, TileLimits
 from rankweave.training.sgd import starting_vectors
-from rankweave.training.tiles import Factors, TiledRatings, TileGrid, TileLimits
+from rankweave.training.tiles import Factors, TiledRatings
 
 # A replica needs enough ratings to settle within an epoch.
-MIN_RATINGS_PER_REPLICA = 2000
-MAX_EXTRA_REPLICAS = 2**14
+RATINGS_PER_REPLICA = 2000
 
 
 @dataclass(frozen=True)
@@ -52,22 +52,18 @@ def fit_with_replicas(
     ratings: DataFrame,
     config: TrainingConfig,
     start: FactorModel | None = None,
-    ratings_per_replica: int = MIN_RATINGS_PER_REPLICA,
+    ratings_per_replica: int = RATINGS_PER_REPLICA,
     limits: TileLimits = TileLimits(),
 ) -> FactorModel:
-    """Train on usable ratings, with a replica for every ``ratings_per_replica`` of an id.
-
-    For a large matrix that number is raised, so a side gains at most ``MAX_EXTRA_REPLICAS``.
-    """
+    """Train on usable ratings, with a replica for every ``ratings_per_replica`` of an id."""
     index = IdIndex.of(ratings)
-    ratings_per_replica = max(ratings_per_replica, index.n_ratings // MAX_EXTRA_REPLICAS + 1)
     most_replicas = max(1, math.ceil(index.most_ratings / ratings_per_replica))
     users, items = (_ReplicaIds(max(n, 1), most_replicas) for n in (index.n_users, index.n_items))
 
     def replica(partner: str, count: str) -> str:
         return f"pmod(xxhash64({partner}), ceil({count} / {ratings_per_replica}))"
 
-    with Scratch(ratings.sparkSession) as scratch:
+    with Scratch(ratings.sparkSession) as scratch, Scratch(ratings.sparkSession) as state:
         split = scratch.keep(
             index.encode(ratings).selectExpr(
                 f"{users.of('i', replica('j', 'n_i'))} AS user_id",
@@ -89,7 +85,6 @@ def fit_with_replicas(
             copies = replicas.ids.select("*", owner).join(shared, ["side", "owner"])
             trained = tiles.train_epoch(Factors.pack(copies, grid, config.rank), rule, epoch)
             per_owner = trained.require_finite().vectors().groupBy("side", owner)
-            shared = materialize(per_owner.agg(mean))
-
-    named = index.ids.withColumnRenamed("idx", "owner").join(shared, ["side", "owner"])
-    return FactorModel.from_vectors(materialize(named), config.rank)
+            shared = state.keep_only(per_owner.agg(mean))
+        named = index.ids.withColumnRenamed("idx", "owner").join(shared, ["side", "owner"])
+        return FactorModel.from_vectors(materialize(named), config.rank)

@@ -16,8 +16,9 @@ from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
 from rankweave.sources.versions import VersionedFolder
 from rankweave.training.config import TrainingConfig
+from rankweave.training.grid import TileGrid, TileLimits
 from rankweave.training.sgd import starting_factors
-from rankweave.training.tiles import Factors, TiledRatings, TileGrid, TileLimits
+from rankweave.training.tiles import Factors, TiledRatings
 
 TILES = "tiles"
 

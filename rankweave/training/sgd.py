@@ -17,7 +17,8 @@ from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
 from rankweave.storage import Scratch
 from rankweave.training.config import TrainingConfig
-from rankweave.training.tiles import Factors, Loss, TiledRatings, TileGrid, TileLimits
+from rankweave.training.grid import TileGrid, TileLimits
+from rankweave.training.tiles import Factors, Loss, TiledRatings
 
 
 class ConvergenceStep(NamedTuple):
@@ -91,9 +92,13 @@ def fit_with_losses(
     config: TrainingConfig,
     start: FactorModel | None = None,
     limits: TileLimits = TileLimits(),
+    every_epoch: bool = True,
 ) -> tuple[Factors, list[Loss], Loss]:
-    """Train like :func:`fit`; also return the loss after each epoch and the final loss."""
+    """Train like :func:`fit`; also return the loss after ``every_epoch`` and the final loss."""
     with _prepared(ratings, config, start, limits) as (tiles, factors, rule):
+        if not every_epoch:
+            factors = tiles.train(factors, rule, range(config.sub_epochs))
+            return factors, [], finite_loss(tiles, factors)
         losses = []
         for epoch in range(config.epochs):
             factors = tiles.train_epoch(factors, rule, epoch)

@@ -1,19 +1,11 @@
 """Stratified gradient descent in bounded tasks, with the result of a plain sequential loop.
 
-The method is that of Gemulla et al., "Large-scale matrix factorization with distributed stochastic
-gradient descent" (KDD 2011): the blocks of a stratum are independent. But a block grows with the
-data, so it cannot be the unit of work. Here the users and the items of each block are cut into
-``num_bands`` consecutive *bands*, which cuts the block into *tiles*.
-
-A block is visited by ascending (i, j), and a visit depends only on the previous visits of its user
-and its item. So tile (p, q) needs only tiles (p, q - 1) and (p - 1, q), and can run in *wave*
-``sub_epoch * num_bands + p + q``. The next stratum starts while the previous one drains, which
-keeps ``num_blocks * num_bands`` tasks busy in every wave. The number of bands follows the data and
-has no effect on the result.
-
-The vectors of one band of one block are a *chunk*, stored as a few packed rows called *pieces*.
-Ratings are stored once, as packed rows called *segments*, partitioned by the *slot* of an epoch in
-which they are needed. A wave is one shuffle of the chunks and of one slot's segments.
+:mod:`rankweave.training.grid` cuts the matrix into tiles and orders them in waves. A chunk of
+vectors is stored as a few packed rows called *pieces*. Ratings are stored once, as packed rows
+called *segments*, partitioned by the *slot* of an epoch in which they are needed.
+
+With few chunks, a wave is one shuffle of all pieces and of one slot's segments. With many, that
+would move every vector thousands of times, and :mod:`rankweave.training.routing` takes over.
 """
 
 from __future__ import annotations
@@ -28,15 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
+from rankweave.jvm import in_session
 from rankweave.kernels import tiles as kernel
 from rankweave.kernels.sgd import UpdateRule
 from rankweave.model import ITEMS, USERS, FactorModel
 from rankweave.operators.blocks import VISIT_ORDER
-from rankweave.operators.indexing import IdIndex
 from rankweave.operators.numbering import sort_across_tasks
-from rankweave.session import in_session, shuffle_partitions, with_settings
+from rankweave.session import shuffle_partitions, with_settings
 from rankweave.storage import Scratch, materialize
-from rankweave.training.config import TrainingConfig
+from rankweave.training import routing
+from rankweave.training.grid import TileGrid
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +39,7 @@ RATINGS_PER_FILE = 1_000_000
 
 # Pieces and segments are large rows, so Parquet should handle only a few of them at a time.
 LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
-WAVE_SETTINGS = {
-    **LARGE_ROW_OPTIONS,
-    "spark.sql.parquet.columnarReaderBatchSize": 16,
-    # A wave's partitioning is fixed, so planning it anew after every stage would only add latency.
-    "spark.sql.adaptive.enabled": False,
-}
+WAVE_SETTINGS = {**LARGE_ROW_OPTIONS, "spark.sql.parquet.columnarReaderBatchSize": 16}
 STORED_SCHEMA = "user_chunk int, item_chunk int, position bigint, records binary, slot int"
 
 # What a task gets to see of pieces and of segments, column by column.
@@ -59,22 +47,6 @@ PIECE_COLUMNS = ("kind", "chunk", "position", "records")
 SEGMENT_COLUMNS = (f"{kernel.SEGMENT} AS kind", "user_chunk AS chunk", "position", "records")
 
 
-@dataclass(frozen=True)
-class TileLimits:
-    """How much one task should take on.
-
-    Attributes:
-        ratings: In a typical tile.
-        hot_ratings: Of one user or item in a tile. Those run one after another however they are
-            cut, so smaller pieces would only add waves.
-        weights: In a chunk.
-    """
-
-    ratings: int = 500_000
-    hot_ratings: int = 2_000_000
-    weights: int = 2**24
-
-
 class Loss(NamedTuple):
     """Sums of squared errors. ``loss`` replaces each rating by the sum of its pair's ratings."""
 
@@ -82,67 +54,6 @@ class Loss(NamedTuple):
     row_loss: float
 
 
-@dataclass(frozen=True)
-class TileGrid:
-    """The division of a rating matrix into blocks, and of the blocks into bands."""
-
-    num_blocks: int
-    num_bands: int
-    n_users: int
-    n_items: int
-    n_ratings: int
-    order_seed: int | None
-
-    @classmethod
-    def covering(cls, index: IdIndex, config: TrainingConfig, limits: TileLimits) -> TileGrid:
-        """The fewest bands that keep a typical tile, a hot id's tiles and the chunks in bounds."""
-        needed = max(
-            math.sqrt(index.n_ratings / limits.ratings),
-            index.most_ratings / limits.hot_ratings,
-            max(index.n_users, index.n_items) * config.rank / limits.weights,
-        )
-        num_bands = max(1, math.ceil(needed / config.num_blocks))
-        shape = (index.n_users, index.n_items, index.n_ratings)
-        return cls(config.num_blocks, num_bands, *shape, config.order_seed)
-
-    @property
-    def num_chunks(self) -> int:
-        """Chunks per side, which is also the tasks per wave and the waves per epoch."""
-        return self.num_blocks * self.num_bands
-
-    def locate(self, side: str, idx: str) -> tuple[str, str]:
-        """SQL for the chunk of a matrix index, and for its position in that chunk."""
-        in_block, width = f"({idx} DIV {self.num_blocks})", self._band_width(side)
-        chunk = f"int({idx} % {self.num_blocks} * {self.num_bands} + {in_block} DIV {width})"
-        return chunk, f"{in_block} % {width}"
-
-    def index_at(self, side: str, chunk: str, position: str) -> str:
-        """SQL for the inverse of :meth:`locate`."""
-        in_block = f"({chunk} % {self.num_bands} * {self._band_width(side)}L + {position})"
-        return f"{in_block} * {self.num_blocks} + {chunk} DIV {self.num_bands}"
-
-    def delay(self) -> str:
-        """SQL for how many waves after the start of its stratum a tile runs."""
-        return f"(user_chunk % {self.num_bands} + item_chunk % {self.num_bands})"
-
-    def partner(self, item_chunk: str, wave: int) -> str:
-        """SQL for the user chunk that an item chunk meets in a wave."""
-        turn = f"({wave} - {item_chunk} % {self.num_bands})"
-        sub_epoch = f"floor({turn} / {self.num_bands})"
-        block = f"pmod({item_chunk} DIV {self.num_bands} - {sub_epoch}, {self.num_blocks})"
-        return f"int({block} * {self.num_bands} + pmod({turn}, {self.num_bands}))"
-
-    def waves(self, sub_epochs: range) -> range:
-        """The waves in which tiles of the given sub-epochs run."""
-        if not sub_epochs:
-            return range(0)
-        return range(sub_epochs.start * self.num_bands, (sub_epochs.stop + 1) * self.num_bands - 1)
-
-    def _band_width(self, side: str) -> int:
-        size = self.n_users if side == USERS else self.n_items
-        return max(1, math.ceil(size / self.num_chunks))
-
-
 @dataclass(frozen=True)
 class Factors:
     """W and H during and after training, as pieces of chunks."""
@@ -196,7 +107,7 @@ class Factors:
         return self
 
 
-def build_segments(encoded: DataFrame, grid: TileGrid) -> DataFrame:
+def build_segments(encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> DataFrame:
     """Sort ``(i, j, rating)`` rows into visit order and pack them into the segments of tiles.
 
     Ratings are shuffled one by one only here. A segment's ``position`` is its first rating's step.
@@ -210,19 +121,17 @@ def build_segments(encoded: DataFrame, grid: TileGrid) -> DataFrame:
         tasks = min(blocks**2, max(blocks, shuffle_partitions(encoded.sparkSession)))
         ordered = blocked.repartitionById(tasks, "block").sortWithinPartitions(*order)
         return _address(_pack(ordered, grid), grid)
-    segments = _count_on_across_tasks(_pack(sort_across_tasks(blocked, *order), grid))
+    ordered = sort_across_tasks(scratch.keep(blocked), *order)
+    segments = _count_on_across_tasks(_pack(ordered, grid))
     files_per_slot = math.ceil(grid.n_ratings / grid.num_chunks / RATINGS_PER_FILE)
     file_number = F.expr(f"pmod(hash(user_chunk, position), {files_per_slot})")
     return _address(segments, grid).repartition("slot", file_number)
 
 
 def _visit_order(grid: TileGrid) -> list[Column | str]:
-    if grid.order_seed is None:
-        # Spark sorts much faster by the first key than by later ones, so it covers the row too.
-        return [F.expr(f"block * {grid.n_users}L + i"), *VISIT_ORDER[1:]]
-    (user_chunk, _), (item_chunk, _) = grid.locate(USERS, "i"), grid.locate(ITEMS, "j")
-    draw = f"md5(concat_ws(':', '{grid.order_seed}', string(i), string(j)))"
-    return ["block", *map(F.expr, (user_chunk, item_chunk, draw)), *VISIT_ORDER]
+    # Spark sorts much faster by the first key than by later ones, so it covers the row too.
+    row = f"block * {grid.n_users}L + {grid.place(USERS, 'i')}"
+    return [F.expr(row), F.expr(grid.place(ITEMS, "j")), "rating"]
 
 
 def _address(segments: DataFrame, grid: TileGrid) -> DataFrame:
@@ -264,37 +173,45 @@ def _count_on_across_tasks(segments: DataFrame) -> DataFrame:
 class TiledRatings:
     """Ratings stored for training. Any number of models on the same grid can share them.
 
-    ``segments`` belongs to a session with the ``WAVE_SETTINGS``, and so does what is built on it.
+    The tables belong to a session with the ``WAVE_SETTINGS``, and so does what is built on them.
+    Only a routed grid has ``tickets``.
     """
 
     segments: DataFrame
+    tickets: DataFrame | None
     grid: TileGrid
 
     @classmethod
     def write(cls, encoded: DataFrame, grid: TileGrid, path: str) -> TiledRatings:
         """Tile ``(i, j, rating)`` rows into a new folder."""
-        writer = build_segments(encoded, grid).write.options(**LARGE_ROW_OPTIONS)
-        writer.parquet(path, partitionBy="slot")
-        return cls.read(encoded.sparkSession, grid, path)
+        spark = encoded.sparkSession
+        with Scratch(spark) as scratch:
+            writer = build_segments(encoded, grid, scratch).write.options(**LARGE_ROW_OPTIONS)
+            writer.parquet(f"{path}/segments", partitionBy="slot")
+        if grid.is_routed:
+            segments = cls.read(spark, replace(grid, is_routed=False), path).segments
+            tickets = routing.issue_tickets(segments, grid)
+            tickets.write.parquet(f"{path}/tickets", partitionBy="slot")
+        return cls.read(spark, grid, path)
 
     @classmethod
     def read(cls, spark: SparkSession, grid: TileGrid, path: str) -> TiledRatings:
         """Open what :meth:`write` has stored."""
-        reader = with_settings(spark, WAVE_SETTINGS).read.schema(STORED_SCHEMA)
-        return cls(reader.parquet(path), grid)
+        # A wave's partitioning is fixed, so planning anew only helps to size the files of parcels.
+        waves = with_settings(spark, WAVE_SETTINGS | {"spark.sql.adaptive.enabled": grid.is_routed})
+        segments, tickets = waves.read.schema(STORED_SCHEMA).parquet(f"{path}/segments"), None
+        if grid.is_routed:
+            tickets = waves.read.schema(routing.STORED_TICKET_SCHEMA).parquet(f"{path}/tickets")
+        return cls(segments, tickets, grid)
 
     def train(self, factors: Factors, rule: UpdateRule, sub_epochs: range) -> Factors:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
-        train = partial(kernel.train_tiles, rank=factors.rank, rule=rule)
-        pieces, waves = factors.pieces, self.grid.waves(sub_epochs)
-        with Scratch(self.segments.sparkSession) as scratch:
-            for done, wave in enumerate(waves):
-                if done and done % WAVES_PER_SAVE == 0:
-                    pieces = scratch.keep_only(pieces)
-                    log.info("trained %d of %d waves on %s", done, len(waves), self.grid)
-                gathered = self._gather(pieces, wave, sub_epochs)
-                pieces = gathered.mapInArrow(train, kernel.PIECE_SCHEMA)
-            pieces = materialize(pieces)
+        if self.grid.is_routed:
+            due = partial(self._due, running=sub_epochs)
+            run = self.grid, factors.rank, rule, sub_epochs
+            pieces = routing.train(factors.pieces, due, self.tickets, *run)
+        else:
+            pieces = self._train_whole_chunks(factors, rule, sub_epochs)
         return replace(factors, pieces=in_session(pieces, factors.pieces.sparkSession))
 
     def train_epoch(self, factors: Factors, rule: UpdateRule, epoch: int) -> Factors:
@@ -303,26 +220,51 @@ class TiledRatings:
         return self.train(factors, rule, range(epoch * strata, (epoch + 1) * strata))
 
     def loss(self, factors: Factors) -> Loss:
-        """The squared errors of all ratings, from one stage in which all tiles run at once."""
+        """The squared errors of all ratings."""
+        if self.grid.is_routed:
+            losses = routing.losses_by_task(factors.pieces, self.segments, self.grid, factors.rank)
+        else:
+            losses = self._losses_of_whole_chunks(factors)
+        per_task = losses.collect()
+        # Adding in task order gives equal factors an equal loss, which callers compare.
+        return Loss(*(sum((row[name] for row in per_task), 0.0) for name in Loss._fields))
+
+    def _train_whole_chunks(self, factors: Factors, rule: UpdateRule, running: range) -> DataFrame:
+        grid, train = self.grid, partial(kernel.train_tiles, rank=factors.rank, rule=rule)
+        pieces, waves = factors.pieces, grid.waves(running)
+        with Scratch(self.segments.sparkSession) as scratch:
+            for done, wave in enumerate(waves):
+                if done and done % WAVES_PER_SAVE == 0:
+                    pieces = scratch.keep_only(pieces)
+                    log.info("trained %d of %d waves on %s", done, len(waves), grid)
+                tile = f"if(kind = {kernel.USER_PIECE}, chunk, {grid.partner('chunk', wave)})"
+                pieces = (
+                    self._due(wave, running)
+                    .union(pieces.selectExpr(tile, *PIECE_COLUMNS, "0L AS epoch"))
+                    .repartitionById(grid.num_chunks, "tile")
+                    .sortWithinPartitions("kind", "position")
+                    .mapInArrow(train, kernel.PIECE_SCHEMA)
+                )
+            return materialize(pieces)
+
+    def _losses_of_whole_chunks(self, factors: Factors) -> DataFrame:
+        """One stage in which all tiles run at once, each with a copy of its chunks."""
         chunks = self.grid.num_chunks
         row = f"sequence(chunk * {chunks}L, chunk * {chunks}L + {chunks - 1})"
         column = f"sequence(bigint(chunk), {chunks**2 - 1}L, {chunks}L)"
         tiles = f"explode(if(kind = {kernel.USER_PIECE}, {row}, {column})) AS tile"
         tasks = min(chunks**2, max(chunks, shuffle_partitions(self.segments.sparkSession)))
         own_tile = f"user_chunk * {chunks}L + item_chunk AS tile"
-        per_task = (
+        return (
             self.segments.selectExpr(own_tile, *SEGMENT_COLUMNS)
             .union(factors.pieces.selectExpr(tiles, *PIECE_COLUMNS))
             .repartition(tasks, "tile")
             .sortWithinPartitions("tile", "kind", "position")
             .mapInArrow(partial(kernel.measure_tiles, rank=factors.rank), kernel.LOSS_SCHEMA)
-            .collect()
         )
-        # Adding in task order gives equal factors an equal loss, which callers compare.
-        return Loss(*(sum((row[name] for row in per_task), 0.0) for name in Loss._fields))
 
-    def _gather(self, pieces: DataFrame, wave: int, running: range) -> DataFrame:
-        """Bring each user chunk together with its item chunk and its ratings for a wave."""
+    def _due(self, wave: int, running: range) -> DataFrame:
+        """The segments that a wave trains on, with their ``tile`` and ``epoch``."""
         grid = self.grid
         sub_epoch = f"({wave} - {grid.delay()}) DIV {grid.num_bands}"
         due = self.segments.where(
@@ -330,10 +272,4 @@ class TiledRatings:
             f"AND {sub_epoch} >= {running.start} AND {sub_epoch} < {running.stop}"
         )
         epoch = f"{sub_epoch} DIV {grid.num_blocks} AS epoch"
-        tile = f"if(kind = {kernel.USER_PIECE}, chunk, {grid.partner('chunk', wave)}) AS tile"
-        return (
-            due.selectExpr("user_chunk AS tile", *SEGMENT_COLUMNS, epoch)
-            .union(pieces.selectExpr(tile, *PIECE_COLUMNS, "0L AS epoch"))
-            .repartitionById(grid.num_chunks, "tile")
-            .sortWithinPartitions("kind", "position")
-        )
+        return due.selectExpr("user_chunk AS tile", *SEGMENT_COLUMNS, epoch)
