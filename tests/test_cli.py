@@ -26,24 +26,50 @@ def printed(capsys) -> dict[str, str]:
 
 
 def test_factorize_then_evaluate(spark, odd_dir, paths, tmp_path, capsys):
-    options = ["--schedule", "per_epoch", "--single-file", "--loss-path", f"{tmp_path}/loss"]
+    options = ["--schedule", "per_epoch", "--loss-path", f"{tmp_path}/loss"]
     cli.main(["factorize", "4", "3", "1", "1.2", "0.5", *paths, *options])
     output = printed(capsys)
     config = TrainingConfig(4, 3, 1, 1.2, 0.5, "per_epoch", seed=int(output["seed"]))
     expected = Descent(triples(odd_dir), config).run()
     for side in "WH":
-        (file,) = Path(output[side]).glob("*.csv")
+        text = "".join(file.read_text() for file in sorted(Path(output[side]).glob("*.csv")))
         vectors = [vec for _, vec in sorted(on_side(expected.vectors, side).items())]
-        written = np.loadtxt(file, delimiter=",", unpack=side == "H")
+        written = np.loadtxt(text.splitlines(), delimiter=",", unpack=side == "H")
         np.testing.assert_allclose(written, vectors, atol=1e-12)
     assert len(list(tmp_path.glob("loss/*/4factors.txt"))) == 1
-    assert VersionedFolder(spark, f"{paths[1]}/ingested").current().read("quarantine").count() == 1
+    ingested = VersionedFolder(spark, f"{paths[1]}.quarantine").current()
+    assert list(ingested.schemas) == ["quarantine"] and ingested.read("quarantine").count() == 1
 
     cli.main(["evaluate", *paths])
     output = printed(capsys)
     assert (float(output["loss"]), float(output["row_loss"])) == pytest.approx(expected.losses())
 
 
+def test_plain_files_can_be_trained_further_in_place(odd_dir, paths, tmp_path):
+    command = ["factorize", "2", "3", "1", "0.6", "0.1", *paths, "--single-file", "--seed", "42"]
+    logging = ["--loss-path", str(tmp_path), "--final-loss-only"]
+    config, start = TrainingConfig(2, 3, 1, 0.6, 0.1), None
+    for options in ([], ["--start", *paths[1:]]):
+        cli.main([*command, *logging, *options])
+        expected = Descent(triples(odd_dir), config, start).run()
+        for side, path in zip("WH", paths[1:]):
+            vectors = [vec for _, vec in sorted(on_side(expected.vectors, side).items())]
+            written = np.loadtxt(path, delimiter=",", unpack=side == "H")
+            np.testing.assert_allclose(written, vectors, atol=1e-12)
+        assert float((tmp_path / "2factors.txt").read_text()) == pytest.approx(expected.losses()[0])
+        start = expected.vectors
+
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["factorize", "5", *command[2:], "--start", *paths[1:]])
+
+
+def test_a_single_file_never_replaces_a_folder(paths):
+    Path(paths[1]).mkdir()
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["factorize", "2", "3", "1", "0.6", "0.1", *paths, "--single-file"])
+    assert Path(paths[1]).is_dir()
+
+
 @pytest.mark.parametrize(
     "arguments, status",
     [

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 from rankweave.operators.components import connected_components
+from rankweave.operators.cores import core_numbers
 from rankweave.plans import matrix
 from rankweave.session import small_frame
 from tests.brute_force import triples
@@ -39,3 +40,36 @@ def test_long_chains_and_stars_that_do_not_fit_one_task(spark, as_if_huge):
     pairs = chain + hot_user + hot_item
     frame = small_frame(spark, pairs, "user_id bigint, item_id bigint")
     assert_same_rows(connected_components(frame, edges_per_task=80), flood_fill(pairs))
+
+
+def peel(pairs) -> list[tuple]:
+    """Core numbers, by removing one of the least linked ids after another."""
+    links, rows, core = defaultdict(set), [], 0
+    for user, item, *_ in pairs:
+        links["W", user].add(("H", item))
+        links["H", item].add(("W", user))
+    n_cells = {node: len(partners) for node, partners in links.items()}
+    while links:
+        node = min(links, key=lambda node: len(links[node]))
+        core = max(core, len(links[node]))
+        rows.append((*node, n_cells[node], core))
+        for partner in links.pop(node):
+            links[partner].remove(node)
+    return rows
+
+
+def test_cores_of_the_rating_log(spark, any_dir):
+    result = matrix.rating_cores(spark, any_dir)
+    assert result.columns == ["side", "id", "n_cells", "core"]
+    assert_same_rows(result, peel(triples(any_dir)))
+
+
+def test_cores_of_a_dense_block_with_a_tail_a_ring_and_a_star(spark, as_if_huge):
+    pairs = [(user, item) for user in range(4) for item in range(3)]
+    pairs += [(user, item) for user in range(4, 9) for item in (user - 2, user - 1)]
+    pairs += [(100 + n, 100 + (n + step) % 5) for n in range(5) for step in (0, 1)]
+    pairs += [(user, 0) for user in range(200, 260)]
+    rows = [(*pair, 1.0) for pair in pairs]
+    frame = small_frame(spark, rows, "user_id bigint, item_id bigint, rating double")
+    assert {row[3] for row in peel(pairs)} == {1, 2, 3}
+    assert_same_rows(core_numbers(frame), peel(pairs))

@@ -1,13 +1,13 @@
 """Training on Spark equals one sequential loop, however the work is cut up."""
 
 from dataclasses import replace
-from hashlib import md5
-from math import ceil, inf, nan
+from math import inf, nan
 from pathlib import Path
 
 import pytest
 
 from rankweave.errors import DivergedError
+from rankweave.kernels.routing import parcel_record
 from rankweave.model import FactorModel
 from rankweave.operators.indexing import IdIndex
 from rankweave.plans import descent
@@ -15,10 +15,12 @@ from rankweave.plans.descent import PER_EPOCH_RUN, PER_UPDATE_RUN
 from rankweave.plans.inputs import load_ratings, load_start_model
 from rankweave.session import small_frame
 from rankweave.sources.models import load_model
-from rankweave.training import sgd
+from rankweave.storage import Scratch
+from rankweave.training import routing, sgd
 from rankweave.training.config import TrainingConfig
+from rankweave.training.grid import TileGrid, TileLimits, seeded_permutation
 from rankweave.training.replicas import fit_with_replicas
-from rankweave.training.tiles import TileGrid, TileLimits, build_segments
+from rankweave.training.tiles import TiledRatings, build_segments
 from tests import brute_force
 from tests.brute_force import Descent, on_side, start_vectors, triples, weight_rows
 from tests.compare import assert_same_rows, rows_of
@@ -68,12 +70,15 @@ def test_final_weights(spark, filled_dir, query, config):
     assert_same_rows(query(spark, filled_dir), weight_rows(expected.vectors))
 
 
-@pytest.mark.parametrize("num_blocks, tile_ratings, num_bands", [(1, 50, 4), (3, 25, 3)])
+@pytest.mark.parametrize(
+    "num_blocks, tile_ratings, num_bands, whole_chunks",
+    [(1, 50, 4, 12), (3, 25, 3, 12), (1, 50, 4, 0), (3, 25, 3, 0)],
+)
 def test_tiles_do_not_change_the_result(
-    spark, odd_dir, as_if_huge, num_blocks, tile_ratings, num_bands
+    spark, odd_dir, as_if_huge, num_blocks, tile_ratings, num_bands, whole_chunks
 ):
-    config = TrainingConfig(2, num_blocks, 2, 0.6, 0.1)
-    ratings, limits = load_ratings(spark, odd_dir), TileLimits(tile_ratings, tile_ratings)
+    config, ratings = TrainingConfig(2, num_blocks, 2, 0.6, 0.1), load_ratings(spark, odd_dir)
+    limits = TileLimits(tile_ratings, tile_ratings, whole_chunks=whole_chunks)
     expected = Descent(triples(odd_dir), config).run()
 
     pipelined = sgd.fit(ratings, config, limits=limits)
@@ -86,11 +91,22 @@ def test_tiles_do_not_change_the_result(
     assert final_loss == pytest.approx(expected.losses(), rel=1e-9)
 
 
-@pytest.mark.parametrize(
-    "schedule, beta, epoch_losses",
-    [("per_update", 0.6, [22_518.724, 17_088.999]), ("per_epoch", 0.8, [5_640.178, 4_988.615])],
-)
-def test_shuffled_training_on_a_planted_matrix(spark, medium_dir, schedule, beta, epoch_losses):
+def shuffled_loop(ratings: list[tuple], config: TrainingConfig) -> Descent:
+    sizes = [len({rating[column] for rating in ratings}) // config.num_blocks for column in (0, 1)]
+    steps = [seeded_permutation(config.seed, side, size) for side, size in zip("WH", sizes)]
+
+    def order(*indices: int) -> tuple:
+        places = (index // config.num_blocks for index in indices)
+        return tuple(
+            (place * stride + shift) % size if place < size else place
+            for place, size, (stride, shift) in zip(places, sizes, steps)
+        )
+
+    return Descent(ratings, config, order=order).run()
+
+
+@pytest.mark.parametrize("schedule, beta", [("per_update", 0.6), ("per_epoch", 0.8)])
+def test_shuffled_training_on_a_planted_matrix(spark, medium_dir, schedule, beta):
     lines = spark.read.parquet(f"{medium_dir}/lineitem.parquet")
     orders = spark.read.parquet(f"{medium_dir}/orders.parquet")
     planted = lines.join(orders, lines.l_orderkey == orders.o_orderkey).selectExpr(
@@ -99,23 +115,54 @@ def test_shuffled_training_on_a_planted_matrix(spark, medium_dir, schedule, beta
         "1D + (o_custkey % 3) * (l_partkey % 3) AS rating",
     )
     config = TrainingConfig(3, 4, 2, beta, 0.1, schedule, shuffled=True)
-    _, losses, _ = sgd.fit_with_losses(planted.distinct(), config)
-    assert [loss.row_loss for loss in losses] == pytest.approx(epoch_losses, abs=1e-3)
+    _, (first, second), _ = sgd.fit_with_losses(planted.distinct(), config)
+    assert second.row_loss < first.row_loss
+    expected = shuffled_loop(rows_of(planted.distinct()), config)
+    assert second == pytest.approx(expected.losses(), rel=1e-9)
 
 
-def test_shuffled_tiles_equal_a_loop_that_goes_tile_by_tile(spark, odd_dir, as_if_huge):
-    config, limits = TrainingConfig(2, 2, 1, 0.6, 0.1, shuffled=True), TileLimits(ratings=40)
+@pytest.mark.parametrize(
+    "limits, num_bands",
+    [(TileLimits(), 1), (TileLimits(40), 2), (TileLimits(20, whole_chunks=0), 3)],
+)
+def test_a_shuffled_order_does_not_depend_on_the_tiles(spark, odd_dir, limits, num_bands):
+    config = TrainingConfig(2, 2, 1, 0.6, 0.1, shuffled=True)
     factors, _, loss = sgd.fit_with_losses(load_ratings(spark, odd_dir), config, limits=limits)
-    grid = factors.grid
-    assert grid.num_bands == 2
-    height, width = (2 * ceil(size / grid.num_chunks) for size in (grid.n_users, grid.n_items))
+    assert factors.grid.num_bands == num_bands
+    expected = shuffled_loop(triples(odd_dir), config)
+    assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
+    indices = [(*key, idx) for key, idx in expected.index.items()]
+    assert_same_rows(factors.vectors().drop("vec"), indices)
+    assert loss == pytest.approx(expected.losses(), rel=1e-9)
+    assert loss != pytest.approx(Descent(triples(odd_dir), config).run().losses(), rel=1e-6)
+
+
+@pytest.mark.parametrize("num_chunks", [6, 18])
+def test_routed_traffic_follows_the_ratings_and_not_the_chunks(spark, monkeypatch, num_chunks):
+    ratings = spark.range(3000).selectExpr("id DIV 2 user_id", "id % 499 item_id", "3D rating")
+    moves, fetch = [], routing.Depot.fetch
 
-    def order(i: int, j: int) -> tuple:
-        return i // height, j // width, md5(f"42:{i}:{j}".encode()).digest()
+    def counting(depot, wave):
+        if parcels := fetch(depot, wave):
+            n_bytes = parcels.selectExpr("sum(length(records))").first()[0]
+            moves.append(n_bytes // parcel_record(2).itemsize)
+        return parcels
 
-    expected = Descent(triples(odd_dir), config, order=order).run()
+    monkeypatch.setattr(routing.Depot, "fetch", counting)
+    limits = TileLimits(weights=3000 // num_chunks + 1, whole_chunks=0)
+    factors = sgd.fit(ratings, TrainingConfig(2, 6, 1, 0.6, 0.1), limits=limits)
+    assert factors.grid.num_chunks == num_chunks
+    assert 1999 < sum(moves) <= 2 * 3000 + 1999 < num_chunks * 1999
+
+
+def test_a_routed_run_can_begin_in_mid_epoch_and_on_no_ratings(spark, odd_dir, empty_dir):
+    config, limits = TrainingConfig(2, 3, 1, 0.6, 0.1), TileLimits(25, whole_chunks=0)
+    expected = Descent(triples(odd_dir), config)
+    expected.run_epoch(4, only_stratum=2)
+    factors = sgd.fit_stratum(load_ratings(spark, odd_dir), config, None, 4, 2, limits)
     assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
-    assert loss == pytest.approx(expected.losses(), rel=1e-9)
+    nothing, _, loss = sgd.fit_with_losses(load_ratings(spark, empty_dir), config, limits=limits)
+    assert (nothing.vectors().count(), loss) == (0, (0.0, 0.0))
 
 
 def test_a_hot_item_is_spread_over_bounded_tiles(spark):
@@ -125,9 +172,10 @@ def test_a_hot_item_is_spread_over_bounded_tiles(spark):
     index = IdIndex.of(ratings)
     limits = TileLimits(ratings=1000, hot_ratings=1000)
     grid = TileGrid.covering(index, replace(PER_UPDATE_RUN, num_blocks=2), limits)
-    segments = build_segments(index.encode(ratings), grid)
-    sizes = segments.selectExpr("*", "length(records) DIV 24 AS n")
-    tiles = sizes.groupBy("slot", "user_chunk", "item_chunk").sum("n").collect()
+    with Scratch(spark) as scratch:
+        segments = build_segments(index.encode(ratings), grid, scratch)
+        sizes = segments.selectExpr("*", "length(records) DIV 24 AS n")
+        tiles = sizes.groupBy("slot", "user_chunk", "item_chunk").sum("n").collect()
     assert sum(tile[3] for tile in tiles) == 60_000
     assert max(tile[3] for tile in tiles) <= 2 * 1000
     for chunk in ("user_chunk", "item_chunk"):
@@ -149,6 +197,15 @@ def test_replicas_of_hot_ids_fit_about_as_well_as_the_sequential_loop(spark, med
     assert 0 < abs(error / brute_force.rmse(triples(medium_dir), exact) - 1) < 0.02
 
 
+def test_an_id_gets_as_many_replicas_as_asked_for(spark, monkeypatch):
+    grids, write = [], TiledRatings.write
+    monkeypatch.setattr(TiledRatings, "write", lambda *args: grids.append(args[1]) or write(*args))
+    ratings = spark.range(60_000).selectExpr("id AS user_id", "0L AS item_id", "3D AS rating")
+    fit_with_replicas(ratings, replace(PER_EPOCH_RUN, epochs=0), ratings_per_replica=2)
+    # Partners are dealt by hash, which leaves about one in seven of 30,000 replicas empty.
+    assert 25_000 < grids[0].n_items <= 30_000
+
+
 def test_more_blocks_than_ids(spark):
     rated, config = [(1, 1, 4.0), (2, 1, 0.0), (2, 5, 2.0)], TrainingConfig(1, 5, 1, 0.6, 0.1)
     factors = sgd.fit(small_frame(spark, rated, TRIPLES), config)

@@ -1,10 +1,11 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from rankweave.plans import solvers
 from rankweave.plans.inputs import load_ratings, load_served_model
+from rankweave.sources.models import load_model
 from rankweave.training.least_squares import refit
 from tests.brute_force import (
     early_and_late,
@@ -105,3 +106,16 @@ def test_biased_factors_generalize_and_their_vectors_matter(spark, request, fold
 @pytest.mark.parametrize("query", [solvers.fit_bias_baseline, solvers.fit_with_biases])
 def test_no_ratings_give_no_model(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
+
+
+def test_implicit_feedback_equals_a_weighted_fit_of_every_cell(spark, any_dir, out):
+    counts = Counter((("W", user), ("H", item)) for user, item, _ in triples(any_dir))
+    ids = {side: {pair[place] for pair in counts} for place, side in enumerate("WH")}
+    vectors, solved = start_vectors(any_dir), {}
+    for side, other_side in ["WH", "HW"] * 3:
+        for key in ids[side]:
+            cells = ((vectors[k], counts[key, k] + counts[k, key]) for k in ids[other_side])
+            scaled = [((1 + 10 * n) ** 0.5 * x, (1 + 10 * n) ** 0.5 * (n > 0)) for x, n in cells]
+            vectors[key] = solved[key] = ridge(scaled, 0.1)
+    assert_same_rows(solvers.fit_implicit_feedback(spark, any_dir, out), weight_rows(solved))
+    assert_same_rows(load_model(spark, out).weights(), weight_rows(solved))

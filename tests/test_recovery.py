@@ -3,11 +3,13 @@
 import threading
 from contextlib import contextmanager
 
+import pytest
+
 from rankweave.plans import blocks
 from rankweave.plans.inputs import load_ratings
 from rankweave.training import sgd
 from rankweave.training.config import TrainingConfig
-from rankweave.training.tiles import TileLimits
+from rankweave.training.grid import TileLimits
 from tests.brute_force import Descent, triples, weight_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -35,11 +37,13 @@ def losing_shuffle_output(spark, every_stages: int):
     assert losses
 
 
-def test_training(spark, odd_dir, as_if_huge):
+@pytest.mark.parametrize("whole_chunks", [12, 0])
+def test_training(spark, odd_dir, as_if_huge, whole_chunks):
+    limits = TileLimits(ratings=40, whole_chunks=whole_chunks)
     config = TrainingConfig(rank=2, num_blocks=2, epochs=2, beta=0.6, reg_lambda=0.1)
     expected = weight_rows(Descent(triples(odd_dir), config).run().vectors)
     with losing_shuffle_output(spark, every_stages=7):
-        factors = sgd.fit(load_ratings(spark, odd_dir), config, limits=TileLimits(ratings=40))
+        factors = sgd.fit(load_ratings(spark, odd_dir), config, limits=limits)
         assert_same_rows(factors.model().weights(), expected)
 
 

@@ -7,8 +7,8 @@ from rankweave.errors import ResumeError
 from rankweave.plans import descent
 from rankweave.plans.inputs import load_ratings
 from rankweave.training.config import TrainingConfig
+from rankweave.training.grid import TileLimits
 from rankweave.training.resumable import SavedRun
-from rankweave.training.tiles import TileLimits
 from tests.brute_force import Descent, start_vectors, triples, weight_rows
 from tests.compare import assert_same_rows
 

@@ -4,10 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from rankweave import storage
-from rankweave.plans import matrix
+from rankweave.plans import matrix, solvers
 from rankweave.session import small_frame
 from rankweave.sources.keyed_table import KeyedTable
-from rankweave.sources.versions import VersionedFolder
+from rankweave.sources.versions import POINTER, VersionedFolder
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import odd_tables, write_tables
 
@@ -46,12 +46,43 @@ def test_a_version_counts_only_once_it_is_complete(spark, out):
     assert folder.current().info == {"note": "first"}
     assert [folder.current().read(name).count() for name in "ab"] == [1, 2]
 
-    folder.publish({"a": spark.range(7, 9)})
+    folder.append({"a": spark.range(7, 9)})
     assert [version.number for version in folder.history()] == [2, 0]
     assert_same_rows(folder.read_appended("a"), [(0,), (7,), (8,)])
     assert Path(out, "unrelated.txt").read_text() == "stays"
 
 
+def test_an_append_looks_at_few_versions_however_many_there_are(spark, out, monkeypatch):
+    folder, calls, resolve = VersionedFolder(spark, out), [], storage.resolve
+    for number in range(90):
+        folder.append({"rows": spark.range(number, number + 1)} if number % 40 == 0 else {})
+    monkeypatch.setattr(storage, "resolve", lambda *args: calls.append(args[1]) or resolve(*args))
+    assert folder.append({}).number == 90
+    assert out not in calls and len(calls) < 25
+    assert_same_rows(folder.read_appended("rows"), [(0,), (40,), (80,)])
+
+
+@pytest.mark.parametrize("pointer", ["", "9", "made up", "77"])
+def test_a_stale_or_damaged_pointer_does_no_harm(spark, out, pointer):
+    folder = VersionedFolder(spark, out)
+    for _ in range(12):
+        folder.publish({})
+    Path(out, POINTER).write_text(pointer)
+    assert folder.current().number == 11
+    storage.overwrite_small_file(spark, f"{out}/{POINTER}", pointer)
+    assert folder.current().number == 11
+
+
+def test_a_solver_leaves_the_same_files_behind_however_long_it_runs(spark, odd_dir, monkeypatch):
+    frame, shared, made = type(spark.range(0)), storage.shared_folder(spark), []
+    checkpoint, before = frame.checkpoint, storage.list_names(spark, f"{shared}/rankweave")
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: made.append(sweeps) or checkpoint(rows))
+    for sweeps in (1, 5):
+        solvers.fit_bias_baseline(spark, odd_dir, sweeps=sweeps)
+    assert made.count(1) == made.count(5) == 3
+    assert storage.list_names(spark, f"{shared}/rankweave") == before
+
+
 def test_a_small_file_is_never_overwritten(spark, out):
     storage.write_small_file(spark, f"{out}/note", "größe")
     with pytest.raises(FileExistsError):

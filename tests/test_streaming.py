@@ -112,6 +112,12 @@ def test_user_vectors_take_each_event_once(spark, filled_dir, out, deliver):
     assert_same_rows(learning.adapted_weights(spark, out), adapted_user_weights(filled_dir))
 
 
+def test_user_vectors_take_late_events_in_their_place(spark, odd_dir, out, deliver):
+    model, events = load_served_model(spark, odd_dir), shuffled(odd_dir, "rating_events")
+    deliver("rating_events", events, lambda stream: learning.follow_users(stream, model, out))
+    assert_same_rows(learning.adapted_weights(spark, out), adapted_user_weights(odd_dir))
+
+
 def test_a_busy_users_events_can_be_replayed_in_separate_runs(spark, odd_dir, as_if_huge):
     model = load_served_model(spark, odd_dir)
     events = new_ratings(read_table(spark, odd_dir, "rating_events"))
