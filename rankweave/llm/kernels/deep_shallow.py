@@ -12,12 +12,11 @@ from typing import NamedTuple
 import numpy as np
 
 from rankweave.llm.kernels.runs import offsets_of
-from rankweave.llm.kernels.text import eight_byte_words
+from rankweave.llm.kernels.text import LEADING_BYTES, eight_byte_words
 
 SHALLOW_BYTES = 16
 NO_DIFFERENCE = 2**62
 
-LEADING_BYTES = np.array([2**64 - 2 ** (64 - 8 * n) for n in range(9)], np.uint64)
 POWERS_OF_TWO = np.array([2**n for n in range(64)], np.uint64)
 
 

@@ -15,6 +15,8 @@ from rankweave.kernels.arrays import Batches
 from rankweave.llm.kernels.runs import offsets_of, ranges, run_starts, scramble
 
 BLOCK_BYTES = 2**19
+LONG_WORD_BYTES = 32
+LEADING_BYTES = np.array([2**64 - 2 ** (64 - 8 * n) for n in range(9)], np.uint64)
 WHITESPACE = b" \t\n\v\f\r"
 
 # A table of byte classes tells Texts.split what a word is: a run of one class other than 0.
@@ -57,29 +59,40 @@ class Texts(NamedTuple):
         is_boundary = np.append(run_starts(kinds), True)
         is_boundary[self.offsets] = True
         boundaries = np.flatnonzero(is_boundary)
-        is_word = kinds[boundaries[:-1]] != 0
-        buffers = [None, pa.py_buffer(boundaries), pa.py_buffer(self.data)]
-        runs = pa.Array.from_buffers(pa.large_binary(), len(is_word), buffers)
-        chosen = np.flatnonzero(is_word)
-        words = runs.take(chosen).dictionary_encode()
+        chosen = np.flatnonzero(kinds[boundaries[:-1]] != 0)
         starts, ends = boundaries[chosen], boundaries[chosen + 1]
-        offsets = np.searchsorted(starts, self.offsets)
-        return Words(words.dictionary, words.indices.to_numpy(), starts, ends, offsets)
+        return Words(self.data, starts, ends, np.searchsorted(starts, self.offsets))
 
 
 class Words(NamedTuple):
-    """The words of several texts, as codes into a vocabulary and as spans of the texts' bytes."""
+    """Words as spans of ``data``; those of text ``i`` begin with number ``offsets[i]``."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    data: bytes
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
 
+    def encode(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and the index of each word among them."""
+        boundaries = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(boundaries), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(boundaries) - 1, buffers)
+        words = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+        return words.dictionary, words.indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        """A 64-bit hash of each word, mixed from its length and eight bytes at a time."""
+        loads, lengths = _eight_byte_view(self.data), self.ends - self.starts
+        hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = scramble(hashes ^ loads[self.starts] & LEADING_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for depth in range(8, LONG_WORD_BYTES, 8):
+            mask = LEADING_BYTES.take(lengths[longer] - depth, mode="clip")
+            hashes[longer] = scramble(hashes[longer] ^ loads[self.starts[longer] + depth] & mask)
+            longer = longer[lengths[longer] > depth + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every ``width`` words in a row, and the offsets of the texts in them.
@@ -115,9 +128,13 @@ def in_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Batches:
 
 def eight_byte_words(data: bytes) -> np.ndarray:
     """For each position, the eight bytes from there on as a big-endian number, zero-padded."""
-    return np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,)).astype(np.uint64)
+    return _eight_byte_view(data).astype(np.uint64)
 
 
 def without_spans(text: bytes, starts: list[int], ends: list[int]) -> bytes:
     """What remains of a text when ordered, disjoint spans are cut out."""
     return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
+
+
+def _eight_byte_view(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,))

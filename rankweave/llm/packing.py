@@ -73,14 +73,14 @@ def pack_conversations(
     turns with the same number are ordered by role and text. Every :data:`TURNS_PER_EXAMPLE` turn
     numbers start a new example, and a row with a null ``conv_id`` or ``turn`` is one by itself.
     """
-    rows = turns.select(F.col("conv_id").cast("bigint").alias("doc_id"), "turn", "role", whole_text())
+    rows = turns.select(F.expr("bigint(conv_id) AS doc_id"), "turn", "role", whole_text())
     stray = F.when(F.isnull("doc_id") | F.isnull("turn"), F.xxhash64("turn", "role", "text"))
     grouped = rows.groupBy("doc_id", F.floor(F.col("turn") / TURNS_PER_EXAMPLE), stray)
-    ordered = grouped.agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("all"))
+    ordered = grouped.agg(F.expr("sort_array(collect_set(struct(turn, role, text))) AS turns"))
     examples = ordered.select(
         "doc_id",
-        F.col("all.text").alias("texts"),
-        F.transform("all.role", lambda role: role.eqNullSafe(trained_role)).alias("trained"),
+        F.col("turns.text").alias("texts"),
+        F.transform("turns.role", lambda role: role.eqNullSafe(trained_role)).alias("trained"),
     )
     pieces = _pack(examples, _weight(rows), vocabulary, limits, seed, shard_bytes)
     return pieces.withColumnRenamed("doc_id", "conv_id")

@@ -165,7 +165,7 @@ def _measure_texts(texts: Texts) -> pa.StructArray:
     first_word, next_word = (np.searchsorted(words.starts, at) for at in (lines.starts, lines.ends))
     has_word = next_word > first_word
     is_repeat = has_word.copy()
-    line_in_text = owners(lines.offsets) * len(lines.vocabulary) + lines.codes
+    line_in_text = owners(lines.offsets) * len(lines.starts) + lines.encode()[1]
     is_repeat[np.unique(line_in_text, return_index=True)[1]] = False
     uncounted, symbols = (
         count_per_group(texts.classify(table).view(bool), texts.offsets)
@@ -186,12 +186,12 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     """Which words lie in a three-word window that their text has more than once."""
 
     def extended(prefixes: np.ndarray, place: int) -> np.ndarray:
-        longer = prefixes * len(words.vocabulary) + words.codes[starts + place]
+        longer = prefixes * len(vocabulary) + codes[starts + place]
         return pa.array(longer).dictionary_encode().indices.to_numpy().astype(np.int64)
 
-    text = owners(words.offsets)
+    (vocabulary, codes), text = words.encode(), owners(words.offsets)
     starts = np.flatnonzero(text[:-2] == text[2:])
-    windows = reduce(extended, (1, 2), text[starts] * len(words.vocabulary) + words.codes[starts])
+    windows = reduce(extended, (1, 2), text[starts] * len(vocabulary) + codes[starts])
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(text), bool)
     covered[repeated[:, None] + np.arange(3)] = True

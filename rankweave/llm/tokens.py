@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,17 +15,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from rankweave.llm.corpus import per_text
-from rankweave.llm.kernels.runs import offsets_of
+from rankweave.llm.kernels.runs import offsets_of, ranges
 from rankweave.llm.kernels.text import WORD_CLASSES, Texts
 
 ID_TYPE = np.dtype("<u4")
 ENCODER_BLOCK_BYTES = 2**21
 WORDS_PER_CALL = 256
-MAX_CACHED_WORDS = 2**19
+MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 64
 
+# Latin, Greek and Cyrillic letters that stay one letter when normalized, whatever is beside them.
+PLAIN_LETTERS = "".join(
+    char for char in map(chr, [*range(0x180), *range(0x386, 0x460)]) if char.lower().isalpha()
+)
+PLAIN_WORD = re.compile(f"[{PLAIN_LETTERS}]+")
+STOP_CLASSES = bytes(byte in b"!#$%&*,.:;?" for byte in range(256))
+ASCII_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
+
 # Text on which a tokenizer shows whether it treats words one by one.
-PROBE = "It's 12.50, isn't it.\n\tÉcole  naïve,\r\nend. 漢字 (a+b)=c. "
+PROBE = "It's 12.50, isn't it?!\n\tÉcole  naïve,\r\nMcCoy ΟΔΟΣ İs end. 漢字 (a+b)=c; "
 
 
 @dataclass(frozen=True)
@@ -61,7 +71,8 @@ class Encoder:
     """Encodes texts without adding special tokens.
 
     If the tokenizer drops white space and splits off punctuation, a text's ids are those of its
-    words in a row. Each distinct word is then encoded once, which is several times faster.
+    words in a row. Each distinct word is then encoded once, and one of plain letters goes straight
+    to the tokenizer's model. Together that is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -69,7 +80,9 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
+        self._spelling = {ord(letter): self._as_model_input(letter) for letter in PLAIN_LETTERS}
         probe = Texts.of(pa.array([PROBE]))
         self._is_wordwise = self._by_word(probe).data == self._by_text(probe).data
 
@@ -80,16 +93,18 @@ class Encoder:
     def _by_text(self, texts: Texts) -> Texts:
         strings = [text.decode(errors="replace") for text in texts.each()]
         encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return Texts.of(pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encoded], pa.binary()))
+        ids = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
+        return Texts.of(pa.array(ids, pa.binary()))
 
     def _by_word(self, texts: Texts) -> Texts:
         words = texts.split_runs(_words_and_stops(texts))
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        vocabulary, codes = words.encode()
+        distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         missing = [code for code, known in enumerate(ids) if known is None]
         for start in range(0, len(missing), WORDS_PER_CALL):
-            codes = missing[start : start + WORDS_PER_CALL]
-            for code, encoded in zip(codes, self._encode_words([distinct[code] for code in codes])):
+            some = missing[start : start + WORDS_PER_CALL]
+            for code, encoded in zip(some, self._encode_words([distinct[code] for code in some])):
                 ids[code] = encoded
                 if len(distinct[code]) <= MAX_CACHED_WORD_BYTES:
                     self._known[distinct[code]] = encoded
@@ -97,21 +112,39 @@ class Encoder:
             # Common words are met early, so the latest ones are the least likely to come again.
             while len(self._known) > MAX_CACHED_WORDS * 3 // 4:
                 self._known.popitem()
-        in_order = Texts.of(pa.array(ids, pa.large_binary()).take(words.codes))
+        in_order = Texts.of(pa.array(ids, pa.large_binary()).take(codes))
         return Texts(in_order.data, in_order.offsets[words.offsets])
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        strings, tokenize = [word.decode(errors="replace") for word in words], self._model.tokenize
+        is_plain = list(map(PLAIN_WORD.fullmatch, strings))
+        others = iter(self._in_full([word for word, plain in zip(strings, is_plain) if not plain]))
+
+        def by_model(word: str) -> bytes:
+            ids = [token.id for token in tokenize(word.translate(self._spelling))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return [by_model(word) if plain else next(others) for word, plain in zip(strings, is_plain)]
+
+    def _in_full(self, words: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         ids = np.array(encoded.ids, ID_TYPE).tobytes()
         return Texts(ids, offsets_of(counts) * ID_TYPE.itemsize).each()
 
+    def _as_model_input(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
+
 
 def _words_and_stops(texts: Texts) -> np.ndarray:
-    """Byte kinds by which a period or comma between a letter and white space is its own word."""
-    data, kinds = np.frombuffer(texts.data, np.uint8), texts.classify(WORD_CLASSES).copy()
-    stops = 1 + np.flatnonzero((data[1:-1] == ord(".")) | (data[1:-1] == ord(",")))
-    after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
-    kinds[stops[after_letter & (kinds[stops + 1] == 0)]] = 2
+    """Byte kinds by which punctuation between a letter and white space is a word of its own."""
+    kinds, stops = texts.classify(WORD_CLASSES).copy(), texts.split(STOP_CLASSES)
+    after_letter = texts.classify(ASCII_LETTERS)[stops.starts - 1] == 1
+    apart = after_letter & (kinds.take(stops.ends, mode="clip") == 0)
+    kinds[ranges(stops.starts[apart], (stops.ends - stops.starts)[apart])] = 2
     return kinds

@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple]:
         (9001, None, "en", "web"),
         (9002, "", None, "web"),
         (9003, " \t\n\v\f\r ", "en", None),
-        (9004, "Größe 漢字 🙂 nbsp \x00 İ" * 12, None, None),
+        (9004, "Größe 漢字 🙂\u00a0nbsp \x00 İ" * 12, None, None),
         (9005, prose(901, 110_000), "en", "web"),
         (9006, "x" * 3000, "en", "web"),
         (9007, prose(902, 80), "en", "web"),

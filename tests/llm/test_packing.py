@@ -18,7 +18,7 @@ from rankweave.session import small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import corpus, odd_rows, prose
 
-FRAGMENTS = [*"aZ.,'s#1 \n\v ́Σ漢🙂\0", "'ll", "<|endoftext|>", "word", ". "]
+FRAGMENTS = [*"aZ.,'s#1 \n\v\u00a0\u0301Σ漢🙂\0", "'ll", "<|endoftext|>", "word", ". "]
 
 
 def tokenizer_of(name: str = queries.VOCABULARY_FILE) -> Tokenizer:
@@ -76,6 +76,15 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
     check()
 
 
+def test_plain_letters_are_spelled_the_same_beside_any_other(encode):
+    letters, random = tokens.PLAIN_LETTERS, np.random.default_rng(0)
+    words = [f"{other}{letter}!" for letter in letters for other in random.choice([*letters], 20)]
+    encoder = tokens.Encoder(tokenizer_of().to_str())
+    assert encoder._is_wordwise
+    ids = encoder.encode(Texts.of(pa.array([" ".join(words)]))).data
+    assert tuple(np.frombuffer(ids, "<u4").tolist()) == encode(" ".join(words))[:-1]
+
+
 def test_the_dot_product_pairs_examples_that_complement_each_other():
     """Two examples are all loss and two have none; a sequence has room for one of each."""
     bears_loss = np.repeat([True, True, False, False], 5)
@@ -92,7 +101,8 @@ def test_the_dot_product_pairs_examples_that_complement_each_other():
 def test_every_token_is_placed_once_within_the_limits(examples, limits):
     offsets, bears_loss = np.cumsum([0, *map(len, examples)]), np.concatenate(examples)
     placed = list(place_examples(offsets, bears_loss, limits))
-    assert [i for start, end, *_ in sorted(placed) for i in range(start, end)] == [*range(offsets[-1])]
+    covered = [token for start, end, *_ in sorted(placed) for token in range(start, end)]
+    assert covered == list(range(offsets[-1]))
     assert set(offsets[:-1]) <= {start for start, *_ in placed}
     for _, pieces in groupby(placed, lambda piece: piece[2]):
         masks = [bears_loss[start:end] for start, end, *_ in pieces]
@@ -110,7 +120,9 @@ def test_odd_rows_and_a_mass_of_repeats_survive_a_round_trip(spark, vocabulary,
 
 def test_the_packing_does_not_depend_on_partitioning(spark, vocabulary):
     rows = [(n, prose(n, 5 * n)) for n in range(80)]
-    one, many = (pack_documents(corpus(spark, rows, n), vocabulary, shard_bytes=40_000) for n in (1, 7))
+    one, many = (
+        pack_documents(corpus(spark, rows, n), vocabulary, shard_bytes=40_000) for n in (1, 7)
+    )
     assert_same_rows(one, rows_of(many))
 
 
