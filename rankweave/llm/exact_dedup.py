@@ -27,6 +27,8 @@ from rankweave.streaming.job import StreamJob
 # Every run of white space but the single space, which is the most common and needs no change.
 IRREGULAR_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
 
+HITS_PER_PART = 32
+
 # The stream stops after catching up, so executors need not keep its state open.
 STATE_SETTINGS = DISK_STATE_SETTINGS | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
@@ -90,25 +92,29 @@ class DuplicateIndex:
             )
 
     def _verified(self, claims: DataFrame, workspace: Workspace) -> DataFrame:
-        """Check the bytes of all hits, and give those that differ from their holder a new one.
+        """Compare the bytes of all hits with their holder's, and regroup digests that collide.
 
-        Copies collapse in each task before they are compared across tasks, so the text of a huge
-        group travels once per task.
+        A large group is compared in parts, each with its own copy of the holder's text.
         """
-        contents = self._rows().select(_locator(), _normalized_text())
+        contents = self._rows().select(_locator(), "text")
         hits = claims.where("group_size > 1").join(contents, "locator")
-        by_bytes = hits.groupBy("digest", "text", F.col("holder").alias("claimed"))
-        variants = workspace.keep(by_bytes.agg(*_holder_and_size()))
-        collided = variants.where("holder.locator != claimed.locator").select("digest")
+        hits = workspace.keep(hits.withColumn("text", _normalized_text()))
+        n_parts = f"ceil(group_size / {HITS_PER_PART})"
+        originals = hits.where("locator = holder.locator").selectExpr(
+            "digest", f"explode(sequence(0, {n_parts} - 1)) AS part", "text AS original"
+        )
+        parts = hits.selectExpr("digest", f"pmod(hash(locator), {n_parts}) AS part", "text")
+        differing = parts.join(originals, ["digest", "part"]).where("text != original")
+        collided = workspace.keep(differing.select("digest").distinct())
         if collided.isEmpty():
             return claims
-        regrouped = hits.drop("holder", "group_size").join(collided, "digest", "semi")
-        regrouped = regrouped.join(variants, ["digest", "text"]).select(claims.columns)
+        mixed = hits.drop("holder", "group_size").join(collided, "digest", "semi")
+        variants = mixed.groupBy("text").agg(*_holder_and_size())
+        regrouped = mixed.join(workspace.keep(variants), "text").select(claims.columns)
         return claims.join(collided, "digest", "anti").unionByName(regrouped)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        with self._updates.draft(batch_id=batch_id) as version:
-            version.write("holders", changed)
+        self._updates.append({"holders": changed}, batch_id=batch_id)
 
     def _rows(self) -> DataFrame:
         return self.spark.read.parquet(self.source)
