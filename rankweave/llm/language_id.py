@@ -30,6 +30,8 @@ NO_NGRAM = 0
 CHARS_PER_STEP = 2**15
 # The share of each language's profile that is spread evenly over all buckets.
 SMOOTHING = 0.01
+# No n-gram counts for more, or the rarer alphabet would decide a mixed text on its own.
+MAX_LOG_ODDS = 3
 # Margins are means over a text's letters and this many neutral ones, so short texts stay unsure.
 NEUTRAL_LETTERS = 4
 
@@ -55,14 +57,12 @@ class LanguageModel:
         n_letters = np.add.reduceat(letters != 0, offsets[:-1], dtype=np.int64)
         return totals / (n_letters[:, None] + NEUTRAL_LETTERS), n_letters
 
-    def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each language's probability, from the weighted logistic loss of its codeword."""
-        losses = sum(
+    def distances(self, margins: np.ndarray) -> np.ndarray:
+        """The weighted logistic loss of each text's margins against each language's codeword."""
+        return sum(
             np.logaddexp(0, -bit * margins) @ (self.loss_weights * (self.codewords == bit)).T
             for bit in (1, -1)
         )
-        odds = np.exp((losses.min(axis=1, keepdims=True) - losses) * margins.shape[1])
-        return odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_languages(docs: DataFrame, rows_per_language: int = 5000, seed: int = 0) -> LanguageModel:
@@ -94,23 +94,25 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 5000, seed: int = 0)
         return replace(model, loss_weights=_loss_weights(sample, model))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.8) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
     """``(doc_id, lang_pred, score, ambiguous)`` for every row, from its text alone.
 
-    ``score`` is the probability of the nearest codeword, and a text is ``ambiguous`` if that
-    leads the next by less than ``min_lead``. Of tied languages the first by name wins. A text that
-    is null or has no letter, or any text if no language was learned, is ``und`` with score 0.
+    ``score`` is the share by which the nearest codeword is nearer than the next. A text is
+    ``ambiguous`` below ``min_score``, as many mixed and very short ones are. Of tied languages the
+    first by name wins. A text that is null or has no letter, or any text if no language was
+    learned, is ``und`` with score 0.
     """
 
     def identify(texts: Texts) -> pa.StructArray:
         margins, n_letters = model.margins(texts)
-        # Two empty columns stand for "undetermined", so that there always is a runner-up.
-        chances = np.zeros((len(margins), 2 + len(model.languages)))
-        if model.languages:
-            chances[:, 2:] = model.decode(margins) * (n_letters > 0)[:, None]
-        names = pa.array([UNDETERMINED] * 2 + model.languages).take(chances.argmax(axis=1))
-        second, best = np.sort(chances)[:, -2:].T
-        fields = {"lang_pred": names, "score": best, "ambiguous": best - second < min_lead}
+        # Two more codewords, very far away, see to it that there is always a runner-up.
+        distances = np.pad(model.distances(margins), [(0, 0), (0, 2)], constant_values=1e300)
+        is_known = (n_letters > 0) & bool(model.languages)
+        choices = np.where(is_known, distances.argmin(axis=1), len(model.languages))
+        nearest, second = np.sort(distances)[:, :2].T
+        scores = is_known * (1 - nearest / second)
+        names = pa.array([*model.languages, UNDETERMINED]).take(choices)
+        fields = {"lang_pred": names, "score": scores, "ambiguous": scores < min_score}
         return pa.record_batch(fields).to_struct_array()
 
     found = per_text(docs.sparkSession, identify, RESULT_TYPE)
@@ -155,7 +157,7 @@ def _profiles(sample: DataFrame, n_languages: int) -> np.ndarray:
 def _log_odds(profiles: np.ndarray, codewords: np.ndarray) -> np.ndarray:
     """Naive Bayes weights for each bit. Within a side, all languages weigh the same."""
     one, other = (profiles.T @ (side / side.sum(axis=0)) for side in (codewords > 0, codewords < 0))
-    weights = np.log(one / other)
+    weights = np.log(one / other).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
     weights[NO_NGRAM] = 0
     # Multiples of 1/16 add up without rounding, so a score does not depend on batch boundaries.
     return np.ascontiguousarray(np.round(weights * 16) / 16, np.float32)
