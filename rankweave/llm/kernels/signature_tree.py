@@ -53,7 +53,7 @@ class Nodes(NamedTuple):
 
 
 def similar_pairs(left: Nodes, right: Nodes, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of nodes that may hold differently labelled sets of Jaccard similarity ``threshold``.
+    """The node pairs that may hold differently labelled sets as similar as ``threshold``.
 
     Only children of such pairs on the level above are looked at. Between leaves the test is exact.
     """

@@ -85,7 +85,7 @@ class Mixture:
 
     @classmethod
     def plan(cls, docs: DataFrame, n_tokens: Column, recipe: Recipe) -> Mixture:
-        """Count each row's ``n_tokens`` (0 if null), divide the budget and find where leaves end."""
+        """Count each row's ``n_tokens`` (0 if null), divide the budget and cut the prefixes."""
         counted = F.greatest(n_tokens.cast("bigint"), F.lit(0)).alias("n_tokens")
         sizes = materialize(_placed(docs, doc_id(), counted))
         leaves = sizes.groupBy("leaf", recipe.domain(), "lang", "source").agg(
@@ -102,7 +102,7 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """The selected rows, whole and with all their columns, once for each time they are taken."""
+        """The selected rows, whole and with all their columns, once per time they are taken."""
         return self._taken(_placed(self.docs, whole_row())).select("row.*")
 
     def _taken(self, rows: DataFrame) -> DataFrame:
@@ -151,10 +151,11 @@ def _share_out(children: DataFrame, level: str) -> DataFrame:
     totals = rated.withColumn("share", share).withColumn(
         "so_far", F.round(F.sum("share").over(by_scarcity)).cast("bigint")
     )
+    whole_share = F.col("so_far") - F.lag("so_far", 1, 0).over(by_scarcity)
     return totals.withColumns(
         {
             "target": F.col("target") * F.col("weight") / F.sum("weight").over(siblings),
-            "budget": F.least("capacity", F.col("so_far") - F.lag("so_far", 1, 0).over(by_scarcity)),
+            "budget": F.least("capacity", whole_share),
         }
     )
 
@@ -170,7 +171,7 @@ def _cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     drawn = join_groups(sizes, epochs.where("wanted > 0"), "leaf")
     drawn = drawn.withColumn("draw", recipe.draw("full_epochs"))
     drawn = drawn.withColumn("slice", F.expr("shiftright(draw, slice_bits)"))
-    slices = materialize(_where_filled(drawn, "slice").selectExpr("leaf", "slice AS last", "wanted"))
+    slices = materialize(_where_filled(drawn, "slice").selectExpr("leaf", "slice last", "wanted"))
     inside = join_groups(drawn.drop("wanted"), slices, "leaf").where("slice = last")
     ends = _where_filled(inside, "draw").selectExpr(
         "leaf", "draw AS last_draw", "wanted div n_rows AS last_tokens"
@@ -184,7 +185,8 @@ def _where_filled(rows: DataFrame, step: str) -> DataFrame:
         F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")
     )
     before = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("n_tokens")
-    return steps.withColumn("wanted", F.col("wanted") - before).where("wanted BETWEEN 1 AND n_tokens")
+    remaining = steps.withColumn("wanted", F.col("wanted") - before)
+    return remaining.where("wanted BETWEEN 1 AND n_tokens")
 
 
 def _placed(docs: DataFrame, *carried: Column) -> DataFrame:

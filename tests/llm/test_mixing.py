@@ -31,7 +31,8 @@ def budgets(spark, supplies: dict[str, int], **recipe) -> dict[str, int]:
 )
 def test_a_shortage_goes_to_siblings_before_ancestors(spark, supplies, expected):
     paths = ["web/en/a", "web/en/b", "web/de/a", "books/en/c"]
-    assert budgets(spark, dict(zip(paths, supplies)), token_budget=800) == dict(zip(paths, expected))
+    divided = budgets(spark, dict(zip(paths, supplies)), token_budget=800)
+    assert divided == dict(zip(paths, expected))
 
 
 def test_weights_and_epochs_shape_whole_budgets_that_add_up(spark):

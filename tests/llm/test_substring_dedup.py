@@ -61,7 +61,8 @@ def test_each_long_subsequence_is_in_one_window_with_its_min_hash(texts, min_len
     for low, high in zip(offsets, offsets[1:]):
         for start, end in combinations(range(low, high + 1), 2):
             if end - start >= min_length:
-                holders = center[(left <= start) & (start <= center) & (center < end) & (end <= right)]
+                inside = (left <= start) & (start <= center) & (center < end) & (end <= right)
+                holders = center[inside]
                 assert hashes[holders].tolist() == [hashes[start:end].min()]
 
 
@@ -71,7 +72,10 @@ def test_verbatim_and_near_repeats_go_and_the_rest_stays(spark):
     reworded = ["other" if place % 45 == 30 else word for place, word in enumerate(passage)]
     rewritten = ["other" if place % 9 == 0 else word for place, word in enumerate(passage)]
     versions = [passage, passage, reworded, rewritten, passage[:50], passage[:49]]
-    rows = [(n, f"{prose(10 + n, 100)} {' '.join(words)} {prose(20 + n, 70)}") for n, words in enumerate(versions)]
+    rows = [
+        (n, " ".join([prose(10 + n, 100), *words, prose(20 + n, 70)]))
+        for n, words in enumerate(versions)
+    ]
     gone = deduplicated(spark, [*rows, (6, " ".join(passage).upper())])
     assert gone[0] == gone[3] == gone[5] == set()
     assert gone[1] == gone[2] == set(range(100, 260))
@@ -102,5 +106,6 @@ def test_an_empty_table_gives_an_empty_result(spark):
 
 def test_the_query_holds_against_brute_force(spark, medium_dir):
     rows = rows_of(queries.read_corpus(spark, medium_dir))
-    gone = check_against_brute_force(rows, rows_of(queries.remove_similar_passages(spark, medium_dir)))
+    results = rows_of(queries.remove_similar_passages(spark, medium_dir))
+    gone = check_against_brute_force(rows, results)
     assert 0 < sum(map(bool, gone.values())) < len(rows) / 4

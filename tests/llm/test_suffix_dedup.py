@@ -50,7 +50,7 @@ def test_ranks_order_suffixes_like_their_bytes(parts, length):
 
 
 def test_a_worked_example(spark):
-    rows = [(2, "xx0123456789yy"), (1, "0123456789"), (3, "abababababab"), (4, "01234"), (5, "56789")]
+    rows = [(2, "xx0123456789yy"), (1, "0123456789"), (3, "ab" * 6), (4, "01234"), (5, "56789")]
     assert_same_rows(
         removed(spark, rows, 8),
         [
