@@ -5,12 +5,15 @@ one binary value per key bucket. The number of buckets grows with the corpus, so
 small, and a key adds at most one entry per send to its bucket however frequent it is.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,11 +22,13 @@ from rankweave.llm.corpus import DOC_KEY, tasks_for
 from rankweave.llm.kernels.runs import run_starts, scramble
 from rankweave.llm.kernels.text import Texts, in_blocks
 
-ENTRIES_PER_SEND = 2**19
-ENTRIES_PER_BUCKET = 2**19
+BYTES_PER_SEND = 2**24
+BYTES_PER_BUCKET = 2**24
 MIN_ENTRIES_PER_TASK = 2**13
 
+Entries = Iterator[np.ndarray]
 Emit = Callable[[pa.RecordBatch], np.ndarray]
+Combine = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def entries_of(entry_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -34,39 +39,60 @@ def entries_of(entry_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return entries
 
 
-def reduce_buckets(
-    texts: DataFrame,
-    entry_type: np.dtype,
-    n_entries: int,
-    emit: Emit,
-    combine: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-    reduce: Callable[[np.ndarray], pa.RecordBatch],
-) -> DataFrame:
-    """Turn blocks of keyed texts into about ``n_entries`` entries, and reduce them by bucket.
+@dataclass(frozen=True)
+class Exchange:
+    """One shuffle of entries into buckets.
 
     ``combine`` returns the entries to send and, for each, the number that picks its bucket.
     """
-    n_tasks = tasks_for(texts.sparkSession, n_entries // MIN_ENTRIES_PER_TASK)
-    n_buckets = n_tasks * (1 + n_entries // (n_tasks * ENTRIES_PER_BUCKET))
 
-    def send(batches: Batches) -> Batches:
-        for gathered in _gathered(map(emit, in_blocks(_without_repeats(batches)))):
-            entries, routes = combine(gathered)
-            yield _packed(entries, (scramble(routes.astype(np.uint64)) % n_buckets).astype(np.int32))
-
-    def receive(batches: Batches) -> Batches:
+    entry_type: np.dtype
+    combine: Combine
+    n_tasks: int
+    n_buckets: int
+
+    @classmethod
+    def sized(
+        cls, spark: SparkSession, entry_type: np.dtype, n_entries: int, combine: Combine
+    ) -> Exchange:
+        """An exchange for about ``n_entries`` entries."""
+        n_tasks = tasks_for(spark, n_entries // MIN_ENTRIES_PER_TASK)
+        buckets_per_task = 1 + n_entries * entry_type.itemsize // (n_tasks * BYTES_PER_BUCKET)
+        return cls(entry_type, combine, n_tasks, n_tasks * buckets_per_task)
+
+    def send(self, rows: DataFrame, produce: Callable[[Batches], Entries]) -> DataFrame:
+        """Shuffle the entries that each task makes of its rows."""
+
+        def pack(batches: Batches) -> Batches:
+            for gathered in _gathered(produce(batches)):
+                entries, routes = self.combine(gathered)
+                buckets = scramble(routes.astype(np.uint64)) % self.n_buckets
+                yield _packed(entries, buckets.astype(np.int32))
+
+        packed = rows.mapInArrow(pack, "bucket int, entries binary")
+        return packed.repartitionById(self.n_tasks, F.col("bucket")).sortWithinPartitions("bucket")
+
+    def send_texts(self, texts: DataFrame, emit: Emit, key: list[str] = DOC_KEY) -> DataFrame:
+        """:meth:`send` the entries of blocks of texts, which integer ``key`` columns tell apart."""
+        # What is combined depends on row order, so a retried task must see the same order.
+        ordered = texts.select(*key, "text").sortWithinPartitions(key)
+        return self.send(ordered, lambda rows: map(emit, in_blocks(_without_repeats(rows, key))))
+
+    def open(self, batches: Batches) -> Entries:
+        """In a task: the entries of one bucket after another, from rows that were sent."""
         for _, runs in groupby(in_runs(batches, "bucket"), key=lambda run: run[0]):
             packed = b"".join(Texts.of(rows["entries"]).data for _, rows in runs)
-            yield reduce(np.frombuffer(packed, entry_type))
+            yield np.frombuffer(packed, self.entry_type)
 
-    # What is combined depends on row order, so a retried task must see the same order.
-    ordered = texts.select(*DOC_KEY, "text").sortWithinPartitions(DOC_KEY)
-    sent = ordered.mapInArrow(send, "bucket int, entries binary")
-    buckets = sent.repartitionById(n_tasks, F.col("bucket")).sortWithinPartitions("bucket")
-    return buckets.mapInArrow(receive, from_arrow_schema(reduce(np.zeros(0, entry_type)).schema))
+    def receive(self, sent: DataFrame, reduce: Callable[[np.ndarray], pa.RecordBatch]) -> DataFrame:
+        """The rows that ``reduce`` makes of each bucket."""
+        schema = from_arrow_schema(reduce(np.zeros(0, self.entry_type)).schema)
+        return sent.mapInArrow(lambda batches: map(reduce, self.open(batches)), schema)
 
 
-def repeated_entries(texts: DataFrame, entry_type: np.dtype, n_entries: int, emit: Emit) -> DataFrame:
+def repeated_entries(
+    texts: DataFrame, entry_type: np.dtype, n_entries: int, emit: Emit
+) -> DataFrame:
     """A row for each entry whose key occurs more than once, or whose field ``repeated`` is set."""
 
     def combine(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +108,8 @@ def repeated_entries(texts: DataFrame, entry_type: np.dtype, n_entries: int, emi
         names = [name for name in entry_type.names if name != "repeated"]
         return pa.record_batch({name: entries[name][repeated] for name in names})
 
-    return reduce_buckets(texts, entry_type, n_entries, emit, combine, reduce)
+    exchange = Exchange.sized(texts.sparkSession, entry_type, n_entries, combine)
+    return exchange.receive(exchange.send_texts(texts, emit), reduce)
 
 
 def _twins(keys: np.ndarray) -> np.ndarray:
@@ -92,22 +119,22 @@ def _twins(keys: np.ndarray) -> np.ndarray:
     return order[np.stack([later - 1, later])]
 
 
-def _without_repeats(batches: Batches) -> Batches:
-    """Skip rows with the same document key as the row before."""
+def _without_repeats(batches: Batches, text_key: list[str]) -> Batches:
+    """Skip rows with the same key as the row before."""
     previous = None
     for batch in batches:
-        keys = [batch[name].to_numpy() for name in DOC_KEY]
+        keys = [batch[name].to_numpy() for name in text_key]
         is_new = run_starts(*keys)
         is_new[0], previous = [key[0] for key in keys] != previous, [key[-1] for key in keys]
         yield batch if is_new.all() else batch.filter(is_new)
 
 
-def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+def _gathered(parts: Entries) -> Entries:
     waiting, n_waiting = [], 0
     for part in parts:
         waiting.append(part)
-        n_waiting += len(part)
-        if n_waiting >= ENTRIES_PER_SEND:
+        n_waiting += part.nbytes
+        if n_waiting >= BYTES_PER_SEND:
             yield np.concatenate(waiting)
             waiting, n_waiting = [], 0
     if n_waiting:

@@ -27,14 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, flatten, in_runs, in_slices
-from rankweave.llm.corpus import (
-    DOC_KEY,
-    Workspace,
-    keep_documents,
-    keyed_texts,
-    per_text,
-)
-from rankweave.llm.exchange import entries_of, reduce_buckets
+from rankweave.llm.corpus import DOC_KEY, Workspace, keep_documents, keyed_texts, per_text
+from rankweave.llm.exchange import Exchange, entries_of
 from rankweave.llm.kernels.runs import count_per_group, offsets_of, owners, run_starts
 from rankweave.llm.kernels.signature_tree import Nodes, similar_pairs
 from rankweave.llm.kernels.text import Texts
@@ -49,6 +43,7 @@ BYTES_PER_WORD = 6
 SCREEN_MARGIN = 0.15
 SHARED = -1
 OWNED_SHINGLE = np.dtype([("key", "i8"), ("tag", "i8"), ("size", "i4")])
+OWNED_COUNT = np.dtype([("key", "i8"), ("size", "i4"), ("n_owned", "i4")])
 
 # A set weighs this many tokens more than it has, which bounds the sets in a tree.
 SET_WEIGHT = 64
@@ -152,15 +147,13 @@ class JaccardJoin:
             tags, sizes = block["tag"].to_numpy()[rows], np.diff(offsets)[rows]
             return entries_of(OWNED_SHINGLE, key=tokens[screened], tag=tags, size=sizes)
 
-        def combine(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            entries = _one_per_shingle(entries)
-            return entries, entries["key"]
-
-        n_entries = int(n_bytes * share) // BYTES_PER_WORD
-        owned = reduce_buckets(texts, OWNED_SHINGLE, n_entries, emit, combine, _count_owned)
-        totals = owned.groupBy("tag", "size").agg(F.sum("n_owned").alias("n_owned"))
+        spark, n_entries = texts.sparkSession, int(n_bytes * share) // BYTES_PER_WORD
+        by_shingle = Exchange.sized(spark, OWNED_SHINGLE, n_entries, _one_per_shingle)
+        by_text = Exchange.sized(spark, OWNED_COUNT, n_entries, _one_per_text)
+        shingles = by_shingle.send_texts(texts, emit)
+        counts = by_text.send(shingles, lambda rows: map(_credit_owners, by_shingle.open(rows)))
         alone = F.col("size") - F.col("n_owned") < _least_overlap(self.threshold)
-        return totals.where(alone).drop("n_owned")
+        return by_text.receive(counts, _totals).where(alone).selectExpr("key AS tag", "size")
 
     def _sets(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         def shingles(block: Texts) -> pa.ListArray:
@@ -209,7 +202,7 @@ class JaccardJoin:
         return number_rows(sets, order, "place", weight="weight").rows.withColumn("tree", middle)
 
     def _prefixes(self, forest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The tokens by which a set looks for smaller sets, and those by which larger ones find it."""
+        """The tokens by which a set seeks smaller sets, and those by which larger ones find it."""
 
         def prefix(overlap: Fraction) -> DataFrame:
             length = F.greatest(F.size("tokens") - _least_overlap(overlap) + 1, F.lit(0))
@@ -219,7 +212,7 @@ class JaccardJoin:
         return prefix(self.threshold), prefix(2 * self.threshold / (1 + self.threshold))
 
     def _scouting(self, forest: DataFrame) -> DataFrame:
-        """Every set visits its own tree, and one set per token and tree visits the token's first."""
+        """Each set visits its own tree, and one set per token and tree the token's first tree."""
         scouts = self._prefixes(forest)[1].groupBy("token", "tree").agg(F.min("node").alias("node"))
         firsts = scouts.groupBy("token").agg(F.min("tree").alias("tree"), F.count("*").alias("n"))
         away = scouts.drop("tree").join(firsts.where("n > 1"), "token")
@@ -270,7 +263,7 @@ def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[is_new], offsets_of(count_per_group(is_new, offsets))
 
 
-def _one_per_shingle(entries: np.ndarray) -> np.ndarray:
+def _one_per_shingle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keep one entry of each shingle, and mark it if the shingle is in different texts."""
     order = np.argsort(entries["key"])
     keys = entries["key"][order]
@@ -281,16 +274,27 @@ def _one_per_shingle(entries: np.ndarray) -> np.ndarray:
     chosen = np.sort(order[is_first])
     entries = entries.take(chosen)
     entries["size"][shared[chosen]] = SHARED
-    return entries
+    return entries, entries["key"]
+
+
+def _credit_owners(bucket: np.ndarray) -> np.ndarray:
+    """A count of one for the text of each shingle that no other text has."""
+    shingles, _ = _one_per_shingle(bucket)
+    owned = shingles.compress(shingles["size"] != SHARED)
+    return entries_of(OWNED_COUNT, key=owned["tag"], size=owned["size"], n_owned=1)
+
+
+def _one_per_text(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tags = pa.array(counts["key"]).dictionary_encode()
+    codes, keys = tags.indices.to_numpy(), tags.dictionary.to_numpy()
+    sums = entries_of(OWNED_COUNT, key=keys, n_owned=np.bincount(codes, counts["n_owned"]))
+    sums["size"][codes] = counts["size"]
+    return sums, keys
 
 
-def _count_owned(entries: np.ndarray) -> pa.RecordBatch:
-    entries = _one_per_shingle(entries)
-    owned = entries["size"] != SHARED
-    tags = pa.array(entries["tag"][owned]).dictionary_encode()
-    codes, sizes = tags.indices.to_numpy(), np.zeros(len(tags.dictionary), np.int32)
-    sizes[codes] = entries["size"][owned]
-    return pa.record_batch({"tag": tags.dictionary, "size": sizes, "n_owned": np.bincount(codes)})
+def _totals(bucket: np.ndarray) -> pa.RecordBatch:
+    sums, _ = _one_per_text(bucket)
+    return pa.record_batch({name: sums[name] for name in OWNED_COUNT.names})
 
 
 def _meet(batches: Batches, threshold: Fraction) -> Batches:
