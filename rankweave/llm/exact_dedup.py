@@ -117,7 +117,9 @@ class DuplicateIndex:
         self._updates.append({"holders": changed}, batch_id=batch_id)
 
     def _rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.source)
+        # Any other column could hide the file metadata that locators are made of.
+        schema = self.spark.read.parquet(self.source).select("doc_id", "text").schema
+        return self.spark.read.schema(schema).parquet(self.source)
 
     def _digest(self) -> Column:
         return F.substring("text_sha256", 1, self.digest_chars).alias("digest")

@@ -20,6 +20,8 @@ NAME_SOUNDS = {
 # How women's family names end in Russian and in Greek.
 FEMALE_FAMILY_ENDINGS = ("а", "я", "α", "ά", "η", "ή", "ου", "ού")
 
+_alphabets: dict[str, str] = {}
+
 
 def shape_of(mention: Mention) -> str:
     """What a surrogate has to keep: a name's role, gender and script, or else character classes."""
@@ -88,12 +90,12 @@ def _invent_name(
 
 def _alphabet(char: str) -> str:
     """The letters or digits of the same case in the same block of Unicode; a sign stands alone."""
-    if not char.isalnum():
-        return char
-    block, category = ord(char) // 128 * 128, unicodedata.category(char)
-    neighbors = map(chr, range(block, block + 128))
-    alike = (other for other in neighbors if unicodedata.category(other) == category)
-    return "".join(other for other in alike if _script(other) == _script(char))
+    if char not in _alphabets:
+        block, like = ord(char) // 128 * 128, (unicodedata.category(char), _script(char))
+        neighbors = map(chr, range(block, block + 128)) if char.isalnum() else char
+        alike = (c for c in neighbors if (unicodedata.category(c), _script(c)) == like)
+        _alphabets[char] = "".join(alike)
+    return _alphabets[char]
 
 
 def _script(char: str) -> str:

@@ -19,6 +19,7 @@ from rankweave.llm.corpus import DOC_KEY, doc_id, keyed_texts, per_text
 from rankweave.llm.kernels.network import Network, fit_network
 from rankweave.llm.kernels.runs import owners
 from rankweave.llm.kernels.text import WHITESPACE, Texts, in_blocks
+from rankweave.storage import materialize
 
 # Runs of letters, of digits and of other signs are separate words. Case is kept, since it tells.
 TOKEN_CLASSES = bytes(
@@ -66,9 +67,11 @@ def fit_quality(
     word_vectors = learn_word_vectors(texts, settings)
     pooled = per_text(spark, lambda block: as_lists(_pool(block, word_vectors)), "array<float>")
 
-    draw, most = F.xxhash64(F.lit(settings.seed), "doc_id"), settings.max_labelled_rows
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), 2**52) / 2**52
     known = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(F.min("quality").alias("label"))
-    chosen = known.join(texts.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(most)
+    known = materialize(known.join(texts.select("doc_id").distinct(), "doc_id"))
+    most = settings.max_labelled_rows
+    chosen = known.where(draw * known.count() < 2 * most).orderBy(draw).limit(most)
     examples = texts.join(F.broadcast(chosen), "doc_id").withColumn("text", pooled)
     # Rows can share an id, so the bound is applied to the documents as well as to the labels.
     sample = examples.dropDuplicates(DOC_KEY).orderBy(draw, "tag").limit(most).toArrow()

@@ -9,7 +9,7 @@ from rankweave.session import small_frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "id tag row kept score group n_words tokens size key epoch locator a.b".split()
+CLASHING = "id tag row kept score group n_words locator size key epoch _metadata a.b".split()
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
