@@ -14,16 +14,17 @@ Better", ACL 2022). One array over the corpus would fit nowhere, so it is built
 Hashes only route. Bytes decide what is equal, so the result is exact.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, in_slices, in_tables
 from rankweave.llm.corpus import DOC_KEY, Workspace, keyed_texts, text_bytes
-from rankweave.llm.exchange import entries_of, repeated_entries
+from rankweave.llm.exchange import Exchange, entries_of, repeated_entries
 from rankweave.llm.kernels.deep_shallow import suffix_ranks
 from rankweave.llm.kernels.runs import merge_spans, ranges, run_starts, scramble
 from rankweave.llm.kernels.text import Texts, eight_byte_words, in_blocks, without_spans
@@ -84,14 +85,18 @@ def remove_repeats(
         )
         in_buckets = sort_across_tasks(segments, "key", F.xxhash64("text"))
         firsts = workspace.keep(in_buckets.mapInArrow(sort, FIRSTS_SCHEMA))
-        firsts = _by_document(_settled(firsts, min_bytes), "firsts")
-        verdicts = suspects.join(firsts, DOC_KEY, "left").select(
-            *DOC_KEY,
-            *(
-                F.col(f"{runs}.{field}").alias(f"{runs}_{field}")
-                for runs in ("suspects", "firsts")
-                for field in ("start", "n_windows")
-            ),
+        beaten = workspace.keep(_beaten(firsts.where("unsettled IS NOT NULL"), min_bytes))
+        verdicts = (
+            suspects.join(_by_document(firsts.drop("unsettled"), "firsts"), DOC_KEY, "left")
+            .join(_by_document(beaten, "beaten"), DOC_KEY, "left")
+            .selectExpr(
+                *DOC_KEY,
+                *(
+                    f"{runs}.{field} AS {runs}_{field}"
+                    for runs in ("suspects", "firsts", "beaten")
+                    for field in ("start", "n_windows")
+                ),
+            )
         )
         verdicts = materialize(workspace.keep(verdicts))
     return texts.join(verdicts, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
@@ -100,19 +105,48 @@ def remove_repeats(
 def _by_document(runs: DataFrame, name: str) -> DataFrame:
     """Each document's runs of windows as one array, which is shorter than its text."""
     fields = [column for column in runs.columns if column not in DOC_KEY]
-    return runs.repartition(*DOC_KEY).groupBy(DOC_KEY).agg(F.collect_set(F.struct(fields)).alias(name))
+    grouped = runs.repartition(*DOC_KEY).groupBy(DOC_KEY)
+    return grouped.agg(F.collect_set(F.struct(fields)).alias(name))
 
 
-def _settled(firsts: DataFrame, width: int) -> DataFrame:
-    """Merge the winners of buckets that were sorted in several parts, as a hot anchor's is."""
-    windows = firsts.where("unsettled IS NOT NULL").selectExpr(
-        "*", "explode(sequence(0, n_windows - 1)) AS step"
-    )
-    earliest = windows.groupBy(F.expr(f"substring(unsettled, step + 1, {width})")).agg(
-        F.expr("min(struct(id, tag, start + step AS start)) AS place")
-    )
-    whole = firsts.where("unsettled IS NULL").drop("unsettled")
-    return whole.unionByName(earliest.selectExpr("place.*", "1 AS n_windows"))
+def _beaten(unsettled: DataFrame, width: int) -> DataFrame:
+    """The windows that came first in one part of a divided bucket, but not in the whole.
+
+    The bucket of a hot anchor is too large for one sort. The winners of its parts are therefore
+    sorted once more, in buckets by a hash of the whole window.
+    """
+    place = [*DOC_KEY, "start"]
+    window = np.dtype([("key", "u8"), *((name, "i8") for name in place), ("bytes", "u1", width)])
+
+    def emit(block: pa.RecordBatch) -> np.ndarray:
+        (data, offsets), counts = Texts.of(block["text"]), block["n_windows"].to_numpy()
+        starts = ranges(offsets[:-1], counts)
+        words = eight_byte_words(data)[starts + np.r_[0 : width - 8 : 8, width - 8][:, None]]
+        return entries_of(
+            window,
+            key=reduce(lambda mixed, word: scramble(mixed) + word, words),
+            **{name: np.repeat(block[name].to_numpy(), counts) for name in DOC_KEY},
+            start=ranges(block["start"].to_numpy(), counts),
+            bytes=sliding_window_view(np.frombuffer(data, np.uint8), width)[starts],
+        )
+
+    def find_losers(windows: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort([windows[name] for name in reversed(place)])
+        order = order[run_starts(*(windows[name][order] for name in place))]
+        lengths, data = np.full(len(order), width), windows["bytes"].tobytes()
+        ranks = suffix_ranks(data, order * width, lengths, windows["key"][order])
+        losers = np.delete(order, _first_of_each(ranks))
+        columns = {name: windows[name][losers] for name in place}
+        return pa.record_batch(columns | {"n_windows": np.ones(len(losers), np.int64)})
+
+    def reduce_bucket(windows: np.ndarray) -> pa.RecordBatch:
+        _, groups, sizes = np.unique(windows["key"], return_inverse=True, return_counts=True)
+        return find_losers(windows.compress(sizes[groups] > 1))
+
+    n_windows = unsettled.agg(F.sum("n_windows")).first()[0] or 0
+    exchange = Exchange.sized(unsettled.sparkSession, window, n_windows, lambda w: (w, w["key"]))
+    runs = unsettled.withColumnRenamed("unsettled", "text")
+    return exchange.receive(exchange.send_texts(runs, emit, [*place, "n_windows"]), reduce_bucket)
 
 
 def _anchor_bytes(width: int) -> int:
@@ -226,7 +260,8 @@ def _cut(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
         if block["suspects_start"][row].is_valid:
             # First occurrences lie inside the suspects, so the boundaries of both alternate.
             edges = np.sort(np.concatenate([*runs("suspects", row), *runs("firsts", row)]))
-            begins, stops = edges.reshape(-1, 2)[edges[::2] < edges[1::2]].T
+            repeats = edges.reshape(-1, 2)[edges[::2] < edges[1::2]].T
+            begins, stops = np.hstack([repeats, runs("beaten", row)])
             starts, ends = (side.tolist() for side in merge_spans(begins, stops + width - 1))
         spans.append(list(zip(starts, ends)))
         kept.append(without_spans(text, starts, ends))
