@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.llm.kernels.text import BLOCK_BYTES, Texts, block_slices
+from rankweave.kernels.arrays import Batches
+from rankweave.llm.kernels.runs import slices_by_size
+from rankweave.llm.kernels.text import BLOCK_BYTES, Texts, block_slices, in_blocks
 from rankweave.operators import joins
 from rankweave.session import shuffle_partitions
 from rankweave.storage import Scratch
@@ -102,6 +105,30 @@ def per_text(
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
 
 
+def cut_out(rows: DataFrame) -> DataFrame:
+    """A row per element of ``spans``, whose ``text`` runs from its ``byte_start`` to ``byte_end``.
+
+    Exploding and then taking substrings would copy the whole text for every span, which takes
+    quadratic time on a long document.
+    """
+    others = [name for name in rows.columns if name not in ("text", "spans")]
+
+    def cut(batches: Batches) -> Batches:
+        for block in in_blocks(batches):
+            data, offsets = Texts.of(block["text"])
+            spans, parents = block["spans"].flatten(), block["spans"].value_parent_indices()
+            edges = [spans.field(name).to_numpy() for name in ("byte_start", "byte_end")]
+            edges = np.stack(edges) + offsets[parents.to_numpy()]
+            for some in slices_by_size(edges[1] - edges[0], ARROW_BATCH_BYTES):
+                parts = [data[start:end] for start, end in zip(*edges[:, some].tolist())]
+                carried = block.select(others).take(parents[some]).columns
+                yield pa.record_batch([*carried, *spans[some].flatten(), parts], names)
+
+    schema = rows.select(*others, F.inline("spans"), F.col("text").cast("binary")).schema
+    names = schema.names
+    return rows.mapInArrow(cut, schema)
+
+
 class Workspace(Scratch):
     """Scratch tables whose shuffle files are released as soon as the table is written.
 

@@ -1,6 +1,7 @@
 """Index arithmetic on arrays that hold many groups end to end."""
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def slices_by_size(sizes: np.ndarray, target: int) -> Iterator[slice]:
+    """Divide elements into slices that add up to under twice ``target``, or have one element."""
+    is_first = run_starts(offsets_of(sizes)[:-1] // target) | (sizes > target)
+    return starmap(slice, pairwise([*np.flatnonzero(is_first).tolist(), len(sizes)]))
+
+
 def count_per_group(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many elements of each group are set."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))

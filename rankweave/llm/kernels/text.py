@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from rankweave.kernels.arrays import Batches
-from rankweave.llm.kernels.runs import offsets_of, ranges, run_starts, scramble
+from rankweave.llm.kernels.runs import offsets_of, ranges, run_starts, scramble, slices_by_size
 
 BLOCK_BYTES = 2**19
 LONG_WORD_BYTES = 32
@@ -113,10 +113,7 @@ class Words(NamedTuple):
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Divide rows into blocks of under twice ``block_bytes``; a longer text stands alone."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    is_first = run_starts(offsets_of(lengths)[:-1] // block_bytes) | (lengths > block_bytes)
-    for start, end in pairwise([*np.flatnonzero(is_first).tolist(), len(texts)]):
-        yield slice(start, end)
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes)
 
 
 def in_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Batches:

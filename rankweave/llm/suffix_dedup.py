@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, in_slices, in_tables
-from rankweave.llm.corpus import DOC_KEY, Workspace, keyed_texts, text_bytes
+from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, keyed_texts, text_bytes
 from rankweave.llm.exchange import Exchange, entries_of, repeated_entries
 from rankweave.llm.kernels.deep_shallow import suffix_ranks
 from rankweave.llm.kernels.runs import merge_spans, ranges, run_starts, scramble
@@ -79,10 +79,12 @@ def remove_repeats(
 
     with Workspace(docs.sparkSession) as workspace:
         suspects = workspace.keep(_by_document(repeated, "suspects"))
-        segments = texts.dropDuplicates(DOC_KEY).join(suspects, DOC_KEY)
-        segments = segments.select(*DOC_KEY, "text", F.inline("suspects")).withColumn(
-            "text", F.expr(f"substring(text, start + 1, n_windows + {min_bytes - 1})")
-        )
+        spans = f"""transform(suspects, s -> struct(
+            s.key, s.periodic, s.start byte_start, s.start + s.n_windows + {min_bytes - 1} byte_end
+        )) AS spans"""
+        located = texts.dropDuplicates(DOC_KEY).join(suspects, DOC_KEY)
+        segments = cut_out(located.selectExpr(*DOC_KEY, "text", spans))
+        segments = segments.withColumnRenamed("byte_start", "start").drop("byte_end")
         in_buckets = sort_across_tasks(segments, "key", F.xxhash64("text"))
         firsts = workspace.keep(in_buckets.mapInArrow(sort, FIRSTS_SCHEMA))
         beaten = workspace.keep(_beaten(firsts.where("unsettled IS NOT NULL"), min_bytes))

@@ -78,6 +78,12 @@ def test_of_two_texts_under_one_id_only_one_keeps_a_shared_passage(spark):
     assert sorted(len(kept) for *_, kept in results) == [2, len(passage) + 2]
 
 
+def test_a_copy_of_a_very_long_text_goes_as_one_span(spark):
+    text = prose(5, 400_000)
+    expected = [(1, len(text), [], text.encode()), (2, len(text) + 1, [[1, len(text) + 1]], b"!")]
+    assert_same_rows(removed(spark, [(1, text), (2, f"!{text}")], 100), expected)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert removed(spark, [], 100) == []
 
