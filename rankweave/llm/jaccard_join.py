@@ -178,8 +178,8 @@ class JaccardJoin:
     def _link(self, sets: DataFrame, count_links: bool, workspace: Workspace) -> DataFrame:
         """``(node, label, n_links)``, where connected sets have the same label.
 
-        Unless links are counted, a first round of a few visits per set connects most of each
-        group. The complete round then compares only sets whose labels still differ, so a huge
+        Unless links are counted, a first pass of a few visits per set connects most of each
+        group. The complete pass then compares only sets whose labels still differ, so a huge
         group of near copies does not cost the square of its size.
         """
         sets = sets.withColumn("label", F.col("node"))

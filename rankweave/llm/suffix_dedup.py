@@ -162,7 +162,7 @@ def _anchors(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
         mixed = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15)
         hashes, size = (mixed ^ (mixed >> np.uint64(29))) + hashes[size:], 2 * size
     hashes = scramble(hashes)
-    position_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    position_mask = np.uint64(2 ** (WINDOWS_PER_STEP + width).bit_length() - 1)
     smallest = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64)
     covered, choices = 1, width - size + 1
     while covered < choices:
