@@ -16,7 +16,7 @@ from rankweave.jobs.factorize import evaluate_export, factorize_files
 from rankweave.session import build_session
 from rankweave.sources.rating_files import READERS, read_ratings
 from rankweave.sources.versions import VersionedFolder
-from rankweave.storage import materialize
+from rankweave.storage import Scratch
 from rankweave.training.config import PER_UPDATE, SCHEDULES, TrainingConfig
 
 JOB_FAILURES = (AnalysisException, BadInputError, DivergedError, NotConvergedError, ResumeError)
@@ -81,9 +81,9 @@ def _factorize(options: argparse.Namespace) -> None:
 
 
 def _evaluate(options: argparse.Namespace) -> None:
-    parsed = read_ratings(build_session(), options.input, options.reader)
-    ratings = materialize(parsed.ratings.drop("file_name"))
-    figures = evaluate_export(ratings, options.w_path, options.h_path).first()
+    with Scratch(build_session()) as scratch:
+        parsed = read_ratings(scratch.spark, options.input, options.reader, scratch)
+        figures = evaluate_export(parsed.ratings, options.w_path, options.h_path).first()
     for name, value in figures.asDict().items():
         print(f"{name}: {value}")
 
