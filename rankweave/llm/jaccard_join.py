@@ -178,7 +178,7 @@ class JaccardJoin:
     def _link(self, sets: DataFrame, count_links: bool, workspace: Workspace) -> DataFrame:
         """``(node, label, n_links)``, where connected sets have the same label.
 
-        Unless links are counted, a first pass of a few visits per set connects most of each
+        Unless links are counted, a first pass of two visits per set connects most of each
         group. The complete pass then compares only sets whose labels still differ, so a huge
         group of near copies does not cost the square of its size.
         """
@@ -207,28 +207,38 @@ class JaccardJoin:
         def prefix(overlap: Fraction) -> DataFrame:
             length = F.greatest(F.size("tokens") - _least_overlap(overlap) + 1, F.lit(0))
             token = F.explode(F.slice("tokens", 1, length.cast("int"))).alias("token")
-            return forest.select("node", "label", "tree", token)
+            n_shared = F.size("tokens").alias("n_shared")
+            return forest.select("node", "label", "tree", "size", n_shared, token)
 
         return prefix(self.threshold), prefix(2 * self.threshold / (1 + self.threshold))
 
     def _scouting(self, forest: DataFrame) -> DataFrame:
-        """Each set visits its own tree, and one set per token and tree the token's first tree."""
-        scouts = self._prefixes(forest)[1].groupBy("token", "tree").agg(F.min("node").alias("node"))
-        firsts = scouts.groupBy("token").agg(F.min("tree").alias("tree"), F.count("*").alias("n"))
-        away = scouts.drop("tree").join(firsts.where("n > 1"), "token")
-        return forest.select("node", "tree").union(away.select("node", "tree"))
+        """Every set visits its own tree, and that of its likeliest partner.
+
+        That is the candidate with the fewest tokens of its own, as the original of copies has.
+        """
+        seeking, findable = self._prefixes(forest)
+        hubs = findable.groupBy("token").agg(F.expr("min(struct(size - n_shared, tree)) AS hub"))
+        away = lookup(seeking, hubs, "token").groupBy("node").agg(F.expr("min(hub).tree"))
+        return forest.select("node", "tree").union(away)
 
     def _all_visits(self, forest: DataFrame) -> DataFrame:
         """Every set visits each tree in which a set with another label could be linked with it."""
         seeking, findable = self._prefixes(forest)
         homes = findable.groupBy("token", "tree").agg(
-            F.expr("if(min(label) = max(label), min(label), NULL) AS only_label")
+            F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
+            F.expr("min(size) AS smallest"),
         )
-        kinds = homes.select("token", "only_label").distinct()
+        kinds = homes.groupBy("token", "only_label").agg(F.expr("min(smallest) AS smallest"))
         foreign = ~F.col("label").eqNullSafe(F.col("only_label"))
-        calls = seeking.drop("tree").join(kinds, "token").where(foreign)
+        within_reach = F.expr(
+            f"n_shared * {self.threshold.denominator}L "
+            f">= (size + smallest - n_shared) * {self.threshold.numerator}L"
+        )
+        calls = seeking.drop("tree").join(kinds, "token").where(foreign & within_reach)
         address = F.struct("token", "only_label").alias("address")
-        return calls.select("node", address).join(homes.select("tree", address), "address")
+        calls = calls.select("node", "size", "n_shared", address)
+        return calls.join(homes.select("tree", "smallest", address), "address").where(within_reach)
 
     def _traverse(self, forest: DataFrame, visits: DataFrame) -> DataFrame:
         """Edges ``(a, b)`` between labels, and rows with a share of the ``n_links`` of node ``a``.

@@ -88,7 +88,15 @@ def test_skipping_connected_sets_loses_no_group(spark, as_if_huge):
     assert_same_rows(groups, [row[:-1] for row in by_brute_force(tangled_rows())])
 
 
-def test_a_large_group_of_near_copies_takes_few_visits_per_document(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "variant, n_linked",
+    [
+        pytest.param(lambda text, n: edited(text, n, 1), 1500, id="all similar"),
+        pytest.param(lambda text, n: edited(text, n, 4 * (n > 0)), 1500, id="similar to the first"),
+        pytest.param(lambda text, n: f"{text} {prose(n, n // 20)}", 980, id="ever longer tails"),
+    ],
+)
+def test_a_large_group_takes_few_visits_per_document(spark, monkeypatch, variant, n_linked):
     n_visits, traverse = [], JaccardJoin._traverse
 
     def counting(self, forest, visits):
@@ -96,9 +104,9 @@ def test_a_large_group_of_near_copies_takes_few_visits_per_document(spark, monke
         return traverse(self, forest, visits)
 
     monkeypatch.setattr(JaccardJoin, "_traverse", counting)
-    docs = corpus(spark, [(n, edited(prose(0, 150), n, 1)) for n in range(1500)])
-    groups = JaccardJoin(tokens_per_tree=4000).groups(docs)
-    assert rows_of(groups.select("component_id", "component_size").distinct()) == [(0, 1500)]
+    docs = corpus(spark, [(n, variant(prose(0, 150), n)) for n in range(1500)])
+    groups = JaccardJoin(tokens_per_tree=4000).groups(docs).select("doc_id", "component_id")
+    assert_same_rows(groups, [(n, 0 if n < n_linked else n) for n in range(1500)])
     assert sum(n_visits) < 3 * 1500
 
 
