@@ -32,10 +32,10 @@ TRIAL_KEY = "public key for trials"
 # A default mix, which favors a few curated sources over the web and thins out English.
 RECIPE = Recipe(
     domains={
-        **dict.fromkeys(["src1", "src2", "src3"], "reference"),
+        **dict.fromkeys(["src1", "src2", "src3"], "books"),
         **dict.fromkeys(["src4", "src5", "src6", "src7", "src8"], "news"),
     },
-    domain_weights={"web": 0.6, "news": 0.2, "reference": 0.2},
+    domain_weights={"web": 0.6, "news": 0.2, "books": 0.2},
     language_weights={"en": 3.0},
     source_weights={"src0": 4.0},
     corpus_share=0.7,

@@ -15,6 +15,7 @@ Hashes only route. Bytes decide what is equal, so the result is exact.
 """
 
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -88,20 +89,13 @@ def remove_repeats(
         in_buckets = sort_across_tasks(segments, "key", F.xxhash64("text"))
         firsts = workspace.keep(in_buckets.mapInArrow(sort, FIRSTS_SCHEMA))
         beaten = workspace.keep(_beaten(firsts.where("unsettled IS NOT NULL"), min_bytes))
-        verdicts = (
-            suspects.join(_by_document(firsts.drop("unsettled"), "firsts"), DOC_KEY, "left")
-            .join(_by_document(beaten, "beaten"), DOC_KEY, "left")
-            .selectExpr(
-                *DOC_KEY,
-                *(
-                    f"{runs}.{field} AS {runs}_{field}"
-                    for runs in ("suspects", "firsts", "beaten")
-                    for field in ("start", "n_windows")
-                ),
-            )
-        )
-        verdicts = materialize(workspace.keep(verdicts))
-    return texts.join(verdicts, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
+        outcomes = suspects
+        for name, runs in (("firsts", firsts.drop("unsettled")), ("beaten", beaten)):
+            outcomes = outcomes.join(_by_document(runs, name), DOC_KEY, "left")
+        fields = product(("suspects", "firsts", "beaten"), ("start", "n_windows"))
+        arrays = (f"{name}.{field} AS {name}_{field}" for name, field in fields)
+        outcomes = materialize(workspace.keep(outcomes.selectExpr(*DOC_KEY, *arrays)))
+    return texts.join(outcomes, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
 
 
 def _by_document(runs: DataFrame, name: str) -> DataFrame:

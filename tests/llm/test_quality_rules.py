@@ -86,5 +86,5 @@ def test_the_query_rejects_junk_and_keeps_clean_documents(spark, medium_dir):
     expected = [(doc_id, *by_brute_force(text)) for doc_id, text, *_ in rows_of(docs)]
     assert_same_rows(judged.select(BASE_COLUMNS), expected)
     labelled = judged.join(queries.read_corpus(spark, medium_dir, "labels"), "doc_id")
-    verdicts = rows_of(labelled.where("NOT base_failed").select("quality", "kept").distinct())
-    assert sorted(verdicts) == [(0, False), (1, True)]
+    outcomes = rows_of(labelled.where("NOT base_failed").select("quality", "kept").distinct())
+    assert sorted(outcomes) == [(0, False), (1, True)]
