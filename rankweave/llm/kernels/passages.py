@@ -38,6 +38,12 @@ def content_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     return totals[length:] - totals[:-length]
 
 
+def occur_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``numpy.isin`` for short arrays, on which that has too much overhead."""
+    others = np.sort(others)
+    return others.take(others.searchsorted(values), mode="clip") == values
+
+
 def similar_passages(
     target: np.ndarray, source: np.ndarray, min_length: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:

@@ -15,7 +15,8 @@ Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023). The tokens are wo
 
 So every verbatim repeat is found, and nothing is removed unchecked. Near repeats are found with
 high probability: at the defaults, a shortest passage right at the threshold has enough equal
-min-hashes in 99.5% of cases, and longer or more similar ones more often.
+min-hashes in 99.5% of cases, and longer or more similar ones more often. A near repeat can also be
+missed if, for nearly all of these, both partners of step 2 hold the shingle without the passage.
 """
 
 from collections.abc import Iterator
@@ -29,9 +30,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, group_into_lists
-from rankweave.llm.corpus import DOC_KEY, Workspace, keyed_texts, text_bytes
+from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, keyed_texts, text_bytes
 from rankweave.llm.exchange import entries_of, repeated_entries
-from rankweave.llm.kernels.passages import compact_windows, content_hashes, similar_passages
+from rankweave.llm.kernels.passages import (
+    compact_windows,
+    content_hashes,
+    occur_in,
+    similar_passages,
+)
 from rankweave.llm.kernels.runs import merge_spans, offsets_of, run_starts, scramble, whole_groups
 from rankweave.llm.kernels.text import Texts, in_blocks, without_spans
 from rankweave.operators.joins import lookup
@@ -95,31 +101,39 @@ class PassageDedup:
         ``text`` is what remains without their ``n_removed`` words. Null texts come back empty, and
         short ones as they are. A document is not compared with itself or with its repeated rows.
         """
-        texts = keyed_texts(docs)
-        n_windows = 2 * self.n_hashes * text_bytes(texts) // (BYTES_PER_WORD * self.min_tokens)
-
-        def join_intervals(batches: Batches) -> Batches:
-            return map(self._candidates, whole_groups(batches, DOC_KEY, 2**16))
-
-        def verify(batches: Batches) -> Batches:
-            return map(self._check, in_blocks(batches))
-
-        with Workspace(docs.sparkSession) as workspace:
-            windows = workspace.keep(repeated_entries(texts, WINDOW, n_windows, self._windows))
-            windows = workspace.keep(_with_heads(windows, workspace))
-            collisions = _collisions(windows).repartition(*DOC_KEY).sortWithinPartitions(DOC_KEY)
-            candidates = collisions.mapInArrow(join_intervals, collisions.drop("shift").schema)
-            claims = _with_excerpts(workspace.keep(candidates), texts, workspace)
-            crowded = windows.where(F.col("n_windows") > FULLY_COMPARED).groupBy(DOC_KEY)
-            crowded = crowded.agg(F.collect_set(F.struct("first", "last")).alias("crowded"))
-            cases = workspace.keep(claims.join(crowded, DOC_KEY, "full"))
-            checked = texts.dropDuplicates(DOC_KEY).join(cases, DOC_KEY)
-            checked = workspace.keep(checked.mapInArrow(verify, CHECKED_SCHEMA))
+        spark, texts = docs.sparkSession, keyed_texts(docs)
+        with Workspace(spark) as workspace:
+            with Workspace(spark) as for_windows:
+                cases = workspace.keep(self._cases(texts, for_windows))
+            checked = texts.dropDuplicates(DOC_KEY).join(cases, DOC_KEY).mapInArrow(
+                lambda batches: map(self._check, in_blocks(batches)), CHECKED_SCHEMA
+            )
+            checked = workspace.keep(checked)
             passages = checked.select(*DOC_KEY, F.explode("passages").alias("passage"))
             passages = passages.union(self._verbatim(checked, workspace)).groupBy(DOC_KEY)
             found = materialize(passages.agg(F.expr("sort_array(collect_list(passage)) AS found")))
         return texts.join(found, DOC_KEY, "left").mapInArrow(_cut, RESULT_SCHEMA)
 
+    def _cases(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
+        """The documents worth a check, with their ``claims`` and their ``crowded`` windows."""
+        n_windows = 2 * self.n_hashes * text_bytes(texts) // (BYTES_PER_WORD * self.min_tokens)
+        with Workspace(texts.sparkSession) as for_heads:
+            repeated = for_heads.keep(repeated_entries(texts, WINDOW, n_windows, self._windows))
+            windows = workspace.keep(_with_heads(repeated, for_heads))
+        collisions = _collisions(windows).repartition(*DOC_KEY).sortWithinPartitions(DOC_KEY)
+        candidates = collisions.mapInArrow(
+            lambda batches: map(self._candidates, whole_groups(batches, DOC_KEY, 2**16)),
+            collisions.drop("shift").schema,
+        )
+        claims = _with_excerpts(workspace.keep(candidates), texts, workspace)
+        crowded = (
+            windows.where(F.col("n_windows") > FULLY_COMPARED)
+            .groupBy(DOC_KEY)
+            .agg(F.collect_set(F.struct("first", "last", "key")).alias("crowded"))
+            .where(F.size("crowded") > self.n_hashes - self.min_votes)
+        )
+        return claims.join(crowded, DOC_KEY, "full")
+
     def _windows(self, block: pa.RecordBatch) -> np.ndarray:
         """The :data:`WINDOW` entries of a block, each with the bytes around its passages."""
         texts, length = Texts.of(block["text"]), self.min_tokens
@@ -191,7 +205,8 @@ class PassageDedup:
 
         found, (covered, verbatim) = [], np.zeros((2, len(tokens)), bool)
         for text, own in zip(starmap(slice, pairwise(offsets)), pairwise(offsets_of(n_claims))):
-            passages = self._verify(tokens[text], claims[slice(*own)], covered[text], verbatim[text])
+            marks = covered[text], verbatim[text]
+            passages = self._verify(tokens[text], claims[slice(*own)], *marks)
             found.append(list(passages))
 
         # A repeat can have gone unnoticed only if too few of its min-hashes are not crowded.
@@ -200,7 +215,8 @@ class PassageDedup:
         changes = np.zeros(len(tokens) + 1, np.int64)
         np.add.at(changes, origins + crowded.field("first").to_numpy(), 1)
         np.add.at(changes, origins + crowded.field("last").to_numpy() + 1, -1)
-        starts = np.flatnonzero((changes[:-1].cumsum() > self.n_hashes - self.min_votes) & ~verbatim)
+        n_uncrowded = self.n_hashes - changes[:-1].cumsum()
+        starts = np.flatnonzero((n_uncrowded < self.min_votes) & ~verbatim)
         rows = np.searchsorted(offsets, starts, "right") - 1
         unexplained = pa.record_batch(
             {
@@ -229,11 +245,14 @@ class PassageDedup:
         for source, source_id, first, last in claims:
             low = max(first - length // 2, 0)
             around = tokens[low : last + length + length // 2]
-            is_copy = np.isin(content_hashes(around, length), content_hashes(source, length))
-            copies = np.flatnonzero(is_copy)
-            verbatim[low + copies] = True
-            similar = [] if is_copy.all() else similar_passages(around, source, length, self.threshold)
-            for start, end, similarity in [*similar, *_runs_of(copies, length)]:
+            if np.count_nonzero(occur_in(around, source)) < self.threshold * length:
+                continue
+            is_copy = occur_in(content_hashes(around, length), content_hashes(source, length))
+            verbatim[low : low + len(is_copy)] |= is_copy
+            passages = _runs_of(np.flatnonzero(is_copy), length)
+            if not is_copy.all():
+                passages[:0] = similar_passages(around, source, length, self.threshold)
+            for start, end, similarity in passages:
                 inside = covered[low + start : low + end - length + 1]
                 if not inside.all():
                     inside[:] = True
@@ -262,7 +281,7 @@ def _runs_of(starts: np.ndarray, length: int) -> list[tuple[int, int, float]]:
 
 def _with_heads(windows: DataFrame, workspace: Workspace) -> DataFrame:
     """Give each window the place of the first with its min-hash, and their number."""
-    heads = windows.groupBy("key").agg(F.expr(f"min({PLACE}) AS head"), F.count("*").alias("n_windows"))
+    heads = windows.groupBy("key").agg(F.expr(f"min({PLACE}) head"), F.expr("count(*) n_windows"))
     return lookup(windows, workspace.keep(heads), "key")
 
 
@@ -294,9 +313,11 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, workspace: Workspace
     """
     place = ["source_id", "source_tag", "byte_start", "byte_end"]
     candidates = candidates.withColumn("place", F.concat_ws(" ", *place))
-    wanted = candidates.select(*place, "place").distinct().toDF(*DOC_KEY, "start", "end", "place")
-    excerpt = F.expr("substring(binary(text), start + 1, end - start) AS excerpt")
-    excerpts = texts.dropDuplicates(DOC_KEY).join(wanted, DOC_KEY).select("place", "doc_id", excerpt)
+    wanted = candidates.groupBy(F.expr("source_id AS id"), F.expr("source_tag AS tag")).agg(
+        F.collect_set(F.struct("place", "byte_start", "byte_end")).alias("spans")
+    )
+    sources = texts.dropDuplicates(DOC_KEY).join(wanted, DOC_KEY).drop(*DOC_KEY)
+    excerpts = cut_out(sources).selectExpr("place", "doc_id", "text AS excerpt")
     claim = F.struct("source_id", "source_tag", "first", "last", "doc_id", "excerpt")
     claims = lookup(candidates, workspace.keep(excerpts), "place").groupBy(DOC_KEY)
     return claims.agg(F.sort_array(F.collect_list(claim)).alias("claims"))
@@ -332,7 +353,8 @@ def _joined(passages: list[dict]) -> list[dict]:
     for passage in passages[1:]:
         last = joined[-1]
         both_verbatim = last["similarity"] == passage["similarity"] == 1
-        if both_verbatim and last["source_id"] == passage["source_id"] and last["end"] > passage["start"]:
+        continues = last["source_id"] == passage["source_id"] and last["end"] > passage["start"]
+        if both_verbatim and continues:
             last["end"] = max(last["end"], passage["end"])
         else:
             joined.append(passage)
