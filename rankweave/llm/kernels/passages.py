@@ -10,6 +10,8 @@ from rankweave.llm.kernels.runs import owners
 SHUFFLE = 0x9E3779B1
 UNSHUFFLE = pow(SHUFFLE, -1, 2**32)
 
+COMPARISONS_PER_STEP = 4096
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
     """Rows of ``left``, ``center`` and ``right``: the wide nodes of each text's Cartesian tree.
@@ -38,6 +40,12 @@ def content_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     return totals[length:] - totals[:-length]
 
 
+def frame_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """For every ``length`` hashed tokens in a row, a hash of the first and the last."""
+    lasts = tokens[length - 1 :]
+    return (tokens[: len(lasts)] * np.uint64(SHUFFLE) + lasts).view(np.int64)
+
+
 def occur_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """``numpy.isin`` for short arrays, on which that has too much overhead."""
     others = np.sort(others)
@@ -84,6 +92,40 @@ def similar_passages(
             pending += [(start, cut), (cut, end)]
 
 
+def framed_passages(
+    target: np.ndarray, source: np.ndarray, starts: np.ndarray, length: int, threshold: float
+) -> Iterator[tuple[int, int, float]]:
+    """``(start, end, similarity)`` of the passages at ``starts`` that resemble one in the source.
+
+    A passage of ``length`` tokens is compared with every one in the source that has the same
+    *frame*: its length, first token and last token. Passages that add nothing to the union of
+    their neighbors are left out.
+    """
+    frames = frame_hashes(source, length)
+    _, distinct = np.unique(frames + content_hashes(source, length), return_index=True)
+    by_frame = distinct[np.argsort(frames[distinct])]
+    wanted = frame_hashes(target, length)[starts]
+    low, high = (frames[by_frame].searchsorted(wanted, side) for side in ("left", "right"))
+    best = np.zeros(len(starts))
+    while len(rows := np.flatnonzero((low < high) & (best < threshold))[:COMPARISONS_PER_STEP]):
+        ours = target[starts[rows, None] + np.arange(length)]
+        theirs = source[by_frame[low[rows], None] + np.arange(length)]
+        union = _n_distinct(np.hstack([ours, theirs]))
+        best[rows] = (_n_distinct(ours) + _n_distinct(theirs) - union) / union
+        low[rows] += 1
+    starts, best = (values[best >= threshold].tolist() for values in (starts, best))
+    reached = -1
+    for start, following, similarity in zip(starts, [*starts[1:], len(target) + 1], best):
+        if following > reached:
+            reached = start + length
+            yield start, reached, similarity
+
+
+def _n_distinct(rows: np.ndarray) -> np.ndarray:
+    rows = np.sort(rows)
+    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
+
+
 def _best_stretch(is_shared: np.ndarray, penalty: float) -> tuple[int, int]:
     """The stretch with the most shared tokens, less a penalty for each of the others."""
     totals = np.concatenate([[0], np.where(is_shared, 1, -penalty).cumsum()])

@@ -9,7 +9,8 @@ Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023). The tokens are wo
    A passage that a million documents share thus costs two million collisions, not all pairs.
 3. An interval join finds where windows of enough hash functions overlap and point to the same
    place in the same earlier document.
-4. Both places are fetched, and their true Jaccard similarity decides.
+4. Both places are fetched, and their true Jaccard similarity decides: first for long stretches,
+   then for each shortest passage in between that begins and ends like one in the earlier place.
 5. Where a min-hash has more windows than step 2 compares, all shortest passages that are still
    unexplained are also looked up by their whole content.
 
@@ -19,7 +20,7 @@ min-hashes in 99.5% of cases, and longer or more similar ones more often. A near
 missed if, for nearly all of these, both partners of step 2 hold the shingle without the passage.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise, starmap
 
@@ -35,6 +36,7 @@ from rankweave.llm.exchange import entries_of, repeated_entries
 from rankweave.llm.kernels.passages import (
     compact_windows,
     content_hashes,
+    framed_passages,
     occur_in,
     similar_passages,
 )
@@ -252,11 +254,13 @@ class PassageDedup:
             passages = _runs_of(np.flatnonzero(is_copy), length)
             if not is_copy.all():
                 passages[:0] = similar_passages(around, source, length, self.threshold)
+            marks = covered[low : low + len(is_copy)]
+            passages = _covering_more(passages, marks, length)
+            if len(rest := _adding_words(covered, low, low + len(marks), self.min_words)):
+                framed = framed_passages(around, source, rest - low, length, self.threshold)
+                passages += _covering_more(framed, marks, length)
             for start, end, similarity in passages:
-                inside = covered[low + start : low + end - length + 1]
-                if not inside.all():
-                    inside[:] = True
-                    yield low + start, low + end + self.shingle_words - 1, source_id, similarity
+                yield low + start, low + end + self.shingle_words - 1, source_id, similarity
 
     def _verbatim(self, checked: DataFrame, workspace: Workspace) -> DataFrame:
         """``(id, tag, passage)`` for unexplained passages that an earlier document has too."""
@@ -279,6 +283,26 @@ def _runs_of(starts: np.ndarray, length: int) -> list[tuple[int, int, float]]:
     return [(start, end + length - 1, 1.0) for start, end in runs]
 
 
+def _covering_more(passages: Iterable[tuple], covered: np.ndarray, length: int) -> list[tuple]:
+    """Mark the shortest parts of each passage as covered, and return those that had new ones."""
+    useful = []
+    for start, end, similarity in passages:
+        inside = covered[start : end - length + 1]
+        if not inside.all():
+            inside[:] = True
+            useful.append((start, end, similarity))
+    return useful
+
+
+def _adding_words(covered: np.ndarray, low: int, high: int, n_words: int) -> np.ndarray:
+    """The starts in a range whose shortest passage has a word outside all covered ones."""
+    starts = low + np.flatnonzero(~covered[low:high])
+    origin = max(low - n_words, 0)
+    nearby = origin + np.flatnonzero(covered[origin : high + n_words])
+    gaps = np.diff(np.concatenate([[low - n_words], nearby, [high + n_words]]))
+    return starts[gaps[nearby.searchsorted(starts)] > n_words]
+
+
 def _with_heads(windows: DataFrame, workspace: Workspace) -> DataFrame:
     """Give each window the place of the first with its min-hash, and their number."""
     heads = windows.groupBy("key").agg(F.expr(f"min({PLACE}) head"), F.expr("count(*) n_windows"))

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -5,10 +6,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankweave.llm import queries
-from rankweave.llm.kernels.passages import compact_windows
+from rankweave.llm.kernels.passages import compact_windows, framed_passages
+from rankweave.llm.kernels.runs import scramble
 from rankweave.llm.substring_dedup import PassageDedup
 from tests.compare import rows_of
-from tests.llm.samples import corpus, in_corpus_order, odd_rows, prose, shingles_of, words_of
+from tests.llm.samples import (
+    corpus,
+    edited,
+    in_corpus_order,
+    odd_rows,
+    prose,
+    shingles_of,
+    words_of,
+)
 
 
 def removed_words(passages: list[dict]) -> set[int]:
@@ -25,6 +35,30 @@ def best_similarity(passage: list[bytes], source: list[bytes]) -> float:
     return max(len(ours & theirs) / len(ours | theirs) for theirs in choices)
 
 
+def nearly_repeated_words(rows: list[tuple]) -> set[tuple]:
+    """``(doc_id, place)`` within 50 words that begin and end like 50 similar earlier ones."""
+    earlier, found = defaultdict(list), set()
+    for doc_id, text, *_ in in_corpus_order(rows):
+        words = [word.lower() for word in words_of(text)]
+        tokens = [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
+        frames = list(enumerate(zip(tokens, tokens[45:])))
+        for start, frame in frames:
+            others = (source[at : at + 46] for source, at in earlier[frame])
+            if any(jaccard(tokens[start : start + 46], other) >= 0.75 for other in others):
+                found.update((doc_id, place) for place in range(start, start + 50))
+        for start, frame in frames:
+            earlier[frame].append((tokens, start))
+    return found
+
+
+def jaccard(ours: list, theirs: list) -> float:
+    return len(set(ours) & set(theirs)) / len(set(ours) | set(theirs))
+
+
+def recall(rows: list[tuple], gone: dict) -> float:
+    return np.mean([place in gone[doc_id] for doc_id, place in nearly_repeated_words(rows)])
+
+
 def check_against_brute_force(rows: list[tuple], results: list[tuple]) -> dict:
     """All verbatim repeats are removed, and all that is removed resembles an earlier passage."""
     assert len(results) == len(rows)
@@ -66,6 +100,25 @@ def test_each_long_subsequence_is_in_one_window_with_its_min_hash(texts, min_len
                 assert hashes[holders].tolist() == [hashes[start:end].min()]
 
 
+@given(*[st.lists(st.integers(1, 6), min_size=5, max_size=40)] * 2)
+@settings(deadline=None)
+def test_framed_passages_cover_all_that_trying_every_pair_finds(target, source):
+    ours, theirs = ([side[i : i + 5] for i in range(len(side) - 4)] for side in (target, source))
+    scores = [[jaccard(a, b) for b in theirs if (a[0], a[-1]) == (b[0], b[-1])] for a in ours]
+    due = [start for start, some in enumerate(scores) if max(some, default=0) >= 0.75]
+    hashed = (scramble(np.array(side, np.uint64)) for side in (target, source))
+    found = list(framed_passages(*hashed, np.arange(len(ours)), 5, 0.75))
+    assert all(0.75 <= similarity and similarity in scores[start] for start, _, similarity in found)
+    covered = {place for start, end, _ in found for place in range(start, end)}
+    assert covered == {start + place for start in due for place in range(5)}
+
+
+def test_similar_stretches_go_from_copies_that_are_not_similar_as_a_whole(spark):
+    rows = [(n, prose(n, 600)) for n in range(30)]
+    rows += [(100 + n, edited(text, n, 24)) for n, text in rows]
+    assert recall(rows, deduplicated(spark, rows)) > 0.99
+
+
 def test_verbatim_and_near_repeats_go_and_the_rest_stays(spark):
     passage = prose(0, 160).split()
     # No 50 words in a row are unchanged.
@@ -109,3 +162,4 @@ def test_the_query_holds_against_brute_force(spark, medium_dir):
     results = rows_of(queries.remove_similar_passages(spark, medium_dir))
     gone = check_against_brute_force(rows, results)
     assert 0 < sum(map(bool, gone.values())) < len(rows) / 4
+    assert recall(rows, gone) > 0.998
