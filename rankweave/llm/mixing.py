@@ -5,8 +5,9 @@ children by weight. What a child cannot supply goes to its siblings, and only wh
 moves up to be made good by the siblings of their parent.
 
 Each leaf then reads its documents in epochs, each in a seeded order of its own, and takes the
-prefix that fills its budget. Nothing is sorted for this but the slice of the order in which the
-prefix ends, and no text is shuffled.
+prefix that fills its budget. Its end is found by cutting the order into a fixed number of slices,
+then the slice that holds the end, and so on. However large a leaf is, a task thus sorts about a
+thousand rows of it, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from rankweave.llm.corpus import DOC_KEY, doc_id, doc_key, group_key, join_group
 from rankweave.storage import materialize
 
 LEVELS = ["domain", "lang", "source"]
-DOCS_PER_SLICE = 1024
+# Each pass fixes this many more bits of the draw at which a prefix ends.
+BITS_PER_PASS = 10
 
 
 @dataclass(frozen=True)
@@ -163,22 +165,26 @@ def _share_out(children: DataFrame, level: str) -> DataFrame:
 def _cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     """Per leaf: its whole epochs, and the last draw of the next with the tokens taken from it."""
     epochs = budgets.where("budget > 0").selectExpr(
-        "leaf",
-        "int(budget div supply) AS full_epochs",
-        "budget % supply AS wanted",
-        f"int(63 - ceil(log2(1 + n_docs / {DOCS_PER_SLICE}))) AS slice_bits",
+        "leaf", "int(budget div supply) AS full_epochs", "budget % supply AS wanted"
     )
-    drawn = join_groups(sizes, epochs.where("wanted > 0"), "leaf")
-    drawn = drawn.withColumn("draw", recipe.draw("full_epochs"))
-    drawn = drawn.withColumn("slice", F.expr("shiftright(draw, slice_bits)"))
-    slices = materialize(_where_filled(drawn, "slice").selectExpr("leaf", "slice last", "wanted"))
-    inside = join_groups(drawn.drop("wanted"), slices, "leaf").where("slice = last")
+    inside = join_groups(sizes, epochs.where("wanted > 0"), "leaf")
+    inside = inside.withColumn("draw", recipe.draw("full_epochs"))
+    most_docs = budgets.agg(F.max("n_docs")).first()[0] or 0
+    for n_bits in range(BITS_PER_PASS, most_docs.bit_length(), BITS_PER_PASS):
+        inside = _last_slices(inside, n_bits)
     ends = _where_filled(inside, "draw").selectExpr(
         "leaf", "draw AS last_draw", "wanted div n_rows AS last_tokens"
     )
     return materialize(epochs.select("leaf", "full_epochs").join(ends, "leaf", "left"))
 
 
+def _last_slices(rows: DataFrame, n_bits: int) -> DataFrame:
+    """The rows whose draw begins like the one that ends their leaf's prefix, and what is wanted."""
+    sliced = rows.withColumn("slice", F.shiftright("draw", 64 - n_bits))
+    ends = materialize(_where_filled(sliced, "slice").selectExpr("leaf", "slice AS last", "wanted"))
+    return join_groups(sliced.drop("wanted"), ends, "leaf").where("slice = last").drop("last")
+
+
 def _where_filled(rows: DataFrame, step: str) -> DataFrame:
     """The ``step`` at which each leaf's tokens reach ``wanted``, and how many are wanted of it."""
     steps = rows.groupBy("leaf", "wanted", step).agg(

@@ -47,8 +47,9 @@ def test_weights_and_epochs_shape_whole_budgets_that_add_up(spark):
     ) == {"web/en/a": 30, "web/en/b": 67, "web/en/c": 34, "web/xx/a": 0, "ads/en/d": 0}
 
 
-def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark, monkeypatch, as_if_huge):
-    monkeypatch.setattr(mixing, "DOCS_PER_SLICE", 8)
+@pytest.mark.parametrize("n_bits", [3, 10], ids=["slices of slices", "no slices"])
+def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark, monkeypatch, as_if_huge, n_bits):
+    monkeypatch.setattr(mixing, "BITS_PER_PASS", n_bits)
     sources = ["hot"] * 12 + ["rare", None, "plain", "plain"]
     docs = corpus(spark, [(n, "x" * (1 + n % 23), "en", sources[n % 16]) for n in range(400)])
     recipe = Recipe(domains={"rare": "books"}, source_weights={"hot": 3}, max_epochs=4, seed=5)
