@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from rankweave.llm.kernels.alignment import Excerpts, promising
 from rankweave.llm.kernels.runs import owners
 
 # An odd multiplier shuffles positions reversibly, so that trees over equal tokens stay balanced.
@@ -114,8 +115,30 @@ def framed_passages(
         best[rows] = (_n_distinct(ours) + _n_distinct(theirs) - union) / union
         low[rows] += 1
     starts, best = (values[best >= threshold].tolist() for values in (starts, best))
+    return _spanning(starts, best, length)
+
+
+def aligned_passages(
+    target: np.ndarray, source: np.ndarray, starts: np.ndarray, length: int, threshold: float
+) -> Iterator[tuple[int, int, float]]:
+    """As :func:`framed_passages`, for source ranges of any length that hold both end tokens.
+
+    This also finds passages with tokens inserted or deleted, at a higher cost for each.
+    """
+    starts = promising(target, occur_in(target, source), starts, length, threshold)
+    best = np.zeros(len(starts))
+    if len(starts):
+        excerpts = Excerpts(source, np.array([0, len(source)]), length, threshold)
+        passages = target[starts[:, None] + np.arange(length)]
+        for row, _, similarity in excerpts.first_matches(passages):
+            best[row] = similarity
+    return _spanning(starts[best > 0].tolist(), best[best > 0].tolist(), length)
+
+
+def _spanning(starts: list, similarities: list, length: int) -> Iterator[tuple[int, int, float]]:
+    """Enough of the passages at ascending starts to cover what all of them cover."""
     reached = -1
-    for start, following, similarity in zip(starts, [*starts[1:], len(target) + 1], best):
+    for start, following, similarity in zip(starts, [*starts[1:], np.inf], similarities):
         if following > reached:
             reached = start + length
             yield start, reached, similarity

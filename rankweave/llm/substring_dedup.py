@@ -10,7 +10,7 @@ Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023). The tokens are wo
 3. An interval join finds where windows of enough hash functions overlap and point to the same
    place in the same earlier document.
 4. Both places are fetched, and their true Jaccard similarity decides: first for long stretches,
-   then for each shortest passage in between that begins and ends like one in the earlier place.
+   then for each shortest passage in between, against ranges of every length in the earlier place.
 5. Where a min-hash has more windows than step 2 compares, all shortest passages that are still
    unexplained are also looked up by their whole content.
 
@@ -34,6 +34,7 @@ from rankweave.kernels.arrays import Batches, group_into_lists
 from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, keyed_texts, text_bytes
 from rankweave.llm.exchange import entries_of, repeated_entries
 from rankweave.llm.kernels.passages import (
+    aligned_passages,
     compact_windows,
     content_hashes,
     framed_passages,
@@ -247,7 +248,8 @@ class PassageDedup:
         for source, source_id, first, last in claims:
             low = max(first - length // 2, 0)
             around = tokens[low : last + length + length // 2]
-            if np.count_nonzero(occur_in(around, source)) < self.threshold * length:
+            shared = np.flatnonzero(occur_in(around, source))
+            if not len(shared) or shared[-1] - shared[0] + 1 < length:
                 continue
             is_copy = occur_in(content_hashes(around, length), content_hashes(source, length))
             verbatim[low : low + len(is_copy)] |= is_copy
@@ -256,9 +258,11 @@ class PassageDedup:
                 passages[:0] = similar_passages(around, source, length, self.threshold)
             marks = covered[low : low + len(is_copy)]
             passages = _covering_more(passages, marks, length)
-            if len(rest := _adding_words(covered, low, low + len(marks), self.min_words)):
-                framed = framed_passages(around, source, rest - low, length, self.threshold)
-                passages += _covering_more(framed, marks, length)
+            for search in (framed_passages, aligned_passages):
+                if not len(rest := _adding_words(covered, low, low + len(marks), self.min_words)):
+                    break
+                shortest = search(around, source, rest - low, length, self.threshold)
+                passages += _covering_more(shortest, marks, length)
             for start, end, similarity in passages:
                 yield low + start, low + end + self.shingle_words - 1, source_id, similarity
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankweave.llm import queries
-from rankweave.llm.kernels.passages import compact_windows, framed_passages
+from rankweave.llm.kernels.passages import aligned_passages, compact_windows, framed_passages
 from rankweave.llm.kernels.runs import scramble
 from rankweave.llm.substring_dedup import PassageDedup
 from tests.compare import rows_of
@@ -55,6 +55,28 @@ def jaccard(ours: list, theirs: list) -> float:
     return len(set(ours) & set(theirs)) / len(set(ours) | set(theirs))
 
 
+def aligned_similarity(ours: list, source: list) -> float:
+    """The highest similarity with a source range of any length that holds both end tokens."""
+    choices = (source[start:end] for start, end in combinations(range(len(source) + 1), 2))
+    fitting = (theirs for theirs in choices if ours[0] in theirs and ours[-1] in theirs)
+    return max((jaccard(ours, theirs) for theirs in fitting), default=0)
+
+
+def words_resembling(text: str, source: str) -> set[int]:
+    """The places within 50 words that resemble a range of the source, by trying every pair."""
+    ours, theirs = (
+        [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
+        for words in (text.split(), source.split())
+    )
+    passages = enumerate(ours[start : start + 46] for start in range(len(ours) - 45))
+    due = (
+        start
+        for start, passage in passages
+        if {passage[0], passage[-1]} <= set(theirs) and aligned_similarity(passage, theirs) >= 0.75
+    )
+    return {start + place for start in due for place in range(50)}
+
+
 def recall(rows: list[tuple], gone: dict) -> float:
     return np.mean([place in gone[doc_id] for doc_id, place in nearly_repeated_words(rows)])
 
@@ -113,6 +135,30 @@ def test_framed_passages_cover_all_that_trying_every_pair_finds(target, source):
     assert covered == {start + place for start in due for place in range(5)}
 
 
+@given(
+    *[st.lists(st.integers(1, 12), min_size=5, max_size=40)] * 2, st.sampled_from([0.5, 0.75, 1])
+)
+@settings(deadline=None, max_examples=300)
+def test_aligned_passages_cover_all_that_trying_every_range_finds(target, source, threshold):
+    scores = [aligned_similarity(target[i : i + 5], source) for i in range(len(target) - 4)]
+    due = [start for start, score in enumerate(scores) if score >= threshold]
+    hashed = (scramble(np.array(side, np.uint64)) for side in (target, source))
+    found = list(aligned_passages(*hashed, np.arange(len(scores)), 5, threshold))
+    assert all(similarity == scores[start] for start, _, similarity in found)
+    covered = {place for start, end, _ in found for place in range(start, end)}
+    assert covered == {start + place for start in due for place in range(5)}
+
+
+def test_copies_with_words_inserted_or_deleted_go(spark):
+    rows = [(0, prose(0, 1000)), (1, prose(1, 160))]
+    long, short = (text.split() for _, text in rows)
+    inserted = " extra ".join(" ".join(long[i : i + 25]) for i in range(0, 1000, 25))
+    deleted = " ".join(word for place, word in enumerate(short) if place % 26 != 25)
+    gone = deduplicated(spark, [*rows, (2, inserted), (3, deleted)])
+    assert gone[2] == set(range(1039))
+    assert gone[3] >= words_resembling(deleted, rows[1][1]) >= set(range(150))
+
+
 def test_similar_stretches_go_from_copies_that_are_not_similar_as_a_whole(spark):
     rows = [(n, prose(n, 600)) for n in range(30)]
     rows += [(100 + n, edited(text, n, 24)) for n, text in rows]
