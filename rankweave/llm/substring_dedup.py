@@ -11,13 +11,12 @@ Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023). The tokens are wo
    place in the same earlier document.
 4. Both places are fetched, and their true Jaccard similarity decides: first for long stretches,
    then for each shortest passage in between, against ranges of every length in the earlier place.
-5. Where a min-hash has more windows than step 2 compares, all shortest passages that are still
-   unexplained are also looked up by their whole content.
+5. Where a min-hash has more windows than step 2 compares, the shortest passages that are still
+   uncovered are compared with all the holders that could resemble them (:mod:`crowded_passages`).
 
 So every verbatim repeat is found, and nothing is removed unchecked. Near repeats are found with
 high probability: at the defaults, a shortest passage right at the threshold has enough equal
-min-hashes in 99.5% of cases, and longer or more similar ones more often. A near repeat can also be
-missed if, for nearly all of these, both partners of step 2 hold the shingle without the passage.
+min-hashes in 99.5% of cases, and more similar ones more often, however many documents hold these.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,8 +29,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankweave.kernels.arrays import Batches, group_into_lists
+from rankweave.kernels.arrays import Batches
 from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, keyed_texts, text_bytes
+from rankweave.llm.crowded_passages import STRETCHES_SCHEMA, CrowdedSearch, stretch_columns
 from rankweave.llm.exchange import entries_of, repeated_entries
 from rankweave.llm.kernels.passages import (
     aligned_passages,
@@ -62,10 +62,7 @@ PLACE = "struct(id, tag, center, byte_start, byte_end)"
 ELSEWHERE = "source.id != id OR source.tag != tag"
 
 PASSAGES = "array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
-CHECKED_SCHEMA = (
-    f"id bigint, tag bigint, doc_id bigint, passages {PASSAGES}, "
-    "unexplained array<struct<start: bigint, content: bigint, covered: boolean>>"
-)
+CHECKED_SCHEMA = f"id bigint, tag bigint, doc_id bigint, passages {PASSAGES}, {STRETCHES_SCHEMA}"
 RESULT_SCHEMA = f"doc_id bigint, n_words bigint, n_removed bigint, passages {PASSAGES}, text string"
 PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("start", "end", "source_id")] + [("similarity", pa.float64())]
@@ -113,12 +110,13 @@ class PassageDedup:
             )
             checked = workspace.keep(checked)
             passages = checked.select(*DOC_KEY, F.explode("passages").alias("passage"))
-            passages = passages.union(self._verbatim(checked, workspace)).groupBy(DOC_KEY)
+            search = CrowdedSearch(self.min_tokens, self.min_words, self.threshold)
+            passages = passages.union(search.passages(checked, workspace)).groupBy(DOC_KEY)
             found = materialize(passages.agg(F.expr("sort_array(collect_list(passage)) AS found")))
         return texts.join(found, DOC_KEY, "left").mapInArrow(_cut, RESULT_SCHEMA)
 
     def _cases(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        """The documents worth a check, with their ``claims`` and their ``crowded`` windows."""
+        """The documents worth a check, with ``claims``, and their ``windows`` if one is crowded."""
         n_windows = 2 * self.n_hashes * text_bytes(texts) // (BYTES_PER_WORD * self.min_tokens)
         with Workspace(texts.sparkSession) as for_heads:
             repeated = for_heads.keep(repeated_entries(texts, WINDOW, n_windows, self._windows))
@@ -129,11 +127,11 @@ class PassageDedup:
             collisions.drop("shift").schema,
         )
         claims = _with_excerpts(workspace.keep(candidates), texts, workspace)
+        is_crowded = (F.col("n_windows") > FULLY_COMPARED).alias("crowded")
         crowded = (
-            windows.where(F.col("n_windows") > FULLY_COMPARED)
-            .groupBy(DOC_KEY)
-            .agg(F.collect_set(F.struct("first", "last", "key")).alias("crowded"))
-            .where(F.size("crowded") > self.n_hashes - self.min_votes)
+            windows.groupBy(DOC_KEY)
+            .agg(F.collect_set(F.struct("first", "last", "key", is_crowded)).alias("windows"))
+            .where(f"array_contains(windows.crowded, true) AND size(windows) >= {self.min_votes}")
         )
         return claims.join(crowded, DOC_KEY, "full")
 
@@ -197,7 +195,7 @@ class PassageDedup:
         )
 
     def _check(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """The passages that each text's claims prove, and what is left to look up by content."""
+        """The passages that each text's claims prove, and its stretches of crowded windows."""
         tokens, offsets = Texts.of(block["text"]).lower().split().shingles(self.shingle_words)
         claims = pc.list_flatten(block["claims"])
         excerpts = Texts.of(claims.field("excerpt")).lower().split()
@@ -206,43 +204,51 @@ class PassageDedup:
         claims = list(zip(np.split(sources, source_offsets[1:-1]), *fields))
         n_claims = pc.list_value_length(block["claims"]).fill_null(0).to_numpy()
 
-        found, (covered, verbatim) = [], np.zeros((2, len(tokens)), bool)
+        found, (covered, is_open) = [], np.zeros((2, len(tokens)), bool)
         for text, own in zip(starmap(slice, pairwise(offsets)), pairwise(offsets_of(n_claims))):
-            marks = covered[text], verbatim[text]
-            passages = self._verify(tokens[text], claims[slice(*own)], *marks)
-            found.append(list(passages))
-
-        # A repeat can have gone unnoticed only if too few of its min-hashes are not crowded.
-        crowded = pc.list_flatten(block["crowded"])
-        origins = offsets[pc.list_parent_indices(block["crowded"]).to_numpy()]
-        changes = np.zeros(len(tokens) + 1, np.int64)
-        np.add.at(changes, origins + crowded.field("first").to_numpy(), 1)
-        np.add.at(changes, origins + crowded.field("last").to_numpy() + 1, -1)
-        n_uncrowded = self.n_hashes - changes[:-1].cumsum()
-        starts = np.flatnonzero((n_uncrowded < self.min_votes) & ~verbatim)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        unexplained = pa.record_batch(
-            {
-                "start": starts - offsets[rows],
-                "content": content_hashes(tokens, self.min_tokens)[starts],
-                "covered": covered[starts],
-            }
-        )
+            marks = covered[text]
+            found.append(list(self._verify(tokens[text], claims[slice(*own)], marks)))
+            rest = _adding_words(marks, 0, len(marks), self.min_words) if found[-1] else ...
+            is_open[text][rest] = True
+
+        stretches = self._crowded_stretches(block["windows"], offsets)
         return pa.record_batch(
             {
                 **{name: block[name] for name in (*DOC_KEY, "doc_id")},
                 "passages": pa.array(found, pa.list_(PASSAGE)),
-                "unexplained": group_into_lists(unexplained.to_struct_array(), rows, len(found)),
+                **stretch_columns(tokens, offsets, is_open, *stretches),
             }
         )
 
+    def _crowded_stretches(self, windows: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row, start and end of the tokens around passages that have not met all their partners.
+
+        Such a passage shares enough min-hashes to win a vote, and one of them is crowded.
+        """
+        origins = offsets[pc.list_parent_indices(windows).to_numpy()]
+        windows, length = pc.list_flatten(windows), self.min_tokens
+        first, last = (origins + windows.field(name).to_numpy() for name in ("first", "last"))
+        is_crowded = windows.field("crowded").to_numpy(zero_copy_only=False)
+
+        def depth(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            rises, falls = (np.bincount(at, minlength=offsets[-1] + 1) for at in (first, last + 1))
+            return np.cumsum(rises - falls)
+
+        n_crowded = depth(first[is_crowded], last[is_crowded])
+        starts = np.flatnonzero((depth(first, last) >= self.min_votes) & (n_crowded > 0))
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        starts -= offsets[rows]
+        lows = np.maximum(starts - length // 2, 0)
+        highs = np.minimum(starts + length + length // 2, np.diff(offsets)[rows])
+        lows, highs = merge_spans((rows << 32) + lows, (rows << 32) + highs)
+        return lows >> 32, lows % 2**32, highs % 2**32
+
     def _verify(
-        self, tokens: np.ndarray, claims: list[tuple], covered: np.ndarray, verbatim: np.ndarray
+        self, tokens: np.ndarray, claims: list[tuple], covered: np.ndarray
     ) -> Iterator[tuple]:
         """A text's passages, without those that earlier sources already cover.
 
-        Marks the starts of the shortest passages that lie inside one, and of those that a source
-        has word for word.
+        Marks the starts of the shortest passages that lie inside one.
         """
         length = self.min_tokens
         for source, source_id, first, last in claims:
@@ -252,7 +258,6 @@ class PassageDedup:
             if not len(shared) or shared[-1] - shared[0] + 1 < length:
                 continue
             is_copy = occur_in(content_hashes(around, length), content_hashes(source, length))
-            verbatim[low : low + len(is_copy)] |= is_copy
             passages = _runs_of(np.flatnonzero(is_copy), length)
             if not is_copy.all():
                 passages[:0] = similar_passages(around, source, length, self.threshold)
@@ -266,20 +271,6 @@ class PassageDedup:
             for start, end, similarity in passages:
                 yield low + start, low + end + self.shingle_words - 1, source_id, similarity
 
-    def _verbatim(self, checked: DataFrame, workspace: Workspace) -> DataFrame:
-        """``(id, tag, passage)`` for unexplained passages that an earlier document has too."""
-        places = checked.select(*DOC_KEY, "doc_id", F.inline("unexplained"))
-        contents = places.groupBy("content").agg(
-            F.min(F.struct(*DOC_KEY, "doc_id")).alias("source"), F.count("*").alias("n_places")
-        )
-        repeated = workspace.keep(contents.where("n_places > 1"))
-        later = lookup(places.where("NOT covered"), repeated, "content").where(ELSEWHERE)
-        return later.selectExpr(
-            *DOC_KEY,
-            f"struct(start, start + {self.min_words} AS end, source.doc_id AS source_id, "
-            "1D AS similarity) AS passage",
-        )
-
 
 def _runs_of(starts: np.ndarray, length: int) -> list[tuple[int, int, float]]:
     """Verbatim passages, from the ascending starts of their shortest parts."""

@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankweave.llm import queries
+from rankweave.llm import crowded_passages, queries
 from rankweave.llm.kernels.passages import aligned_passages, compact_windows, framed_passages
 from rankweave.llm.kernels.runs import scramble
 from rankweave.llm.substring_dedup import PassageDedup
@@ -191,6 +191,19 @@ def test_a_repeat_is_found_among_documents_that_hold_only_its_parts(spark):
     assert {doc_id: words for doc_id, words in gone.items() if words} == {40: set(range(10, 70))}
 
 
+def test_a_near_copy_finds_its_source_among_many_variants(spark, monkeypatch):
+    monkeypatch.setattr(crowded_passages, "ROWS_PER_BLOCK", 16)
+    template = prose(0, 50).split()
+    rows = [(n, " ".join(template)) for n in range(5)]
+    for n in range(30):
+        variant = [*template[:15], f"one{n}", *template[16:34], f"two{n}", *template[35:]]
+        copy = [*variant[:25], f"three{n}", *variant[25 + n % 2 :]]
+        rows += [(100 + n, " ".join(variant)), (200 + n, " ".join(copy))]
+    gone = deduplicated(spark, rows)
+    assert not any(gone[100 + n] for n in range(30))
+    assert [len(gone[200 + n]) for n in range(30)] == [51, 50] * 15
+
+
 def test_a_passage_of_most_documents_stays_once_and_odd_rows_do_no_harm(spark, as_if_huge):
     rows = [(n, f"{prose(n, n)} {prose(0, 70)} {prose(500 + n, 20)}") for n in range(1, 80)]
     gone = deduplicated(spark, rows + odd_rows())
