@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankweave.jvm import in_session
 from rankweave.kernels.arrays import Batches
 from rankweave.llm.kernels.runs import slices_by_size
 from rankweave.llm.kernels.text import BLOCK_BYTES, Texts, block_slices, in_blocks
 from rankweave.operators import joins
-from rankweave.session import shuffle_partitions
+from rankweave.session import shuffle_partitions, with_settings
 from rankweave.storage import Scratch
 
 # Two non-null numbers that name a document and give its place in the corpus order.
@@ -21,6 +22,14 @@ LAST_ID = 2**63 - 1
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Parquet's defaults would hold thousands of rows at a time, however large they are.
+LARGE_ROW_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": 4,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.block.size": 2**24,
+    "parquet.enable.dictionary": False,
+}
 
 
 def doc_id() -> Column:
@@ -88,6 +97,19 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+def in_text_session(
+    rows: DataFrame, large_rows: bool = False, settings: dict | None = None
+) -> DataFrame:
+    """The rows in a copy of their session with small Arrow batches; the original is left alone.
+
+    With ``large_rows``, the copy also reads and writes Parquet a few rows at a time.
+    """
+    changes = (LARGE_ROW_SETTINGS if large_rows else {}) | (settings or {})
+    session = with_settings(rows.sparkSession, changes)
+    limit_arrow_batches(session)
+    return in_session(rows, session)
+
+
 def per_text(
     spark: SparkSession,
     kernel: Callable[[Texts], pa.Array],

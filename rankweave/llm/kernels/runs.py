@@ -77,3 +77,16 @@ def whole_groups(batches: Batches, keys: list[str], size: int) -> Iterator[pa.Ta
         gathered.append(batch)
     if n_rows:
         yield pa.Table.from_batches(gathered)
+
+
+def in_sized_tables(batches: Batches, n_bytes: int) -> Iterator[pa.Table]:
+    """Gather batches into tables that end with the batch that reaches ``n_bytes``."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)

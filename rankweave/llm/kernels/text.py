@@ -38,6 +38,16 @@ class Texts(NamedTuple):
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0])
 
+    @classmethod
+    def of_numbers(cls, values: np.ndarray, offsets: np.ndarray) -> Texts:
+        """The bytes of groups of numbers."""
+        return cls(values.tobytes(), offsets * values.itemsize)
+
+    def column(self) -> pa.Array:
+        """The texts as a binary column."""
+        buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
+
     def each(self) -> list[bytes]:
         """The texts one by one."""
         return [self.data[start:end] for start, end in pairwise(self.offsets.tolist())]
