@@ -1,7 +1,7 @@
 """Ready-made queries over a folder with the Parquet tables of a corpus.
 
-The tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality)`` and
-``conversations (conv_id, turn, role, text)``.
+The tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality)``,
+``benchmark (item_id, text)`` and ``conversations (conv_id, turn, role, text)``.
 """
 
 import os
@@ -9,9 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankweave.llm.bpe import BytePairCodec
+from rankweave.llm.collocations import CollocationMiner
 from rankweave.llm.exact_dedup import DuplicateIndex
 from rankweave.llm.jaccard_join import JaccardJoin
 from rankweave.llm.language_id import fit_languages, identify_languages
+from rankweave.llm.lexical_search import LexicalSearch
 from rankweave.llm.mixing import Mixture, Recipe
 from rankweave.llm.packing import pack_conversations, pack_documents
 from rankweave.llm.pii import Pseudonymizer
@@ -48,10 +51,14 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The default vocabulary's file, in the given folder or else in TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def load_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
-    """The default vocabulary, from the given folder or else the one that TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return Vocabulary.load(spark, os.path.join(folder, VOCABULARY_FILE), END_ID)
+    """The default vocabulary, for counting and packing tokens."""
+    return Vocabulary.load(spark, vocabulary_path(tokenizer_dir), END_ID)
 
 
 def held_out() -> Column:
@@ -162,6 +169,30 @@ def find_exact_copies(spark: SparkSession, data_dir: str, out_dir: str | None =
     return index.catch_up().report().drop("locator")
 
 
+def encode_and_decode(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoded text."""
+    codec = BytePairCodec.load(vocabulary_path(tokenizer_dir))
+    return codec.round_trip(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id",
+        "octet_length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str, top: int = 2000) -> DataFrame:
+    """Each language's most cohesive phrases of two to four words that occur 30 times or more."""
+    return CollocationMiner().collocations(read_corpus(spark, data_dir), top)
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best, where it may have leaked into them."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return LexicalSearch().top_documents(items, read_corpus(spark, data_dir), k)
+
+
 EXACT_COPIES_SQL = r"""
 WITH normalized AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
@@ -197,3 +228,68 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size
 FROM reached JOIN (SELECT doc_id, len(shingles) AS n_shingles FROM sets) USING (doc_id)
 GROUP BY doc_id, n_shingles"""
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^.,;:!?\x0A-\x0D]+')) AS piece
+        FROM documents)
+), frequent AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS w, count(*) AS f
+    FROM (
+        SELECT lang, unnest(list_transform(
+            range(len(w) - width + 1), lambda i: array_to_string(w[i + 1 : i + width], ' '))) phrase
+        FROM pieces, range(1, 5) widths(width))
+    GROUP BY lang, phrase HAVING f >= 30
+), nested AS (
+    SELECT lang, array_to_string(w[i : i + width - 1], ' ') AS phrase, max(f) AS most
+    FROM frequent, range(1, 4) starts(i), range(2, 4) widths(width)
+    WHERE width < len(w) AND i + width - 1 <= len(w) GROUP BY 1, 2
+), cuts AS (
+    SELECT lang, phrase, f AS a, k,
+           array_to_string(w[: k], ' ') AS head, array_to_string(w[k + 1 :], ' ') AS tail
+    FROM frequent LEFT JOIN nested USING (lang, phrase), range(1, 4) places(k)
+    WHERE k < len(w) AND 100 * coalesce(most, 0) < 80 * f
+), scored AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r,
+           (2000000::HUGEINT * a // (x.f + y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN frequent x ON x.lang = c.lang AND x.phrase = head
+    JOIN frequent y ON y.lang = c.lang AND y.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000"""
+
+BEST_MATCHES_SQL = r"""
+WITH terms AS MATERIALIZED (
+    SELECT is_item, id, number, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (
+        SELECT false AS is_item, doc_id AS id, row_number() OVER () AS number, text FROM documents
+        UNION ALL
+        SELECT true, item_id, NULL, text FROM benchmark)
+), postings AS MATERIALIZED (
+    SELECT number, id AS doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY number) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY number, id, term
+), corpus AS (
+    SELECT count(DISTINCT number) AS n_docs, sum(tf) AS n_terms FROM postings
+), impacts AS MATERIALIZED (
+    SELECT number, doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms))) AS impact
+    FROM postings, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM impacts JOIN (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) USING (term)
+    GROUP BY item_id, number, doc_id HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10"""
