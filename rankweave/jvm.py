@@ -3,10 +3,16 @@
 This is the module to check when moving to another Spark release.
 """
 
+from collections.abc import Sequence
+from contextlib import suppress
+
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COPY_BUFFER_BYTES = 2**20
+HADOOP_PATH = "org.apache.hadoop.fs.Path"
+RENAME_OPTION = "org.apache.hadoop.fs.Options$Rename"
 
 
 def clone_session(spark: SparkSession) -> SparkSession:
@@ -32,15 +38,39 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark, HADOOP_PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def java_paths(spark: SparkSession, locations: Sequence[str]) -> JavaObject:
+    """A Java array of Hadoop paths."""
+    return _java_array(spark, HADOOP_PATH, [*map(_java_class(spark, HADOOP_PATH), locations)])
+
+
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, in one step also if it replaces another where the file system allows that."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    # Only local file systems replace a file by a plain rename; the others refuse or raise.
+    with suppress(Py4JJavaError):
+        if file_system.rename(old, new):
+            return
+    contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+    overwrite = _java_array(spark, RENAME_OPTION, [_java_class(spark, RENAME_OPTION).OVERWRITE])
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(old, new, overwrite)
+
+
 def copy_stream(spark: SparkSession, source: JavaObject, sink: JavaObject) -> None:
     """Copy one Java stream to another through a small buffer, and leave both open."""
     _java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes(source, sink, COPY_BUFFER_BYTES)
 
 
+def _java_array(spark: SparkSession, class_name: str, values: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(_java_class(spark, class_name), len(values))
+    for place, value in enumerate(values):
+        array[place] = value
+    return array
+
+
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     # Going through the packages one by one would cost a failed class lookup for each.
     return getattr(spark._jvm, name)

@@ -22,14 +22,9 @@ from rankweave.functions.vectors import all_finite, is_finite
 from rankweave.operators.numbering import number_rows
 from rankweave.session import shuffle_partitions
 from rankweave.sources.lines import SPLIT, scan_text, with_row_ids
+from rankweave.sources.plain_files import joining, replacing
 from rankweave.sources.versions import Version, VersionedFolder
-from rankweave.storage import (
-    Scratch,
-    concatenate,
-    materialize,
-    overwrite_small_file,
-    write_small_file,
-)
+from rankweave.storage import materialize, write_small_file
 
 VALUES_PER_FILE = 2**19
 MIN_VALUES_PER_FILE = 2**15
@@ -63,11 +58,9 @@ def write_as_columns(matrix: DenseMatrix, path: str, single_file: bool = False)
 
 
 def write_plain_file(matrix: DenseMatrix, location: str, transposed: bool = False) -> None:
-    """Write just the CSV, as one file at exactly that place; an earlier file is overwritten."""
-    with Scratch(matrix.vectors.sparkSession) as scratch:
-        parts = scratch.new_path()
-        _write_parts(matrix, parts, transposed)
-        concatenate(scratch.spark, parts, location)
+    """Write just the CSV, as one new file at exactly that place."""
+    with joining(matrix.vectors.sparkSession, location) as folder:
+        _write_parts(matrix, folder, transposed)
 
 
 def read_as_rows(spark: SparkSession, path: str) -> DenseMatrix:
@@ -127,7 +120,8 @@ def write_loss_log(
     lines = [*(f"{epoch},{loss}" for epoch, loss in enumerate(epoch_losses)), str(final_loss)]
     name, text = f"{rank}factors.txt", "\n".join(lines)
     if plain:
-        overwrite_small_file(spark, f"{path}/{name}", text)
+        with replacing(spark, f"{path}/{name}") as (draft,):
+            write_small_file(spark, draft, text)
         return
     with VersionedFolder(spark, path).draft(rank=rank) as version:
         write_small_file(spark, version.location(name), text)

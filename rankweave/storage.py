@@ -9,7 +9,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankweave.jvm import copy_stream, in_session, resolve
+from rankweave.jvm import in_session, resolve
 from rankweave.session import task_count, with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -56,12 +56,14 @@ class Scratch:
     """Intermediate Parquet tables in a folder of their own, which goes when the block ends.
 
     Unlike a checkpoint, such a table can be pruned by column and partition, and tells the
-    optimizer its true size.
+    optimizer its true size. The folder is a new one on shared storage, or else within ``parent``.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
         self._folder = new_folder(spark, "scratch")
+        if parent is not None:
+            self._folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
         self._tables: list[str] = []
 
     def __enter__(self) -> Scratch:
@@ -81,6 +83,15 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_by(self, rows: DataFrame, column: str) -> dict[int, str]:
+        """Write a table for each value of an integer column; return their paths by value."""
+        path, prefix = f"{self._folder}/{uuid.uuid4().hex}", f"{column}="
+        rows.write.parquet(path, partitionBy=column)
+        names = (name for name in list_names(self.spark, path) if name.startswith(prefix))
+        tables = {int(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
+        self._tables += tables.values()
+        return tables
+
     def keep_only(self, rows: DataFrame) -> DataFrame:
         """:meth:`keep` the rows, then drop all earlier tables, as a loop does with its state."""
         kept = self.keep(rows)
@@ -89,7 +100,7 @@ class Scratch:
         return kept
 
     def drop(self, path: str) -> None:
-        """Remove a table early. A path that did not come from :meth:`new_path` is an error."""
+        """Remove a table early. A path that this object did not hand out is an error."""
         self._tables.remove(path)
         self._remove(path)
 
@@ -132,20 +143,6 @@ def overwrite_small_file(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def concatenate(spark: SparkSession, folder: str, location: str) -> None:
-    """Make the part files of a folder, in name order, the content of one file.
-
-    A file has a single writer, so the bytes stream through the application's own process.
-    """
-    file_system, path = resolve(spark, location)
-    with closing(file_system.create(path, True)) as sink:
-        for name in list_names(spark, folder):
-            if name.startswith("part-"):
-                part_system, part = resolve(spark, f"{folder}/{name}")
-                with closing(part_system.open(part)) as source:
-                    copy_stream(spark, source, sink)
-
-
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether there is a folder at a location."""
     file_system, path = resolve(spark, location)
