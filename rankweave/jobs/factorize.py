@@ -21,12 +21,13 @@ from rankweave.sources.dense_csv import (
     write_loss_log,
     write_plain_file,
 )
+from rankweave.sources.plain_files import finish_replacing, replacing
 from rankweave.sources.rating_files import choose_reader, read_ratings
 from rankweave.sources.versions import VersionedFolder
 from rankweave.storage import Scratch, is_folder
 from rankweave.training.config import TrainingConfig
+from rankweave.training.factors import Factors, Loss
 from rankweave.training.sgd import fit, fit_with_losses
-from rankweave.training.tiles import Factors, Loss
 
 
 def factorize_files(
@@ -74,39 +75,37 @@ def factorize_files(
             factors = fit(ratings, config, start)
         else:
             every_epoch = not final_loss_only
-            factors, _ = fit_logged(ratings, config, loss_path, start, every_epoch, single_file)
+            factors, *losses = fit_with_losses(ratings, config, start, every_epoch=every_epoch)
     export_factors(factors, w_path, h_path, single_file)
+    if loss_path is not None:
+        export_losses(factors, *losses, loss_path, single_file)
     return factors
 
 
-def fit_logged(
-    ratings: DataFrame,
-    config: TrainingConfig,
-    loss_path: str,
-    start: FactorModel | None = None,
-    every_epoch: bool = True,
-    plain: bool = False,
-) -> tuple[Factors, list[Loss]]:
-    """Train, and log the final loss, after that of ``every_epoch``; see :func:`write_loss_log`."""
-    factors, losses, final = fit_with_losses(ratings, config, start, every_epoch=every_epoch)
-    per_epoch = [loss.loss for loss in losses]
-    write_loss_log(ratings.sparkSession, loss_path, config.rank, per_epoch, final.loss, plain)
-    return factors, losses
+def export_losses(
+    factors: Factors, per_epoch: Sequence[Loss], final: Loss, path: str, plain: bool = False
+) -> None:
+    """Log the losses of a run under its rank; see :func:`write_loss_log`."""
+    spark, epoch_losses = factors.pieces.sparkSession, [loss.loss for loss in per_epoch]
+    write_loss_log(spark, path, factors.rank, epoch_losses, final.loss, plain)
 
 
 def export_factors(factors: Factors, w_path: str, h_path: str, single_file: bool = False) -> None:
     """Write W with one line per user and H with one line per factor, both in index order.
 
     Each is a version with an id map or, if ``single_file``, one plain file at exactly its path.
+    Earlier plain files stay as they are until both new ones are complete.
     """
-    vectors = factors.vectors()
+    vectors, spark = factors.vectors(), factors.pieces.sparkSession
     w = DenseMatrix(vectors.where(f"side = '{USERS}'"), factors.grid.n_users, factors.rank)
     h = DenseMatrix(vectors.where(f"side = '{ITEMS}'"), factors.grid.n_items, factors.rank)
-    if single_file:
-        writers = partial(write_plain_file, w, w_path), partial(write_plain_file, h, h_path, True)
-    else:
+    if not single_file:
         writers = partial(write_as_rows, w, w_path), partial(write_as_columns, h, h_path)
-    run_concurrently(vectors.sparkSession, *writers)
+        run_concurrently(spark, *writers)
+        return
+    with replacing(spark, w_path, h_path) as (w_draft, h_draft):
+        writers = partial(write_plain_file, w, w_draft), partial(write_plain_file, h, h_draft, True)
+        run_concurrently(spark, *writers)
 
 
 def start_and_end_weights(factors: Factors, seed: int) -> DataFrame:
@@ -133,8 +132,10 @@ def load_export(
     """Read dense W and H files and match them, by position, to the ratings' ids in numeric order.
 
     Raises :class:`BadInputError` unless their shapes fit each other, the ratings and any ``rank``.
+    If an export died between its two renames, it is completed first.
     """
     spark = ratings.sparkSession
+    finish_replacing(spark, [w_path, h_path])
     w, h, index = run_concurrently(
         spark,
         lambda: read_as_rows(spark, w_path),

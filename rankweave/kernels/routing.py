@@ -1,150 +1,85 @@
-"""What tasks do when a tile gets only the vectors that it uses, not its whole chunks.
+"""What tasks do so that a tile gets only the vectors that it uses, not its whole chunks.
 
-A chunk meets its tiles in *turns*, ``num_chunks`` to an epoch. A *ticket* lists, for one chunk and
-turn, the vectors used then and how many turns each waits for its next use. A *parcel* holds vectors
-of one chunk that wait equally long.
+A *ticket* lists the vectors of one page that a tile uses, and how many turns each then waits for
+its next use. All of this works a page at a time, so a chunk may be of any width.
 """
 
+from collections import defaultdict
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 
 from rankweave.kernels.arrays import Batches, one_row, rows_of
-from rankweave.kernels.sgd import UpdateRule
-from rankweave.kernels.tiles import (
-    ITEM_PIECE,
-    SEGMENT,
-    USER_PIECE,
-    Chunk,
-    in_tiles,
-    pieces_of,
-    squared_errors,
-    train_visits,
-    vector_record,
-    visits_of,
-)
-
-# Added to the kind of a piece, this gives the kind of a ticket for that side.
-TICKET = SEGMENT + 1
-FIELDS = {USER_PIECE: "user", ITEM_PIECE: "item"}
-
-USES_SCHEMA = "kind int, chunk int, slot int, records binary"
-TICKET_SCHEMA = "kind int, chunk int, turn int, records binary"
-PARCEL_SCHEMA = "kind int, chunk int, wait int, records binary"
-LOADED_SCHEMA = "tile int, kind int, chunk int, position bigint, records binary, items binary"
-
-TICKET_RECORD = np.dtype([("position", "<i4"), ("wait", "<i4")])
-
-
-def parcel_record(rank: int) -> np.dtype:
-    return np.dtype([("position", "<i8"), ("vector", vector_record(rank))])
-
-
-def list_uses(segments: Batches) -> Batches:
-    """The positions that each segment uses in its user chunk and in its item chunk."""
-    for segment in rows_of(segments):
-        for kind, field in FIELDS.items():
-            used = np.unique(visits_of(segment)[field])
-            chunk, slot = np.int32([segment[f"{field}_chunk"], segment["slot"]])
-            yield one_row(kind=np.int32(kind), chunk=chunk, slot=slot, records=used.tobytes())
-
-
-def issue_tickets(uses: Batches, n_turns: int, chunk_size: int) -> Batches:
-    """Tickets from the uses of two epochs, sorted by kind, chunk and descending ``turn``."""
-    next_turn = np.zeros(chunk_size, np.int32)
-    for place, rows in groupby(rows_of(uses), itemgetter("kind", "chunk", "turn")):
-        kind, chunk, turn = map(np.int32, place)
-        used = np.unique(np.frombuffer(b"".join(row["records"] for row in rows), "<i4"))
-        if turn < n_turns:
-            ticket = np.rec.fromarrays([used, next_turn[used] - turn], TICKET_RECORD)
-            yield one_row(kind=kind, chunk=chunk, turn=turn, records=ticket.tobytes())
+from rankweave.kernels.pieces import Held
+from rankweave.kernels.segments import Segment
+from rankweave.kernels.tiles import STORED_SCHEMA, TICKET, TICKET_RECORD, Run, stored_row
+from rankweave.kernels.wavefront import SIDES, Wavefront
+
+USES_SCHEMA = f"{STORED_SCHEMA}, turn bigint"
+FILLED_SCHEMA = f"{STORED_SCHEMA}, state int"
+
+
+def list_uses(segments: Batches, front: Wavefront) -> Batches:
+    """For each segment and page, the offsets that it uses there and in which turn of an epoch."""
+    for row in rows_of(segments):
+        segment, tile = Segment.from_bytes(row["records"]), (row["lane"], row["slot"])
+        for side, positions in zip(SIDES, (segment.users, segment.items)):
+            chunk = front.chunk_at(side, positions[0])
+            turn = (row["slot"] - front.band(side, chunk)) % front.waves_per_epoch
+            pages, starts = np.unique(positions // front.page_size, return_index=True)
+            offsets = np.split((positions % front.page_size).astype("<i4"), starts[1:])
+            for page_start, used in zip(pages * front.page_size, offsets):
+                use = stored_row(TICKET + side, chunk, page_start, used.tobytes(), *tile)
+                yield one_row(**use, turn=turn)
+
+
+def issue_tickets(uses: Batches, front: Wavefront) -> Batches:
+    """A page's tickets from its uses in two epochs, sorted by kind, descending turn and chunk."""
+    next_turn = np.zeros(front.page_size, np.int64)
+    for (kind, turn, chunk), rows in groupby(rows_of(uses), itemgetter("kind", "turn", "chunk")):
+        use = next(rows)
+        packed = b"".join([use["records"], *(row["records"] for row in rows)])
+        used = np.unique(np.frombuffer(packed, "<i4"))
+        if turn < front.waves_per_epoch:
+            listed = np.rec.fromarrays([used, next_turn[used] - turn], TICKET_RECORD).tobytes()
+            ticket = stored_row(kind, chunk, use["position"], listed, use["lane"], use["slot"])
+            yield one_row(**ticket)
         next_turn[used] = turn
 
 
-def dispatch(batches: Batches, rank: int, chunk_size: int) -> Batches:
-    """Parcels from pieces. Each chunk's tickets come first, by descending ``wait`` until them."""
-    waits = np.zeros(chunk_size, np.int32)
-    for row in rows_of(batches):
-        if row["wait"] is not None:
-            waits[np.frombuffer(row["records"], TICKET_RECORD)["position"]] = row["wait"]
-            continue
-        vectors = np.frombuffer(row["records"], vector_record(rank))
-        records = np.empty(len(vectors), parcel_record(rank))
-        records["position"], records["vector"] = row["position"] + np.arange(len(vectors)), vectors
-        yield _parcels(row["kind"], row["chunk"], records, waits[records["position"]])
-
-
-def train_tiles(batches: Batches, rank: int, rule: UpdateRule) -> Batches:
-    """From one tile's parcels, segments and tickets, in that order, the parcels to send on."""
-    sides, positions = {}, {}
+def dispatch(batches: Batches, run: Run) -> Batches:
+    """Send a page's vectors to their first tiles, from its pieces and then its tickets."""
+    front, now, sides, waits = run.front, run.turns.start, {}, {}
     for kind, rows in groupby(rows_of(batches), itemgetter("kind")):
-        if kind < SEGMENT:
-            sides[kind] = _opened(rows, rank)
-            positions[kind] = sides[kind]["position"].astype(np.int32)
-        elif kind == SEGMENT:
-            for segment in rows:
-                visits = visits_of(segment).copy()
-                for side, field in FIELDS.items():
-                    visits[field] = np.searchsorted(positions[side], visits[field])
-                train_visits(*(sides[side]["vector"] for side in FIELDS), visits, segment, rule)
-        else:
-            (ticket,) = rows
-            waits = np.frombuffer(ticket["records"], TICKET_RECORD)["wait"]
-            yield _parcels(kind - TICKET, ticket["chunk"], sides[kind - TICKET], waits)
-
-
-def reassemble(parcels: Batches, rank: int) -> Batches:
-    """Pieces from all the parcels of their chunks, sorted by kind and chunk."""
-    for (kind, chunk), rows in groupby(rows_of(parcels), itemgetter("kind", "chunk")):
-        yield from pieces_of(kind, Chunk(chunk, _opened(rows, rank)["vector"]))
-
-
-def load_segments(batches: Batches, rank: int) -> Batches:
-    """Give the segments of an item chunk the item vectors they use, and address them to users."""
-    for chunks, segments in in_tiles(batches, rank):
-        number, records = chunks[ITEM_PIECE]
-        for segment in segments:
-            yield one_row(
-                tile=np.int32(segment["user_chunk"]),
-                kind=np.int32(SEGMENT),
-                chunk=np.int32(number),
-                position=segment["position"],
-                records=segment["records"],
-                items=records["vec"][np.unique(visits_of(segment)["item"])].tobytes(),
-            )
-
-
-def measure_segments(batches: Batches, rank: int) -> Batches:
-    """The squared errors of a user chunk's segments from :func:`load_segments`."""
-
-    def with_vectors(segment: dict, users: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        visits = visits_of(segment)
-        items = np.frombuffer(segment["items"]).reshape(-1, rank)
-        columns = np.unique(visits["item"], return_inverse=True)[1]
-        return visits, users.records["vec"][visits["user"]], items[columns]
-
-    totals = np.zeros(2)
-    for chunks, segments in in_tiles(batches, rank):
-        for _, tile in groupby(segments, itemgetter("chunk")):
-            totals += squared_errors(with_vectors(segment, chunks[USER_PIECE]) for segment in tile)
-    yield one_row(loss=totals[0], row_loss=totals[1])
-
-
-def _opened(parcels, rank: int) -> np.ndarray:
-    records = np.frombuffer(b"".join(parcel["records"] for parcel in parcels), parcel_record(rank))
-    return records.take(np.argsort(records["position"], kind="stable"))
+        if kind < TICKET:
+            sides[kind] = Held.open(rows, sum(run.ranks))
+            waits[kind] = np.full(len(sides[kind].records), front.waves_per_epoch)
+            continue
+        side = kind - TICKET
+        for ticket in rows:
+            turn = ticket["slot"] - front.band(side, ticket["chunk"])
+            used = sides[side].find(_positions(ticket))
+            waits[side][used] = np.minimum(waits[side][used], (turn - now) % front.waves_per_epoch)
+    for side, held in sides.items():
+        yield from run.send_on(side, held, now - 1, now + waits[side])
+
+
+def fill_tickets(batches: Batches, width: int) -> Batches:
+    """For each of a page's tickets, a piece with copies of its vectors in each ``state``."""
+    states = defaultdict(list)
+    for (kind, _), rows in groupby(rows_of(batches), itemgetter("kind", "state")):
+        if kind < TICKET:
+            states[kind].append(Held.open(rows, width))
+            continue
+        side = kind - TICKET
+        for ticket in rows:
+            used, tile = states[side][0].find(_positions(ticket)), (ticket["lane"], ticket["slot"])
+            for state, held in enumerate(states[side]):
+                copies = held.records.take(used).tobytes()
+                piece = stored_row(side, ticket["chunk"], ticket["position"], copies, *tile)
+                yield one_row(**piece, state=np.int32(state))
 
 
-def _parcels(kind: int, chunk: int, records: np.ndarray, waits: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(waits, kind="stable")
-    waits, starts = np.unique(waits[order], return_index=True)
-    return pa.record_batch(
-        {
-            "kind": np.full(len(waits), kind, np.int32),
-            "chunk": np.full(len(waits), chunk, np.int32),
-            "wait": waits,
-            "records": [part.tobytes() for part in np.split(records.take(order), starts[1:])],
-        }
-    )
+def _positions(ticket: dict) -> np.ndarray:
+    return np.int64(ticket["position"]) + np.frombuffer(ticket["records"], TICKET_RECORD)["offset"]

@@ -1,4 +1,4 @@
-"""The gradient update, applied to a run of ratings in order.
+"""The gradient update, applied to visits in the order of :mod:`rankweave.kernels.schedule`.
 
 For a rating ``v`` with vectors ``w`` and ``h``, counts ``n_i`` and ``n_j`` and rate ``r``::
 
@@ -7,96 +7,117 @@ For a rating ``v`` with vectors ``w`` and ``h``, counts ``n_i`` and ``n_j`` and
     h += 2r(e·w - λh/n_j)      with the new w and the old e
 """
 
+import struct
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-# One array-wise update costs about as much as this many element-wise ones.
-ELEMENTS_PER_ARRAY_UPDATE = 70
-# Changing over to element-wise updates pays only for this many narrow levels in a row.
-MIN_CHAIN_LEVELS = 8
+# The loop along a chain. A line with {f} stands once for every factor, and {w} and {h} list them.
+CHAIN_LOOP = """
+def follow(visits, memory, load, store):
+    held = None
+    for user, item, error, gain, user_decay, item_decay in visits:
+        if item != held:
+            if held is not None:
+                store(memory, held, {h})
+            {h} = load(memory, held := item)
+        {w} = load(memory, user)
+        error -= w{f} * h{f}
+        pull = gain * error
+        w{f} = {clip}(user_decay * w{f} + pull * h{f}{floor})
+        h{f} = {clip}(item_decay * h{f} + pull * w{f}{floor})
+        store(memory, user, {w})
+    store(memory, held, {h})
+"""
 
 
 @dataclass(frozen=True)
 class UpdateRule:
-    """``rate(epoch, steps)``, the regularization λ, and whether weights are clipped at zero."""
+    """``rate(epoch, steps)``, the regularization λ, and whether weights are clipped at zero.
+
+    A model that shares a run with longer ones is left alone from epoch ``epochs`` on.
+    """
 
     rate: Callable[[int, np.ndarray], np.ndarray | float]
     reg_lambda: float
     nonnegative: bool = False
+    epochs: float = float("inf")
 
 
-def apply_updates(w: np.ndarray, h: np.ndarray, visits: tuple, nonnegative: bool) -> None:
-    """Update ``w`` and ``h`` in place.
+class Visits(NamedTuple):
+    """Per visit: two rows of the vectors, ``v``, ``2r``, ``1 - 2rλ/n_i`` and ``1 - 2rλ/n_j``."""
 
-    ``visits`` holds equally long arrays: row of ``w``, row of ``h``, rating, ``2r``,
-    ``1 - 2rλ/n_i`` and ``1 - 2rλ/n_j``.
-    """
-    # There are at least as many levels as one id has visits. If that alone makes them narrow,
-    # finding them would cost more than it saves.
-    longest_chain = max(np.bincount(ids).max() for ids in visits[:2])
-    if 2 * longest_chain * ELEMENTS_PER_ARRAY_UPDATE > len(visits[0]) * w.shape[1]:
-        _one_by_one(w, h, [part.copy() for part in visits], nonnegative)
-        return
-    levels = _dependency_levels(visits[0], visits[1], len(w), len(h))
-    order = np.argsort(levels, kind="stable")
-    visits, widths = [part[order] for part in visits], np.bincount(levels)[1:]
-    bounds = np.concatenate([[0], np.cumsum(widths)])
-    is_wide = widths * w.shape[1] >= ELEMENTS_PER_ARRAY_UPDATE
-    for first, end in pairwise([0, *np.flatnonzero(np.diff(is_wide)) + 1, len(widths)]):
-        if is_wide[first] or end - first < MIN_CHAIN_LEVELS:
-            _level_by_level(w, h, visits, bounds[first : end + 1].tolist(), nonnegative)
-        else:
-            _along_chain(w, h, [part[bounds[first] : bounds[end]] for part in visits], nonnegative)
-
-
-def _along_chain(w, h, visits, nonnegative):
-    """Narrow levels are the chain of a busy id, where plain lists beat NumPy."""
-    (users, rows), (items, columns) = (np.unique(ids, return_inverse=True) for ids in visits[:2])
-    used_w, used_h = w[users], h[items]
-    _one_by_one(used_w, used_h, (rows, columns, *visits[2:]), nonnegative)
-    w[users], h[items] = used_w, used_h
-
-
-def _one_by_one(w, h, visits, nonnegative):
-    w_columns, h_columns = w.T.tolist(), h.T.tolist()
-    factors = tuple(zip(w_columns, h_columns))
-    for i, j, error, gain, user_decay, item_decay in zip(*map(memoryview, visits)):
-        for users, items in factors:
-            error -= users[i] * items[j]
-        pull = gain * error
-        if nonnegative:
-            for users, items in factors:
-                users[i] = moved = max(user_decay * users[i] + pull * items[j], 0.0)
-                items[j] = max(item_decay * items[j] + pull * moved, 0.0)
-        else:
-            for users, items in factors:
-                users[i] = moved = user_decay * users[i] + pull * items[j]
-                items[j] = item_decay * items[j] + pull * moved
-    w.T[:], h.T[:] = w_columns, h_columns
-
-
-def _dependency_levels(rows, columns, n_rows, n_columns):
-    """Place each visit one level after the previous visits of its user and its item."""
-    row_level, column_level, levels = [0] * n_rows, [0] * n_columns, []
-    for i, j in zip(rows.tolist(), columns.tolist()):
-        above, beside = row_level[i], column_level[j]
-        row_level[i] = column_level[j] = level = (above if above > beside else beside) + 1
-        levels.append(level)
-    return np.array(levels, np.min_scalar_type(len(levels)))
-
-
-def _level_by_level(w, h, visits, bounds, nonnegative):
+    users: np.ndarray
+    items: np.ndarray
+    ratings: np.ndarray
+    gains: np.ndarray
+    user_decays: np.ndarray
+    item_decays: np.ndarray
+
+
+def apply_updates(
+    vectors: np.ndarray, visits: Visits, bounds: np.ndarray, nonnegative: bool
+) -> None:
+    """Update a contiguous matrix of user and item vectors in place, stage by stage."""
+    in_chain = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
+    chained = Visits(*(part[in_chain] for part in visits))
+    runners = _chains(vectors, chained, nonnegative), _levels(vectors, visits, nonnegative)
+    for stage, (start, end) in enumerate(pairwise(bounds.tolist())):
+        if end > start:
+            runners[stage % 2](start, end)
+
+
+def _levels(vectors: np.ndarray, visits: Visits, nonnegative: bool) -> Callable[[int, int], None]:
     """Visits on one level share no vector, so updating them at once changes nothing."""
-    rows, columns = visits[:2]
+    rank = vectors.shape[1]
+    # NumPy scatters whole vectors much faster as opaque values than as rows.
+    opaque, ones = np.dtype((np.void, vectors[0].nbytes)), np.ones((rank, 1))
+    scatter, gather = vectors.view(opaque).put, vectors.take
     ratings, gains, user_decays, item_decays = (part[:, None] for part in visits[2:])
-    lowest = 0.0 if nonnegative else -np.inf
-    for start, end in pairwise(bounds):
+
+    def run(start: int, end: int) -> None:
         level = slice(start, end)
-        i, j = rows[level], columns[level]
-        users, items = w.take(i, axis=0), h.take(j, axis=0)
-        pull = gains[level] * (ratings[level] - (users * items).sum(axis=1, keepdims=True))
-        w[i] = users = np.maximum(user_decays[level] * users + pull * items, lowest)
-        h[j] = np.maximum(item_decays[level] * items + pull * users, lowest)
+        users, items = visits.users[level], visits.items[level]
+        w, h = gather(users, 0), gather(items, 0)
+        pull = (gains[level] * (ratings[level] - (w * h).dot(ones))).repeat(rank, 1)
+        w *= user_decays[level]
+        w += pull * h
+        if nonnegative:
+            np.maximum(w, 0.0, out=w)
+        h *= item_decays[level]
+        h += pull * w
+        if nonnegative:
+            np.maximum(h, 0.0, out=h)
+        scatter(users, w.view(opaque))
+        scatter(items, h.view(opaque))
+
+    return run
+
+
+def _chains(vectors: np.ndarray, visits: Visits, nonnegative: bool) -> Callable[[int, int], None]:
+    """Chains work on the matrix's own memory, so changing between them and levels costs nothing."""
+    rank = vectors.shape[1]
+    follow, layout = _chain_loop(rank, nonnegative), struct.Struct(f"{rank}d")
+    addressed = visits._replace(users=visits.users * layout.size, items=visits.items * layout.size)
+    pending, memory = zip(*map(memoryview, addressed)), memoryview(vectors).cast("B")
+
+    def run(start: int, end: int) -> None:
+        follow(islice(pending, end - start), memory, layout.unpack_from, layout.pack_into)
+
+    return run
+
+
+def _chain_loop(rank: int, nonnegative: bool) -> Callable:
+    """With each weight in a local variable, a visit takes half as long as in a loop over them."""
+    fields = {side: "".join(f"{side}{f}," for f in range(rank)) for side in "wh"}
+    fields["clip"], fields["floor"] = ("max", ", 0.0") if nonnegative else ("", "")
+    lines = [
+        line.format(f=f, **fields)
+        for line in CHAIN_LOOP.splitlines()
+        for f in range(rank if "{f}" in line else 1)
+    ]
+    exec("\n".join(lines), defined := {})
+    return defined["follow"]

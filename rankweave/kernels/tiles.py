@@ -1,194 +1,173 @@
-"""What a training task does with one tile: its user chunk, its item chunk and its ratings.
+"""What a task does with a tile: packing its ratings, training on them and measuring the loss.
 
-Vectors and ratings travel as NumPy record arrays in a binary column, thousands to a row, which
-Spark shuffles at the speed of a memory copy. A task reads rows sorted by ``tile``, ``kind`` and
-``position``. It holds the two chunks in memory and streams the ratings, so even a tile that one
-repeated rating fills is never held whole.
+A task reads rows sorted by ``kind`` and ``position``: user pieces, item pieces, segments and then
+any tickets (see :mod:`rankweave.kernels.routing`). It holds the vectors in memory and streams the
+segments, so even a tile that one repeated rating fills is never held whole.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from rankweave.kernels.arrays import (
-    Batches,
-    as_lists,
-    as_matrix,
-    in_runs,
-    in_slices,
-    in_tables,
-    one_row,
-    rows_of,
+
+from rankweave.kernels.arrays import Batches, in_runs, in_tables, one_row, rows_of
+from rankweave.kernels.pieces import Held, as_pieces
+from rankweave.kernels.segments import (
+    RATINGS_PER_SEGMENT,
+    Segment,
+    model_columns,
+    squared_errors,
+    train_segment,
 )
-from rankweave.kernels.sgd import UpdateRule, apply_updates
+from rankweave.kernels.sgd import UpdateRule
+from rankweave.kernels.wavefront import ITEM, SIDES, USER, Wavefront
 
-USER_PIECE, ITEM_PIECE, SEGMENT = range(3)
+SEGMENT = len(SIDES)
+# Added to a side, this gives the kind of its tickets.
+TICKET = SEGMENT + 1
+TICKET_RECORD = np.dtype([("offset", "<i4"), ("wait", "<i4")])
 
-PIECE_SCHEMA = "kind int, chunk int, position bigint, records binary, finite boolean"
-SEGMENT_SCHEMA = "block bigint, tile bigint, position bigint, size bigint, records binary"
-VECTOR_SCHEMA = "chunk int, position bigint, id bigint, vec array<double>"
-LOSS_SCHEMA = "loss double, row_loss double"
+# Segments and tickets are stored alike. The ``chunk`` of a segment is that of its users.
+STORED_SCHEMA = "kind int, chunk int, position bigint, records binary, lane int, slot int"
+SEGMENT_SCHEMA = f"{STORED_SCHEMA}, block bigint, size bigint"
+LOSS_SCHEMA = "losses array<double>"
 
-RATING_RECORD = np.dtype([("user", "<i4"), ("item", "<i4"), ("rating", "<f8"), ("step", "<i8")])
-BYTES_PER_PIECE = 2**20
-RATINGS_PER_SEGMENT = 2**15
 # Consecutive ratings belong to many tiles; this many are gathered so that segments fill up.
 RATINGS_PER_STRETCH = 2**20
 
 
-def vector_record(rank: int) -> np.dtype:
-    return np.dtype([("id", "<i8"), ("n_ratings", "<i8"), ("vec", "<f8", (rank,))])
-
-
-class Chunk(NamedTuple):
-    """The vectors of one band of one block."""
-
-    number: int
-    records: np.ndarray
+@dataclass(frozen=True)
+class Run:
+    """Training some models, one rule each, from sub-epoch ``first`` on.
 
+    The vectors are wanted as they are before each sub-epoch in the ascending ``stops``. As a vector
+    passes a stop, a copy of it comes to rest with ``due = -stop``; after the last, nothing goes on.
+    """
 
-def pack_ratings(batches: Batches) -> Batches:
+    front: Wavefront
+    ranks: Sequence[int]
+    rules: Sequence[UpdateRule]
+    first: int
+    stops: Sequence[int]
+
+    @property
+    def turns(self) -> range:
+        """The turns of every chunk that belong to the run."""
+        return range(self.first * self.front.num_bands, self.stops[-1] * self.front.num_bands)
+
+    @property
+    def waves(self) -> range:
+        """The waves of the run."""
+        return self.front.waves(self.first, self.stops[-1])
+
+    def send_on(self, side: int, held: Held, turn: int, next_turns: np.ndarray) -> Batches:
+        """The pieces for vectors that are done with a turn and next used in ``next_turns``."""
+        front, latest = self.front, next_turns.max()
+        for stop in self.stops:
+            if turn < stop * front.num_bands <= latest:
+                passing = np.flatnonzero(next_turns >= stop * front.num_bands)
+                yield from as_pieces(front, side, held.records.take(passing), -stop)
+        dues = next_turns + front.band(side, front.chunk_at(side, held.positions))
+        going = np.flatnonzero(next_turns < self.turns.stop)
+        going = going[np.argsort(dues[going], kind="stable")]
+        yield from as_pieces(front, side, held.records.take(going), dues[going])
+
+
+def stored_row(kind: int, chunk: int, position: int, records: bytes, lane: int, slot: int) -> dict:
+    """The columns of ``STORED_SCHEMA``."""
+    kind, chunk, lane, slot = np.int32([kind, chunk, lane, slot])
+    return dict(kind=kind, chunk=chunk, position=position, records=records, lane=lane, slot=slot)
+
+
+def pack_ratings(batches: Batches, front: Wavefront, rank: int) -> Batches:
     """Pack ratings, sorted by block and visit order, into segments that each lie in one tile.
 
     A segment's ``position`` is its first rating's place among the task's ratings of that block.
-    Each record's ``step`` counts on from there.
     """
     for (block,), runs in groupby(in_runs(batches, "block"), itemgetter(0)):
         counted = 0
         for stretch in in_tables((run for _, run in runs), RATINGS_PER_STRETCH):
-            stretch = stretch.append_column("step", [counted + np.arange(len(stretch))])
+            columns = [stretch[name].to_numpy() for name in ("user", "item", "rating")]
+            user_chunks, item_chunks = (front.chunk_at(side, columns[side]) for side in SIDES)
+            for steps in _in_segments(user_chunks * len(front.starts[ITEM]) + item_chunks):
+                first, chunk = steps[0], user_chunks[steps[0]]
+                segment = Segment.build(*(each[steps] for each in columns), steps - first, rank)
+                slot = front.slot(chunk, item_chunks[first])
+                lane = front.lane(USER, chunk, slot)
+                row = stored_row(SEGMENT, chunk, counted + first, segment.to_bytes(), lane, slot)
+                yield one_row(**row, block=block, size=len(steps))
             counted += len(stretch)
-            by_tile = in_slices(stretch.sort_by("tile").to_batches(), RATINGS_PER_SEGMENT)
-            for (tile,), run in in_runs(by_tile, "tile"):
-                records = np.empty(len(run), RATING_RECORD)
-                for name in RATING_RECORD.names:
-                    records[name] = run[name].to_numpy()
-                place = {"block": block, "tile": tile, "position": int(records["step"][0])}
-                records["step"] -= place["position"]
-                yield one_row(**place, size=len(run), records=records.tobytes())
-
-
-def pack_vectors(batches: Batches, rank: int) -> Batches:
-    """Pack vectors, sorted by kind, chunk and position, into pieces."""
-    for (kind, chunk), run in in_runs(batches, "kind", "chunk"):
-        records = np.empty(len(run), vector_record(rank))
-        records["id"], records["n_ratings"] = run["id"].to_numpy(), run["n_ratings"].to_numpy()
-        records["vec"] = as_matrix(run["vec"], rank)
-        yield from pieces_of(kind, Chunk(chunk, records), run["position"][0].as_py())
-
-
-def unpack_vectors(batches: Batches, rank: int) -> Batches:
-    """Turn pieces into one row per vector."""
-    for piece in rows_of(batches):
-        records = np.frombuffer(piece["records"], vector_record(rank))
-        yield pa.record_batch(
-            {
-                "chunk": np.full(len(records), piece["chunk"], np.int32),
-                "position": piece["position"] + np.arange(len(records)),
-                "id": records["id"],
-                "vec": as_lists(records["vec"]),
-            }
-        )
-
-
-def train_tiles(batches: Batches, rank: int, rule: UpdateRule) -> Batches:
-    """Visit each tile's ratings in order and return its chunks, changed or not."""
-    for chunks, segments in in_tiles(batches, rank):
-        for segment in segments:
-            users, items = chunks[USER_PIECE].records, chunks[ITEM_PIECE].records
-            train_visits(users, items, visits_of(segment), segment, rule)
-        for kind, chunk in chunks.items():
-            yield from pieces_of(kind, chunk)
-
-
-def measure_tiles(batches: Batches, rank: int) -> Batches:
-    """The task's squared error with each rating replaced by its cell's sum, and by rating."""
-
-    def with_vectors(visits: np.ndarray, chunks: dict[int, Chunk]) -> tuple:
-        users, items = chunks[USER_PIECE].records, chunks[ITEM_PIECE].records
-        return visits, users["vec"][visits["user"]], items["vec"][visits["item"]]
-
-    totals = np.zeros(2)
-    for chunks, segments in in_tiles(batches, rank):
-        totals += squared_errors(with_vectors(visits_of(segment), chunks) for segment in segments)
-    yield one_row(loss=totals[0], row_loss=totals[1])
-
-
-def visits_of(segment: dict) -> np.ndarray:
-    """The ratings of a segment."""
-    return np.frombuffer(segment["records"], RATING_RECORD)
-
-
-def train_visits(
-    users: np.ndarray, items: np.ndarray, visits: np.ndarray, segment: dict, rule: UpdateRule
-) -> None:
-    """Update vector records in place by the visits of a segment, which index into them."""
-    used_users, rows = np.unique(visits["user"], return_inverse=True)
-    used_items, columns = np.unique(visits["item"], return_inverse=True)
-    w, h = users["vec"][used_users], items["vec"][used_items]
-    rates = rule.rate(segment["epoch"], segment["position"] + visits["step"])
-    gains = np.broadcast_to(2 * rates, len(visits))
-    user_decays = 1 - gains * rule.reg_lambda / users["n_ratings"][visits["user"]]
-    item_decays = 1 - gains * rule.reg_lambda / items["n_ratings"][visits["item"]]
-    updates = (rows, columns, visits["rating"], gains, user_decays, item_decays)
-    with np.errstate(over="ignore", invalid="ignore"):
-        apply_updates(w, h, updates, rule.nonnegative)
-    users["vec"][used_users], items["vec"][used_items] = w, h
-
-
-def squared_errors(segments: Iterable[tuple]) -> tuple[float, float]:
-    """Both losses of a tile, from the visits of each of its segments and their ``w`` and ``h``."""
-    loss = row_loss = 0.0
-    # The ratings of a cell are adjacent, but a segment's last cell may go on in the next segment.
-    open_cell, open_copies, open_sum, open_loss = None, 0, 0.0, 0.0
-    with np.errstate(over="ignore", invalid="ignore"):
-        for visits, w, h in segments:
-            users, items, ratings = visits["user"], visits["item"], visits["rating"]
-            predictions = np.einsum("ij,ij->i", w, h)
-            row_loss += ((ratings - predictions) ** 2).sum()
-
-            starts = np.flatnonzero(np.diff(users, prepend=-1) | np.diff(items, prepend=-1))
-            copies, sums = np.diff(starts, append=len(visits)), np.add.reduceat(ratings, starts)
-            if (users[0], items[0]) == open_cell:
-                copies[0] += open_copies
-                sums[0] += open_sum
-            else:
-                loss += open_loss
-            cell_losses = copies * (sums - predictions[starts]) ** 2
-            loss += cell_losses[:-1].sum()
-            open_cell, open_loss = (users[-1], items[-1]), cell_losses[-1]
-            open_copies, open_sum = copies[-1], sums[-1]
-        return loss + open_loss, row_loss
-
-
-def in_tiles(batches: Batches, rank: int) -> Iterator[tuple[dict[int, Chunk], Iterable[dict]]]:
-    """For each value of ``tile``, its chunks by kind and a stream of its segments."""
-    for _, tile in groupby(rows_of(batches), itemgetter("tile")):
-        chunks, segments = {}, ()
-        for kind, rows in groupby(tile, itemgetter("kind")):
-            if kind == SEGMENT:
-                segments = rows
-                break
-            joined = bytearray()
-            for piece in rows:
-                joined += piece["records"]
-            chunks[kind] = Chunk(piece["chunk"], np.frombuffer(joined, vector_record(rank)))
-        yield chunks, segments
-
-
-def pieces_of(kind: int, chunk: Chunk, first_position: int = 0) -> Batches:
-    """Cut consecutive vectors of a chunk into pieces."""
-    size = max(1, BYTES_PER_PIECE // chunk.records.itemsize)
-    for start in range(0, len(chunk.records), size):
-        records = chunk.records[start : start + size]
-        yield one_row(
-            kind=np.int32(kind),
-            chunk=np.int32(chunk.number),
-            position=first_position + start,
-            records=records.tobytes(),
-            finite=np.isfinite(records["vec"]).all(),
-        )
+
+
+def train_tile(batches: Batches, run: Run, wave: int) -> Batches:
+    """Train a lane's tile and send its vectors on. Pieces that are not due only pass through."""
+    front, width, sides, turns, waits = run.front, sum(run.ranks), {}, {}, {}
+    for kind, rows in groupby(rows_of(batches), itemgetter("kind")):
+        if kind < SEGMENT:
+            arrived = []
+            for row in rows:
+                if row["due"] == wave:
+                    arrived.append(row)
+                else:
+                    yield from as_pieces(front, kind, Held.open([row], width).records, row["due"])
+            if arrived:
+                turns[kind] = wave - front.band(kind, arrived[0]["chunk"])
+                sides[kind], arrived = Held.open(arrived, width), None
+        elif kind == SEGMENT:
+            for row in rows:
+                if (turn := wave - front.band(USER, row["chunk"])) in run.turns:
+                    _train_on(row, sides[USER], sides[ITEM], run, turn // front.waves_per_epoch)
+        else:
+            tickets = np.frombuffer(b"".join(row["records"] for row in rows), TICKET_RECORD)
+            waits[kind - TICKET] = tickets["wait"].astype(np.int64)
+    for side, held in sides.items():
+        if waits:
+            next_turns = turns[side] + waits[side]
+        else:
+            next_turns = np.full(len(held.records), front.next_turn(side, turns[side]))
+        yield from run.send_on(side, held, turns[side], next_turns)
+
+
+def measure_tiles(batches: Batches, ranks: Sequence[int], n_states: int) -> Batches:
+    """Both losses of each model in each ``state``, over the tiles of a task."""
+    totals = np.zeros((n_states * len(ranks), 2))
+    for _, tile in groupby(rows_of(batches), itemgetter("slot", "lane")):
+        totals += squared_errors(_with_weights(tile, sum(ranks)), n_states * tuple(ranks))
+    yield one_row(losses=totals.ravel())
+
+
+def _train_on(row: dict, users: Held, items: Held, run: Run, epoch: int) -> None:
+    segment = Segment.from_bytes(row["records"])
+    at_users, at_items = users.find(segment.users), items.find(segment.items)
+    used = users.records.take(at_users), items.records.take(at_items)
+    weights, counts = (np.concatenate([x[name] for x in used]) for name in ("vec", "n_ratings"))
+    models = zip(model_columns(run.ranks), run.rules, strict=True)
+    train_segment(segment, weights, counts, models, epoch, row["position"])
+    users.records["vec"][at_users] = weights[: len(at_users)]
+    items.records["vec"][at_items] = weights[len(at_users) :]
+
+
+def _with_weights(tile: Iterable[dict], width: int) -> Iterator[tuple]:
+    """Each segment of a tile with the weights of its users and items, all states side by side."""
+    states = {side: [] for side in SIDES}
+
+    def weights(side: int, positions: np.ndarray) -> np.ndarray:
+        places = states[side][0].find(positions)
+        return np.hstack([held.records.take(places)["vec"] for held in states[side]])
+
+    for (kind, _), rows in groupby(tile, itemgetter("kind", "state")):
+        if kind < SEGMENT:
+            states[kind].append(Held.open(rows, width))
+            continue
+        for segment in (Segment.from_bytes(row["records"]) for row in rows):
+            yield segment, weights(USER, segment.users), weights(ITEM, segment.items)
+
+
+def _in_segments(tiles: np.ndarray) -> Iterator[np.ndarray]:
+    """The ascending indices of each tile's ratings, in equal parts that fit a segment."""
+    order = np.argsort(tiles, kind="stable")
+    for of_tile in np.split(order, np.flatnonzero(np.diff(tiles[order])) + 1):
+        yield from np.array_split(of_tile, math.ceil(len(of_tile) / RATINGS_PER_SEGMENT))

@@ -39,14 +39,14 @@ class IdIndex:
         return self._load["total"] or 0
 
     @property
-    def most_ratings(self) -> int:
-        """The number of ratings of the busiest user or item."""
-        return self._load["most"] or 0
+    def busiest(self) -> tuple[int, int]:
+        """The number of ratings of the busiest user and of the busiest item."""
+        return self._load[USERS] or 0, self._load[ITEMS] or 0
 
     @cached_property
     def _load(self) -> Row:
-        totals = self.ids.selectExpr("sum(n_ratings) DIV 2 AS total", "max(n_ratings) AS most")
-        return totals.first()
+        most = (f"max(if(side = '{side}', n_ratings, 0)) AS {side}" for side in (USERS, ITEMS))
+        return self.ids.selectExpr("sum(n_ratings) DIV 2 AS total", *most).first()
 
     def encode(self, ratings: DataFrame) -> DataFrame:
         """``(i, j, rating, n_i, n_j)``: each rating's row, column and the counts of both."""

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankweave.jobs.factorize import export_factors, fit_logged
+from rankweave.jobs.factorize import export_factors, export_losses
 from rankweave.model import FactorModel
 from rankweave.operators.recommendation import best_items
 from rankweave.operators.scoring import single_updates
@@ -118,8 +118,9 @@ def factorize_with_loss_log(
     """Train, export W and H as dense CSV, and log and return the loss after every epoch."""
     path = output_path(spark, out_dir)
     ratings, config, start = _run(spark, data_dir, replace(PER_UPDATE_RUN, epochs=3), settings)
-    factors, losses = fit_logged(ratings, config, f"{path}/loss", start)
+    factors, losses, final = sgd.fit_with_losses(ratings, config, start)
     export_factors(factors, f"{path}/w", f"{path}/h")
+    export_losses(factors, losses, final, f"{path}/loss")
     rows = [(epoch, *loss) for epoch, loss in enumerate(losses)]
     return small_frame(spark, rows, "epoch int, loss double, row_loss double")
 

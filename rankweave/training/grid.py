@@ -1,28 +1,39 @@
-"""The division of a rating matrix into tiles, and the waves in which they can be trained.
+"""Planning how a rating matrix is cut into tiles.
 
 The method is that of Gemulla et al., "Large-scale matrix factorization with distributed stochastic
 gradient descent" (KDD 2011): the blocks of a stratum are independent. But a block grows with the
-data, so it cannot be the unit of work. Here the users and the items of each block are cut into
-``num_bands`` consecutive *bands*, which cuts the block into *tiles*. The vectors of one band of one
-block are a *chunk*.
-
-A block is visited row by row and column by column, and a visit depends only on the previous visits
-of its user and its item. So tile (p, q) needs only tiles (p, q - 1) and (p - 1, q), and can run in
-*wave* ``sub_epoch * num_bands + p + q``. The next stratum starts while the previous one drains,
-which keeps ``num_blocks * num_bands`` tasks busy in every wave. The number of bands follows the
-data and has no effect on the result.
+data, so it cannot be the unit of work, and is cut into the tiles of a
+:class:`~rankweave.kernels.wavefront.Wavefront`. The cuts follow the data and change no result.
+
+Each side gets its own number of bands. A hot item needs many bands of users, to keep its part of a
+tile short, and the items then need few. So an epoch has tasks in proportion to its ratings. Within
+each block the boundaries follow the load, which gives a hot id a band to itself.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 from random import Random
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rankweave.model import USERS
+from rankweave import model
+from rankweave.kernels.wavefront import ITEM, SIDES, USER, Wavefront
 from rankweave.operators.indexing import IdIndex
+from rankweave.operators.numbering import number_rows
 from rankweave.training.config import TrainingConfig
 
+# Boundaries are chosen among the ends of this many stretches of equal load per band.
+STRETCHES_PER_BAND = 16
+MAX_PAGE_SIZE = 2**20
+
 
 @dataclass(frozen=True)
 class TileLimits:
@@ -32,93 +43,183 @@ class TileLimits:
         ratings: In a typical tile.
         hot_ratings: Of one user or item in a tile. Those run one after another however they are
             cut, so smaller pieces would only add waves.
-        weights: In a chunk.
+        weights: Of one side, in a typical task's memory.
         whole_chunks: Up to this many chunks per side, most tiles need most of their chunks, which
             then move whole. With more, a vector is routed only to the tiles that use it.
+        shared_factors: Models train in the same waves while their ranks add up to no more. A task
+            updates them one after another, so further ones had better use other cores.
     """
 
     ratings: int = 500_000
     hot_ratings: int = 2_000_000
     weights: int = 2**24
     whole_chunks: int = 12
+    shared_factors: int = 32
+
+
+class MatrixShape(NamedTuple):
+    """The ratings of a matrix, and by side the number of ids and the ratings of the busiest."""
+
+    n_ratings: int
+    sizes: tuple[int, int]
+    busiest: tuple[int, int]
+
+
+def plan_bands(
+    shape: MatrixShape, num_blocks: int, width: int, limits: TileLimits = TileLimits()
+) -> tuple[int, int]:
+    """The bands of users and of items that keep within the limits with the fewest tiles.
+
+    A task holds no more vectors than its chunks have, and no more than its tile has ratings, so
+    either small chunks or small tiles bound its memory.
+    """
+
+    def at_least(chunks: Sequence[float], ratings: float, hot_ratings: float) -> tuple[int, int]:
+        needed = (max(chunks[side], shape.busiest[1 - side] / hot_ratings) for side in SIDES)
+        fewest = [max(1, math.ceil(n / num_blocks)) for n in needed]
+        tiles = shape.n_ratings / ratings / num_blocks**2
+        # Equal numbers give the most lanes and the fewest waves, unless one side must have more.
+        wanted = (min(math.sqrt(tiles), tiles / fewest[1 - side]) for side in SIDES)
+        return tuple(max(least, math.ceil(n)) for least, n in zip(fewest, wanted))
+
+    vectors = limits.weights / width
+    small_chunks = at_least([n / vectors for n in shape.sizes], limits.ratings, limits.hot_ratings)
+    small_tiles = at_least([0, 0], min(limits.ratings, vectors), min(limits.hot_ratings, vectors))
+    return min(small_chunks, small_tiles, key=math.prod)
+
+
+def cut_evenly(loads: Sequence[int], n_parts: int) -> list[int]:
+    """Where at most ``n_parts`` runs of the loads begin; a load too large to share stands alone."""
+
+    def cuts(limit: int) -> list[int]:
+        firsts, filled = [], math.inf
+        for place, load in enumerate(loads):
+            filled += load
+            if filled > limit:
+                firsts.append(place)
+                filled = load
+        return firsts
+
+    return cuts(bisect_left(range(sum(loads)), True, key=lambda limit: len(cuts(limit)) <= n_parts))
 
 
 @dataclass(frozen=True)
 class TileGrid:
-    """The division of a rating matrix into blocks, and of the blocks into bands."""
+    """The division of a rating matrix into blocks, and of the blocks into bands.
+
+    The ids of a side have *positions*: by block, and within a block in the order of their visits.
+
+    Attributes:
+        rank: The rank that the ratings are scheduled for.
+        max_width: The most weights per id that a task has room for.
+        starts, page_size: See :class:`~rankweave.kernels.wavefront.Wavefront`.
+    """
 
     num_blocks: int
-    num_bands: int
     n_users: int
     n_items: int
     n_ratings: int
     order_seed: int | None
+    rank: int
+    max_width: int
     is_routed: bool
+    page_size: int
+    starts: Sequence[Sequence[int]] = ()
 
     @classmethod
-    def covering(cls, index: IdIndex, config: TrainingConfig, limits: TileLimits) -> TileGrid:
-        """The fewest bands that keep a typical tile, a hot id's tiles and the chunks in bounds."""
-        needed = max(
-            math.sqrt(index.n_ratings / limits.ratings),
-            index.most_ratings / limits.hot_ratings,
-            max(index.n_users, index.n_items) * config.rank / limits.weights,
+    def covering(
+        cls, index: IdIndex, config: TrainingConfig, limits: TileLimits, width: int | None = None
+    ) -> TileGrid:
+        """The grid for a run, or for several like it that have ``width`` factors together."""
+        blocks, width = config.num_blocks, width or config.rank
+        shape = MatrixShape(index.n_ratings, (index.n_users, index.n_items), index.busiest)
+        bands = plan_bands(shape, blocks, width, limits)
+        chunk_size = max(1, *(n / (blocks * n_bands) for n, n_bands in zip(shape.sizes, bands)))
+        room = int(limits.weights / chunk_size)
+        is_routed = blocks * max(bands) > limits.whole_chunks or room < width
+        max_width, span = max(room, width), math.ceil(max(shape.sizes) / blocks)
+        page_size = max(1, min(span, limits.weights // max_width, MAX_PAGE_SIZE))
+        matrix = blocks, *shape.sizes, shape.n_ratings, config.order_seed
+        grid = cls(*matrix, config.rank, max_width, is_routed, page_size)
+        return replace(grid, starts=grid._starts_by_load(index.ids, bands))
+
+    @cached_property
+    def front(self) -> Wavefront:
+        """When and where the chunks meet."""
+        return Wavefront(self.num_blocks, [*map(list, self.starts)], self.page_size)
+
+    def span(self, side: int) -> int:
+        """The positions per block."""
+        return max(1, math.ceil(self._size(side) / self.num_blocks))
+
+    def position(self, side: int, idx: str) -> str:
+        """SQL for the position of a matrix index."""
+        place = self._permuted(side, f"({idx} DIV {self.num_blocks})")
+        return f"({idx} % {self.num_blocks} * {self.span(side)}L + {place})"
+
+    def with_positions(self, ids: DataFrame) -> DataFrame:
+        """Give rows with ``side`` and ``idx`` their ``kind`` and ``position``."""
+        return ids.withColumn("kind", F.expr(f"int(side = '{model.ITEMS}')")).selectExpr(
+            "*", f"{_by_kind(*(self.position(side, 'idx') for side in SIDES))} AS position"
+        )
+
+    def with_indices(self, placed: DataFrame) -> DataFrame:
+        """The inverse of :meth:`with_positions`."""
+
+        def index(side: int) -> str:
+            place = self._permuted(side, f"(position % {self.span(side)})", backwards=True)
+            return f"{place} * {self.num_blocks} + position DIV {self.span(side)}"
+
+        name, idx = _by_kind(*map(repr, model.SIDES)), _by_kind(*map(index, SIDES))
+        return placed.selectExpr("*", f"{name} AS side", f"{idx} AS idx")
+
+    def by_page(self, rows: DataFrame) -> DataFrame:
+        """A partition for each page of ``position``, with the rows of both sides."""
+        n_pages = math.ceil(self.num_blocks * max(map(self.span, SIDES)) / self.page_size)
+        return rows.repartitionById(n_pages, F.expr(f"int(position DIV {self.page_size})"))
+
+    def _starts_by_load(self, ids: DataFrame, bands: tuple[int, int]) -> list[list[int]]:
+        stretches = self._stretches(ids, bands) if max(bands) > 1 else {}
+        starts = [[], []]
+        for side in SIDES:
+            for block in range(self.num_blocks):
+                found = sorted(stretches.get((side, block), []))
+                later = cut_evenly([load for _, load in found], bands[side])[1:]
+                # Bands that the block has no use for stay empty, at its start.
+                starts[side] += [block * self.span(side)] * (bands[side] - len(later))
+                starts[side] += [found[place][0] for place in later]
+        return starts
+
+    def _stretches(self, ids: DataFrame, bands: tuple[int, int]) -> dict[tuple, list[tuple]]:
+        """By side and block, the first position and the load of a few stretches per band.
+
+        An id weighs its ratings plus those of an average id, so a band of even load is at most
+        twice the average in ratings and in width. An id of twice a stretch's load is one by itself.
+        """
+        average = _by_kind(*(f"{self.n_ratings // max(1, self._size(side))}L" for side in SIDES))
+        placed = self.with_positions(ids)
+        loads = placed.selectExpr("kind", "position", f"n_ratings + {average} AS load")
+        running, totals = number_rows(
+            loads, ["position"], "earlier", group=F.col("kind"), num_groups=2, weight="load"
         )
-        num_bands = max(1, math.ceil(needed / config.num_blocks))
-        shape = (index.n_users, index.n_items, index.n_ratings)
-        is_routed = config.num_blocks * num_bands > limits.whole_chunks
-        return cls(config.num_blocks, num_bands, *shape, config.order_seed, is_routed)
-
-    @property
-    def num_chunks(self) -> int:
-        """Chunks per side, which is also the tasks per wave and the waves per epoch."""
-        return self.num_blocks * self.num_bands
-
-    def place(self, side: str, idx: str) -> str:
-        """SQL for how many rows or columns of its block are visited before a matrix index."""
-        return self._permuted(side, f"({idx} DIV {self.num_blocks})")
-
-    def locate(self, side: str, idx: str) -> tuple[str, str]:
-        """SQL for the chunk of a matrix index, and for its position in that chunk."""
-        place, width = self.place(side, idx), self.band_width(side)
-        chunk = f"int({idx} % {self.num_blocks} * {self.num_bands} + {place} DIV {width})"
-        return chunk, f"{place} % {width}"
-
-    def index_at(self, side: str, chunk: str, position: str) -> str:
-        """SQL for the inverse of :meth:`locate`."""
-        place = f"({chunk} % {self.num_bands} * {self.band_width(side)}L + {position})"
-        in_block = self._permuted(side, place, backwards=True)
-        return f"{in_block} * {self.num_blocks} + {chunk} DIV {self.num_bands}"
-
-    def delay(self) -> str:
-        """SQL for how many waves after the start of its stratum a tile runs."""
-        return f"(user_chunk % {self.num_bands} + item_chunk % {self.num_bands})"
-
-    def partner(self, item_chunk: str, wave: int) -> str:
-        """SQL for the user chunk that an item chunk meets in a wave."""
-        turn = f"({wave} - {item_chunk} % {self.num_bands})"
-        sub_epoch = f"floor({turn} / {self.num_bands})"
-        block = f"pmod({item_chunk} DIV {self.num_bands} - {sub_epoch}, {self.num_blocks})"
-        return f"int({block} * {self.num_bands} + pmod({turn}, {self.num_bands}))"
-
-    def waves(self, sub_epochs: range) -> range:
-        """The waves in which tiles of the given sub-epochs run."""
-        if not sub_epochs:
-            return range(0)
-        return range(sub_epochs.start * self.num_bands, (sub_epochs.stop + 1) * self.num_bands - 1)
-
-    def band_width(self, side: str) -> int:
-        """The most vectors in a chunk."""
-        return max(1, math.ceil(self._size(side) / self.num_chunks))
-
-    def _size(self, side: str) -> int:
-        return self.n_users if side == USERS else self.n_items
-
-    def _permuted(self, side: str, value: str, backwards: bool = False) -> str:
+        counts = (STRETCHES_PER_BAND * self.num_blocks * n_bands for n_bands in bands)
+        size = _by_kind(*(f"{max(1, total) / count}D" for total, count in zip(totals, counts)))
+        block = F.expr(f"position DIV {_by_kind(*map(self.span, SIDES))}")
+        grouped = running.groupBy("kind", block, F.expr(f"floor((earlier + load / 2) / {size})"))
+        stretches = defaultdict(list)
+        for side, block, _, first, load in grouped.agg(F.min("position"), F.sum("load")).collect():
+            stretches[side, block].append((first, load))
+        return stretches
+
+    def _size(self, side: int) -> int:
+        return self.n_users if side == USER else self.n_items
+
+    def _permuted(self, side: int, value: str, backwards: bool = False) -> str:
         """Shuffle the places that all blocks have; a block's odd one out stays last."""
         size = self._size(side) // self.num_blocks
         if self.order_seed is None or size < 2:
             return value
-        stride, shift = seeded_permutation(self.order_seed, side, size)
+        stride, shift = seeded_permutation(self.order_seed, model.SIDES[side], size)
         if backwards:
             stride = pow(stride, -1, size)
             shift = -shift * stride % size
@@ -133,3 +234,7 @@ def seeded_permutation(seed: int, side: str, size: int) -> tuple[int, int]:
     while math.gcd(stride, size) != 1:
         stride += 1
     return stride, shift
+
+
+def _by_kind(for_users: object, for_items: object) -> str:
+    return f"if(kind = {ITEM}, {for_items}, {for_users})"

@@ -18,9 +18,10 @@ from rankweave.model import USERS, FactorModel
 from rankweave.operators.indexing import IdIndex
 from rankweave.storage import Scratch, materialize
 from rankweave.training.config import TrainingConfig
+from rankweave.training.factors import Factors
 from rankweave.training.grid import TileGrid, TileLimits
 from rankweave.training.sgd import starting_vectors
-from rankweave.training.tiles import Factors, TiledRatings
+from rankweave.training.tiles import TiledRatings
 
 # A replica needs enough ratings to settle within an epoch.
 RATINGS_PER_REPLICA = 2000
@@ -57,7 +58,7 @@ def fit_with_replicas(
 ) -> FactorModel:
     """Train on usable ratings, with a replica for every ``ratings_per_replica`` of an id."""
     index = IdIndex.of(ratings)
-    most_replicas = max(1, math.ceil(index.most_ratings / ratings_per_replica))
+    most_replicas = max(1, math.ceil(max(index.busiest) / ratings_per_replica))
     users, items = (_ReplicaIds(max(n, 1), most_replicas) for n in (index.n_users, index.n_items))
 
     def replica(partner: str, count: str) -> str:
@@ -80,7 +81,7 @@ def fit_with_replicas(
             f"if(side = '{USERS}', {users.original_index('id')}, {items.original_index('id')})"
         ).alias("owner")
         mean = per_factor("avg(vec[{f}])", config.rank).alias("vec")
-        shared = starting_vectors(index, config, start).selectExpr("side", "idx AS owner", "vec")
+        shared = starting_vectors(index, [config], start).selectExpr("side", "idx AS owner", "vec")
         for epoch in range(config.epochs):
             copies = replicas.ids.select("*", owner).join(shared, ["side", "owner"])
             trained = tiles.train_epoch(Factors.pack(copies, grid, config.rank), rule, epoch)

@@ -16,11 +16,14 @@ from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
 from rankweave.sources.versions import VersionedFolder
 from rankweave.training.config import TrainingConfig
+from rankweave.training.factors import Factors
 from rankweave.training.grid import TileGrid, TileLimits
 from rankweave.training.sgd import starting_factors
-from rankweave.training.tiles import Factors, TiledRatings
+from rankweave.training.tiles import TiledRatings
 
 TILES = "tiles"
+# Counts the changes to how tiles and pieces are stored.
+LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -49,11 +52,11 @@ class SavedRun:
             grid = TileGrid.covering(index, config, limits)
             setup = {"config": asdict(config), "grid": asdict(grid), "ratings": fingerprint}
             encoded = index.encode(ratings)
-            with folder.draft(sub_epochs_done=0, **setup) as version:
+            with folder.draft(sub_epochs_done=0, layout=LAYOUT, **setup) as version:
                 _, factors = run_concurrently(
                     folder.spark,
                     lambda: TiledRatings.write(encoded, grid, version.location(TILES)),
-                    lambda: starting_factors(index, grid, config, start),
+                    lambda: starting_factors(index, grid, [config], start),
                 )
                 version.write("pieces", factors.pieces)
         run = cls.open(ratings.sparkSession, config, path)
@@ -68,6 +71,8 @@ class SavedRun:
         setup = next((version for version in folder.history() if "config" in version.info), None)
         if setup is None:
             raise ResumeError(f"there is no saved run in {path}")
+        if setup.info.get("layout") != LAYOUT:
+            raise ResumeError(f"the run in {path} was saved by another release of this library")
         if setup.info["config"] != asdict(config):
             raise ResumeError(f"the run in {path} has other parameters: {setup.info['config']}")
         tiles = TiledRatings.read(spark, TileGrid(**setup.info["grid"]), setup.location(TILES))
@@ -89,7 +94,7 @@ class SavedRun:
         save_every = save_every or grid.num_blocks
         rule = self.config.update_rule(grid.n_ratings)
         saved = self.folder.current()
-        factors = Factors(saved.read("pieces"), grid, self.config.rank)
+        factors = Factors(saved.read("pieces"), grid, (self.config.rank,))
         for first in range(saved.info["sub_epochs_done"], until, save_every):
             stretch = range(first, min(first + save_every, until))
             factors = self.tiles.train(factors, rule, stretch).require_finite()

@@ -1,12 +1,11 @@
 """Training and measuring a matrix of many chunks, with traffic in proportion to its ratings.
 
 Most users have a handful of ratings, so of thousands of tiles they need only a few. A vector
-therefore waits on shared storage, filed under the wave in which it is next due, and a wave reads
-only its own files. An epoch moves a vector once per tile that uses it: at most twice the number of
-ratings in all, however many chunks there are. See :mod:`rankweave.kernels.routing` for the terms.
+therefore waits in a :mod:`~rankweave.training.wheel` until the wave in which it is next due. An
+epoch brings it once to each tile that uses it: at most twice the number of ratings in all, however
+many chunks there are. See :mod:`rankweave.kernels.routing` for the tickets that say when.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
 
@@ -14,127 +13,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels import routing as kernel
-from rankweave.kernels.sgd import UpdateRule
-from rankweave.kernels.tiles import ITEM_PIECE, LOSS_SCHEMA, PIECE_SCHEMA, SEGMENT, USER_PIECE
-from rankweave.model import SIDES
-from rankweave.storage import Scratch, list_names, materialize
+from rankweave.kernels.pieces import PIECE_SCHEMA
+from rankweave.kernels.tiles import STORED_SCHEMA, Run
+from rankweave.storage import Scratch, materialize
 from rankweave.training.grid import TileGrid
-
-STORED_TICKET_SCHEMA = "kind int, chunk int, records binary, slot int"
-# The wave under which vectors are filed that the run does not need again.
-FINISHED = -1
-
-
-class Depot:
-    """Parcels on shared storage, by the wave in which they are due."""
-
-    def __init__(self, scratch: Scratch):
-        self._scratch = scratch
-        self._folders: dict[int, list[str]] = defaultdict(list)
-        self._expiring: dict[int, list[str]] = defaultdict(list)
-
-    def file(self, parcels: DataFrame) -> None:
-        """Store ``(kind, chunk, records, due)`` rows, in as few files as their size allows."""
-        table = self._scratch.new_path()
-        parcels.hint("rebalance", "due").write.parquet(table, partitionBy="due")
-        names = [name for name in list_names(self._scratch.spark, table) if name.startswith("due=")]
-        waves = [int(name.removeprefix("due=")) for name in names]
-        for wave, name in zip(waves, names):
-            self._folders[wave].append(f"{table}/{name}")
-        if waves and FINISHED not in waves:
-            self._expiring[max(waves)].append(table)
-
-    def fetch(self, wave: int) -> DataFrame | None:
-        """The parcels of a wave, if it has any. Waves are fetched in order, each once."""
-        for table in self._expiring.pop(wave - 1, []):
-            self._scratch.drop(table)
-        folders = self._folders.pop(wave, [])
-        reader = self._scratch.spark.read.schema("kind int, chunk int, records binary")
-        return reader.parquet(*folders) if folders else None
+from rankweave.training.wheel import TimingWheel
 
 
 def issue_tickets(segments: DataFrame, grid: TileGrid) -> DataFrame:
-    """The tickets of stored segments, with the ``slot`` of an epoch in which each is needed."""
-    n_turns, band = grid.num_chunks, f"chunk % {grid.num_bands}"
-    turn = f"pmod(slot - {band}, {n_turns})"
-    issue = partial(kernel.issue_tickets, n_turns=n_turns, chunk_size=_chunk_size(grid))
+    """The tickets of stored segments. Going back over two epochs shows each use its next one."""
+    front = grid.front
+    uses = segments.mapInArrow(partial(kernel.list_uses, front=front), kernel.USES_SCHEMA)
     return (
-        segments.mapInArrow(kernel.list_uses, kernel.USES_SCHEMA)
-        .selectExpr("*", f"explode(array({turn}, {turn} + {n_turns})) AS turn")
-        .repartitionById(n_turns, "chunk")
-        .sortWithinPartitions("kind", F.desc("turn"))
-        .mapInArrow(issue, kernel.TICKET_SCHEMA)
-        .selectExpr("kind", "chunk", "records", f"(turn + {band}) % {n_turns} AS slot")
+        grid.by_page(uses)
+        .withColumn("turn", F.expr(f"explode(array(turn, turn + {front.waves_per_epoch}))"))
+        .sortWithinPartitions("kind", F.desc("turn"), "chunk")
+        .mapInArrow(partial(kernel.issue_tickets, front=front), STORED_SCHEMA)
     )
 
 
 def train(
     pieces: DataFrame,
-    segments_of: Callable[[int], DataFrame],
     tickets: DataFrame,
     grid: TileGrid,
-    rank: int,
-    rule: UpdateRule,
-    sub_epochs: range,
-) -> DataFrame:
-    """The pieces after some sub-epochs, whose ratings ``segments_of`` gives wave by wave."""
-    chunks, band = grid.num_chunks, f"chunk % {grid.num_bands}"
-    first_turn, end_turn = sub_epochs.start * grid.num_bands, sub_epochs.stop * grid.num_bands
-
-    def addressed(parcels: DataFrame, now: str) -> DataFrame:
-        due = f"if({now} + wait - {band} < {end_turn}, {now} + wait, {FINISHED}) AS due"
-        return parcels.selectExpr("kind", "chunk", "records", due)
-
-    def run_wave(wave: int, parcels: DataFrame) -> DataFrame:
-        tile = f"if(kind = {USER_PIECE}, chunk, {grid.partner('chunk', wave)}) AS tile"
-        valid = tickets.where(
-            f"slot = {wave % chunks} AND {wave} - {band} BETWEEN {first_turn} AND {end_turn - 1}"
-        )
-        mail = parcels.selectExpr(tile, "kind", "chunk", "records").union(
-            valid.selectExpr(tile, f"kind + {kernel.TICKET}", "chunk", "records")
-        )
-        return (
-            mail.unionByName(segments_of(wave), allowMissingColumns=True)
-            .repartitionById(chunks, "tile")
-            .sortWithinPartitions("kind", "position")
-            .mapInArrow(partial(kernel.train_tiles, rank=rank, rule=rule), kernel.PARCEL_SCHEMA)
-        )
-
-    dispatch = partial(kernel.dispatch, rank=rank, chunk_size=_chunk_size(grid))
+    run: Run,
+    run_wave: Callable[[DataFrame, int], DataFrame],
+) -> list[DataFrame]:
+    """The pieces at each stop of a run, whose waves ``run_wave`` applies to the pieces due."""
     dispatched = (
-        tickets.withColumn("wait", F.expr(f"pmod(slot - {band} - {first_turn}, {chunks})"))
-        .unionByName(pieces, allowMissingColumns=True)
-        .repartitionById(chunks, "chunk")
-        .sortWithinPartitions("kind", F.desc_nulls_last("wait"))
-        .mapInArrow(dispatch, kernel.PARCEL_SCHEMA)
+        grid.by_page(tickets.unionByName(pieces, allowMissingColumns=True))
+        .sortWithinPartitions("kind")
+        .mapInArrow(partial(kernel.dispatch, run=run), PIECE_SCHEMA)
     )
     with Scratch(tickets.sparkSession) as scratch:
-        depot = Depot(scratch)
-        depot.file(addressed(dispatched, f"{first_turn} + {band}"))
-        for wave in grid.waves(sub_epochs):
-            if parcels := depot.fetch(wave):
-                depot.file(addressed(run_wave(wave, parcels), str(wave)))
-        if not (finished := depot.fetch(FINISHED)):
-            return pieces
-        finished = finished.repartitionById(chunks, "chunk").sortWithinPartitions("kind")
-        return materialize(finished.mapInArrow(partial(kernel.reassemble, rank=rank), PIECE_SCHEMA))
-
-
-def losses_by_task(pieces: DataFrame, segments: DataFrame, grid: TileGrid, rank: int) -> DataFrame:
-    """Join the segments to their item chunk and then to their user chunk; no chunk is copied."""
-
-    def joined(rows: DataFrame, kind: int) -> DataFrame:
-        own = pieces.where(f"kind = {kind}").withColumn("tile", F.col("chunk"))
-        both = rows.unionByName(own, allowMissingColumns=True)
-        by_tile = both.repartitionById(grid.num_chunks, "tile")
-        return by_tile.sortWithinPartitions("kind", "chunk", "position")
+        wheel = TimingWheel(scratch, PIECE_SCHEMA)
+        wheel.file(dispatched, run.waves.start)
+        for wave in run.waves:
+            if (due := wheel.take(wave)) is not None:
+                wheel.file(run_wave(due, wave), wave + 1)
+        return [materialize(wheel.take(-stop)) for stop in run.stops]
 
-    by_item = segments.selectExpr("*", "item_chunk AS tile", f"{SEGMENT} AS kind")
-    load = partial(kernel.load_segments, rank=rank)
-    measure = partial(kernel.measure_segments, rank=rank)
-    loaded = joined(by_item, ITEM_PIECE).mapInArrow(load, kernel.LOADED_SCHEMA)
-    return joined(loaded, USER_PIECE).mapInArrow(measure, LOSS_SCHEMA)
 
-
-def _chunk_size(grid: TileGrid) -> int:
-    return max(map(grid.band_width, SIDES))
+def copies_for_tiles(
+    states: DataFrame, tickets: DataFrame, grid: TileGrid, width: int
+) -> DataFrame:
+    """From pieces with a ``state`` number, pieces with just the vectors that each tile uses."""
+    return (
+        grid.by_page(tickets.unionByName(states, allowMissingColumns=True))
+        .sortWithinPartitions("kind", "state")
+        .mapInArrow(partial(kernel.fill_tickets, width=width), kernel.FILLED_SCHEMA)
+    )

@@ -3,22 +3,24 @@
 A run starts from ``start``, with zeros for ids that it lacks, or else from seeded random factors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankweave.functions.vectors import seeded_vector
 from rankweave.kernels.sgd import UpdateRule
 from rankweave.model import FactorModel
-from rankweave.operators.factors import dense_vectors, random_vectors
+from rankweave.operators.factors import dense_vectors
 from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
 from rankweave.storage import Scratch
 from rankweave.training.config import TrainingConfig
+from rankweave.training.factors import Factors, Loss
 from rankweave.training.grid import TileGrid, TileLimits
-from rankweave.training.tiles import Factors, Loss, TiledRatings
+from rankweave.training.tiles import TiledRatings
 
 
 class ConvergenceStep(NamedTuple):
@@ -39,25 +41,27 @@ class AdaptiveStep(NamedTuple):
 
 
 def starting_factors(
-    index: IdIndex, grid: TileGrid, config: TrainingConfig, start: FactorModel | None
+    index: IdIndex, grid: TileGrid, configs: Sequence[TrainingConfig], start: FactorModel | None
 ) -> Factors:
-    """The factors that a run begins with."""
-    return Factors.pack(starting_vectors(index, config, start), grid, config.rank)
+    """The factors that some runs begin with, side by side."""
+    ranks = (config.rank for config in configs)
+    return Factors.pack(starting_vectors(index, configs, start), grid, *ranks)
 
 
 def starting_vectors(
-    index: IdIndex, config: TrainingConfig, start: FactorModel | None
+    index: IdIndex, configs: Sequence[TrainingConfig], start: FactorModel | None
 ) -> DataFrame:
-    """The index with the ``vec`` that each id begins with."""
-    if start is None:
-        vectors = random_vectors(index, config.rank, config.seed)
-    elif start.rank == config.rank:
-        vectors = dense_vectors(index, start.without_damaged())
-    else:
-        raise ValueError(f"the start has rank {start.rank}, but the run has rank {config.rank}")
-    if config.nonnegative:
-        vectors = vectors.withColumn("vec", F.expr("transform(vec, x -> greatest(x, 0D))"))
-    return vectors
+    """The index with a ``vec`` of the weights that each id begins with, run after run."""
+
+    def weights(config: TrainingConfig) -> Column:
+        if start is None:
+            return seeded_vector(config.seed, "side", "idx", config.rank)
+        if start.rank != config.rank:
+            raise ValueError(f"the start has rank {start.rank}, but the run has rank {config.rank}")
+        return F.expr("transform(vec, x -> greatest(x, 0D))" if config.nonnegative else "vec")
+
+    ids = index.ids if start is None else dense_vectors(index, start.without_damaged())
+    return ids.withColumn("vec", F.concat(*map(weights, configs)))
 
 
 def fit(
@@ -94,16 +98,19 @@ def fit_with_losses(
     limits: TileLimits = TileLimits(),
     every_epoch: bool = True,
 ) -> tuple[Factors, list[Loss], Loss]:
-    """Train like :func:`fit`; also return the loss after ``every_epoch`` and the final loss."""
+    """Train like :func:`fit`; also return the loss after ``every_epoch`` and the final loss.
+
+    Training does not pause for that. It leaves a snapshot behind at the end of each epoch, and
+    the snapshots are measured together afterwards.
+    """
+    epoch_ends = range(config.num_blocks, config.sub_epochs + 1, config.num_blocks)
+    logged = epoch_ends if every_epoch else []
     with _prepared(ratings, config, start, limits) as (tiles, factors, rule):
-        if not every_epoch:
-            factors = tiles.train(factors, rule, range(config.sub_epochs))
-            return factors, [], finite_loss(tiles, factors)
-        losses = []
-        for epoch in range(config.epochs):
-            factors = tiles.train_epoch(factors, rule, epoch)
-            losses.append(finite_loss(tiles, factors))
-        return factors, losses, losses[-1] if losses else tiles.loss(factors)
+        states = tiles.snapshots(factors, [rule], 0, logged or [config.sub_epochs])
+        losses = tiles.losses(states)
+    for state, loss in zip(states, losses):
+        state.require_finite(loss)
+    return states[-1], losses[: len(logged)], losses[-1]
 
 
 def fit_to_convergence(
@@ -118,7 +125,8 @@ def fit_to_convergence(
         previous, steps = tiles.loss(factors).row_loss, []
         for epoch in range(config.epochs):
             factors = tiles.train_epoch(factors, rule, epoch)
-            current = finite_loss(tiles, factors).row_loss
+            factors.require_finite(loss := tiles.loss(factors))
+            current = loss.row_loss
             steps.append(ConvergenceStep(epoch, current, current >= loss_ratio * previous))
             if steps[-1].converged:
                 break
@@ -154,17 +162,6 @@ def fit_adaptively(
         return kept, steps
 
 
-def finite_loss(tiles: TiledRatings, factors: Factors) -> Loss:
-    """The loss of factors that must not have diverged.
-
-    Every vector has a rating, so a finite loss already shows that all weights are finite.
-    """
-    loss = tiles.loss(factors)
-    if not loss.row_loss < float("inf"):
-        factors.require_finite()
-    return loss
-
-
 @contextmanager
 def _prepared(
     ratings: DataFrame, config: TrainingConfig, start: FactorModel | None, limits: TileLimits
@@ -175,6 +172,6 @@ def _prepared(
         tiles, factors = run_concurrently(
             ratings.sparkSession,
             lambda: TiledRatings.write(index.encode(ratings), grid, scratch.new_path()),
-            lambda: starting_factors(index, grid, config, start),
+            lambda: starting_factors(index, grid, [config], start),
         )
         yield tiles, factors, config.update_rule(index.n_ratings)

@@ -1,110 +1,49 @@
 """Stratified gradient descent in bounded tasks, with the result of a plain sequential loop.
 
-:mod:`rankweave.training.grid` cuts the matrix into tiles and orders them in waves. A chunk of
-vectors is stored as a few packed rows called *pieces*. Ratings are stored once, as packed rows
-called *segments*, partitioned by the *slot* of an epoch in which they are needed.
+:mod:`rankweave.training.grid` cuts the matrix into tiles, which run in waves. The ratings are
+sorted, scheduled and stored once, as :mod:`~rankweave.kernels.segments` in a table that is
+partitioned by slot and bucketed by lane. A task of a wave reads its own tile's file, and only
+vectors are shuffled to meet it.
 
-With few chunks, a wave is one shuffle of all pieces and of one slot's segments. With many, that
-would move every vector thousands of times, and :mod:`rankweave.training.routing` takes over.
+With few chunks, all vectors pass through every wave. With many, that would move each of them
+thousands of times per epoch, and :mod:`rankweave.training.routing` takes over.
 """
 
 from __future__ import annotations
 
 import logging
-import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankweave.errors import DivergedError
 from rankweave.jvm import in_session
 from rankweave.kernels import tiles as kernel
+from rankweave.kernels.pieces import PIECE_SCHEMA
 from rankweave.kernels.sgd import UpdateRule
-from rankweave.model import ITEMS, USERS, FactorModel
-from rankweave.operators.blocks import VISIT_ORDER
+from rankweave.kernels.tiles import Run
+from rankweave.kernels.wavefront import ITEM, SIDES, USER
 from rankweave.operators.numbering import sort_across_tasks
 from rankweave.session import shuffle_partitions, with_settings
+from rankweave.sources.buckets import Buckets
 from rankweave.storage import Scratch, materialize
 from rankweave.training import routing
+from rankweave.training.factors import Factors, Loss
 from rankweave.training.grid import TileGrid
 
 log = logging.getLogger(__name__)
 
 # A lost executor costs at most this many waves of recomputation.
 WAVES_PER_SAVE = 8
-RATINGS_PER_FILE = 1_000_000
 
 # Pieces and segments are large rows, so Parquet should handle only a few of them at a time.
 LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 WAVE_SETTINGS = {**LARGE_ROW_OPTIONS, "spark.sql.parquet.columnarReaderBatchSize": 16}
-STORED_SCHEMA = "user_chunk int, item_chunk int, position bigint, records binary, slot int"
 
-# What a task gets to see of pieces and of segments, column by column.
-PIECE_COLUMNS = ("kind", "chunk", "position", "records")
-SEGMENT_COLUMNS = (f"{kernel.SEGMENT} AS kind", "user_chunk AS chunk", "position", "records")
-
-
-class Loss(NamedTuple):
-    """Sums of squared errors. ``loss`` replaces each rating by the sum of its pair's ratings."""
-
-    loss: float
-    row_loss: float
-
-
-@dataclass(frozen=True)
-class Factors:
-    """W and H during and after training, as pieces of chunks."""
-
-    pieces: DataFrame
-    grid: TileGrid
-    rank: int
-
-    @classmethod
-    def pack(cls, vectors: DataFrame, grid: TileGrid, rank: int) -> Factors:
-        """Pack and checkpoint one ``(side, id, idx, n_ratings, vec)`` row per user and item."""
-        user_chunk, user_position = grid.locate(USERS, "idx")
-        item_chunk, item_position = grid.locate(ITEMS, "idx")
-        is_user = f"side = '{USERS}'"
-        pieces = (
-            vectors.selectExpr(
-                f"if({is_user}, {kernel.USER_PIECE}, {kernel.ITEM_PIECE}) AS kind",
-                f"if({is_user}, {user_chunk}, {item_chunk}) AS chunk",
-                f"if({is_user}, {user_position}, {item_position}) AS position",
-                "id",
-                "n_ratings",
-                "vec",
-            )
-            .repartitionById(grid.num_chunks, "chunk")
-            .sortWithinPartitions("kind", "position")
-            .mapInArrow(partial(kernel.pack_vectors, rank=rank), kernel.PIECE_SCHEMA)
-        )
-        return cls(materialize(pieces), grid, rank)
-
-    def vectors(self) -> DataFrame:
-        """One ``(side, id, idx, vec)`` row per user and item."""
-
-        def unpack(side: str, kind: int) -> DataFrame:
-            idx = self.grid.index_at(side, "chunk", "position")
-            return (
-                self.pieces.where(f"kind = {kind}")
-                .mapInArrow(partial(kernel.unpack_vectors, rank=self.rank), kernel.VECTOR_SCHEMA)
-                .selectExpr(f"'{side}' AS side", "id", f"{idx} AS idx", "vec")
-            )
-
-        return unpack(USERS, kernel.USER_PIECE).unionByName(unpack(ITEMS, kernel.ITEM_PIECE))
-
-    def model(self) -> FactorModel:
-        """The factors under their original ids."""
-        return FactorModel.from_vectors(self.vectors(), self.rank)
-
-    def require_finite(self) -> Factors:
-        """Return the factors, or raise :class:`DivergedError` if one is NaN or infinite."""
-        if self.pieces.where("NOT finite").count():
-            raise DivergedError("training diverged; a larger beta lowers the learning rate")
-        return self
+TILE = ("slot", "lane")
+CONTENT = ("kind", "chunk", "position", "records")
 
 
 def build_segments(encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> DataFrame:
@@ -112,48 +51,24 @@ def build_segments(encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> Data
 
     Ratings are shuffled one by one only here. A segment's ``position`` is its first rating's step.
     """
-    blocks = grid.num_blocks
-    stratum = f"pmod(j - i, {blocks})"
-    blocked = encoded.selectExpr(f"int({stratum} * {blocks} + i % {blocks}) AS block", *VISIT_ORDER)
-    order = _visit_order(grid)
-    if grid.num_bands == 1:
+    blocks, span = grid.num_blocks, grid.span(USER)
+    blocked = encoded.selectExpr(
+        f"int(pmod(j - i, {blocks}) * {blocks} + i % {blocks}) AS block",
+        f"{grid.position(USER, 'i')} AS user",
+        f"{grid.position(ITEM, 'j')} AS item",
+        "rating",
+    )
+    # Spark sorts much faster by the first key than by later ones, so it covers the row too.
+    order = F.col("block").cast("bigint") * span + F.col("user") % span, "item", "rating"
+    pack = partial(kernel.pack_ratings, front=grid.front, rank=grid.rank)
+    if grid.front.num_bands == 1:
         # Each block is a single tile, so one task can have all of it and count its steps alone.
         tasks = min(blocks**2, max(blocks, shuffle_partitions(encoded.sparkSession)))
         ordered = blocked.repartitionById(tasks, "block").sortWithinPartitions(*order)
-        return _address(_pack(ordered, grid), grid)
+        return ordered.mapInArrow(pack, kernel.SEGMENT_SCHEMA)
     ordered = sort_across_tasks(scratch.keep(blocked), *order)
-    segments = _count_on_across_tasks(_pack(ordered, grid))
-    files_per_slot = math.ceil(grid.n_ratings / grid.num_chunks / RATINGS_PER_FILE)
-    file_number = F.expr(f"pmod(hash(user_chunk, position), {files_per_slot})")
-    return _address(segments, grid).repartition("slot", file_number)
-
-
-def _visit_order(grid: TileGrid) -> list[Column | str]:
-    # Spark sorts much faster by the first key than by later ones, so it covers the row too.
-    row = f"block * {grid.n_users}L + {grid.place(USERS, 'i')}"
-    return [F.expr(row), F.expr(grid.place(ITEMS, "j")), "rating"]
-
-
-def _address(segments: DataFrame, grid: TileGrid) -> DataFrame:
-    stratum_start = f"block DIV {grid.num_blocks} * {grid.num_bands}"
-    return segments.selectExpr(
-        f"int(tile DIV {grid.num_chunks}) AS user_chunk",
-        f"int(tile % {grid.num_chunks}) AS item_chunk",
-        "position",
-        "records",
-        f"int(({stratum_start} + {grid.delay()}) % {grid.num_chunks}) AS slot",
-    )
-
-
-def _pack(ordered: DataFrame, grid: TileGrid) -> DataFrame:
-    (user_chunk, user), (item_chunk, item) = grid.locate(USERS, "i"), grid.locate(ITEMS, "j")
-    return ordered.selectExpr(
-        "block",
-        f"{user_chunk} * {grid.num_chunks}L + {item_chunk} AS tile",
-        f"int({user}) AS user",
-        f"int({item}) AS item",
-        "rating",
-    ).mapInArrow(kernel.pack_ratings, kernel.SEGMENT_SCHEMA)
+    segments = ordered.mapInArrow(pack, kernel.SEGMENT_SCHEMA)
+    return _count_on_across_tasks(segments).repartition(*TILE)
 
 
 def _count_on_across_tasks(segments: DataFrame) -> DataFrame:
@@ -166,7 +81,13 @@ def _count_on_across_tasks(segments: DataFrame) -> DataFrame:
         .select("block", "task", (so_far - F.col("size")).alias("shift"))
     )
     shifted = segments.join(shifts, ["block", "task"])
-    return shifted.withColumn("position", F.expr("position + shift"))
+    return shifted.withColumn("position", F.expr("position + shift")).drop("task", "shift")
+
+
+def _lanes(spark: SparkSession, grid: TileGrid) -> Buckets:
+    # A wave's partitioning is fixed, so planning anew only helps to size the files of the wheel.
+    waves = with_settings(spark, WAVE_SETTINGS | {"spark.sql.adaptive.enabled": grid.is_routed})
+    return Buckets.by(waves, "lane", grid.front.num_lanes)
 
 
 @dataclass(frozen=True)
@@ -177,99 +98,137 @@ class TiledRatings:
     Only a routed grid has ``tickets``.
     """
 
-    segments: DataFrame
-    tickets: DataFrame | None
     grid: TileGrid
+    lanes: Buckets
+    segments: DataFrame
+    tickets: DataFrame | None = None
 
     @classmethod
     def write(cls, encoded: DataFrame, grid: TileGrid, path: str) -> TiledRatings:
         """Tile ``(i, j, rating)`` rows into a new folder."""
-        spark = encoded.sparkSession
-        with Scratch(spark) as scratch:
-            writer = build_segments(encoded, grid, scratch).write.options(**LARGE_ROW_OPTIONS)
-            writer.parquet(f"{path}/segments", partitionBy="slot")
-        if grid.is_routed:
-            segments = cls.read(spark, replace(grid, is_routed=False), path).segments
-            tickets = routing.issue_tickets(segments, grid)
-            tickets.write.parquet(f"{path}/tickets", partitionBy="slot")
-        return cls.read(spark, grid, path)
+        lanes = _lanes(encoded.sparkSession, grid)
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            lanes.write(rows, f"{path}/{name}", "slot", **LARGE_ROW_OPTIONS)
+            return lanes.read(f"{path}/{name}", kernel.STORED_SCHEMA, "slot")
+
+        with Scratch(encoded.sparkSession) as scratch:
+            segments = store(build_segments(encoded, grid, scratch), "segments")
+        if not grid.is_routed:
+            return cls(grid, lanes, segments)
+        tickets = routing.issue_tickets(segments, grid).repartition(*TILE)
+        return cls(grid, lanes, segments, store(tickets, "tickets"))
 
     @classmethod
     def read(cls, spark: SparkSession, grid: TileGrid, path: str) -> TiledRatings:
         """Open what :meth:`write` has stored."""
-        # A wave's partitioning is fixed, so planning anew only helps to size the files of parcels.
-        waves = with_settings(spark, WAVE_SETTINGS | {"spark.sql.adaptive.enabled": grid.is_routed})
-        segments, tickets = waves.read.schema(STORED_SCHEMA).parquet(f"{path}/segments"), None
-        if grid.is_routed:
-            tickets = waves.read.schema(routing.STORED_TICKET_SCHEMA).parquet(f"{path}/tickets")
-        return cls(segments, tickets, grid)
+        lanes, names = _lanes(spark, grid), ["segments", "tickets"][: 1 + grid.is_routed]
+        tables = (lanes.read(f"{path}/{name}", kernel.STORED_SCHEMA, "slot") for name in names)
+        return cls(grid, lanes, *tables)
 
     def train(self, factors: Factors, rule: UpdateRule, sub_epochs: range) -> Factors:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
-        if self.grid.is_routed:
-            due = partial(self._due, running=sub_epochs)
-            run = self.grid, factors.rank, rule, sub_epochs
-            pieces = routing.train(factors.pieces, due, self.tickets, *run)
-        else:
-            pieces = self._train_whole_chunks(factors, rule, sub_epochs)
-        return replace(factors, pieces=in_session(pieces, factors.pieces.sparkSession))
+        return self.snapshots(factors, [rule], sub_epochs.start, [sub_epochs.stop])[0]
 
     def train_epoch(self, factors: Factors, rule: UpdateRule, epoch: int) -> Factors:
         """Run all strata of one epoch."""
         strata = self.grid.num_blocks
         return self.train(factors, rule, range(epoch * strata, (epoch + 1) * strata))
 
-    def loss(self, factors: Factors) -> Loss:
-        """The squared errors of all ratings."""
+    def snapshots(
+        self, factors: Factors, rules: Sequence[UpdateRule], first: int, stops: Sequence[int]
+    ) -> list[Factors]:
+        """Train each model by its rule from sub-epoch ``first``; the factors before each stop.
+
+        The wavefront runs on through the ascending ``stops``, so they add no waves.
+        """
+        if stops[-1] <= first or not self.grid.n_ratings:
+            return [factors] * len(stops)
+        run = Run(self.grid.front, factors.ranks, rules, first, stops)
         if self.grid.is_routed:
-            losses = routing.losses_by_task(factors.pieces, self.segments, self.grid, factors.rank)
+            run_wave = partial(self.run_wave, run)
+            states = routing.train(factors.pieces, self.tickets, self.grid, run, run_wave)
         else:
-            losses = self._losses_of_whole_chunks(factors)
-        per_task = losses.collect()
-        # Adding in task order gives equal factors an equal loss, which callers compare.
-        return Loss(*(sum((row[name] for row in per_task), 0.0) for name in Loss._fields))
-
-    def _train_whole_chunks(self, factors: Factors, rule: UpdateRule, running: range) -> DataFrame:
-        grid, train = self.grid, partial(kernel.train_tiles, rank=factors.rank, rule=rule)
-        pieces, waves = factors.pieces, grid.waves(running)
-        with Scratch(self.segments.sparkSession) as scratch:
-            for done, wave in enumerate(waves):
-                if done and done % WAVES_PER_SAVE == 0:
-                    pieces = scratch.keep_only(pieces)
-                    log.info("trained %d of %d waves on %s", done, len(waves), grid)
-                tile = f"if(kind = {kernel.USER_PIECE}, chunk, {grid.partner('chunk', wave)})"
-                pieces = (
-                    self._due(wave, running)
-                    .union(pieces.selectExpr(tile, *PIECE_COLUMNS, "0L AS epoch"))
-                    .repartitionById(grid.num_chunks, "tile")
-                    .sortWithinPartitions("kind", "position")
-                    .mapInArrow(train, kernel.PIECE_SCHEMA)
-                )
-            return materialize(pieces)
-
-    def _losses_of_whole_chunks(self, factors: Factors) -> DataFrame:
-        """One stage in which all tiles run at once, each with a copy of its chunks."""
-        chunks = self.grid.num_chunks
-        row = f"sequence(chunk * {chunks}L, chunk * {chunks}L + {chunks - 1})"
-        column = f"sequence(bigint(chunk), {chunks**2 - 1}L, {chunks}L)"
-        tiles = f"explode(if(kind = {kernel.USER_PIECE}, {row}, {column})) AS tile"
-        tasks = min(chunks**2, max(chunks, shuffle_partitions(self.segments.sparkSession)))
-        own_tile = f"user_chunk * {chunks}L + item_chunk AS tile"
+            states = self._train_whole_chunks(factors.pieces, run)
+        spark = factors.pieces.sparkSession
+        return [replace(factors, pieces=in_session(pieces, spark)) for pieces in states]
+
+    def run_wave(self, run: Run, pieces: DataFrame, wave: int) -> DataFrame:
+        """The pieces after one wave, which trains those that are due in it."""
+        stored = self.segments if self.tickets is None else self.segments.union(self.tickets)
+        tiles = stored.where(f"slot = {wave % run.front.waves_per_epoch}")
         return (
-            self.segments.selectExpr(own_tile, *SEGMENT_COLUMNS)
-            .union(factors.pieces.selectExpr(tiles, *PIECE_COLUMNS))
-            .repartition(tasks, "tile")
-            .sortWithinPartitions("tile", "kind", "position")
-            .mapInArrow(partial(kernel.measure_tiles, rank=factors.rank), kernel.LOSS_SCHEMA)
+            self.lanes.meet(tiles, pieces.drop("finite"))
+            .sortWithinPartitions("kind", "position")
+            .mapInArrow(partial(kernel.train_tile, run=run, wave=wave), PIECE_SCHEMA)
         )
 
-    def _due(self, wave: int, running: range) -> DataFrame:
-        """The segments that a wave trains on, with their ``tile`` and ``epoch``."""
-        grid = self.grid
-        sub_epoch = f"({wave} - {grid.delay()}) DIV {grid.num_bands}"
-        due = self.segments.where(
-            f"slot = {wave % grid.num_chunks} "
-            f"AND {sub_epoch} >= {running.start} AND {sub_epoch} < {running.stop}"
-        )
-        epoch = f"{sub_epoch} DIV {grid.num_blocks} AS epoch"
-        return due.selectExpr("user_chunk AS tile", *SEGMENT_COLUMNS, epoch)
+    def loss(self, factors: Factors) -> Loss:
+        """The squared errors of all ratings."""
+        return self.losses([factors])[factors.chosen]
+
+    def losses(self, states: Sequence[Factors]) -> list[Loss]:
+        """The loss of every model in each of some states of the same models.
+
+        One pass over the ratings measures as many states as a task has room for.
+        """
+        per_pass = max(1, self.grid.max_width // sum(states[0].ranks))
+        passes = (states[first : first + per_pass] for first in range(0, len(states), per_pass))
+        return [loss for some in passes for loss in self._measure(some)]
+
+    def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> list[DataFrame]:
+        front, waves, at_stop = run.front, run.waves, {stop: [] for stop in run.stops}
+
+        def first_wave(side: int, chunk: int) -> list[int]:
+            return [run.turns.start + front.band(side, chunk)]
+
+        pieces = self._addressed(pieces.select(*CONTENT), first_wave, "due")
+        with Scratch(self.segments.sparkSession) as scratch:
+            for done in range(0, len(waves), WAVES_PER_SAVE):
+                stretch = waves[done : done + WAVES_PER_SAVE]
+                pieces = reduce(partial(self.run_wave, run), stretch, pieces)
+                passed = [stop for stop in run.stops if {*stretch} & {*front.waves(stop - 1, stop)}]
+                saved = materialize(pieces) if passed else scratch.keep_only(pieces)
+                for stop in passed:
+                    at_stop[stop].append(saved.where(f"due = {-stop}"))
+                pieces = saved.where("due >= 0")
+                log.info("trained %d of %d waves", done + len(stretch), len(waves))
+        return [reduce(DataFrame.union, parts) for parts in at_stop.values()]
+
+    def _measure(self, states: Sequence[Factors]) -> list[Loss]:
+        """All tiles run at once, each with copies of its vectors."""
+        front, ranks = self.grid.front, states[0].ranks
+        numbered = (x.pieces.selectExpr(*CONTENT, f"{n} AS state") for n, x in enumerate(states))
+        pieces = reduce(DataFrame.union, numbered)
+        if self.grid.is_routed:
+            # There are far more tiles than lanes, so it pays to spread them over the cluster.
+            copies = routing.copies_for_tiles(pieces, self.tickets, self.grid, sum(ranks))
+            tasks = max(front.num_lanes, shuffle_partitions(self.segments.sparkSession))
+            rows = self.segments.unionByName(copies, allowMissingColumns=True)
+            rows = rows.repartition(tasks, *TILE)
+        else:
+            rows = self.lanes.meet(self.segments, self._addressed(pieces, front.slots_of, "slot"))
+        measure = partial(kernel.measure_tiles, ranks=ranks, n_states=len(states))
+        ordered = rows.sortWithinPartitions(*TILE, "kind", "state", "position")
+        per_task = ordered.mapInArrow(measure, kernel.LOSS_SCHEMA).collect()
+        # Adding in task order gives equal factors an equal loss, which callers compare.
+        totals = [sum(parts) for parts in zip(*(row.losses for row in per_task))]
+        totals = totals or [0.0] * (2 * len(ranks) * len(states))
+        return [*map(Loss, totals[::2], totals[1::2])]
+
+    def _addressed(
+        self, pieces: DataFrame, waves_of: Callable[[int, int], Iterable[int]], name: str
+    ) -> DataFrame:
+        """A copy of each piece for some waves of its side and chunk, with its ``lane`` in each."""
+        front = self.grid.front
+
+        def array(elements: Iterable[str]) -> str:
+            return f"array({', '.join(elements)})"
+
+        def of_chunk(side: int, chunk: int) -> str:
+            waves = waves_of(side, chunk)
+            return array(f"struct({front.lane(side, chunk, wave)}, {wave})" for wave in waves)
+
+        sides = (map(partial(of_chunk, side), range(len(front.starts[side]))) for side in SIDES)
+        addresses = array(map(array, sides))
+        return pieces.selectExpr("*", f"inline({addresses}[kind][chunk]) AS (lane, {name})")
