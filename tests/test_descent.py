@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from rankweave.errors import DivergedError
-from rankweave.kernels.routing import parcel_record
+from rankweave.kernels.pieces import vector_record
 from rankweave.model import FactorModel
 from rankweave.operators.indexing import IdIndex
 from rankweave.plans import descent
@@ -16,11 +16,12 @@ from rankweave.plans.inputs import load_ratings, load_start_model
 from rankweave.session import small_frame
 from rankweave.sources.models import load_model
 from rankweave.storage import Scratch
-from rankweave.training import routing, sgd
+from rankweave.training import sgd
 from rankweave.training.config import TrainingConfig
 from rankweave.training.grid import TileGrid, TileLimits, seeded_permutation
 from rankweave.training.replicas import fit_with_replicas
 from rankweave.training.tiles import TiledRatings, build_segments
+from rankweave.training.wheel import TimingWheel
 from tests import brute_force
 from tests.brute_force import Descent, on_side, start_vectors, triples, weight_rows
 from tests.compare import assert_same_rows, rows_of
@@ -82,7 +83,7 @@ def test_tiles_do_not_change_the_result(
     expected = Descent(triples(odd_dir), config).run()
 
     pipelined = sgd.fit(ratings, config, limits=limits)
-    assert pipelined.grid.num_bands == num_bands
+    assert pipelined.grid.front.num_bands == num_bands
     assert_same_rows(pipelined.model().weights(), weight_rows(expected.vectors))
     indices = [(*key, idx) for key, idx in expected.index.items()]
     assert_same_rows(pipelined.vectors().drop("vec"), indices)
@@ -128,7 +129,7 @@ def test_shuffled_training_on_a_planted_matrix(spark, medium_dir, schedule, beta
 def test_a_shuffled_order_does_not_depend_on_the_tiles(spark, odd_dir, limits, num_bands):
     config = TrainingConfig(2, 2, 1, 0.6, 0.1, shuffled=True)
     factors, _, loss = sgd.fit_with_losses(load_ratings(spark, odd_dir), config, limits=limits)
-    assert factors.grid.num_bands == num_bands
+    assert factors.grid.front.num_bands == num_bands
     expected = shuffled_loop(triples(odd_dir), config)
     assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
     indices = [(*key, idx) for key, idx in expected.index.items()]
@@ -140,18 +141,18 @@ def test_a_shuffled_order_does_not_depend_on_the_tiles(spark, odd_dir, limits, n
 @pytest.mark.parametrize("num_chunks", [6, 18])
 def test_routed_traffic_follows_the_ratings_and_not_the_chunks(spark, monkeypatch, num_chunks):
     ratings = spark.range(3000).selectExpr("id DIV 2 user_id", "id % 499 item_id", "3D rating")
-    moves, fetch = [], routing.Depot.fetch
+    moves, take = [], TimingWheel.take
 
-    def counting(depot, wave):
-        if parcels := fetch(depot, wave):
-            n_bytes = parcels.selectExpr("sum(length(records))").first()[0]
-            moves.append(n_bytes // parcel_record(2).itemsize)
-        return parcels
+    def counting(wheel, wave):
+        if pieces := take(wheel, wave):
+            n_bytes = pieces.selectExpr("sum(length(records))").first()[0]
+            moves.append(n_bytes // vector_record(2).itemsize)
+        return pieces
 
-    monkeypatch.setattr(routing.Depot, "fetch", counting)
-    limits = TileLimits(weights=3000 // num_chunks + 1, whole_chunks=0)
+    monkeypatch.setattr(TimingWheel, "take", counting)
+    limits = TileLimits(ratings=3000 // num_chunks**2 + 1, whole_chunks=0)
     factors = sgd.fit(ratings, TrainingConfig(2, 6, 1, 0.6, 0.1), limits=limits)
-    assert factors.grid.num_chunks == num_chunks
+    assert factors.grid.front.waves_per_epoch == factors.grid.front.num_lanes == num_chunks
     assert 1999 < sum(moves) <= 2 * 3000 + 1999 < num_chunks * 1999
 
 
@@ -174,11 +175,10 @@ def test_a_hot_item_is_spread_over_bounded_tiles(spark):
     grid = TileGrid.covering(index, replace(PER_UPDATE_RUN, num_blocks=2), limits)
     with Scratch(spark) as scratch:
         segments = build_segments(index.encode(ratings), grid, scratch)
-        sizes = segments.selectExpr("*", "length(records) DIV 24 AS n")
-        tiles = sizes.groupBy("slot", "user_chunk", "item_chunk").sum("n").collect()
+        tiles = segments.groupBy("slot", "chunk", "lane").sum("size").collect()
     assert sum(tile[3] for tile in tiles) == 60_000
     assert max(tile[3] for tile in tiles) <= 2 * 1000
-    for chunk in ("user_chunk", "item_chunk"):
+    for chunk in ("chunk", "lane"):
         assert len({(tile.slot, tile[chunk]) for tile in tiles}) == len(tiles)
 
 

@@ -8,7 +8,8 @@ from functools import partial
 import pytest
 from pyspark import cloudpickle
 
-from rankweave.kernels.tiles import train_tiles
+from rankweave.kernels.tiles import Run, train_tile
+from rankweave.kernels.wavefront import Wavefront
 from rankweave.model import ITEMS, USERS
 from rankweave.operators.alternation import RatingGraph
 from rankweave.operators.changes import latest_ratings
@@ -58,7 +59,8 @@ def test_alternating_steps_do_not_shuffle_the_ratings(spark, odd_dir, plan_of, c
 
 
 def test_kernels_load_where_the_package_is_not_installed():
-    kernel = partial(train_tiles, rank=3, rule=PER_UPDATE_RUN.update_rule(n_ratings=1))
+    run = Run(Wavefront(1, [[0], [0]], 1), [3], [PER_UPDATE_RUN.update_rule(n_ratings=1)], 0, [1])
+    kernel = partial(train_tile, run=run, wave=0)
     script = (
         "import pickle, sys; sys.modules['rankweave'] = None; "
         "assert list(pickle.load(sys.stdin.buffer)([])) == []"

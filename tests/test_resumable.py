@@ -23,7 +23,7 @@ def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, any_dir):
 
 def test_resuming_skips_saved_work_and_ignores_a_half_written_save(spark, odd_dir, out):
     run = SavedRun.begin(load_ratings(spark, odd_dir), CONFIG, out, limits=TileLimits(ratings=50))
-    assert run.tiles.grid.num_bands > 1
+    assert run.tiles.grid.front.num_bands > 1
     run.advance(until=1)
     # A save that was cut off, made up for this test: it has data but no manifest.
     torn = Path(out, "v000002", "pieces")
