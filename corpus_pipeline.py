@@ -34,7 +34,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select documents to the target weights, in one epoch so that no copies come back."""
-    n_tokens = load_vocabulary(spark).count(spark)
+    n_tokens = load_vocabulary(spark).count()
     return Mixture.plan(docs, n_tokens, replace(RECIPE, max_epochs=1)).documents()
 
 

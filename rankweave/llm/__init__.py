@@ -3,7 +3,8 @@
 The operators take a DataFrame of documents with ``doc_id`` and ``text``; some also read ``lang``
 and ``source``. Unless its docstring says otherwise, each of them follows these rules:
 
-- A null text is an empty text, and every text is processed whole, however long it is.
+- A null text is an empty text. Every text is processed whole, by one task. Long ones are taken one
+  at a time, and need up to about 30 times their size in that task's Python worker.
 - Every input row gives one result row, so an empty table gives an empty result.
 - Rows equal in ``doc_id`` and ``text`` are one document and get the same result.
 - Documents are ordered by ``doc_id``. Null ids come last, and different texts under one id are

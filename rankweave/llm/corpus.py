@@ -1,13 +1,14 @@
 """What the operators share: document keys, running kernels on texts, and intermediate tables."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.jvm import in_session
+from rankweave.jvm import broadcast_threshold, estimated_bytes, in_session
 from rankweave.kernels.arrays import Batches
 from rankweave.llm.kernels.runs import slices_by_size
 from rankweave.llm.kernels.text import BLOCK_BYTES, Texts, block_slices, in_blocks
@@ -19,6 +20,11 @@ from rankweave.storage import Scratch
 DOC_KEY = ["id", "tag"]
 LAST_ID = 2**63 - 1
 
+# With eight keys to a word of 64 bits and four bits to a key, about 3% of other keys pass.
+KEYS_PER_FILTER_WORD = 8
+FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_key, {6 * n}) & 63))" for n in range(4))
+
+OWN_SESSION_SETTING = "spark.rankweave.textSession"
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,8 +56,7 @@ def doc_key() -> list[Column]:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, id, tag, text)`` for every row, ready to be sent to Python."""
-    limit_arrow_batches(docs.sparkSession)
-    return docs.select(doc_id(), *doc_key(), whole_text())
+    return in_text_session(docs.select(doc_id(), *doc_key(), whole_text()))
 
 
 def whole_row() -> Column:
@@ -65,6 +70,45 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, DOC_KEY, "semi").select("row.*")
 
 
+def sift(rows: DataFrame, table: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key a stored table may list, and the rest, parted without a shuffle.
+
+    The keys go to the rows as a Bloom filter. If that is too large to broadcast, every row counts
+    as one that may be listed.
+    """
+    n_words = 1 + table.count() // KEYS_PER_FILTER_WORD
+    if not joins.fits_broadcast(n_words, 2):
+        return rows, rows.limit(0)
+
+    def hashed(side: DataFrame) -> DataFrame:
+        word = F.expr(f"pmod(shiftright(_key, 24), {n_words})")
+        return side.withColumn("_key", F.xxhash64(*key)).withColumn("_word", word)
+
+    words = hashed(table).groupBy("_word").agg(F.expr(f"bit_or({FILTER_BITS}) AS _bits"))
+    probed = hashed(rows).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(~coalesce(_bits, 0L) & ({FILTER_BITS})) = 0")
+    return tuple(probed.where(side).drop("_key", "_word", "_bits") for side in (passes, ~passes))
+
+
+def join_few(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """An inner, left or anti join of large rows to a stored table that lists few of them."""
+    if estimated_bytes(table) <= broadcast_threshold(table.sparkSession):
+        return rows.join(table, key, how)
+    likely, others = sift(rows, table, key)
+    joined = likely.join(table, key, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def slot_bitmap(rows: DataFrame, n_slots: int) -> np.ndarray:
+    """Packed bits, set for each ``slot`` that a row has. Their number is fixed."""
+    as_bytes = rows.groupBy(F.expr("slot DIV 8 AS place")).agg(
+        F.expr("bit_or(shiftright(128, slot % 8)) AS bits")
+    )
+    bitmap, filled = np.zeros(n_slots // 8, np.uint8), as_bytes.toArrow()
+    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts. File sizes cannot stand in for it, as copies compress very well."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -87,34 +131,35 @@ def join_groups(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return joins.HotKeys(rows, key).join(rows, table, key, how, small)
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have the session send Python a few megabytes at a time, unless it has chosen a size.
+def text_session(spark: SparkSession, settings: dict | None = None) -> SparkSession:
+    """A copy of the session that sends Python a few megabytes at a time, unless a size is chosen.
 
-    Spark's default suits rows of numbers. With documents, each task would hold several copies of
-    a large batch outside the heap. No result depends on this setting.
+    Spark's default suits rows of numbers. With documents, each task would hold several copies of a
+    large batch outside the heap. No result depends on it, and the caller's session is left alone.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    current = spark.conf.getAll
+    changes = {OWN_SESSION_SETTING: True} | (settings or {})
+    wanted = {ARROW_BATCH_SETTING: str(ARROW_BATCH_BYTES)} | current
+    wanted |= {name: str(value).lower() for name, value in changes.items()}
+    return spark if wanted == current else _copy_with(spark, frozenset(wanted.items()))
+
+
+@lru_cache(maxsize=16)
+def _copy_with(spark: SparkSession, settings: frozenset) -> SparkSession:
+    """Every session starts Python workers of its own, so operators share their copies."""
+    return with_settings(spark, dict(settings - spark.conf.getAll.items()))
 
 
 def in_text_session(
     rows: DataFrame, large_rows: bool = False, settings: dict | None = None
 ) -> DataFrame:
-    """The rows in a copy of their session with small Arrow batches; the original is left alone.
-
-    With ``large_rows``, the copy also reads and writes Parquet a few rows at a time.
-    """
+    """The rows in a :func:`text_session`, which with ``large_rows`` buffers few Parquet rows."""
     changes = (LARGE_ROW_SETTINGS if large_rows else {}) | (settings or {})
-    session = with_settings(rows.sparkSession, changes)
-    limit_arrow_batches(session)
-    return in_session(rows, session)
+    return in_session(rows, text_session(rows.sparkSession, changes))
 
 
 def per_text(
-    spark: SparkSession,
-    kernel: Callable[[Texts], pa.Array],
-    result_type: str,
-    block_bytes: int = BLOCK_BYTES,
+    kernel: Callable[[Texts], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """A column computed from ``text`` by a kernel that takes a block of texts at a time."""
 
@@ -122,7 +167,6 @@ def per_text(
         blocks = (Texts.of(texts[rows]) for rows in block_slices(texts, block_bytes))
         return pa.concat_arrays([kernel(block) for block in blocks])
 
-    limit_arrow_batches(spark)
     # Without the mark, the optimizer would run the kernel again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
 
@@ -158,11 +202,13 @@ class Workspace(Scratch):
     Recovery loses nothing, since later steps read the table on shared storage.
     """
 
+    def __init__(self, spark: SparkSession):
+        super().__init__(text_session(spark))
+
     def keep(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(SHUFFLE_CLEANUP_SETTING)
-        settings.set(SHUFFLE_CLEANUP_SETTING, True)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
         try:
-            return super().keep(rows)
+            return super().keep(in_session(rows, self.spark))
         finally:
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+            self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -161,7 +161,7 @@ class JaccardJoin:
             return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.view(np.int64))
 
         wanted = nodes.select("first.id", "tag", "node", "n_rows")
-        tokens = per_text(texts.sparkSession, shingles, "array<bigint>").alias("tokens")
+        tokens = per_text(shingles, "array<bigint>").alias("tokens")
         sets = texts.dropDuplicates(DOC_KEY).join(wanted, DOC_KEY).select("node", "n_rows", tokens)
         return sets.withColumn("size", F.size("tokens"))
 

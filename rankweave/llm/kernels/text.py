@@ -52,6 +52,10 @@ class Texts(NamedTuple):
         """The texts one by one."""
         return [self.data[start:end] for start, end in pairwise(self.offsets.tolist())]
 
+    def decoded(self) -> list[str]:
+        """The texts as strings, with a replacement character for bytes that are not UTF-8."""
+        return [text.decode(errors="replace") for text in self.each()]
+
     def lower(self) -> Texts:
         """With A to Z in lower case, and all other characters as they are."""
         return Texts(self.data.lower(), self.offsets)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, as_lists
-from rankweave.llm.corpus import Workspace, doc_id, limit_arrow_batches, per_text, whole_text
+from rankweave.llm.corpus import Workspace, doc_id, in_text_session, per_text, whole_text
 from rankweave.llm.kernels.runs import offsets_of
 from rankweave.llm.kernels.text import Texts, in_blocks
 
@@ -72,7 +72,6 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 5000, seed: int = 0)
     seeded hash. N-grams are counted on the executors, and only the counts are collected.
     """
     spark = docs.sparkSession
-    limit_arrow_batches(spark)
     labelled = docs.where(F.col("lang").isNotNull() & (whole_text() != ""))
     sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -115,8 +114,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
         fields = {"lang_pred": names, "score": scores, "ambiguous": scores < min_score}
         return pa.record_batch(fields).to_struct_array()
 
-    found = per_text(docs.sparkSession, identify, RESULT_TYPE)
-    return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
+    found = per_text(identify, RESULT_TYPE)
+    return in_text_session(docs).select(doc_id(), found.alias("found")).select("doc_id", "found.*")
 
 
 def design_codewords(n_languages: int, seed: int = 0) -> np.ndarray:
@@ -169,7 +168,7 @@ def _loss_weights(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     def bits(texts: Texts) -> pa.ListArray:
         return as_lists(np.sign(model.margins(texts)[0]))
 
-    signs = per_text(sample.sparkSession, bits, "array<double>")
+    signs = per_text(bits, "array<double>")
     votes = sample.select("language", signs.alias("signs"))
     votes = votes.select("language", F.posexplode("signs").alias("bit", "sign"))
     right = np.ones(model.codewords.shape)

@@ -11,13 +11,19 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches
-from rankweave.llm.corpus import Workspace, doc_id, in_text_session, tasks_for, whole_text
+from rankweave.llm.corpus import (
+    Workspace,
+    doc_id,
+    in_text_session,
+    slot_bitmap,
+    tasks_for,
+    whole_text,
+)
 from rankweave.llm.kernels import impact_tiles as kernel
 from rankweave.llm.kernels.runs import owners
 from rankweave.llm.kernels.text import in_blocks
@@ -64,7 +70,8 @@ class LexicalSearch:
         items = in_text_session(items.select("item_id", whole_text()), settings=settings)
         with Workspace(items.sparkSession) as plain, Workspace(docs.sparkSession) as packed:
             terms = plain.keep(_item_terms(items))
-            make_tiles = partial(kernel.tile_documents, wanted_slots=_slot_bitmap(terms))
+            wanted = slot_bitmap(terms, kernel.TERM_SLOTS)
+            make_tiles = partial(kernel.tile_documents, wanted_slots=wanted)
             tiles = docs.mapInArrow(make_tiles, kernel.DOC_TILE_SCHEMA)
             tiles = packed.keep(tiles.withColumn("tile", F.monotonically_increasing_id()))
             totals = tiles.agg(*map(F.sum, ("n_docs", "n_terms", "n_postings"))).first()
@@ -96,16 +103,6 @@ def _item_terms(items: DataFrame) -> DataFrame:
     return items.mapInArrow(split, schema).distinct()
 
 
-def _slot_bitmap(terms: DataFrame) -> np.ndarray:
-    """A bit for each hash slot, set if an item's term has it. Its size is fixed at half a MiB."""
-    as_bytes = terms.groupBy(F.expr("slot DIV 8 AS place")).agg(
-        F.expr("bit_or(shiftright(128, slot % 8)) AS bits")
-    )
-    bitmap, filled = np.zeros(kernel.TERM_SLOTS // 8, np.uint8), as_bytes.toArrow()
-    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
 def _term_weights(tiles: DataFrame, n_docs: int) -> DataFrame:
     """``(term, weight)`` for the terms of the tiles, unless their weight is zero."""
     weight = f"floor(1000D * ln({2 * n_docs + 2}D / (2 * sum(df) + 1))) AS weight"

@@ -18,7 +18,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankweave.llm.corpus import DOC_KEY, doc_id, doc_key, group_key, join_groups, whole_row
+from rankweave.llm.corpus import (
+    DOC_KEY,
+    doc_id,
+    doc_key,
+    group_key,
+    in_text_session,
+    join_groups,
+    whole_row,
+)
 from rankweave.storage import materialize
 
 LEVELS = ["domain", "lang", "source"]
@@ -89,7 +97,7 @@ class Mixture:
     def plan(cls, docs: DataFrame, n_tokens: Column, recipe: Recipe) -> Mixture:
         """Count each row's ``n_tokens`` (0 if null), divide the budget and cut the prefixes."""
         counted = F.greatest(n_tokens.cast("bigint"), F.lit(0)).alias("n_tokens")
-        sizes = materialize(_placed(docs, doc_id(), counted))
+        sizes = materialize(in_text_session(_placed(docs, doc_id(), counted)))
         leaves = sizes.groupBy("leaf", recipe.domain(), "lang", "source").agg(
             F.sum("n_tokens").alias("supply"), F.count("*").alias("n_docs")
         )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, flatten, in_runs
-from rankweave.llm.corpus import doc_id, limit_arrow_batches, tasks_for, text_bytes, whole_text
+from rankweave.llm.corpus import doc_id, in_text_session, tasks_for, text_bytes, whole_text
 from rankweave.llm.kernels.bin_packing import Limits, place_examples
 from rankweave.llm.kernels.runs import offsets_of, run_starts
 from rankweave.llm.kernels.text import Texts, block_slices
@@ -108,8 +108,7 @@ def _pack(
                 yield pieces
 
     spark, n_shards = examples.sparkSession, 1 + weight // shard_bytes
-    limit_arrow_batches(spark)
-    drawn = examples.withColumn("draw", F.xxhash64(F.lit(seed), *examples.columns))
+    drawn = in_text_session(examples).withColumn("draw", F.xxhash64(F.lit(seed), *examples.columns))
     # Only a mass of repeated rows can share a draw, and a salt spreads those over the shards.
     hot = HotKeys(drawn, "doc_id")
     dealt = hot.salted(drawn, "doc_id").select(

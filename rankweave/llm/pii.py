@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches
-from rankweave.llm.corpus import DOC_KEY, Workspace, doc_id, doc_key, per_text
+from rankweave.llm.corpus import DOC_KEY, Workspace, doc_id, doc_key, in_text_session, per_text
 from rankweave.llm.kernels.entities import GIVEN_NAMES, find_mentions
 from rankweave.llm.kernels.surrogates import invent, render, shape_of
 from rankweave.llm.kernels.text import Texts
@@ -62,8 +62,8 @@ class Pseudonymizer:
 
         A text without entities, null and empty ones included, comes back as it is.
         """
-        texts = docs.select(doc_id(), *doc_key(), F.col("text").cast("string"))
-        found = per_text(docs.sparkSession, self._find, MENTIONS_TYPE)
+        texts = in_text_session(docs.select(doc_id(), *doc_key(), F.col("text").cast("string")))
+        found = per_text(self._find, MENTIONS_TYPE)
         with Workspace(docs.sparkSession) as workspace:
             mentions = texts.withColumn("found", found).select(*DOC_KEY, F.inline("found"))
             mentions = workspace.keep(mentions.distinct())

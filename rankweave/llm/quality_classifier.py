@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, as_lists, as_matrix
-from rankweave.llm.corpus import DOC_KEY, doc_id, keyed_texts, per_text
+from rankweave.llm.corpus import DOC_KEY, doc_id, in_text_session, keyed_texts, per_text
 from rankweave.llm.kernels.network import Network, fit_network
 from rankweave.llm.kernels.runs import owners
 from rankweave.llm.kernels.text import WHITESPACE, Texts, in_blocks
@@ -63,9 +63,9 @@ def fit_quality(
     Labels other than 0 and 1, with a null id or without a document are ignored. Of conflicting
     labels the lower counts. Without both kinds of label, all texts get the same score.
     """
-    spark, texts = docs.sparkSession, keyed_texts(docs)
+    texts = keyed_texts(docs)
     word_vectors = learn_word_vectors(texts, settings)
-    pooled = per_text(spark, lambda block: as_lists(_pool(block, word_vectors)), "array<float>")
+    pooled = per_text(lambda block: as_lists(_pool(block, word_vectors)), "array<float>")
 
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), 2**52) / 2**52
     known = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(F.min("quality").alias("label"))
@@ -91,7 +91,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: Texts) -> pa.Array:
         return pa.array(model.network.probabilities(_pool(texts, model.word_vectors)))
 
-    return docs.select(doc_id(), per_text(docs.sparkSession, score, "double").alias("score"))
+    return in_text_session(docs.select(doc_id(), per_text(score, "double").alias("score")))
 
 
 def learn_word_vectors(docs: DataFrame, settings: ClassifierSettings) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankweave.llm.corpus import doc_id, group_key, join_groups, per_text, whole_row
+from rankweave.llm.corpus import doc_id, group_key, in_text_session, join_groups, per_text, whole_row
 from rankweave.llm.kernels.runs import count_per_group, owners
 from rankweave.llm.kernels.text import LINE_CLASSES, WHITESPACE, Texts, Words
 from rankweave.storage import materialize
@@ -97,8 +97,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def measure(docs: DataFrame, *carried: Column) -> DataFrame:
     """``lang``, ``source``, the ``carried`` columns and the :data:`MEASURES` of each text."""
     result_type = f"struct<{', '.join(f'{name}: bigint' for name in MEASURES)}>"
-    measures = per_text(docs.sparkSession, _measure_texts, result_type).alias("measures")
+    measures = per_text(_measure_texts, result_type).alias("measures")
     group = (F.col(name).cast("string").alias(name) for name in ("lang", "source"))
+    docs = in_text_session(docs)
     return docs.select(*group, *carried, measures).select("*", "measures.*").drop("measures")
 
 

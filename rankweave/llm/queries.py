@@ -114,7 +114,7 @@ def mix_sources(
     spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The documents that a recipe takes, once per epoch, with the tokens taken from each."""
-    n_tokens = load_vocabulary(spark, tokenizer_dir).count(spark)
+    n_tokens = load_vocabulary(spark, tokenizer_dir).count()
     return Mixture.plan(read_corpus(spark, data_dir), n_tokens, recipe).selection()
 
 

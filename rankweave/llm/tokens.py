@@ -60,11 +60,9 @@ class Vocabulary:
         ids = np.insert(np.frombuffer(encoded.data, ID_TYPE), offsets[1:], self.end_id)
         return ids, np.diff(offsets) + 1
 
-    def count(self, spark: SparkSession) -> Column:
+    def count(self) -> Column:
         """The number of ids of ``text``, with the end id. A null text has only that."""
-        return per_text(
-            spark, lambda texts: pa.array(self.encode(texts)[1]), "bigint", ENCODER_BLOCK_BYTES
-        )
+        return per_text(lambda some: pa.array(self.encode(some)[1]), "bigint", ENCODER_BLOCK_BYTES)
 
 
 class Encoder:
