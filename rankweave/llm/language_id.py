@@ -9,20 +9,21 @@ and Radeva, IEEE TPAMI 2010): a bit counts for a language as much as it proved r
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.kernels.arrays import Batches, as_lists
+from rankweave.kernels.arrays import Batches, as_lists, as_matrix, in_runs
 from rankweave.llm.corpus import Workspace, doc_id, in_text_session, per_text, whole_text
-from rankweave.llm.kernels.runs import offsets_of
+from rankweave.llm.kernels.runs import offsets_of, run_starts, whole_groups
 from rankweave.llm.kernels.text import Texts, in_blocks
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 MAX_EXHAUSTIVE_LANGUAGES = 6
+CELLS_PER_STEP = 2**14
 
 LONGEST_NGRAM = 4
 BUCKET_BITS = 17
@@ -69,13 +70,11 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 5000, seed: int = 0)
     """Learn from the ``text`` and ``lang`` of rows that have both.
 
     A language with more than ``rows_per_language`` rows is sampled down to about that many, by a
-    seeded hash. N-grams are counted on the executors, and only the counts are collected.
+    seeded hash. There may be any number of languages: n-grams are counted sparsely and weighed on
+    the executors, and the model grows by one codeword per language.
     """
-    spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull() & (whole_text() != ""))
-    sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = sorted(labelled.groupBy("lang").count().collect())
     languages = [lang for lang, _ in sizes]
     codewords = design_codewords(len(languages), seed)
     untrained = np.zeros((2**BUCKET_BITS, codewords.shape[1]), np.float32)
@@ -85,11 +84,11 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 5000, seed: int = 0)
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     draw = F.pmod(F.xxhash64(F.lit(seed), doc_id(), "text"), F.lit([n for _, n in sizes])[number])
-    with Workspace(spark) as workspace:
+    with Workspace(docs.sparkSession) as workspace:
         sample = labelled.where(draw < rows_per_language).select(number.alias("language"), "text")
         sample = workspace.keep(sample)
-        profiles = _profiles(sample, len(languages))
-        model = replace(model, ngram_weights=_log_odds(profiles, codewords))
+        counts = workspace.keep(_count_ngrams(sample))
+        model = replace(model, ngram_weights=_log_odds(counts, codewords))
         return replace(model, loss_weights=_loss_weights(sample, model))
 
 
@@ -114,8 +113,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
         fields = {"lang_pred": names, "score": scores, "ambiguous": scores < min_score}
         return pa.record_batch(fields).to_struct_array()
 
-    found = per_text(identify, RESULT_TYPE)
-    return in_text_session(docs).select(doc_id(), found.alias("found")).select("doc_id", "found.*")
+    found = per_text(identify, RESULT_TYPE).alias("found")
+    return in_text_session(docs.select(doc_id(), found)).select("doc_id", "found.*")
 
 
 def design_codewords(n_languages: int, seed: int = 0) -> np.ndarray:
@@ -129,37 +128,59 @@ def design_codewords(n_languages: int, seed: int = 0) -> np.ndarray:
     balanced = np.tile(halves[:, None], math.ceil(10 * math.log2(n_languages)))
     random = np.random.default_rng(seed)
     codes = (random.permuted(balanced, axis=0) for _ in range(100))
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
+    return min(codes, key=lambda code: max((code[:n] @ code[n]).max() for n in range(1, len(code))))
 
 
-def _profiles(sample: DataFrame, n_languages: int) -> np.ndarray:
-    """The smoothed distribution of each language over the n-gram buckets."""
+def _count_ngrams(sample: DataFrame) -> DataFrame:
+    """``(bucket, language, n)`` for the n-gram buckets that each language uses."""
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros(n_languages << BUCKET_BITS, np.int64)
-        for block in in_blocks(batches):
-            first_cells = block["language"].to_numpy().astype(np.int64) << BUCKET_BITS
-            for rows, starts, buckets in _ngrams(*_letters(Texts.of(block["text"]))):
-                lengths = np.diff(starts, append=buckets.shape[1])
-                np.add.at(counts, (np.repeat(first_cells[rows], lengths) + buckets).ravel(), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
-    partial = sample.mapInArrow(count, "cell bigint, n bigint")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((n_languages, 2**BUCKET_BITS), np.float32)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    counts[:, NO_NGRAM] = 0
-    return counts / counts.sum(axis=1, keepdims=True).clip(1) + SMOOTHING / 2**BUCKET_BITS
-
-
-def _log_odds(profiles: np.ndarray, codewords: np.ndarray) -> np.ndarray:
-    """Naive Bayes weights for each bit. Within a side, all languages weigh the same."""
-    one, other = (profiles.T @ (side / side.sum(axis=0)) for side in (codewords > 0, codewords < 0))
-    weights = np.log(one / other).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-    weights[NO_NGRAM] = 0
-    # Multiples of 1/16 add up without rounding, so a score does not depend on batch boundaries.
-    return np.ascontiguousarray(np.round(weights * 16) / 16, np.float32)
+        for [language], runs in groupby(in_runs(batches, "language"), key=lambda run: run[0]):
+            counts = np.zeros(2**BUCKET_BITS, np.int64)
+            for block in in_blocks(rows for _, rows in runs):
+                for _, _, buckets in _ngrams(*_letters(Texts.of(block["text"]))):
+                    np.add.at(counts, buckets.ravel(), 1)
+            counts[NO_NGRAM] = 0
+            used = np.flatnonzero(counts)
+            yield pa.record_batch([used, np.full(len(used), language), counts[used]], names)
+
+    names = ["bucket", "language", "n"]
+    ordered = sample.sortWithinPartitions("language")
+    partial = ordered.mapInArrow(count, "bucket bigint, language bigint, n bigint")
+    return partial.groupBy("bucket", "language").agg(F.sum("n").alias("n"))
+
+
+def _log_odds(counts: DataFrame, codewords: np.ndarray) -> np.ndarray:
+    """Naive Bayes weights by bucket and bit. Within a side, all languages weigh the same."""
+    totals = np.ones(len(codewords))
+    for language, total in counts.groupBy("language").sum("n").collect():
+        totals[language] = total
+    sides = [side / side.sum(axis=0) / totals[:, None] for side in (codewords > 0, codewords < 0)]
+
+    def weigh(cells: pa.Table) -> pa.RecordBatch:
+        buckets, languages, n = (column.to_numpy() for column in cells.columns)
+        firsts = np.flatnonzero(run_starts(buckets))
+        one, other = (
+            np.add.reduceat(side[languages] * n[:, None], firsts) + SMOOTHING / 2**BUCKET_BITS
+            for side in sides
+        )
+        odds = np.log(one / other).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        # Multiples of 1/16 add up without rounding, so a score does not depend on batch boundaries.
+        sixteenths = as_lists(np.round(odds * 16).astype(np.int8))
+        return pa.record_batch({"bucket": buckets[firsts], "sixteenths": sixteenths})
+
+    found = (
+        counts.repartition("bucket")
+        .sortWithinPartitions("bucket", "language")
+        .mapInArrow(
+            lambda batches: map(weigh, whole_groups(batches, ["bucket"], CELLS_PER_STEP)),
+            "bucket bigint, sixteenths array<tinyint>",
+        )
+        .toArrow()
+    )
+    weights = np.zeros((2**BUCKET_BITS, codewords.shape[1]), np.float32)
+    weights[found["bucket"].to_numpy()] = as_matrix(found["sixteenths"], codewords.shape[1])
+    return weights / 16
 
 
 def _loss_weights(sample: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -172,8 +193,9 @@ def _loss_weights(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     votes = sample.select("language", signs.alias("signs"))
     votes = votes.select("language", F.posexplode("signs").alias("bit", "sign"))
     right = np.ones(model.codewords.shape)
-    for language, bit, sign, n in votes.groupBy("language", "bit", "sign").count().collect():
-        right[language, bit] += n * (sign == model.codewords[language, bit])
+    counted = votes.groupBy("language", "bit", "sign").count().toArrow()
+    languages, places, signs, counts = (column.to_numpy() for column in counted.columns)
+    np.add.at(right, (languages, places), counts * (signs == model.codewords[languages, places]))
     return right / right.sum(axis=1, keepdims=True)
 
 

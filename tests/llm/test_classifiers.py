@@ -1,13 +1,17 @@
-"""Language identification and the quality classifier, judged on rows they have not seen."""
+"""Language identification and the quality classifier, against plain loops and on unseen rows."""
 
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rankweave.llm import queries
 from rankweave.llm.kernels.network import best_temperature, fit_network
+from rankweave.llm.kernels.text import Texts
 from rankweave.llm.language_id import (
     LanguageModel,
     design_codewords,
@@ -29,6 +33,65 @@ ALPHABETS = {f"l{n}": "abcdefghijklmnopqrstuvwxyzαβγ漢字"[2 * n : 2 * n + 9
 LABELS = "doc_id bigint, quality int"
 
 
+def ngram_buckets(text: str) -> list[int]:
+    """The hashed runs of up to four characters in each word and the gaps on either side of it."""
+    buckets = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        padded = f"\0{word}\0"
+        for gram in (padded[i : i + n] for n in range(1, 5) for i in range(len(padded) - n + 1)):
+            value = 0x811C9DC5
+            for char in gram:
+                value = (value ^ ord(char)) * 0x9E3779B1 % 2**32
+            buckets += [value >> 15] * (gram != "\0" and value >> 15 > 0)
+    return buckets
+
+
+def languages_by_brute_force(training: list[tuple], texts: list[str]) -> list[tuple[str, float]]:
+    languages = sorted({language for *_, language in training})
+    code, counts = design_codewords(len(languages)), defaultdict(Counter)
+    for _, text, language in training:
+        counts[language].update(ngram_buckets(text))
+    totals = np.array([counts[language].total() for language in languages])
+
+    def margins(text: str) -> np.ndarray:
+        total = np.zeros(code.shape[1])
+        for bucket in ngram_buckets(text):
+            shares = [counts[language][bucket] for language in languages] / totals + 0.01 / 2**17
+            one, other = (shares @ side / side.sum(axis=0) for side in (code > 0, code < 0))
+            total += np.round(16 * np.log(one / other).clip(-3, 3)) / 16
+        return total / (sum(map(str.isalpha, text)) + 4)
+
+    right, found = np.ones(code.shape), []
+    for _, text, language in training:
+        number = languages.index(language)
+        right[number] += np.sign(margins(text)) == code[number]
+    for text in texts:
+        losses = (right * np.log1p(np.exp(-code * margins(text)))).sum(axis=1) / right.sum(axis=1)
+        found.append((languages[losses.argmin()], 1 - losses.min() / sorted(losses)[1]))
+    return found
+
+
+def slots_of(text: str, n_slots: int) -> list[int]:
+    words = re.findall(r"[a-zA-Z]+|[0-9]+|[^\sa-zA-Z0-9]+", text)
+    return [int(Texts.of(pa.array([word])).split().hashes()[0] % n_slots) for word in words]
+
+
+def word_vectors_by_brute_force(texts: list[str], settings: ClassifierSettings) -> np.ndarray:
+    shape = settings.n_slots, settings.n_dimensions
+    places = np.random.default_rng(settings.seed).integers(shape[1], size=(4, shape[0]), dtype="i2")
+    vectors = np.zeros(shape)
+    for slots in (slots_of(text, settings.n_slots) for text in texts):
+        for at, word in enumerate(slots):
+            for neighbor in slots[:at][-settings.window :] + slots[at + 1 :][: settings.window]:
+                for sign, place in zip((1, -1, 1, -1), places[:, neighbor]):
+                    vectors[word, place] += sign
+    used = vectors.any(axis=1)
+    vectors[used] /= np.linalg.norm(vectors[used], axis=1, keepdims=True)
+    vectors[used] -= vectors[used].mean(axis=0)
+    vectors[used] /= np.linalg.norm(vectors[used], axis=1, keepdims=True)
+    return vectors
+
+
 @pytest.mark.parametrize("n_languages, wrong_bits", [(4, 1), (6, 7), (40, 7)])
 def test_decoding_corrects_wrong_bits(n_languages, wrong_bits):
     code = design_codewords(n_languages)
@@ -58,6 +121,29 @@ def test_many_languages_and_odd_rows(spark):
     assert all(found[doc_id] == ["und", 0, True] for doc_id in (501, 9001, 9002, 9003))
 
 
+def test_languages_and_scores_match_brute_force(spark):
+    rows = [(n, prose(n, 1 + n % 7, ALPHABETS[f"l{n % 4}"]), f"l{n % 4}") for n in range(80)]
+    texts = [f"{prose(n, 1 + n % 9, 'abcdefghijklmno'[n % 7 :]).title()}, 12" for n in range(40)]
+    model = fit_languages(corpus(spark, rows))
+    found = identify_languages(corpus(spark, list(enumerate(texts))), model).drop("ambiguous")
+    expected = languages_by_brute_force(rows, texts)
+    assert_same_rows(found, [(n, *row) for n, row in enumerate(expected)])
+
+
+def test_of_tied_languages_the_first_by_name_wins_and_is_flagged(spark):
+    model = fit_languages(corpus(spark, [(1, "same words", "zz"), (2, "same words", "aa")]))
+    assert rows_of(identify_languages(corpus(spark, [(1, "same")]), model)) == [(1, "aa", 0, True)]
+
+
+def test_six_hundred_languages(spark):
+    def letters(language: int) -> str:
+        return "".join(chr(0x4E00 + 3 * language + n) for n in range(3))
+
+    rows = [(n, prose(n, 30, letters(n % 600)), f"l{n % 600}") for n in range(1200)]
+    found = identify_languages(corpus(spark, rows[600:]), fit_languages(corpus(spark, rows[:600])))
+    assert_same_rows(found.select("doc_id", "lang_pred"), [row[::2] for row in rows[600:]])
+
+
 def test_most_texts_in_two_languages_are_ambiguous_and_few_others(spark, medium_dir):
     docs = queries.read_corpus(spark, medium_dir)
     model = fit_languages(docs.where("doc_id % 2 = 0"))
@@ -84,6 +170,23 @@ def test_words_with_the_same_neighbors_get_the_same_vector(spark):
     assert np.array_equal(vectors, learn_word_vectors(docs.repartition(1), ClassifierSettings()))
 
 
+def test_quality_scores_match_brute_force(spark):
+    texts = [prose(n, 1 + n, "ab").replace(" ", "$7 " if n % 2 else " Of ", n) for n in range(40)]
+    settings = ClassifierSettings(n_slots=64, n_dimensions=8, window=2, n_steps=30)
+    docs, labels = corpus(spark, list(enumerate(texts))), [(n, n % 3 % 2) for n in range(40)]
+    model = fit_quality(docs, small_frame(spark, labels, LABELS), settings)
+    vectors, network, expected = word_vectors_by_brute_force(texts, settings), model.network, []
+    for n, slots in enumerate(slots_of(text, 64) for text in texts):
+        mean, sizes = vectors[slots].mean(axis=0), np.log1p([len(slots), len(set(slots))])
+        pooled = np.array([*mean, *vectors[slots].std(axis=0), *sizes, np.linalg.norm(mean)])
+        units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights)
+        inputs = (pooled - network.center) / network.scale
+        logit = sum(max(inputs @ weights + bias, 0) * output for weights, bias, output in units)
+        logit = (logit + network.output_bias.item()) / network.temperature
+        expected.append((n, 1 / (1 + np.exp(-logit))))
+    assert_same_rows(score_quality(docs, model), expected, tolerance=1e-4)
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(2000, 2))
     labels = (points.prod(axis=1) > 0).astype(int)
