@@ -28,12 +28,13 @@ from rankweave.llm.kernels.bin_packing import Limits, place_examples
 from rankweave.llm.kernels.runs import offsets_of, run_starts
 from rankweave.llm.kernels.text import Texts, block_slices
 from rankweave.llm.tokens import ENCODER_BLOCK_BYTES, Vocabulary
-from rankweave.operators.joins import HotKeys
+from rankweave.operators.joins import HotKeys, lookup
+from rankweave.operators.numbering import number_rows
+from rankweave.storage import materialize
 
 SHARD_BYTES = 2**22
 # A text counts this many bytes more than it has, which bounds the examples in a shard.
 TEXT_WEIGHT = 256
-TURNS_PER_EXAMPLE = 1024
 
 PIECES_SCHEMA = (
     "doc_id bigint, example_id bigint, start bigint, length bigint, n_tokens bigint, "
@@ -70,12 +71,14 @@ def pack_conversations(
     """Pack ``(conv_id, turn, role, text)`` rows; only the turns of ``trained_role`` bear loss.
 
     A conversation is its turns in order, each followed by the end id. Repeated rows count once, and
-    turns with the same number are ordered by role and text. Every :data:`TURNS_PER_EXAMPLE` turn
-    numbers start a new example, and a row with a null ``conv_id`` or ``turn`` is one by itself.
+    turns with the same number are ordered by role and text. A row with a null ``conv_id`` or
+    ``turn`` is an example by itself, and a null text is just the end id. A conversation is cut only
+    if it fits into no sequence; one that fills many is divided into several examples between turns.
     """
     rows = turns.select(F.expr("bigint(conv_id) AS doc_id"), "turn", "role", whole_text())
     stray = F.when(F.isnull("doc_id") | F.isnull("turn"), F.xxhash64("turn", "role", "text"))
-    grouped = rows.groupBy("doc_id", F.floor(F.col("turn") / TURNS_PER_EXAMPLE), stray)
+    parts = _in_parts(rows, max(shard_bytes, TEXT_WEIGHT * limits.tokens))
+    grouped = parts.groupBy("doc_id", "part", stray)
     ordered = grouped.agg(F.expr("sort_array(collect_set(struct(turn, role, text))) AS turns"))
     examples = ordered.select(
         "doc_id",
@@ -86,6 +89,24 @@ def pack_conversations(
     return pieces.withColumnRenamed("doc_id", "conv_id")
 
 
+def _in_parts(turns: DataFrame, most: int) -> DataFrame:
+    """Give turns a ``part``, which is 0 until their conversation weighs more than ``most``."""
+    weighed = turns.selectExpr("*", f"octet_length(text) + {TEXT_WEIGHT}L AS weight")
+    conversations = weighed.dropna(subset=["doc_id", "turn"]).groupBy("doc_id")
+    totals = conversations.agg(F.expr("sum(weight) AS total"))
+    heavy = materialize(totals.where(f"total > {most}"))
+    if heavy.isEmpty():
+        return turns.withColumn("part", F.lit(0))
+    marked = lookup(weighed, heavy, "doc_id", "left")
+    is_heavy = "total IS NOT NULL AND turn IS NOT NULL"
+    distinct = materialize(marked.where(is_heavy).distinct())
+    running = number_rows(distinct, turns.columns, "before", weight="weight").rows
+    origins = running.groupBy("doc_id").agg(F.expr("min(before) AS origin"))
+    divided = HotKeys(turns, "doc_id").join(running, origins, "doc_id")
+    divided = divided.selectExpr(*turns.columns, f"(before - origin) DIV {most} AS part")
+    return divided.union(marked.where(f"NOT ({is_heavy})").select(*turns.columns, F.lit(0)))
+
+
 def _weight(rows: DataFrame) -> int:
     return text_bytes(rows) + TEXT_WEIGHT * rows.count()
 

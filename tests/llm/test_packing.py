@@ -1,7 +1,10 @@
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import groupby
+from math import prod
+from operator import le, sub
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from rankweave.llm.kernels.text import Texts
 from rankweave.llm.packing import pack_conversations, pack_documents
 from rankweave.session import small_frame
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.samples import corpus, odd_rows, prose
+from tests.llm.samples import CLASHING, corpus, odd_rows, prose
 
 FRAGMENTS = [*"aZ.,'s#1 \n\v\u00a0\u0301Σ漢🙂\0", "'ll", "<|endoftext|>", "word", ". "]
 
@@ -60,6 +63,13 @@ def unpacked(pieces: list[dict], name: str, limits: Limits) -> Counter:
     return examples
 
 
+def chat(spark, rows: list[tuple]):
+    """Turns with extra columns that are named like those of the packer."""
+    turns = small_frame(spark, rows, "conv_id bigint, turn int, role string, text string")
+    names = *CLASHING, "doc_id", "part", "weight", "n", "texts", "shard"
+    return turns.selectExpr("*", *(f"'other' AS `{name}`" for name in names))
+
+
 @pytest.mark.parametrize("name", [queries.VOCABULARY_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 20)
@@ -93,6 +103,29 @@ def test_the_dot_product_pairs_examples_that_complement_each_other():
     assert placed == [(0, 5, 0, 0), (10, 15, 0, 5), (5, 10, 1, 0), (15, 20, 1, 5)]
 
 
+@given(st.lists(st.lists(st.booleans(), min_size=1, max_size=6), min_size=1, max_size=20))
+@settings(deadline=None)
+def test_each_step_takes_the_fitting_example_with_the_largest_dot_product(examples):
+    limits, offsets = (16, 4, 7), np.cumsum([0, *map(len, examples)])
+    waiting = {start: (len(mask), 1, sum(mask)) for start, mask in zip(offsets, examples)}
+    demands = map(sum, zip(*waiting.values()))
+    weights = [Fraction(demand, most**3) for demand, most in zip(demands, limits)]
+
+    def scores(room: tuple) -> dict:
+        fitting = {start: need for start, need in waiting.items() if all(map(le, need, room))}
+        return {start: sum(map(prod, zip(weights, room, need))) for start, need in fitting.items()}
+
+    placed = place_examples(offsets, np.concatenate(examples), Limits(*limits, max_padding=None))
+    for _, pieces in groupby(placed, lambda piece: piece[2]):
+        room = limits
+        for start, end, _, offset in pieces:
+            assert scores(room)[start] == max(scores(room).values())
+            assert (offset, end - start) == (limits[0] - room[0], waiting[start][0])
+            room = tuple(map(sub, room, waiting.pop(start)))
+        assert not scores(room)
+    assert not waiting
+
+
 @given(
     st.lists(st.lists(st.booleans(), min_size=1, max_size=30), min_size=1, max_size=20),
     st.builds(Limits, *[st.integers(1, 12)] * 3, st.none() | st.integers(0, 3)),
@@ -131,9 +164,8 @@ def test_conversations_stay_whole_and_only_answers_bear_loss(spark, vocabulary,
     talks = {n: (prose(n, 1 + n % 7), prose(100 + n, 1 + n % 11)) for n in range(50)}
     rows = [(n, t, ("user", "assistant")[t], talks[n][t]) for t in (1, 0) for n in talks]
     rows += [rows[0], (None, 0, "assistant", "stray"), (3, None, None, None)]
-    turns = small_frame(spark, rows, "conv_id bigint, turn int, role string, text string")
     limits = Limits(tokens=128, segments=4, loss_tokens=64, max_padding=None)
-    pieces = pack_conversations(turns, vocabulary, limits).toArrow().to_pylist()
+    pieces = pack_conversations(chat(spark, rows), vocabulary, limits).toArrow().to_pylist()
 
     expected = Counter([(None, encode("stray"), b"\1" * len(encode("stray"))), (3, (2,), b"\0")])
     for n, (question, answer) in talks.items():
@@ -143,8 +175,29 @@ def test_conversations_stay_whole_and_only_answers_bear_loss(spark, vocabulary,
     assert len(pieces) == len(expected)
 
 
+def test_a_conversation_is_cut_only_if_it_fits_into_no_sequence(spark, vocabulary, encode):
+    # Made-up chat turns.
+    rows = [(1, 1023, "user", "why"), (1, 1024, "assistant", "because")] * 200
+    rows += [(2, 0, "assistant", prose(0, 20_000))]
+    rows += [(3, n, "user", prose(n, 2)) for n in range(300)]
+    limits = Limits(tokens=64, segments=4, loss_tokens=48, max_padding=None)
+    pieces = pack_conversations(chat(spark, rows), vocabulary, limits, shard_bytes=20_000)
+    examples = defaultdict(list)
+    for conv_id, ids, _ in unpacked(pieces.toArrow().to_pylist(), "conv_id", limits).elements():
+        examples[conv_id].append(ids)
+
+    assert examples[1] == [encode("why") + encode("because")]
+    assert pieces.where("conv_id = 1").count() == 1
+    assert examples[2] == [encode(prose(0, 20_000))]
+    rest = sum((encode(prose(n, 2)) for n in range(300)), ())
+    for _ in examples[3]:
+        rest = rest[len(next(ids for ids in examples[3] if rest[: len(ids)] == ids)) :]
+    assert len(examples[3]) in (4, 5) and not rest
+
+
 def test_an_empty_table_gives_an_empty_result(spark, vocabulary):
     assert rows_of(pack_documents(corpus(spark, []), vocabulary)) == []
+    assert rows_of(pack_conversations(chat(spark, []), vocabulary)) == []
 
 
 def test_the_document_query_has_right_checksums_and_little_padding(spark, small_dir, encode):
