@@ -9,6 +9,7 @@ Texts are equal if they are identical once each run of ASCII white space is one
    is recognized however late it arrives, and it holds no text.
 3. A digest seen more than once is a hit. The report fetches the texts of hits by their locators
    and checks their full bytes against the holder's, so a collision cannot merge different texts.
+   The outcome is recorded, so a later report fetches only new hits, and those with a new holder.
 """
 
 from dataclasses import dataclass
@@ -16,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.llm.corpus import Workspace, doc_id, whole_row, whole_text
+from rankweave.llm.corpus import Workspace, doc_id, join_few, sift, whole_row, whole_text
 from rankweave.operators.joins import lookup
-from rankweave.session import DISK_STATE_SETTINGS, with_settings
+from rankweave.session import DISK_STATE_SETTINGS, shuffle_partitions, with_settings
 from rankweave.sources.tables import DEFAULT_BATCH_BYTES
 from rankweave.sources.versions import VersionedFolder
 from rankweave.storage import materialize, new_folder
@@ -28,6 +29,9 @@ from rankweave.streaming.job import StreamJob
 IRREGULAR_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
 
 HITS_PER_PART = 32
+PARTS_PER_TASK = 8
+# If the texts to fetch lie in no more files than this, the others are not opened.
+MAX_NAMED_FILES = 1000
 
 # The stream stops after catching up, so executors need not keep its state open.
 STATE_SETTINGS = DISK_STATE_SETTINGS | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
@@ -74,45 +78,65 @@ class DuplicateIndex:
         """
         schema = "doc_id bigint, locator struct<file: string, row: bigint>, text_sha256 string"
         sightings = self.spark.read.schema(schema).parquet(self._log_path)
-        updates = self._updates.read_appended("holders").groupBy("digest")
+        updates = self._updates.read_appended("holders").where("group_size > 1").groupBy("digest")
         latest = F.min("holder").alias("holder"), F.max("group_size").alias("group_size")
         with Workspace(self.spark) as workspace:
             holders = workspace.keep(updates.agg(*latest))
-            claims = lookup(sightings.select("*", self._digest()), holders, "digest")
-            verified = self._verified(workspace.keep(claims), workspace)
+            likely, singles = sift(sightings.select("*", self._digest()), holders, ["digest"])
+            claims = workspace.keep(lookup(likely, holders, "digest", "left"))
+            verified = self._verified(claims, workspace)
             return materialize(
-                verified.selectExpr(
+                verified.unionByName(singles, allowMissingColumns=True).selectExpr(
                     "doc_id",
-                    "holder.doc_id AS keep_id",
-                    "group_size",
-                    "locator = holder.locator AS kept",
+                    "if(holder IS NULL, doc_id, holder.doc_id) AS keep_id",
+                    "coalesce(group_size, 1L) AS group_size",
+                    "holder IS NULL OR locator = holder.locator AS kept",
                     "text_sha256",
                     "locator",
                 )
             )
 
-    def _verified(self, claims: DataFrame, workspace: Workspace) -> DataFrame:
-        """Compare the bytes of all hits with their holder's, and regroup digests that collide.
+    def checks(self) -> DataFrame:
+        """``(digest, locator, original, differs)`` for every comparison that a report has made."""
+        return self._checks.read_appended("checks")
 
-        A large group is compared in parts, each with its own copy of the holder's text.
-        """
-        contents = self._rows().select(_locator(), "text")
-        hits = claims.where("group_size > 1").join(contents, "locator")
-        hits = workspace.keep(hits.withColumn("text", _normalized_text()))
-        n_parts = f"ceil(group_size / {HITS_PER_PART})"
-        originals = hits.where("locator = holder.locator").selectExpr(
-            "digest", f"explode(sequence(0, {n_parts} - 1)) AS part", "text AS original"
-        )
-        parts = hits.selectExpr("digest", f"pmod(hash(locator), {n_parts}) AS part", "text")
-        differing = parts.join(originals, ["digest", "part"]).where("text != original")
-        collided = workspace.keep(differing.select("digest").distinct())
+    def _verified(self, claims: DataFrame, workspace: Workspace) -> DataFrame:
+        """Compare the bytes of new hits with their holder's, and regroup digests that collide."""
+        hits = claims.where("locator != holder.locator")
+        hits = hits.selectExpr("digest", "locator", "holder.locator AS original", "group_size")
+        if has_checks := self._checks.latest() is not None:
+            hits = workspace.keep(hits.join(self.checks(), ["locator", "original"], "anti"))
+        if not (has_checks and hits.isEmpty()):
+            self._checks.append({"checks": self._compared(hits, workspace)})
+        collided = self.checks().where("differs").select("digest")
         if collided.isEmpty():
             return claims
-        mixed = hits.drop("holder", "group_size").join(collided, "digest", "semi")
+        collided = workspace.keep(collided.distinct())
+        mixed = workspace.keep(lookup(claims.drop("holder", "group_size"), collided, "digest"))
+        mixed = workspace.keep(self._with_texts(mixed))
         variants = mixed.groupBy("text").agg(*_holder_and_size())
         regrouped = mixed.join(workspace.keep(variants), "text").select(claims.columns)
         return claims.join(collided, "digest", "anti").unionByName(regrouped)
 
+    def _compared(self, hits: DataFrame, workspace: Workspace) -> DataFrame:
+        """A large group is compared in parts, each with its own copy of the holder's text."""
+        most = PARTS_PER_TASK * shuffle_partitions(self.spark)
+        part = f"pmod(hash(locator), least(ceil(group_size / {HITS_PER_PART}), {most})) AS part"
+        copies = hits.selectExpr("digest", part, "locator", "original")
+        holders = copies.withColumn("locator", F.col("original")).distinct()
+        texts = workspace.keep(self._with_texts(workspace.keep(copies.union(holders))))
+        originals = texts.where("locator = original").selectExpr("digest", "part", "text AS due")
+        pairs = texts.where("locator != original").join(originals, ["digest", "part"])
+        return pairs.selectExpr("digest", "locator", "original", "text != due AS differs")
+
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        """Give stored rows the normalized ``text`` that their locator points to."""
+        contents = self._rows().select(_locator(), "text")
+        files = wanted.select("locator.file").distinct().take(MAX_NAMED_FILES + 1)
+        if len(files) <= MAX_NAMED_FILES:
+            contents = contents.where(F.col("locator.file").isin([row.file for row in files]))
+        return join_few(contents, wanted, ["locator"]).withColumn("text", _normalized_text())
+
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         self._updates.append({"holders": changed}, batch_id=batch_id)
 
@@ -132,6 +156,10 @@ class DuplicateIndex:
     def _updates(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/state")
 
+    @property
+    def _checks(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/checks")
+
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The one row of each text that :meth:`DuplicateIndex.report` keeps, with all its columns.
@@ -145,7 +173,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     report = DuplicateIndex(spark, f"{folder}/rows", folder).catch_up().report()
     staged = spark.read.parquet(f"{folder}/rows")
     rows = staged.select(_locator(), F.col("row").withField("text", F.col("text")).alias("row"))
-    return rows.join(report.where("NOT kept"), "locator", "anti").select("row.*")
+    dropped = report.where("NOT kept").select("locator")
+    return join_few(rows, dropped, ["locator"], "anti").select("row.*")
 
 
 def _normalized_text() -> Column:

@@ -48,7 +48,18 @@ def test_the_index_continues_on_disk_and_survives_a_crash(spark, tmp_path, out):
     assert list(Path(out).glob("state/_stream/state/**/*.zip")), "RocksDB snapshots are zip files"
 
 
-def test_kept_rows_come_back_whole(spark):
+def test_a_later_report_compares_only_new_hits(spark, tmp_path, out):
+    index, seen, n_checks = DuplicateIndex(spark, f"{tmp_path}/in", out), [], []
+    deliveries = [(1, "a"), (2, "b")], [(n, "a") for n in range(3, 43)], [], [(50, "a"), (51, "c")]
+    for delivery in deliveries:
+        corpus(spark, delivery, 1).write.parquet(f"{tmp_path}/in", mode="append")
+        seen += delivery
+        assert_same_rows(index.catch_up().report().drop("locator"), by_brute_force(seen))
+        n_checks.append(index.checks().count())
+    assert n_checks == [0, 40, 40, 41]
+
+
+def test_kept_rows_come_back_whole(spark, as_if_huge):
     docs = corpus(spark, [(1, "a  b"), (0, "a\nb"), *odd_rows()])
     expected = docs.where("doc_id IS NOT NULL AND doc_id NOT IN (1, 9002)").distinct()
     kept = drop_exact_copies(docs)
