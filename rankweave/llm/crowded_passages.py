@@ -1,219 +1,196 @@
-"""An exact search for near repeats among the stretches of text whose min-hashes are crowded.
+"""An exact search for the passages whose source lies in another bag of pages.
 
-A passage resembles only ranges that hold its first token, its last token and most of the others.
-So not every pair of holders has to meet, and yet no similar pair is left out:
+The pages under a crowded min-hash fill many bags, and a passage may resemble just one of them. It
+then shares most of its tokens with that page, so not all bags have to meet:
 
-1. Each repeated token of the stretches learns its first holder and the number of its holders.
-2. An uncovered passage is searched for if earlier documents have both its ends and enough of the
-   rest. The rarer end is its *anchor*.
-3. Identical passages are collapsed, and so are identical excerpts around an anchor.
-4. Each block of an anchor's passages meets each block of its excerpts. Many variants that all stay
-   just below the threshold thus take quadratic time, but in tasks of bounded size.
+1. Each token that several bags hold lists them, in the order of their first holders.
+2. A passage becomes a *request* if it has words left to lose, and earlier documents in other bags
+   hold enough of its tokens. Any useful match shares one of a few rare ones, its *anchors*.
+3. A request visits the first few bags of each anchor. If words are still left, it visits many times
+   more, and so on until it has been to all.
+
+Most requests end at their first visit. Many variants of a passage that all stay just below the
+threshold take quadratic time, but in tasks of bounded size.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rankweave.kernels.arrays import Batches, group_into_lists
+from rankweave.kernels.arrays import Batches, group_into_lists, in_runs, in_slices
 from rankweave.llm.corpus import DOC_KEY, Workspace, tasks_for
-from rankweave.llm.exchange import entries_of, repeated_entries
-from rankweave.llm.kernels.alignment import TOKENS_PER_STEP, Excerpts, promising
-from rankweave.llm.kernels.runs import offsets_of, owners, ranges, slices_by_size
-from rankweave.llm.kernels.text import Texts, in_blocks
-from rankweave.operators.joins import lookup
-
-ROWS_PER_BLOCK = 512
-TOKEN_BYTES = 8
-
-# A document's stretches lie end to end in ``tokens``. ``open`` has a byte for each token, which
-# says whether the passage from there on has a word that is not yet removed.
-STRETCHES_SCHEMA = (
-    "stretches array<struct<start: bigint, size: bigint>>, tokens binary, open binary"
+from rankweave.llm.exchange import Entries, Exchange, entries_of
+from rankweave.llm.kernels import pages as kernel
+from rankweave.llm.kernels.alignment import Likeness
+from rankweave.llm.kernels.pages import PASSAGES_TYPE, Pages
+from rankweave.llm.kernels.runs import merge_spans, offsets_of, owners, run_starts
+from rankweave.operators.joins import HotKeys, fits_broadcast, lookup
+
+FIRST_VISITS = 2
+VISIT_GROWTH = 32
+VISITING_WORDS_PER_TASK = 2**17
+
+HOLDER = np.dtype([("key", "i8"), ("id", "i8"), ("bag", "i4")])
+REQUEST_KEY = [*DOC_KEY, "start"]
+# ``n_bags`` has a 32-bit number per word, which is 0 unless an earlier holder lies in another bag.
+REQUEST_SCHEMA = (
+    "bag int, id bigint, tag bigint, start bigint, tokens binary, gone binary, n_bags binary, "
+    "anchors array<struct<token: bigint, n_bags: int>>"
 )
-TOKEN = np.dtype([(name, "i8") for name in ("key", *DOC_KEY)] + [("at", "i4"), ("repeated", "?")])
-PASSAGE_SCHEMA = "id bigint, tag bigint, start bigint, key bigint, n_holders bigint, tokens binary"
-EXCERPT_SCHEMA = "id bigint, tag bigint, doc_id bigint, key bigint, tokens binary"
-MATCH_SCHEMA = "id bigint, tag bigint, doc_id bigint, content bigint, similarity double"
-
-
-def stretch_columns(
-    tokens: np.ndarray,
-    offsets: np.ndarray,
-    is_open: np.ndarray,
-    rows: np.ndarray,
-    starts: np.ndarray,
-    ends: np.ndarray,
-) -> dict[str, pa.Array]:
-    """The columns of :data:`STRETCHES_SCHEMA`, from the ordered stretches of a block of texts."""
-    n_rows, sizes = len(offsets) - 1, ends - starts
-    places = ranges(offsets[rows] + starts, sizes)
-    stretches = pa.record_batch({"start": starts, "size": sizes}).to_struct_array()
-    return {
-        "stretches": group_into_lists(stretches, rows, n_rows),
-        "tokens": _packed(tokens[places], places.searchsorted(offsets)),
-        "open": _packed(is_open[places], places.searchsorted(offsets)),
-    }
+FOUND_SCHEMA = f"id bigint, tag bigint, start bigint, passages {PASSAGES_TYPE}"
 
 
 @dataclass(frozen=True)
 class CrowdedSearch:
-    """The search for passages of ``length`` tokens, which span ``n_words`` words."""
+    """The search among stored ``pages`` of about ``n_words``, whose own bags have been searched."""
 
-    length: int
+    likeness: Likeness
+    pages: DataFrame
+    n_bags: int
     n_words: int
-    threshold: float
-
-    def passages(self, docs: DataFrame, workspace: Workspace) -> DataFrame:
-        """``(id, tag, passage)`` for the open passages that resemble an earlier stretch."""
-        docs = docs.where("size(stretches) > 0")
-        docs = docs.selectExpr(*DOC_KEY, "doc_id", "stretches", "open", "tokens AS text")
-        n_tokens = docs.select(F.inline("stretches")).agg(F.sum("size")).first()[0] or 0
-        n_tasks = tasks_for(docs.sparkSession, n_tokens // ROWS_PER_BLOCK)
-        holders = workspace.keep(repeated_entries(docs, TOKEN, n_tokens, _token_entries))
-        marked = _marked(docs, _later_holders(holders, workspace), "at", "n_holders")
-        wanted = marked.mapInArrow(self._open_passages, PASSAGE_SCHEMA)
-        wanted = workspace.keep(wanted.withColumn("content", F.xxhash64("tokens")))
-
-        anchors = wanted.groupBy("key").agg(
-            F.count_distinct("content").alias("n_passages"), F.max("n_holders").alias("n_excerpts")
+    workspace: Workspace
+
+    def passages(self) -> DataFrame:
+        """``(id, tag, passages)`` with those that the pages have, and those found here."""
+        found, keep = [self.pages], self.workspace.keep
+        if self.n_bags > 1:
+            postings = keep(self._postings())
+            requests = keep(self._first_requests(postings))
+            for n_visits in (FIRST_VISITS * VISIT_GROWTH**n for n in count()):
+                most = requests.agg(F.max(F.array_max("anchors.n_bags"))).first()[0]
+                if most is not None:
+                    found.append(keep(self._visit(keep(_route(requests, postings, n_visits)))))
+                if (most or 0) <= n_visits:
+                    break
+                unfinished = requests.where(f"array_max(anchors.n_bags) > {n_visits}")
+                requests = keep(_renew(unfinished, found[-1], self.likeness))
+        return reduce(DataFrame.union, (rows.select(*DOC_KEY, "passages") for rows in found))
+
+    def _postings(self) -> DataFrame:
+        """A row for each bag of each token that is in several."""
+        exchange = Exchange.sized(
+            self.pages.sparkSession, HOLDER, self.n_words, lambda entries: (entries, entries["key"])
         )
-        anchors = workspace.keep(anchors)
-        sought = wanted.select("tokens").mapInArrow(_distinct_tokens, "key bigint").distinct()
-        sought = sought.join(anchors, "key", "left")
-        sought = workspace.keep(sought.selectExpr("key", "n_passages IS NOT NULL AS is_anchor"))
-        excerpts = _marked(docs, lookup(holders, sought, "key"), "at", "is_anchor")
-        excerpts = excerpts.mapInArrow(self._excerpts, EXCERPT_SCHEMA).groupBy("key", "tokens")
-        excerpts = excerpts.agg(F.min(F.struct(*DOC_KEY, "doc_id")).alias("source"))
-        excerpts = workspace.keep(excerpts.select("key", "source.*", "tokens"))
-        passages = wanted.select("key", "content", "tokens")
-        pairs = _blocks(passages, anchors, "passages", F.struct("content", "tokens")).join(
-            _blocks(excerpts, anchors, "excerpts", F.struct(*DOC_KEY, "doc_id", "tokens")), "key"
+        holders = exchange.send(self.pages.select("bag", "id", "tokens"), _first_holders)
+        return exchange.receive(holders, _rank_bags)
+
+    def _first_requests(self, postings: DataFrame) -> DataFrame:
+        likeness = self.likeness
+
+        def ask(bag: pa.Table, shared: pa.Table) -> pa.Table:
+            pages = Pages(bag)
+            at = pc.index_in(pages.text.tokens, shared["token"].combine_chunks())
+            is_seen = pc.less_equal(shared["other_id"].take(at), bag["id"].take(pages.text.owners))
+            n_bags = pc.if_else(is_seen, shared["n_bags"].take(at), None).fill_null(0)
+            return _requests(pages, n_bags.to_numpy(), likeness)
+
+        bags = self._grouped(self.pages, "bag").cogroup(self._grouped(postings, "bag"))
+        return bags.applyInArrow(ask, REQUEST_SCHEMA)
+
+    def _visit(self, visitors: DataFrame) -> DataFrame:
+        """A bag with many visitors is copied to several tasks, which each take a part of them."""
+        n_copies = f"int(ceil(sum(length(gone)) / {VISITING_WORDS_PER_TASK})) AS n_copies"
+        loads = visitors.groupBy("bag").agg(F.expr(n_copies))
+        hosts, guests = (
+            HotKeys(rows, "bag").join(rows, loads, "bag", small=fits_broadcast(self.n_bags, 2))
+            for rows in (self.pages, visitors)
         )
-        pairs = pairs.repartition(n_tasks, "key", "passages_block", "excerpts_block")
-        matches = pairs.mapInArrow(self._compare, MATCH_SCHEMA).groupBy("content")
-        sources = matches.agg(F.min(F.struct(*DOC_KEY, "doc_id", "similarity")).alias("source"))
-        found = lookup(wanted.drop("tokens"), workspace.keep(sources), "content")
-        return found.where("struct(source.id, source.tag) < struct(id, tag)").selectExpr(
-            *DOC_KEY,
-            f"struct(start, start + {self.n_words} AS end, source.doc_id AS source_id, "
-            "source.similarity AS similarity) AS passage",
-        )
-
-    def _open_passages(self, batches: Batches) -> Batches:
-        """The passages worth a search, given the tokens that earlier documents hold."""
-        for block, tokens, rows, stretches, places in _opened(batches):
-            n_holders = np.zeros(len(tokens), np.int64)
-            n_holders[places] = pc.list_flatten(block["marks"]).field("n_holders").to_numpy()
-            stretch = owners(stretches)
-            starts = np.flatnonzero(np.frombuffer(Texts.of(block["open"]).data, bool))
-            starts = starts[starts + self.length <= stretches[stretch[starts] + 1]]
-            starts = promising(tokens, n_holders > 0, starts, self.length, self.threshold)
-            lasts = starts + self.length - 1
-            anchors = np.where(n_holders[starts] <= n_holders[lasts], starts, lasts)
-            shifts = pc.list_flatten(block["stretches"]).field("start").to_numpy() - stretches[:-1]
-            columns = {
-                **{name: block[name].take(rows[starts]) for name in DOC_KEY},
-                "start": starts + shifts[stretch[starts]],
-                "key": tokens[anchors],
-                "n_holders": n_holders[anchors],
-            }
-            yield from _with_tokens(pa.record_batch(columns), tokens, starts, lasts + 1)
-
-    def _excerpts(self, batches: Batches) -> Batches:
-        """The tokens around each marked anchor, as far as a similar range can reach.
-
-        The best range begins and ends with a token of its passage, and all such tokens are marked.
-        Without the text beyond them, many excerpts are identical.
-        """
-        for block, tokens, rows, stretches, marked in _opened(batches):
-            is_anchor = pc.list_flatten(block["marks"]).field("is_anchor")
-            places, marked = marked[is_anchor.to_numpy(zero_copy_only=False)], np.sort(marked)
-            reach = Excerpts(tokens, stretches, self.length, self.threshold)
-            starts = marked[marked.searchsorted(reach.lows[places])]
-            ends = marked[marked.searchsorted(reach.highs[places]) - 1] + 1
-            holders = block.select([*DOC_KEY, "doc_id"]).take(rows[places])
-            holders = holders.append_column("key", pa.array(tokens[places]))
-            yield from _with_tokens(holders, tokens, starts, ends)
-
-    def _compare(self, batches: Batches) -> Batches:
-        """For each pair of blocks, the first excerpt that each passage resembles."""
-        for batch in batches:
-            for pair in zip(batch["passages"], batch["excerpts"]):
-                ours, theirs = (pa.RecordBatch.from_struct_array(side.values) for side in pair)
-                excerpts = Excerpts(*_unpacked(theirs["tokens"]), self.length, self.threshold)
-                passages = _unpacked(ours["tokens"])[0].reshape(-1, self.length)
-                if matches := list(excerpts.first_matches(passages)):
-                    rows, sources, similarities = map(pa.array, zip(*matches))
-                    found = {name: theirs[name].take(sources) for name in (*DOC_KEY, "doc_id")}
-                    yield pa.record_batch(
-                        {**found, "content": ours["content"].take(rows), "similarity": similarities}
-                    )
-
-
-def _token_entries(block: pa.RecordBatch) -> np.ndarray:
-    tokens, offsets = _unpacked(block["text"])
-    rows = owners(offsets)
-    holder = {name: block[name].to_numpy()[rows] for name in DOC_KEY}
-    return entries_of(TOKEN, key=tokens, at=np.arange(len(tokens)) - offsets[rows], **holder)
-
-
-def _distinct_tokens(batches: Batches) -> Batches:
-    for batch in batches:
-        yield pa.record_batch({"key": np.unique(_unpacked(batch["tokens"])[0])})
-
-
-def _later_holders(holders: DataFrame, workspace: Workspace) -> DataFrame:
-    """The places whose token an earlier document has, with the number of all its holders."""
-    firsts = holders.groupBy("key").agg(
-        F.min(F.struct(*DOC_KEY)).alias("head"), F.count("*").alias("n_holders")
+        page = "bag", *REQUEST_KEY, "tokens", "gone"
+        hosts = hosts.selectExpr(*page, "doc_id", "explode(sequence(0, n_copies - 1)) AS copy")
+        guests = guests.selectExpr(*page, "pmod(hash(id, tag, start), n_copies) AS copy")
+        meetings = self._grouped(hosts, "bag", "copy").cogroup(self._grouped(guests, "bag", "copy"))
+        likeness = self.likeness
+
+        def search(bag: pa.Table, requests: pa.Table) -> pa.Table:
+            wanted, in_order = Pages(requests), [(name, "ascending") for name in REQUEST_KEY]
+            wanted.search(Pages(bag.sort_by(in_order)), likeness)
+            return requests.select(REQUEST_KEY).append_column("passages", wanted.passages())
+
+        return meetings.applyInArrow(search, FOUND_SCHEMA).where("size(passages) > 0")
+
+    def _grouped(self, rows: DataFrame, *key: str) -> GroupedData:
+        n_tasks = tasks_for(rows.sparkSession, self.n_bags)
+        return rows.drop("passages").repartition(n_tasks, *key).groupBy(*key)
+
+
+def _first_holders(batches: Batches) -> Entries:
+    """Pages are stored in corpus order within their bags."""
+    for (bag,), rows in in_runs(batches, "bag"):
+        text = kernel.stretches_of(rows)
+        ids = rows["id"].to_numpy()[text.owners[text.first_places]]
+        yield entries_of(HOLDER, key=text.tokens[text.first_places], id=ids, bag=bag)
+
+
+def _rank_bags(holders: np.ndarray) -> pa.RecordBatch:
+    """``first_id`` is the token's first holder in the bag, and ``other_id`` that in any other."""
+    codes = pa.array(holders["key"]).dictionary_encode().indices.to_numpy()
+    holders = holders[np.bincount(codes)[codes] > 1]
+    holders = holders[np.lexsort([holders[name] for name in ("id", "bag", "key")])]
+    holders = holders[run_starts(holders["key"], holders["bag"])]
+    holders = holders[np.lexsort([holders["id"], holders["key"]])]
+    offsets = np.append(np.flatnonzero(run_starts(holders["key"])), len(holders))
+    heads, n_bags = offsets[owners(offsets)], np.diff(offsets)[owners(offsets)]
+    ranks = np.arange(len(holders)) - heads
+    postings = {
+        "token": holders["key"],
+        "bag": holders["bag"],
+        "rank": ranks.astype(np.int32),
+        "n_bags": n_bags.astype(np.int32),
+        "first_id": holders["id"],
+        "other_id": holders["id"][heads + ((ranks == 0) & (n_bags > 1))],
+    }
+    return pa.record_batch(postings).filter(n_bags > 1)
+
+
+def _renew(requests: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
+    """What is left of the requests without the words that their visits have found."""
+
+    def narrow(batches: Batches) -> Batches:
+        for rows in in_slices(batches, 1024):
+            pages = Pages(pa.table(rows))
+            pages.mark(rows["spans"])
+            n_bags = kernel.numbers_of(rows["n_bags"], np.int32)
+            yield from _requests(pages, n_bags, likeness).to_batches()
+
+    spans = found.select(*REQUEST_KEY, F.explode("passages").alias("passage")).groupBy(REQUEST_KEY)
+    spans = spans.agg(F.expr("collect_set(struct(passage.start, passage.end)) AS spans"))
+    return requests.join(spans, REQUEST_KEY, "left").mapInArrow(narrow, REQUEST_SCHEMA)
+
+
+def _requests(pages: Pages, n_bags: np.ndarray, likeness: Likeness) -> pa.Table:
+    """Open passages that overlap travel together, as one stretch."""
+    text, is_anchor = pages.text, np.zeros(len(n_bags), bool)
+    starts = likeness.unfinished(likeness.promising(text, n_bags > 0), n_bags > 0, pages.gone)
+    for _, _, places in likeness.anchors(text, starts, n_bags, pages.gone):
+        is_anchor[places] = True
+    lows, highs = merge_spans(starts, starts + likeness.min_words - 1)
+    anchors, rows, sizes = np.flatnonzero(is_anchor), text.owners[lows], highs + 1 - lows
+    listed = pa.record_batch({"token": text.tokens[anchors], "n_bags": n_bags[anchors]})
+    per_word = {"tokens": text.tokens, "gone": pages.gone, "n_bags": n_bags}
+    return pa.table(
+        {
+            **{name: pages.rows[name].take(rows) for name in ("bag", *DOC_KEY)},
+            "start": lows + pages.shifts[rows],
+            **{name: kernel.cut(values, lows, sizes) for name, values in per_word.items()},
+            "anchors": group_into_lists(
+                listed.to_struct_array(), lows.searchsorted(anchors, "right") - 1, len(lows)
+            ),
+        }
     )
-    return lookup(holders, workspace.keep(firsts), "key").where("head != struct(id, tag)")
-
-
-def _marked(docs: DataFrame, places: DataFrame, *fields: str) -> DataFrame:
-    """The documents that have some of the places, which become their ``marks``."""
-    marks = places.groupBy(DOC_KEY).agg(F.collect_list(F.struct(*fields)).alias("marks"))
-    return docs.join(marks.hint("merge"), DOC_KEY)
-
-
-def _blocks(rows: DataFrame, anchors: DataFrame, name: str, member: Column) -> DataFrame:
-    """Deal the distinct members of each anchor into sorted lists of bounded size."""
-    block = F.pmod(F.hash("tokens"), F.ceil(F.col(f"n_{name}") / ROWS_PER_BLOCK))
-    blocks = lookup(rows, anchors, "key").groupBy("key", block.alias(f"{name}_block"))
-    return blocks.agg(F.sort_array(F.collect_set(member)).alias(name)).hint("merge")
-
-
-def _opened(batches: Batches) -> Iterator[tuple]:
-    """Blocks with their tokens, the row of each, the stretches' offsets and the marked places."""
-    for block in in_blocks(batches):
-        tokens, offsets = _unpacked(block["text"])
-        stretches = offsets_of(pc.list_flatten(block["stretches"]).field("size").to_numpy())
-        origins = offsets[pc.list_parent_indices(block["marks"]).to_numpy()]
-        places = origins + pc.list_flatten(block["marks"]).field("at").to_numpy()
-        yield block, tokens, owners(offsets), stretches, places
-
-
-def _with_tokens(
-    rows: pa.RecordBatch, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> Batches:
-    sizes = ends - starts
-    for some in slices_by_size(sizes, TOKENS_PER_STEP):
-        parts = _packed(tokens[ranges(starts[some], sizes[some])], offsets_of(sizes[some]))
-        yield rows[some].append_column("tokens", parts)
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    parts = [values[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
-    return pa.array(parts, pa.binary())
 
 
-def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = Texts.of(column)
-    return np.frombuffer(data, np.int64), offsets // TOKEN_BYTES
+def _route(requests: DataFrame, postings: DataFrame, n_visits: int) -> DataFrame:
+    """A copy of each request for every other bag that is among the first of one of its anchors."""
+    address = F.xxhash64("token", "rank").alias("address")
+    ranks = f"explode(sequence(0, int(least(n_bags, {n_visits})) - 1)) AS rank"
+    calls = requests.selectExpr(*REQUEST_KEY, "bag AS home", "inline(anchors)")
+    calls = calls.selectExpr("*", ranks).select(*REQUEST_KEY, "home", address)
+    hosts = lookup(calls, postings.select(address, "bag", "first_id"), "address")
+    hosts = hosts.where("bag != home AND first_id <= id").select(*REQUEST_KEY, "bag").distinct()
+    return hosts.join(requests.select(*REQUEST_KEY, "tokens", "gone"), REQUEST_KEY)

@@ -1,125 +1,271 @@
-"""Comparing passages with source ranges of every length, by aligning their shared tokens.
+"""An exact search for the source ranges, of any length, that short passages resemble.
 
-A passage *resembles* a range that has its first and its last token, if their sets of tokens reach
-the threshold of Jaccard similarity. Taking in a shared token never lowers that similarity, so the
-best range runs from the start of one run of shared tokens to the end of another.
+A *token* is the hash of the shingle that starts at a word. Taking in a shared token never lowers a
+similarity, so the best ranges run from the start of one run of shared tokens to the end of another.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from rankweave.llm.kernels.runs import offsets_of, owners, ranges, run_starts, slices_by_size
 
-TOKENS_PER_STEP = 2**18
-PASSAGES_PER_STEP = 256
+PASSAGES_PER_STEP = 1024
+CANDIDATES_PER_STEP = 2048
+# Neighboring passages mostly find the same words, so a few of them are tried before the others.
+FIRST_STRIDE = 16
+HOLDER_GROWTH = 8
+LOW_HALF = 2**32 - 1
+
+
+class Matches(NamedTuple):
+    """Spans of words, each with the stretch that it resembles and their similarity."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    sources: np.ndarray
+    similarities: np.ndarray
+
+
+class Stretches:
+    """Stretches of text end to end, with a token for each word, and an index of those tokens."""
+
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
+        self.tokens, self.offsets, self.owners = tokens, offsets, owners(offsets)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return pa.array(self.tokens).dictionary_encode()
+
+    @cached_property
+    def _index(self) -> np.ndarray:
+        """The number of each token in the high half and its place in the low half, in order."""
+        codes = self._encoded.indices.to_numpy().astype(np.int64)
+        return np.sort(codes << 32 | np.arange(len(codes)))
 
+    @cached_property
+    def previous(self) -> np.ndarray:
+        """Where each token occurred last, or -1."""
+        places, previous = self._index & LOW_HALF, np.full(len(self.tokens), -1)
+        later = np.flatnonzero(~run_starts(self._index >> 32))
+        previous[places[later]] = places[later - 1]
+        return previous
 
-def promising(
-    tokens: np.ndarray, is_shared: np.ndarray, starts: np.ndarray, length: int, threshold: float
-) -> np.ndarray:
-    """Those ``starts`` whose passage could resemble a source that has only the shared tokens."""
-    starts = starts[is_shared[starts] & is_shared[starts + length - 1]]
-    if not len(starts):
-        return starts
-    # A token counts for the passages that hold it, but not its previous occurrence.
-    places = np.arange(len(tokens))
-    since = np.maximum(_previous(tokens, np.argsort(tokens, kind="stable")), places - length) + 1
-    n_distinct, n_shared = (
-        np.bincount(since[some], minlength=len(tokens)).cumsum()[starts] - some.searchsorted(starts)
-        for some in (places, places[is_shared])
-    )
-    return starts[n_shared / n_distinct >= threshold]
+    @cached_property
+    def first_places(self) -> np.ndarray:
+        """Where a token occurs for the first time."""
+        return np.flatnonzero(run_starts(np.maximum.accumulate(self._encoded.indices.to_numpy())))
 
+    def holders(self, tokens: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, its first entry in the index and how many lie before its limit."""
+        codes = _positions(tokens, self._encoded.dictionary).astype(np.int64) << 32
+        firsts = self._index.searchsorted(codes)
+        return firsts, self._index.searchsorted(codes | limits) - firsts
 
-class Excerpts:
-    """Source excerpts end to end, in which to look for passages of ``length`` tokens.
+    def places(self, entries: np.ndarray) -> np.ndarray:
+        """Where entries of the index point."""
+        return self._index[entries] & LOW_HALF
 
-    A range that holds the token at ``i`` and resembles a passage lies in ``[lows[i], highs[i])``.
+
+@dataclass(frozen=True)
+class Likeness:
+    """When a passage of ``min_words`` resembles a range: from ``threshold`` in Jaccard similarity.
+
+    A range with fewer distinct tokens than the passage counts as filled up with unshared ones, or a
+    short quotation would make a passage that is much longer.
     """
 
-    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, length: int, threshold: float):
-        self._threshold, self._owners = threshold, owners(offsets)
-        self._order = np.argsort(tokens, kind="stable")
-        self._sorted, self._previous = tokens[self._order], _previous(tokens, self._order)
-        starts, ends = offsets[self._owners], offsets[self._owners + 1]
-        n_distinct, most = np.cumsum(self._previous < starts), int(np.ceil(length / threshold))
-        self.lows = np.maximum(n_distinct.searchsorted(n_distinct - most), starts)
-        self.highs = np.minimum(n_distinct.searchsorted(n_distinct + most, "right"), ends)
-
-    def first_matches(self, passages: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``(row, excerpt, similarity)``: the first excerpt that a row resembles, at its best."""
-        low, high = (self._sorted.searchsorted(passages[:, 0], side) for side in ("left", "right"))
-        widths = offsets_of((self.highs - self.lows)[self._order])
-        sizes = np.minimum(widths[high] - widths[low], len(self._order))
-        for some in slices_by_size(sizes + TOKENS_PER_STEP // PASSAGES_PER_STEP, TOKENS_PER_STEP):
-            stretches = self._stretches(low[some], high[some] - low[some])
-            rows, excerpts, similarities = self._matches(passages[some], *stretches)
-            best = np.lexsort([-similarities, excerpts, rows])
-            best = best[run_starts(rows[best])]
-            found = some.start + rows, excerpts, similarities
-            yield from zip(*(column[best].tolist() for column in found))
-
-    def _stretches(self, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, start and end of the disjoint stretches around each row's first token."""
-        rows, places = owners(offsets_of(counts)), self._order[ranges(low, counts)]
-        lows, highs, is_first = self.lows[places], self.highs[places], run_starts(rows)
-        is_first[1:] |= lows[1:] >= highs[:-1]
-        return rows[is_first], lows[is_first], highs[np.roll(is_first, -1)]
-
-    def _roles(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A table with a row per passage, and the column that each source token has in it.
-
-        A token's role is 0 outside the passage, and inside it 1 plus the ends at which it stands.
+    min_words: int
+    shingle_words: int
+    threshold: float
+
+    @property
+    def length(self) -> int:
+        """The tokens of a passage."""
+        return self.min_words - self.shingle_words + 1
+
+    def starts(self, text: Stretches) -> np.ndarray:
+        """Where a passage can start."""
+        return ranges(text.offsets[:-1], (np.diff(text.offsets) - self.min_words + 1).clip(0))
+
+    def copies(self, text: Stretches, sources: Stretches, limits: np.ndarray) -> Matches:
+        """The runs of passages that have just the tokens of one before their stretch's limit."""
+        ours, theirs = self.starts(text), self.starts(sources)
+        at = _positions(self._contents(text, ours), self._contents(sources, theirs))
+        ours, theirs = ours[at >= 0], theirs[at[at >= 0]]
+        is_earlier = theirs < limits[text.owners[ours]]
+        ours, origins = ours[is_earlier], sources.owners[theirs[is_earlier]]
+        is_first = run_starts(ours - np.arange(len(ours)), theirs[is_earlier] - ours)
+        ends = ours[np.roll(is_first, -1)] + self.min_words
+        return Matches(ours[is_first], ends, origins[is_first], np.ones(len(ends)))
+
+    def near_copies(
+        self, text: Stretches, sources: Stretches, limits: np.ndarray, gone: np.ndarray
+    ) -> Iterator[Matches]:
+        """Of passages that resemble a range, the words from the first to the last shared token.
+
+        The caller marks the matches in ``gone`` as they come. Ever more holders of a passage's
+        anchors are tried, until it has no words left to lose or there are no more.
         """
-        vocabulary, codes = np.unique(passages, return_inverse=True)
-        rows, codes = np.arange(len(passages)), codes.reshape(passages.shape)
-        roles = np.zeros((len(passages), len(vocabulary) + 1), np.uint8)
-        roles[rows[:, None], codes] = 1
-        roles[rows, codes[:, 0]] += 1
-        roles[rows, codes[:, -1]] += 1
-        at, columns = vocabulary.searchsorted(self._sorted), np.empty_like(self._order)
-        columns[self._order] = np.where(vocabulary.take(at, mode="clip") == self._sorted, at, -1)
-        return roles, columns
+        entries, n_holders = sources.holders(text.tokens, limits[text.owners])
+        starts, aligner = self.promising(text, n_holders > 0), None
+        for stride, most in chain([(FIRST_STRIDE, 1)], ((1, HOLDER_GROWTH**n) for n in count())):
+            if not len(starts := self.unfinished(starts, n_holders > 0, gone)):
+                return
+            aligner, exhausted = aligner or _Aligner(self, sources), []
+            for tried, rows, anchors in self.anchors(text, starts[::stride], n_holders, gone):
+                counts = n_holders[anchors]
+                exhausted.append(np.delete(tried, rows[counts > most]))
+                yield from aligner.around(text, tried, rows, entries[anchors], counts.clip(0, most))
+            starts = np.setdiff1d(starts, np.concatenate(exhausted), assume_unique=True)
+
+    def promising(self, text: Stretches, is_shared: np.ndarray) -> np.ndarray:
+        """The starts of the passages that could resemble a range with only the shared tokens."""
+        starts, places = self.starts(text), np.arange(len(text.tokens))
+        # A token counts for the passages that hold it, but not its previous occurrence.
+        since = np.maximum(text.previous, places - self.length) + 1
+        n_distinct, n_shared = (
+            np.bincount(since[some], minlength=len(places)).cumsum() - offsets_of(some)[:-1]
+            for some in (np.ones(len(places), bool), is_shared)
+        )
+        return starts[n_shared[starts] >= self._least_shared[n_distinct[starts]]]
+
+    def unfinished(self, starts: np.ndarray, is_shared: np.ndarray, gone: np.ndarray) -> np.ndarray:
+        """The promising starts that have a word left between their outermost shared tokens."""
+        shared, n_shared, n_left = np.flatnonzero(is_shared), offsets_of(is_shared), offsets_of(~gone)
+        ends = shared[n_shared[starts + self.length] - 1] + self.shingle_words
+        return starts[n_left[ends] > n_left[shared[n_shared[starts]]]]
+
+    def anchors(
+        self, text: Stretches, starts: np.ndarray, n_holders: np.ndarray, gone: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some starts at a time: those starts, and the row and the place of each anchor.
+
+        A range that takes more words from a passage holds one of its anchors. These are its rarest
+        tokens, one more than a match may lack, or else the tokens outside a run of words that are
+        gone already; whichever have fewer holders.
+        """
+        n_left = offsets_of(~gone)
+        for first in range(0, len(starts), PASSAGES_PER_STEP):
+            some = starts[first : first + PASSAGES_PER_STEP]
+            rows, places = np.arange(len(some)), some[:, None] + np.arange(self.length)
+            counts, is_new = n_holders[places].astype(np.int64), text.previous[places] < some[:, None]
+
+            rarity = np.where(is_new, counts << 32 | text.tokens[places] & LOW_HALF, 2**63 - 1)
+            n_distinct = is_new.sum(axis=1)
+            may_lack = n_distinct - self._least_shared[n_distinct]
+            is_rare = rarity <= np.sort(rarity)[rows, may_lack, None]
+
+            runs = np.where(n_left[places + self.shingle_words] == n_left[places], n_left[places], -1)
+            is_outside = (runs < 0) | (runs != runs[rows, (counts * (runs >= 0)).argmax(axis=1), None])
+
+            use_rare = (counts * is_rare).sum(axis=1) <= (counts * is_outside).sum(axis=1)
+            is_anchor = np.where(use_rare[:, None], is_rare, is_outside) & (counts > 0)
+            yield some, np.nonzero(is_anchor)[0], places[is_anchor]
+
+    @cached_property
+    def _least_shared(self) -> np.ndarray:
+        """By the number of a passage's distinct tokens, how many a similar range must have."""
+        sizes = np.arange(self.length + 1)
+        best = _similarity(sizes.clip(0, sizes[:, None]), sizes.clip(1)[:, None], 0)
+        return (best >= self.threshold).argmax(axis=1)
+
+    def _contents(self, text: Stretches, starts: np.ndarray) -> np.ndarray:
+        totals = offsets_of(text.tokens)
+        return totals[starts + self.length] - totals[starts]
+
+
+class _Aligner:
+    """A range that holds the token at ``i`` and resembles a passage is in ``[lows[i], highs[i])``."""
+
+    def __init__(self, likeness: Likeness, sources: Stretches):
+        self._likeness, self._sources = likeness, sources
+        starts, ends = sources.offsets[sources.owners], sources.offsets[sources.owners + 1]
+        is_new, most = sources.previous < starts, int(np.ceil(likeness.length / likeness.threshold))
+        news, numbers = np.append(np.flatnonzero(is_new), len(is_new)), np.cumsum(is_new) - 1
+        self._lows = np.maximum(news.take(numbers - most, mode="clip"), starts)
+        self._highs = np.minimum(news.take(numbers + most + 1, mode="clip"), ends)
+
+    def around(
+        self,
+        text: Stretches,
+        starts: np.ndarray,
+        rows: np.ndarray,
+        entries: np.ndarray,
+        counts: np.ndarray,
+    ) -> Iterator[Matches]:
+        """Compare each row's passage with the ranges around ``counts`` entries of the index."""
+        for some in slices_by_size(np.bincount(rows, counts).astype(int), CANDIDATES_PER_STEP):
+            own = slice(*rows.searchsorted([some.start, some.stop]))
+            places = self._sources.places(ranges(entries[own], counts[own]))
+            candidates = np.sort(np.repeat(rows[own] - some.start, counts[own]) << 32 | places)
+            lows, highs = (edges[candidates & LOW_HALF] for edges in (self._lows, self._highs))
+            is_first = run_starts(candidates >> 32)
+            is_first[1:] |= lows[1:] >= highs[:-1]
+            regions = candidates[is_first] >> 32, lows[is_first], highs[np.roll(is_first, -1)]
+            if len(candidates):
+                yield from self._matches(text, starts[some], *regions)
 
     def _matches(
-        self, passages: np.ndarray, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Row, excerpt and similarity of the ranges in the stretches that resemble their row."""
-        table, columns = self._roles(passages)
-        places, stretch = ranges(lows, highs - lows), owners(offsets_of(highs - lows))
-        roles, previous = table[rows[stretch], columns[places]], self._previous[places]
-        edges = np.append(np.flatnonzero(run_starts(roles > 0, stretch)), len(roles))
-        is_shared = roles[edges[:-1]] > 0
-        starts, ends = edges[:-1][is_shared], edges[1:][is_shared]
-        stretch, origins = stretch[starts], places[starts]
-        rows, totals = rows[stretch], np.cumsum(ends - starts)
-        sizes = np.count_nonzero(table, axis=1)[rows]
-        n_ahead = totals[stretch.searchsorted(stretch, "right") - 1] - totals
+        self,
+        text: Stretches,
+        starts: np.ndarray,
+        rows: np.ndarray,
+        lows: np.ndarray,
+        highs: np.ndarray,
+    ) -> Iterator[Matches]:
+        sources, length, threshold = self._sources, self._likeness.length, self._likeness.threshold
+        ours = starts[:, None] + np.arange(length)
+        places, regions = ranges(lows, highs - lows), owners(offsets_of(highs - lows))
+        # Adding its row to a token lets one lookup serve all passages.
+        keys = (text.tokens[ours] + np.arange(len(starts))[:, None]).ravel()
+        at = _positions(sources.tokens[places] + rows[regions], keys)
+        edges = np.append(np.flatnonzero(run_starts(at >= 0, regions)), len(at))
+        is_shared = at[edges[:-1]] >= 0
+        last_at = (len(keys) - 1 - _positions(keys, keys[::-1]))[at]
+        firsts = ours.ravel()[np.minimum.reduceat(at, edges[:-1])[is_shared]]
+        lasts = ours.ravel()[np.maximum.reduceat(last_at, edges[:-1])[is_shared]]
+
+        begins, ends = edges[:-1][is_shared], edges[1:][is_shared]
+        regions, origins, totals = regions[begins], places[begins], np.cumsum(ends - begins)
+        sizes = (text.previous[ours] < starts[:, None]).sum(axis=1)[rows[regions]]
+        n_ahead = totals[regions.searchsorted(regions, "right") - 1] - totals
 
         # All ranges grow by one run at a time, for as long as they can still reach the threshold.
-        found = [(rows[:0], rows[:0], np.zeros(0))]
-        first = last = np.flatnonzero((ends - starts + n_ahead) / sizes >= self._threshold)
-        reached, counts = starts[first], np.zeros((len(first), 4), np.int64)
-        while len(first):
-            lengths = ends[last] - reached
+        could_match = _similarity((ends - begins + n_ahead).clip(0, sizes), sizes, 0) >= threshold
+        head = tail = np.flatnonzero(could_match)
+        reached, first, last = begins[head], firsts[head], lasts[head]
+        counts, previous = np.zeros((len(head), 2), np.int64), sources.previous[places]
+        while len(head):
+            lengths = ends[tail] - reached
             added, owner = ranges(reached, lengths), owners(offsets_of(lengths))
-            cells = (4 * owner + roles[added])[previous[added] < origins[first][owner]]
+            cells = (2 * owner + (at[added] >= 0))[previous[added] < origins[head][owner]]
             counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
-            shared, union = counts[:, 1:].sum(axis=1), sizes[first] + counts[:, 0]
-            similarity = shared / union
-            fits = (similarity >= self._threshold) & (counts[:, 2] + 2 * counts[:, 3] == 2)
-            found.append((rows[first[fits]], self._owners[origins[first[fits]]], similarity[fits]))
-            most = np.minimum(shared + n_ahead[last], sizes[first])
-            grows = (most > shared) & (most / union >= self._threshold)
-            first, counts = first[grows], counts[grows]
-            reached, last = ends[last[grows]], last[grows] + 1
-        return map(np.concatenate, zip(*found))
-
-
-def _previous(tokens: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Where each token occurred last, or -1, given the stable order of the tokens."""
-    previous = np.full(len(tokens), -1)
-    later = np.flatnonzero(~run_starts(tokens[order]))
-    previous[order[later]] = order[later - 1]
-    return previous
+            first, last = np.minimum(first, firsts[tail]), np.maximum(last, lasts[tail])
+            foreign, shared = counts.T
+            similarity = _similarity(shared, sizes[head], foreign)
+            if (fits := similarity >= threshold).any():
+                span = first[fits], last[fits] + self._likeness.shingle_words
+                yield Matches(*span, sources.owners[origins[head[fits]]], similarity[fits])
+            most = np.minimum(shared + n_ahead[tail], sizes[head])
+            grows = (most > shared) & (_similarity(most, sizes[head], foreign) >= threshold)
+            head, counts, first, last = (values[grows] for values in (head, counts, first, last))
+            reached, tail = ends[tail[grows]], tail[grows] + 1
+
+
+def _similarity(shared: np.ndarray, size: np.ndarray, foreign: np.ndarray | int) -> np.ndarray:
+    """Of a passage with ``size`` tokens, and a range that has ``foreign`` tokens besides."""
+    return shared / (size + np.maximum(foreign, size - shared))
+
+
+def _positions(values: np.ndarray, among: np.ndarray | pa.Array) -> np.ndarray:
+    """Where each value occurs first among others, or -1."""
+    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()

@@ -1,18 +1,15 @@
-"""Compact windows of token sequences, and the exact check of passages that they point to."""
+"""Compact windows of token sequences, and the check of long passages that they point to."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from rankweave.llm.kernels.alignment import Excerpts, promising
-from rankweave.llm.kernels.runs import owners
+from rankweave.llm.kernels.runs import merge_spans, owners
 
 # An odd multiplier shuffles positions reversibly, so that trees over equal tokens stay balanced.
 SHUFFLE = 0x9E3779B1
 UNSHUFFLE = pow(SHUFFLE, -1, 2**32)
 
-COMPARISONS_PER_STEP = 4096
-
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
     """Rows of ``left``, ``center`` and ``right``: the wide nodes of each text's Cartesian tree.
@@ -35,22 +32,16 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_length: int) ->
     return np.hstack(levels)
 
 
-def content_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
-    """For every ``length`` hashed tokens in a row, a hash of which tokens they are."""
-    totals = np.concatenate([[0], tokens.view(np.int64).cumsum()])
-    return totals[length:] - totals[:-length]
-
-
-def frame_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
-    """For every ``length`` hashed tokens in a row, a hash of the first and the last."""
-    lasts = tokens[length - 1 :]
-    return (tokens[: len(lasts)] * np.uint64(SHUFFLE) + lasts).view(np.int64)
-
-
-def occur_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """``numpy.isin`` for short arrays, on which that has too much overhead."""
-    others = np.sort(others)
-    return others.take(others.searchsorted(values), mode="clip") == values
+def overlaps(
+    groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, start and end of the maximal spans that lie in ``depth`` intervals of one group."""
+    # Each group gets its own stretch of one number line, so that one sweep serves all.
+    starts, ends = (np.sort(groups << 32 | edges) for edges in (starts, ends))
+    starts = starts[depth - 1 :]
+    ends = ends[: len(starts)]
+    starts, ends = merge_spans(starts[starts < ends], ends[starts < ends])
+    return starts >> 32, starts % 2**32, ends % 2**32
 
 
 def similar_passages(
@@ -93,62 +84,6 @@ def similar_passages(
             pending += [(start, cut), (cut, end)]
 
 
-def framed_passages(
-    target: np.ndarray, source: np.ndarray, starts: np.ndarray, length: int, threshold: float
-) -> Iterator[tuple[int, int, float]]:
-    """``(start, end, similarity)`` of the passages at ``starts`` that resemble one in the source.
-
-    A passage of ``length`` tokens is compared with every one in the source that has the same
-    *frame*: its length, first token and last token. Passages that add nothing to the union of
-    their neighbors are left out.
-    """
-    frames = frame_hashes(source, length)
-    _, distinct = np.unique(frames + content_hashes(source, length), return_index=True)
-    by_frame = distinct[np.argsort(frames[distinct])]
-    wanted = frame_hashes(target, length)[starts]
-    low, high = (frames[by_frame].searchsorted(wanted, side) for side in ("left", "right"))
-    best = np.zeros(len(starts))
-    while len(rows := np.flatnonzero((low < high) & (best < threshold))[:COMPARISONS_PER_STEP]):
-        ours = target[starts[rows, None] + np.arange(length)]
-        theirs = source[by_frame[low[rows], None] + np.arange(length)]
-        union = _n_distinct(np.hstack([ours, theirs]))
-        best[rows] = (_n_distinct(ours) + _n_distinct(theirs) - union) / union
-        low[rows] += 1
-    starts, best = (values[best >= threshold].tolist() for values in (starts, best))
-    return _spanning(starts, best, length)
-
-
-def aligned_passages(
-    target: np.ndarray, source: np.ndarray, starts: np.ndarray, length: int, threshold: float
-) -> Iterator[tuple[int, int, float]]:
-    """As :func:`framed_passages`, for source ranges of any length that hold both end tokens.
-
-    This also finds passages with tokens inserted or deleted, at a higher cost for each.
-    """
-    starts = promising(target, occur_in(target, source), starts, length, threshold)
-    best = np.zeros(len(starts))
-    if len(starts):
-        excerpts = Excerpts(source, np.array([0, len(source)]), length, threshold)
-        passages = target[starts[:, None] + np.arange(length)]
-        for row, _, similarity in excerpts.first_matches(passages):
-            best[row] = similarity
-    return _spanning(starts[best > 0].tolist(), best[best > 0].tolist(), length)
-
-
-def _spanning(starts: list, similarities: list, length: int) -> Iterator[tuple[int, int, float]]:
-    """Enough of the passages at ascending starts to cover what all of them cover."""
-    reached = -1
-    for start, following, similarity in zip(starts, [*starts[1:], np.inf], similarities):
-        if following > reached:
-            reached = start + length
-            yield start, reached, similarity
-
-
-def _n_distinct(rows: np.ndarray) -> np.ndarray:
-    rows = np.sort(rows)
-    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
-
-
 def _best_stretch(is_shared: np.ndarray, penalty: float) -> tuple[int, int]:
     """The stretch with the most shared tokens, less a penalty for each of the others."""
     totals = np.concatenate([[0], np.where(is_shared, 1, -penalty).cumsum()])

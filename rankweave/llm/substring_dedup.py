@@ -4,68 +4,58 @@ A text has quadratically many passages but few distinct min-hashes among them. T
 over its token hashes groups the passages that share one into a *compact window* (Peng, Wang and
 Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023). The tokens are word shingles.
 
-1. Each text gives its compact windows under several hash functions.
-2. A window collides with the first window that has its min-hash, and with a recent one before it.
-   A passage that a million documents share thus costs two million collisions, not all pairs.
-3. An interval join finds where windows of enough hash functions overlap and point to the same
-   place in the same earlier document.
-4. Both places are fetched, and their true Jaccard similarity decides: first for long stretches,
-   then for each shortest passage in between, against ranges of every length in the earlier place.
-5. Where a min-hash has more windows than step 2 compares, the shortest passages that are still
-   uncovered are compared with all the holders that could resemble them (:mod:`crowded_passages`).
+1. Each text gives its compact windows under several hash functions. A window whose min-hash is in
+   other documents too points to the first of them. A passage that a million documents share thus
+   costs a million pointers, not all pairs.
+2. An interval join finds the passages that lie in such windows of enough hash functions, and
+   *elects* the sources on which enough of them agree.
+3. Only those passages are cut out of the texts, once each, as *pages* of bounded length. The pages
+   are ordered by source and dealt into *bags* of bounded size, with copies of their sources.
+4. A task verifies one bag by true Jaccard similarity: long passages against their elected sources,
+   and every shortest passage against all earlier pages in the bag.
+5. Passages that could still resemble a page in another bag go there (:mod:`crowded_passages`).
 
 So every verbatim repeat is found, and nothing is removed unchecked. Near repeats are found with
 high probability: at the defaults, a shortest passage right at the threshold has enough equal
-min-hashes in 99.5% of cases, and more similar ones more often, however many documents hold these.
+min-hashes in 99.96% of cases, and more similar ones more often, however many documents hold these.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, starmap
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.kernels.arrays import Batches
-from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, keyed_texts, text_bytes
-from rankweave.llm.crowded_passages import STRETCHES_SCHEMA, CrowdedSearch, stretch_columns
+from rankweave.kernels.arrays import Batches, in_runs
+from rankweave.llm.corpus import DOC_KEY, Workspace, join_few, keyed_texts, tasks_for, text_bytes
+from rankweave.llm.crowded_passages import CrowdedSearch
 from rankweave.llm.exchange import entries_of, repeated_entries
-from rankweave.llm.kernels.passages import (
-    aligned_passages,
-    compact_windows,
-    content_hashes,
-    framed_passages,
-    occur_in,
-    similar_passages,
-)
-from rankweave.llm.kernels.runs import merge_spans, offsets_of, run_starts, scramble, whole_groups
+from rankweave.llm.kernels.alignment import Likeness
+from rankweave.llm.kernels.pages import PASSAGE, PASSAGES_TYPE, Pages, cut
+from rankweave.llm.kernels.passages import compact_windows, overlaps
+from rankweave.llm.kernels.runs import merge_spans, ranges, run_starts, scramble, whole_groups
 from rankweave.llm.kernels.text import Texts, in_blocks, without_spans
 from rankweave.operators.joins import lookup
+from rankweave.operators.numbering import number_rows
 from rankweave.storage import materialize
 
 BYTES_PER_WORD = 6
-# The windows of a more frequent min-hash are dealt into several chains of predecessors.
-WINDOWS_PER_CHAIN = 1024
-# Up to this many windows of a min-hash, each meets all earlier ones. With more, it is crowded.
-FULLY_COMPARED = 3
+# The passages that start in one such part of a text share a page.
+STARTS_PER_PAGE = 1024
 
-# The shortest passages of a window start at the tokens from ``first`` to ``last``.
+# The shortest passages of a window start at the words from ``start`` to before ``end``.
 WINDOW = np.dtype(
     [(name, "i8") for name in ("key", *DOC_KEY)]
-    + [(name, "i4") for name in ("center", "first", "last", "byte_start", "byte_end")]
-    + [("repeated", "?")]
+    + [("start", "i4"), ("end", "i4"), ("repeated", "?")]
 )
-PLACE = "struct(id, tag, center, byte_start, byte_end)"
-ELSEWHERE = "source.id != id OR source.tag != tag"
-
-PASSAGES = "array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
-CHECKED_SCHEMA = f"id bigint, tag bigint, doc_id bigint, passages {PASSAGES}, {STRETCHES_SCHEMA}"
-RESULT_SCHEMA = f"doc_id bigint, n_words bigint, n_removed bigint, passages {PASSAGES}, text string"
-PASSAGE = pa.struct(
-    [(name, pa.int64()) for name in ("start", "end", "source_id")] + [("similarity", pa.float64())]
+VOTES_SCHEMA = "id bigint, tag bigint, start bigint, end bigint, source bigint"
+PAGE_SCHEMA = "bag int, id bigint, tag bigint, doc_id bigint, start bigint, tokens binary"
+RESULT_SCHEMA = (
+    f"doc_id bigint, n_words bigint, n_removed bigint, passages {PASSAGES_TYPE}, text string"
 )
 
 
@@ -73,15 +63,21 @@ PASSAGE = pa.struct(
 class PassageDedup:
     """Passages of ``min_words`` or more whose shingles have a similarity of ``threshold`` or more.
 
-    Words stand between ASCII white space and are compared with A to Z in lower case. A place is
-    checked if ``min_votes`` of the ``n_hashes`` hash functions agree on it.
+    The earlier range may have any length, but one with fewer shingles than a shortest passage
+    counts as filled up with others. A passage loses the words from its first to its last shared
+    shingle, so fresh words beside a repeat stay.
+
+    Words stand between ASCII white space and are compared with A to Z in lower case. A passage is
+    checked if ``min_votes`` of its ``n_hashes`` min-hashes recur. ``words_per_bag`` bounds a task's
+    memory, and does not change which words go.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.75
-    n_hashes: int = 6
+    n_hashes: int = 8
     min_votes: int = 2
+    words_per_bag: int = 2**17
 
     def __post_init__(self):
         if not 0 < self.shingle_words < self.min_words:
@@ -89,58 +85,72 @@ class PassageDedup:
         if not (0 < self.threshold <= 1 and 0 < self.min_votes <= self.n_hashes):
             raise ValueError("threshold must be in (0, 1], and min_votes in 1..n_hashes")
 
-    @property
-    def min_tokens(self) -> int:
-        """The shingles in a shortest passage."""
-        return self.min_words - self.shingle_words + 1
+    @cached_property
+    def likeness(self) -> Likeness:
+        """The test for shortest passages."""
+        return Likeness(self.min_words, self.shingle_words, self.threshold)
 
     def remove_passages(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_words, n_removed, passages, text)`` for every row.
 
-        ``passages`` are word ranges, each with the earlier document that it resembles, and
-        ``text`` is what remains without their ``n_removed`` words. Null texts come back empty, and
-        short ones as they are. A document is not compared with itself or with its repeated rows.
+        ``passages`` are word ranges, each with an earlier document that it resembles, and ``text``
+        is what remains without their ``n_removed`` words. Null texts come back empty, and short
+        ones as they are. A document is not compared with itself or with its repeated rows. Of two
+        texts under one id, that with the smaller hash is the earlier.
         """
-        spark, texts = docs.sparkSession, keyed_texts(docs)
-        with Workspace(spark) as workspace:
-            with Workspace(spark) as for_windows:
-                cases = workspace.keep(self._cases(texts, for_windows))
-            checked = texts.dropDuplicates(DOC_KEY).join(cases, DOC_KEY).mapInArrow(
-                lambda batches: map(self._check, in_blocks(batches)), CHECKED_SCHEMA
+        texts = keyed_texts(docs)
+        with Workspace(docs.sparkSession) as workspace:
+            with Workspace(docs.sparkSession) as for_pages:
+                wanted, n_words = self._plan_pages(texts, for_pages)
+                n_bags = 1 + n_words // self.words_per_bag
+                pages = for_pages.keep(self._cut_pages(join_few(texts, wanted, DOC_KEY)))
+                pages = workspace.keep(self._search_bags(pages, n_bags))
+            found = CrowdedSearch(self.likeness, pages, n_bags, n_words, workspace).passages()
+            found = found.select(*DOC_KEY, F.explode("passages").alias("passage")).groupBy(DOC_KEY)
+            found = workspace.keep(found.agg(F.expr("sort_array(collect_set(passage)) AS found")))
+            found = materialize(found)
+        return join_few(texts, found, DOC_KEY, "left").mapInArrow(_cut, RESULT_SCHEMA)
+
+    def _plan_pages(self, texts: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
+        """A stored table of each document's ``pages``, and what all of them weigh in words."""
+        with Workspace(texts.sparkSession) as for_windows:
+            votes = for_windows.keep(self._votes(texts, for_windows))
+            margin = self.likeness.length // 2
+            pages = votes.groupBy(*DOC_KEY, _page("id", "tag", "start").alias("page")).agg(
+                F.expr(f"greatest(min(start) - {margin}, 0) AS start"),
+                F.expr(f"max(end) + {self.min_words - 1 + margin} AS end"),
+                F.expr("sort_array(collect_set(source)) AS sources"),
+                F.expr("max(struct(source IS NOT NULL, end - start, source)).source AS best"),
             )
-            checked = workspace.keep(checked)
-            passages = checked.select(*DOC_KEY, F.explode("passages").alias("passage"))
-            search = CrowdedSearch(self.min_tokens, self.min_words, self.threshold)
-            passages = passages.union(search.passages(checked, workspace)).groupBy(DOC_KEY)
-            found = materialize(passages.agg(F.expr("sort_array(collect_list(passage)) AS found")))
-        return texts.join(found, DOC_KEY, "left").mapInArrow(_cut, RESULT_SCHEMA)
-
-    def _cases(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        """The documents worth a check, with ``claims``, and their ``windows`` if one is crowded."""
-        n_windows = 2 * self.n_hashes * text_bytes(texts) // (BYTES_PER_WORD * self.min_tokens)
-        with Workspace(texts.sparkSession) as for_heads:
-            repeated = for_heads.keep(repeated_entries(texts, WINDOW, n_windows, self._windows))
-            windows = workspace.keep(_with_heads(repeated, for_heads))
-        collisions = _collisions(windows).repartition(*DOC_KEY).sortWithinPartitions(DOC_KEY)
-        candidates = collisions.mapInArrow(
-            lambda batches: map(self._candidates, whole_groups(batches, DOC_KEY, 2**16)),
-            collisions.drop("shift").schema,
+            # Pages with the same best source share its copy. Any other source may need its own.
+            weight = f"end - start + {STARTS_PER_PAGE} * greatest(size(sources) - 1, 0) AS weight"
+            order = [F.coalesce("best", "page"), *DOC_KEY, "start"]
+            weighed = for_windows.keep(pages.selectExpr("*", weight))
+            placed, [n_words] = number_rows(weighed, order, "place", weight="weight")
+        page = f"struct(int(place DIV {self.words_per_bag}) AS bag, page, sources, start, end)"
+        by_document = placed.groupBy(DOC_KEY).agg(F.expr(f"collect_list({page}) AS pages"))
+        return workspace.keep(by_document), n_words
+
+    def _votes(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
+        """The spans of :meth:`_join_intervals`, from the windows that several documents share."""
+        n_tokens = text_bytes(texts) // BYTES_PER_WORD
+        n_windows = 2 * self.n_hashes * n_tokens // self.likeness.length
+        windows = workspace.keep(repeated_entries(texts, WINDOW, n_windows, self._windows))
+        heads = windows.groupBy("key").agg(
+            F.expr("min(struct(id, tag, start)) AS head"), F.expr("max(struct(id, tag)) AS last")
         )
-        claims = _with_excerpts(workspace.keep(candidates), texts, workspace)
-        is_crowded = (F.col("n_windows") > FULLY_COMPARED).alias("crowded")
-        crowded = (
-            windows.groupBy(DOC_KEY)
-            .agg(F.collect_set(F.struct("first", "last", "key", is_crowded)).alias("windows"))
-            .where(f"array_contains(windows.crowded, true) AND size(windows) >= {self.min_votes}")
+        heads = heads.where("head.id != last.id OR head.tag != last.tag")
+        heads = heads.select("key", _page("head.id", "head.tag", "head.start").alias("source"))
+        pointing = lookup(windows, workspace.keep(heads), "key").repartition(*DOC_KEY)
+        return pointing.sortWithinPartitions(*DOC_KEY, "source", "key", "start").mapInArrow(
+            lambda batches: map(self._join_intervals, whole_groups(batches, DOC_KEY, 2**16)),
+            VOTES_SCHEMA,
         )
-        return claims.join(crowded, DOC_KEY, "full")
 
     def _windows(self, block: pa.RecordBatch) -> np.ndarray:
-        """The :data:`WINDOW` entries of a block, each with the bytes around its passages."""
-        texts, length = Texts.of(block["text"]), self.min_tokens
-        words = texts.lower().split()
-        tokens, offsets = words.shingles(self.shingle_words)
-        found = []
+        """The :data:`WINDOW` entries of a block of texts."""
+        tokens, offsets = Texts.of(block["text"]).lower().split().shingles(self.shingle_words)
+        found, length = [], self.likeness.length
         for seed in scramble(np.arange(1, self.n_hashes + 1, dtype=np.uint64)):
             hashes = scramble(tokens ^ seed)
             windows = compact_windows(hashes, offsets, length)
@@ -148,198 +158,102 @@ class PassageDedup:
         found = np.hstack(found)
         left, center, right, keys = found[:, np.argsort(found[1])]
         rows = np.searchsorted(offsets, center, "right") - 1
-        first = np.maximum(left, center - length + 1) - offsets[rows]
-        last = np.minimum(center, right - length) - offsets[rows]
-        first_word = words.offsets[rows] + np.maximum(first - length // 2, 0)
-        end_word = words.offsets[rows] + last + self.min_words + length // 2
-        last_word = np.minimum(end_word, words.offsets[rows + 1]) - 1
         return entries_of(
             WINDOW,
             key=keys,
             **{name: block[name].to_numpy()[rows] for name in DOC_KEY},
-            center=center - offsets[rows],
-            first=first,
-            last=last,
-            byte_start=words.starts[first_word] - texts.offsets[rows],
-            byte_end=words.ends[last_word] - texts.offsets[rows],
+            start=np.maximum(left, center - length + 1) - offsets[rows],
+            end=np.minimum(center, right - length) + 1 - offsets[rows],
         )
 
-    def _candidates(self, collisions: pa.Table) -> pa.RecordBatch:
-        """Chains of collisions in which the intervals of enough hash functions overlap.
+    def _join_intervals(self, windows: pa.Table) -> pa.RecordBatch:
+        """Where enough windows overlap: with any sources, as a null, and with each ``source``.
 
-        Collisions belong together if they have the same two documents and a similar shift between
-        them. The windows of one hash function are disjoint, so overlapping intervals are votes.
+        The windows of one hash function are disjoint, so overlapping intervals are votes. The
+        spans are divided where a new page begins.
         """
-        values = {name: collisions[name].to_numpy() for name in collisions.column_names}
-        pair = [values[name] for name in (*DOC_KEY, "source_id", "source_tag")]
-        order = np.lexsort([values["shift"], *pair])
-        is_first = run_starts(*(column[order] for column in pair))
-        is_first[1:] |= np.diff(values["shift"][order]) > self.min_tokens
-        # Each such band gets its own stretch of one number line, so that one sweep serves all.
-        origins = np.cumsum(is_first) << 32
-        lows, highs = origins + values["first"][order], origins + values["last"][order]
-        by_low = np.argsort(lows)
-        order, lows, highs = order[by_low], lows[by_low], np.sort(highs)
-
-        votes = np.arange(1, len(lows) + 1) - np.searchsorted(highs, lows)
-        heads = np.flatnonzero(np.append(True, lows[1:] > highs[:-1] + self.min_tokens))
-        elected = np.maximum.reduceat(votes, heads) >= self.min_votes
-        return pa.record_batch(
-            {
-                name: (np.maximum if name in ("last", "byte_end") else np.minimum).reduceat(
-                    column[order], heads
-                )[elected]
-                for name, column in values.items()
-                if name != "shift"
+        names = *DOC_KEY, "source", "key", "start", "end"
+        columns = [windows[name].to_numpy() for name in names]
+        # A window that equals the one before comes from a repeated row, and must not vote again.
+        ids, tags, sources, _, *edges = (column[run_starts(*columns)] for column in columns)
+        votes = []
+        for group in ([ids, tags], [ids, tags, sources]):
+            is_first = run_starts(*group)
+            groups, starts, ends = overlaps(np.cumsum(is_first) - 1, *edges, self.min_votes)
+            first_pages = starts // STARTS_PER_PAGE
+            n_pages = (ends - 1) // STARTS_PER_PAGE - first_pages + 1
+            rows = np.flatnonzero(is_first)[groups].repeat(n_pages)
+            origins = ranges(first_pages, n_pages) * STARTS_PER_PAGE
+            spans = {
+                "id": ids[rows],
+                "tag": tags[rows],
+                "start": np.maximum(starts.repeat(n_pages), origins),
+                "end": np.minimum(ends.repeat(n_pages), origins + STARTS_PER_PAGE),
+                "source": pa.array(sources[rows], mask=np.full(len(rows), not votes)),
             }
+            votes.append(pa.record_batch(spans))
+        return pa.concat_batches(votes)
+
+    def _cut_pages(self, texts: DataFrame) -> DataFrame:
+        """A row with the tokens of each of the texts' ``pages``."""
+
+        def tokenize(block: pa.RecordBatch) -> pa.RecordBatch:
+            words = Texts.of(block["text"]).lower().split()
+            shingles, offsets = words.shingles(self.shingle_words)
+            tokens = np.zeros(len(words.starts), np.uint64)
+            tokens[ranges(words.offsets[:-1], np.diff(offsets))] = shingles
+            pages = pa.RecordBatch.from_struct_array(pc.list_flatten(block["pages"]))
+            rows, starts = pc.list_parent_indices(block["pages"]), pages["start"].to_numpy()
+            sizes = np.minimum(pages["end"], np.diff(words.offsets)[rows]) - starts
+            return pa.record_batch(
+                {
+                    "bag": pages["bag"],
+                    **{name: block[name].take(rows) for name in (*DOC_KEY, "doc_id")},
+                    "start": starts,
+                    "tokens": cut(tokens, words.offsets[rows] + starts, sizes),
+                    "page": pages["page"],
+                    "sources": pages["sources"],
+                }
+            )
+
+        return texts.dropDuplicates(DOC_KEY).mapInArrow(
+            lambda batches: map(tokenize, in_blocks(batches)),
+            f"{PAGE_SCHEMA}, page bigint, sources array<bigint>",
         )
 
-    def _check(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """The passages that each text's claims prove, and its stretches of crowded windows."""
-        tokens, offsets = Texts.of(block["text"]).lower().split().shingles(self.shingle_words)
-        claims = pc.list_flatten(block["claims"])
-        excerpts = Texts.of(claims.field("excerpt")).lower().split()
-        sources, source_offsets = excerpts.shingles(self.shingle_words)
-        fields = (claims.field(name).to_pylist() for name in ("doc_id", "first", "last"))
-        claims = list(zip(np.split(sources, source_offsets[1:-1]), *fields))
-        n_claims = pc.list_value_length(block["claims"]).fill_null(0).to_numpy()
-
-        found, (covered, is_open) = [], np.zeros((2, len(tokens)), bool)
-        for text, own in zip(starmap(slice, pairwise(offsets)), pairwise(offsets_of(n_claims))):
-            marks = covered[text]
-            found.append(list(self._verify(tokens[text], claims[slice(*own)], marks)))
-            rest = _adding_words(marks, 0, len(marks), self.min_words) if found[-1] else ...
-            is_open[text][rest] = True
-
-        stretches = self._crowded_stretches(block["windows"], offsets)
-        return pa.record_batch(
-            {
-                **{name: block[name] for name in (*DOC_KEY, "doc_id")},
-                "passages": pa.array(found, pa.list_(PASSAGE)),
-                **stretch_columns(tokens, offsets, is_open, *stretches),
-            }
+    def _search_bags(self, pages: DataFrame, n_bags: int) -> DataFrame:
+        """The pages with the ``passages`` that their bags prove, and the words that are ``gone``."""
+        invited = pages.selectExpr("bag AS host", "explode(sources) AS page").distinct()
+        guests = lookup(invited, pages, "page").where("host != bag").withColumn("bag", F.col("host"))
+        members = pages.unionByName(guests.drop("host", "sources"), allowMissingColumns=True)
+        members = members.repartitionById(tasks_for(pages.sparkSession, n_bags), "bag")
+
+        def search(batches: Batches) -> Batches:
+            for _, runs in groupby(in_runs(batches, "bag"), key=lambda run: run[0]):
+                yield from self._search_bag(pa.Table.from_batches(rows for _, rows in runs))
+
+        return members.sortWithinPartitions("bag", *DOC_KEY, "start").mapInArrow(
+            search, f"{PAGE_SCHEMA}, gone binary, passages {PASSAGES_TYPE}"
         )
 
-    def _crowded_stretches(self, windows: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, start and end of the tokens around passages that have not met all their partners.
+    def _search_bag(self, bag: pa.Table) -> Batches:
+        """A guest, which has no ``sources``, is searched in its own bag. Here it counts as gone."""
+        is_guest = bag["sources"].is_null().to_numpy()
+        sizes = pc.binary_length(bag["tokens"]).to_numpy() // np.dtype(np.int64).itemsize
+        starts, sources = np.cumsum(sizes) - sizes, bag["sources"].combine_chunks()
+        pages = Pages(bag.append_column("gone", cut(is_guest.repeat(sizes), starts, sizes)))
+        chosen = pc.index_in(pc.list_flatten(sources), bag["page"].combine_chunks())
+        voters = pc.list_parent_indices(sources).filter(chosen.is_valid())
+        elected = sorted(zip(voters.to_pylist(), chosen.drop_null().to_pylist()))
+        pages.search(pages, self.likeness, elected)
+        searched = bag.select(["bag", *DOC_KEY, "doc_id", "start", "tokens"])
+        searched = searched.append_column("gone", cut(pages.gone, starts, sizes))
+        return searched.append_column("passages", pages.passages()).filter(~is_guest).to_batches()
 
-        Such a passage shares enough min-hashes to win a vote, and one of them is crowded.
-        """
-        origins = offsets[pc.list_parent_indices(windows).to_numpy()]
-        windows, length = pc.list_flatten(windows), self.min_tokens
-        first, last = (origins + windows.field(name).to_numpy() for name in ("first", "last"))
-        is_crowded = windows.field("crowded").to_numpy(zero_copy_only=False)
-
-        def depth(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-            rises, falls = (np.bincount(at, minlength=offsets[-1] + 1) for at in (first, last + 1))
-            return np.cumsum(rises - falls)
-
-        n_crowded = depth(first[is_crowded], last[is_crowded])
-        starts = np.flatnonzero((depth(first, last) >= self.min_votes) & (n_crowded > 0))
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        starts -= offsets[rows]
-        lows = np.maximum(starts - length // 2, 0)
-        highs = np.minimum(starts + length + length // 2, np.diff(offsets)[rows])
-        lows, highs = merge_spans((rows << 32) + lows, (rows << 32) + highs)
-        return lows >> 32, lows % 2**32, highs % 2**32
-
-    def _verify(
-        self, tokens: np.ndarray, claims: list[tuple], covered: np.ndarray
-    ) -> Iterator[tuple]:
-        """A text's passages, without those that earlier sources already cover.
-
-        Marks the starts of the shortest passages that lie inside one.
-        """
-        length = self.min_tokens
-        for source, source_id, first, last in claims:
-            low = max(first - length // 2, 0)
-            around = tokens[low : last + length + length // 2]
-            shared = np.flatnonzero(occur_in(around, source))
-            if not len(shared) or shared[-1] - shared[0] + 1 < length:
-                continue
-            is_copy = occur_in(content_hashes(around, length), content_hashes(source, length))
-            passages = _runs_of(np.flatnonzero(is_copy), length)
-            if not is_copy.all():
-                passages[:0] = similar_passages(around, source, length, self.threshold)
-            marks = covered[low : low + len(is_copy)]
-            passages = _covering_more(passages, marks, length)
-            for search in (framed_passages, aligned_passages):
-                if not len(rest := _adding_words(covered, low, low + len(marks), self.min_words)):
-                    break
-                shortest = search(around, source, rest - low, length, self.threshold)
-                passages += _covering_more(shortest, marks, length)
-            for start, end, similarity in passages:
-                yield low + start, low + end + self.shingle_words - 1, source_id, similarity
-
-
-def _runs_of(starts: np.ndarray, length: int) -> list[tuple[int, int, float]]:
-    """Verbatim passages, from the ascending starts of their shortest parts."""
-    runs = zip(*(side.tolist() for side in merge_spans(starts, starts + 1)))
-    return [(start, end + length - 1, 1.0) for start, end in runs]
-
-
-def _covering_more(passages: Iterable[tuple], covered: np.ndarray, length: int) -> list[tuple]:
-    """Mark the shortest parts of each passage as covered, and return those that had new ones."""
-    useful = []
-    for start, end, similarity in passages:
-        inside = covered[start : end - length + 1]
-        if not inside.all():
-            inside[:] = True
-            useful.append((start, end, similarity))
-    return useful
-
-
-def _adding_words(covered: np.ndarray, low: int, high: int, n_words: int) -> np.ndarray:
-    """The starts in a range whose shortest passage has a word outside all covered ones."""
-    starts = low + np.flatnonzero(~covered[low:high])
-    origin = max(low - n_words, 0)
-    nearby = origin + np.flatnonzero(covered[origin : high + n_words])
-    gaps = np.diff(np.concatenate([[low - n_words], nearby, [high + n_words]]))
-    return starts[gaps[nearby.searchsorted(starts)] > n_words]
-
-
-def _with_heads(windows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Give each window the place of the first with its min-hash, and their number."""
-    heads = windows.groupBy("key").agg(F.expr(f"min({PLACE}) head"), F.expr("count(*) n_windows"))
-    return lookup(windows, workspace.keep(heads), "key")
-
-
-def _collisions(windows: DataFrame) -> DataFrame:
-    """Each window with the first of its min-hash and with its predecessor, in other documents."""
-    chain = F.pmod(F.hash(*DOC_KEY), F.ceil(F.col("n_windows") / WINDOWS_PER_CHAIN))
-    in_chain = Window.partitionBy("key", chain).orderBy(*DOC_KEY, "center")
-    later = windows.where(f"head != {PLACE}")
-    later = later.withColumn("before", F.lag(F.expr(PLACE)).over(in_chain))
-    # A window that equals its predecessor comes from a repeated row, and must not vote again.
-    later = later.where(f"NOT before <=> {PLACE}")
-    paired = later.withColumn("source", F.explode(F.array("head", "before"))).where(ELSEWHERE)
-    return paired.selectExpr(
-        *DOC_KEY,
-        "first",
-        "last",
-        "source.id AS source_id",
-        "source.tag AS source_tag",
-        "source.byte_start",
-        "source.byte_end",
-        "center - source.center AS shift",
-    )
-
-
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each document's ``claims``: its candidates, with the excerpts that they may repeat.
-
-    An excerpt is cut out once, however many documents ask for it.
-    """
-    place = ["source_id", "source_tag", "byte_start", "byte_end"]
-    candidates = candidates.withColumn("place", F.concat_ws(" ", *place))
-    wanted = candidates.groupBy(F.expr("source_id AS id"), F.expr("source_tag AS tag")).agg(
-        F.collect_set(F.struct("place", "byte_start", "byte_end")).alias("spans")
-    )
-    sources = texts.dropDuplicates(DOC_KEY).join(wanted, DOC_KEY).drop(*DOC_KEY)
-    excerpts = cut_out(sources).selectExpr("place", "doc_id", "text AS excerpt")
-    claim = F.struct("source_id", "source_tag", "first", "last", "doc_id", "excerpt")
-    claims = lookup(candidates, workspace.keep(excerpts), "place").groupBy(DOC_KEY)
-    return claims.agg(F.sort_array(F.collect_list(claim)).alias("claims"))
+
+def _page(doc: str, tag: str, start: str) -> Column:
+    """The name of the page in which a passage starts."""
+    return F.xxhash64(doc, tag, F.expr(f"{start} DIV {STARTS_PER_PAGE}"))
 
 
 def _cut(batches: Batches) -> Batches:
@@ -367,7 +281,7 @@ def _cut(batches: Batches) -> Batches:
 
 
 def _joined(passages: list[dict]) -> list[dict]:
-    """Join overlapping verbatim passages from one source, which a lookup finds word by word."""
+    """Join overlapping verbatim passages from one source, which pages find in parts."""
     joined = passages[:1]
     for passage in passages[1:]:
         last = joined[-1]

@@ -1,13 +1,16 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankweave.llm import crowded_passages, queries
-from rankweave.llm.kernels.passages import aligned_passages, compact_windows, framed_passages
-from rankweave.llm.kernels.runs import scramble
+from rankweave.llm.kernels.alignment import Likeness, Stretches
+from rankweave.llm.kernels.passages import compact_windows, overlaps
+from rankweave.llm.kernels.runs import offsets_of, scramble
 from rankweave.llm.substring_dedup import PassageDedup
 from tests.compare import rows_of
 from tests.llm.samples import (
@@ -35,46 +38,43 @@ def best_similarity(passage: list[bytes], source: list[bytes]) -> float:
     return max(len(ours & theirs) / len(ours | theirs) for theirs in choices)
 
 
-def nearly_repeated_words(rows: list[tuple]) -> set[tuple]:
-    """``(doc_id, place)`` within 50 words that begin and end like 50 similar earlier ones."""
-    earlier, found = defaultdict(list), set()
-    for doc_id, text, *_ in in_corpus_order(rows):
-        words = [word.lower() for word in words_of(text)]
-        tokens = [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
-        frames = list(enumerate(zip(tokens, tokens[45:])))
-        for start, frame in frames:
-            others = (source[at : at + 46] for source, at in earlier[frame])
-            if any(jaccard(tokens[start : start + 46], other) >= 0.75 for other in others):
-                found.update((doc_id, place) for place in range(start, start + 50))
-        for start, frame in frames:
-            earlier[frame].append((tokens, start))
-    return found
-
+def tokens_of(text: str | None) -> list[int]:
+    words = [word.lower() for word in words_of(text)]
+    return [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
 
-def jaccard(ours: list, theirs: list) -> float:
-    return len(set(ours) & set(theirs)) / len(set(ours) | set(theirs))
 
+def resemblances(ours: list, source: list, threshold: float) -> Iterator[tuple[int, int, float]]:
+    """A passage's first and last shared place and its similarity, for every similar range."""
+    distinct = set(ours)
+    for start in range(len(source)):
+        shared, foreign = set(), set()
+        for token in source[start:]:
+            (shared if token in distinct else foreign).add(token)
+            if len(distinct) / (len(distinct) + len(foreign)) < threshold:
+                break
+            size = max(len(shared) + len(foreign), len(distinct))
+            if (similarity := len(shared) / (len(distinct) + size - len(shared))) >= threshold:
+                places = [place for place, own in enumerate(ours) if own in shared]
+                yield places[0], places[-1], similarity
 
-def aligned_similarity(ours: list, source: list) -> float:
-    """The highest similarity with a source range of any length that holds both end tokens."""
-    choices = (source[start:end] for start, end in combinations(range(len(source) + 1), 2))
-    fitting = (theirs for theirs in choices if ours[0] in theirs and ours[-1] in theirs)
-    return max((jaccard(ours, theirs) for theirs in fitting), default=0)
 
-
-def words_resembling(text: str, source: str) -> set[int]:
-    """The places within 50 words that resemble a range of the source, by trying every pair."""
-    ours, theirs = (
-        [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
-        for words in (text.split(), source.split())
-    )
-    passages = enumerate(ours[start : start + 46] for start in range(len(ours) - 45))
-    due = (
-        start
-        for start, passage in passages
-        if {passage[0], passage[-1]} <= set(theirs) and aligned_similarity(passage, theirs) >= 0.75
-    )
-    return {start + place for start in due for place in range(50)}
+def nearly_repeated_words(rows: list[tuple]) -> set[tuple]:
+    """``(doc_id, place)`` between the outer shared shingles of 50 words and any similar range."""
+    sources, holders, found = [], defaultdict(dict), set()
+    for doc_id, text, *_ in in_corpus_order(rows):
+        tokens = tokens_of(text)
+        for start in range(len(tokens) - 45):
+            ours, words = tokens[start : start + 46], {(doc_id, start + n) for n in range(50)}
+            for number, n_shared in Counter(n for t in set(ours) for n in holders[t]).items():
+                if n_shared >= 0.75 * len(set(ours)) and not words <= found:
+                    places = [place for token in ours for place in holders[token].get(number, [])]
+                    source = sources[number][min(places) : max(places) + 1]
+                    for first, last in {match[:2] for match in resemblances(ours, source, 0.75)}:
+                        found.update((doc_id, start + place) for place in range(first, last + 5))
+        for place, token in enumerate(tokens):
+            holders[token].setdefault(len(sources), []).append(place)
+        sources.append(tokens)
+    return found
 
 
 def recall(rows: list[tuple], gone: dict) -> float:
@@ -96,15 +96,20 @@ def check_against_brute_force(rows: list[tuple], results: list[tuple]) -> dict:
         for start, window in enumerate(windows):
             assert window not in seen or gone.issuperset(range(start, start + 50))
         for start, end, source_id, similarity in map(dict.values, passages):
-            assert end - start >= 50 and source_id in earlier
+            assert source_id in earlier
             assert 0.75 <= similarity <= best_similarity(words[start:end], texts[source_id])
+            around = (words[i : i + 50] for i in range(max(end - 50, 0), start + 1))
+            whole = (passage for passage in around if len(passage) == 50)
+            assert end - start >= 50 or any(
+                best_similarity(passage, texts[source_id]) >= similarity for passage in whole
+            )
         seen.update(windows)
         earlier.add(doc_id)
     return {doc_id: removed_words(passages) for doc_id, (_, _, passages, _) in found.items()}
 
 
-def deduplicated(spark, rows: list[tuple]) -> dict:
-    results = rows_of(PassageDedup().remove_passages(corpus(spark, rows)))
+def deduplicated(spark, rows: list[tuple], **settings) -> dict:
+    results = rows_of(PassageDedup(**settings).remove_passages(corpus(spark, rows)))
     return check_against_brute_force(rows, results)
 
 
@@ -122,31 +127,50 @@ def test_each_long_subsequence_is_in_one_window_with_its_min_hash(texts, min_len
                 assert hashes[holders].tolist() == [hashes[start:end].min()]
 
 
-@given(*[st.lists(st.integers(1, 6), min_size=5, max_size=40)] * 2)
-@settings(deadline=None)
-def test_framed_passages_cover_all_that_trying_every_pair_finds(target, source):
-    ours, theirs = ([side[i : i + 5] for i in range(len(side) - 4)] for side in (target, source))
-    scores = [[jaccard(a, b) for b in theirs if (a[0], a[-1]) == (b[0], b[-1])] for a in ours]
-    due = [start for start, some in enumerate(scores) if max(some, default=0) >= 0.75]
-    hashed = (scramble(np.array(side, np.uint64)) for side in (target, source))
-    found = list(framed_passages(*hashed, np.arange(len(ours)), 5, 0.75))
-    assert all(0.75 <= similarity and similarity in scores[start] for start, _, similarity in found)
-    covered = {place for start, end, _ in found for place in range(start, end)}
-    assert covered == {start + place for start in due for place in range(5)}
-
-
 @given(
-    *[st.lists(st.integers(1, 12), min_size=5, max_size=40)] * 2, st.sampled_from([0.5, 0.75, 1])
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(1, 8)), min_size=1),
+    st.integers(1, 3),
 )
+def test_the_interval_join_finds_the_places_with_enough_votes(intervals, depth):
+    groups, starts, lengths = np.array(intervals).T
+    votes = Counter((group, start + n) for group, start, length in intervals for n in range(length))
+    spans = zip(*overlaps(groups, starts, starts + lengths, depth))
+    found = [(group, place) for group, start, end in spans for place in range(start, end)]
+    assert found == sorted(place for place, n_votes in votes.items() if n_votes >= depth)
+
+
+TOKENS = st.lists(st.integers(1, 12), min_size=7, max_size=30)
+
+
+@given(TOKENS, st.lists(TOKENS, min_size=1, max_size=12), st.sampled_from([0.5, 0.75, 1]))
 @settings(deadline=None, max_examples=300)
-def test_aligned_passages_cover_all_that_trying_every_range_finds(target, source, threshold):
-    scores = [aligned_similarity(target[i : i + 5], source) for i in range(len(target) - 4)]
-    due = [start for start, score in enumerate(scores) if score >= threshold]
-    hashed = (scramble(np.array(side, np.uint64)) for side in (target, source))
-    found = list(aligned_passages(*hashed, np.arange(len(scores)), 5, threshold))
-    assert all(similarity == scores[start] for start, _, similarity in found)
-    covered = {place for start, end, _ in found for place in range(start, end)}
-    assert covered == {start + place for start in due for place in range(5)}
+def test_the_search_takes_just_the_words_that_trying_every_range_does(target, sources, threshold):
+    def stretches(texts: list[list[int]]) -> Stretches:
+        tokens = scramble(np.concatenate(texts).astype(np.uint64)).view(np.int64)
+        return Stretches(tokens, offsets_of([len(text) for text in texts]))
+
+    due = {
+        (start + first, start + last + 2, number, similarity)
+        for start in range(len(target) - 6)
+        for number, source in enumerate(sources[:-1])
+        for first, last, similarity in resemblances(target[start : start + 6], source, threshold)
+    }
+    theirs, gone = stretches(sources), np.zeros(len(target), bool)
+    search = Likeness(7, 2, threshold).near_copies
+    for matches in search(stretches([target]), theirs, theirs.offsets[-2:-1], gone):
+        for match in zip(*matches):
+            assert match in due
+            gone[match[0] : match[1]] = True
+    assert set(np.flatnonzero(gone)) == {word for match in due for word in range(*match[:2])}
+
+
+def test_every_edit_of_one_word_in_fifty_is_found(spark):
+    texts = [prose(n, 50).split() for n in range(50)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    rows += [(50 + n, " ".join([*text[:n], "other", *text[n + 1 :]])) for n, text in enumerate(texts)]
+    gone = deduplicated(spark, rows)
+    for n in range(50):
+        assert gone[50 + n] == set(range(n + 1 if n < 5 else 0, n if n >= 45 else 50))
 
 
 def test_copies_with_words_inserted_or_deleted_go(spark):
@@ -156,7 +180,7 @@ def test_copies_with_words_inserted_or_deleted_go(spark):
     deleted = " ".join(word for place, word in enumerate(short) if place % 26 != 25)
     gone = deduplicated(spark, [*rows, (2, inserted), (3, deleted)])
     assert gone[2] == set(range(1039))
-    assert gone[3] >= words_resembling(deleted, rows[1][1]) >= set(range(150))
+    assert gone[3] >= set(range(150)) and recall([rows[1], (3, deleted)], gone) == 1
 
 
 def test_similar_stretches_go_from_copies_that_are_not_similar_as_a_whole(spark):
@@ -170,16 +194,17 @@ def test_verbatim_and_near_repeats_go_and_the_rest_stays(spark):
     # No 50 words in a row are unchanged.
     reworded = ["other" if place % 45 == 30 else word for place, word in enumerate(passage)]
     rewritten = ["other" if place % 9 == 0 else word for place, word in enumerate(passage)]
-    versions = [passage, passage, reworded, rewritten, passage[:50], passage[:49]]
+    versions = [passage, passage, reworded, rewritten, passage[:50], passage[:43], passage[:49]]
     rows = [
         (n, " ".join([prose(10 + n, 100), *words, prose(20 + n, 70)]))
         for n, words in enumerate(versions)
     ]
-    gone = deduplicated(spark, [*rows, (6, " ".join(passage).upper())])
+    gone = deduplicated(spark, [*rows, (7, " ".join(passage).upper())])
     assert gone[0] == gone[3] == gone[5] == set()
     assert gone[1] == gone[2] == set(range(100, 260))
     assert gone[4] == set(range(100, 150))
-    assert gone[6] == set(range(160))
+    assert gone[6] == set(range(100, 149))
+    assert gone[7] == set(range(160))
 
 
 def test_a_repeat_is_found_among_documents_that_hold_only_its_parts(spark):
@@ -191,19 +216,51 @@ def test_a_repeat_is_found_among_documents_that_hold_only_its_parts(spark):
     assert {doc_id: words for doc_id, words in gone.items() if words} == {40: set(range(10, 70))}
 
 
-def test_a_near_copy_finds_its_source_among_many_variants(spark, monkeypatch):
-    monkeypatch.setattr(crowded_passages, "ROWS_PER_BLOCK", 16)
+@pytest.mark.parametrize("words_per_bag", [2**17, 300])
+def test_a_near_copy_finds_its_source_among_many_variants(spark, words_per_bag):
     template = prose(0, 50).split()
     rows = [(n, " ".join(template)) for n in range(5)]
     for n in range(30):
         variant = [*template[:15], f"one{n}", *template[16:34], f"two{n}", *template[35:]]
         copy = [*variant[:25], f"three{n}", *variant[25 + n % 2 :]]
         rows += [(100 + n, " ".join(variant)), (200 + n, " ".join(copy))]
-    gone = deduplicated(spark, rows)
+    gone = deduplicated(spark, rows, words_per_bag=words_per_bag)
     assert not any(gone[100 + n] for n in range(30))
     assert [len(gone[200 + n]) for n in range(30)] == [51, 50] * 15
 
 
+def test_the_same_words_go_however_small_the_bags_are(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(crowded_passages, "VISIT_GROWTH", 6)
+    monkeypatch.setattr(crowded_passages, "VISITING_WORDS_PER_TASK", 200)
+    random, template = np.random.default_rng(0), prose(0, 90).split()
+
+    def variant() -> str:
+        edits = {place: random.choice(["", "one", "one two"]) for place in 4 * random.choice(22, 4)}
+        return " ".join(edits.get(place, word) for place, word in enumerate(template))
+
+    rows = [(n, variant()) for n in range(150)]
+    gone = deduplicated(spark, rows, words_per_bag=500)
+    assert gone == deduplicated(spark, rows) and recall(rows, gone) == 1
+
+
+def test_a_very_long_text_loses_its_repeats_across_many_pages(spark):
+    text = prose(0, 60_000)
+    rows = [(0, text), (1, f"{prose(1, 500)} {edited(text, 0, 30)} {'spam ' * 3000}")]
+    docs = corpus(spark, [*rows, (2, "spam " * 5000)])
+    results = rows_of(PassageDedup(words_per_bag=2**14).remove_passages(docs))
+    gone = {doc_id: removed_words(passages) for doc_id, _, _, passages, _ in results}
+    assert gone == {0: set(), 1: set(range(500, 60_500)), 2: set(range(5000))}
+
+
+def test_of_two_texts_under_one_id_the_same_one_keeps_the_passage(spark):
+    rows = [(1, f"{prose(0, 60)} {end}") for end in ("one", "two", "two")]
+    first, second = (
+        sorted(rows_of(PassageDedup().remove_passages(docs).select("n_removed", "text")))
+        for docs in (corpus(spark, rows, 1), corpus(spark, rows[::-1], 3))
+    )
+    assert first == second and [n_removed for n_removed, _ in first] in ([0, 0, 60], [0, 60, 60])
+
+
 def test_a_passage_of_most_documents_stays_once_and_odd_rows_do_no_harm(spark, as_if_huge):
     rows = [(n, f"{prose(n, n)} {prose(0, 70)} {prose(500 + n, 20)}") for n in range(1, 80)]
     gone = deduplicated(spark, rows + odd_rows())
