@@ -1,46 +1,15 @@
-"""Finding personal data and secrets in a text."""
+"""Finding the personal data and secrets in a text that have a fixed format."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from ipaddress import ip_address
 from typing import NamedTuple
 
 import regex
 
-FEMALE, MALE, UNKNOWN = "f", "m", ""
-
-# Common given names in the Latin, Cyrillic and Greek scripts, by their usual gender.
-GIVEN_NAMES = {
-    name: gender
-    for gender, names in {
-        FEMALE: """
-            alice amelie anna barbara camille carmen charlotte claire elena elizabeth emily emma
-            fatima giulia hannah helen isabel jane jennifer julia laura linda lucia maria marie mary
-            monika olivia patricia sabine sarah sofia sophie susan ursula
-            анастасия анна екатерина елена ирина мария наталья ольга светлана татьяна
-            αικατερίνη βασιλική γεωργία ελένη μαρία σοφία""",
-        MALE: """
-            ahmed andreas antonio carlos charles daniel david diego edward francois george hans
-            henry jacques james javier john jose joseph juan klaus luis marco michael miguel paul
-            peter philippe pierre richard robert stefan thomas william wolfgang
-            александр алексей андрей владимир дмитрий иван михаил николай павел сергей
-            γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος παναγιώτης""",
-    }.items()
-    for name in names.split()
-}
-# Forms of address that announce a name, by the gender they imply.
-TITLES = {
-    **dict.fromkeys("frau madame miss mme mrs ms señora sra госпожа κυρία".split(), FEMALE),
-    **dict.fromkeys("herr monsieur mr señor sr господин κύριος".split(), MALE),
-    **dict.fromkeys("dr mx prof".split(), UNKNOWN),
-}
-
-CAPITALIZED = regex.compile(r"\p{Lu}(?<!\w.)(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*")
-NAME_GAP = regex.compile(r"\p{Zs}")
-TITLE_GAP = regex.compile(r"\.?\p{Zs}")
-
 # In each pattern, ``value`` is replaced. ``kept`` is part of the entity too, but gives nothing away
 # and stays. Where matches overlap, the earlier pattern wins.
 PATTERN_TEXTS = {
+    "login": r"(?<= :// [^\s:/@]{0,64} ) : (?P<value> [^\s/@]{1,256} ) @",
     "email": r"""
         (?<![\w.%+-]) (?P<value> [\w.%+-]{1,64} @ (?:[\w-]{1,63}\.){1,8} ) (?P<kept> \p{L}{2,24} )
     """,
@@ -66,12 +35,24 @@ PATTERN_TEXTS = {
         (?P<value> (?: \([0-9]{3}\)[ ]? | [0-9]{3}[.-] ) [0-9]{3}[.-][0-9]{4} ) (?![\w-])
       | \+ [0-9]{1,3} [ .-] (?P<value> \(? [0-9] (?: \)? [ .-]? [0-9] ){6,11} ) (?!\w)
       | \+ (?: [17] | [0-9]{2} ) (?P<value> [0-9]{8,12} ) (?!\w)
+      | (?<! [\w.,/-] | [0-9][ ] ) 0 (?= (?: [ ./)-]{0,2} [0-9] ){8} )
+        (?P<value> [1-9] (?P<gap> [ .-] ) [0-9]{2} (?: (?P=gap) [0-9]{2} ){3}
+                 | [1-9][0-9]{1,3} (?: \)[ ]? | [ /-] ) [0-9]{3,4} [ -]? [0-9]{3,4} )
+        (?! \w | [ .-][0-9] )
     """,
 }
 PATTERNS = {kind: regex.compile(text, regex.VERBOSE) for kind, text in PATTERN_TEXTS.items()}
 # No pattern spans lines, and a line without any of these cannot match one.
 PATTERN_HINTS = (*"0123456789@=:_-", "AKIA", "ASIA")
-
+# The body of a private key, which may have lost its last line.
+PRIVATE_KEY = regex.compile(
+    r"""-----BEGIN [ A-Z0-9]{0,32} [ ]PRIVATE[ ]KEY (?:[ ]BLOCK)? ----- \s*
+        (?P<value> .{1,16384}? (?= \s? -----END ) | (?: \s* [A-Za-z0-9+/=]{16,} )+ )""",
+    regex.VERBOSE | regex.DOTALL,
+)
+
+# Kinds in which letter case matters, and whose surrogates may be of any length.
+SECRET_KINDS = ("login", "secret", "private_key")
 # Kinds whose spaces, dashes and brackets are layout, and say nothing about which entity is meant.
 SPACED_KINDS = ("iban", "card", "ssn", "phone")
 
@@ -87,14 +68,20 @@ class Mention(NamedTuple):
     role: str = ""
 
 
-def find_mentions(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> list[Mention]:
+def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order and without overlaps."""
-    mentions, taken = [], bytearray(len(text))
-    for mention in [*_patterned(text), *_names(text, given_names)]:
-        if not any(taken[mention.start : mention.end]):
-            taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-            mentions.append(mention)
-    return sorted(mentions)
+    return without_overlaps(_patterned(text), len(text))
+
+
+def without_overlaps(spans: Iterable[tuple], length: int) -> list[tuple]:
+    """In order, the tuples of a start and an end that overlap none that was listed before them."""
+    chosen, taken = [], bytearray(length)
+    for span in spans:
+        start, end = span[:2]
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            chosen.append(span)
+    return sorted(chosen)
 
 
 def is_well_formed(kind: str, entity: str) -> bool:
@@ -116,52 +103,22 @@ def _patterned(text: str) -> Iterator[Mention]:
     def has_hint(part: str) -> bool:
         return any(hint in part for hint in PATTERN_HINTS)
 
+    if "PRIVATE KEY" in text:
+        yield from _matches(text, 0, {"private_key": PRIVATE_KEY})
     start = 0
     for line in text.split("\n") if has_hint(text) else []:
         if has_hint(line):
-            yield from _matches(line, start)
+            yield from _matches(line, start, PATTERNS)
         start += len(line) + 1
 
 
-def _matches(line: str, offset: int) -> Iterator[Mention]:
-    for kind, pattern in PATTERNS.items():
-        for match in pattern.finditer(line):
+def _matches(part: str, offset: int, patterns: dict) -> Iterator[Mention]:
+    for kind, pattern in patterns.items():
+        for match in pattern.finditer(part):
             kept, value = match.groupdict().get("kept") or "", match["value"]
             if kind in SPACED_KINDS:
                 value = "".join(filter(str.isalnum, value))
-            elif kind != "secret":
+            elif kind not in SECRET_KINDS:
                 kept, value = kept.lower(), value.lower()
             if is_well_formed(kind, kept + value) and any(map(str.isalnum, value)):
                 yield Mention(*(offset + edge for edge in match.span("value")), kind, kept, value)
-
-
-def _names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
-    """Every use of a word that the text has in a full name or after a title."""
-    lowered = [word.lower() for word in CAPITALIZED.findall(text)]
-    if given_names.keys().isdisjoint(lowered) and TITLES.keys().isdisjoint(lowered):
-        return
-    spans = [match.span() for match in CAPITALIZED.finditer(text)]
-
-    def continues(place: int, gap: regex.Pattern) -> bool:
-        if place + 1 == len(spans) or lowered[place + 1] in (lowered[place], *TITLES):
-            return False
-        return bool(gap.fullmatch(text, spans[place][1], spans[place + 1][0]))
-
-    roles = {}
-    for place, word in enumerate(lowered):
-        if word in TITLES and continues(place, TITLE_GAP):
-            first = last = place + 1
-        elif word in given_names and continues(place, NAME_GAP):
-            first = last = place
-        else:
-            continue
-        while continues(last, NAME_GAP) and last - first < 3:
-            last += 1
-            if lowered[last] not in given_names:
-                break
-        roles |= dict.fromkeys(lowered[first:last], f"given {TITLES.get(word, UNKNOWN)}")
-        roles.setdefault(lowered[last], "family")
-    for word, span in zip(lowered, spans):
-        if word in roles:
-            role = f"given {given_names[word]}" if word in given_names else roles[word]
-            yield Mention(*span, "name", "", word, role)

@@ -4,7 +4,8 @@ import unicodedata
 from collections.abc import Mapping
 from random import Random
 
-from rankweave.llm.kernels.entities import FEMALE, MALE, SPACED_KINDS, Mention, is_well_formed
+from rankweave.llm.kernels.entities import SECRET_KINDS, SPACED_KINDS, Mention, is_well_formed
+from rankweave.llm.kernels.name_words import FEMALE, MALE
 
 # After this many collisions a shape counts as crowded, and its surrogates get more room.
 ATTEMPTS_PER_LENGTH = 3
@@ -18,7 +19,9 @@ NAME_SOUNDS = {
     "GREEK": ("βγδκλμνπρστ", "αειο", "νία", "νίος", "νάκη", "νάκης"),
 }
 # How women's family names end in Russian and in Greek.
-FEMALE_FAMILY_ENDINGS = ("а", "я", "α", "ά", "η", "ή", "ου", "ού")
+FEMALE_FAMILY_ENDINGS = ("а", "я", "α", "η", "ου")
+# Scripts in which a character is a whole syllable.
+SYLLABIC_SCRIPTS = ("CJK", "HANGUL")
 
 _alphabets: dict[str, str] = {}
 
@@ -31,9 +34,8 @@ def shape_of(mention: Mention) -> str:
         if role == "family":
             gender = FEMALE if value.endswith(FEMALE_FAMILY_ENDINGS) else MALE
         return f"{role} {gender} {_alphabet(value[0])[0]}"
-    is_hex = mention.kind in ("secret", "ipv6") and not value.lower().strip("0123456789abcdef:-")
     stand_ins = {char: _alphabet(char)[0] for char in set(value)}
-    if is_hex:
+    if mention.kind in (*SECRET_KINDS, "ipv6") and not value.lower().strip("0123456789abcdef:-"):
         stand_ins |= {char: name for name, letters in HEX_LETTERS.items() for char in letters}
     return "".join(map(stand_ins.get, value))
 
@@ -49,7 +51,7 @@ def invent(
         octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
         choices = (range(1, 256) if extra else octets[len(part)] for part in shape.split("."))
         return ".".join(str(random.choice(choice)) for choice in choices)
-    if kind in ("email", "secret"):
+    if kind in ("email", *SECRET_KINDS):
         shape = next(filter(str.isalnum, shape)) * extra + shape
     alphabets = {char: HEX_LETTERS.get(char) or _alphabet(char) for char in set(shape)}
     while True:
@@ -58,12 +60,18 @@ def invent(
             return value
 
 
+def other_initial(letter: str, random: Random) -> str:
+    """The next letter in a random cycle through its alphabet, so no two share a surrogate."""
+    letters = random.sample(_alphabet(letter), len(_alphabet(letter)))
+    return letters[letters.index(letter) - 1]
+
+
 def render(kind: str, surface: str, surrogate: str) -> str:
     """A surrogate in the layout and the letter case of the mention that it replaces."""
     if kind in SPACED_KINDS:
         chars = iter(surrogate)
         return "".join(next(chars) if char.isalnum() else char for char in surface)
-    if kind == "secret":
+    if kind in SECRET_KINDS:
         return surrogate
     if surface.isupper():
         return surrogate.upper()
@@ -82,7 +90,8 @@ def _invent_name(
         if known:
             return random.choice(known)
     if script not in NAME_SOUNDS:
-        return "".join(random.choices(_alphabet(letter), k=6 + extra))
+        length = extra + (2 if script in SYLLABIC_SCRIPTS else 6)
+        return "".join(random.choices(_alphabet(letter), k=length))
     consonants, vowels, *endings = NAME_SOUNDS[script]
     syllables = (random.choice(consonants) + random.choice(vowels) for _ in range(2 + extra))
     return "".join(syllables) + endings[2 * (role == "family") + (gender == MALE)]

@@ -5,7 +5,7 @@ keys each become an invented value of the same type, format, script and gender.
 
 - one entity always gets the same surrogate, however a mention is spaced or capitalized;
 - different entities get different surrogates;
-- no surrogate is itself an entity found in the corpus.
+- no surrogate is itself an entity found in the corpus, except that initials change places.
 
 Surrogates are drawn from a keyed hash, so without the key they say nothing about the originals.
 The tables on shared storage hold only keyed digests and shapes of entities, not their values.
@@ -14,26 +14,42 @@ The tables on shared storage hold only keyed digests and shapes of entities, not
 import hmac
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rankweave.kernels.arrays import Batches
-from rankweave.llm.corpus import DOC_KEY, Workspace, doc_id, doc_key, in_text_session, per_text
-from rankweave.llm.kernels.entities import GIVEN_NAMES, find_mentions
-from rankweave.llm.kernels.surrogates import invent, render, shape_of
+from rankweave.llm.corpus import (
+    DOC_KEY,
+    Workspace,
+    doc_id,
+    doc_key,
+    in_text_session,
+    join_few,
+    per_text,
+)
+from rankweave.llm.kernels.entities import Mention, find_mentions, without_overlaps
+from rankweave.llm.kernels.name_words import GIVEN_NAMES
+from rankweave.llm.kernels.names import INITIAL, NameReader, NameWord, fold
+from rankweave.llm.kernels.surrogates import invent, other_initial, render, shape_of
 from rankweave.llm.kernels.text import Texts
+from rankweave.llm.person_names import NameFinder
 from rankweave.operators.joins import lookup
 from rankweave.storage import materialize
 
 FORM = ["kind", "kept", "shape"]
 SPAN = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
-MENTION = SPAN + [(name, pa.string()) for name in ("kept", "shape", "entity")]
-MENTIONS_TYPE = (
-    "array<struct<start: int, end: int, kind: string, kept: string, shape: string, entity: string>>"
+# The fields from ``standing`` on are null except for the words of spans that may be names.
+MENTIONS = pa.list_(
+    pa.struct(
+        SPAN
+        + [(name, pa.string()) for name in ("kept", "shape", "entity", "standing")]
+        + [("is_supported", pa.bool_()), ("span", pa.int32()), ("slot", pa.int32())]
+    )
 )
 RESULT_SCHEMA = (
     "doc_id bigint, text string, entities array<struct<start: int, end: int, kind: string>>"
@@ -48,32 +64,44 @@ class OutOfSurrogatesError(RuntimeError):
 class Pseudonymizer:
     """Replaces entities under a secret ``key``.
 
-    A name is found after a title, or as one of ``given_names`` (lower case, with "f" or "m") before
-    a capitalized word. Its parts are then replaced throughout that text. Collisions are resolved in
-    up to ``max_attempts`` draws, after which :class:`OutOfSurrogatesError` is raised.
+    Names are found after a title, from one of ``given_names`` (lower case, with "f" or "m") on, or
+    by what the corpus shows of their words (:mod:`~rankweave.llm.person_names`). Their words are
+    then replaced in all texts. Collisions are resolved in up to ``max_attempts`` draws, after which
+    :class:`OutOfSurrogatesError` is raised; of two entities with one draw, the smaller digest wins.
     """
 
     key: bytes = field(repr=False)
     given_names: Mapping[str, str] = field(default_factory=GIVEN_NAMES.copy, repr=False)
     max_attempts: int = 40
 
+    def __post_init__(self):
+        if not self.key:
+            raise ValueError("surrogates need a secret key")
+
     def replace(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, text, entities)`` for every row, with the surrogates' spans in the new text.
 
         A text without entities, null and empty ones included, comes back as it is.
         """
         texts = in_text_session(docs.select(doc_id(), *doc_key(), F.col("text").cast("string")))
-        found = per_text(self._find, MENTIONS_TYPE)
         with Workspace(docs.sparkSession) as workspace:
-            mentions = texts.withColumn("found", found).select(*DOC_KEY, F.inline("found"))
-            mentions = workspace.keep(mentions.distinct())
-            entities = mentions.groupBy("entity").agg(F.max(F.struct(FORM)).alias("form"))
-            entities = workspace.keep(entities.select("entity", "form.*"))
-            surrogates = self._assign(entities, workspace)
-            edits = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
-            named = lookup(mentions, surrogates, "entity")
-            edits = materialize(named.groupBy(DOC_KEY).agg(edits.alias("edits")))
-        return texts.join(edits, DOC_KEY, "left").mapInArrow(_rewrite, RESULT_SCHEMA)
+            mentions = self._mentions(texts, workspace)
+            entities = mentions.where(f"kind != '{INITIAL}'").groupBy("entity")
+            entities = entities.agg(F.max(F.struct(FORM)).alias("form")).select("entity", "form.*")
+            surrogates = self._assign(workspace.keep(entities), workspace)
+            edits = F.collect_set(F.struct("start", "end", "kind", "surrogate")).alias("edits")
+            edits = lookup(mentions, surrogates, "entity", "left").groupBy(DOC_KEY).agg(edits)
+            edits = materialize(workspace.keep(edits))
+        return join_few(texts, edits, DOC_KEY, "left").mapInArrow(self._rewrite, RESULT_SCHEMA)
+
+    def _mentions(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
+        finder = NameFinder(partial(self._digest, "name", ""), int(self._digest("slots")[:16], 16))
+        find = partial(self._find, NameReader(self.given_names), finder)
+        found = texts.withColumn("found", per_text(find, from_arrow_type(MENTIONS).simpleString()))
+        found = workspace.keep(found.select(*DOC_KEY, F.inline("found")).distinct())
+        names = finder.mentions(found.where("span IS NOT NULL"), texts, workspace)
+        names = names.withColumn("kept", F.lit(""))
+        return workspace.keep(found.where("span IS NULL").select(names.columns).union(names))
 
     def _assign(self, entities: DataFrame, workspace: Workspace) -> DataFrame:
         """``(entity, surrogate)``. A draw that is real or taken is lost, and drawn again."""
@@ -94,47 +122,63 @@ class Pseudonymizer:
     def _digest(self, *parts: object) -> str:
         return hmac.digest(self.key, "\0".join(map(str, parts)).encode(), "sha256")[:16].hex()
 
-    def _find(self, texts: Texts) -> pa.ListArray:
-        def described(text: bytes) -> list[tuple]:
-            return [
-                (m.start, m.end, m.kind, m.kept, shape_of(m), self._digest(m.kind, m.kept, m.value))
-                for m in find_mentions(text.decode(errors="replace"), self.given_names)
-            ]
+    def _find(self, reader: NameReader, finder: NameFinder, texts: Texts) -> pa.ListArray:
+        def described(mention: Mention, evidence: tuple = (None,) * 4) -> tuple:
+            entity = self._digest(mention.kind, mention.kept, mention.value)
+            return *mention[:4], shape_of(mention), entity, *evidence
 
-        return pa.array(list(map(described, texts.each())), pa.list_(pa.struct(MENTION)))
+        def in_span(word: NameWord) -> tuple:
+            kind = INITIAL if word.role == INITIAL else "name"
+            evidence = word.standing, word.is_supported, word.span, finder.slot(word.value)
+            return described(Mention(*word[:2], kind, "", word.value, word.role), evidence)
+
+        found = (
+            [*map(described, find_mentions(text)), *map(in_span, reader.words(text))]
+            for text in texts.decoded()
+        )
+        return pa.array(found, MENTIONS)
 
     def _draw(self, batches: Batches) -> Batches:
         def draw(entity: str, kind: str, kept: str, shape: str, attempt: int) -> dict:
             random = Random(self._digest("draw", entity, attempt))
             value = invent(kind, kept, shape, attempt, random, self.given_names)
-            return {"entity": entity, "surrogate": value, "digest": self._digest(kind, kept, value)}
+            digest = self._digest(kind, kept, fold(value) if kind == "name" else value)
+            return {"entity": entity, "surrogate": value, "digest": digest}
 
         for batch in batches:
             yield pa.RecordBatch.from_pylist([draw(**row) for row in batch.to_pylist()])
 
+    def _rewrite(self, batches: Batches) -> Batches:
+        for batch in batches:
+            texts, spans = batch["text"].cast(pa.binary()).to_pylist(), []
+            for row, edits in enumerate(batch["edits"].to_pylist()):
+                spans.append([])
+                if edits:
+                    text, spans[row] = self._edited(texts[row].decode(errors="replace"), edits)
+                    texts[row] = text.encode()
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "text": pa.array(texts, pa.binary()).view(pa.string()),
+                    "entities": pa.array(spans, pa.list_(pa.struct(SPAN))),
+                }
+            )
 
-def _rewrite(batches: Batches) -> Batches:
-    for batch in batches:
-        texts, spans = batch["text"].cast(pa.binary()).to_pylist(), []
-        for row, edits in enumerate(batch["edits"].to_pylist()):
-            spans.append([])
-            if edits:
-                text, spans[row] = _edited(texts[row].decode(errors="replace"), edits)
-                texts[row] = text.encode()
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text": pa.array(texts, pa.binary()).view(pa.string()),
-                "entities": pa.array(spans, pa.list_(pa.struct(SPAN))),
-            }
-        )
-
-
-def _edited(text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
-    parts, spans, read, written = [], [], 0, 0
-    for start, end, kind, surrogate in map(dict.values, edits):
-        parts += [text[read:start], render(kind, text[start:end], surrogate)]
-        written += len(parts[-2]) + len(parts[-1])
-        spans.append((written - len(parts[-1]), written, kind))
-        read = end
-    return "".join([*parts, text[read:]]), spans
+    def _edited(self, text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
+        """A name gives way to an address or a key that it is part of, and to a longer name."""
+
+        def precedence(edit: tuple) -> tuple:
+            start, end, kind, _ = edit
+            return kind in ("name", INITIAL), start - end, start
+
+        ordered = sorted((tuple(edit.values()) for edit in edits), key=precedence)
+        parts, spans, read, written = [], [], 0, 0
+        for start, end, kind, surrogate in without_overlaps(ordered, len(text)):
+            if kind == INITIAL:
+                letter = fold(text[start:end])[-1]
+                surrogate = other_initial(letter, Random(self._digest(INITIAL))).upper()
+            parts += [text[read:start], render(kind, text[start:end], surrogate)]
+            written += len(parts[-2]) + len(parts[-1])
+            spans.append((written - len(parts[-1]), written, kind))
+            read = end
+        return "".join([*parts, text[read:]]), spans

@@ -30,7 +30,7 @@ END_ID = 2
 
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.rankweave.surrogates.secret"
-TRIAL_KEY = "public key for trials"
+SURROGATE_KEY_VARIABLE = "RANKWEAVE_SURROGATE_KEY"
 
 # A default mix, which favors a few curated sources over the web and thins out English.
 RECIPE = Recipe(
@@ -89,14 +89,16 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 1
     )
 
 
-def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every text with surrogates for its personal data and secrets.
 
-    For real data, set a key in :data:`SURROGATE_KEY_SETTING`. The default is public, so anyone
-    could test a guess at an original against its surrogate.
+    Without a ``key``, it is read from :data:`SURROGATE_KEY_SETTING` or from the environment. There
+    is no default, since whoever knows the key can test a guess at an original.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
-    replaced = Pseudonymizer(key).replace(read_corpus(spark, data_dir))
+    key = key or spark.conf.get(SURROGATE_KEY_SETTING, None) or os.getenv(SURROGATE_KEY_VARIABLE)
+    if not key:
+        raise ValueError(f"set a secret key in {SURROGATE_KEY_SETTING} or {SURROGATE_KEY_VARIABLE}")
+    replaced = Pseudonymizer(key.encode()).replace(read_corpus(spark, data_dir))
     return replaced.withColumn("n_entities", F.size("entities").cast("bigint"))
 
 
