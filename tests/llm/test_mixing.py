@@ -1,4 +1,6 @@
 from collections import Counter
+from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,36 @@ def budgets(spark, supplies: dict[str, int], **recipe) -> dict[str, int]:
     return dict(rows_of(divided.select(F.concat_ws("/", *mixing.LEVELS), "budget")))
 
 
+def token_by_token(supplies: dict[str, int], recipe: Recipe) -> Counter:
+    """Send each token down the tree, to the child with room that has least for its weight."""
+    given, room = Counter(), Counter()
+    for leaf, supply in supplies.items():
+        for depth in (1, 2, 3):
+            room[tuple(leaf.split("/")[:depth])] += supply * recipe.max_epochs
+    for _ in range(recipe.token_budget):
+        path = ()
+        for weights in (recipe.domain_weights, recipe.language_weights, recipe.source_weights):
+            children = (node for node in room if node[:-1] == path and given[node] < room[node])
+            path = min(children, key=lambda node: (given[node] + 0.5) / weights.get(node[-1], 1))
+            given[path] += 1
+    return Counter({leaf: given[tuple(leaf.split("/"))] for leaf in supplies})
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_are_those_of_handing_out_one_token_after_another(spark, seed):
+    random, leaves = Random(seed), map("/".join, product(["web", "books"], "xyz", "abc"))
+    supplies = {leaf: int(3000 ** random.random()) for leaf in leaves if random.random() < 0.8}
+    recipe = {
+        "domain_weights": {"web": 2.5},
+        "language_weights": {"x": 3, "y": 0.5},
+        "source_weights": {"a": 2},
+        "max_epochs": 2,
+        "token_budget": sum(supplies.values()) * (1 + seed) // 2,
+    }
+    expected = token_by_token(supplies, Recipe(**recipe))
+    assert budgets(spark, supplies, **recipe) == pytest.approx(expected, abs=2)
+
+
 @pytest.mark.parametrize(
     "supplies, expected",
     [

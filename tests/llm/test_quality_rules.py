@@ -1,4 +1,6 @@
+import math
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,28 @@ def by_brute_force(text: str | None) -> tuple:
     )
 
 
+def kept_by_brute_force(rows: list[tuple], rules: QualityRules) -> list[tuple]:
+    """Verdicts by the exact quartiles of each group, rounded to the sketch's grid of 1% steps."""
+
+    def signals(text: str) -> list[float]:
+        n_words, n_chars, n_symbols, n_dup_lines, n_repeats, _ = by_brute_force(text)
+        n_lines = sum(bool(line.split()) for line in text.split("\n"))
+        return [n_chars / n_words, n_symbols / n_words, n_dup_lines / n_lines, n_repeats / n_words]
+
+    def is_within(value: float, others: tuple, signal: Signal) -> bool:
+        exact = np.quantile(others, [0.25, 0.75], method="inverted_cdf")
+        q1, q3 = (0.01 * (1.01 ** round(math.log(1 + 100 * q, 1.01)) - 1) for q in exact)
+        margin = rules.tolerance * max(q3 - q1, signal.min_spread)
+        return value <= q3 + margin and (value >= q1 - margin or not signal.two_sided)
+
+    passing, verdicts = {row: signals(row[1]) for row in rows if not by_brute_force(row[1])[-1]}, {}
+    for row, values in passing.items():
+        scopes = ([v for other, v in passing.items() if other[2:n] == row[2:n]] for n in (4, 3, 2))
+        group = next((some for some in scopes if len(some) >= rules.min_group_size))
+        verdicts[row] = all(map(is_within, values, zip(*group), rules.signals))
+    return [(row[0], verdicts.get(row, False)) for row in rows]
+
+
 def tagged(seed: int) -> str:
     return prose(seed, 80).replace(" ", " #", 30)
 
@@ -69,6 +93,18 @@ def test_limits_follow_the_source_and_small_groups_follow_their_language(spark,
     assert_same_rows(drop_low_quality(docs, rules), expected)
 
 
+def test_verdicts_match_brute_force(spark):
+    random, rules, rows = Random(0), QualityRules(tolerance=0.7, min_group_size=25), []
+    for n in range(300):
+        lang, source = (random.choices(["a", "b", None], [20, 6, 1])[0] for _ in range(2))
+        text = prose(n, random.randint(45, 90)).replace(" ", " #", int(random.expovariate(0.2)))
+        repeats = text.split("\n")[: int(random.expovariate(1 + (source == "a")))]
+        rows.append((n, "\n".join([text, *repeats]).replace("a", "aaa"[: n % 4]), lang, source))
+    expected = kept_by_brute_force(rows, rules)
+    assert 100 < sum(kept for _, kept in expected) < 250
+    assert_same_rows(judge_quality(corpus(spark, rows), rules).select("doc_id", "kept"), expected)
+
+
 def test_merged_sketches_give_the_quartiles_of_all_values(spark):
     rules = QualityRules(signals=(Signal("size", "n_words", 0),), tolerance=0)
     measured = spark.range(5000).selectExpr(
