@@ -36,8 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def available_queries() -> dict[str, Callable]:
     """The queries of :mod:`rankweave.plans` by name."""
-    names = (info.name for info in pkgutil.iter_modules(plans.__path__) if info.name != "inputs")
-    modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
+    helpers = {"inputs", "training_sql"}
+    names = {info.name for info in pkgutil.iter_modules(plans.__path__)} - helpers
+    modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in sorted(names))
     return {
         name: function
         for module in modules

@@ -21,6 +21,7 @@ from rankweave.plans.inputs import (
     output_path,
     publish_table,
 )
+from rankweave.plans.training_sql import WEIGHTS, losses_sql, trained_sql
 from rankweave.session import small_frame
 from rankweave.sources.models import load_model, save_model
 from rankweave.training import sgd
@@ -37,16 +38,27 @@ def fit_per_update(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     return sgd.fit(*_run(spark, data_dir, PER_UPDATE_RUN, settings)).model().weights()
 
 
+PER_UPDATE_WEIGHTS_SQL = f"{VIEWS} SELECT {WEIGHTS} FROM ({trained_sql(PER_UPDATE_RUN)})"
+
+
 def fit_per_epoch(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Train with one learning rate per epoch; return the final weights."""
     return sgd.fit(*_run(spark, data_dir, PER_EPOCH_RUN, settings)).model().weights()
 
 
+PER_EPOCH_WEIGHTS_SQL = f"{VIEWS} SELECT {WEIGHTS} FROM ({trained_sql(PER_EPOCH_RUN)})"
+
+
 def fit_nonnegative(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Train with all weights kept at zero or above, so that factors read as additive parts."""
     return fit_per_epoch(spark, data_dir, nonnegative=True, **settings)
 
 
+NONNEGATIVE_WEIGHTS_SQL = f"""{VIEWS}
+SELECT {WEIGHTS} FROM ({trained_sql(replace(PER_EPOCH_RUN, nonnegative=True))})
+"""
+
+
 def fit_split_hot_ids(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +79,9 @@ def train_stratum(
     return sgd.fit_stratum(*run, epoch, stratum).model().weights()
 
 
+STRATUM_WEIGHTS_SQL = f"{VIEWS} SELECT {WEIGHTS} FROM ({trained_sql(PER_UPDATE_RUN, range(1, 2))})"
+
+
 def fit_resume_after_stop(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +97,11 @@ def fit_resume_after_stop(
     return SavedRun.open(spark, config, path).advance().model().weights()
 
 
+UNINTERRUPTED_WEIGHTS_SQL = f"""{VIEWS}
+SELECT {WEIGHTS} FROM ({trained_sql(replace(PER_UPDATE_RUN, epochs=3))})
+"""
+
+
 def fit_until_converged(
     spark: SparkSession,
     data_dir: str,
@@ -125,6 +145,11 @@ def factorize_with_loss_log(
     return small_frame(spark, rows, "epoch int, loss double, row_loss double")
 
 
+EPOCH_LOSSES_SQL = VIEWS + losses_sql(
+    "epoch", {epoch: trained_sql(replace(PER_UPDATE_RUN, epochs=epoch + 1)) for epoch in range(3)}
+)
+
+
 def train_and_recommend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 5, **settings
 ) -> DataFrame:
