@@ -100,3 +100,20 @@ WITH usable AS (
     QUALIFY row_number() OVER (
         PARTITION BY user_id, item_id ORDER BY changed_at DESC, event_id DESC) = 1
 )"""
+
+
+def solved_sql(equations: str, width: int) -> str:
+    """SQL for ``(system, solution)`` by Gauss-Jordan elimination of positive definite systems.
+
+    ``equations`` has ``(system, r, entries)``: row ``r`` of a matrix, and then its right side.
+    """
+    return f"""
+    WITH RECURSIVE reduced AS (
+        SELECT 0 AS done, system, r, entries FROM {equations}
+        UNION ALL
+        SELECT p.r::INT, x.system, x.r, list_transform(x.entries, lambda v, c:
+            if(x.r = p.r, v / p.entries[p.r], v - x.entries[p.r] * p.entries[c] / p.entries[p.r]))
+        FROM reduced x JOIN reduced p ON p.system = x.system AND p.r = x.done + 1
+    )
+    SELECT system, list(entries[-1] ORDER BY r) AS solution
+    FROM reduced WHERE done = {width} GROUP BY system"""

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankweave.operators.joins import HotKeys
 from rankweave.operators.neighborhood import predict_from_neighbors
+from rankweave.operators.ratings import average_cells
 from rankweave.plans.inputs import (
     HOLDOUT_START,
     REG_LAMBDA,
@@ -14,11 +16,16 @@ from rankweave.plans.inputs import (
     load_start_model,
     output_path,
     publish_table,
+    solved_sql,
 )
 from rankweave.sources.models import save_model
 from rankweave.training import least_squares
+from rankweave.training.blending import Blend, Member
 from rankweave.training.validation import split_by_time
 
+# A blend learns its coefficients on the first month that its models have not seen.
+BLEND_MONTH_END = "2024-12-01T00:00:00Z"
+
 
 def fit_alternating_least_squares(
     spark: SparkSession,
@@ -108,6 +115,62 @@ def fit_with_biases(
     return publish_table(least_squares.fit_biased_factors(training, rank).rows(), "model", out_dir)
 
 
+def blend_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = HOLDOUT_START,
+    month_end: str = BLEND_MONTH_END,
+) -> DataFrame:
+    """Blend offsets, the served model and the starting factors; publish that and predict with it.
+
+    Offsets come from the ratings before ``cutoff``, and the coefficients from those up to
+    ``month_end``. Each pair that was rated later is returned with its mean rating.
+    """
+    ratings, path = load_ratings(spark, data_dir), output_path(spark, out_dir)
+    history, unseen = split_by_time(ratings, cutoff)
+    month, later = split_by_time(unseen, month_end)
+    members = [
+        Member("served_model", load_served_model(spark, data_dir)),
+        Member("start_model", load_start_model(spark, data_dir), falls_back_to_mean=False),
+    ]
+    Blend.fit(members, history, month).save(path)
+    hot = HotKeys(later, "user_id", "item_id")
+    return Blend.load(spark, path, members).predict(average_cells(later), hot)
+
+
+BLENDED_PREDICTIONS_SQL = f"""{VIEWS}, history AS (
+    SELECT * FROM usable WHERE rated_at < TIMESTAMPTZ '{HOLDOUT_START}'
+), overall AS (
+    SELECT coalesce(avg(rating), 0) AS m FROM history
+), item_offsets AS (
+    SELECT item_id, sum(rating - m) / (count(*) + 3) AS b FROM history, overall GROUP BY ALL
+), user_offsets AS (
+    SELECT user_id, sum(rating - m - b) / (count(*) + 3) AS a
+    FROM history JOIN item_offsets USING (item_id), overall GROUP BY ALL
+), unseen AS MATERIALIZED (
+    SELECT user_id, item_id, rating, rated_at < TIMESTAMPTZ '{BLEND_MONTH_END}' AS in_month,
+           [m, coalesce(b, 0), coalesce(a, 0), coalesce(list_dot_product(w, h), m),
+            coalesce(list_dot_product(u.vec, t.vec), 0), rating] AS x
+    FROM usable CROSS JOIN overall
+    LEFT JOIN item_offsets USING (item_id) LEFT JOIN user_offsets USING (user_id)
+    LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
+    LEFT JOIN packed u ON u.side = 'W' AND u.id = user_id
+    LEFT JOIN packed t ON t.side = 'H' AND t.id = item_id
+    WHERE rated_at >= TIMESTAMPTZ '{HOLDOUT_START}'
+), normal AS (
+    SELECT r, c, coalesce(sum(x[r] * x[c]) FILTER (in_month), 0) + if(r = c, 0.1, 0) AS entry
+    FROM unseen, range(1, 6) lines(r), range(1, 7) places(c) GROUP BY r, c
+), equations AS (
+    SELECT 0 AS system, r, list(entry ORDER BY c) AS entries FROM normal GROUP BY r
+)
+SELECT user_id, item_id, avg(rating) AS rating,
+       any_value(list_dot_product(x[:5], solution)) AS prediction
+FROM unseen, ({solved_sql("equations", 5)}) WHERE NOT in_month GROUP BY ALL
+"""
+
+
 def fold_in_new_ids(
     spark: SparkSession, data_dir: str, *, rank: int = SERVED_RANK, reg_lambda: float = REG_LAMBDA
 ) -> DataFrame:
