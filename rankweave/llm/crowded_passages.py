@@ -29,7 +29,7 @@ from rankweave.llm.exchange import Entries, Exchange, entries_of
 from rankweave.llm.kernels import pages as kernel
 from rankweave.llm.kernels.alignment import Likeness
 from rankweave.llm.kernels.pages import PASSAGES_TYPE, Pages
-from rankweave.llm.kernels.runs import merge_spans, offsets_of, owners, run_starts
+from rankweave.llm.kernels.runs import merge_spans, owners, run_starts
 from rankweave.operators.joins import HotKeys, fits_broadcast, lookup
 
 FIRST_VISITS = 2
@@ -103,13 +103,15 @@ class CrowdedSearch:
         )
         page = "bag", *REQUEST_KEY, "tokens", "gone"
         hosts = hosts.selectExpr(*page, "doc_id", "explode(sequence(0, n_copies - 1)) AS copy")
-        guests = guests.selectExpr(*page, "pmod(hash(id, tag, start), n_copies) AS copy")
+        guests = guests.selectExpr(*page, "anchors", "pmod(hash(id, tag, start), n_copies) AS copy")
         meetings = self._grouped(hosts, "bag", "copy").cogroup(self._grouped(guests, "bag", "copy"))
         likeness = self.likeness
 
         def search(bag: pa.Table, requests: pa.Table) -> pa.Table:
             wanted, in_order = Pages(requests), [(name, "ascending") for name in REQUEST_KEY]
-            wanted.search(Pages(bag.sort_by(in_order)), likeness)
+            text, anchors = kernel.stretches_of(bag), pc.list_flatten(requests["anchors"])
+            if len(rows := np.unique(text.owners[np.flatnonzero(pc.is_in(text.tokens, anchors))])):
+                wanted.search(Pages(bag.take(rows).sort_by(in_order)), likeness)
             return requests.select(REQUEST_KEY).append_column("passages", wanted.passages())
 
         return meetings.applyInArrow(search, FOUND_SCHEMA).where("size(passages) > 0")
@@ -193,4 +195,5 @@ def _route(requests: DataFrame, postings: DataFrame, n_visits: int) -> DataFrame
     calls = calls.selectExpr("*", ranks).select(*REQUEST_KEY, "home", address)
     hosts = lookup(calls, postings.select(address, "bag", "first_id"), "address")
     hosts = hosts.where("bag != home AND first_id <= id").select(*REQUEST_KEY, "bag").distinct()
-    return hosts.join(requests.select(*REQUEST_KEY, "tokens", "gone"), REQUEST_KEY)
+    stretches = requests.selectExpr(*REQUEST_KEY, "tokens", "gone", "anchors.token AS anchors")
+    return hosts.join(stretches, REQUEST_KEY)

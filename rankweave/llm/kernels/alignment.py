@@ -45,11 +45,14 @@ class Stretches:
     def _encoded(self) -> pa.DictionaryArray:
         return pa.array(self.tokens).dictionary_encode()
 
+    @cached_property
+    def _codes(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy().astype(np.int64)
+
     @cached_property
     def _index(self) -> np.ndarray:
         """The number of each token in the high half and its place in the low half, in order."""
-        codes = self._encoded.indices.to_numpy().astype(np.int64)
-        return np.sort(codes << 32 | np.arange(len(codes)))
+        return np.sort(self._codes << 32 | np.arange(len(self.tokens)))
 
     @cached_property
     def previous(self) -> np.ndarray:
@@ -62,13 +65,17 @@ class Stretches:
     @cached_property
     def first_places(self) -> np.ndarray:
         """Where a token occurs for the first time."""
-        return np.flatnonzero(run_starts(np.maximum.accumulate(self._encoded.indices.to_numpy())))
-
-    def holders(self, tokens: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, its first entry in the index and how many lie before its limit."""
-        codes = _positions(tokens, self._encoded.dictionary).astype(np.int64) << 32
-        firsts = self._index.searchsorted(codes)
-        return firsts, self._index.searchsorted(codes | limits) - firsts
+        return np.flatnonzero(run_starts(np.maximum.accumulate(self._codes)))
+
+    def holders(self, text: Stretches, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per token of a text, its first entry in the index and how many precede its limit."""
+        is_own, limits = text is self, limits[text.owners]
+        codes = self._codes if is_own else _positions(text.tokens, self._encoded.dictionary)
+        seen = np.flatnonzero((codes >= 0) & (self.first_places[codes] < limits))
+        firsts, counts = offsets_of(np.bincount(self._codes))[codes], np.zeros(len(codes), np.int64)
+        ends = self._index.searchsorted(codes[seen].astype(np.int64) << 32 | limits[seen])
+        counts[seen] = ends - firsts[seen]
+        return firsts, counts
 
     def places(self, entries: np.ndarray) -> np.ndarray:
         """Where entries of the index point."""
@@ -115,7 +122,7 @@ class Likeness:
         The caller marks the matches in ``gone`` as they come. Ever more holders of a passage's
         anchors are tried, until it has no words left to lose or there are no more.
         """
-        entries, n_holders = sources.holders(text.tokens, limits[text.owners])
+        entries, n_holders = sources.holders(text, limits)
         starts, aligner = self.promising(text, n_holders > 0), None
         for stride, most in chain([(FIRST_STRIDE, 1)], ((1, HOLDER_GROWTH**n) for n in count())):
             if not len(starts := self.unfinished(starts, n_holders > 0, gone)):
@@ -140,7 +147,8 @@ class Likeness:
 
     def unfinished(self, starts: np.ndarray, is_shared: np.ndarray, gone: np.ndarray) -> np.ndarray:
         """The promising starts that have a word left between their outermost shared tokens."""
-        shared, n_shared, n_left = np.flatnonzero(is_shared), offsets_of(is_shared), offsets_of(~gone)
+        shared, n_shared = np.flatnonzero(is_shared), offsets_of(is_shared)
+        n_left = offsets_of(~gone)
         ends = shared[n_shared[starts + self.length] - 1] + self.shingle_words
         return starts[n_left[ends] > n_left[shared[n_shared[starts]]]]
 
@@ -157,15 +165,17 @@ class Likeness:
         for first in range(0, len(starts), PASSAGES_PER_STEP):
             some = starts[first : first + PASSAGES_PER_STEP]
             rows, places = np.arange(len(some)), some[:, None] + np.arange(self.length)
-            counts, is_new = n_holders[places].astype(np.int64), text.previous[places] < some[:, None]
+            counts = n_holders[places].astype(np.int64)
+            is_new = text.previous[places] < some[:, None]
 
             rarity = np.where(is_new, counts << 32 | text.tokens[places] & LOW_HALF, 2**63 - 1)
             n_distinct = is_new.sum(axis=1)
             may_lack = n_distinct - self._least_shared[n_distinct]
             is_rare = rarity <= np.sort(rarity)[rows, may_lack, None]
 
-            runs = np.where(n_left[places + self.shingle_words] == n_left[places], n_left[places], -1)
-            is_outside = (runs < 0) | (runs != runs[rows, (counts * (runs >= 0)).argmax(axis=1), None])
+            is_gone = n_left[places + self.shingle_words] == n_left[places]
+            busiest = places[rows, (counts * is_gone).argmax(axis=1), None]
+            is_outside = ~is_gone | (n_left[places] != n_left[busiest])
 
             use_rare = (counts * is_rare).sum(axis=1) <= (counts * is_outside).sum(axis=1)
             is_anchor = np.where(use_rare[:, None], is_rare, is_outside) & (counts > 0)
@@ -184,7 +194,7 @@ class Likeness:
 
 
 class _Aligner:
-    """A range that holds the token at ``i`` and resembles a passage is in ``[lows[i], highs[i])``."""
+    """A range that holds token ``i`` and resembles a passage lies in ``[lows[i], highs[i])``."""
 
     def __init__(self, likeness: Likeness, sources: Stretches):
         self._likeness, self._sources = likeness, sources

@@ -1,7 +1,7 @@
 """Pages of documents, and the words that they lose to earlier pages.
 
-A page is a bounded stretch of one text. Its row has the document's ``id`` and ``tag``, the number of
-the word at its ``start``, and two binary columns with a value per word: ``tokens`` and ``gone``.
+A page is a bounded stretch of one text. Its row has the document's ``id`` and ``tag``, the word at
+which it has its ``start``, and two binary columns with a value per word: ``tokens`` and ``gone``.
 """
 
 from __future__ import annotations
@@ -15,15 +15,24 @@ import pyarrow.compute as pc
 from rankweave.kernels.arrays import group_into_lists
 from rankweave.llm.kernels.alignment import Likeness, Matches, Stretches
 from rankweave.llm.kernels.passages import similar_passages
-from rankweave.llm.kernels.runs import offsets_of, ranges, run_starts
+from rankweave.llm.kernels.runs import offsets_of, ranges, run_starts, scramble
 from rankweave.llm.kernels.text import Texts
 
+# The passages that start in one such part of a text share a page.
+STARTS_PER_PAGE = 1024
+
 PASSAGES_TYPE = "array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
 PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("start", "end", "source_id")] + [("similarity", pa.float64())]
 )
 
 
+def page_names(ids: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash for the page in which each passage starts."""
+    documents = scramble(scramble(ids.astype(np.uint64)) + tags.astype(np.uint64))
+    return documents.view(np.int64) + starts // STARTS_PER_PAGE
+
+
 def numbers_of(column: pa.Array | pa.ChunkedArray, number_type: type) -> np.ndarray:
     """The numbers in a binary column, end to end."""
     whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -43,7 +52,7 @@ def stretches_of(rows: pa.Table | pa.RecordBatch) -> Stretches:
 
 
 class Pages:
-    """Pages that collect the passages which they repeat. Place plus ``shifts`` is a word's number."""
+    """Pages that collect the passages they repeat. A place plus its shift is a word's number."""
 
     def __init__(self, rows: pa.Table):
         self.rows, self.text = rows, stretches_of(rows)
@@ -67,7 +76,8 @@ class Pages:
             if sources.text.offsets[source] < limits[page]:
                 low, high = self.text.offsets[page : page + 2]
                 theirs = sources.text.tokens[slice(*sources.text.offsets[source : source + 2])]
-                longer = _longer(self.text.tokens[low:high], theirs, is_left[low:high], likeness)
+                wanted = is_left[low:high] & ~self.gone[low:high]
+                longer = _longer(self.text.tokens[low:high], theirs, wanted, likeness)
                 for start, end, similarity in longer:
                     self._take(low + start, low + end, source_ids[source], similarity)
         self._take_all(copies, source_ids)
@@ -78,7 +88,8 @@ class Pages:
         """Count the words of each page's spans, from ``start`` to ``end``, as gone."""
         rows, spans = pc.list_parent_indices(spans).to_numpy(), pc.list_flatten(spans)
         edges = (spans.field(name).to_numpy() - self.shifts[rows] for name in ("start", "end"))
-        starts, ends = (at.clip(self.text.offsets[rows], self.text.offsets[rows + 1]) for at in edges)
+        bounds = self.text.offsets[rows], self.text.offsets[rows + 1]
+        starts, ends = (places.clip(*bounds) for places in edges)
         self.gone[ranges(starts, ends - starts)] = True
 
     def passages(self) -> pa.ListArray:
@@ -114,7 +125,7 @@ class Pages:
 def _longer(
     ours: np.ndarray, theirs: np.ndarray, is_left: np.ndarray, likeness: Likeness
 ) -> list[tuple[int, int, float]]:
-    """Word spans of long passages, unless verbatim copies leave nothing for those to add."""
+    """Word spans of long passages, unless they could add none of the words that are left."""
     # The last words of a page begin no whole shingle.
     tail = likeness.shingle_words - 1
     ours, theirs = ours[: len(ours) - tail], theirs[: len(theirs) - tail]
@@ -122,7 +133,8 @@ def _longer(
         return []
     ordered = np.sort(theirs)
     shared = np.flatnonzero(ordered.take(ordered.searchsorted(ours), mode="clip") == ours)
-    if not len(shared) or not is_left[shared[0] : shared[-1] + tail + 1].any():
+    is_enough = len(shared) >= likeness.threshold * likeness.length
+    if not is_enough or not is_left[shared[0] : shared[-1] + tail + 1].any():
         return []
     found = similar_passages(ours, theirs, likeness.length, likeness.threshold)
     return [(start, end + tail, similarity) for start, end, similarity in found]

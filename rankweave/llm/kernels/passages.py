@@ -12,24 +12,30 @@ UNSHUFFLE = pow(SHUFFLE, -1, 2**32)
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
-    """Rows of ``left``, ``center`` and ``right``: the wide nodes of each text's Cartesian tree.
+    """``function``, ``left``, ``center`` and ``right`` of the wide nodes of the Cartesian trees.
 
-    A node is the smallest hash in ``[left, right)``, and its children are the stretches on either
-    side. All subsequences of that range which contain ``center`` have it as their min-hash. Each
-    subsequence of ``min_length`` or more thus belongs to exactly one window.
+    There is a tree for each text and each row of ``hashes``. A node is the smallest hash in
+    ``[left, right)``, and its children are the stretches on either side. All subsequences of that
+    range which contain ``center`` have it as their min-hash. Each subsequence of ``min_length`` or
+    more thus belongs to exactly one window per function.
     """
-    bases = offsets[owners(offsets)]
-    places = (np.arange(len(hashes)) - bases).astype(np.uint32) * np.uint32(SHUFFLE)
-    ranked = np.append(hashes & np.uint64(2**64 - 2**32) | places, np.uint64(0))
-    levels = [np.zeros((3, 0), np.int64)]
-    spans = np.column_stack([offsets[:-1], offsets[1:]])
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= min_length]):
-        left, right = spans.T
-        smallest = np.minimum.reduceat(ranked[: right[-1] + 1], spans.ravel())[::2]
-        center = bases[left] + smallest.astype(np.uint32) * np.uint32(UNSHUFFLE)
-        levels.append(np.stack([left, center, right]))
-        spans = np.column_stack([left, center, center + 1, right]).reshape(-1, 2)
-    return np.hstack(levels)
+    n_tokens = hashes.shape[1]
+    places = np.arange(n_tokens) - offsets[owners(offsets)]
+    ranked = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    ranked[:-1].reshape(hashes.shape).view("<u4")[:, ::2] = places.astype("u4") * np.uint32(SHUFFLE)
+    origins = np.arange(len(hashes))[:, None] * n_tokens
+    left, right = (origins + offsets[:-1]).ravel(), (origins + offsets[1:]).ravel()
+    bases, levels = left, [np.zeros((3, 0), np.int64)]
+    while len(wide := np.flatnonzero(right - left >= min_length)):
+        left, right, bases = left[wide], right[wide], bases[wide]
+        smallest = np.minimum.reduceat(ranked[: right[-1] + 1], _alternating(left, right))[::2]
+        center = bases + smallest.astype(np.uint32) * np.uint32(UNSHUFFLE)
+        levels.append(np.array([left, center, right]))
+        left, right = _alternating(left, center + 1), _alternating(center, right)
+        bases = bases.repeat(2)
+    windows = np.hstack(levels)
+    functions = windows[1] // max(1, n_tokens)
+    return np.vstack([functions, windows - functions * n_tokens])
 
 
 def overlaps(
@@ -84,6 +90,12 @@ def similar_passages(
             pending += [(start, cut), (cut, end)]
 
 
+def _alternating(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(first), first.dtype)
+    both[::2], both[1::2] = first, second
+    return both
+
+
 def _best_stretch(is_shared: np.ndarray, penalty: float) -> tuple[int, int]:
     """The stretch with the most shared tokens, less a penalty for each of the others."""
     totals = np.concatenate([[0], np.where(is_shared, 1, -penalty).cumsum()])

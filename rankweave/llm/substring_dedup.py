@@ -8,7 +8,7 @@ Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023). The tokens are wo
    other documents too points to the first of them. A passage that a million documents share thus
    costs a million pointers, not all pairs.
 2. An interval join finds the passages that lie in such windows of enough hash functions, and
-   *elects* the sources on which enough of them agree.
+   *elects* the sources on which enough of them agree (:mod:`shared_windows`).
 3. Only those passages are cut out of the texts, once each, as *pages* of bounded length. The pages
    are ordered by source and dealt into *bags* of bounded size, with copies of their sources.
 4. A task verifies one bag by true Jaccard similarity: long passages against their elected sources,
@@ -27,32 +27,21 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, in_runs
-from rankweave.llm.corpus import DOC_KEY, Workspace, join_few, keyed_texts, tasks_for, text_bytes
+from rankweave.llm.corpus import DOC_KEY, Workspace, join_few, keyed_texts, tasks_for
 from rankweave.llm.crowded_passages import CrowdedSearch
-from rankweave.llm.exchange import entries_of, repeated_entries
 from rankweave.llm.kernels.alignment import Likeness
-from rankweave.llm.kernels.pages import PASSAGE, PASSAGES_TYPE, Pages, cut
-from rankweave.llm.kernels.passages import compact_windows, overlaps
-from rankweave.llm.kernels.runs import merge_spans, ranges, run_starts, scramble, whole_groups
+from rankweave.llm.kernels.pages import PASSAGE, PASSAGES_TYPE, STARTS_PER_PAGE, Pages, cut
+from rankweave.llm.kernels.runs import merge_spans, ranges
 from rankweave.llm.kernels.text import Texts, in_blocks, without_spans
+from rankweave.llm.shared_windows import WindowJoin
 from rankweave.operators.joins import lookup
 from rankweave.operators.numbering import number_rows
 from rankweave.storage import materialize
 
-BYTES_PER_WORD = 6
-# The passages that start in one such part of a text share a page.
-STARTS_PER_PAGE = 1024
-
-# The shortest passages of a window start at the words from ``start`` to before ``end``.
-WINDOW = np.dtype(
-    [(name, "i8") for name in ("key", *DOC_KEY)]
-    + [("start", "i4"), ("end", "i4"), ("repeated", "?")]
-)
-VOTES_SCHEMA = "id bigint, tag bigint, start bigint, end bigint, source bigint"
 PAGE_SCHEMA = "bag int, id bigint, tag bigint, doc_id bigint, start bigint, tokens binary"
 RESULT_SCHEMA = (
     f"doc_id bigint, n_words bigint, n_removed bigint, passages {PASSAGES_TYPE}, text string"
@@ -80,10 +69,10 @@ class PassageDedup:
     words_per_bag: int = 2**17
 
     def __post_init__(self):
-        if not 0 < self.shingle_words < self.min_words:
-            raise ValueError("a passage must be longer than a shingle")
-        if not (0 < self.threshold <= 1 and 0 < self.min_votes <= self.n_hashes):
-            raise ValueError("threshold must be in (0, 1], and min_votes in 1..n_hashes")
+        if not 0 < self.shingle_words < self.min_words < 2**16:
+            raise ValueError("a passage must be longer than a shingle, and under 65,536 words")
+        if not (0 < self.threshold <= 1 and 0 < self.min_votes <= self.n_hashes <= 256):
+            raise ValueError("threshold must be in (0, 1], and 1 <= min_votes <= n_hashes <= 256")
 
     @cached_property
     def likeness(self) -> Likeness:
@@ -104,7 +93,8 @@ class PassageDedup:
                 wanted, n_words = self._plan_pages(texts, for_pages)
                 n_bags = 1 + n_words // self.words_per_bag
                 pages = for_pages.keep(self._cut_pages(join_few(texts, wanted, DOC_KEY)))
-                pages = workspace.keep(self._search_bags(pages, n_bags))
+                members = pages.unionByName(_guests(pages, for_pages), allowMissingColumns=True)
+                pages = workspace.keep(self._search_bags(members, n_bags))
             found = CrowdedSearch(self.likeness, pages, n_bags, n_words, workspace).passages()
             found = found.select(*DOC_KEY, F.explode("passages").alias("passage")).groupBy(DOC_KEY)
             found = workspace.keep(found.agg(F.expr("sort_array(collect_set(passage)) AS found")))
@@ -113,10 +103,11 @@ class PassageDedup:
 
     def _plan_pages(self, texts: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
         """A stored table of each document's ``pages``, and what all of them weigh in words."""
+        join = WindowJoin(self.shingle_words, self.likeness.length, self.n_hashes, self.min_votes)
         with Workspace(texts.sparkSession) as for_windows:
-            votes = for_windows.keep(self._votes(texts, for_windows))
+            votes = for_windows.keep(join.votes(texts, for_windows))
             margin = self.likeness.length // 2
-            pages = votes.groupBy(*DOC_KEY, _page("id", "tag", "start").alias("page")).agg(
+            pages = votes.groupBy(*DOC_KEY, "page").agg(
                 F.expr(f"greatest(min(start) - {margin}, 0) AS start"),
                 F.expr(f"max(end) + {self.min_words - 1 + margin} AS end"),
                 F.expr("sort_array(collect_set(source)) AS sources"),
@@ -131,69 +122,6 @@ class PassageDedup:
         by_document = placed.groupBy(DOC_KEY).agg(F.expr(f"collect_list({page}) AS pages"))
         return workspace.keep(by_document), n_words
 
-    def _votes(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        """The spans of :meth:`_join_intervals`, from the windows that several documents share."""
-        n_tokens = text_bytes(texts) // BYTES_PER_WORD
-        n_windows = 2 * self.n_hashes * n_tokens // self.likeness.length
-        windows = workspace.keep(repeated_entries(texts, WINDOW, n_windows, self._windows))
-        heads = windows.groupBy("key").agg(
-            F.expr("min(struct(id, tag, start)) AS head"), F.expr("max(struct(id, tag)) AS last")
-        )
-        heads = heads.where("head.id != last.id OR head.tag != last.tag")
-        heads = heads.select("key", _page("head.id", "head.tag", "head.start").alias("source"))
-        pointing = lookup(windows, workspace.keep(heads), "key").repartition(*DOC_KEY)
-        return pointing.sortWithinPartitions(*DOC_KEY, "source", "key", "start").mapInArrow(
-            lambda batches: map(self._join_intervals, whole_groups(batches, DOC_KEY, 2**16)),
-            VOTES_SCHEMA,
-        )
-
-    def _windows(self, block: pa.RecordBatch) -> np.ndarray:
-        """The :data:`WINDOW` entries of a block of texts."""
-        tokens, offsets = Texts.of(block["text"]).lower().split().shingles(self.shingle_words)
-        found, length = [], self.likeness.length
-        for seed in scramble(np.arange(1, self.n_hashes + 1, dtype=np.uint64)):
-            hashes = scramble(tokens ^ seed)
-            windows = compact_windows(hashes, offsets, length)
-            found.append(np.vstack([windows, hashes.view(np.int64)[windows[1]]]))
-        found = np.hstack(found)
-        left, center, right, keys = found[:, np.argsort(found[1])]
-        rows = np.searchsorted(offsets, center, "right") - 1
-        return entries_of(
-            WINDOW,
-            key=keys,
-            **{name: block[name].to_numpy()[rows] for name in DOC_KEY},
-            start=np.maximum(left, center - length + 1) - offsets[rows],
-            end=np.minimum(center, right - length) + 1 - offsets[rows],
-        )
-
-    def _join_intervals(self, windows: pa.Table) -> pa.RecordBatch:
-        """Where enough windows overlap: with any sources, as a null, and with each ``source``.
-
-        The windows of one hash function are disjoint, so overlapping intervals are votes. The
-        spans are divided where a new page begins.
-        """
-        names = *DOC_KEY, "source", "key", "start", "end"
-        columns = [windows[name].to_numpy() for name in names]
-        # A window that equals the one before comes from a repeated row, and must not vote again.
-        ids, tags, sources, _, *edges = (column[run_starts(*columns)] for column in columns)
-        votes = []
-        for group in ([ids, tags], [ids, tags, sources]):
-            is_first = run_starts(*group)
-            groups, starts, ends = overlaps(np.cumsum(is_first) - 1, *edges, self.min_votes)
-            first_pages = starts // STARTS_PER_PAGE
-            n_pages = (ends - 1) // STARTS_PER_PAGE - first_pages + 1
-            rows = np.flatnonzero(is_first)[groups].repeat(n_pages)
-            origins = ranges(first_pages, n_pages) * STARTS_PER_PAGE
-            spans = {
-                "id": ids[rows],
-                "tag": tags[rows],
-                "start": np.maximum(starts.repeat(n_pages), origins),
-                "end": np.minimum(ends.repeat(n_pages), origins + STARTS_PER_PAGE),
-                "source": pa.array(sources[rows], mask=np.full(len(rows), not votes)),
-            }
-            votes.append(pa.record_batch(spans))
-        return pa.concat_batches(votes)
-
     def _cut_pages(self, texts: DataFrame) -> DataFrame:
         """A row with the tokens of each of the texts' ``pages``."""
 
@@ -221,12 +149,9 @@ class PassageDedup:
             f"{PAGE_SCHEMA}, page bigint, sources array<bigint>",
         )
 
-    def _search_bags(self, pages: DataFrame, n_bags: int) -> DataFrame:
-        """The pages with the ``passages`` that their bags prove, and the words that are ``gone``."""
-        invited = pages.selectExpr("bag AS host", "explode(sources) AS page").distinct()
-        guests = lookup(invited, pages, "page").where("host != bag").withColumn("bag", F.col("host"))
-        members = pages.unionByName(guests.drop("host", "sources"), allowMissingColumns=True)
-        members = members.repartitionById(tasks_for(pages.sparkSession, n_bags), "bag")
+    def _search_bags(self, members: DataFrame, n_bags: int) -> DataFrame:
+        """The pages with the ``passages`` that their bags prove, and which words are ``gone``."""
+        members = members.repartitionById(tasks_for(members.sparkSession, n_bags), "bag")
 
         def search(batches: Batches) -> Batches:
             for _, runs in groupby(in_runs(batches, "bag"), key=lambda run: run[0]):
@@ -251,9 +176,11 @@ class PassageDedup:
         return searched.append_column("passages", pages.passages()).filter(~is_guest).to_batches()
 
 
-def _page(doc: str, tag: str, start: str) -> Column:
-    """The name of the page in which a passage starts."""
-    return F.xxhash64(doc, tag, F.expr(f"{start} DIV {STARTS_PER_PAGE}"))
+def _guests(pages: DataFrame, workspace: Workspace) -> DataFrame:
+    """A copy of a page, without its ``sources``, for each other bag in which it is elected."""
+    invited = pages.selectExpr("bag AS host", "explode(sources) AS page").distinct()
+    guests = lookup(invited, pages.drop("sources"), "page").where("host != bag")
+    return workspace.keep(guests.drop("bag").withColumnRenamed("host", "bag"))
 
 
 def _cut(batches: Batches) -> Batches:

@@ -118,7 +118,7 @@ def deduplicated(spark, rows: list[tuple], **settings) -> dict:
 def test_each_long_subsequence_is_in_one_window_with_its_min_hash(texts, min_length):
     hashes = np.array([value << 40 for text in texts for value in text], np.uint64)
     offsets = np.cumsum([0, *map(len, texts)])
-    left, center, right = compact_windows(hashes, offsets, min_length)
+    _, left, center, right = compact_windows(hashes[None], offsets, min_length)
     for low, high in zip(offsets, offsets[1:]):
         for start, end in combinations(range(low, high + 1), 2):
             if end - start >= min_length:
@@ -167,7 +167,8 @@ def test_the_search_takes_just_the_words_that_trying_every_range_does(target, so
 def test_every_edit_of_one_word_in_fifty_is_found(spark):
     texts = [prose(n, 50).split() for n in range(50)]
     rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
-    rows += [(50 + n, " ".join([*text[:n], "other", *text[n + 1 :]])) for n, text in enumerate(texts)]
+    for n, words in enumerate(texts):
+        rows.append((50 + n, " ".join([*words[:n], "other", *words[n + 1 :]])))
     gone = deduplicated(spark, rows)
     for n in range(50):
         assert gone[50 + n] == set(range(n + 1 if n < 5 else 0, n if n >= 45 else 50))
