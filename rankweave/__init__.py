@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from rankweave.errors import BadInputError, DivergedError, NotConvergedError, ResumeError
 from rankweave.jobs.factorize import evaluate_export, export_factors, factorize_files
 from rankweave.model import FactorModel
+from rankweave.operators.allocation import allocate
 from rankweave.operators.evaluation import rmse, total_loss
 from rankweave.operators.ratings import usable_ratings
 from rankweave.operators.recommendation import best_items, best_users, nearest_neighbors
@@ -14,22 +15,28 @@ from rankweave.operators.scoring import predict
 from rankweave.session import build_session
 from rankweave.sources.models import load_model, save_model
 from rankweave.sources.rating_files import read_ratings
+from rankweave.training.blending import Blend, Member
 from rankweave.training.config import TrainingConfig
+from rankweave.training.explanation import explain
 from rankweave.training.resumable import SavedRun
 from rankweave.training.sgd import fit
 
 __all__ = [
     "BadInputError",
+    "Blend",
     "DivergedError",
     "FactorModel",
+    "Member",
     "NotConvergedError",
     "ResumeError",
     "SavedRun",
     "TrainingConfig",
+    "allocate",
     "best_items",
     "best_users",
     "build_session",
     "evaluate_export",
+    "explain",
     "export_factors",
     "factorize_files",
     "fit",
