@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankweave.llm.corpus import doc_id, group_key, in_text_session, join_groups, per_text, whole_row
+from rankweave.llm.corpus import (
+    DOC_KEY,
+    doc_id,
+    doc_key,
+    group_key,
+    in_text_session,
+    join_few,
+    join_groups,
+    per_text,
+    whole_row,
+)
 from rankweave.llm.kernels.runs import count_per_group, owners
 from rankweave.llm.kernels.text import LINE_CLASSES, WHITESPACE, Texts, Words
 from rankweave.storage import materialize
@@ -89,18 +99,20 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps. Measuring twice saves shuffling the texts."""
-    limits = learn_limits(sketch_signals(measure(docs), rules), rules)
-    return _judged(measure(docs, whole_row()), limits, rules).where("kept").select("row.*")
+    """The rows that :func:`judge_quality` keeps, with all their columns."""
+    key, measured = [*DOC_KEY, "group"], materialize(measure(docs, *doc_key()))
+    judged = _judged(measured, learn_limits(sketch_signals(measured, rules), rules), rules)
+    rejected = materialize(judged.where("NOT kept").select(key).distinct())
+    rows = docs.select(whole_row(), *doc_key(), group_key(*_group()).alias("group"))
+    return join_few(rows, rejected, key, "anti").select("row.*")
 
 
 def measure(docs: DataFrame, *carried: Column) -> DataFrame:
     """``lang``, ``source``, the ``carried`` columns and the :data:`MEASURES` of each text."""
     result_type = f"struct<{', '.join(f'{name}: bigint' for name in MEASURES)}>"
     measures = per_text(_measure_texts, result_type).alias("measures")
-    group = (F.col(name).cast("string").alias(name) for name in ("lang", "source"))
-    docs = in_text_session(docs)
-    return docs.select(*group, *carried, measures).select("*", "measures.*").drop("measures")
+    measured = in_text_session(docs.select(*_group(), *carried, measures))
+    return measured.select("*", "measures.*").drop("measures")
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -128,6 +140,10 @@ def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> D
     return materialize(trusted.groupBy("lang", "source").agg(*narrowest))
 
 
+def _group() -> list[Column]:
+    return [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
+
+
 def _fences(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     """The size and limits of each sketch. A window holds one sketch: some hundred buckets."""
     sketch = Window.partitionBy("scope", "signal")
