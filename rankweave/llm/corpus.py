@@ -64,20 +64,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of each document whose :data:`DOC_KEY` is listed."""
-    rows = docs.select(whole_row(), *doc_key()).dropDuplicates(DOC_KEY)
-    return rows.join(keys, DOC_KEY, "semi").select("row.*")
-
-
 def sift(rows: DataFrame, table: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key a stored table may list, and the rest, parted without a shuffle.
 
-    The keys go to the rows as a Bloom filter. If that is too large to broadcast, every row counts
-    as one that may be listed.
+    The keys go to the rows as a Bloom filter. If that is too large to broadcast, or most rows are
+    listed anyway, every row counts as one that may be listed.
     """
-    n_words = 1 + table.count() // KEYS_PER_FILTER_WORD
-    if not joins.fits_broadcast(n_words, 2):
+    n_words = 1 + (n_keys := table.count()) // KEYS_PER_FILTER_WORD
+    if not joins.fits_broadcast(n_words, 2) or 2 * n_keys > rows.count():
         return rows, rows.limit(0)
 
     def hashed(side: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ lossless filters decide which sets are planted in it and which trees they meet:
 1. Equal texts are one set. A set with too many shingles of its own is similar to no other, which
    a part of its shingles is enough to prove. Most documents end here.
 2. The other sets are ordered by min-hash, which brings similar ones together, and cut into trees.
-3. With tokens ordered from rare to common, similar sets share a token among their first few
-   (Xiao, Wang, Lin and Yu, WWW 2008). A set visits only the trees that have such a token.
+3. A set visits only the trees that could hold a similar one (:mod:`~rankweave.llm.tree_routing`).
 4. The visitors of a tree form trees themselves, and dual traversal finds the links.
 
 Shingles are compared by their 64-bit hashes.
@@ -18,16 +17,25 @@ Shingles are compared by their 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankweave.kernels.arrays import Batches, flatten, in_runs, in_slices
-from rankweave.llm.corpus import DOC_KEY, Workspace, keep_documents, keyed_texts, per_text
+from rankweave.kernels.arrays import Batches, flatten, in_slices
+from rankweave.llm import tree_routing as routing
+from rankweave.llm.corpus import (
+    DOC_KEY,
+    Workspace,
+    doc_key,
+    join_few,
+    keyed_texts,
+    per_text,
+    sift,
+    whole_row,
+)
 from rankweave.llm.exchange import Exchange, entries_of
 from rankweave.llm.kernels.runs import count_per_group, offsets_of, owners, run_starts
 from rankweave.llm.kernels.signature_tree import Nodes, similar_pairs
@@ -81,7 +89,11 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row for each component, that of its first document, with all its columns."""
-        return keep_documents(docs, self._members(docs, False).where("is_first"))
+        members = self._members(docs, False).groupBy(*DOC_KEY, "is_first").count()
+        exceptions = materialize(members.where("NOT is_first OR count > 1"))
+        doubtful, others = sift(docs.select(whole_row(), *doc_key()), exceptions, DOC_KEY)
+        kept = doubtful.join(exceptions.where("NOT is_first"), DOC_KEY, "anti")
+        return kept.dropDuplicates(DOC_KEY).unionByName(others).select("row.*")
 
     def _members(self, docs: DataFrame, count_links: bool) -> DataFrame:
         texts = keyed_texts(docs)
@@ -152,7 +164,7 @@ class JaccardJoin:
         by_text = Exchange.sized(spark, OWNED_COUNT, n_entries, _one_per_text)
         shingles = by_shingle.send_texts(texts, emit)
         counts = by_text.send(shingles, lambda rows: map(_credit_owners, by_shingle.open(rows)))
-        alone = F.col("size") - F.col("n_owned") < _least_overlap(self.threshold)
+        alone = F.col("size") - F.col("n_owned") < routing.least_overlap(self.threshold)
         return by_text.receive(counts, _totals).where(alone).selectExpr("key AS tag", "size")
 
     def _sets(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -161,19 +173,23 @@ class JaccardJoin:
             return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.view(np.int64))
 
         wanted = nodes.select("first.id", "tag", "node", "n_rows")
-        tokens = per_text(shingles, "array<bigint>").alias("tokens")
-        sets = texts.dropDuplicates(DOC_KEY).join(wanted, DOC_KEY).select("node", "n_rows", tokens)
+        chosen = join_few(texts, wanted, DOC_KEY).dropDuplicates(DOC_KEY)
+        sets = chosen.select("node", "n_rows", per_text(shingles, "array<bigint>").alias("tokens"))
         return sets.withColumn("size", F.size("tokens"))
 
     def _shared_tokens(self, sets: DataFrame, workspace: Workspace) -> DataFrame:
         """The sets that can still link, reduced to the tokens that others have, rarest first."""
         postings = sets.select("node", F.explode("tokens").alias("token"))
-        shared = workspace.keep(postings.groupBy("token").count().where("count > 1"))
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-        counted = lookup(postings, shared, "token").repartition("node")
-        reduced = counted.groupBy("node").agg(rarest_first.alias("tokens"))
+        keys = postings.groupBy("token").agg(routing.token_key().alias("key"), F.expr("count(*) n"))
+        shared = lookup(postings, workspace.keep(keys.where("n > 1").drop("n")), "token")
+        rarest_first = F.expr("sort_array(collect_list(struct(key, token))) AS listed")
+        reduced = shared.repartition("node").groupBy("node").agg(rarest_first)
+        reduced = reduced.selectExpr("node", "listed.token AS tokens", "listed.key AS keys")
         reduced = reduced.join(sets.drop("tokens"), "node")
-        return workspace.keep(reduced.where(F.size("tokens") >= _least_overlap(self.threshold)))
+        reduced = reduced.where(F.size("tokens") >= routing.least_overlap(self.threshold))
+        prefix = routing.prefix_keys(F.col("keys"), self.threshold).alias("prefix")
+        n_own = F.expr("size - size(tokens) AS n_own")
+        return workspace.keep(reduced.select("*", prefix, n_own).drop("keys"))
 
     def _link(self, sets: DataFrame, count_links: bool, workspace: Workspace) -> DataFrame:
         """``(node, label, n_links)``, where connected sets have the same label.
@@ -183,9 +199,9 @@ class JaccardJoin:
         group of near copies does not cost the square of its size.
         """
         sets = sets.withColumn("label", F.col("node"))
-        for route in [self._all_visits] if count_links else [self._scouting, self._all_visits]:
+        for route in [routing.scouting_visits] * (not count_links) + [routing.all_visits]:
             forest = workspace.keep(self._plant(sets))
-            visits = workspace.keep(route(forest).select("node", "tree").distinct())
+            visits = workspace.keep(route(forest, self.threshold, workspace).distinct())
             found = workspace.keep(self._traverse(forest, visits))
             roots = component_roots(found.where("n_links IS NULL").select("a", "b"), workspace)
             sets = renamed(forest.select(sets.columns), "label", workspace.keep(roots))
@@ -201,52 +217,13 @@ class JaccardJoin:
         middle = F.expr(f"(place + weight div 2) div {self.tokens_per_tree}")
         return number_rows(sets, order, "place", weight="weight").rows.withColumn("tree", middle)
 
-    def _prefixes(self, forest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The tokens by which a set seeks smaller sets, and those by which larger ones find it."""
-
-        def prefix(overlap: Fraction) -> DataFrame:
-            length = F.greatest(F.size("tokens") - _least_overlap(overlap) + 1, F.lit(0))
-            token = F.explode(F.slice("tokens", 1, length.cast("int"))).alias("token")
-            n_shared = F.size("tokens").alias("n_shared")
-            return forest.select("node", "label", "tree", "size", n_shared, token)
-
-        return prefix(self.threshold), prefix(2 * self.threshold / (1 + self.threshold))
-
-    def _scouting(self, forest: DataFrame) -> DataFrame:
-        """Every set visits its own tree, and that of its likeliest partner.
-
-        That is the candidate with the fewest tokens of its own, as the original of copies has.
-        """
-        seeking, findable = self._prefixes(forest)
-        hubs = findable.groupBy("token").agg(F.expr("min(struct(size - n_shared, tree)) AS hub"))
-        away = lookup(seeking, hubs, "token").groupBy("node").agg(F.expr("min(hub).tree"))
-        return forest.select("node", "tree").union(away)
-
-    def _all_visits(self, forest: DataFrame) -> DataFrame:
-        """Every set visits each tree in which a set with another label could be linked with it."""
-        seeking, findable = self._prefixes(forest)
-        homes = findable.groupBy("token", "tree").agg(
-            F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
-            F.expr("min(size) AS smallest"),
-        )
-        kinds = homes.groupBy("token", "only_label").agg(F.expr("min(smallest) AS smallest"))
-        foreign = ~F.col("label").eqNullSafe(F.col("only_label"))
-        within_reach = F.expr(
-            f"n_shared * {self.threshold.denominator}L "
-            f">= (size + smallest - n_shared) * {self.threshold.numerator}L"
-        )
-        calls = seeking.drop("tree").join(kinds, "token").where(foreign & within_reach)
-        address = F.struct("token", "only_label").alias("address")
-        calls = calls.select("node", "size", "n_shared", address)
-        return calls.join(homes.select("tree", "smallest", address), "address").where(within_reach)
-
     def _traverse(self, forest: DataFrame, visits: DataFrame) -> DataFrame:
         """Edges ``(a, b)`` between labels, and rows with a share of the ``n_links`` of node ``a``.
 
         A tree with many visitors is copied to several tasks, which each receive a part of them.
         """
         n_copies = F.ceil(F.count("*") / VISITORS_PER_TASK).alias("n_copies")
-        loads = visits.groupBy("tree").agg(n_copies)
+        loads, forest = visits.groupBy("tree").agg(n_copies), forest.drop("prefix")
         hosts = forest.join(loads, "tree").selectExpr(
             "*", "explode(sequence(0, n_copies - 1)) AS copy", "0 AS visiting"
         )
@@ -260,11 +237,6 @@ class JaccardJoin:
         )
 
 
-def _least_overlap(share: Fraction) -> Column:
-    """``size`` times a share, rounded up."""
-    return F.expr(f"(size * {share.numerator}L + {share.denominator - 1}) div {share.denominator}")
-
-
 def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     tokens, offsets = texts.lower().split().shingles(width)
     for part in np.split(tokens, offsets[1:-1]):
@@ -309,14 +281,9 @@ def _totals(bucket: np.ndarray) -> pa.RecordBatch:
 
 def _meet(batches: Batches, threshold: Fraction) -> Batches:
     """Build each host tree once, and join it with one tree of visitors after another."""
-    runs = in_runs(batches, "tree", "copy", "visiting")
-    for (*_, visiting), parts in groupby(runs, key=lambda run: run[0]):
-        parts = (rows for _, rows in parts)
-        if not visiting:
-            hosts = pa.concat_batches(list(parts))
-            vocabulary = np.sort(pc.unique(pc.list_flatten(hosts["tokens"])).to_numpy())
-            host_leaves = _leaves(hosts, vocabulary)
-            continue
+    for hosts, parts in routing.meetings(batches, "tree"):
+        vocabulary = np.sort(pc.unique(pc.list_flatten(hosts["tokens"])).to_numpy())
+        host_leaves = _leaves(hosts, vocabulary)
         for guests in in_slices(parts, min(VISITORS_PER_TREE, 1 + VISITOR_BITS // len(vocabulary))):
             pairs = similar_pairs(_leaves(guests, vocabulary), host_leaves, threshold)
             yield from _summarize(guests, hosts, *pairs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ import numpy as np
 
 FAN_OUT = 4
 WORDS_PER_STEP = 2**17
+PARITY_WORDS = 16
+PAIRS_PER_STEP = 2**15
 
 
 class Nodes(NamedTuple):
@@ -77,6 +80,38 @@ def similar_pairs(left: Nodes, right: Nodes, threshold: Fraction) -> tuple[np.nd
     return a[open_pairs], b[open_pairs]
 
 
+def parity_bitmaps(tokens: np.ndarray, rows: np.ndarray, n_sets: int) -> np.ndarray:
+    """Each token flips one bit, so two bitmaps differ in no more bits than their sets in tokens."""
+    bitmaps = np.zeros(n_sets * PARITY_WORDS, np.uint64)
+    masks = np.uint64(1) << (tokens % 64).astype(np.uint64)
+    np.bitwise_xor.at(bitmaps, rows * PARITY_WORDS + tokens // 64 % PARITY_WORDS, masks)
+    return bitmaps.reshape(-1, PARITY_WORDS)
+
+
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, left_allowances: np.ndarray, right_allowances: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of parity bitmaps that differ in no more bits than their allowances add up to.
+
+    Unrelated bitmaps differ in half their bits, so they are folded to four times the allowance.
+    """
+    n_words = PARITY_WORDS
+    while n_words > 1 and 8 * n_words >= left_allowances.max() + right_allowances.max():
+        n_words //= 2
+    left, right = (
+        np.bitwise_xor.reduce(side.view(np.uint64).reshape(len(side), -1, n_words), axis=1).T.copy()
+        for side in (left, right)
+    )
+    step = 1 + PAIRS_PER_STEP // right.shape[1]
+    for first in range(0, left.shape[1], step):
+        room = left_allowances[first : first + step, None] + right_allowances
+        for ours, theirs in zip(left, right):
+            room -= np.bitwise_count(ours[first : first + step, None] ^ theirs)
+        if room.max() >= 0:
+            rows, columns = np.nonzero(room >= 0)
+            yield first + rows, columns
+
+
 def _shared_bits(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     counts = np.empty(len(a), np.int64)
     step = 1 + WORDS_PER_STEP // left.shape[1]

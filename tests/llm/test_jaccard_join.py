@@ -1,5 +1,6 @@
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import duckdb
 import numpy as np
@@ -7,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankweave.llm import jaccard_join, queries
+from rankweave.llm import jaccard_join, queries, tree_routing
 from rankweave.llm.jaccard_join import JaccardJoin
 from rankweave.llm.kernels import signature_tree
-from rankweave.llm.kernels.signature_tree import Nodes, similar_pairs
+from rankweave.llm.kernels.signature_tree import Nodes, close_pairs, parity_bitmaps, similar_pairs
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import corpus, edited, odd_rows, prose, shingles_of, words_of
 
@@ -45,6 +46,25 @@ def tangled_rows() -> list[tuple]:
     return rows + [(5, prose(0, 120)), (400, prose(0, 120))] + odd_rows()
 
 
+def templated_rows(n_rows: int, n_slots: int, n_choices: int) -> list[tuple]:
+    """Texts of ten-word slots, each filled in one of a few ways, so that no shingle is rare."""
+    slots = [[prose(100 * slot + n, 10) for n in range(n_choices)] for slot in range(n_slots)]
+    return [(n, " ".join(map(Random(n).choice, slots))) for n in range(n_rows)]
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list[tuple[int, int]]:
+    """The numbers of visits and of trees in each pass of the joins that a test runs."""
+    counts, traverse = [], JaccardJoin._traverse
+
+    def counting(self, forest, visits):
+        counts.append((visits.count(), forest.select("tree").distinct().count()))
+        return traverse(self, forest, visits)
+
+    monkeypatch.setattr(JaccardJoin, "_traverse", counting)
+    return counts
+
+
 def leaves(sets: list[set], vocabulary: np.ndarray, first_label: int) -> Nodes:
     sizes = np.array([len(tokens) for tokens in sets])
     tokens = np.array([token for tokens in sets for token in tokens])
@@ -96,18 +116,47 @@ def test_skipping_connected_sets_loses_no_group(spark, as_if_huge):
         pytest.param(lambda text, n: f"{text} {prose(n, n // 20)}", 980, id="ever longer tails"),
     ],
 )
-def test_a_large_group_takes_few_visits_per_document(spark, monkeypatch, variant, n_linked):
-    n_visits, traverse = [], JaccardJoin._traverse
-
-    def counting(self, forest, visits):
-        n_visits.append(visits.count())
-        return traverse(self, forest, visits)
-
-    monkeypatch.setattr(JaccardJoin, "_traverse", counting)
+def test_a_large_group_takes_few_visits_per_document(spark, passes, variant, n_linked):
     docs = corpus(spark, [(n, variant(prose(0, 150), n)) for n in range(1500)])
     groups = JaccardJoin(tokens_per_tree=4000).groups(docs).select("doc_id", "component_id")
     assert_same_rows(groups, [(n, 0 if n < n_linked else n) for n in range(1500)])
-    assert sum(n_visits) < 3 * 1500
+    assert sum(n_visits for n_visits, _ in passes) < 3 * 1500
+
+
+@given(*[st.lists(st.sets(st.integers(-2000, 2000), max_size=60), min_size=1, max_size=8)] * 2)
+@settings(deadline=None)
+def test_parity_bitmaps_lose_no_close_pair(left, right):
+    right = [*right, *({*sorted(tokens)[1:], 1} for tokens in left)]
+
+    def bitmaps(sets: list[set]) -> np.ndarray:
+        tokens = np.array([token for tokens in sets for token in tokens], np.int64)
+        return parity_bitmaps(tokens, np.repeat(range(len(sets)), [*map(len, sets)]), len(sets))
+
+    allowed = [np.array([len(tokens) // 7 for tokens in side], np.int32) for side in (left, right)]
+    found = close_pairs(bitmaps(left), bitmaps(right), *allowed)
+    assert {pair for some in found for pair in zip(*some)} >= {
+        (a, b)
+        for a, x in enumerate(left)
+        for b, y in enumerate(right)
+        if len(x ^ y) <= allowed[0][a] + allowed[1][b]
+    }
+
+
+def test_templated_texts_that_do_not_link_visit_hardly_any_tree(spark, passes):
+    groups = JaccardJoin().groups(corpus(spark, templated_rows(4000, 20, 4)))
+    assert groups.where("component_size > 1").count() == 0
+    n_visits, n_trees = passes[-1]
+    assert n_trees >= 16 and n_visits < 4000 * n_trees / 1000
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_in_many_blocks_lose_no_link(spark, monkeypatch, as_if_huge, count_links):
+    monkeypatch.setattr(tree_routing, "SETS_PER_BLOCK", 16)
+    rows = templated_rows(300, 11, 2)
+    expected = [row[: 4 + count_links] for row in by_brute_force(rows)]
+    assert max(row[3] for row in expected) > 16 and len({row[2] for row in expected}) > 20
+    groups = JaccardJoin(tokens_per_tree=2000).groups(corpus(spark, rows), count_links)
+    assert_same_rows(groups, expected)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
