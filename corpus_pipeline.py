@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return rows of ``docs``.
+the last return rows of ``docs``, with any extra columns as they were, whatever their names. Every
+stage reads whole texts of any length, and gives an empty table for an empty one.
 """
 
 from dataclasses import replace
@@ -18,28 +19,48 @@ from rankweave.storage import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or outliers for their language and source."""
+    """Drop documents that are too short, repetitive, or outliers for their language and source.
+
+    Null and empty texts are too short. A null language or source is a group like any other, a value
+    right at a limit stays, and repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ at most in white space."""
+    """Keep the first of the documents that differ at most in white space.
+
+    A null text equals an empty one. The smallest id stays, with null as the largest, and of rows
+    that tie on it, repeated ones included, the first in the table.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by similar five-word shingles."""
+    """Keep the first document of each group that is linked by similar five-word shingles.
+
+    Null and empty texts are linked with nothing. Null ids come last, texts that tie on their id go
+    by their hash, and of repeated rows one stays.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents to the target weights, in one epoch so that no copies come back."""
+    """Select documents to the target weights, in one epoch so that no copies come back.
+
+    A null or empty text counts one token, and a null language or source weighs 1. Repeated rows tie
+    in the seeded order and are taken together. The document that fills a budget is taken whole.
+    """
     n_tokens = load_vocabulary(spark).count()
     return Mixture.plan(docs, n_tokens, replace(RECIPE, max_epochs=1)).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces, each with its token ids and its place in a sequence."""
+    """Cut the documents into pieces, each with its token ids and its place in a sequence.
+
+    A null or empty text is just the end id, and a long one fills several sequences. Every row is
+    packed, also with a null or repeated id. Ties go by a seeded order; other columns are ignored.
+    """
     return describe_pieces(pack_documents(docs, load_vocabulary(spark)), "ids")
 
 

@@ -1,7 +1,10 @@
 import pytest
 
 import corpus_pipeline
-from rankweave.llm.queries import read_corpus
+from rankweave.llm import queries
+from rankweave.llm.corpus import DOC_KEY, join_few, keyed_texts, sift
+from rankweave.llm.jaccard_join import JaccardJoin
+from rankweave.llm.substring_dedup import PassageDedup
 from rankweave.llm.suffix_dedup import remove_repeats
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import corpus, edited, odd_rows, prose
@@ -35,15 +38,44 @@ def test_each_stage_removes_its_own_cases_and_passes_whole_rows_on(spark, tmp_pa
         assert set(rows_of(results[name])) <= set(rows_of(docs))
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_the_session_is_left_alone(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    spark = spark.newSession()
+    before = spark.conf.getAll
+    for query in (corpus_pipeline.run, queries.predict_languages, queries.remove_repeated_bytes):
+        assert rows_of(query(spark, str(tmp_path))) == []
+    assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("every_stages", [3, 4])
-def test_lost_shuffle_output_changes_no_result(spark, small_dir, every_stages):
-    docs = read_corpus(spark, small_dir).repartition(5, "source")
-    expected = rows_of(remove_repeats(docs))
+def test_only_a_few_unlisted_texts_take_part_in_a_join(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = keyed_texts(corpus(spark, [(n, str(n)) for n in range(5000)]))
+    table = texts.where("doc_id % 10 = 0").select(*DOC_KEY, texts.text.alias("listed"))
+    likely, others = sift(texts, table, DOC_KEY)
+    assert 500 <= likely.count() == 5000 - others.count() < 750
+    for how in ("inner", "left", "anti"):
+        expected = rows_of(texts.join(table, DOC_KEY, how))
+        assert_same_rows(join_few(texts, table, DOC_KEY, how), expected)
+
+
+@pytest.mark.parametrize(
+    "operator, every_stages",
+    [
+        (remove_repeats, 3),
+        (remove_repeats, 4),
+        (JaccardJoin().groups, 7),
+        (PassageDedup(words_per_bag=2000).remove_passages, 7),
+    ],
+)
+def test_lost_shuffle_output_changes_no_result(spark, small_dir, operator, every_stages):
+    docs = queries.read_corpus(spark, small_dir).repartition(5, "source")
+    expected = rows_of(operator(docs))
     with losing_shuffle_output(spark, every_stages):
-        found = rows_of(remove_repeats(docs))
+        found = rows_of(operator(docs))
     assert sorted(found, key=lambda row: row[0]) == sorted(expected, key=lambda row: row[0])
+
+
+def test_lost_shuffle_output_changes_no_exact_copy(spark, small_dir):
+    expected = rows_of(queries.find_exact_copies(spark, small_dir))
+    with losing_shuffle_output(spark, every_stages=5):
+        assert_same_rows(queries.find_exact_copies(spark, small_dir), expected)
