@@ -9,10 +9,12 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 import regex
 
 from rankweave.llm.kernels import name_words as lists
 from rankweave.llm.kernels.name_words import FEMALE, MALE, UNKNOWN
+from rankweave.llm.kernels.runs import owners
 from rankweave.llm.kernels.text import Texts
 
 # What the text alone says about a word of a span.
@@ -131,18 +133,17 @@ class NameReader:
             first_sure = 0 if span.words[0][2].isupper() and values[1] in self._genders else n_words
         else:
             first_sure = next((n for n in full[:-1] if values[n] in self._genders), n_words)
-        if not full or first_sure == n_words and (
-            n_words < len(values)
-            or len(full) > MAX_NAME_WORDS
-            or all(word.isupper() for *_, word in span.words)
-            or AFTER_ARTICLE.match(text, origin)
-        ):
+        # A single letter can be a sentence by itself.
+        is_supported = bool(span.cue) or any(len(x) == 1 for x in values[bool(opens_sentence) :])
+        is_thing = n_words < len(values) or AFTER_ARTICLE.match(text, origin)
+        is_heading = len(full) > MAX_NAME_WORDS or all(word.isupper() for *_, word in span.words)
+        may_be_name = len(full) + is_supported > 1 and not (is_thing or is_heading)
+        if not full or first_sure == n_words and not may_be_name:
             return
+
         # In a heading, the capitals go on after the name.
         sure = [n for n in full if n >= first_sure]
         sure = range(first_sure, n_words if len(sure) <= MAX_NAME_WORDS else sure[1] + 1)
-        # A single letter can be a sentence by itself.
-        is_supported = bool(span.cue) or any(len(x) == 1 for x in values[bool(opens_sentence) :])
         family = full[0] if span.is_inverted else full[-1]
         for n in range(bool(opens_sentence and first_sure == 1 and len(values[0]) > 1), n_words):
             is_listed = values[n] in self._genders or values[n] in lists.WORDLIKE_NAMES
@@ -186,11 +187,19 @@ def is_capital_telling(text: str, start: int, end: int) -> bool:
 
 
 def count_uses(texts: Texts) -> Iterator[tuple[str, int, int]]:
-    """Each spelling, with all its uses and its everyday ones: in lower case or after an article."""
-    distinct, codes = texts.split(LETTER_CLASSES).encode()
-    words = [word.decode(errors="replace") for word in Texts.of(distinct).each()]
+    """Each spelling, the texts that use it, and those that do so in lower case or after an article.
+
+    A text counts once, so one that keeps repeating a phrase cannot outvote the others.
+    """
+
+    def n_texts(places: np.ndarray | slice) -> list[int]:
+        pairs = pc.unique(owners(found.offsets)[places] << 32 | codes[places]).to_numpy()
+        return np.bincount(pairs % 2**32, minlength=len(words)).tolist()
+
+    distinct, codes = (found := texts.split(LETTER_CLASSES)).encode()
+    words = Texts.of(distinct).decoded()
     is_article = np.array([word.lower() in lists.ARTICLES for word in words], bool)[codes]
     is_article[1:] &= ~np.array([word in lists.PARTICLES for word in words], bool)[codes[:-1]]
-    after_articles = np.bincount(codes[1:][is_article[:-1]], minlength=len(words)).tolist()
-    for word, n_uses, n_after in zip(words, np.bincount(codes).tolist(), after_articles):
+    after_articles = n_texts(np.flatnonzero(is_article[:-1]) + 1)
+    for word, n_uses, n_after in zip(words, n_texts(slice(None)), after_articles):
         yield word, n_uses, n_uses if word.islower() else n_after

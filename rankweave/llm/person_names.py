@@ -12,29 +12,33 @@ in lower case or after an article.
 Both passes over the texts report only words whose hash is set in a bitmap of fixed size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches
-from rankweave.llm.corpus import DOC_KEY, Workspace, per_text, slot_bitmap
+from rankweave.llm.corpus import DOC_KEY, Workspace, per_text, slot_bitmap, text_bytes
+from rankweave.llm.exchange import Entries, Exchange, entries_of
 from rankweave.llm.kernels import names as kernel
 from rankweave.llm.kernels.name_words import WORDLIKE_NAMES
 from rankweave.llm.kernels.names import INITIAL, SURE, UNLISTED
+from rankweave.llm.kernels.runs import run_starts
 from rankweave.llm.kernels.text import Texts, in_blocks
 from rankweave.operators.joins import lookup
 
 WORD_SLOTS = 2**23
 COUNTED_BLOCK_BYTES = 2**22
-# A word is an everyday one if more than this share of its uses are.
+BYTES_PER_TALLY = 256
+# A word is an everyday one if more than this share of the texts that have it use it as such.
 EVERYDAY_SHARE = 0.2
 
-USE = [("start", pa.int32()), ("end", pa.int32()), ("entity", pa.string()), ("tells", pa.bool_())]
+TALLY = np.dtype([("key", "i8"), ("n_uses", "i8"), ("n_everyday", "i8")])
+USE = pa.struct({"start": pa.int32(), "end": pa.int32(), "entity": pa.utf8(), "tells": pa.bool_()})
 USES_TYPE = "array<struct<start: int, end: int, entity: string, tells: boolean>>"
 
 
@@ -45,25 +49,25 @@ class NameFinder:
     digest: Callable[[str], str]
     seed: int
 
-    def slot(self, value: str) -> int:
-        """The bit of a folded word."""
-        return xxhash.xxh3_64_intdigest(value.encode(), self.seed) % WORD_SLOTS
+    def key(self, value: str) -> int:
+        """The hash of a folded word."""
+        return xxhash.xxh3_64_intdigest(value.encode(), self.seed) >> 1
 
     def mentions(self, spans: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
         """``(id, tag, start, end, kind, shape, entity)`` for every mention of a name or initial.
 
         ``spans`` has those columns for the words that :class:`~kernel.NameReader` found in the
-        texts, and their ``slot``, ``span``, ``standing`` and ``is_supported``.
+        texts, and their ``key``, ``span``, ``standing`` and ``is_supported``.
         """
         columns, words = [*DOC_KEY, "start", "end", "kind", "shape", "entity"], _full_words(spans)
         if words.isEmpty():
             return words.select(columns)
         known = F.expr(f"bool_or(standing != '{UNLISTED}') AS known")
-        evidence = words.groupBy("entity").agg(known)
-        evidence = evidence.join(self._everyday_words(texts, words), "entity", "left").fillna(False)
+        evidence = words.groupBy("entity", "key").agg(known)
+        evidence = evidence.join(self._everyday_words(texts, words), "key", "left").fillna(False)
         wordlike = F.col("entity").isin([*map(self.digest, sorted(WORDLIKE_NAMES))])
         evidence = workspace.keep(evidence.withColumn("everyday", F.col("everyday") | wordlike))
-        named = workspace.keep(_accepted(lookup(spans, evidence, "entity", "left")))
+        named = workspace.keep(_accepted(lookup(spans, evidence.drop("key"), "entity", "left")))
         if named.isEmpty():
             return named.select(columns)
 
@@ -75,45 +79,50 @@ class NameFinder:
         return named.select(columns).union(alone.select(columns))
 
     def _everyday_words(self, texts: DataFrame, words: DataFrame) -> DataFrame:
-        entity_of = self._lookup(words)
+        is_wanted, n_tallies = _key_filter(words), text_bytes(texts) // BYTES_PER_TALLY
 
-        def count(batches: Batches) -> Batches:
+        def count(batches: Batches) -> Entries:
             for block in in_blocks(batches, COUNTED_BLOCK_BYTES):
                 counts = kernel.count_uses(Texts.of(block["text"]))
-                if rows := [(entity, *n) for word, *n in counts if (entity := entity_of(word))]:
-                    yield pa.record_batch([*map(list, zip(*rows))], ["entity", "n", "n_everyday"])
+                tallies = ((self.key(kernel.fold(word)), *numbers) for word, *numbers in counts)
+                yield np.array([tally for tally in tallies if is_wanted(tally[0])], TALLY)
 
-        counts = texts.select("text").mapInArrow(count, "entity string, n long, n_everyday long")
-        is_everyday = f"sum(n_everyday) > {EVERYDAY_SHARE} * sum(n) AS everyday"
-        return counts.groupBy("entity").agg(F.expr(is_everyday))
+        def judge(tallies: np.ndarray) -> pa.RecordBatch:
+            totals, keys = _add_up(tallies)
+            is_everyday = totals["n_everyday"] > EVERYDAY_SHARE * totals["n_uses"]
+            return pa.record_batch({"key": keys, "everyday": is_everyday})
+
+        exchange = Exchange.sized(texts.sparkSession, TALLY, n_tallies, _add_up)
+        return exchange.receive(exchange.send(texts.select("text"), count), judge)
 
     def _uses(self, texts: DataFrame, words: DataFrame) -> DataFrame:
-        entity_of = self._lookup(words)
+        is_wanted, is_always_wanted = _key_filter(words), _key_filter(words.where("NOT everyday"))
+
+        def uses_in(text: str) -> Iterator[tuple]:
+            for start, end in kernel.single_words(text):
+                if is_wanted(key := self.key(value := kernel.fold(text[start:end]))):
+                    tells = kernel.is_capital_telling(text, start, end)
+                    if tells or is_always_wanted(key):
+                        yield start, end, self.digest(value), tells
 
         def find(block: Texts) -> pa.ListArray:
-            cached, decoded = lru_cache(None)(entity_of), block.decoded()
-            uses = (
-                [
-                    (start, end, entity, kernel.is_capital_telling(text, start, end))
-                    for start, end in kernel.single_words(text)
-                    if (entity := cached(text[start:end]))
-                ]
-                for text in decoded
-            )
-            return pa.array(uses, pa.list_(pa.struct(USE)))
+            return pa.array([[*uses_in(text)] for text in block.decoded()], pa.list_(USE))
 
         found = texts.withColumn("uses", per_text(find, USES_TYPE))
         return found.select(*DOC_KEY, F.inline("uses"))
 
-    def _lookup(self, words: DataFrame) -> Callable[[str], str | None]:
-        """The digest of a spelling, unless it is surely none of the words."""
-        bitmap = slot_bitmap(words, WORD_SLOTS).tobytes()
 
-        def entity_of(spelling: str) -> str | None:
-            slot = self.slot(value := kernel.fold(spelling))
-            return self.digest(value) if bitmap[slot // 8] << slot % 8 & 128 else None
+def _key_filter(words: DataFrame) -> Callable[[int], int]:
+    """A test that the ``key`` of all these words passes, and that of few others."""
+    bitmap = slot_bitmap(words.selectExpr(f"int(key % {WORD_SLOTS}) AS slot"), WORD_SLOTS).tobytes()
+    return lambda key: bitmap[key % WORD_SLOTS // 8] & 128 >> key % 8
+
 
-        return entity_of
+def _add_up(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tallies = tallies.take(np.argsort(tallies["key"]))
+    firsts = np.flatnonzero(run_starts(tallies["key"]))
+    sums = {name: np.add.reduceat(tallies[name], firsts) for name in TALLY.names[1:]}
+    return entries_of(TALLY, key=tallies["key"][firsts], **sums), tallies["key"][firsts]
 
 
 def _full_words(spans: DataFrame) -> DataFrame:

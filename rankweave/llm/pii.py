@@ -48,7 +48,7 @@ MENTIONS = pa.list_(
     pa.struct(
         SPAN
         + [(name, pa.string()) for name in ("kept", "shape", "entity", "standing")]
-        + [("is_supported", pa.bool_()), ("span", pa.int32()), ("slot", pa.int32())]
+        + [("is_supported", pa.bool_()), ("span", pa.int32()), ("key", pa.int64())]
     )
 )
 RESULT_SCHEMA = (
@@ -95,7 +95,7 @@ class Pseudonymizer:
         return join_few(texts, edits, DOC_KEY, "left").mapInArrow(self._rewrite, RESULT_SCHEMA)
 
     def _mentions(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        finder = NameFinder(partial(self._digest, "name", ""), int(self._digest("slots")[:16], 16))
+        finder = NameFinder(partial(self._digest, "name", ""), int(self._digest("words")[:16], 16))
         find = partial(self._find, NameReader(self.given_names), finder)
         found = texts.withColumn("found", per_text(find, from_arrow_type(MENTIONS).simpleString()))
         found = workspace.keep(found.select(*DOC_KEY, F.inline("found")).distinct())
@@ -129,7 +129,7 @@ class Pseudonymizer:
 
         def in_span(word: NameWord) -> tuple:
             kind = INITIAL if word.role == INITIAL else "name"
-            evidence = word.standing, word.is_supported, word.span, finder.slot(word.value)
+            evidence = word.standing, word.is_supported, word.span, finder.key(word.value)
             return described(Mention(*word[:2], kind, "", word.value, word.role), evidence)
 
         found = (
