@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from rankweave.kernels.arrays import Batches, in_runs, one_row, rows_of
 from rankweave.llm.corpus import Workspace, in_text_session, tasks_for, whole_text
 from rankweave.llm.kernels import fingerprints as kernel
-from rankweave.llm.kernels.runs import in_sized_tables, run_starts
+from rankweave.llm.kernels.runs import in_sized_tables, offsets_of, run_starts
 from rankweave.llm.kernels.text import Texts
 from rankweave.operators.joins import HotKeys
 from rankweave.storage import materialize
@@ -46,7 +46,9 @@ ENTRIES_PER_BUCKET = 2**21
 MIN_ENTRIES_PER_TASK = 2**14
 
 BLOCK_SCHEMA = "lang string, n_words bigint, words binary"
-# Each binary column but ``phrases`` holds one unsigned 32-bit number per entry.
+# Each binary column but ``phrases`` holds unsigned 32-bit numbers. Most entries count 1, so beside
+# pointers, ``counts`` has only the numbers of those that are marked as ``REPEATED``.
+REPEATED = np.uint32(kernel.MAX_POINTERS)
 POINTER_SCHEMA = "bucket int, block bigint, pointers binary, counts binary"
 ENTRY_SCHEMA = f"{POINTER_SCHEMA}, fingerprints binary"
 PHRASE_SCHEMA = "bucket int, lang string, phrases binary, counts binary"
@@ -184,13 +186,9 @@ def _send_entries(blocks: Batches, max_words: int, n_buckets: int) -> Batches:
     for block in rows_of(blocks):
         salt = xxhash.xxh3_64_intdigest(block["lang"].encode())
         found = kernel.find_phrases(block["words"], max_words, salt)
-        yield _packed(
-            ((found.fingerprints >> 32) * n_buckets >> 32).astype(np.int32),
-            block["block"],
-            pointers=found.pointers,
-            counts=found.counts,
-            fingerprints=found.fingerprints.astype(np.uint32),
-        )
+        buckets = ((found.fingerprints >> 32) * n_buckets >> 32).astype(np.int32)
+        halves = found.fingerprints.astype(np.uint32)
+        yield _packed(buckets, block["block"], found.pointers, found.counts, fingerprints=halves)
 
 
 def _frequent_pointers(batches: Batches, min_count: int) -> Batches:
@@ -198,8 +196,8 @@ def _frequent_pointers(batches: Batches, min_count: int) -> Batches:
     for bucket, tables in _buckets(batches):
         waiting, frequent = [], np.empty(0, np.uint32)
         for table in tables:
-            sizes = pc.binary_length(table["counts"]).to_numpy() // 4
-            arrived = [_numbers(table[name]) for name in ("fingerprints", "pointers", "counts")]
+            sizes = pc.binary_length(table["pointers"]).to_numpy() // 4
+            arrived = [_numbers(table["fingerprints"]), *_pointers_and_counts(table)]
             arrived.append(np.repeat(table["block"].to_numpy(), sizes))
             entries = [np.concatenate(parts) for parts in zip(*waiting, arrived)]
             fingerprints, pointers, counts, blocks = entries
@@ -209,20 +207,21 @@ def _frequent_pointers(batches: Batches, min_count: int) -> Batches:
             reaches = np.add.reduceat(ordered & 2**32 - 1, starts) >= min_count
             frequent = np.union1d(frequent, (ordered[starts[reaches]] >> 32).astype(np.uint32))
             passes = pc.is_in(fingerprints, pa.array(frequent)).to_numpy(zero_copy_only=False)
-            yield _packed(bucket, blocks[passes], pointers=pointers[passes], counts=counts[passes])
+            yield _packed(bucket, blocks[passes], pointers[passes], counts[passes])
             waiting = [[column[~passes] for column in entries]]
 
 
 def _read(block: pa.Table, pointers: pa.Table) -> pa.Table:
     """Replace the pointers into one block by their phrases."""
-    packed = Texts.of(pointers["pointers"].combine_chunks())
-    read = kernel.read_phrases(block["words"][0].as_py(), np.frombuffer(packed.data, np.uint32))
+    places, counts = _pointers_and_counts(pointers)
+    offsets = offsets_of(pc.binary_length(pointers["pointers"]).to_numpy() // 4)
+    read = kernel.read_phrases(block["words"][0].as_py(), places)
     return pa.table(
         {
             "bucket": pointers["bucket"],
             "lang": pa.repeat(block["lang"][0], len(pointers)),
-            "phrases": Texts(read.data, read.offsets[packed.offsets // 4]).column(),
-            "counts": pointers["counts"],
+            "phrases": Texts(read.data, read.offsets[offsets]).column(),
+            "counts": Texts.of_numbers(counts, offsets).column(),
         }
     )
 
@@ -255,14 +254,26 @@ def _by_language(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
         start += group["counts"]
 
 
-def _packed(buckets, blocks, **numbers: np.ndarray) -> pa.RecordBatch:
+def _packed(buckets, blocks, pointers: np.ndarray, counts: np.ndarray, **more) -> pa.RecordBatch:
     """One row for each run of entries with the same bucket and block."""
     buckets, blocks = np.broadcast_arrays(np.int32(buckets), np.int64(blocks))
-    starts = np.flatnonzero(run_starts(buckets, blocks))
+    starts, is_repeated = np.flatnonzero(run_starts(buckets, blocks)), counts > 1
     offsets = np.append(starts, len(blocks))
-    columns = {name: Texts.of_numbers(values, offsets).column() for name, values in numbers.items()}
+    numbers = {
+        "pointers": (pointers | is_repeated * REPEATED, offsets),
+        "counts": (counts[is_repeated], np.flatnonzero(is_repeated).searchsorted(offsets)),
+        **{name: (values, offsets) for name, values in more.items()},
+    }
+    columns = {name: Texts.of_numbers(*parts).column() for name, parts in numbers.items()}
     return pa.record_batch({"bucket": buckets[starts], "block": blocks[starts], **columns})
 
 
+def _pointers_and_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    marked = _numbers(rows["pointers"])
+    counts = np.ones(len(marked), np.uint32)
+    counts[marked >= REPEATED] = _numbers(rows["counts"])
+    return marked & ~REPEATED, counts
+
+
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(Texts.of(column.combine_chunks()).data, np.uint32)

@@ -21,6 +21,7 @@ SEPARATORS = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + b"\n" * len(PIECE_ENDS))
 # An odd base has an inverse modulo 2⁶⁴.
 BASE = 0x9E3779B97F4A7C15
 BYTES_PER_COPY = 2**20
+MAX_POINTERS = 2**31
 
 
 class Occurrences(NamedTuple):
@@ -106,7 +107,7 @@ def _words(block: bytes) -> Words:
 def _fingerprint_runs(words: Words, max_words: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
     """A run's polynomial is the difference of two prefix polynomials, divided by a power."""
     n_words = len(words.starts)
-    if n_words * max_words > 2**32:
+    if n_words * max_words > MAX_POINTERS:
         raise ValueError(f"a stretch of {n_words} words without punctuation is too long")
     powers, inverses = (
         np.cumprod(np.full(n_words, factor, np.uint64)) for factor in (BASE, pow(BASE, -1, 2**64))
