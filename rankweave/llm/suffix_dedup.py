@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, in_slices, in_tables
-from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, keyed_texts, text_bytes
+from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, join_few, keyed_texts, text_bytes
 from rankweave.llm.exchange import Exchange, entries_of, repeated_entries
 from rankweave.llm.kernels.deep_shallow import suffix_ranks
 from rankweave.llm.kernels.runs import merge_spans, ranges, run_starts, scramble
@@ -83,7 +83,7 @@ def remove_repeats(
         spans = f"""transform(suspects, s -> struct(
             s.key, s.periodic, s.start byte_start, s.start + s.n_windows + {min_bytes - 1} byte_end
         )) AS spans"""
-        located = texts.dropDuplicates(DOC_KEY).join(suspects, DOC_KEY)
+        located = join_few(texts, suspects, DOC_KEY).dropDuplicates(DOC_KEY)
         segments = cut_out(located.selectExpr(*DOC_KEY, "text", spans))
         segments = segments.withColumnRenamed("byte_start", "start").drop("byte_end")
         in_buckets = sort_across_tasks(segments, "key", F.xxhash64("text"))
@@ -95,7 +95,7 @@ def remove_repeats(
         fields = product(("suspects", "firsts", "beaten"), ("start", "n_windows"))
         arrays = (f"{name}.{field} AS {name}_{field}" for name, field in fields)
         outcomes = materialize(workspace.keep(outcomes.selectExpr(*DOC_KEY, *arrays)))
-    return texts.join(outcomes, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
+    return join_few(texts, outcomes, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
 
 
 def _by_document(runs: DataFrame, name: str) -> DataFrame:
