@@ -19,9 +19,9 @@ from rankweave.llm.kernels.runs import offsets_of, ranges
 from rankweave.llm.kernels.text import WORD_CLASSES, Texts
 
 ID_TYPE = np.dtype("<u4")
-ENCODER_BLOCK_BYTES = 2**21
+ENCODER_BLOCK_BYTES = 2**20
 WORDS_PER_CALL = 256
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 300_000
 MAX_CACHED_WORD_BYTES = 64
 
 # Latin, Greek and Cyrillic letters that stay one letter when normalized, whatever is beside them.
