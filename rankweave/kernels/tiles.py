@@ -63,6 +63,10 @@ class Run:
         """The waves of the run."""
         return self.front.waves(self.first, self.stops[-1])
 
+    def last_wave(self, stop: int) -> int:
+        """The wave after which every vector has passed a stop."""
+        return self.front.waves(self.first, stop)[-1]
+
     def send_on(self, side: int, held: Held, turn: int, next_turns: np.ndarray) -> Batches:
         """The pieces for vectors that are done with a turn and next used in ``next_turns``."""
         front, latest = self.front, next_turns.max()

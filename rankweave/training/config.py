@@ -58,6 +58,11 @@ class TrainingConfig:
         """The length of the run in strata: each epoch runs every stratum once."""
         return self.epochs * self.num_blocks
 
+    @property
+    def epoch_ends(self) -> range:
+        """How many sub-epochs are done at the end of each epoch."""
+        return range(self.num_blocks, self.sub_epochs + 1, self.num_blocks)
+
     @property
     def order_seed(self) -> int | None:
         """The seed of the visit order, or None if it is not shuffled."""

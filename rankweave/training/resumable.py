@@ -1,11 +1,13 @@
 """Training runs that outlive the application that started them.
 
 A run's folder holds the tiled ratings and one version of the factors per save. A save counts only
-once it is complete, so the run can be killed at any moment.
+once it is complete, so the run can be killed at any moment. Saves are snapshots of the running
+wavefront, and so add no waves.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from rankweave.errors import ResumeError
 from rankweave.model import FactorModel
 from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
-from rankweave.sources.versions import VersionedFolder
+from rankweave.sources.versions import Version, VersionedFolder
 from rankweave.training.config import TrainingConfig
 from rankweave.training.factors import Factors
 from rankweave.training.grid import TileGrid, TileLimits
@@ -94,13 +96,17 @@ class SavedRun:
         save_every = save_every or grid.num_blocks
         rule = self.config.update_rule(grid.n_ratings)
         saved = self.folder.current()
-        factors = Factors(saved.read("pieces"), grid, (self.config.rank,))
-        for first in range(saved.info["sub_epochs_done"], until, save_every):
-            stretch = range(first, min(first + save_every, until))
-            factors = self.tiles.train(factors, rule, stretch).require_finite()
-            self.folder.publish({"pieces": factors.pieces}, sub_epochs_done=stretch.stop)
+        factors, done = self._factors_in(saved), saved.info["sub_epochs_done"]
+        stops = [min(first + save_every, until) for first in range(done, until, save_every)]
+        with closing(self.tiles.snapshots(factors, [rule], done, stops)) as snapshots:
+            for stop, factors in zip(stops, snapshots, strict=True):
+                pieces = factors.require_finite().pieces
+                self.folder.publish({"pieces": pieces}, sub_epochs_done=stop)
         return factors
 
+    def _factors_in(self, save: Version) -> Factors:
+        return Factors(save.read("pieces"), self.tiles.grid, (self.config.rank,))
+
 
 def _fingerprint(ratings: DataFrame) -> str:
     total = "sum(CAST(xxhash64(user_id, item_id, rating) AS decimal(28, 0)))"

@@ -6,7 +6,7 @@ epoch brings it once to each tile that uses it: at most twice the number of rati
 many chunks there are. See :mod:`rankweave.kernels.routing` for the tickets that say when.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,8 +38,9 @@ def train(
     grid: TileGrid,
     run: Run,
     run_wave: Callable[[DataFrame, int], DataFrame],
-) -> list[DataFrame]:
+) -> Iterator[DataFrame]:
     """The pieces at each stop of a run, whose waves ``run_wave`` applies to the pieces due."""
+    stop_after = {run.last_wave(stop): stop for stop in run.stops}
     dispatched = (
         grid.by_page(tickets.unionByName(pieces, allowMissingColumns=True))
         .sortWithinPartitions("kind")
@@ -51,7 +52,8 @@ def train(
         for wave in run.waves:
             if (due := wheel.take(wave)) is not None:
                 wheel.file(run_wave(due, wave), wave + 1)
-        return [materialize(wheel.take(-stop)) for stop in run.stops]
+            if wave in stop_after:
+                yield materialize(wheel.take(-stop_after[wave]))
 
 
 def copies_for_tiles(

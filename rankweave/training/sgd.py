@@ -4,7 +4,7 @@ A run starts from ``start``, with zeros for ids that it lacks, or else from seed
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -103,10 +103,9 @@ def fit_with_losses(
     Training does not pause for that. It leaves a snapshot behind at the end of each epoch, and
     the snapshots are measured together afterwards.
     """
-    epoch_ends = range(config.num_blocks, config.sub_epochs + 1, config.num_blocks)
-    logged = epoch_ends if every_epoch else []
+    logged = config.epoch_ends if every_epoch else []
     with _prepared(ratings, config, start, limits) as (tiles, factors, rule):
-        states = tiles.snapshots(factors, [rule], 0, logged or [config.sub_epochs])
+        states = list(tiles.snapshots(factors, [rule], 0, logged or [config.sub_epochs]))
         losses = tiles.losses(states)
     for state, loss in zip(states, losses):
         state.require_finite(loss)
@@ -120,17 +119,21 @@ def fit_to_convergence(
     loss_ratio: float = 0.9,
     limits: TileLimits = TileLimits(),
 ) -> tuple[Factors, list[ConvergenceStep]]:
-    """Stop once an epoch keeps at least ``loss_ratio`` of the loss, or after ``config.epochs``."""
+    """Stop once an epoch keeps at least ``loss_ratio`` of the loss, or after ``config.epochs``.
+
+    Each epoch is judged by its snapshot while the next is already under way, so the wavefront
+    never drains. What was trained beyond the last snapshot is discarded.
+    """
     with _prepared(ratings, config, start, limits) as (tiles, factors, rule):
         previous, steps = tiles.loss(factors).row_loss, []
-        for epoch in range(config.epochs):
-            factors = tiles.train_epoch(factors, rule, epoch)
-            factors.require_finite(loss := tiles.loss(factors))
-            current = loss.row_loss
-            steps.append(ConvergenceStep(epoch, current, current >= loss_ratio * previous))
-            if steps[-1].converged:
-                break
-            previous = current
+        with closing(tiles.snapshots(factors, [rule], 0, config.epoch_ends)) as epochs:
+            for epoch, factors in enumerate(epochs):
+                factors.require_finite(loss := tiles.loss(factors))
+                current = loss.row_loss
+                steps.append(ConvergenceStep(epoch, current, current >= loss_ratio * previous))
+                if steps[-1].converged:
+                    break
+                previous = current
         return factors, steps
 
 

@@ -12,7 +12,8 @@ thousands of times per epoch, and :mod:`rankweave.training.routing` takes over.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -128,7 +129,8 @@ class TiledRatings:
 
     def train(self, factors: Factors, rule: UpdateRule, sub_epochs: range) -> Factors:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
-        return self.snapshots(factors, [rule], sub_epochs.start, [sub_epochs.stop])[0]
+        (trained,) = self.snapshots(factors, [rule], sub_epochs.start, [sub_epochs.stop])
+        return trained
 
     def train_epoch(self, factors: Factors, rule: UpdateRule, epoch: int) -> Factors:
         """Run all strata of one epoch."""
@@ -137,21 +139,25 @@ class TiledRatings:
 
     def snapshots(
         self, factors: Factors, rules: Sequence[UpdateRule], first: int, stops: Sequence[int]
-    ) -> list[Factors]:
+    ) -> Iterator[Factors]:
         """Train each model by its rule from sub-epoch ``first``; the factors before each stop.
 
-        The wavefront runs on through the ascending ``stops``, so they add no waves.
+        The wavefront runs on through the ascending ``stops``, so they add no waves. Each snapshot
+        is handed out once it is complete, and training waits until the next one is asked for. So a
+        caller can save or measure it, and close the iterator to end the run there.
         """
-        if stops[-1] <= first or not self.grid.n_ratings:
-            return [factors] * len(stops)
+        if max(stops, default=first) <= first or not self.grid.n_ratings:
+            yield from [factors] * len(stops)
+            return
         run = Run(self.grid.front, factors.ranks, rules, first, stops)
         if self.grid.is_routed:
             run_wave = partial(self.run_wave, run)
             states = routing.train(factors.pieces, self.tickets, self.grid, run, run_wave)
         else:
             states = self._train_whole_chunks(factors.pieces, run)
-        spark = factors.pieces.sparkSession
-        return [replace(factors, pieces=in_session(pieces, spark)) for pieces in states]
+        with closing(states):
+            for pieces in states:
+                yield replace(factors, pieces=in_session(pieces, factors.pieces.sparkSession))
 
     def run_wave(self, run: Run, pieces: DataFrame, wave: int) -> DataFrame:
         """The pieces after one wave, which trains those that are due in it."""
@@ -176,7 +182,7 @@ class TiledRatings:
         passes = (states[first : first + per_pass] for first in range(0, len(states), per_pass))
         return [loss for some in passes for loss in self._measure(some)]
 
-    def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> list[DataFrame]:
+    def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
         front, waves, at_stop = run.front, run.waves, {stop: [] for stop in run.stops}
 
         def first_wave(side: int, chunk: int) -> list[int]:
@@ -189,11 +195,12 @@ class TiledRatings:
                 pieces = reduce(partial(self.run_wave, run), stretch, pieces)
                 passed = [stop for stop in run.stops if {*stretch} & {*front.waves(stop - 1, stop)}]
                 saved = materialize(pieces) if passed else scratch.keep_only(pieces)
-                for stop in passed:
-                    at_stop[stop].append(saved.where(f"due = {-stop}"))
                 pieces = saved.where("due >= 0")
                 log.info("trained %d of %d waves", done + len(stretch), len(waves))
-        return [reduce(DataFrame.union, parts) for parts in at_stop.values()]
+                for stop in passed:
+                    at_stop[stop].append(saved.where(f"due = {-stop}"))
+                    if run.last_wave(stop) in stretch:
+                        yield reduce(DataFrame.union, at_stop.pop(stop))
 
     def _measure(self, states: Sequence[Factors]) -> list[Loss]:
         """All tiles run at once, each with copies of its vectors."""

@@ -16,6 +16,7 @@ from rankweave.training import sgd, wheel
 from rankweave.training.config import TrainingConfig
 from rankweave.training.experiments import train_all
 from rankweave.training.grid import TileLimits
+from rankweave.training.resumable import SavedRun
 from rankweave.training.tiles import TiledRatings
 from tests.brute_force import Descent, triples, weight_rows
 from tests.compare import assert_same_rows, rows_of
@@ -69,6 +70,51 @@ def test_a_logged_run_has_no_more_waves_and_no_wave_shuffles_ratings(
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize("limits", [WHOLE, ROUTED])
+def test_saves_add_no_waves_and_outlast_a_crash_in_a_later_epoch(
+    spark, odd_dir, out, calls, monkeypatch, limits
+):
+    config, run_wave = replace(CONFIG, epochs=3), TiledRatings.run_wave
+
+    def failing(tiles, run, pieces, wave):
+        if wave == 8:
+            raise ConnectionError("a crash, made up for this test")
+        return run_wave(tiles, run, pieces, wave)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(TiledRatings, "run_wave", failing)
+        SavedRun.begin(load_ratings(spark, odd_dir), config, out, limits=limits).advance()
+
+    resumed, waves = SavedRun.open(spark, config, out), calls(TiledRatings, "run_wave")
+    assert resumed.sub_epochs_done == 2
+    factors, expected = resumed.advance(), Descent(triples(odd_dir), config).run()
+    assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
+    assert len(waves) == len(factors.grid.front.waves(2, 6)) == 9
+    assert [save.info["sub_epochs_done"] for save in resumed.folder.history()] == [6, 4, 2, 0]
+
+
+@pytest.mark.parametrize("limits, n_waves", [(WHOLE, 16), (ROUTED, 9)])
+def test_a_converged_run_ends_at_its_snapshot_and_leaves_no_scratch(
+    spark, odd_dir, calls, limits, n_waves
+):
+    config = replace(CONFIG, epochs=50)
+    expected = Descent(triples(odd_dir), config)
+    losses = [expected.losses()[1]]
+    for epoch in range(2):
+        expected.run_epoch(epoch)
+        losses.append(expected.losses()[1])
+    between = (losses[1] / losses[0] + losses[2] / losses[1]) / 2
+
+    waves = calls(TiledRatings, "run_wave")
+    opened, closed = calls(Scratch, "__enter__"), calls(Scratch, "__exit__")
+    ratings = load_ratings(spark, odd_dir)
+    factors, steps = sgd.fit_to_convergence(ratings, config, loss_ratio=between, limits=limits)
+    assert [step.converged for step in steps] == [False, True]
+    assert [step.row_loss for step in steps] == pytest.approx(losses[1:], rel=1e-9)
+    assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
+    assert (len(waves), len(opened)) == (n_waves, len(closed))
+
+
 @pytest.mark.parametrize("hot_side, whole_chunks", [(0, 12), (1, 12), (0, 0), (1, 0)])
 def test_unequal_bands_and_small_pages_do_not_change_the_result(spark, hot_side, whole_chunks):
     ids = ["if(id % 3 = 0, 11, id % 23)", "id DIV 4"][:: -1 if hot_side else 1]
