@@ -18,6 +18,7 @@ from rankweave.sources.rating_files import READERS, read_ratings
 from rankweave.sources.versions import VersionedFolder
 from rankweave.storage import Scratch
 from rankweave.training.config import PER_UPDATE, SCHEDULES, TrainingConfig
+from rankweave.training.resumable import saved_config
 
 JOB_FAILURES = (AnalysisException, BadInputError, DivergedError, NotConvergedError, ResumeError)
 
@@ -56,7 +57,7 @@ def _factorize(options: argparse.Namespace) -> None:
         options.reg_lambda,
         options.schedule,
         options.nonnegative,
-        secrets.randbits(31) if options.seed is None else options.seed,
+        _seed(options),
         options.shuffled,
     )
     spark = build_session()
@@ -73,6 +74,7 @@ def _factorize(options: argparse.Namespace) -> None:
         final_loss_only=options.final_loss_only,
         start_paths=options.start,
         single_file=options.single_file,
+        run_path=options.run_path,
     )
     print(f"seed: {config.seed}")
     for name, path in (("W", options.w_path), ("H", options.h_path)):
@@ -81,6 +83,14 @@ def _factorize(options: argparse.Namespace) -> None:
         print(f"{name}: {path}")
 
 
+def _seed(options: argparse.Namespace) -> int:
+    """The given seed, or that of the run to be resumed, or else a new one."""
+    if options.seed is not None:
+        return options.seed
+    begun = options.run_path and saved_config(build_session(), options.run_path)
+    return begun.seed if begun else secrets.randbits(31)
+
+
 def _evaluate(options: argparse.Namespace) -> None:
     with Scratch(build_session()) as scratch:
         parsed = read_ratings(scratch.spark, options.input, options.reader, scratch)
@@ -138,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     factorize.add_argument("--final-loss-only", action="store_true", help="log just the last loss")
     factorize.add_argument("--start", nargs=2, metavar=("W", "H"), help="continue from an export")
     factorize.add_argument("--ingest-path", help="for parsed ratings and the quarantine")
+    factorize.add_argument("--run-path", help="save every epoch here, and resume from it")
 
     evaluate = commands.add_parser("evaluate", help="measure the error of W and H files")
     evaluate.set_defaults(command=_evaluate)

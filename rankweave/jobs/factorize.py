@@ -27,6 +27,7 @@ from rankweave.sources.versions import VersionedFolder
 from rankweave.storage import Scratch, is_folder
 from rankweave.training.config import TrainingConfig
 from rankweave.training.factors import Factors, Loss
+from rankweave.training.resumable import SavedRun, saved_config
 from rankweave.training.sgd import fit, fit_with_losses
 
 
@@ -44,6 +45,7 @@ def factorize_files(
     final_loss_only: bool = False,
     start_paths: tuple[str, str] | None = None,
     single_file: bool = False,
+    run_path: str | None = None,
 ) -> Factors:
     """Read rating files, train, and export W and H.
 
@@ -56,6 +58,9 @@ def factorize_files(
         final_loss_only: Measure the loss only at the end.
         start_paths: Dense W and H to start from instead of random ones; see :func:`load_export`.
         single_file: Write plain files at exactly the given paths, not versions with id maps.
+        run_path: Where to save the run after every epoch. After a crash, the same call goes on
+            from the last save and writes what an uninterrupted one would. It does not read
+            ``start_paths`` again, so a model that is trained in place is never trained twice.
     """
     if w_path.rstrip("/") == h_path.rstrip("/"):
         raise ValueError("W and H need different paths")
@@ -63,18 +68,27 @@ def factorize_files(
         raise ValueError("a single file cannot take the place of a folder")
     if final_loss_only and loss_path is None:
         raise ValueError("the final loss needs a loss path")
+    if run_path is not None:
+        outputs = filter(None, (w_path, h_path, ingest_path, loss_path))
+        if run_path.rstrip("/") in {"", *(path.rstrip("/") for path in outputs)}:
+            raise ValueError("a saved run needs a folder of its own")
+        if saved_config(spark, run_path):
+            start_paths = None
     with Scratch(spark) as scratch:
         parsed = read_ratings(spark, input_path, reader, scratch)
         if strict:
             parsed.require_clean()
         kept = parsed.tables if ingest_path else {"quarantine": parsed.rejected}
         VersionedFolder(spark, ingest_path or f"{w_path.rstrip('/')}.quarantine").publish(kept)
-        ratings = parsed.ratings
+        ratings, every_epoch = parsed.ratings, not final_loss_only
         start = load_export(ratings, *start_paths, config.rank) if start_paths else None
-        if loss_path is None:
+        if run_path is not None:
+            run = SavedRun.begin(ratings, config, run_path, start)
+            factors = run.advance()
+            losses = () if loss_path is None else run.losses(every_epoch)
+        elif loss_path is None:
             factors = fit(ratings, config, start)
         else:
-            every_epoch = not final_loss_only
             factors, *losses = fit_with_losses(ratings, config, start, every_epoch=every_epoch)
     export_factors(factors, w_path, h_path, single_file)
     if loss_path is not None:

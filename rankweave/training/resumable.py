@@ -18,7 +18,7 @@ from rankweave.operators.indexing import IdIndex
 from rankweave.session import run_concurrently
 from rankweave.sources.versions import Version, VersionedFolder
 from rankweave.training.config import TrainingConfig
-from rankweave.training.factors import Factors
+from rankweave.training.factors import Factors, Loss
 from rankweave.training.grid import TileGrid, TileLimits
 from rankweave.training.sgd import starting_factors
 from rankweave.training.tiles import TiledRatings
@@ -46,7 +46,10 @@ class SavedRun:
         start: FactorModel | None = None,
         limits: TileLimits = TileLimits(),
     ) -> SavedRun:
-        """Set a run up in ``path``, or open the same run if an earlier attempt has done that."""
+        """Set a run up in ``path``, or open the same run if an earlier attempt has done that.
+
+        Only the attempt that sets the run up reads ``start`` and ``limits``.
+        """
         folder = VersionedFolder(ratings.sparkSession, path)
         fingerprint = _fingerprint(ratings)
         if folder.latest() is None:
@@ -70,8 +73,7 @@ class SavedRun:
     def open(cls, spark: SparkSession, config: TrainingConfig, path: str) -> SavedRun:
         """Open a run from its folder alone; ``config`` must be the one it was begun with."""
         folder = VersionedFolder(spark, path)
-        setup = next((version for version in folder.history() if "config" in version.info), None)
-        if setup is None:
+        if (setup := _setup_in(folder)) is None:
             raise ResumeError(f"there is no saved run in {path}")
         if setup.info.get("layout") != LAYOUT:
             raise ResumeError(f"the run in {path} was saved by another release of this library")
@@ -104,10 +106,34 @@ class SavedRun:
                 self.folder.publish({"pieces": pieces}, sub_epochs_done=stop)
         return factors
 
+    def losses(self, every_epoch: bool = True) -> tuple[list[Loss], Loss]:
+        """The loss after ``every_epoch`` that is done, and the loss of the last save.
+
+        The saves are measured together, so the history is whole however often the run was stopped.
+        """
+        saves = {save.info["sub_epochs_done"]: save for save in self.folder.history()}
+        done = max(saves)
+        logged = [end for end in self.config.epoch_ends if every_epoch and end <= done]
+        if missing := [end for end in logged if end not in saves]:
+            raise ResumeError(f"{self.folder.root} has no saves after the sub-epochs {missing}")
+        states = [self._factors_in(saves[stop]) for stop in sorted({*logged, done})]
+        losses = self.tiles.losses(states)
+        return losses[: len(logged)], losses[-1]
+
     def _factors_in(self, save: Version) -> Factors:
         return Factors(save.read("pieces"), self.tiles.grid, (self.config.rank,))
 
 
+def saved_config(spark: SparkSession, path: str) -> TrainingConfig | None:
+    """The parameters that the run in a folder was begun with, if there is one."""
+    setup = _setup_in(VersionedFolder(spark, path))
+    return None if setup is None else TrainingConfig(**setup.info["config"])
+
+
+def _setup_in(folder: VersionedFolder) -> Version | None:
+    return next((save for save in folder.history() if save.info.get("sub_epochs_done") == 0), None)
+
+
 def _fingerprint(ratings: DataFrame) -> str:
     total = "sum(CAST(xxhash64(user_id, item_id, rating) AS decimal(28, 0)))"
     return ratings.selectExpr(f"concat_ws(':', string(count(*)), string({total}))").first()[0]

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from rankweave import cli
+from rankweave.jobs import factorize
 from rankweave.sources.versions import VersionedFolder
 from rankweave.training.config import TrainingConfig
+from rankweave.training.resumable import saved_config
+from rankweave.training.tiles import TiledRatings
 from tests.brute_force import Descent, on_side, triples
 
 
@@ -63,6 +66,73 @@ def test_plain_files_can_be_trained_further_in_place(odd_dir, paths, tmp_path):
         cli.main(["factorize", "5", *command[2:], "--start", *paths[1:]])
 
 
+def crash(*_) -> None:
+    raise ConnectionError("a crash, made up for this test")
+
+
+def assert_plain_files_hold(expected: Descent, paths: list[str]) -> None:
+    for side, path in zip("WH", paths):
+        vectors = [vec for _, vec in sorted(on_side(expected.vectors, side).items())]
+        written = np.loadtxt(path, delimiter=",", unpack=side == "H")
+        np.testing.assert_allclose(written, vectors, atol=1e-12)
+
+
+def test_the_same_command_finishes_a_crashed_run_and_logs_all_its_epochs(
+    spark, odd_dir, paths, tmp_path, out, monkeypatch
+):
+    options = ["--single-file", "--loss-path", str(tmp_path), "--run-path", out]
+    command = ["factorize", "2", "4", "3", "0.6", "0.1", *paths, *options]
+    run_wave, waves = TiledRatings.run_wave, []
+
+    def failing_once(tiles, run, pieces, wave):
+        waves.append(wave)
+        return crash() if len(waves) == 10 else run_wave(tiles, run, pieces, wave)
+
+    monkeypatch.setattr(TiledRatings, "run_wave", failing_once)
+    with pytest.raises(ConnectionError):
+        cli.main(command)
+    assert not any(Path(path).exists() for path in paths[1:])
+    cli.main(command)
+    assert waves == [*range(10), *range(8, 12)]
+
+    expected, losses = Descent(triples(odd_dir), saved_config(spark, out)), []
+    for epoch in range(3):
+        expected.run_epoch(epoch)
+        losses.append(expected.losses()[0])
+    assert_plain_files_hold(expected, paths[1:])
+    *logged, final = (tmp_path / "2factors.txt").read_text().splitlines()
+    np.testing.assert_allclose(np.loadtxt(logged, delimiter=","), list(enumerate(losses)))
+    assert float(final) == pytest.approx(losses[-1])
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["factorize", "3", *command[2:]])
+
+
+def test_a_repeated_saved_run_trains_its_files_in_place_only_once(
+    odd_dir, paths, tmp_path, out, monkeypatch
+):
+    command = ["factorize", "2", "3", "1", "0.6", "0.1", *paths, "--single-file", "--seed", "42"]
+    cli.main(command)
+    command += ["--start", *paths[1:], "--run-path", out]
+    command += ["--loss-path", str(tmp_path), "--final-loss-only"]
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(factorize, "export_losses", crash)
+        cli.main(command)
+    monkeypatch.setattr(TiledRatings, "run_wave", crash)
+    cli.main(command)
+
+    config = TrainingConfig(2, 3, 1, 0.6, 0.1)
+    start = Descent(triples(odd_dir), config).run().vectors
+    expected = Descent(triples(odd_dir), config, start).run()
+    assert_plain_files_hold(expected, paths[1:])
+    assert float((tmp_path / "2factors.txt").read_text()) == pytest.approx(expected.losses()[0])
+
+
+def test_a_saved_run_cannot_share_its_folder_with_an_output(paths):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["factorize", "2", "3", "1", "0.6", "0.1", *paths, "--run-path", f"{paths[1]}/"])
+    assert not Path(paths[1]).exists()
+
+
 def test_a_single_file_never_replaces_a_folder(paths):
     Path(paths[1]).mkdir()
     with pytest.raises(SystemExit, match="2"):

@@ -36,6 +36,20 @@ def test_resuming_skips_saved_work_and_ignores_a_half_written_save(spark, odd_di
     assert_same_rows(resumed.advance().model().weights(), expected)
     assert_same_rows(resumed.advance().model().weights(), expected)
     assert [save.info["sub_epochs_done"] for save in resumed.folder.history()] == [4, 3, 1, 0]
+    with pytest.raises(ResumeError, match=r"no saves after the sub-epochs \[2\]"):
+        resumed.losses()
+
+
+def test_losses_cover_the_finished_epochs_and_the_last_save(spark, odd_dir, out):
+    run = SavedRun.begin(load_ratings(spark, odd_dir), CONFIG, out)
+    expected = Descent(triples(odd_dir), CONFIG)
+    assert run.losses() == ([], pytest.approx(expected.losses()))
+    run.advance(until=3)
+    (after_first,), last = run.losses()
+    expected.run_epoch(0)
+    assert after_first == pytest.approx(expected.losses())
+    expected.run_epoch(1, only_stratum=0)
+    assert last == pytest.approx(expected.losses())
 
 
 def test_other_parameters_or_ratings_are_refused(spark, odd_dir, out):
