@@ -90,10 +90,10 @@ class Exchange:
         return sent.mapInArrow(lambda batches: map(reduce, self.open(batches)), schema)
 
 
-def repeated_entries(
-    texts: DataFrame, entry_type: np.dtype, n_entries: int, emit: Emit
+def send_repeated(
+    texts: DataFrame, entry_type: np.dtype, n_entries: int, emit: Emit, onward: Exchange
 ) -> DataFrame:
-    """A row for each entry whose key occurs more than once, or whose field ``repeated`` is set."""
+    """Send ``onward`` each entry whose key occurs more than once, or whose ``repeated`` is set."""
 
     def combine(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # An entry with a twin in its own task needs no answer, so all but one may go anywhere.
@@ -102,14 +102,19 @@ def repeated_entries(
         routes[twins[1]] += twins[1]
         return entries, routes
 
-    def reduce(entries: np.ndarray) -> pa.RecordBatch:
-        repeated = entries["repeated"].copy()
-        repeated[_twins(entries["key"])] = True
-        names = [name for name in entry_type.names if name != "repeated"]
-        return pa.record_batch({name: entries[name][repeated] for name in names})
+    def produce(batches: Batches) -> Entries:
+        for entries in exchange.open(batches):
+            yield entries.compress(entries["repeated"] | is_shared(entries["key"]))
 
     exchange = Exchange.sized(texts.sparkSession, entry_type, n_entries, combine)
-    return exchange.receive(exchange.send_texts(texts, emit), reduce)
+    return onward.send(exchange.send_texts(texts, emit), produce)
+
+
+def is_shared(keys: np.ndarray) -> np.ndarray:
+    """True for each key that occurs more than once."""
+    shared = np.zeros(len(keys), bool)
+    shared[_twins(keys)] = True
+    return shared
 
 
 def _twins(keys: np.ndarray) -> np.ndarray:

@@ -15,15 +15,20 @@ from rankweave.llm.kernels.runs import offsets_of
 from rankweave.llm.kernels.text import LEADING_BYTES, eight_byte_words
 
 SHALLOW_BYTES = 16
+COMPARED_BYTES = 96
 NO_DIFFERENCE = 2**62
 
 POWERS_OF_TWO = np.array([2**n for n in range(64)], np.uint64)
 
 
 class Suffixes(NamedTuple):
-    """Suffixes of one text, each cut to a length."""
+    """Suffixes of one text, each cut to a length.
+
+    For every position, ``words`` has the next eight bytes and ``spans`` :data:`COMPARED_BYTES`.
+    """
 
     words: np.ndarray
+    spans: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
@@ -42,11 +47,15 @@ class Suffixes(NamedTuple):
         places = np.full(len(these), NO_DIFFERENCE)
         tied = np.arange(len(these))
         while len(tied):
-            changes = self.word(these, depth) ^ self.word(those, depth)
-            differ = np.flatnonzero(changes)
-            depth += 8
-            places[tied[differ]] = 8 * depth - POWERS_OF_TWO.searchsorted(changes[differ], "right")
-            go_on = np.flatnonzero((changes == 0) & (self.lengths[these] > depth))
+            a, b = (self.spans[self.starts[side] + depth].view("<u8") for side in (these, those))
+            changes = (a ^ b).reshape(len(tied), -1)
+            first = (changes != 0).argmax(axis=1)
+            change, lengths = changes[np.arange(len(tied)), first].byteswap(), self.lengths[these]
+            bits = 8 * depth + 64 * (first + 1) - POWERS_OF_TWO.searchsorted(change, "right")
+            differ = np.flatnonzero((change != 0) & (bits < 8 * lengths))
+            places[tied[differ]] = bits[differ]
+            depth += COMPARED_BYTES
+            go_on = np.flatnonzero((change == 0) & (lengths > depth))
             tied, these, those = tied[go_on], these[go_on], those[go_on]
         return places
 
@@ -58,13 +67,15 @@ def suffix_ranks(
 
     Equal ones get equal numbers. The suffixes of one bucket must have the same length.
     """
-    suffixes = Suffixes(eight_byte_words(data), starts, lengths)
+    padded = data + bytes(SHALLOW_BYTES + COMPARED_BYTES)
+    spans = np.ndarray(len(data) + SHALLOW_BYTES + 1, f"V{COMPARED_BYTES}", padded, strides=(1,))
+    suffixes = Suffixes(eight_byte_words(data), spans, starts, lengths)
     ranks = _multikey_quicksort(suffixes, buckets)
     is_shared = np.bincount(ranks) > 1
     tied = np.random.default_rng(0).permutation(np.flatnonzero(is_shared[ranks]))
     if len(tied):
         tries = (np.cumsum(is_shared) - 1)[ranks[tied]]
-        ranks[tied] += _blind_sort(Suffixes(suffixes.words, starts[tied], lengths[tied]), tries)
+        ranks[tied] += _blind_sort(suffixes._replace(starts=starts[tied], lengths=lengths[tied]), tries)
     return ranks
 
 

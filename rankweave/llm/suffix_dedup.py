@@ -8,28 +8,54 @@ Better", ACL 2022). One array over the corpus would fit nowhere, so it is built
    anchors, so anchors divide the array into buckets that can be sorted apart. Neighboring windows
    mostly share their anchor and travel together, as a *segment*.
 2. A segment whose anchor occurs nowhere else holds no repeat. Only the others are cut out.
-3. Deep-shallow sorting finds the first occurrence of every window in each bucket.
+3. Deep-shallow sorting finds the first occurrence of every window in each bucket. Only the bucket
+   of a *hot* anchor, too large for one sort, is divided.
 4. The other windows of those segments are removed from their documents.
 
-Hashes only route. Bytes decide what is equal, so the result is exact.
+Hashes only route and screen. Bytes decide what is equal, so the result is exact. A text has a
+segment for every twenty bytes or so, so they travel packed: Spark never handles a row for each.
 """
 
-from functools import partial, reduce
-from itertools import product
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.kernels.arrays import Batches, in_slices, in_tables
-from rankweave.llm.corpus import DOC_KEY, Workspace, cut_out, join_few, keyed_texts, text_bytes
-from rankweave.llm.exchange import Exchange, entries_of, repeated_entries
+from rankweave.kernels.arrays import Batches, group_into_lists, in_runs
+from rankweave.llm.corpus import (
+    ARROW_BATCH_BYTES,
+    DOC_KEY,
+    Workspace,
+    join_few,
+    keyed_texts,
+    slot_bitmap,
+    tasks_for,
+    text_bytes,
+)
+from rankweave.llm.exchange import (
+    BYTES_PER_BUCKET,
+    BYTES_PER_SEND,
+    Entries,
+    Exchange,
+    entries_of,
+    is_shared,
+    send_repeated,
+)
 from rankweave.llm.kernels.deep_shallow import suffix_ranks
-from rankweave.llm.kernels.runs import merge_spans, ranges, run_starts, scramble
+from rankweave.llm.kernels.runs import (
+    in_sized_tables,
+    merge_spans,
+    owners,
+    ranges,
+    run_starts,
+    scramble,
+    slices_by_size,
+)
 from rankweave.llm.kernels.text import Texts, eight_byte_words, in_blocks, without_spans
-from rankweave.operators.numbering import sort_across_tasks
 from rankweave.storage import materialize
 
 LONGEST_ANCHOR = 32
@@ -37,6 +63,9 @@ WINDOWS_PER_STEP = 2**15
 # In periodic text one anchor recurs; its segments are joined up to about this many windows.
 JOINED_WINDOWS = 128
 SEGMENTS_PER_SORT = 12_000
+# Hot anchors are marked in a bitmap. One that is marked by chance only takes the longer way.
+HOT_SLOTS = 2**22
+SAMPLED_PER_HOT_ANCHOR = 100
 
 SEGMENT = np.dtype(
     [
@@ -49,10 +78,14 @@ SEGMENT = np.dtype(
         ("repeated", "?"),
     ]
 )
-FIRSTS_SCHEMA = "id bigint, tag bigint, start int, n_windows int, unsettled binary"
-RESULT_SCHEMA = (
-    "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+RUN = np.dtype([("id", "i8"), ("tag", "i8"), ("start", "i4"), ("n_windows", "i4"), ("beaten", "?")])
+CUT_SEGMENTS = pa.schema(
+    dict.fromkeys(["key", *DOC_KEY], pa.int64())
+    | {"start": pa.int32(), "periodic": pa.bool_(), "hot": pa.bool_(), "text": pa.binary()}
 )
+FIRSTS_SCHEMA = "id bigint, tag bigint, start int, n_windows int, unsettled binary"
+SPANS = "spans array<struct<start: bigint, end: bigint>>"
+RESULT_SCHEMA = f"doc_id bigint, n_bytes bigint, {SPANS}, kept binary"
 
 
 def remove_repeats(
@@ -69,40 +102,141 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 8")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     n_segments = 2 * text_bytes(texts) // (min_bytes - _anchor_bytes(min_bytes) + 2)
-    repeated = repeated_entries(texts, SEGMENT, n_segments, partial(_segments, width=min_bytes))
+    by_document = _by_document(texts.sparkSession, SEGMENT, n_segments)
+    emit = partial(_segments, width=min_bytes)
+    repeated = send_repeated(texts, SEGMENT, n_segments, emit, by_document)
 
-    def sort(batches: Batches) -> Batches:
-        for table in in_tables(in_slices(batches, 1 + segments_per_sort // 8), segments_per_sort):
-            yield _first_windows(table, min_bytes)
+    def find_spans(batches: Batches) -> Batches:
+        return (_removed_spans(batch, min_bytes) for batch in batches)
 
     def cut(batches: Batches) -> Batches:
-        return (_cut(block, min_bytes) for block in in_blocks(batches))
+        return map(_cut, in_blocks(batches))
 
     with Workspace(docs.sparkSession) as workspace:
-        suspects = workspace.keep(_by_document(repeated, "suspects"))
-        spans = f"""transform(suspects, s -> struct(
-            s.key, s.periodic, s.start byte_start, s.start + s.n_windows + {min_bytes - 1} byte_end
-        )) AS spans"""
-        located = join_few(texts, suspects, DOC_KEY).dropDuplicates(DOC_KEY)
-        segments = cut_out(located.selectExpr(*DOC_KEY, "text", spans))
-        segments = segments.withColumnRenamed("byte_start", "start").drop("byte_end")
-        in_buckets = sort_across_tasks(segments, "key", F.xxhash64("text"))
-        firsts = workspace.keep(in_buckets.mapInArrow(sort, FIRSTS_SCHEMA))
+        suspects = workspace.keep(by_document.receive(repeated, partial(_packed, name="suspects")))
+        firsts = workspace.keep(_sorted_buckets(texts, suspects, min_bytes, segments_per_sort))
         beaten = workspace.keep(_beaten(firsts.where("unsettled IS NOT NULL"), min_bytes))
-        outcomes = suspects
-        for name, runs in (("firsts", firsts.drop("unsettled")), ("beaten", beaten)):
-            outcomes = outcomes.join(_by_document(runs, name), DOC_KEY, "left")
-        fields = product(("suspects", "firsts", "beaten"), ("start", "n_windows"))
-        arrays = (f"{name}.{field} AS {name}_{field}" for name, field in fields)
-        outcomes = materialize(workspace.keep(outcomes.selectExpr(*DOC_KEY, *arrays)))
-    return join_few(texts, outcomes, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
+        outcomes = suspects.join(_runs_by_document(firsts, beaten), DOC_KEY, "left")
+        spans = outcomes.mapInArrow(find_spans, f"id bigint, tag bigint, {SPANS}")
+        spans = materialize(workspace.keep(spans.where("size(spans) > 0")))
+    return join_few(texts, spans, DOC_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
+
+
+def _by_document(spark: SparkSession, entry_type: np.dtype, n_entries: int) -> Exchange:
+    return Exchange.sized(spark, entry_type, n_entries, lambda x: (x, x["id"] ^ x["tag"]))
+
+
+def _without_document(entry_type: np.dtype) -> np.dtype:
+    return np.dtype([field for field in entry_type.descr if field[0] not in DOC_KEY])
+
+
+def _packed(entries: np.ndarray, name: str) -> pa.RecordBatch:
+    """A row per document, with its entries as one binary value."""
+    entries = entries.take(np.lexsort([entries[field] for field in ("start", *DOC_KEY)]))
+    entries = entries.compress(run_starts(*(entries[field] for field in entries.dtype.names)))
+    heads = np.flatnonzero(run_starts(*(entries[field] for field in DOC_KEY)))
+    own = _without_document(entries.dtype)
+    values = Texts.of_numbers(entries[list(own.names)].astype(own), np.append(heads, len(entries)))
+    return pa.record_batch({key: entries[key][heads] for key in DOC_KEY} | {name: values.column()})
+
 
+def _unpacked(column: pa.Array, entry_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries in a column that :func:`_packed` made, and the row of each."""
+    (data, offsets), own = Texts.of(column), _without_document(entry_type)
+    return np.frombuffer(data, own), owners(offsets // own.itemsize)
 
-def _by_document(runs: DataFrame, name: str) -> DataFrame:
-    """Each document's runs of windows as one array, which is shorter than its text."""
-    fields = [column for column in runs.columns if column not in DOC_KEY]
-    grouped = runs.repartition(*DOC_KEY).groupBy(DOC_KEY)
-    return grouped.agg(F.collect_set(F.struct(fields)).alias(name))
+
+def _sorted_buckets(texts: DataFrame, suspects: DataFrame, width: int, per_sort: int) -> DataFrame:
+    """Cut the suspects out of their texts, and find the first windows of each anchor."""
+    n_suspects = text_bytes(suspects.selectExpr("suspects AS text"))
+    n_suspects //= _without_document(SEGMENT).itemsize
+    n_tasks = tasks_for(texts.sparkSession, n_suspects // per_sort)
+    n_parts = n_tasks * (1 + n_suspects * 2 * width // (n_tasks * BYTES_PER_BUCKET))
+    hot_slots = _hot_slots(suspects, per_sort)
+
+    def send(batches: Batches) -> Batches:
+        for segments in in_sized_tables(_cut_out(batches, width, hot_slots), BYTES_PER_SEND):
+            yield _in_parts(segments, width, n_parts)
+
+    def sort(batches: Batches) -> Batches:
+        for _, runs in groupby(in_runs(batches, "part"), key=lambda run: run[0]):
+            values = (value.as_py() for _, rows in runs for value in rows["segments"])
+            part = pa.Table.from_batches(pa.ipc.read_record_batch(x, CUT_SEGMENTS) for x in values)
+            part = _in_corpus_order(part)
+            may_cut = run_starts(part["key"].to_numpy()) | part["hot"].to_numpy()
+            cuts = np.append(np.flatnonzero(may_cut), len(part))
+            for some in slices_by_size(np.diff(cuts), per_sort):
+                yield _first_windows(part[cuts[some.start] : cuts[some.stop]], width)
+
+    located = join_few(texts, suspects, DOC_KEY).select(*DOC_KEY, "text", "suspects")
+    sent = located.mapInArrow(send, "part int, segments binary").repartitionById(n_tasks, "part")
+    return sent.sortWithinPartitions("part").mapInArrow(sort, FIRSTS_SCHEMA)
+
+
+def _hot_slots(suspects: DataFrame, per_sort: int) -> np.ndarray:
+    """A bitmap of the anchors with more segments than suit one sort. No result depends on it."""
+    share = min(1.0, SAMPLED_PER_HOT_ANCHOR / per_sort)
+
+    def draw(batches: Batches) -> Batches:
+        random = np.random.default_rng(0)
+        for batch in batches:
+            keys = _unpacked(batch["suspects"], SEGMENT)[0]["key"]
+            yield pa.record_batch({"key": keys[random.random(len(keys)) < share]})
+
+    counts = suspects.select("suspects").mapInArrow(draw, "key bigint").groupBy("key").count()
+    hot = counts.where(F.col("count") > share * per_sort)
+    return slot_bitmap(hot.selectExpr(f"int(pmod(key, {HOT_SLOTS})) AS slot"), HOT_SLOTS)
+
+
+def _cut_out(batches: Batches, width: int, hot_slots: np.ndarray) -> Batches:
+    """The ``suspects`` of texts with their bytes, as :data:`CUT_SEGMENTS`."""
+    is_hot = np.unpackbits(hot_slots).view(bool)
+    for block in in_blocks(batches):
+        data, offsets = Texts.of(block["text"])
+        suspects, rows = _unpacked(block["suspects"], SEGMENT)
+        keys, starts = suspects["key"], offsets[rows] + suspects["start"]
+        edges = np.stack([starts, starts + suspects["n_windows"] + width - 1])
+        places = *(block[name].to_numpy()[rows] for name in DOC_KEY), suspects["start"]
+        columns = keys, *places, suspects["periodic"], is_hot[keys % HOT_SLOTS]
+        for some in slices_by_size(edges[1] - edges[0], ARROW_BATCH_BYTES):
+            parts = [data[start:end] for start, end in zip(*edges[:, some].tolist())]
+            yield pa.record_batch([*(x[some] for x in columns), parts], schema=CUT_SEGMENTS)
+
+
+def _in_parts(segments: pa.Table, width: int, n_parts: int) -> pa.RecordBatch:
+    """One row per part. A segment goes by its anchor or, if that is hot, by its bytes.
+
+    Of equal hot segments only the earliest is sent, so a passage that is everywhere fills no part.
+    """
+    is_hot = segments["hot"].to_numpy()
+    cold, hot = segments.filter(~is_hot), _in_corpus_order(segments.filter(is_hot))
+    routes = cold["key"].to_numpy().astype(np.uint64)
+    if len(hot):
+        hot = hot.take(_first_of_each(_segment_ranks(hot)[-1]))
+        data, offsets = Texts.of(hot["text"].combine_chunks())
+        first, last = (_window_hashes(data, x, width) for x in (offsets[:-1], offsets[1:] - width))
+        routes = np.concatenate([routes, scramble(first) + last])
+    parts = (scramble(routes) % np.uint64(n_parts)).astype(np.int32)
+    # Segments of one anchor are alike, and compress well side by side.
+    order = np.lexsort([routes, parts])
+    (ordered,) = pa.concat_tables([cold, hot]).combine_chunks().take(order).to_batches()
+    heads = np.flatnonzero(run_starts(parts[order]))
+    packed = [ordered[a:b].serialize().to_pybytes() for a, b in pairwise([*heads, len(order)])]
+    return pa.record_batch({"part": parts[order[heads]], "segments": packed})
+
+
+def _runs_by_document(firsts: DataFrame, beaten: DataFrame) -> DataFrame:
+    """Each document's first and beaten runs of windows, as packed :data:`RUN` entries."""
+
+    def produce(batches: Batches) -> Entries:
+        for batch in batches:
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in RUN.names]
+            yield np.rec.fromarrays(columns, RUN)
+
+    runs = firsts.drop("unsettled").withColumn("beaten", F.lit(False))
+    runs = runs.unionByName(beaten.withColumn("beaten", F.lit(True)))
+    exchange = _by_document(runs.sparkSession, RUN, runs.count())
+    return exchange.receive(exchange.send(runs, produce), partial(_packed, name="runs"))
 
 
 def _beaten(unsettled: DataFrame, width: int) -> DataFrame:
@@ -117,10 +251,9 @@ def _beaten(unsettled: DataFrame, width: int) -> DataFrame:
     def emit(block: pa.RecordBatch) -> np.ndarray:
         (data, offsets), counts = Texts.of(block["text"]), block["n_windows"].to_numpy()
         starts = ranges(offsets[:-1], counts)
-        words = eight_byte_words(data)[starts + np.r_[0 : width - 8 : 8, width - 8][:, None]]
         return entries_of(
             window,
-            key=reduce(lambda mixed, word: scramble(mixed) + word, words),
+            key=_window_hashes(data, starts, width),
             **{name: np.repeat(block[name].to_numpy(), counts) for name in DOC_KEY},
             start=ranges(block["start"].to_numpy(), counts),
             bytes=sliding_window_view(np.frombuffer(data, np.uint8), width)[starts],
@@ -136,8 +269,7 @@ def _beaten(unsettled: DataFrame, width: int) -> DataFrame:
         return pa.record_batch(columns | {"n_windows": np.ones(len(losers), np.int64)})
 
     def reduce_bucket(windows: np.ndarray) -> pa.RecordBatch:
-        _, groups, sizes = np.unique(windows["key"], return_inverse=True, return_counts=True)
-        return find_losers(windows.compress(sizes[groups] > 1))
+        return find_losers(windows.compress(is_shared(windows["key"])))
 
     n_windows = unsettled.agg(F.sum("n_windows")).first()[0] or 0
     exchange = Exchange.sized(unsettled.sparkSession, window, n_windows, lambda w: (w, w["key"]))
@@ -197,31 +329,54 @@ def _segments(block: pa.RecordBatch, width: int) -> np.ndarray:
     )
 
 
+def _window_hashes(data: bytes, starts: np.ndarray, width: int) -> np.ndarray:
+    words, hashes = eight_byte_words(data), np.zeros(len(starts), np.uint64)
+    for depth in (*range(0, width - 8, 8), width - 8):
+        hashes += words[depth:].take(starts)
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def _in_corpus_order(segments: pa.Table) -> pa.Table:
+    return segments.combine_chunks().sort_by([(x, "ascending") for x in ("key", *DOC_KEY, "start")])
+
+
+def _segment_ranks(segments: pa.Table) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """For segments sorted by anchor: their bytes, their buckets, and ranks that copies share."""
+    data, offsets = texts = Texts.of(segments["text"].combine_chunks())
+    lengths, buckets = np.diff(offsets), np.cumsum(run_starts(segments["key"].to_numpy()))
+    alike = buckets * (lengths.max() + 1) + lengths
+    return texts, buckets, suffix_ranks(data, offsets[:-1], lengths, alike)
+
+
 def _first_windows(segments: pa.Table, width: int) -> pa.RecordBatch:
-    """The runs of windows that no earlier window of their bucket equals.
+    """The runs of windows that no earlier window of their bucket equals, from ordered segments.
 
     Whole segments are sorted first, which disposes of the inside of long repeats at one suffix per
-    segment. The first and the last bucket may go on elsewhere, so their runs keep their bytes.
+    segment. Of the windows left, one whose hash no other has needs no sorting. A hot bucket may go
+    on elsewhere, so its runs keep their bytes.
     """
-    segments = segments.sort_by([(name, "ascending") for name in ("key", *DOC_KEY, "start")])
-    data, offsets = Texts.of(segments["text"].combine_chunks())
-    lengths, buckets = np.diff(offsets), np.cumsum(run_starts(segments["key"].to_numpy()))
-    ranks = suffix_ranks(data, offsets[:-1], lengths, buckets * (lengths.max() + 1) + lengths)
+    (data, offsets), buckets, ranks = _segment_ranks(segments)
     distinct = _first_of_each(ranks)
     contested = np.bincount(buckets[distinct])[buckets[distinct]] > 1
     contested |= np.bincount(ranks, segments["periodic"].to_numpy())[ranks[distinct]] > 0
 
-    n_windows = lengths - width + 1
+    n_windows = np.diff(offsets) - width + 1
     alone, rivals = distinct[~contested], distinct[contested]
     rows, starts = np.repeat(rivals, n_windows[rivals]), ranges(offsets[rivals], n_windows[rivals])
-    firsts = _first_of_each(suffix_ranks(data, starts, np.full(len(rows), width), buckets[rows]))
+    is_first = ~is_shared(_window_hashes(data, starts, width))
+    tied = np.flatnonzero(~is_first)
+    ranks = suffix_ranks(data, starts[tied], np.full(len(tied), width), buckets[rows[tied]])
+    is_first[tied[_first_of_each(ranks)]] = True
+    firsts = np.flatnonzero(is_first)
     heads = np.flatnonzero(run_starts(starts[firsts] - np.arange(len(firsts))))
 
     rows = np.concatenate([alone, rows[firsts[heads]]])
     starts = np.concatenate([offsets[alone], starts[firsts[heads]]])
     counts = np.concatenate([n_windows[alone], np.diff(heads, append=len(firsts))])
     unsettled = np.full(len(rows), None, object)
-    for run in np.flatnonzero(np.isin(buckets[rows], buckets[[0, -1]])):
+    for run in np.flatnonzero(segments["hot"].to_numpy()[rows]):
         unsettled[run] = data[starts[run] : starts[run] + counts[run] + width - 1]
     return pa.record_batch(
         {
@@ -240,33 +395,39 @@ def _first_of_each(ranks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first[ranks] == indices)
 
 
-def _cut(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Remove from each text the suspect windows that are not first occurrences."""
-
-    def runs(name: str, row: int) -> tuple[np.ndarray, np.ndarray]:
-        starts, counts = (block[f"{name}_{field}"][row] for field in ("start", "n_windows"))
-        if not starts.is_valid:
-            return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        starts = starts.values.to_numpy()
-        return merge_spans(starts, starts + counts.values.to_numpy())
-
-    texts, spans, kept = Texts.of(block["text"]), [], []
-    for row, text in enumerate(texts.each()):
-        starts = ends = []
-        if block["suspects_start"][row].is_valid:
-            # First occurrences lie inside the suspects, so the boundaries of both alternate.
-            edges = np.sort(np.concatenate([*runs("suspects", row), *runs("firsts", row)]))
-            repeats = edges.reshape(-1, 2)[edges[::2] < edges[1::2]].T
-            begins, stops = np.hstack([repeats, runs("beaten", row)])
-            starts, ends = (side.tolist() for side in merge_spans(begins, stops + width - 1))
-        spans.append(list(zip(starts, ends)))
-        kept.append(without_spans(text, starts, ends))
-    span_type = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+def _removed_spans(outcomes: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Per document, the bytes covered by suspect windows that are not first occurrences."""
+
+    def merged(entries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = (rows << 32) + entries["start"]
+        return merge_spans(starts, starts + entries["n_windows"])
+
+    suspects = merged(*_unpacked(outcomes["suspects"], SEGMENT))
+    runs, rows = _unpacked(outcomes["runs"], RUN)
+    firsts, beaten = (merged(runs[x], rows[x]) for x in (~runs["beaten"], runs["beaten"]))
+    # First occurrences lie inside the suspects, so the boundaries of both alternate.
+    edges = np.sort(np.concatenate([*suspects, *firsts]))
+    repeats = edges.reshape(-1, 2)[edges[::2] < edges[1::2]].T
+    begins, stops = np.hstack([repeats, beaten])
+    starts, ends = merge_spans(begins, stops + width - 1)
+    spans = pa.StructArray.from_arrays([starts % 2**32, ends % 2**32], ["start", "end"])
+    spans = group_into_lists(spans, starts >> 32, len(outcomes))
+    return outcomes.select(DOC_KEY).append_column("spans", spans)
+
+
+def _cut(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Remove from each text its ``spans``, which are null if it has none."""
+    texts, spans = Texts.of(block["text"]), block["spans"].flatten()
+    counts = block["spans"].value_lengths().fill_null(0).to_numpy()
+    lists = group_into_lists(spans, np.repeat(np.arange(len(block)), counts), len(block))
+    starts, ends = (side.to_pylist() for side in spans.flatten())
+    own = pairwise(lists.offsets.to_pylist())
+    kept = [without_spans(text, starts[a:b], ends[a:b]) for text, (a, b) in zip(texts.each(), own)]
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "n_bytes": np.diff(texts.offsets),
-            "spans": pa.array(spans, pa.list_(span_type)),
+            "spans": lists,
             "kept": pa.array(kept, pa.binary()),
         }
     )

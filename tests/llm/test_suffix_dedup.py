@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankweave.llm import queries
+from rankweave.llm import queries, suffix_dedup
 from rankweave.llm.kernels.deep_shallow import suffix_ranks
 from rankweave.llm.suffix_dedup import remove_repeats
 from tests.compare import assert_same_rows, rows_of
@@ -72,6 +72,27 @@ def test_odd_rows_and_hot_passages_match_brute_force(spark, width, segments_per_
     assert_same_rows(removed(spark, rows, width, segments_per_sort), by_brute_force(rows, width))
 
 
+def test_without_a_hot_anchor_no_window_is_sorted_twice(spark, monkeypatch):
+    beaten, n_unsettled = suffix_dedup._beaten, []
+
+    def counting(unsettled, width):
+        n_unsettled.append(unsettled.count())
+        return beaten(unsettled, width)
+
+    monkeypatch.setattr(suffix_dedup, "_beaten", counting)
+    rows = [(n, edited(prose(n % 10, 200), n, n % 4)) for n in range(30)]
+    assert_same_rows(removed(spark, rows, 100, 20), by_brute_force(rows, 100))
+    assert n_unsettled == [0]
+
+
+def test_ranks_see_differences_at_any_depth_but_none_past_the_length():
+    texts = [b"m" * n + bytes([byte]) + b"m" * (259 - n) for n in range(260) for byte in b"lno"]
+    starts, keys = 260 * np.arange(len(texts)), [text[:250] for text in texts]
+    ranks = suffix_ranks(b"".join(texts), starts, np.full(len(texts), 250), 0 * starts).tolist()
+    assert [key for _, key in sorted(set(zip(ranks, keys)))] == sorted(set(keys))
+    assert len(set(ranks)) == len(set(keys))
+
+
 def test_of_two_texts_under_one_id_only_one_keeps_a_shared_passage(spark):
     passage = prose(1, 40)
     results = removed(spark, [(7, f"<{passage}>"), (7, f"[{passage}]")], 100)
