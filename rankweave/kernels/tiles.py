@@ -34,6 +34,8 @@ TICKET_RECORD = np.dtype([("offset", "<i4"), ("wait", "<i4")])
 STORED_SCHEMA = "kind int, chunk int, position bigint, records binary, lane int, slot int"
 SEGMENT_SCHEMA = f"{STORED_SCHEMA}, block bigint, size bigint"
 LOSS_SCHEMA = "losses array<double>"
+# The slot of pieces that serve all tiles of their lane when the loss is measured.
+EVERY_SLOT = -1
 
 # Consecutive ratings belong to many tiles; this many are gathered so that segments fill up.
 RATINGS_PER_STRETCH = 2**20
@@ -137,9 +139,10 @@ def train_tile(batches: Batches, run: Run, wave: int) -> Batches:
 
 def measure_tiles(batches: Batches, ranks: Sequence[int], n_states: int) -> Batches:
     """Both losses of each model in each ``state``, over the tiles of a task."""
-    totals = np.zeros((n_states * len(ranks), 2))
-    for _, tile in groupby(rows_of(batches), itemgetter("slot", "lane")):
-        totals += squared_errors(_with_weights(tile, sum(ranks)), n_states * tuple(ranks))
+    totals, resident = np.zeros((n_states * len(ranks), 2)), [[] for _ in SIDES]
+    for (slot, _), tile in groupby(rows_of(batches), itemgetter("slot", "lane")):
+        states = resident if slot == EVERY_SLOT else [*map(list, resident)]
+        totals += squared_errors(_with_weights(tile, sum(ranks), states), n_states * tuple(ranks))
     yield one_row(losses=totals.ravel())
 
 
@@ -154,9 +157,11 @@ def _train_on(row: dict, users: Held, items: Held, run: Run, epoch: int) -> None
     items.records["vec"][at_items] = weights[len(at_users) :]
 
 
-def _with_weights(tile: Iterable[dict], width: int) -> Iterator[tuple]:
-    """Each segment of a tile with the weights of its users and items, all states side by side."""
-    states = {side: [] for side in SIDES}
+def _with_weights(tile: Iterable[dict], width: int, states: list[list[Held]]) -> Iterator[tuple]:
+    """Each segment of a tile with the weights of its users and items, all states side by side.
+
+    The tile's own pieces are added to the ``states`` of their side.
+    """
 
     def weights(side: int, positions: np.ndarray) -> np.ndarray:
         places = states[side][0].find(positions)

@@ -9,6 +9,7 @@ of its user and its item. So tile (p, q) needs only tiles (p, q - 1) and (p - 1,
 
 A chunk counts time in *turns*: the wave less its own band. The side with fewer bands is busy in
 every turn, so each of its chunks has a task of its own, a *lane*, through which the others pass.
+The lanes may instead belong to the other side, and then some are idle in each wave.
 """
 
 from collections.abc import Sequence
@@ -27,11 +28,18 @@ class Wavefront:
         starts: For the users and for the items, the position at which each chunk begins.
         page_size: Vectors are stored in *pages* of this many positions, which a task can hold
             however wide a chunk is.
+        resident: The side whose chunks stay in their lanes, if not the one with fewer bands.
     """
 
     num_blocks: int
     starts: Sequence[Sequence[int]]
     page_size: int
+    resident: int | None = None
+
+    @property
+    def lane_side(self) -> int:
+        """The side that has a lane for each chunk."""
+        return min(SIDES, key=self.bands) if self.resident is None else self.resident
 
     @property
     def num_bands(self) -> int:
@@ -46,7 +54,7 @@ class Wavefront:
     @property
     def num_lanes(self) -> int:
         """The tasks of a wave."""
-        return self.num_blocks * min(map(self.bands, SIDES))
+        return len(self.starts[self.lane_side])
 
     def bands(self, side: int) -> int:
         """The bands per block of a side."""
@@ -68,7 +76,7 @@ class Wavefront:
 
     def lane(self, side: int, chunk, wave):
         """The lane of a chunk's tile in a wave, or any lane if it has no tile then."""
-        if side == min(SIDES, key=self.bands):
+        if side == self.lane_side:
             return chunk
         sub_epoch, other_band = divmod(wave - self.band(side, chunk), self.num_bands)
         other_block = chunk // self.bands(side) + (sub_epoch if side == USER else -sub_epoch)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rankweave.jvm import broadcast_threshold, estimated_bytes, in_session
 from rankweave.llm.kernels.text import BLOCK_BYTES, Texts, block_slices
 from rankweave.operators import joins
-from rankweave.session import shuffle_partitions, with_settings
+from rankweave.session import SHUFFLE_CLEANUP_SETTING, shuffle_partitions, with_settings
 from rankweave.storage import Scratch
 
 # Two non-null numbers that name a document and give its place in the corpus order.
@@ -25,7 +25,6 @@ FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_key, {6 * n}) & 63))" f
 OWN_SESSION_SETTING = "spark.rankweave.textSession"
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet's defaults would hold thousands of rows at a time, however large they are.
 LARGE_ROW_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": 4,

@@ -19,6 +19,9 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 BYTES_PER_TASK = 4 * 2**20
 
+# A query's shuffle files then go when it ends, not whenever the driver next collects garbage.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Streams that never forget a key keep their state on disk, behind a cache of bounded size.
 DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

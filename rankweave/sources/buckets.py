@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankweave.functions.vectors import constant_array
 from rankweave.jvm import in_session
-from rankweave.session import with_settings
+from rankweave.session import SHUFFLE_CLEANUP_SETTING, with_settings
 
 KEY = "bucket_key"
 # Among this many numbers per bucket, Spark's hash sends some to every bucket.
@@ -22,6 +22,7 @@ BUCKET_SETTINGS = {
     "spark.sql.sources.bucketing.enabled": True,
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": False,
     "spark.sql.unionOutputPartitioning": True,
+    SHUFFLE_CLEANUP_SETTING: True,
     # Partitions are listed from storage, so a table stays readable without its catalog entry.
     "spark.sql.hive.manageFilesourcePartitions": False,
 }
@@ -54,7 +55,10 @@ class Buckets:
 
     def write(self, rows: DataFrame, path: str, partition: str, **options) -> None:
         """Store rows in a new folder, with a subfolder for each value of ``partition``."""
-        spark = with_settings(rows.sparkSession, BUCKET_SETTINGS)
+        spark = rows.sparkSession
+        # Every copy of a session starts Python workers of its own.
+        if spark is not self.spark:
+            spark = with_settings(spark, BUCKET_SETTINGS)
         writer = in_session(rows, spark).withColumn(KEY, self.key).write.bucketBy(self.size, KEY)
         with _catalog_name(spark) as name:
             writer.saveAsTable(name, "parquet", partitionBy=partition, path=path, **options)
@@ -73,8 +77,13 @@ class Buckets:
         return table.toDF(*table.columns)
 
     def meet(self, stored: DataFrame, moving: DataFrame) -> DataFrame:
-        """The rows of both, a partition per bucket. A column that one of them lacks is null."""
-        arriving = moving.withColumn(KEY, self.key).repartition(self.size, KEY)
+        """The rows of both, a partition per bucket. A column that one of them lacks is null.
+
+        Moving rows that come from :meth:`read` are in their buckets already.
+        """
+        arriving = moving
+        if KEY not in moving.columns:
+            arriving = moving.withColumn(KEY, self.key).repartition(self.size, KEY)
         # Spark sees that the union is already partitioned like this, and plans no shuffle for it.
         return stored.unionByName(arriving, allowMissingColumns=True).repartition(self.size, KEY)
 

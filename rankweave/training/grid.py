@@ -8,6 +8,9 @@ data, so it cannot be the unit of work, and is cut into the tiles of a
 Each side gets its own number of bands. A hot item needs many bands of users, to keep its part of a
 tile short, and the items then need few. So an epoch has tasks in proportion to its ratings. Within
 each block the boundaries follow the load, which gives a hot id a band to itself.
+
+Every further band of items moves all user vectors once more per stratum. Where users are many and
+more lanes would gain little, the items stay uncut, and a tile is a *strip* across its block.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave import model
+from rankweave.functions.vectors import constant_array
 from rankweave.kernels.wavefront import ITEM, SIDES, USER, Wavefront
 from rankweave.operators.indexing import IdIndex
 from rankweave.operators.numbering import number_rows
@@ -33,6 +37,8 @@ from rankweave.training.config import TrainingConfig
 # Boundaries are chosen among the ends of this many stretches of equal load per band.
 STRETCHES_PER_BAND = 16
 MAX_PAGE_SIZE = 2**20
+# Cutting the items is worth its traffic if it can keep over this many times the cores busy.
+WORTHWHILE_GAIN = 4
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,8 @@ class TileLimits:
             then move whole. With more, a vector is routed only to the tiles that use it.
         shared_factors: Models train in the same waves while their ranks add up to no more. A task
             updates them one after another, so further ones had better use other cores.
+        strip_ratings: In a typical strip.
+        few_users: Up to this many, moving their vectors costs too little to plan strips for.
     """
 
     ratings: int = 500_000
@@ -55,6 +63,8 @@ class TileLimits:
     weights: int = 2**24
     whole_chunks: int = 12
     shared_factors: int = 32
+    strip_ratings: int = 3_000_000
+    few_users: int = 2**20
 
 
 class MatrixShape(NamedTuple):
@@ -88,6 +98,23 @@ def plan_bands(
     return min(small_chunks, small_tiles, key=math.prod)
 
 
+def plan_strips(
+    shape: MatrixShape, num_blocks: int, width: int, cores: int, limits: TileLimits = TileLimits()
+) -> int | None:
+    """The bands of users for a grid of strips, or None if the items should be cut too.
+
+    Strips run one per block at a time, and no grid keeps more tasks busy than there are cores or
+    than the hottest item's serial updates allow. The items pass through every strip, so there may
+    be only so many that they cause no more traffic than the users.
+    """
+    (n_users, n_items), vectors = shape.sizes, limits.weights / width
+    needed = max(shape.n_ratings / num_blocks / limits.strip_ratings, n_users / vectors)
+    bands = max(1, math.ceil(needed / num_blocks))
+    gain = min(cores, shape.n_ratings / max(1, shape.busiest[ITEM])) / num_blocks
+    suits = n_users > limits.few_users and gain <= WORTHWHILE_GAIN and bands * n_items <= n_users
+    return bands if suits and n_items / num_blocks <= vectors else None
+
+
 def cut_evenly(loads: Sequence[int], n_parts: int) -> list[int]:
     """Where at most ``n_parts`` runs of the loads begin; a load too large to share stands alone."""
 
@@ -113,6 +140,7 @@ class TileGrid:
         rank: The rank that the ratings are scheduled for.
         max_width: The most weights per id that a task has room for.
         starts, page_size: See :class:`~rankweave.kernels.wavefront.Wavefront`.
+        in_strips: Whether the items are uncut, and the users stay in their lanes.
     """
 
     num_blocks: int
@@ -125,6 +153,7 @@ class TileGrid:
     is_routed: bool
     page_size: int
     starts: Sequence[Sequence[int]] = ()
+    in_strips: bool = False
 
     @classmethod
     def covering(
@@ -133,20 +162,23 @@ class TileGrid:
         """The grid for a run, or for several like it that have ``width`` factors together."""
         blocks, width = config.num_blocks, width or config.rank
         shape = MatrixShape(index.n_ratings, (index.n_users, index.n_items), index.busiest)
-        bands = plan_bands(shape, blocks, width, limits)
+        cores = index.ids.sparkSession.sparkContext.defaultParallelism
+        strips = plan_strips(shape, blocks, width, cores, limits)
+        bands = (strips, 1) if strips else plan_bands(shape, blocks, width, limits)
         chunk_size = max(1, *(n / (blocks * n_bands) for n, n_bands in zip(shape.sizes, bands)))
         room = int(limits.weights / chunk_size)
-        is_routed = blocks * max(bands) > limits.whole_chunks or room < width
+        is_routed = not strips and (blocks * max(bands) > limits.whole_chunks or room < width)
         max_width, span = max(room, width), math.ceil(max(shape.sizes) / blocks)
         page_size = max(1, min(span, limits.weights // max_width, MAX_PAGE_SIZE))
         matrix = blocks, *shape.sizes, shape.n_ratings, config.order_seed
-        grid = cls(*matrix, config.rank, max_width, is_routed, page_size)
+        grid = cls(*matrix, config.rank, max_width, is_routed, page_size, in_strips=bool(strips))
         return replace(grid, starts=grid._starts_by_load(index.ids, bands))
 
     @cached_property
     def front(self) -> Wavefront:
         """When and where the chunks meet."""
-        return Wavefront(self.num_blocks, [*map(list, self.starts)], self.page_size)
+        resident = USER if self.in_strips else None
+        return Wavefront(self.num_blocks, [*map(list, self.starts)], self.page_size, resident)
 
     def span(self, side: int) -> int:
         """The positions per block."""
@@ -173,6 +205,16 @@ class TileGrid:
         name, idx = _by_kind(*map(repr, model.SIDES)), _by_kind(*map(index, SIDES))
         return placed.selectExpr("*", f"{name} AS side", f"{idx} AS idx")
 
+    def with_user_chunks(self, rows: DataFrame) -> DataFrame:
+        """Add the ``chunk`` that holds the position in ``user``, found by bisection."""
+        starts = constant_array(list(self.starts[USER]), "bigint")
+        rows = rows.withColumn("chunk", F.lit(0))
+        for bit in reversed(range((len(self.starts[USER]) - 1).bit_length())):
+            further = F.col("chunk") + 2**bit
+            has_begun = F.get(starts, further) <= F.col("user")
+            rows = rows.withColumn("chunk", F.when(has_begun, further).otherwise(F.col("chunk")))
+        return rows
+
     def by_page(self, rows: DataFrame) -> DataFrame:
         """A partition for each page of ``position``, with the rows of both sides."""
         n_pages = math.ceil(self.num_blocks * max(map(self.span, SIDES)) / self.page_size)

@@ -6,7 +6,8 @@ partitioned by slot and bucketed by lane. A task of a wave reads its own tile's
 vectors are shuffled to meet it.
 
 With few chunks, all vectors pass through every wave. With many, that would move each of them
-thousands of times per epoch, and :mod:`rankweave.training.routing` takes over.
+thousands of times per epoch, and :mod:`rankweave.training.routing` takes over. In a grid of strips
+nothing is shuffled: a task writes its vectors straight into the buckets where they are next due.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankweave.functions.vectors import constant_array
 from rankweave.jvm import in_session
 from rankweave.kernels import tiles as kernel
 from rankweave.kernels.pieces import PIECE_SCHEMA
@@ -29,7 +32,7 @@ from rankweave.kernels.wavefront import ITEM, SIDES, USER
 from rankweave.operators.numbering import sort_across_tasks
 from rankweave.session import shuffle_partitions, with_settings
 from rankweave.sources.buckets import Buckets
-from rankweave.storage import Scratch, materialize
+from rankweave.storage import Scratch, list_names, materialize
 from rankweave.training import routing
 from rankweave.training.factors import Factors, Loss
 from rankweave.training.grid import TileGrid
@@ -42,6 +45,11 @@ WAVES_PER_SAVE = 8
 # Pieces and segments are large rows, so Parquet should handle only a few of them at a time.
 LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 WAVE_SETTINGS = {**LARGE_ROW_OPTIONS, "spark.sql.parquet.columnarReaderBatchSize": 16}
+WAITING_OPTIONS = {
+    **LARGE_ROW_OPTIONS,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
 
 TILE = ("slot", "lane")
 CONTENT = ("kind", "chunk", "position", "records")
@@ -50,7 +58,8 @@ CONTENT = ("kind", "chunk", "position", "records")
 def build_segments(encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> DataFrame:
     """Sort ``(i, j, rating)`` rows into visit order and pack them into the segments of tiles.
 
-    Ratings are shuffled one by one only here. A segment's ``position`` is its first rating's step.
+    Ratings are shuffled one by one only here. A segment's ``position`` is its first rating's step,
+    which in a grid of strips counts from the start of the strip.
     """
     blocks, span = grid.num_blocks, grid.span(USER)
     blocked = encoded.selectExpr(
@@ -62,6 +71,11 @@ def build_segments(encoded: DataFrame, grid: TileGrid, scratch: Scratch) -> Data
     # Spark sorts much faster by the first key than by later ones, so it covers the row too.
     order = F.col("block").cast("bigint") * span + F.col("user") % span, "item", "rating"
     pack = partial(kernel.pack_ratings, front=grid.front, rank=grid.rank)
+    if grid.in_strips:
+        lanes = grid.front.num_lanes
+        strip = F.expr(f"int(block DIV {blocks} * {lanes} + chunk)")
+        dealt = grid.with_user_chunks(blocked).repartitionById(blocks * lanes, strip).drop("chunk")
+        return dealt.sortWithinPartitions(*order).mapInArrow(pack, kernel.SEGMENT_SCHEMA)
     if grid.front.num_bands == 1:
         # Each block is a single tile, so one task can have all of it and count its steps alone.
         tasks = min(blocks**2, max(blocks, shuffle_partitions(encoded.sparkSession)))
@@ -85,6 +99,24 @@ def _count_on_across_tasks(segments: DataFrame) -> DataFrame:
     return shifted.withColumn("position", F.expr("position + shift")).drop("task", "shift")
 
 
+def _count_on_across_strips(segments: DataFrame, grid: TileGrid) -> DataFrame:
+    """Add to each position the ratings of its block that lie in earlier strips."""
+    bands = grid.front.num_bands
+    strip = F.expr(f"int(slot DIV {bands} * {grid.front.num_lanes} + lane)")
+    sizes = np.zeros((grid.num_blocks**2, bands), np.int64)
+    for number, size in segments.groupBy(strip).agg(F.sum("size")).collect():
+        sizes.flat[number] = size
+    shifts = constant_array((sizes.cumsum(axis=1) - sizes).ravel().tolist(), "bigint")
+    return segments.withColumn("position", F.col("position") + shifts[strip]).drop("size")
+
+
+def _read_segments(lanes: Buckets, grid: TileGrid, path: str) -> DataFrame:
+    if not grid.in_strips:
+        return lanes.read(f"{path}/segments", kernel.STORED_SCHEMA, "slot")
+    sized = lanes.read(f"{path}/segments", f"{kernel.STORED_SCHEMA}, size bigint", "slot")
+    return _count_on_across_strips(sized, grid)
+
+
 def _lanes(spark: SparkSession, grid: TileGrid) -> Buckets:
     # A wave's partitioning is fixed, so planning anew only helps to size the files of the wheel.
     waves = with_settings(spark, WAVE_SETTINGS | {"spark.sql.adaptive.enabled": grid.is_routed})
@@ -108,24 +140,20 @@ class TiledRatings:
     def write(cls, encoded: DataFrame, grid: TileGrid, path: str) -> TiledRatings:
         """Tile ``(i, j, rating)`` rows into a new folder."""
         lanes = _lanes(encoded.sparkSession, grid)
-
-        def store(rows: DataFrame, name: str) -> DataFrame:
-            lanes.write(rows, f"{path}/{name}", "slot", **LARGE_ROW_OPTIONS)
-            return lanes.read(f"{path}/{name}", kernel.STORED_SCHEMA, "slot")
-
         with Scratch(encoded.sparkSession) as scratch:
-            segments = store(build_segments(encoded, grid, scratch), "segments")
-        if not grid.is_routed:
-            return cls(grid, lanes, segments)
-        tickets = routing.issue_tickets(segments, grid).repartition(*TILE)
-        return cls(grid, lanes, segments, store(tickets, "tickets"))
+            built = build_segments(encoded, grid, scratch)
+            lanes.write(built, f"{path}/segments", "slot", **LARGE_ROW_OPTIONS)
+        segments = _read_segments(lanes, grid, path)
+        if grid.is_routed:
+            tickets = routing.issue_tickets(segments, grid).repartition(*TILE)
+            lanes.write(tickets, f"{path}/tickets", "slot", **LARGE_ROW_OPTIONS)
+        return cls(grid, lanes, segments)._with_tickets(path)
 
     @classmethod
     def read(cls, spark: SparkSession, grid: TileGrid, path: str) -> TiledRatings:
         """Open what :meth:`write` has stored."""
-        lanes, names = _lanes(spark, grid), ["segments", "tickets"][: 1 + grid.is_routed]
-        tables = (lanes.read(f"{path}/{name}", kernel.STORED_SCHEMA, "slot") for name in names)
-        return cls(grid, lanes, *tables)
+        lanes = _lanes(spark, grid)
+        return cls(grid, lanes, _read_segments(lanes, grid, path))._with_tickets(path)
 
     def train(self, factors: Factors, rule: UpdateRule, sub_epochs: range) -> Factors:
         """Run consecutive sub-epochs; ``t * num_blocks + s`` is stratum ``s`` of epoch ``t``."""
@@ -153,6 +181,8 @@ class TiledRatings:
         if self.grid.is_routed:
             run_wave = partial(self.run_wave, run)
             states = routing.train(factors.pieces, self.tickets, self.grid, run, run_wave)
+        elif self.grid.in_strips:
+            states = self._train_strips(factors.pieces, run)
         else:
             states = self._train_whole_chunks(factors.pieces, run)
         with closing(states):
@@ -182,13 +212,46 @@ class TiledRatings:
         passes = (states[first : first + per_pass] for first in range(0, len(states), per_pass))
         return [loss for some in passes for loss in self._measure(some)]
 
-    def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
-        front, waves, at_stop = run.front, run.waves, {stop: [] for stop in run.stops}
+    def _with_tickets(self, path: str) -> TiledRatings:
+        if not self.grid.is_routed:
+            return self
+        tickets = self.lanes.read(f"{path}/tickets", kernel.STORED_SCHEMA, "slot")
+        return replace(self, tickets=tickets)
 
+    def _dispatched(self, pieces: DataFrame, run: Run) -> DataFrame:
         def first_wave(side: int, chunk: int) -> list[int]:
-            return [run.turns.start + front.band(side, chunk)]
+            return [run.turns.start + run.front.band(side, chunk)]
+
+        return self._addressed(pieces.select(*CONTENT), first_wave, "due")
+
+    def _train_strips(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
+        """A wave reads only the pieces that are due, so a user's vector moves once per stratum."""
+        spark, stop_after = self.lanes.spark, {run.last_wave(stop): stop for stop in run.stops}
+        waiting: dict[str, dict[int, DataFrame]] = {}
+
+        def file(rows: DataFrame, path: str) -> None:
+            self.lanes.write(rows, path, "due", **WAITING_OPTIONS)
+            table = self.lanes.read(path, PIECE_SCHEMA, "due")
+            names = (name for name in list_names(spark, path) if name.startswith("due="))
+            waiting[path] = {int(name.removeprefix("due=")): table.where(name) for name in names}
+
+        def take(due: int) -> DataFrame:
+            return reduce(DataFrame.union, (x.pop(due) for x in waiting.values() if due in x))
+
+        with Scratch(spark) as scratch:
+            file(in_session(self._dispatched(pieces, run), spark), scratch.new_path())
+            for done, wave in enumerate(run.waves, start=1):
+                file(self.run_wave(run, take(wave), wave), scratch.new_path())
+                for path in [path for path, unread in waiting.items() if not unread]:
+                    del waiting[path]
+                    scratch.drop(path)
+                log.info("trained %d of %d waves", done, len(run.waves))
+                if wave in stop_after:
+                    yield materialize(take(-stop_after[wave]).select(pieces.columns))
 
-        pieces = self._addressed(pieces.select(*CONTENT), first_wave, "due")
+    def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
+        front, waves, at_stop = run.front, run.waves, {stop: [] for stop in run.stops}
+        pieces = self._dispatched(pieces, run)
         with Scratch(self.segments.sparkSession) as scratch:
             for done in range(0, len(waves), WAVES_PER_SAVE):
                 stretch = waves[done : done + WAVES_PER_SAVE]
@@ -203,8 +266,12 @@ class TiledRatings:
                         yield reduce(DataFrame.union, at_stop.pop(stop))
 
     def _measure(self, states: Sequence[Factors]) -> list[Loss]:
-        """All tiles run at once, each with copies of its vectors."""
+        """All tiles run at once, each with copies of the vectors that its lane does not own."""
         front, ranks = self.grid.front, states[0].ranks
+
+        def slots_of(side: int, chunk: int) -> Iterable[int]:
+            return [kernel.EVERY_SLOT] if side == front.lane_side else front.slots_of(side, chunk)
+
         numbered = (x.pieces.selectExpr(*CONTENT, f"{n} AS state") for n, x in enumerate(states))
         pieces = reduce(DataFrame.union, numbered)
         if self.grid.is_routed:
@@ -214,7 +281,7 @@ class TiledRatings:
             rows = self.segments.unionByName(copies, allowMissingColumns=True)
             rows = rows.repartition(tasks, *TILE)
         else:
-            rows = self.lanes.meet(self.segments, self._addressed(pieces, front.slots_of, "slot"))
+            rows = self.lanes.meet(self.segments, self._addressed(pieces, slots_of, "slot"))
         measure = partial(kernel.measure_tiles, ranks=ranks, n_states=len(states))
         ordered = rows.sortWithinPartitions(*TILE, "kind", "state", "position")
         per_task = ordered.mapInArrow(measure, kernel.LOSS_SCHEMA).collect()

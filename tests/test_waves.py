@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
+from rankweave.kernels.pieces import vector_record
 from rankweave.plans.inputs import load_ratings
 from rankweave.storage import Scratch
 from rankweave.training import sgd, wheel
 from rankweave.training.config import TrainingConfig
 from rankweave.training.experiments import train_all
-from rankweave.training.grid import TileLimits
+from rankweave.training.grid import MatrixShape, TileLimits, plan_strips
 from rankweave.training.resumable import SavedRun
 from rankweave.training.tiles import TiledRatings
 from tests.brute_force import Descent, triples, weight_rows
@@ -23,6 +24,7 @@ from tests.compare import assert_same_rows, rows_of
 
 CONFIG = TrainingConfig(rank=2, num_blocks=2, epochs=2, beta=0.6, reg_lambda=0.1)
 WHOLE, ROUTED = TileLimits(ratings=40), TileLimits(ratings=40, whole_chunks=0)
+STRIPS = TileLimits(strip_ratings=25, few_users=0)
 
 
 @pytest.fixture
@@ -37,6 +39,13 @@ def calls(monkeypatch):
     return record
 
 
+@pytest.fixture
+def tall(spark):
+    """Sixty users and nine items, one of them hot; some pairs are rated twice."""
+    columns = "id DIV 4 AS user_id", "if(id % 3 = 0, 4, id % 11 % 9) AS item_id"
+    return spark.range(240).selectExpr(*columns, "id % 5 * 1D AS rating")
+
+
 def ancestors(plan: str, pattern: str) -> list[list[str]]:
     """For each node of a printed plan that matches, the nodes above it."""
     found, path = [], []
@@ -158,6 +167,38 @@ def test_models_share_their_waves_and_one_that_diverges_harms_no_other(
         factors.require_finite(loss)
 
 
+def test_strips_shuffle_nothing_and_move_a_user_once_per_stratum(tall, monkeypatch, capsys):
+    run_wave, plans, n_moved = TiledRatings.run_wave, [], []
+
+    def watched(tiles, run, pieces, wave):
+        sizes = pieces.where("kind = 0").selectExpr("sum(length(records))").first()[0]
+        n_moved.append((sizes or 0) // vector_record(sum(run.ranks)).itemsize)
+        (trained := run_wave(tiles, run, pieces, wave)).explain()
+        plans.append(capsys.readouterr().out)
+        return trained
+
+    monkeypatch.setattr(TiledRatings, "run_wave", watched)
+    configs = [CONFIG, replace(CONFIG, rank=3)]
+    results = train_all(tall, configs, lambda *outcome: outcome, limits=STRIPS)
+    for config, (factors, loss) in results.items():
+        expected = Descent(rows_of(tall), config).run()
+        assert loss == pytest.approx(expected.losses(), rel=1e-9)
+        assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
+    assert (len(n_moved), sum(n_moved)) == (3 * CONFIG.sub_epochs, 60 * CONFIG.sub_epochs)
+    assert not any("Exchange" in plan for plan in plans)
+
+
+def test_strips_are_planned_only_where_more_lanes_gain_little_and_items_are_few():
+    def strips(n_ratings, hot_share=0.1, users_per_item=15, cores=1000):
+        sizes = n_ratings // 9, n_ratings // 9 // users_per_item
+        shape = MatrixShape(n_ratings, sizes, (1000, int(hot_share * n_ratings)))
+        return plan_strips(shape, 4, 3, cores)
+
+    assert [strips(n * 10**6) for n in (5, 50, 300, 5000)] == [None, 2, 7, None]
+    assert strips(10**8, users_per_item=1) is None
+    assert [strips(10**8, hot_share=0.001, cores=cores) for cores in (16, 1000)] == [3, None]
+
+
 @pytest.mark.parametrize("n_waves", [32, 252, 2500])
 def test_folders_per_epoch_grow_like_w_log_w(spark, n_waves):
     """The worst case, in the second epoch: every wave files something for each later one."""
