@@ -1,97 +1,262 @@
-"""Item similarities and their votes within one tile: a block of targets by a block of neighbors."""
+"""Item similarities and their votes within one tile: a block of targets by a block of neighbors.
 
-from collections.abc import Iterator
+An item is named by its ``block`` and its ``slot`` there. A *parcel* is one row with the targets and
+the neighbors that many users have in a tile.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from rankweave.kernels.arrays import Batches, in_runs
+from rankweave.kernels.arrays import Batches, in_tables, rows_of
+
+PARCEL_SCHEMA = "target_block bigint, neighbor_block bigint, kind bigint, parcel binary"
+VOTES_SCHEMA = (
+    "user_id bigint, block bigint, slot int, n_neighbors bigint, pull double, weight double"
+)
+# The kinds of a tile's rows, in the order in which they are read.
+TARGET_LEVELS, NEIGHBOR_LEVELS, KNOWN, WANTED = range(4)
+MAX_SLOTS = 2**16
+FIELD_TYPES = "<i8", "<u4", "<u2", "<f8", "<u4", "<u2", "<f8"
 
-VOTES_SCHEMA = "user_id bigint, idx bigint, n_neighbors bigint, pull double, weight double"
-PAIRS_PER_STEP = 2**18
+ENTRIES_PER_SEND = 2**20
+PAIRS_PER_STEP = 2**17
+CELLS_PER_STRIP = 2**22
 
 
-def vote(batches: Batches, block_items: int, shrinkage: float) -> Batches:
-    """Per user and wanted target, the sums over the user's items in the block of neighbors.
+class Parcel(NamedTuple):
+    """For each side: how many entries each user has, and their slots and ratings end to end.
 
-    A row has one user's ``targets`` and ``neighbors`` in a tile, as lists of ``(slot, x)``. Rows
-    are sorted by tile and ``is_wanted``: first those whose targets are known ratings, which add up
-    to the similarities, then those whose targets are to be predicted.
+    Only wanted targets need ``user_ids``, and only known ones need ``target_ratings``.
     """
-    tile = _Tile(block_items, shrinkage)
-    runs = in_runs(batches, "target_block", "neighbor_block", "is_wanted")
-    for blocks, parts in groupby(runs, lambda run: run[0][:2]):
-        tile.move_to(*blocks)
-        for (*_, is_wanted), rows in parts:
-            if is_wanted:
-                yield tile.votes(rows)
-            else:
-                tile.add(rows)
+
+    user_ids: np.ndarray
+    n_targets: np.ndarray
+    targets: np.ndarray
+    target_ratings: np.ndarray
+    n_neighbors: np.ndarray
+    neighbors: np.ndarray
+    neighbor_ratings: np.ndarray
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Parcel:
+        """The inverse of :meth:`to_bytes`, without copying."""
+        lengths = np.frombuffer(data, "<i8", len(FIELD_TYPES))
+        fields, offset = [], lengths.nbytes
+        for field_type, length in zip(FIELD_TYPES, lengths):
+            fields.append(np.frombuffer(data, field_type, length, offset))
+            offset += fields[-1].nbytes
+        return cls(*fields)
+
+    def to_bytes(self) -> bytes:
+        """The lengths of the fields, followed by the fields."""
+        fields = (np.asarray(field, field_type) for field, field_type in zip(self, FIELD_TYPES))
+        return b"".join([np.array([*map(len, self)], "<i8"), *fields])
+
+
+def pack_parcels(batches: Batches, target_blocks: range, neighbor_blocks: range) -> Batches:
+    """Parcels from ``(user_id, kind, block, slot, rating)`` rows that are sorted by user.
+
+    A user is in a tile's parcel only if they have entries in both of its blocks.
+    """
+    for entries in _whole_users(batches):
+        user_ids, lists = _by_block(entries)
+        for (neighbor_block, neighbor_kind), neighbors in lists.items():
+            if neighbor_kind != KNOWN or neighbor_block not in neighbor_blocks:
+                continue
+            rows = []
+            for (block, kind), targets in lists.items():
+                if block in target_blocks and (parcel := _meet(targets, neighbors, user_ids, kind)):
+                    rows.append((block, neighbor_block, kind, parcel.to_bytes()))
+            if rows:
+                names = ["target_block", "neighbor_block", "kind", "parcel"]
+                yield pa.record_batch([*map(pa.array, zip(*rows))], names)
+
+
+def vote(batches: Batches, shrinkage: float) -> Batches:
+    """Per user and wanted target, the sums over the user's neighbors in a block, if they have any.
+
+    Rows are sorted by tile and ``kind``: the ``levels`` of both blocks, the parcels whose targets
+    are known ratings, which add up to the similarities, and those whose targets are wanted.
+    """
+    for (block, neighbor_block), rows in groupby(
+        rows_of(batches), itemgetter("target_block", "neighbor_block")
+    ):
+        levels = [np.array(row["levels"]) for _, row in zip(range(KNOWN), rows)]
+        if len(levels) == KNOWN:
+            tile = _Tile(block, block == neighbor_block, *levels, shrinkage)
+            parcels = ((row["kind"], Parcel.from_bytes(row["parcel"])) for row in rows)
+            yield from tile.streamed(parcels) if tile.n_strips == 1 else tile.in_strips(parcels)
+
+
+class _Lists(NamedTuple):
+    """The entries that some ascending users have in one block."""
+
+    users: np.ndarray
+    counts: np.ndarray
+    slots: np.ndarray
+    ratings: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Lists:
+        own = np.flatnonzero(np.repeat(chosen, self.counts))
+        return _Lists(self.users[chosen], self.counts[chosen], self.slots[own], self.ratings[own])
+
+
+def _whole_users(batches: Batches) -> Iterator[pa.Table]:
+    rest = None
+    for table in in_tables(batches, ENTRIES_PER_SEND):
+        if rest is not None:
+            n_own = np.searchsorted(table["user_id"], rest["user_id"][-1].as_py(), "right")
+            rest, table = pa.concat_tables([rest, table[:n_own]]), table[n_own:]
+            if not len(table):
+                continue
+            yield rest
+        rest = table
+    if rest is not None:
+        yield rest
+
+
+def _by_block(entries: pa.Table) -> tuple[np.ndarray, dict[tuple[int, int], _Lists]]:
+    """The distinct user ids, and lists by block and kind in which users are numbered like them."""
+    user_ids, users = np.unique(entries["user_id"].to_numpy(), return_inverse=True)
+    blocks, kinds, slots, ratings = (
+        entries[name].to_numpy() for name in ("block", "kind", "slot", "rating")
+    )
+    keys, lists = 2 * blocks + (kinds == WANTED), {}
+    order = np.argsort(keys, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+        counted = np.unique(users[rows], return_counts=True)
+        key = int(blocks[rows[0]]), int(kinds[rows[0]])
+        lists[key] = _Lists(*counted, slots[rows], ratings[rows])
+    return user_ids, lists
+
+
+def _meet(targets: _Lists, neighbors: _Lists, user_ids: np.ndarray, kind: int) -> Parcel | None:
+    # A lone rating has nothing to meet in its own block, and a hot item would have very many.
+    if targets is neighbors:
+        chosen = targets.counts > 1
+    else:
+        chosen = np.isin(targets.users, neighbors.users, kind="table")
+    if not chosen.any():
+        return None
+    users, counts, slots, ratings = targets.only(chosen)
+    _, *others = neighbors.only(np.isin(neighbors.users, users, kind="table"))
+    if kind == KNOWN:
+        return Parcel((), counts, slots, ratings, *others)
+    return Parcel(user_ids[users], counts, slots, (), *others)
+
+
+class _Pairs:
+    """Every target of a parcel with every neighbor of the same user. Targets go by slot."""
+
+    def __init__(self, parcel: Parcel, tile: _Tile):
+        self.parcel, self.tile = parcel, tile
+        self.order = np.argsort(parcel.targets, kind="stable").astype(np.int32)
+        users = np.repeat(np.arange(len(parcel.n_targets), dtype=np.int32), parcel.n_targets)
+        self.slots, self.users = parcel.targets[self.order], users[self.order]
+        self.ends = parcel.n_neighbors.cumsum(dtype=np.int64)
+
+    def cells(self, strip: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pairs in a strip, a bounded number at a time: target, neighbor and cell of each."""
+        first, width = strip * self.tile.strip_rows, len(self.tile.neighbor_levels)
+        last = min(first + self.tile.strip_rows, MAX_SLOTS) - 1
+        low = self.slots.searchsorted(np.uint16(first))
+        high = self.slots.searchsorted(np.uint16(last), "right")
+        users, rows = self.users[low:high], (self.slots[low:high].astype(np.int64) - first) * width
+        counts = self.parcel.n_neighbors[users].astype(np.int64)
+        before = counts.cumsum() - counts
+        shifts = self.ends[users] - counts - before
+        cuts = np.flatnonzero(np.diff(before // PAIRS_PER_STEP, prepend=-1))
+        for start, end in pairwise([*cuts, len(counts)]):
+            own = counts[start:end]
+            targets = np.repeat(np.arange(low + start, low + end), own)
+            neighbors = np.repeat(shifts[start:end] + before[start], own) + np.arange(len(targets))
+            cells = np.repeat(rows[start:end], own) + self.parcel.neighbors.take(neighbors)
+            yield targets, neighbors, cells
+
+    def marked(self, strip: int, marks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Of the pairs whose cell is marked: the target, the neighbor's ``x`` and the cell."""
+        for targets, neighbors, cells in self.cells(strip):
+            if len(kept := np.flatnonzero(marks.take(cells))):
+                neighbors = neighbors[kept]
+                levels = self.tile.neighbor_levels[self.parcel.neighbors[neighbors]]
+                yield targets[kept], self.parcel.neighbor_ratings[neighbors] - levels, cells[kept]
 
 
 class _Tile:
-    """For each pair of a target and a neighbor, sums over the users who rated both."""
-
-    def __init__(self, size: int, shrinkage: float):
-        self.size, self.shrinkage = size, shrinkage
-        self.sums, self.touched = np.zeros((4, size**2)), []
-        self.move_to(0, 0)
-
-    def move_to(self, target_block: int, neighbor_block: int) -> None:
-        self.first_idx, self.is_diagonal = target_block * self.size, target_block == neighbor_block
-        while self.touched:
-            self.sums[:, self.touched.pop()] = 0
-
-    def add(self, rows: pa.RecordBatch) -> None:
-        for _, cells, own, other in self._cells(rows):
-            if len(fresh := cells[self.sums[0, cells] == 0]):
-                self.touched.append(np.unique(fresh))
-            _add(self.sums, cells, (1.0, own * other, own**2, other**2))
-
-    def votes(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        slots, _ = _fields(rows["targets"])
-        n_neighbors, pull, weight = totals = np.zeros((3, len(slots)))
-        for targets, cells, _, other in self._cells(rows):
-            n_users, products, *squares = self.sums[:, cells]
-            similarities = products / np.sqrt(np.prod(np.add(squares, self.shrinkage), axis=0))
-            _add(totals, targets, (np.sign(n_users), similarities * other, np.abs(similarities)))
-        return pa.record_batch(
-            {
-                "user_id": rows["user_id"].take(rows["targets"].value_parent_indices()),
-                "idx": self.first_idx + slots,
-                "n_neighbors": n_neighbors.astype(np.int64),
-                "pull": pull,
-                "weight": weight,
-            }
-        )
-
-    def _cells(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        """For pairs of different items: the target's place, the pair's cell, and both ``x``."""
-        (slots, xs), (other_slots, other_xs) = _fields(rows["targets"]), _fields(rows["neighbors"])
-        for a, b in _pairs(rows):
-            if self.is_diagonal:
-                differ = slots[a] != other_slots[b]
-                a, b = a[differ], b[differ]
-            yield a, slots[a] * self.size + other_slots[b], xs[a], other_xs[b]
-
-
-def _fields(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(field.to_numpy() for field in lists.flatten().flatten())
-
-
-def _add(totals: np.ndarray, places: np.ndarray, terms: tuple) -> None:
-    for total, term in zip(totals, terms):
-        np.add.at(total, places, term)
-
-
-def _pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every target with every neighbor of its row, a bounded number at a time."""
-    row_of = rows["targets"].value_parent_indices().to_numpy()
-    lengths = rows["neighbors"].value_lengths().to_numpy()
-    counts, firsts = lengths[row_of], (lengths.cumsum() - lengths)[row_of]
-    before = counts.cumsum() - counts
-    cuts = np.flatnonzero(np.diff(before // PAIRS_PER_STEP, prepend=-1))
-    for start, end in pairwise([*cuts, len(counts)]):
-        a = np.repeat(np.arange(start, end), counts[start:end])
-        yield a, firsts[a] + before[start] + np.arange(len(a)) - before[a]
+    """For each pair of a target and a neighbor, sums over the users who rated both.
+
+    They are held for one *strip* of targets at a time.
+    """
+
+    def __init__(
+        self,
+        block: int,
+        is_diagonal: bool,
+        target_levels: np.ndarray,
+        neighbor_levels: np.ndarray,
+        shrinkage: float,
+    ):
+        self.block, self.is_diagonal, self.shrinkage = block, is_diagonal, shrinkage
+        self.target_levels, self.neighbor_levels = target_levels, neighbor_levels
+        self.strip_rows = min(len(target_levels), max(1, CELLS_PER_STRIP // len(neighbor_levels)))
+        self.n_strips = -(-len(target_levels) // self.strip_rows)
+        n_cells = self.strip_rows * len(neighbor_levels)
+        self.sums = np.zeros((n_cells, 3))
+        self.needed, self.seen = np.zeros((2, n_cells), bool)
+
+    def streamed(self, parcels: Iterable[tuple[int, Parcel]]) -> Batches:
+        """The votes of a tile that is one strip, such as that of two hot items; nothing is held."""
+        self.needed[:] = True
+        for kind, parcel in parcels:
+            if kind == KNOWN:
+                self._add(_Pairs(parcel, self), 0)
+            else:
+                yield from self._votes(_Pairs(parcel, self), 0)
+
+    def in_strips(self, parcels: Iterable[tuple[int, Parcel]]) -> Batches:
+        """The votes of a wider tile. Only the similarities that some vote needs are added up."""
+        pairs = {
+            kind: _Pairs(Parcel(*map(np.concatenate, zip(*(x for _, x in alike)))), self)
+            for kind, alike in groupby(parcels, itemgetter(0))
+        }
+        for strip in range(self.n_strips if len(pairs) == 2 else 0):
+            self.needed[:] = self.seen[:] = False
+            for *_, cells in pairs[WANTED].cells(strip):
+                self.needed[cells] = True
+            self._add(pairs[KNOWN], strip)
+            yield from self._votes(pairs[WANTED], strip)
+
+    def _add(self, known: _Pairs, strip: int) -> None:
+        if self.is_diagonal:
+            width, first = len(self.neighbor_levels), strip * self.strip_rows
+            self.needed[first :: width + 1][: width - first] = False
+        for targets, other, cells in known.marked(strip, self.needed):
+            ratings = known.parcel.target_ratings[known.order[targets]]
+            own = ratings - self.target_levels[known.slots[targets]]
+            self.sums[cells[~self.seen[cells]]] = 0
+            self.seen[cells] = True
+            for column, term in enumerate((own * other, own**2, other**2)):
+                np.add.at(self.sums.ravel(), 3 * cells + column, term)
+
+    def _votes(self, wanted: _Pairs, strip: int) -> Batches:
+        for targets, other, cells in wanted.marked(strip, self.seen):
+            products, own_squares, other_squares = self.sums.take(cells, axis=0).T
+            scales = np.sqrt((own_squares + self.shrinkage) * (other_squares + self.shrinkage))
+            similarities, heads = products / scales, np.flatnonzero(np.diff(targets, prepend=-1))
+            yield pa.record_batch(
+                {
+                    "user_id": wanted.parcel.user_ids[wanted.users[targets[heads]]],
+                    "block": np.full(len(heads), self.block),
+                    "slot": wanted.slots[targets[heads]].astype(np.int32),
+                    "n_neighbors": np.diff(heads, append=len(targets)),
+                    "pull": np.add.reduceat(similarities * other, heads),
+                    "weight": np.add.reduceat(np.abs(similarities), heads),
+                }
+            )

@@ -2,25 +2,33 @@
 
 The similarity matrix is never stored. Items are divided into blocks, and a task builds one tile of
 the matrix at a time from the users who rated in both of its blocks, then applies it at once to the
-pairs that need it. A user's ratings travel as one list per block, so a user with thousands of
-ratings sends a row per pair of blocks, not per pair of items.
+pairs that need it. A rating travels once for each block in which its user has others, so blocks are
+as large as a task can hold, and the ratings of many users are packed into one row.
 """
 
-from functools import partial
+import math
+from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankweave.kernels.neighborhood import VOTES_SCHEMA, vote
-from rankweave.operators.joins import HotKeys
+from rankweave.jvm import in_session
+from rankweave.kernels import neighborhood as kernel
+from rankweave.operators.joins import HotKeys, fits_broadcast
 from rankweave.operators.numbering import number_rows
 from rankweave.operators.ratings import average_cells
-from rankweave.session import task_count
+from rankweave.session import SHUFFLE_CLEANUP_SETTING, task_count, with_settings
 from rankweave.storage import Scratch, materialize
 
-BLOCK_ITEMS = 512
-# A user with ratings in more blocks than this is paired up by several tasks.
+BLOCK_ITEMS = kernel.MAX_SLOTS
+BLOCK_RATINGS = 2**22
+# A user's ratings in more blocks than this are paired up in several passes.
 BLOCKS_PER_TASK = 64
+TILES_PER_CORE = 4
+
+ITEM = ["block", "slot"]
+TILE = ["target_block", "neighbor_block"]
 
 
 def predict_from_neighbors(
@@ -40,53 +48,85 @@ def predict_from_neighbors(
     if min(shrinkage, damping) <= 0:
         raise ValueError("shrinkage and damping must be positive")
     hot = HotKeys(training.unionByName(wanted), "user_id", "item_id")
-    with Scratch(training.sparkSession) as scratch:
-        cells = scratch.keep(average_cells(training))
-        levels = cells.groupBy("item_id").agg(F.avg("rating").alias("level"))
-        items = number_rows(levels, ["item_id"], "idx").rows
-        known = hot.join(cells, items, "item_id").withColumn("x", F.expr("rating - level"))
-        known = _by_block(known, block_items)
-        n_parts = F.ceil(F.count("*").over(Window.partitionBy("user_id")) / BLOCKS_PER_TASK)
-        known = scratch.keep(known.withColumn("n_parts", n_parts))
-        users = known.select("user_id", "n_parts").distinct()
-        pairs = hot.join(hot.join(average_cells(wanted), items, "item_id"), users, "user_id")
-        pairs = scratch.keep(pairs)
-
-        asked = _by_block(pairs.withColumn("x", F.lit(0.0)), block_items, "n_parts")
-        votes = _tiles(known, asked).mapInArrow(
-            partial(vote, block_items=block_items, shrinkage=shrinkage), VOTES_SCHEMA
+    spark = with_settings(training.sparkSession, {SHUFFLE_CLEANUP_SETTING: True})
+    with Scratch(spark) as scratch:
+        cells = scratch.keep(average_cells(in_session(training, spark)))
+        items, n_blocks = _in_blocks(cells, min(block_items, kernel.MAX_SLOTS), scratch)
+        small = fits_broadcast(items.count(), 4)
+        known = hot.join(cells.where("user_id IS NOT NULL"), items, "item_id", small=small)
+        pairs = hot.join(average_cells(in_session(wanted, spark)), items, "item_id", small=small)
+        pairs = scratch.keep(hot.join(pairs, cells.select("user_id").distinct(), "user_id"))
+        entries = known.selectExpr("user_id", f"{kernel.KNOWN} AS kind", *ITEM, "rating").union(
+            pairs.selectExpr("user_id", f"{kernel.WANTED}", *ITEM, "0D")
         )
-        sums = (F.sum(name).alias(name) for name in ("n_neighbors", "pull", "weight"))
-        predicted = pairs.join(votes.groupBy("user_id", "idx").agg(*sums), ["user_id", "idx"])
-        prediction = f"level + pull / ({damping}D + weight) AS prediction"
-        return materialize(
-            predicted.selectExpr("user_id", "item_id", "rating", "n_neighbors", prediction)
+
+        blocks = range(n_blocks)
+        groups = [blocks[first : first + BLOCKS_PER_TASK] for first in blocks[::BLOCKS_PER_TASK]]
+        if len(groups) > 1:
+            entries = scratch.keep(entries)
+        vote = partial(kernel.vote, shrinkage=shrinkage)
+        passes = (_tiles(entries, items, *some) for some in product(groups, groups))
+        votes = (scratch.keep(tiles.mapInArrow(vote, kernel.VOTES_SCHEMA)) for tiles in passes)
+        sums = _summed(reduce(DataFrame.union, votes))
+        predicted = pairs.join(sums, ["user_id", *ITEM], "left").selectExpr(
+            "user_id",
+            "item_id",
+            "rating",
+            "coalesce(n_neighbors, 0) AS n_neighbors",
+            f"level + coalesce(pull / ({damping}D + weight), 0) AS prediction",
         )
+        return in_session(materialize(predicted), training.sparkSession)
+
+
+def _in_blocks(cells: DataFrame, block_items: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """``(item_id, level, block, slot)``, and the number of blocks, of which some may be empty.
+
+    An item weighs its ratings plus a fixed amount, which bounds a block's ratings and its items.
+    The heaviest come first, so one that outweighs a block is alone in it.
+    """
+    counted = cells.groupBy("item_id").agg(F.avg("rating").alias("level"), F.expr("count(*) AS n"))
+    counted = scratch.keep(counted)
+    n_items, n_cells = counted.selectExpr("greatest(count(*), 1)", "coalesce(sum(n), 1)").first()
+    fewest = math.sqrt(TILES_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism)
+    capacity = min(BLOCK_RATINGS, math.ceil(2 * n_cells / fewest))
+    extra = math.ceil(max(n_cells / n_items, capacity / block_items))
+    weighed = counted.withColumn("load", F.col("n") + extra)
+    placed, (total,) = number_rows(weighed, [F.desc("n"), "item_id"], "earlier", weight="load")
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("earlier")) - 1
+    items = placed.withColumn("block", F.expr(f"earlier DIV {capacity}")).withColumn("slot", slot)
+    return scratch.keep(items.select("item_id", "level", *ITEM)), total // capacity + 1
+
 
+def _tiles(entries: DataFrame, items: DataFrame, targets: range, neighbors: range) -> DataFrame:
+    """The levels and the parcels of the tiles between two ranges of blocks, sorted by tile."""
 
-def _by_block(cells: DataFrame, block_items: int, *carried: str) -> DataFrame:
-    entries = F.expr(f"collect_list(struct(idx % {block_items} AS slot, x)) AS entries")
-    block = F.expr(f"idx DIV {block_items} AS block")
-    return cells.groupBy("user_id", *carried, block).agg(entries)
+    def within(blocks: range) -> str:
+        return f"block BETWEEN {blocks[0]} AND {blocks[-1]}"
 
+    def levels(kind: int, own: range, others: range, names: list[str]) -> DataFrame:
+        in_order = F.expr("sort_array(collect_list(struct(slot, level))).level AS levels")
+        per_block = items.where(within(own)).groupBy("block").agg(in_order)
+        copies = f"explode(sequence({others[0]}L, {others[-1]}L))"
+        return per_block.selectExpr("block", copies, f"{kind}L", "levels").toDF(
+            *names, "kind", "levels"
+        )
 
-def _tiles(known: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each list of a user beside each of their known lists, sorted by tile."""
-    lists = known.selectExpr("*", "0 is_wanted").unionByName(asked.selectExpr("*", "1 is_wanted"))
-    targets = lists.selectExpr(
-        "user_id",
-        "pmod(hash(block), n_parts) AS part",
-        "block AS target_block",
-        "entries AS targets",
-        "is_wanted",
+    used = entries.where(f"{within(targets)} OR {within(neighbors)}")
+    by_user = used.repartition(task_count(entries), "user_id").sortWithinPartitions("user_id")
+    pack = partial(kernel.pack_parcels, target_blocks=targets, neighbor_blocks=neighbors)
+    headers = levels(kernel.TARGET_LEVELS, targets, neighbors, TILE).unionByName(
+        levels(kernel.NEIGHBOR_LEVELS, neighbors, targets, TILE[::-1])
     )
-    neighbors = known.selectExpr(
-        "user_id",
-        "explode(sequence(0, n_parts - 1)) AS part",
-        "block AS neighbor_block",
-        "entries AS neighbors",
+    parcels = by_user.mapInArrow(pack, kernel.PARCEL_SCHEMA)
+    rows = parcels.unionByName(headers, allowMissingColumns=True)
+    n_tasks = min(len(targets) * len(neighbors), TILES_PER_CORE * task_count(entries))
+    tiles = rows.repartitionById(
+        n_tasks, F.expr(f"int((target_block * {len(neighbors)} + neighbor_block) % {n_tasks})")
     )
-    paired, tile = targets.join(neighbors, ["user_id", "part"]), ["target_block", "neighbor_block"]
-    # A lone rating has nothing to meet in its own block, and a hot item would have very many.
-    paired = paired.where("is_wanted = 1 OR target_block != neighbor_block OR size(targets) > 1")
-    return paired.repartition(task_count(paired), *tile).sortWithinPartitions(*tile, "is_wanted")
+    return tiles.sortWithinPartitions(*TILE, "kind")
+
+
+def _summed(votes: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_neighbors", "pull", "weight"))
+    # The votes for a pair come from different tasks, so adding before the shuffle would not pay.
+    return votes.repartition("user_id", *ITEM).groupBy("user_id", *ITEM).agg(*sums)
