@@ -1,14 +1,22 @@
 """The k-cores of the graph that links each user to the items they rated."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankweave.functions.vectors import constant_array
+from rankweave.jvm import in_session
 from rankweave.model import ID_COLUMNS, ITEMS, OTHER_SIDE, USERS, stack_sides
 from rankweave.operators.alternation import RatingGraph
-from rankweave.operators.joins import HotKeys
-from rankweave.operators.ratings import average_cells
+from rankweave.operators.joins import HotKeys, fits_broadcast
+from rankweave.session import SHUFFLE_CLEANUP_SETTING, with_settings
 from rankweave.storage import Scratch, materialize
 
+# The graph is rebuilt once that promises to divide its links by this much.
+WORTHWHILE_SHRINKAGE = 3
+
 
 def core_numbers(ratings: DataFrame) -> DataFrame:
     """``(side, id, n_cells, core)``: each id's distinct partners, and the deepest core it is in.
@@ -16,38 +24,83 @@ def core_numbers(ratings: DataFrame) -> DataFrame:
     Every member of the k-core has at least k partners inside it. An id's number of partners is an
     upper bound on its core, and so is the largest h such that h partners have bounds of h or more.
     Tightening the bounds in this way until none changes gives the cores (Montresor, De Pellegrini
-    and Miorandi, IEEE TPDS 2013). That takes a dozen sweeps on usual data, but a thin chain of
-    users and items is only worn down from its ends.
+    and Miorandi, IEEE TPDS 2013).
+
+    A level k is *settled* once a sweep takes no bound from k or more to less: those ids are then
+    the k-core. Most levels settle in a few sweeps, while the deepest ones, or those of a thin
+    chain, may take very many. Links whose lower end has a settled bound matter no more, so they are
+    left out, and the many late sweeps pass over a small graph.
     """
-    spark = ratings.sparkSession
-    graph = RatingGraph(average_cells(ratings), HotKeys(ratings, "user_id", "item_id"))
-    with Scratch(spark) as user_bounds, Scratch(spark) as item_bounds:
+    spark = with_settings(ratings.sparkSession, {SHUFFLE_CLEANUP_SETTING: True})
+    hot = HotKeys(ratings, "user_id", "item_id")
+    graph = _graph_of(in_session(ratings, spark).select("user_id", "item_id").distinct(), hot)
+    with Scratch(spark) as user_bounds, Scratch(spark) as item_bounds, Scratch(spark) as scratch:
         items = item_bounds.keep(graph.ratings.groupBy("item_id").agg(F.count("*").alias("core")))
-        before, total = None, _total(items)
-        # A k-core has at least k² links, which keeps a hot id's histogram short.
-        deepest = int(total**0.5) + 1
-        while total != before:
-            users = user_bounds.keep_only(_tightened(graph, USERS, items, deepest))
-            items = item_bounds.keep_only(_tightened(graph, ITEMS, users, deepest))
-            before, total = total, _total(items)
-        return materialize(stack_sides(users, items))
+        n_links, found = items.agg(F.sum("core")).first()[0] or 0, []
+        # A k-core has at least k² links, which keeps a hot id's histogram and the levels short.
+        deepest = int(n_links**0.5) + 1
+        items = items.withColumn("core", F.least("core", F.lit(deepest)))
+        users, unsettled = None, set(range(1, deepest + 1))
+        while unsettled:
+            floor, tightened = _floor("before", unsettled, deepest), _tightened(graph, USERS, items)
+            # Only a graph that has lost links can put a bound below what is settled.
+            users = user_bounds.keep_only(_held_up(tightened, users, floor) if found else tightened)
+            items = item_bounds.keep_only(_held_up(_tightened(graph, ITEMS, users), items, floor))
+            crossed = items.where("core < before").selectExpr("explode(sequence(core + 1, before))")
+            unsettled = {level for (level,) in crossed.distinct().collect()}
+
+            floor = _floor("core", unsettled, deepest)
+            bounds = stack_sides(users.drop("before"), items.drop("before"))
+            # An id has about as many partners with bounds as high as its own as that bound says.
+            n_open = bounds.where(floor < F.col("core")).agg(F.sum("core")).first()[0] or 0
+            if n_open * WORTHWHILE_SHRINKAGE <= n_links:
+                found.append(scratch.keep(bounds.withColumn("core", floor)))
+                if unsettled:
+                    links = _open_links(graph, hot, users, items, unsettled)
+                    graph, n_links = _graph_of(scratch.keep(links), hot), n_open
+        greatest = (F.max(name).alias(name) for name in ("n_cells", "core"))
+        cores = reduce(DataFrame.union, found).groupBy("side", "id").agg(*greatest)
+        return in_session(materialize(cores), ratings.sparkSession)
+
+
+def _graph_of(links: DataFrame, hot: HotKeys) -> RatingGraph:
+    return RatingGraph(links.withColumn("rating", F.lit(1.0)), hot)
 
 
-def _tightened(graph: RatingGraph, side: str, partners: DataFrame, deepest: int) -> DataFrame:
+def _tightened(graph: RatingGraph, side: str, partners: DataFrame) -> DataFrame:
     """One side's bounds, from a histogram per id of its partners' bounds."""
     key, other = ID_COLUMNS[side], OTHER_SIDE[side]
-    bounds = partners.selectExpr(ID_COLUMNS[other], f"least(core, {deepest}) AS bound")
+    bounds = partners.selectExpr(ID_COLUMNS[other], "core AS bound")
     histograms = graph.across(other, bounds, 1, "bound").agg(F.count("*").alias("n"))
-    largest_h = """aggregate(
-        sort_array(collect_list(struct(bound, n)), false),
-        struct(0L AS seen, 0L AS h),
-        (so_far, bar) -> struct(
-            so_far.seen + bar.n AS seen,
-            greatest(so_far.h, least(bar.bound, so_far.seen + bar.n)) AS h
-        )
-    ).h AS core"""
-    return histograms.groupBy(key).agg(F.sum("n").alias("n_cells"), F.expr(largest_h))
-
-
-def _total(bounds: DataFrame) -> int:
-    return bounds.agg(F.sum("core")).first()[0] or 0
+    from_the_top = Window.partitionBy(key).orderBy(F.desc("bound"))
+    seen = F.sum("n").over(from_the_top.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        histograms.withColumn("seen", seen)
+        .groupBy(key)
+        .agg(F.expr("sum(n) AS n_cells"), F.expr("max(least(bound, seen)) AS core"))
+    )
+
+
+def _held_up(bounds: DataFrame, earlier: DataFrame, floor: Column) -> DataFrame:
+    """The bounds with their value ``before``, and no lower than the ``floor`` of that."""
+    key = bounds.columns[0]
+    joined = bounds.join(earlier.selectExpr(key, "core AS before"), key)
+    return joined.withColumn("core", F.greatest("core", floor))
+
+
+def _floor(bound: str, unsettled: set[int], deepest: int) -> Column:
+    """The highest settled level up to a bound, which the id's core is sure to reach."""
+    floors = accumulate((0 if level in unsettled else level for level in range(deepest + 1)), max)
+    return constant_array(list(floors), "bigint")[F.col(bound).cast("int")]
+
+
+def _open_links(
+    graph: RatingGraph, hot: HotKeys, users: DataFrame, items: DataFrame, unsettled: set[int]
+) -> DataFrame:
+    """The links whose lower bound is on an unsettled level."""
+    links = graph.ratings
+    for side, bounds in ((USERS, users), (ITEMS, items)):
+        key = ID_COLUMNS[side]
+        high = bounds.where(f"core >= {min(unsettled)}").selectExpr(key, f"core AS {side}")
+        links = hot.join(links, high, key, small=fits_broadcast(high.count(), 2))
+    return links.where(F.least(USERS, ITEMS).isin(unsettled)).select("user_id", "item_id")

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+from rankweave.operators.alternation import RatingGraph
 from rankweave.operators.components import connected_components
 from rankweave.operators.cores import core_numbers
 from rankweave.plans import matrix
@@ -73,3 +74,20 @@ def test_cores_of_a_dense_block_with_a_tail_a_ring_and_a_star(spark, as_if_huge)
     frame = small_frame(spark, rows, "user_id bigint, item_id bigint, rating double")
     assert {row[3] for row in peel(pairs)} == {1, 2, 3}
     assert_same_rows(core_numbers(frame), peel(pairs))
+
+
+def test_late_sweeps_leave_out_the_links_of_settled_cores(spark, monkeypatch):
+    across, n_links = RatingGraph.across, []
+
+    def counting(graph, *args):
+        n_links.append(graph.ratings.count())
+        return across(graph, *args)
+
+    monkeypatch.setattr(RatingGraph, "across", counting)
+    pairs = [(user, item) for user in range(20) for item in range(10)]
+    pairs += [(100 + n, 9 + n + step) for n in range(5) for step in (0, 1)]
+    pairs += [(0, 50), (200, 50), (200, 51), (1, 51)]
+    rows = [(*pair, 1.0) for pair in pairs]
+    frame = small_frame(spark, rows, "user_id bigint, item_id bigint, rating double")
+    assert_same_rows(core_numbers(frame), peel(pairs))
+    assert len(n_links) > 8 and max(n_links[4:]) <= 14
