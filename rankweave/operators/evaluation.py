@@ -33,6 +33,22 @@ def rmse(ratings: DataFrame, model: FactorModel) -> float | None:
     return with_residuals(ratings, model).agg(*error_measures()).first()["rmse"]
 
 
+def rmse_side_by_side(
+    ratings: DataFrame, joined: FactorModel, ranks: Sequence[int]
+) -> list[float | None]:
+    """:func:`rmse` of each of the models that follow one another in the ``joined`` vectors.
+
+    The ratings meet the vectors once, however many models there are.
+    """
+    errors, first = [], 1
+    for number, rank in enumerate(ranks):
+        w, h = (f"slice({vector}, {first}, {rank})" for vector in "wh")
+        residual = F.col("rating") - dot(w, h, rank)
+        errors.append(F.sqrt(F.avg(residual * residual)).alias(f"rmse_{number}"))
+        first += rank
+    return list(attach_vectors(ratings, joined).agg(*errors).first())
+
+
 def total_loss(log: DataFrame, model: FactorModel, reg_lambda: float) -> DataFrame:
     """One row with the losses and the regularized objective, from one scan of an unfiltered log.
 
