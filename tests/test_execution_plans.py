@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from rankweave.kernels.tiles import Run, train_tile
 from rankweave.kernels.wavefront import Wavefront
 from rankweave.model import ITEMS, USERS
+from rankweave.operators import joins
 from rankweave.operators.alternation import RatingGraph
 from rankweave.operators.changes import latest_ratings
 from rankweave.plans import blocks, losses, matrix
@@ -58,6 +59,21 @@ def test_alternating_steps_do_not_shuffle_the_ratings(spark, odd_dir, plan_of, c
     assert shuffles(plan_of(graph.across(USERS, users, 1).sum("count"))) == 2
 
 
+def test_a_large_catalog_sends_its_values_to_the_users_and_no_sums(
+    spark, odd_dir, plan_of, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    ratings = load_ratings(spark, odd_dir)
+    items = materialize(ratings.groupBy("item_id").count())
+    sums = RatingGraph(ratings).across(ITEMS, items, 1).sum("count")
+    plan = plan_of(sums)
+    assert shuffles(plan) == 2 and "Aggregate" not in plan.split("\n\n")[0].split("Exchange", 1)[1]
+    expected = ratings.join(items, "item_id").groupBy("user_id").sum("count")
+    assert sorted(sums.collect()) == sorted(expected.collect())
+
+
 def test_kernels_load_where_the_package_is_not_installed():
     run = Run(Wavefront(1, [[0], [0]], 1), [3], [PER_UPDATE_RUN.update_rule(n_ratings=1)], 0, [1])
     kernel = partial(train_tile, run=run, wave=0)
