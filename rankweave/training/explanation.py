@@ -6,21 +6,22 @@ prediction for them. Each rated item thus has an exact *contribution* (Hu, Koren
 vector ``q`` of the item asked about.
 
 A user's rated and requested items are cut into bounded lists, and every two lists meet in one row.
-Spark never handles a row per contribution, and a robot's lists spread over many tasks.
+Spark never handles a row per contribution, and a robot's lists spread over many tasks. Item vectors
+are attached last, only for users who ask, and so pass through a single shuffle.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankweave.kernels.arrays import Batches, as_matrix
-from rankweave.operators.joins import HotKeys
+from rankweave.operators.joins import HotKeys, fits_broadcast
 from rankweave.operators.ratings import sum_cells
-from rankweave.session import run_concurrently, task_count
+from rankweave.session import task_count
 from rankweave.storage import materialize
 from rankweave.training.least_squares import normal_matrices, normal_sums
 
@@ -28,6 +29,7 @@ ITEMS_PER_LIST = 1024
 CONTRIBUTIONS_PER_STEP = 2**16
 
 KEY = ["user_id", "item_id"]
+MEETING = ["user_id", "rated_list", "wanted_list"]
 SCHEMA = "user_id long, item_id long, reason_item_id long, contribution double, prediction double"
 
 
@@ -43,42 +45,63 @@ def explain(
     if k < 1 or reg_lambda <= 0:
         raise ValueError("k must be at least 1, and reg_lambda positive")
 
-    def known(rows: DataFrame, origin: DataFrame) -> tuple[DataFrame, HotKeys]:
-        hot = HotKeys(origin, *KEY)
-        return materialize(hot.join(rows, items, "item_id")), hot
+    hot_raters, hot_askers = HotKeys(ratings, *KEY), HotKeys(pairs, *KEY)
+    wanted = materialize(pairs.select(KEY).dropna().distinct())
+    askers = materialize(wanted.groupBy("user_id").count())
+    rated = materialize(sum_cells(hot_raters.join(ratings, askers.select("user_id"), "user_id")))
+    long_lists = materialize(_long_lists(rated.groupBy("user_id").count(), askers))
+    few_are_long = fits_broadcast(long_lists.count(), 3)
 
-    (rated, hot_raters), (wanted, hot_askers) = run_concurrently(
-        pairs.sparkSession,
-        lambda: known(sum_cells(ratings), ratings),
-        lambda: known(pairs.select(KEY).dropna().distinct(), pairs),
-    )
-    sums = normal_sums([f"vec[{factor}]" for factor in range(rank)], weight="copies")
-    n_lists = F.ceil(F.count("*") / ITEMS_PER_LIST)
-    users = rated.groupBy("user_id").agg(*sums, n_lists.alias("n_rated"))
-    askers = wanted.groupBy("user_id").agg(n_lists.alias("n_wanted"))
-    users = materialize(users.join(askers, "user_id"))
-
-    def in_lists(rows: DataFrame, hot: HotKeys, name: str, other: str) -> DataFrame:
-        counted = hot.join(rows, users.select("user_id", "n_rated", "n_wanted"), "user_id")
+    def known(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        counted = hot.join(rows, long_lists, "user_id", "left", small=few_are_long)
+        return hot.join(counted.fillna(1, ["n_rated", "n_wanted"]), items, "item_id")
+
+    def in_lists(rows: DataFrame, name: str, other: str, *fields: str) -> DataFrame:
         own = F.expr(f"pmod(xxhash64(item_id), n_{name}) AS {name}_list")
-        entries = F.sort_array(F.collect_list(F.struct(*rows.drop("user_id").columns)))
-        return counted.groupBy("user_id", own, f"n_{other}").agg(entries.alias(name))
-
-    def copied(lists: DataFrame, other: str) -> DataFrame:
-        copies = lists.selectExpr("*", f"explode(sequence(0, n_{other} - 1)) AS {other}_list")
-        return copies.repartition(n_tasks, *meeting)
-
-    n_tasks, meeting = task_count(ratings), ["user_id", "rated_list", "wanted_list"]
-    asked = in_lists(wanted, hot_askers, "wanted", "rated")
-    asked = asked.join(users.select("user_id", "products", "moments"), "user_id")
-    given = in_lists(rated, hot_raters, "rated", "wanted")
-    meetings = copied(asked, "rated").join(copied(given, "wanted").hint("merge"), meeting)
+        entry = F.struct("item_id", *fields, "vec").alias(name)
+        return rows.select("user_id", own, _every_list(other), entry)
+
+    def sums(of: str = "") -> Column:
+        features = [f"{of}vec[{factor}]" for factor in range(rank)]
+        return F.struct(*normal_sums(features, target=f"{of}rating", weight=f"{of}copies"))
+
+    rated, wanted = known(rated, hot_raters), known(wanted, hot_askers)
+    # A history that fits one list is summed where it meets the requests.
+    totals = rated.where("n_rated > 1").groupBy(long_lists.columns).agg(sums().alias("total"))
+    parts = (
+        in_lists(rated, "rated", "wanted", "rating", "copies"),
+        in_lists(wanted, "wanted", "rated"),
+        totals.select("user_id", _every_list("rated"), _every_list("wanted"), "total"),
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("rated", "wanted"))
+    meetings = (
+        rows.repartition(task_count(ratings), *MEETING)
+        .groupBy(MEETING)
+        .agg(*lists, F.coalesce(F.first("total", ignorenulls=True), sums("rated.")).alias("total"))
+        .where("size(rated) > 0 AND size(wanted) > 0")
+        .select("user_id", "rated", "wanted", "total.*")
+    )
     found = meetings.mapInArrow(partial(_reasons, rank=rank, k=k, reg_lambda=reg_lambda), SCHEMA)
     best_first = Window.partitionBy(KEY).orderBy(F.desc("contribution"), "reason_item_id")
     ranked = found.withColumn("place", F.row_number().over(best_first)).where(f"place <= {k}")
     return ranked.select(*KEY, "place", "reason_item_id", "contribution", "prediction")
 
 
+def _long_lists(raters: DataFrame, askers: DataFrame) -> DataFrame:
+    """From their counts, the numbers of lists of the users who need several on either side."""
+
+    def long(counts: DataFrame, name: str) -> DataFrame:
+        n_lists = F.ceil(F.col("count") / ITEMS_PER_LIST).alias(name)
+        return counts.select("user_id", n_lists).where(f"{name} > 1")
+
+    return long(raters, "n_rated").join(long(askers, "n_wanted"), "user_id", "full")
+
+
+def _every_list(name: str) -> Column:
+    return F.expr(f"explode(sequence(0, n_{name} - 1)) AS {name}_list")
+
+
 def _reasons(batches: Batches, rank: int, k: int, reg_lambda: float) -> Batches:
     """The best ``k`` of each meeting's rated items for each of its wanted ones."""
     for batch in batches:

@@ -43,3 +43,16 @@ def test_a_contribution_is_the_prediction_with_all_other_ratings_at_zero(spark,
         assert prediction == pytest.approx(weights @ values)
         alone = [value * (other == reason) for other, value in zip(rated, values)]
         assert contribution == pytest.approx(weights @ alone)
+
+
+def test_reasons_store_no_vectors_and_no_ratings_of_users_who_do_not_ask(spark, monkeypatch):
+    stored, keep = [], explanation.materialize
+    monkeypatch.setattr(explanation, "materialize", lambda x: stored.append(keep(x)) or stored[-1])
+    ratings = spark.range(400).selectExpr("id DIV 4 AS user_id", "id % 7 AS item_id", "3D rating")
+    items = spark.range(7).selectExpr("id AS item_id", "array(1D, id) AS vec")
+    pairs = small_frame(spark, [(5, 1), (6, 2), (6, 9), (999, 1)], "user_id bigint, item_id bigint")
+    reasons = explanation.explain(pairs, ratings, items, 2, 3, 0.1)
+    assert sorted(row[:3] for row in rows_of(reasons)) == [
+        (*pair, place) for pair in [(5, 1), (6, 2)] for place in (1, 2, 3)
+    ]
+    assert all("vec" not in table.columns and table.count() <= 8 for table in stored)
