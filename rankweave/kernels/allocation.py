@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 PAIRS_PER_STEP = 2048
+# A round sorts the best of the open pairs: about one in this many, judged from a sample.
+PAIRS_PER_SORTED = 24
+SAMPLED_PAIRS = 4096
+ROWS_PER_BLOCK = 32
 # Halving a direction leaves about this share of its variance.
 VARIANCE_LEFT = 1 / 3
 # Vectors are moved by up to this share of their size, so that equal ones can be parted.
@@ -67,17 +72,55 @@ def matching_bisections(users: np.ndarray, items: np.ndarray, depth: int) -> lis
     ]
 
 
+def products(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """All dot products, added up factor by factor so that equal vectors tie exactly."""
+    scores, factors = np.zeros((len(users), len(items))), items.T.copy()
+    for first in range(0, len(users), ROWS_PER_BLOCK):
+        block = slice(first, first + ROWS_PER_BLOCK)
+        for w, h in zip(users[block].T, factors):
+            scores[block] += w[:, None] * h
+    return scores
+
+
 def take_greedily(scores: np.ndarray, row_room: np.ndarray, column_room: np.ndarray) -> np.ndarray:
-    """The flat places of the positive scores that still fit, from the highest and the first on."""
-    row_room, column_room, flat = row_room.copy(), column_room.copy(), scores.ravel()
-    candidates, taken = np.flatnonzero(flat > 0), []
-    candidates = candidates[np.argsort(-flat[candidates], kind="stable")]
-    for first in range(0, len(candidates), PAIRS_PER_STEP):
-        rows, columns = np.divmod(candidates[first : first + PAIRS_PER_STEP], len(column_room))
-        fits = (row_room[rows] > 0) & (column_room[columns] > 0)
-        for row, column in zip(rows[fits].tolist(), columns[fits].tolist()):
+    """The flat places of the positive scores that still fit, from the highest and the first on.
+
+    Most pairs lose their row or their column before their turn. So each round sorts only the best
+    scores, and the next one goes on with the rows and columns that still have room.
+    """
+    row_room, column_room, taken = row_room.copy(), column_room.copy(), []
+    rows, columns = np.flatnonzero(row_room > 0), np.flatnonzero(column_room > 0)
+    waiting = scores.take(rows, axis=0).take(columns, axis=1)
+    while (best := _best_places(waiting.ravel())).size:
+        waiting.flat[best] = 0
+        at_rows, at_columns = np.divmod(best, len(columns))
+        taken += _take_in_order(rows[at_rows], columns[at_columns], row_room, column_room)
+        open_rows, open_columns = row_room[rows] > 0, column_room[columns] > 0
+        waiting = waiting.compress(open_rows, axis=0).compress(open_columns, axis=1)
+        rows, columns = rows[open_rows], columns[open_columns]
+    return np.array(taken, np.int64)
+
+
+def _best_places(scores: np.ndarray) -> np.ndarray:
+    """In order, the places of all positive scores from some floor on; none only if none is left."""
+    is_best = scores > 0
+    if np.count_nonzero(is_best) > SAMPLED_PAIRS:
+        sample = scores[np.random.default_rng(0).integers(len(scores), size=SAMPLED_PAIRS)]
+        if (sample := np.sort(sample[sample > 0])).size:
+            is_best = scores >= sample[-1 - min(SAMPLED_PAIRS // PAIRS_PER_SORTED, len(sample) - 1)]
+    places = np.flatnonzero(is_best)
+    return places[np.argsort(-scores[places], kind="stable")]
+
+
+def _take_in_order(
+    rows: np.ndarray, columns: np.ndarray, row_room: np.ndarray, column_room: np.ndarray
+) -> Iterator[int]:
+    """The flat places of the pairs that fit, each of which uses up room."""
+    for first in range(0, len(rows), PAIRS_PER_STEP):
+        step = slice(first, first + PAIRS_PER_STEP)
+        fits = (row_room[rows[step]] > 0) & (column_room[columns[step]] > 0)
+        for row, column in zip(rows[step][fits].tolist(), columns[step][fits].tolist()):
             if row_room[row] and column_room[column]:
                 row_room[row] -= 1
                 column_room[column] -= 1
-                taken.append(row * len(column_room) + column)
-    return np.array(taken, np.int64)
+                yield row * len(column_room) + column

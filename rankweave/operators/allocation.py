@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankweave.kernels.allocation import Bisection, matching_bisections, take_greedily
+from rankweave.kernels.allocation import Bisection, matching_bisections, products, take_greedily
 from rankweave.kernels.arrays import as_matrix
 from rankweave.model import FactorModel
 from rankweave.operators.blockwise import sample_matrix
@@ -175,10 +175,7 @@ def _into_markets(users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFr
 def _trade(market: pa.Table, rank: int) -> pa.Table:
     kinds = (USER, ITEM, BARRED)
     users, items, barred = (market.filter(pc.field("kind") == kind).sort_by("id") for kind in kinds)
-    scores = np.zeros((len(users), len(items)))
-    # Added up factor by factor, equal vectors tie exactly.
-    for w, h in zip(as_matrix(users["vec"], rank).T, as_matrix(items["vec"], rank).T):
-        scores += np.outer(w, h)
+    scores = products(as_matrix(users["vec"], rank), as_matrix(items["vec"], rank))
     rows = pc.index_in(barred["id"], users["id"])
     columns = pc.index_in(barred["item_id"], items["id"])
     scores[rows.filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()] = 0

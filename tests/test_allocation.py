@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rankweave.kernels.allocation import matching_bisections
+from rankweave.kernels.allocation import matching_bisections, take_greedily
 from rankweave.model import FactorModel
 from rankweave.operators import allocation
 from rankweave.plans import serving
@@ -91,3 +91,21 @@ def test_regions_are_even_and_pair_tastes_with_the_items_that_suit_them():
 def test_negative_limits_are_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="negative"):
         serving.allocate_items(spark, empty_dir, per_user=-1)
+
+
+@pytest.mark.parametrize("decimals", [1, 12])
+def test_a_market_follows_the_serial_rule_but_sorts_few_of_its_pairs(monkeypatch, decimals):
+    random = np.random.default_rng(0)
+    scores = (random.normal(0.5, 0.4, (600, 4)) @ random.normal(0.5, 0.4, (4, 200))).round(decimals)
+    row_room, column_room = random.integers(0, 4, 600), random.integers(0, 13, 200)
+    expected, rooms = [], [row_room.tolist(), column_room.tolist()]
+    for place in np.argsort(-scores.ravel(), kind="stable").tolist():
+        row, column = divmod(place, 200)
+        if scores[row, column] > 0 and rooms[0][row] and rooms[1][column]:
+            rooms[0][row] -= 1
+            rooms[1][column] -= 1
+            expected.append(place)
+    argsort, sizes = np.argsort, []
+    monkeypatch.setattr(np, "argsort", lambda x, **how: sizes.append(len(x)) or argsort(x, **how))
+    assert take_greedily(scores, row_room, column_room).tolist() == expected
+    assert sum(sizes) < scores.size / 3
