@@ -31,6 +31,18 @@ def vector_record(width: int) -> np.dtype:
     return np.dtype([*numbers, ("vec", "<f8", (width,))])
 
 
+def to_planes(records: np.ndarray) -> bytes:
+    """The first bytes of all records, then the second and so on; like bytes compress together."""
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, width: int) -> np.ndarray:
+    """The inverse of :func:`to_planes`."""
+    record = vector_record(width)
+    planes = np.frombuffer(packed, np.uint8).reshape(record.itemsize, -1)
+    return planes.T.copy().view(record).ravel()
+
+
 class Held(NamedTuple):
     """Vectors of one side in a task's memory, by ascending position."""
 
@@ -40,7 +52,7 @@ class Held(NamedTuple):
     @classmethod
     def open(cls, pieces: Iterable[dict], width: int) -> Held:
         """Unpack pieces in any order."""
-        packed = b"".join(piece["records"] for piece in pieces)
+        packed = b"".join(from_planes(piece["records"], width).data for piece in pieces)
         records = np.frombuffer(packed, vector_record(width))
         records = records.take(np.argsort(records["position"], kind="stable"))
         return cls(records, records["position"].copy())
@@ -66,7 +78,7 @@ def pack_vectors(batches: Batches, front: Wavefront, width: int) -> Batches:
 def unpack_vectors(batches: Batches, width: int, columns: slice) -> Batches:
     """Turn pieces into one row per vector, with some of its weights."""
     for piece in rows_of(batches):
-        records = np.frombuffer(piece["records"], vector_record(width))
+        records = from_planes(piece["records"], width)
         vec = as_lists(records["vec"][:, columns])
         yield pa.record_batch({"position": records["position"], "id": records["id"], "vec": vec})
 
@@ -79,14 +91,12 @@ def as_pieces(front: Wavefront, side: int, records: np.ndarray, dues: np.ndarray
         chunks = front.chunk_at(side, some["position"])
         pages = np.where(due < 0, some["position"] // front.page_size, 0)
         starts = np.append(0, np.flatnonzero(np.diff(chunks) | np.diff(pages) | np.diff(due)) + 1)
-        offsets = (np.append(starts, len(some)) * records.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(some.tobytes())]
         yield pa.record_batch(
             {
                 "kind": np.full(len(starts), side, np.int32),
                 "chunk": chunks[starts].astype(np.int32),
                 "position": some["position"][starts],
-                "records": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+                "records": pa.array(map(to_planes, np.split(some, starts[1:])), pa.binary()),
                 "finite": as_lists(np.logical_and.reduceat(np.isfinite(some["vec"]), starts)),
                 "lane": front.lane(side, chunks[starts], due[starts]).astype(np.int32),
                 "due": due[starts].astype(np.int64),

@@ -11,7 +11,7 @@ from operator import itemgetter
 import numpy as np
 
 from rankweave.kernels.arrays import Batches, one_row, rows_of
-from rankweave.kernels.pieces import Held
+from rankweave.kernels.pieces import Held, to_planes
 from rankweave.kernels.segments import Segment
 from rankweave.kernels.tiles import STORED_SCHEMA, TICKET, TICKET_RECORD, Run, stored_row
 from rankweave.kernels.wavefront import SIDES, Wavefront
@@ -76,7 +76,7 @@ def fill_tickets(batches: Batches, width: int) -> Batches:
         for ticket in rows:
             used, tile = states[side][0].find(_positions(ticket)), (ticket["lane"], ticket["slot"])
             for state, held in enumerate(states[side]):
-                copies = held.records.take(used).tobytes()
+                copies = to_planes(held.records.take(used))
                 piece = stored_row(side, ticket["chunk"], ticket["position"], copies, *tile)
                 yield one_row(**piece, state=np.int32(state))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankweave.functions.vectors import constant_array
 from rankweave.jvm import in_session
 from rankweave.session import SHUFFLE_CLEANUP_SETTING, with_settings
+from rankweave.storage import materialize
 
 KEY = "bucket_key"
 # Among this many numbers per bucket, Spark's hash sends some to every bucket.
@@ -76,6 +77,11 @@ class Buckets:
         # With the table's name still on its columns, a union would not keep its partitioning.
         return table.toDF(*table.columns)
 
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """A copy of rows from :meth:`read` that outlives their folder and stays in its buckets."""
+        # A checkpoint forgets its partitioning if the key's last alias has been optimized away.
+        return materialize(rows.withColumnRenamed(KEY, "_key")).withColumnRenamed("_key", KEY)
+
     def meet(self, stored: DataFrame, moving: DataFrame) -> DataFrame:
         """The rows of both, a partition per bucket. A column that one of them lacks is null.
 

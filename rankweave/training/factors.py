@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -30,13 +31,15 @@ class Factors:
     """W and H as :mod:`~rankweave.kernels.pieces`, during and after training.
 
     The pieces may hold models of several ``ranks`` side by side, which then train together. The
-    methods that read weights see only the ``chosen`` one.
+    methods that read weights see only the ``chosen`` one. After training in strips, ``in_lanes``
+    has the same user pieces by band, still partitioned as the ratings that they will meet again.
     """
 
     pieces: DataFrame
     grid: TileGrid
     ranks: tuple[int, ...]
     chosen: int = 0
+    in_lanes: Mapping[int, DataFrame] | None = None
 
     @classmethod
     def pack(cls, vectors: DataFrame, grid: TileGrid, *ranks: int) -> Factors:

@@ -25,7 +25,7 @@ from rankweave.training.tiles import TiledRatings
 
 TILES = "tiles"
 # Counts the changes to how tiles and pieces are stored.
-LAYOUT = 2
+LAYOUT = 3
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ vectors are shuffled to meet it.
 With few chunks, all vectors pass through every wave. With many, that would move each of them
 thousands of times per epoch, and :mod:`rankweave.training.routing` takes over. In a grid of strips
 nothing is shuffled: a task writes its vectors straight into the buckets where they are next due.
+The users are still in those buckets when their loss is measured or another run goes on from them.
 """
 
 from __future__ import annotations
@@ -123,6 +124,11 @@ def _lanes(spark: SparkSession, grid: TileGrid) -> Buckets:
     return Buckets.by(waves, "lane", grid.front.num_lanes)
 
 
+def _to_move(factors: Factors) -> DataFrame:
+    """The pieces that are not in the lanes where they are needed."""
+    return factors.pieces.where(f"kind = {ITEM}") if factors.in_lanes else factors.pieces
+
+
 @dataclass(frozen=True)
 class TiledRatings:
     """Ratings stored for training. Any number of models on the same grid can share them.
@@ -178,11 +184,12 @@ class TiledRatings:
             yield from [factors] * len(stops)
             return
         run = Run(self.grid.front, factors.ranks, rules, first, stops)
+        if self.grid.in_strips:
+            yield from self._train_strips(factors, run)
+            return
         if self.grid.is_routed:
             run_wave = partial(self.run_wave, run)
             states = routing.train(factors.pieces, self.tickets, self.grid, run, run_wave)
-        elif self.grid.in_strips:
-            states = self._train_strips(factors.pieces, run)
         else:
             states = self._train_whole_chunks(factors.pieces, run)
         with closing(states):
@@ -224,30 +231,45 @@ class TiledRatings:
 
         return self._addressed(pieces.select(*CONTENT), first_wave, "due")
 
-    def _train_strips(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
+    def _train_strips(self, factors: Factors, run: Run) -> Iterator[Factors]:
         """A wave reads only the pieces that are due, so a user's vector moves once per stratum."""
         spark, stop_after = self.lanes.spark, {run.last_wave(stop): stop for stop in run.stops}
         waiting: dict[str, dict[int, DataFrame]] = {}
+        at_stop: dict[int, dict[int, DataFrame]] = {stop: {} for stop in run.stops}
+        starting = {
+            run.turns.start + band: users.withColumn("due", F.expr(f"{run.turns.start + band}L"))
+            for band, users in (factors.in_lanes or {}).items()
+        }
 
-        def file(rows: DataFrame, path: str) -> None:
+        def file(rows: DataFrame, path: str) -> dict[int, DataFrame]:
             self.lanes.write(rows, path, "due", **WAITING_OPTIONS)
             table = self.lanes.read(path, PIECE_SCHEMA, "due")
             names = (name for name in list_names(spark, path) if name.startswith("due="))
             waiting[path] = {int(name.removeprefix("due=")): table.where(name) for name in names}
+            return waiting[path]
 
         def take(due: int) -> DataFrame:
-            return reduce(DataFrame.union, (x.pop(due) for x in waiting.values() if due in x))
+            parts = (x.pop(due) for x in (starting, *waiting.values()) if due in x)
+            return reduce(DataFrame.union, parts)
+
+        def snapshot(bands: dict[int, DataFrame]) -> Factors:
+            pieces = reduce(DataFrame.union, bands.values()).select(factors.pieces.columns)
+            users = {band: rows.where(f"kind = {USER}") for band, rows in bands.items()}
+            pieces = in_session(pieces, factors.pieces.sparkSession)
+            return replace(factors, pieces=pieces, in_lanes=users)
 
         with Scratch(spark) as scratch:
-            file(in_session(self._dispatched(pieces, run), spark), scratch.new_path())
+            file(in_session(self._dispatched(_to_move(factors), run), spark), scratch.new_path())
             for done, wave in enumerate(run.waves, start=1):
-                file(self.run_wave(run, take(wave), wave), scratch.new_path())
+                filed = file(self.run_wave(run, take(wave), wave), scratch.new_path())
+                for due in [due for due in filed if due < 0]:
+                    at_stop[-due][wave % run.front.num_bands] = self.lanes.checkpoint(filed.pop(due))
                 for path in [path for path, unread in waiting.items() if not unread]:
                     del waiting[path]
                     scratch.drop(path)
                 log.info("trained %d of %d waves", done, len(run.waves))
                 if wave in stop_after:
-                    yield materialize(take(-stop_after[wave]).select(pieces.columns))
+                    yield snapshot(at_stop.pop(stop_after[wave]))
 
     def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
         front, waves, at_stop = run.front, run.waves, {stop: [] for stop in run.stops}
@@ -272,7 +294,7 @@ class TiledRatings:
         def slots_of(side: int, chunk: int) -> Iterable[int]:
             return [kernel.EVERY_SLOT] if side == front.lane_side else front.slots_of(side, chunk)
 
-        numbered = (x.pieces.selectExpr(*CONTENT, f"{n} AS state") for n, x in enumerate(states))
+        numbered = (_to_move(x).selectExpr(*CONTENT, f"{n} AS state") for n, x in enumerate(states))
         pieces = reduce(DataFrame.union, numbered)
         if self.grid.is_routed:
             # There are far more tiles than lanes, so it pays to spread them over the cluster.
@@ -281,7 +303,13 @@ class TiledRatings:
             rows = self.segments.unionByName(copies, allowMissingColumns=True)
             rows = rows.repartition(tasks, *TILE)
         else:
-            rows = self.lanes.meet(self.segments, self._addressed(pieces, slots_of, "slot"))
+            stored = self.segments
+            for n, state in enumerate(states):
+                for users in (state.in_lanes or {}).values():
+                    users = users.selectExpr("*", f"{kernel.EVERY_SLOT} AS slot", f"{n} AS state")
+                    users = users.drop("finite", "due")
+                    stored = stored.unionByName(users, allowMissingColumns=True)
+            rows = self.lanes.meet(stored, self._addressed(pieces, slots_of, "slot"))
         measure = partial(kernel.measure_tiles, ranks=ranks, n_states=len(states))
         ordered = rows.sortWithinPartitions(*TILE, "kind", "state", "position")
         per_task = ordered.mapInArrow(measure, kernel.LOSS_SCHEMA).collect()

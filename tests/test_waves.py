@@ -6,12 +6,16 @@ from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
-from rankweave.kernels.pieces import vector_record
+from rankweave.kernels.pieces import AT_REST, Held, as_pieces, vector_record
+from rankweave.kernels.wavefront import Wavefront
 from rankweave.plans.inputs import load_ratings
+from rankweave.sources.buckets import Buckets
 from rankweave.storage import Scratch
 from rankweave.training import sgd, wheel
 from rankweave.training.config import TrainingConfig
@@ -188,6 +192,40 @@ def test_strips_shuffle_nothing_and_move_a_user_once_per_stratum(tall, monkeypat
     assert not any("Exchange" in plan for plan in plans)
 
 
+def test_users_stay_in_their_lanes_between_runs_and_for_the_loss(tall, monkeypatch, capsys):
+    addressed, meet, n_users_sent, plans = TiledRatings._addressed, Buckets.meet, [], []
+
+    def counted(tiles, pieces, *others):
+        n_users_sent.append(pieces.where("kind = 0").count())
+        return addressed(tiles, pieces, *others)
+
+    def explained(*arguments):
+        (met := meet(*arguments)).explain()
+        plans.append(capsys.readouterr().out)
+        return met
+
+    monkeypatch.setattr(TiledRatings, "_addressed", counted)
+    monkeypatch.setattr(Buckets, "meet", explained)
+    expected = Descent(rows_of(tall), CONFIG).run()
+    with sgd._prepared(tall, CONFIG, None, STRIPS) as (tiles, factors, rule):
+        for epoch in range(CONFIG.epochs):
+            factors = tiles.train_epoch(factors, rule, epoch)
+        assert tiles.loss(factors) == pytest.approx(expected.losses(), rel=1e-9)
+    assert_same_rows(factors.model().weights(), weight_rows(expected.vectors))
+    assert n_users_sent[1:] == [0, 0]
+    # Only the copies of the items are shuffled, for the loss.
+    assert sum(plan.count("Exchange") for plan in plans) == 1
+
+
+def test_a_piece_compresses_to_little_more_than_its_weights():
+    random, records = np.random.default_rng(0), np.empty(20_000, vector_record(3))
+    records["position"], records["id"] = range(20_000), random.integers(1, 400, 20_000).cumsum()
+    records["n_ratings"], records["vec"] = random.geometric(0.1, 20_000), random.random((20_000, 3))
+    [piece] = as_pieces(Wavefront(1, [[0], [0]], 2**20), 0, records, AT_REST)
+    assert np.array_equal(Held.open(piece.to_pylist(), 3).records, records)
+    assert len(pa.compress(piece["records"][0].as_py(), "zstd")) < 24 * len(records)
+
+
 def test_strips_are_planned_only_where_more_lanes_gain_little_and_items_are_few():
     def strips(n_ratings, hot_share=0.1, users_per_item=15, cores=1000):
         sizes = n_ratings // 9, n_ratings // 9 // users_per_item
