@@ -31,6 +31,11 @@ def vector_record(width: int) -> np.dtype:
     return np.dtype([*numbers, ("vec", "<f8", (width,))])
 
 
+def vectors_per_piece(records: np.ndarray) -> int:
+    """How many records like these fill a piece."""
+    return max(1, BYTES_PER_PIECE // records.itemsize)
+
+
 def to_planes(records: np.ndarray) -> bytes:
     """The first bytes of all records, then the second and so on; like bytes compress together."""
     return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
@@ -51,10 +56,13 @@ class Held(NamedTuple):
 
     @classmethod
     def open(cls, pieces: Iterable[dict], width: int) -> Held:
-        """Unpack pieces in any order."""
-        packed = b"".join(from_planes(piece["records"], width).data for piece in pieces)
+        """Unpack pieces in any order. They are read one by one, and sorted only if need be."""
+        packed = bytearray()
+        for piece in pieces:
+            packed += from_planes(piece["records"], width).data
         records = np.frombuffer(packed, vector_record(width))
-        records = records.take(np.argsort(records["position"], kind="stable"))
+        if (records["position"][1:] < records["position"][:-1]).any():
+            records = records.take(np.argsort(records["position"], kind="stable"))
         return cls(records, records["position"].copy())
 
     def find(self, positions: np.ndarray) -> np.ndarray:
@@ -85,7 +93,7 @@ def unpack_vectors(batches: Batches, width: int, columns: slice) -> Batches:
 
 def as_pieces(front: Wavefront, side: int, records: np.ndarray, dues: np.ndarray | int) -> Batches:
     """Cut records, sorted by when they are due and then by position, into pieces."""
-    size, dues = max(1, BYTES_PER_PIECE // records.itemsize), np.broadcast_to(dues, len(records))
+    size, dues = vectors_per_piece(records), np.broadcast_to(dues, len(records))
     for first in range(0, len(records), size):
         some, due = records[first : first + size], dues[first : first + size]
         chunks = front.chunk_at(side, some["position"])

@@ -6,6 +6,7 @@ segments, so even a tile that one repeated rating fills is never held whole.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -14,7 +15,7 @@ from operator import itemgetter
 import numpy as np
 
 from rankweave.kernels.arrays import Batches, in_runs, in_tables, one_row, rows_of
-from rankweave.kernels.pieces import Held, as_pieces
+from rankweave.kernels.pieces import Held, as_pieces, vectors_per_piece
 from rankweave.kernels.segments import (
     RATINGS_PER_SEGMENT,
     Segment,
@@ -72,14 +73,20 @@ class Run:
     def send_on(self, side: int, held: Held, turn: int, next_turns: np.ndarray) -> Batches:
         """The pieces for vectors that are done with a turn and next used in ``next_turns``."""
         front, latest = self.front, next_turns.max()
+        size = vectors_per_piece(held.records)
+
+        def send(chosen: np.ndarray, dues: np.ndarray | int) -> Batches:
+            dues = np.broadcast_to(dues, len(next_turns))
+            for some in np.split(chosen, range(size, len(chosen), size)):
+                yield from as_pieces(front, side, held.records.take(some), dues[some])
+
         for stop in self.stops:
             if turn < stop * front.num_bands <= latest:
-                passing = np.flatnonzero(next_turns >= stop * front.num_bands)
-                yield from as_pieces(front, side, held.records.take(passing), -stop)
+                yield from send(np.flatnonzero(next_turns >= stop * front.num_bands), -stop)
         dues = next_turns + front.band(side, front.chunk_at(side, held.positions))
         going = np.flatnonzero(next_turns < self.turns.stop)
         going = going[np.argsort(dues[going], kind="stable")]
-        yield from as_pieces(front, side, held.records.take(going), dues[going])
+        yield from send(going, dues)
 
 
 def stored_row(kind: int, chunk: int, position: int, records: bytes, lane: int, slot: int) -> dict:
@@ -113,15 +120,15 @@ def train_tile(batches: Batches, run: Run, wave: int) -> Batches:
     front, width, sides, turns, waits = run.front, sum(run.ranks), {}, {}, {}
     for kind, rows in groupby(rows_of(batches), itemgetter("kind")):
         if kind < SEGMENT:
-            arrived = []
+            arrived = deque()
             for row in rows:
                 if row["due"] == wave:
+                    turns[kind] = wave - front.band(kind, row["chunk"])
                     arrived.append(row)
                 else:
                     yield from as_pieces(front, kind, Held.open([row], width).records, row["due"])
             if arrived:
-                turns[kind] = wave - front.band(kind, arrived[0]["chunk"])
-                sides[kind], arrived = Held.open(arrived, width), None
+                sides[kind] = Held.open((arrived.popleft() for _ in range(len(arrived))), width)
         elif kind == SEGMENT:
             for row in rows:
                 if (turn := wave - front.band(USER, row["chunk"])) in run.turns:

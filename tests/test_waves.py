@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rankweave.errors import DivergedError
 from rankweave.kernels.pieces import AT_REST, Held, as_pieces, vector_record
+from rankweave.kernels.tiles import Run, train_tile
 from rankweave.kernels.wavefront import Wavefront
 from rankweave.plans.inputs import load_ratings
 from rankweave.sources.buckets import Buckets
@@ -226,6 +228,18 @@ def test_a_piece_compresses_to_little_more_than_its_weights():
     assert len(pa.compress(piece["records"][0].as_py(), "zstd")) < 24 * len(records)
 
 
+def test_a_task_holds_its_vectors_only_once():
+    records = np.zeros(400_000, vector_record(8))
+    records["position"] = range(len(records))
+    run = Run(Wavefront(1, [[0], [0]], 2**20), [8], [CONFIG.update_rule(1)], 0, [1, 2])
+    arriving = list(as_pieces(run.front, 0, records, 0))
+    tracemalloc.start()
+    n_bytes = sum(batch["records"].nbytes for batch in train_tile(arriving, run, 0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes >= 2 * records.nbytes and peak < 2 * records.nbytes
+
+
 def test_strips_are_planned_only_where_more_lanes_gain_little_and_items_are_few():
     def strips(n_ratings, hot_share=0.1, users_per_item=15, cores=1000):
         sizes = n_ratings // 9, n_ratings // 9 // users_per_item
