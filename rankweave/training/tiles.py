@@ -46,7 +46,7 @@ WAVES_PER_SAVE = 8
 # Pieces and segments are large rows, so Parquet should handle only a few of them at a time.
 LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 WAVE_SETTINGS = {**LARGE_ROW_OPTIONS, "spark.sql.parquet.columnarReaderBatchSize": 16}
-WAITING_OPTIONS = {
+COMPACT_OPTIONS = {
     **LARGE_ROW_OPTIONS,
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
@@ -148,7 +148,7 @@ class TiledRatings:
         lanes = _lanes(encoded.sparkSession, grid)
         with Scratch(encoded.sparkSession) as scratch:
             built = build_segments(encoded, grid, scratch)
-            lanes.write(built, f"{path}/segments", "slot", **LARGE_ROW_OPTIONS)
+            lanes.write(built, f"{path}/segments", "slot", **COMPACT_OPTIONS)
         segments = _read_segments(lanes, grid, path)
         if grid.is_routed:
             tickets = routing.issue_tickets(segments, grid).repartition(*TILE)
@@ -242,7 +242,7 @@ class TiledRatings:
         }
 
         def file(rows: DataFrame, path: str) -> dict[int, DataFrame]:
-            self.lanes.write(rows, path, "due", **WAITING_OPTIONS)
+            self.lanes.write(rows, path, "due", **COMPACT_OPTIONS)
             table = self.lanes.read(path, PIECE_SCHEMA, "due")
             names = (name for name in list_names(spark, path) if name.startswith("due="))
             waiting[path] = {int(name.removeprefix("due=")): table.where(name) for name in names}

@@ -16,13 +16,14 @@ from rankweave.errors import DivergedError
 from rankweave.kernels.pieces import AT_REST, Held, as_pieces, vector_record
 from rankweave.kernels.tiles import Run, train_tile
 from rankweave.kernels.wavefront import Wavefront
+from rankweave.operators.indexing import IdIndex
 from rankweave.plans.inputs import load_ratings
 from rankweave.sources.buckets import Buckets
 from rankweave.storage import Scratch
 from rankweave.training import sgd, wheel
 from rankweave.training.config import TrainingConfig
 from rankweave.training.experiments import train_all
-from rankweave.training.grid import MatrixShape, TileLimits, plan_strips
+from rankweave.training.grid import MatrixShape, TileGrid, TileLimits, plan_strips
 from rankweave.training.resumable import SavedRun
 from rankweave.training.tiles import TiledRatings
 from tests.brute_force import Descent, triples, weight_rows
@@ -228,6 +229,14 @@ def test_a_piece_compresses_to_little_more_than_its_weights():
     assert len(pa.compress(piece["records"][0].as_py(), "zstd")) < 24 * len(records)
 
 
+def test_stored_ratings_take_under_nine_bytes_each(spark, out):
+    columns = "id DIV 9 AS user_id", "pmod(hash(id), 1500) * 1L AS item_id"
+    ratings = spark.range(200_000).selectExpr(*columns, "pmod(hash(-id), 10) / 2 AS rating")
+    index = IdIndex.of(ratings)
+    TiledRatings.write(index.encode(ratings), TileGrid.covering(index, CONFIG, TileLimits()), out)
+    assert sum(file.stat().st_size for file in Path(out).rglob("*.parquet")) < 9 * 200_000
+
+
 def test_a_task_holds_its_vectors_only_once():
     records = np.zeros(400_000, vector_record(8))
     records["position"] = range(len(records))
