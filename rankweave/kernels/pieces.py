@@ -20,7 +20,7 @@ PIECE_SCHEMA = (
     "kind int, chunk int, position bigint, records binary, finite array<boolean>, "
     "lane int, due bigint"
 )
-VECTOR_SCHEMA = "position bigint, id bigint, vec array<double>"
+VECTOR_SCHEMA = "position bigint, id bigint, n_ratings bigint, vec array<double>"
 BYTES_PER_PIECE = 2**20
 AT_REST = -1
 
@@ -87,8 +87,8 @@ def unpack_vectors(batches: Batches, width: int, columns: slice) -> Batches:
     """Turn pieces into one row per vector, with some of its weights."""
     for piece in rows_of(batches):
         records = from_planes(piece["records"], width)
-        vec = as_lists(records["vec"][:, columns])
-        yield pa.record_batch({"position": records["position"], "id": records["id"], "vec": vec})
+        numbers = {name: records[name] for name in ("position", "id", "n_ratings")}
+        yield pa.record_batch({**numbers, "vec": as_lists(records["vec"][:, columns])})
 
 
 def as_pieces(front: Wavefront, side: int, records: np.ndarray, dues: np.ndarray | int) -> Batches:

@@ -60,6 +60,10 @@ class Factors:
 
     def vectors(self) -> DataFrame:
         """One ``(side, id, idx, vec)`` row per user and item."""
+        return self.unpack().drop("n_ratings")
+
+    def unpack(self) -> DataFrame:
+        """The rows that :meth:`pack` takes."""
         unpack = partial(kernel.unpack_vectors, width=sum(self.ranks), columns=self._columns)
 
         def of_side(kind: int) -> DataFrame:
@@ -67,7 +71,7 @@ class Factors:
             return self.grid.with_indices(rows.selectExpr(f"{kind} AS kind", "*"))
 
         # With a constant side in each branch, a reader of one side does not unpack the other.
-        return of_side(USER).union(of_side(ITEM)).select("side", "id", "idx", "vec")
+        return of_side(USER).union(of_side(ITEM)).select("side", "id", "idx", "n_ratings", "vec")
 
     def model(self) -> FactorModel:
         """The factors under their original ids."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rankweave.functions.vectors import per_factor
 from rankweave.model import USERS, FactorModel
 from rankweave.operators.indexing import IdIndex
+from rankweave.operators.joins import fits_broadcast
 from rankweave.storage import Scratch, materialize
 from rankweave.training.config import TrainingConfig
 from rankweave.training.factors import Factors
@@ -64,7 +65,7 @@ def fit_with_replicas(
     def replica(partner: str, count: str) -> str:
         return f"pmod(xxhash64({partner}), ceil({count} / {ratings_per_replica}))"
 
-    with Scratch(ratings.sparkSession) as scratch, Scratch(ratings.sparkSession) as state:
+    with Scratch(ratings.sparkSession) as scratch:
         split = scratch.keep(
             index.encode(ratings).selectExpr(
                 f"{users.of('i', replica('j', 'n_i'))} AS user_id",
@@ -81,11 +82,22 @@ def fit_with_replicas(
             f"if(side = '{USERS}', {users.original_index('id')}, {items.original_index('id')})"
         ).alias("owner")
         mean = per_factor("avg(vec[{f}])", config.rank).alias("vec")
+        keys = ["side", "owner"]
+        owners = index.ids.withColumnRenamed("idx", "owner")
+        hot = materialize(owners.where(f"n_ratings > {ratings_per_replica}").select(keys))
+        hinted = F.broadcast if fits_broadcast(hot.count(), config.rank + 3) else lambda rows: rows
+
+        def averaged(trained: Factors) -> DataFrame:
+            """Only hot ids have replicas, so all other vectors go on as they are."""
+            rows = trained.unpack().select("*", owner)
+            means = scratch.keep(rows.join(hinted(hot), keys).groupBy(keys).agg(mean))
+            joined = rows.join(hinted(means.withColumnRenamed("vec", "mean")), keys, "left")
+            return joined.withColumn("vec", F.coalesce("mean", "vec")).drop("mean")
+
         shared = starting_vectors(index, [config], start).selectExpr("side", "idx AS owner", "vec")
+        copies = replicas.ids.select("*", owner).join(shared, keys)
         for epoch in range(config.epochs):
-            copies = replicas.ids.select("*", owner).join(shared, ["side", "owner"])
             trained = tiles.train_epoch(Factors.pack(copies, grid, config.rank), rule, epoch)
-            per_owner = trained.require_finite().vectors().groupBy("side", owner)
-            shared = state.keep_only(per_owner.agg(mean))
-        named = index.ids.withColumnRenamed("idx", "owner").join(shared, ["side", "owner"])
+            copies = averaged(trained.require_finite())
+        named = owners.join(copies.select(*keys, "vec"), keys).dropDuplicates(keys)
         return FactorModel.from_vectors(materialize(named), config.rank)

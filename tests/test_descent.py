@@ -197,6 +197,22 @@ def test_replicas_of_hot_ids_fit_about_as_well_as_the_sequential_loop(spark, med
     assert 0 < abs(error / brute_force.rmse(triples(medium_dir), exact) - 1) < 0.02
 
 
+def test_between_epochs_only_the_means_of_hot_ids_are_stored(spark, monkeypatch):
+    keep, n_kept = Scratch.keep, []
+
+    def counted(scratch, rows):
+        kept = keep(scratch, rows)
+        if "owner" in kept.columns:
+            n_kept.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    columns = "id DIV 2 AS user_id", "if(id % 2 = 0, -1, id % 40) AS item_id", "3D AS rating"
+    ratings = spark.range(200).selectExpr(*columns)
+    model = fit_with_replicas(ratings, PER_EPOCH_RUN, ratings_per_replica=20)
+    assert n_kept == [1, 1] and (model.users.count(), model.items.count()) == (100, 21)
+
+
 def test_an_id_gets_as_many_replicas_as_asked_for(spark, monkeypatch):
     grids, write = [], TiledRatings.write
     monkeypatch.setattr(TiledRatings, "write", lambda *args: grids.append(args[1]) or write(*args))
