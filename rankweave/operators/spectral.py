@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rankweave.errors import NotConvergedError
 from rankweave.functions.vectors import constant_array, per_factor, seeded_vector
 from rankweave.kernels.arrays import as_lists, as_matrix
+from rankweave.kernels.lanes import Step
 from rankweave.model import ITEMS, USERS, FactorModel
 from rankweave.operators.alternation import RatingGraph
 from rankweave.operators.joins import HotKeys
+from rankweave.operators.lanes import UserLanes
 from rankweave.operators.ratings import average_cells, mean_rating
 from rankweave.session import small_frame
 from rankweave.storage import Scratch, materialize
@@ -84,9 +86,11 @@ def leading_item_vectors(
     start = per_factor(f"(draws[{{f}}] - 0.5) * sqrt(1 + mass / {mean_mass or 1.0}D)", width)
     drawn = masses.withColumn("draws", seeded_vector(seed, f"'{ITEMS}'", "item_id", width))
     basis = drawn.select("item_id", start.alias("vec"))
-    with Scratch(ratings.sparkSession) as scratch:
+    product = Step(width, width, terms=np.multiply, finish=np.asarray)
+    with Scratch(ratings.sparkSession) as scratch, Scratch(ratings.sparkSession) as stored:
+        lanes = graph.in_lanes(product, n_items, stored)
         for _ in range(max_iterations):
-            both = _with_image(graph, scratch.keep_only(basis), width, scratch)
+            both = _with_image(graph, lanes, scratch.keep_only(basis), width, scratch)
             estimate = _RitzEstimate(gram_matrix(both, "concat(vec, image)", 2 * width))
             if estimate.is_within(tolerance)[:rank].all():
                 break
@@ -127,8 +131,13 @@ class _RitzEstimate:
         return step @ _whitening(step.T @ self._gram @ step)
 
 
-def _with_image(graph: RatingGraph, basis: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _with_image(
+    graph: RatingGraph, lanes: UserLanes | None, basis: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
     """Add ``image``, AᵀA times the item vectors."""
+    if lanes:
+        per_item = lanes.item_sums(basis).withColumnRenamed("sums", "image")
+        return scratch.keep(per_item.join(basis, "item_id"))
     sums = per_factor("sum(rating * vec[{f}])", width)
     per_user = scratch.keep(graph.across(ITEMS, basis, width).agg(sums.alias("vec")))
     per_item = graph.across(USERS, per_user, width).agg(sums.alias("image"))
