@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -185,7 +186,11 @@ class TiledRatings:
             return
         run = Run(self.grid.front, factors.ranks, rules, first, stops)
         if self.grid.in_strips:
-            yield from self._train_strips(factors, run)
+            # Strata of strips never overlap, so training can go on from the snapshot itself.
+            for start, stop in pairwise([first, *stops]):
+                if stop > start:
+                    factors = self._train_strips(factors, replace(run, first=start, stops=[stop]))
+                yield factors
             return
         if self.grid.is_routed:
             run_wave = partial(self.run_wave, run)
@@ -231,11 +236,11 @@ class TiledRatings:
 
         return self._addressed(pieces.select(*CONTENT), first_wave, "due")
 
-    def _train_strips(self, factors: Factors, run: Run) -> Iterator[Factors]:
+    def _train_strips(self, factors: Factors, run: Run) -> Factors:
         """A wave reads only the pieces that are due, so a user's vector moves once per stratum."""
-        spark, stop_after = self.lanes.spark, {run.last_wave(stop): stop for stop in run.stops}
+        spark, (stop,) = self.lanes.spark, run.stops
         waiting: dict[str, dict[int, DataFrame]] = {}
-        at_stop: dict[int, dict[int, DataFrame]] = {stop: {} for stop in run.stops}
+        at_stop: dict[int, DataFrame] = {}
         starting = {
             run.turns.start + band: users.withColumn("due", F.expr(f"{run.turns.start + band}L"))
             for band, users in (factors.in_lanes or {}).items()
@@ -262,15 +267,13 @@ class TiledRatings:
             file(in_session(self._dispatched(_to_move(factors), run), spark), scratch.new_path())
             for done, wave in enumerate(run.waves, start=1):
                 filed = file(self.run_wave(run, take(wave), wave), scratch.new_path())
-                for due in [due for due in filed if due < 0]:
-                    band = wave % run.front.num_bands
-                    at_stop[-due][band] = self.lanes.checkpoint(filed.pop(due))
+                if -stop in filed:
+                    at_stop[wave % run.front.num_bands] = self.lanes.checkpoint(filed.pop(-stop))
                 for path in [path for path, unread in waiting.items() if not unread]:
                     del waiting[path]
                     scratch.drop(path)
                 log.info("trained %d of %d waves", done, len(run.waves))
-                if wave in stop_after:
-                    yield snapshot(at_stop.pop(stop_after[wave]))
+        return snapshot(at_stop)
 
     def _train_whole_chunks(self, pieces: DataFrame, run: Run) -> Iterator[DataFrame]:
         front, waves, at_stop = run.front, run.waves, {stop: [] for stop in run.stops}

@@ -220,6 +220,23 @@ def test_users_stay_in_their_lanes_between_runs_and_for_the_loss(tall, monkeypat
     assert sum(plan.count("Exchange") for plan in plans) == 1
 
 
+def test_snapshots_of_strips_write_no_user_twice(tall, monkeypatch):
+    write, sizes = Buckets.write, []
+
+    def counted(lanes, rows, path, *others, **options):
+        write(lanes, rows, path, *others, **options)
+        users = lanes.spark.read.parquet(path).where("kind = 0")
+        sizes.append(users.selectExpr("coalesce(sum(length(records)), 0)").first()[0])
+
+    with sgd._prepared(tall, CONFIG, None, STRIPS) as (tiles, factors, rule):
+        monkeypatch.setattr(Buckets, "write", counted)
+        states = list(tiles.snapshots(factors, [rule], 0, CONFIG.epoch_ends))
+    for epochs, state in enumerate(states, start=1):
+        expected = Descent(rows_of(tall), replace(CONFIG, epochs=epochs)).run()
+        assert_same_rows(state.model().weights(), weight_rows(expected.vectors))
+    assert sum(sizes) == 60 * (1 + CONFIG.sub_epochs) * vector_record(CONFIG.rank).itemsize
+
+
 def test_a_piece_compresses_to_little_more_than_its_weights():
     random, records = np.random.default_rng(0), np.empty(20_000, vector_record(3))
     records["position"], records["id"] = range(20_000), random.integers(1, 400, 20_000).cumsum()
