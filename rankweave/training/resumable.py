@@ -13,19 +13,21 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rankweave.errors import ResumeError
+from rankweave.jvm import in_session
 from rankweave.model import FactorModel
 from rankweave.operators.indexing import IdIndex
-from rankweave.session import run_concurrently
+from rankweave.session import run_concurrently, with_settings
 from rankweave.sources.versions import Version, VersionedFolder
 from rankweave.training.config import TrainingConfig
 from rankweave.training.factors import Factors, Loss
 from rankweave.training.grid import TileGrid, TileLimits
 from rankweave.training.sgd import starting_factors
-from rankweave.training.tiles import TiledRatings
+from rankweave.training.tiles import LARGE_ROW_OPTIONS, TiledRatings
 
 TILES = "tiles"
 # Counts the changes to how tiles and pieces are stored.
 LAYOUT = 3
+SAVE_SETTINGS = {**LARGE_ROW_OPTIONS, "spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class SavedRun:
                     lambda: TiledRatings.write(encoded, grid, version.location(TILES)),
                     lambda: starting_factors(index, grid, [config], start),
                 )
-                version.write("pieces", factors.pieces)
+                version.write("pieces", _compact(factors.pieces))
         run = cls.open(ratings.sparkSession, config, path)
         if run.fingerprint != fingerprint:
             raise ResumeError(f"the run in {path} was begun on other ratings")
@@ -102,7 +104,7 @@ class SavedRun:
         stops = [min(first + save_every, until) for first in range(done, until, save_every)]
         with closing(self.tiles.snapshots(factors, [rule], done, stops)) as snapshots:
             for stop, factors in zip(stops, snapshots, strict=True):
-                pieces = factors.require_finite().pieces
+                pieces = _compact(factors.require_finite().pieces)
                 self.folder.publish({"pieces": pieces}, sub_epochs_done=stop)
         return factors
 
@@ -130,6 +132,11 @@ def saved_config(spark: SparkSession, path: str) -> TrainingConfig | None:
     return None if setup is None else TrainingConfig(**setup.info["config"])
 
 
+def _compact(pieces: DataFrame) -> DataFrame:
+    """The pieces in a session that writes them as tightly as the waves do."""
+    return in_session(pieces, with_settings(pieces.sparkSession, SAVE_SETTINGS))
+
+
 def _setup_in(folder: VersionedFolder) -> Version | None:
     return next((save for save in folder.history() if save.info.get("sub_epochs_done") == 0), None)
 

@@ -1,6 +1,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rankweave.errors import ResumeError
@@ -62,3 +63,13 @@ def test_other_parameters_or_ratings_are_refused(spark, odd_dir, out):
         SavedRun.open(spark, replace(CONFIG, beta=0.7), out)
     with pytest.raises(ResumeError, match="other ratings"):
         SavedRun.begin(ratings.replace(2.5, 2.0, "rating"), CONFIG, out)
+
+
+def test_saves_are_compressed_tightly_and_leave_the_session_alone(spark, out):
+    ratings = spark.range(60).selectExpr("id DIV 3 user_id", "id % 7 item_id", "id % 5 * 1D rating")
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    SavedRun.begin(ratings, CONFIG, out).advance(until=1)
+    for save in "v000000", "v000001":
+        files = [pq.read_metadata(file) for file in Path(out, save, "pieces").glob("*.parquet")]
+        assert {x.row_group(0).column(0).compression for x in files if x.num_rows} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
