@@ -7,12 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rankweave.model import ITEMS, RATING_COLUMNS, USERS, one_side
-from rankweave.operators.joins import HotKeys, fits_broadcast
+from rankweave.operators.joins import HotKeys, fits_broadcast, fits_sorted, join_sorted
 from rankweave.operators.numbering import Numbered, number_rows
 from rankweave.operators.ratings import count_ratings
 
+# An id of eight bytes, and four each for its index and its count.
+BYTES_PER_ID = 16
+
 
 def number_ids(ids: DataFrame) -> Numbered:
     """Add ``idx`` to distinct ``(side, id)`` rows. The totals are the users, then the items."""
@@ -53,6 +57,11 @@ class IdIndex:
         users = one_side(self.ids, USERS, "idx AS i", "n_ratings AS n_i")
         items = one_side(self.ids, ITEMS, "idx AS j", "n_ratings AS n_j")
         hot, rows = HotKeys(ratings, "user_id", "item_id"), ratings.select(*RATING_COLUMNS)
-        rows = hot.join(rows, users, "user_id", small=fits_broadcast(self.n_users, 3))
-        rows = hot.join(rows, items, "item_id", small=fits_broadcast(self.n_items, 3))
+        for ids, key, size in (users, "user_id", self.n_users), (items, "item_id", self.n_items):
+            small = fits_broadcast(size, 3)
+            whole = all(isinstance(x.schema[key].dataType, IntegralType) for x in (rows, ids))
+            if whole and not small and fits_sorted(size, BYTES_PER_ID):
+                rows = join_sorted(rows, ids, key)
+            else:
+                rows = hot.join(rows, ids, key, small=small)
         return rows.select("i", "j", "rating", "n_i", "n_j")

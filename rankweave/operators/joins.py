@@ -6,10 +6,14 @@ side comes straight from an aggregation), so the hottest keys are salted explici
 
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rankweave.jvm import broadcast_threshold, estimated_bytes
+from rankweave.kernels.arrays import group_into_lists
 from rankweave.session import shuffle_partitions
 
 BROADCAST_BYTES = 48 * 2**20
@@ -31,6 +35,42 @@ def fits_broadcast(n_rows: int, values_per_row: int) -> bool:
     return n_rows * (ROW_OVERHEAD_BYTES + 8 * values_per_row) < BROADCAST_BYTES
 
 
+def fits_sorted(n_rows: int, bytes_per_row: int) -> bool:
+    """Whether a counted table is small enough for :func:`join_sorted`."""
+    return n_rows * bytes_per_row < BROADCAST_BYTES
+
+
+def join_sorted(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join to a table of whole numbers, with one row per key, that :func:`fits_sorted`.
+
+    The table is broadcast as sorted arrays of the narrowest types. Those take a fraction of the
+    room of a hash table, so the facts stay unshuffled up to a much larger table.
+    """
+    fields = table.drop(key).schema
+    rows = table.where(F.isnotnull(key)).toArrow().sort_by(key)
+    arrays = [rows[key].to_numpy(), *(_narrowed(rows[name].to_numpy()) for name in fields.names)]
+    types = [rows[name].type for name in fields.names]
+    shared = facts.sparkSession.sparkContext.broadcast(arrays)
+
+    @F.arrow_udf(ArrayType(fields))
+    def matches(column: pa.Array) -> pa.Array:
+        keys, *values = shared.value
+        wanted = column.fill_null(0).to_numpy()
+        places = np.searchsorted(keys, wanted)
+        found = np.flatnonzero(column.is_valid().to_numpy(False) & (places < len(keys)))
+        found = found[keys[places[found]] == wanted[found]]
+        columns = [pa.array(each[places[found]]).cast(kind) for each, kind in zip(values, types)]
+        matched = pa.StructArray.from_arrays(columns, fields.names)
+        return group_into_lists(matched, found, len(column))
+
+    return facts.select("*", F.inline(matches(key)))
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    largest = max(-int(values.min(initial=0)), int(values.max(initial=0)) + 1)
+    return values.astype(np.min_scalar_type(-largest))
+
+
 class HotKeys:
     """The values of a fact table's id columns that would overload a task, null included.
 
